@@ -1,0 +1,139 @@
+"""The in-task step of ``plans.stripes``: add up the stripes of each item, a batch at a time."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Marks the first of each stretch of equal keys."""
+    first = np.ones(len(keys[0]), dtype=bool)
+    first[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return first
+
+
+def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """Re-cut sorted batches so that each holds all stripes of the (item, shard) in it."""
+    pending = []
+    for batch in batches:
+        starts = np.flatnonzero(_starts(batch["item"].to_numpy(), batch["shard"].to_numpy()))
+        if len(starts) == 0:
+            continue
+        continues = pending and all(
+            pending[-1][key][-1] == batch[key][-1] for key in ("item", "shard")
+        )
+        if not continues and (pending or starts[-1]):
+            yield pa.concat_batches([*pending, batch[: starts[-1]]])
+            pending = []
+        pending.append(batch[starts[-1] :])
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _term(counting: str, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """What a playlist that holds the item ``own`` times and the partner ``other`` times adds."""
+    own = own if counting == "pairs" else np.minimum(own, 1)
+    other = np.minimum(other, 1) if counting == "playlists" else other
+    return own.astype(np.int64) * other
+
+
+class _Pairs:
+    """The distinct (item, partner) of a batch in ascending order. A cell is one array element."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.batch = batch
+        self.lengths = batch["partner"].value_lengths().to_numpy()
+        new_item = _starts(batch["item"].to_numpy())
+        self.first_rows = np.flatnonzero(new_item)
+
+        partners, labels = self._cells("partner"), None
+        if int(partners.max()).bit_length() + len(self.first_rows).bit_length() > 63:
+            labels, partners = np.unique(partners, return_inverse=True)
+        bits = int(partners.max()).bit_length()
+        self.keys = np.repeat((np.cumsum(new_item) - 1) << bits, self.lengths) | partners
+
+        ordered = np.sort(self.keys)
+        self.offsets = np.flatnonzero(_starts(ordered))
+        self.group = ordered[self.offsets] >> bits
+        partner = ordered[self.offsets] & ((1 << bits) - 1)
+        self.partner = partner if labels is None else labels[partner]
+        self.item = self.of_item("item")
+
+    def _cells(self, name: str) -> np.ndarray:
+        column = self.batch[name]
+        if name.startswith("partner"):
+            return column.flatten().to_numpy()
+        return np.repeat(column.to_numpy(), self.lengths)
+
+    @cached_property
+    def _cell_order(self) -> np.ndarray:
+        return np.argsort(self.keys)
+
+    def of_item(self, trait: str) -> np.ndarray:
+        return self.batch[trait].to_numpy()[self.first_rows][self.group]
+
+    def of_partner(self, trait: str) -> np.ndarray:
+        return self._cells(f"partner_{trait}")[self._cell_order[self.offsets]]
+
+    def total(self, counting: str) -> np.ndarray:
+        names = self.batch.schema.names
+        factors = {"pairs": ["repeats", "partner_repeats"], "occurrences": ["partner_repeats"]}
+        weights = [name for name in ["copies", *factors.get(counting, [])] if name in names]
+        if weights:
+            terms = np.prod([self._cells(name) for name in weights], axis=0, dtype=np.int64)
+            total = np.add.reduceat(terms[self._cell_order], self.offsets)
+        else:
+            total = np.diff(self.offsets, append=len(self.keys))
+        for giant in (name for name in names if name.startswith("giant")):
+            total += _term(counting, self.of_item(giant), self.of_partner(giant))
+        return total
+
+    def jaccard(self, shared: np.ndarray) -> np.ndarray:
+        return shared / (self.of_item("popularity") + self.of_partner("popularity") - shared)
+
+
+def all_totals(
+    batches: Batches, countings: Sequence[str], min_count: int | None, min_jaccard: float, once: bool
+) -> Batches:
+    """item, partner and each counting, for the pairs that pass the floors on the first counting."""
+    for pairs in map(_Pairs, _whole_shards(batches)):
+        totals = [pairs.total(counting) for counting in countings]
+        keep = pairs.item < pairs.partner if once else pairs.item != pairs.partner
+        keep &= totals[0] != 0 if min_count is None else totals[0] >= min_count
+        if min_jaccard:
+            keep &= pairs.jaccard(totals[0]) >= min_jaccard
+        columns = [column[keep] for column in (pairs.item, pairs.partner, *totals)]
+        yield pa.record_batch(columns, names=["item", "partner", *countings])
+
+
+def best_totals(batches: Batches, measures: Sequence[str], min_count: int, skip_self: bool) -> Batches:
+    """Each item's ``depth`` best partners under each measure, ties to the smallest partner."""
+    for pairs in map(_Pairs, _whole_shards(batches)):
+        depth = pairs.of_item("depth")
+        for measure in measures:
+            count = pairs.total("playlists" if measure == "jaccard" else measure)
+            merit = pairs.jaccard(count) if measure == "jaccard" else count
+            eligible = count >= min_count
+            if skip_self:
+                eligible &= pairs.item != pairs.partner
+            chosen = np.flatnonzero(eligible)
+            chosen = chosen[np.lexsort((-merit[chosen], pairs.group[chosen]))]
+            places = np.arange(len(chosen))
+            rank = places - np.maximum.accumulate(places * _starts(pairs.group[chosen])) + 1
+            within = rank <= depth[chosen]
+            chosen = chosen[within]
+            yield pa.record_batch(
+                {
+                    "measure": pa.repeat(measure, len(chosen)),
+                    "item": pairs.item[chosen],
+                    "partner": pairs.partner[chosen],
+                    "count": count[chosen],
+                    "score": merit[chosen].astype(np.float64),
+                    "rank": rank[within],
+                    "depth": depth[chosen].astype(np.int64),
+                }
+            )

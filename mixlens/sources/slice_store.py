@@ -1,0 +1,51 @@
+"""The flat tables as an append-only store that remembers which slices it has seen."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mixlens.operators import slices
+from mixlens.plans.joins import spread
+from mixlens.plans.staging import stage
+from mixlens.schemas import FLAT_TABLES
+from mixlens.sources.store import TableStore
+
+# The tables whose rows name their file, and what the load record calls their counts.
+_TRACED = {"playlists": "playlist_rows", "tracks_in_playlist": "entry_rows"}
+_SCHEMAS = {
+    **FLAT_TABLES,
+    "playlists": "pid long, playlist_name string, num_followers int, file_name string",
+    "tracks_in_playlist": "pid long, track_uri string, pos int, artist_uri string, file_name string",
+    "files": "file_name string, batch int, accepted boolean",
+    "quarantine": "file_name string, reason string, body string",
+}
+
+
+class SliceStore(TableStore):
+    """The four flat tables, the record of ``files``, and a ``quarantine`` of refused files."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, _SCHEMAS)
+
+    def load(self, slice_files: DataFrame, batch: int) -> None:
+        """Append the slices under lenient rules, unless that batch has been loaded."""
+        if batch in self.commits:
+            return
+        parsed = stage(slices.parse(spread(slice_files), slices.LENIENT))
+        record = parsed.select(
+            "file_name", F.lit(batch).alias("batch"), F.col("refusal").isNull().alias("accepted")
+        )
+        tables = slices.flatten(parsed, slices.LENIENT, traced=True)
+        quarantine = slices.refused_files(parsed, "body")
+        self.commit({**tables, "files": record, "quarantine": quarantine}, batch)
+
+    def not_yet_seen(self, slice_files: DataFrame) -> DataFrame:
+        """The files that no batch has loaded or refused."""
+        return slice_files.join(self.appended("files"), "file_name", "left_anti")
+
+    def load_record(self) -> DataFrame:
+        """Each file's batch and outcome, with its rows as counted in the tables themselves."""
+        record = self.appended("files")
+        for table, counted in _TRACED.items():
+            rows = self.appended(table).groupBy("file_name").agg(F.count("*").alias(counted))
+            record = record.join(rows, "file_name", "left").fillna({counted: 0})
+        return record

@@ -1,0 +1,97 @@
+"""Parquet tables that change together, in numbered commits that are safe to repeat.
+
+A commit writes ``<root>/<table>/commit=<n>`` for each table and then the marker
+``<root>/_commits/<n>``. Readers look only at marked commits, so a stop between two writes shows
+nothing, and the next attempt overwrites what it left. There is one writer at a time.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from mixlens.plans.ranking import first_per_group
+from mixlens.plans.staging import concurrently
+from mixlens.sources import files
+
+# An upserted table is rewritten whole at every so many commits, which bounds the cost of reading.
+COMPACT_EVERY = 16
+
+
+class TableStore:
+    """A folder of tables. A table is kept by appending, by replacing or by upserting."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType | str]):
+        self.spark = spark
+        self.root = root
+        self.schemas = {
+            name: StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            for name, schema in schemas.items()
+        }
+        self.commits = sorted(map(int, files.list_names(spark, files.child(root, "_commits"))))
+
+    def commit(self, tables: dict[str, DataFrame], number: int | None = None) -> None:
+        """Write the tables as commit ``number`` (by default the next), unless it exists."""
+        if number is None:
+            number = max(self.commits, default=-1) + 1
+        if number in self.commits:
+            return
+        writes = (partial(self._write, name, rows, number) for name, rows in tables.items())
+        concurrently(self.spark, writes)
+        files.write_marker(self.spark, files.child(self.root, "_commits", str(number)))
+        self.commits = sorted([*self.commits, number])
+
+    def appended(self, name: str) -> DataFrame:
+        """The rows of all commits."""
+        return self._read(name, self.commits).drop("commit")
+
+    def latest(self, name: str) -> DataFrame:
+        """The rows of the newest commit."""
+        return self._read(name, self.commits[-1:]).drop("commit")
+
+    def upserted(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """The newest row of each key, for a table whose commits came from ``upsert``."""
+        last_whole = max(len(self.commits) - 1, 0) // COMPACT_EVERY * COMPACT_EVERY
+        needed = self.commits[last_whole:]
+        whole = self._read(name, needed[:1]).drop("commit")
+        if len(needed) < 2:
+            return whole
+        changes = first_per_group(self._read(name, needed[1:]), keys, [F.desc("commit")])
+        return replace_keys(whole, changes.drop("commit"), keys)
+
+    def upsert(
+        self, name: str, keys: Sequence[str], changes: DataFrame, keep: Column | None = None
+    ) -> DataFrame:
+        """What the next commit has to hold to apply ``changes``, which have one row per key.
+
+        That is usually just the changes. When a rewrite is due it is the merged table, without
+        the rows that fail ``keep``.
+        """
+        if not self.commits or len(self.commits) % COMPACT_EVERY:
+            return changes
+        merged = replace_keys(self.upserted(name, keys), changes, keys)
+        return merged if keep is None else merged.where(keep)
+
+    def _folder(self, name: str, number: int) -> str:
+        return files.child(self.root, name, f"commit={number}")
+
+    def _write(self, name: str, rows: DataFrame, number: int) -> None:
+        stored = rows.select(*self.schemas[name].names)
+        stored.write.parquet(self._folder(name, number), mode="overwrite")
+
+    def _read(self, name: str, numbers: Sequence[int]) -> DataFrame:
+        schema = self.schemas[name]
+        if not numbers:
+            # The limit lets the optimizer see that the table is empty.
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", files.child(self.root, name))
+        return reader.parquet(*(self._folder(name, number) for number in numbers))
+
+
+def replace_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with ``changes`` in place of the rows of the same keys. Null keys are equal."""
+    changed = changes.select(*(F.col(key).alias(f"_changed_{key}") for key in keys))
+    same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in keys]
+    return rows.join(changed, same_key, "left_anti").unionByName(changes)
