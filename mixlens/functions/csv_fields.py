@@ -38,6 +38,7 @@ def unpadded(field: Column) -> Column:
     return F.btrim(field, F.lit(_PADDING))
 
 
-def as_integer(field: Column, kind: DataType) -> Column:
-    """The value of an optional sign and ASCII digits; null for other text or on overflow."""
-    return F.when(field.rlike(r"\A[+-]?[0-9]+\z"), field.try_cast(kind))
+def is_integer(field: Column, kind: DataType) -> Column:
+    """Whether the field is, padding aside, an optional sign and ASCII digits that fit ``kind``."""
+    digits = field.rlike(r"\A[\x00-\x20]*+[+-]?+[0-9]++[\x00-\x20]*+\z")
+    return digits & field.try_cast(kind).isNotNull()

@@ -1,5 +1,7 @@
 """Build MLlib vectors with built-in expressions."""
 
+import json
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,18 +13,23 @@ def hashed_slot(feature: Column | str, slots: int) -> Column:
     return F.pmod(F.xxhash64(feature), F.lit(slots)).cast("int")
 
 
-def sparse_vector(slot: Column | str, value: Column, length: int) -> Column:
-    """Aggregate: one sparse vector from a group's rows, whose slots must be distinct.
+def sparse_vector(slots: Column, values: Column, length: int) -> Column:
+    """A sparse vector from an ascending array of distinct slots and an array of their values.
 
     Spark has no expression that makes a sparse vector, but it does read one from JSON.
     """
-    slot = F.col(slot) if isinstance(slot, str) else slot
-    cells = F.sort_array(F.collect_list(F.struct(slot.alias("slot"), value.alias("value"))))
     vector = F.struct(
         F.lit(0).alias("type"),
         F.lit(length).alias("size"),
-        cells["slot"].alias("indices"),
-        cells["value"].alias("values"),
+        slots.alias("indices"),
+        values.alias("values"),
     )
     text = F.to_json(F.struct(vector.alias("vector")))
     return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def weighted_sum(slots: Column, values: Column, weights: list[float]) -> Column:
+    """The dot product of a sparse vector, given as two arrays, with a model's weights."""
+    table = F.from_json(F.lit(json.dumps(weights)), "array<double>")
+    terms = F.zip_with(slots, values, lambda slot, value: table[slot] * value)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

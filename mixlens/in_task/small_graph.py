@@ -1,0 +1,19 @@
+"""The last step of ``operators.graph.connected_components``."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each item of symmetric links (item, partner) a ``label`` that names its component."""
+    links = pa.Table.from_batches(list(batches))
+    items, sources = np.unique(links["item"].to_numpy(), return_inverse=True)
+    targets = np.searchsorted(items, links["partner"].to_numpy())
+    roots = np.arange(len(items))
+    while (roots[sources] != roots[targets]).any():
+        np.minimum.at(roots, roots[sources], roots[targets])
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield pa.record_batch({"item": items, "label": items[roots]})

@@ -1,13 +1,20 @@
 """The in-task step of ``plans.stripes``: add up the stripes of each item, a batch at a time."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
 
+# The columns whose product is a cell's weight under each counting. An absent one counts as 1.
+_FACTORS = {
+    "pairs": ("copies", "repeats", "partner_repeats"),
+    "occurrences": ("copies", "partner_repeats"),
+    "playlists": ("copies",),
+}
+
 
 def _starts(*keys: np.ndarray) -> np.ndarray:
     """Marks the first of each stretch of equal keys."""
@@ -50,18 +57,17 @@ class _Pairs:
         new_item = _starts(batch["item"].to_numpy())
         self.first_rows = np.flatnonzero(new_item)
 
-        partners, labels = self._cells("partner"), None
-        if int(partners.max()).bit_length() + len(self.first_rows).bit_length() > 63:
-            labels, partners = np.unique(partners, return_inverse=True)
-        bits = int(partners.max()).bit_length()
-        self.keys = np.repeat((np.cumsum(new_item) - 1) << bits, self.lengths) | partners
+        # Partners are renumbered densely, in order, so that an item and a partner fit one key.
+        encoded = batch["partner"].flatten().dictionary_encode()
+        self.partners, renumbered = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        self.cell_codes = renumbered[encoded.indices.to_numpy()]
+        self.cell_keys = np.repeat((np.cumsum(new_item) - 1) << 32, self.lengths) | self.cell_codes
 
-        ordered = np.sort(self.keys)
-        self.offsets = np.flatnonzero(_starts(ordered))
-        self.group = ordered[self.offsets] >> bits
-        partner = ordered[self.offsets] & ((1 << bits) - 1)
-        self.partner = partner if labels is None else labels[partner]
-        self.item = self.of_item("item")
+        ordered = np.sort(self.cell_keys)
+        offsets = np.flatnonzero(_starts(ordered))
+        self.keys, self.cell_counts = ordered[offsets], np.diff(offsets, append=len(ordered))
+        self.group, self.code = self.keys >> 32, self.keys & 0xFFFFFFFF
+        self.item, self.partner = self.of_item("item"), self.partners[self.code]
 
     def _cells(self, name: str) -> np.ndarray:
         column = self.batch[name]
@@ -69,25 +75,22 @@ class _Pairs:
             return column.flatten().to_numpy()
         return np.repeat(column.to_numpy(), self.lengths)
 
-    @cached_property
-    def _cell_order(self) -> np.ndarray:
-        return np.argsort(self.keys)
-
     def of_item(self, trait: str) -> np.ndarray:
         return self.batch[trait].to_numpy()[self.first_rows][self.group]
 
     def of_partner(self, trait: str) -> np.ndarray:
-        return self._cells(f"partner_{trait}")[self._cell_order[self.offsets]]
+        by_code = np.empty(len(self.partners), dtype=np.int64)
+        by_code[self.cell_codes] = self._cells(f"partner_{trait}")
+        return by_code[self.code]
 
     def total(self, counting: str) -> np.ndarray:
-        names = self.batch.schema.names
-        factors = {"pairs": ["repeats", "partner_repeats"], "occurrences": ["partner_repeats"]}
-        weights = [name for name in ["copies", *factors.get(counting, [])] if name in names]
-        if weights:
-            terms = np.prod([self._cells(name) for name in weights], axis=0, dtype=np.int64)
-            total = np.add.reduceat(terms[self._cell_order], self.offsets)
-        else:
-            total = np.diff(self.offsets, append=len(self.keys))
+        """Most cells weigh 1, so the total is their number plus the excess of the others."""
+        names, total = self.batch.schema.names, self.cell_counts.copy()
+        factors = [self._cells(name) for name in _FACTORS[counting] if name in names]
+        if factors:
+            weights = reduce(partial(np.multiply, dtype=np.int64), factors)
+            uneven = np.flatnonzero(weights != 1)
+            np.add.at(total, np.searchsorted(self.keys, self.cell_keys[uneven]), weights[uneven] - 1)
         for giant in (name for name in names if name.startswith("giant")):
             total += _term(counting, self.of_item(giant), self.of_partner(giant))
         return total
@@ -110,20 +113,28 @@ def all_totals(
         yield pa.record_batch(columns, names=["item", "partner", *countings])
 
 
+def _ranks(groups: np.ndarray) -> np.ndarray:
+    """Each element's place from 1 within its stretch of equal groups."""
+    places = np.arange(len(groups))
+    return places - np.maximum.accumulate(places * _starts(groups)) + 1
+
+
 def best_totals(batches: Batches, measures: Sequence[str], min_count: int, skip_self: bool) -> Batches:
     """Each item's ``depth`` best partners under each measure, ties to the smallest partner."""
     for pairs in map(_Pairs, _whole_shards(batches)):
         depth = pairs.of_item("depth")
+        allowed = pairs.item != pairs.partner if skip_self else True
         for measure in measures:
             count = pairs.total("playlists" if measure == "jaccard" else measure)
             merit = pairs.jaccard(count) if measure == "jaccard" else count
-            eligible = count >= min_count
-            if skip_self:
-                eligible &= pairs.item != pairs.partner
+            eligible = allowed & (count >= min_count)
+            # Most pairs met once. They are in tie order already, so only the first few need sorting.
+            once = np.flatnonzero(eligible & (merit == 1))
+            eligible[once] = _ranks(pairs.group[once]) <= depth[once]
+
             chosen = np.flatnonzero(eligible)
             chosen = chosen[np.lexsort((-merit[chosen], pairs.group[chosen]))]
-            places = np.arange(len(chosen))
-            rank = places - np.maximum.accumulate(places * _starts(pairs.group[chosen])) + 1
+            rank = _ranks(pairs.group[chosen])
             within = rank <= depth[chosen]
             chosen = chosen[within]
             yield pa.record_batch(

@@ -73,7 +73,7 @@ def playlist_track_core(
     """Keep the largest part of the collection in which no playlist is short and no track rare."""
     baskets = _baskets(spark, input_root)
     core = graph.dense_core(baskets.members, min_tracks, min_playlists)
-    return baskets.to_uris(core, item="track_uri")
+    return baskets.to_uris(core.select("pid", "item"), item="track_uri")
 
 
 def artist_communities(

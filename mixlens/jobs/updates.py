@@ -77,12 +77,8 @@ def refresh_pair_counts(spark: SparkSession, input_root: str, output_root: str |
     versions = stage(updates.latest_versions(read_table(spark, input_root, "playlist_updates")))
     entries, arriving = store.latest("entries"), updates.version_entries(versions)
     leaving = lookup(entries, versions.select("pid"), "pid", "left_semi")
-    before = F.coalesce("playlists", F.lit(0))
-    changes = stage(
-        similarity.shared_playlist_changes(leaving, arriving)
-        .join(store.upserted("pair_counts", _PAIR), _PAIR, "left")
-        .select(*_PAIR, before.alias("count_before"), (before + F.col("change")).alias("count_after"))
-    )
+    differences = stage(similarity.shared_playlist_changes(leaving, arriving))
+    changes = stage(similarity.changed_counts(store.upserted("pair_counts", _PAIR), differences))
     counts = changes.select(*_PAIR, F.col("count_after").alias("playlists"))
     store.commit(
         {

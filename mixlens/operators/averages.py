@@ -56,12 +56,14 @@ def average_tracks_per_artist(entries: DataFrame, credits: DataFrame) -> DataFra
 
 def artist_counts(entries: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Each artist's tracks in each playlist, both ways, from one pass over the entries."""
-    once = lookup_credits(tracks, artists).withColumnRenamed("weight", "once")
-    credits = join_credits(tracks, artists).join(once, ["track_uri", "artist_uri"], "left")
+    chosen = track_artists(tracks).withColumnRenamed("artist_uri", "chosen")
+    credits = lookup(join_credits(tracks, artists), chosen, "track_uri").selectExpr(
+        "track_uri", "artist_uri", "weight", "artist_uri = chosen AS is_chosen"
+    )
     return (
         lookup(entries, credits, "track_uri")
         .groupBy("pid", "artist_uri")
-        .agg(F.sum("weight").alias("join_count"), F.count("once").alias("lookup_count"))
+        .agg(F.sum("weight").alias("join_count"), F.count_if("is_chosen").alias("lookup_count"))
     )
 
 

@@ -15,7 +15,10 @@ from mixlens.plans.staging import stage
 
 @dataclass(frozen=True)
 class Baskets:
-    """``members`` has one row per (pid, item), and ``items`` gives each item's ``uri``."""
+    """``items`` gives each item's ``uri``, and ``members`` has one row per (pid, item).
+
+    A member's ``repeats`` are its entries in that playlist. On request, ``pos`` is the first's place.
+    """
 
     members: DataFrame
     items: DataFrame
@@ -33,28 +36,33 @@ class Baskets:
         return self.items.where(F.col("uri") == uri).select("item")
 
 
-def in_uri_order(entries: DataFrame, column: str = "track_uri") -> Baskets:
-    """Number the non-null values of ``column`` so that the smaller item is the smaller URI.
-
-    ``members`` also has ``repeats``, the item's rows in the playlist.
-    """
-    named = entries.select("pid", F.col(column).alias("uri")).where(F.col("uri").isNotNull())
-    ordered = named.select("uri").distinct().orderBy("uri")
-    items = stage(ordered.withColumn("item", F.monotonically_increasing_id()))
-    members = lookup(named, items, "uri").groupBy("pid", "item").agg(F.count("*").alias("repeats"))
+def _numbered_members(entries: DataFrame, column: str, items: DataFrame, with_pos: bool) -> Baskets:
+    first_pos = [F.min("pos").alias("pos")] if with_pos else []
+    numbered_entries = lookup(entries.withColumnRenamed(column, "uri"), items, "uri")
+    members = numbered_entries.groupBy("pid", "item").agg(F.count("*").alias("repeats"), *first_pos)
     return Baskets(stage(members), items)
 
 
-def in_popularity_order(contents: DataFrame, min_playlists: int = 1) -> Baskets:
-    """Number the tracks of distinct (pid, track_uri) rows 1, 2, 3, ... from the most popular.
+def _uris(entries: DataFrame, column: str, min_entries: int) -> DataFrame:
+    named = entries.where(f"{column} IS NOT NULL")
+    counted = named.groupBy(column).count().toDF("uri", "entries")
+    return counted.where(f"entries >= {min_entries}")
 
-    Tracks in fewer than ``min_playlists`` are left out. ``items`` also has ``popularity``.
-    """
-    named = contents.select("pid", F.col("track_uri").alias("uri"))
-    counted = named.groupBy("uri").agg(F.count("*").alias("popularity"))
-    common = counted.where(F.col("popularity") >= min_playlists)
-    items = numbered(common, [F.desc("popularity"), "uri"], "item")
-    return Baskets(stage(lookup(named, items, "uri").select("pid", "item")), items)
+
+def in_uri_order(
+    entries: DataFrame, column: str = "track_uri", min_entries: int = 1, with_pos: bool = False
+) -> Baskets:
+    """Number the values of ``column`` that have ``min_entries``, in the order of their URIs."""
+    ordered = _uris(entries, column, min_entries).orderBy("uri")
+    items = stage(ordered.selectExpr("uri", "monotonically_increasing_id() AS item"))
+    return _numbered_members(entries, column, items, with_pos)
+
+
+def in_popularity_order(entries: DataFrame, min_entries: int = 1, with_pos: bool = False) -> Baskets:
+    """Number the tracks 1, 2, 3, ... from the one with the most ``entries``, a column of items."""
+    counted = _uris(entries, "track_uri", min_entries)
+    items = stage(numbered(counted, [F.desc("entries"), "uri"], "item"))
+    return _numbered_members(entries, "track_uri", items, with_pos)
 
 
 def sizes(members: DataFrame) -> DataFrame:

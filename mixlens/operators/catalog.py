@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.names import title_key
 from mixlens.plans.joins import lookup
+from mixlens.plans.staging import stage
 
 
 def track_artists(tracks: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def reissue_groups(tracks: DataFrame, entries: DataFrame) -> DataFrame:
         .where("artist_uri IS NOT NULL AND title != ''")
     )
     reissued = titled.groupBy(*song).count().where("count > 1")
-    members = lookup(titled, reissued, song, "left_semi")
+    members = stage(lookup(titled, reissued, song, "left_semi"))
     held = lookup(entries, members, "track_uri").select(*song, "track_uri", "pid").distinct()
     main = (
         held.unionByName(members, allowMissingColumns=True)

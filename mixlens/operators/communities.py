@@ -13,7 +13,7 @@ from mixlens.plans.staging import stage, stage_measured
 # Affinities are whole numbers, so that their sums don't depend on the order of the rows.
 AFFINITY_SCALE = 1_000_000
 # Propagation ends when no more than this share of the nodes would rather be elsewhere.
-UNSETTLED_SHARE = 0.01
+UNSETTLED_SHARE = 0.02
 
 
 def propagate_labels(items: DataFrame, links: DataFrame, max_iterations: int, seed: int) -> DataFrame:
@@ -22,28 +22,27 @@ def propagate_labels(items: DataFrame, links: DataFrame, max_iterations: int, se
     This is label propagation (Raghavan, Albert and Kumara, 2007). A fifth of the nodes sit out
     each iteration, which keeps two neighbours from swapping labels for ever.
     """
-    labels = items.selectExpr("item", "item AS label")
+    labels = items.selectExpr("item", "item AS label", "xxhash64(uri) AS token")
+    # A weak link to itself tells each node its present label, and keeps lone nodes in the table.
+    links = links.unionByName(items.selectExpr("item", "item AS partner", "1L AS affinity"))
     for iteration in range(max_iterations):
-        preferred = (
-            lookup(links, labels.selectExpr("item AS partner", "label"), "partner")
+        votes = (
+            lookup(links, labels.withColumnRenamed("item", "partner"), "partner")
             .groupBy("item", "label")
-            .agg(F.sum("affinity").alias("affinity"))
+            .agg(F.expr("sum(affinity) AS affinity"), F.expr("max(if(item = partner, token, NULL)) AS token"))
             .groupBy("item")
-            .agg(F.max_by("label", F.struct("affinity", -F.col("label"))).alias("preferred"))
+            .agg(
+                F.expr("max_by(label, struct(affinity, -label)) AS preferred"),
+                F.expr("max_by(label, token) AS present"),
+                F.expr("xxhash64(max(token)) AS token"),
+            )
         )
-        moves = uniform("uri", seed=seed + iteration) < 0.8
+        label = F.when(uniform("token", seed=seed) < 0.8, F.col("preferred")).otherwise(F.col("present"))
         labels, measured = stage_measured(
-            labels.select("item", "label")
-            .join(items, "item")
-            .join(preferred, "item", "left")
-            .select(
-                "item",
-                F.coalesce(F.when(moves, F.col("preferred")), "label").alias("label"),
-                (F.col("preferred") != F.col("label")).alias("unsettled"),
-            ),
-            excess=F.count_if("unsettled") - UNSETTLED_SHARE * F.count("*"),
+            votes.withColumn("label", label),
+            unsettled=F.expr("coalesce(avg(int(preferred != present)), 0)"),
         )
-        if measured["excess"] <= 0:
+        if measured["unsettled"] <= UNSETTLED_SHARE:
             break
     return labels.select("item", "label")
 

@@ -50,19 +50,15 @@ def pair_counts(
 
 
 def best_partners(
-    members: DataFrame, measures: Sequence[str], depth: int | DataFrame, min_shared: int = 1
+    members: DataFrame, measures: Sequence[str], depth: int | Column, min_shared: int = 1
 ) -> DataFrame:
-    """Each item's best partners under each measure: a counting, or ``jaccard``.
+    """Each item's ``depth`` best partners under each measure: a counting, or ``jaccard``.
 
     Returns measure, item, partner, count, score and rank, with ties to the smallest partner.
-    ``depth`` is how many to keep: a number, or a table (item, depth) of the only items to answer
-    for. If that table has ``pid`` too, an item's partners are counted only in those playlists.
+    ``depth`` may be a column that differs by item. A member whose depth is null is still a partner
+    for others, but its item looks for no partners in that playlist.
     """
-    members = _with_traits(members, measures)
-    if isinstance(depth, DataFrame):
-        members = lookup(members, depth, [key for key in depth.columns if key != "depth"], "left")
-    else:
-        members = members.withColumn("depth", F.lit(depth))
+    members = _with_traits(members.withColumn("depth", F.lit(depth)), measures)
     return _stripes(members, MAX_GIANTS, measures).best(measures, min_shared)
 
 
@@ -71,9 +67,11 @@ def _with_traits(members: DataFrame, measures: Sequence[str]) -> DataFrame:
     unknown = set(measures) - {"pairs", "occurrences", "playlists", "jaccard"}
     if unknown:
         raise ValueError(f"Unknown measures: {sorted(unknown)}")
-    if not {"pairs", "occurrences"} & set(measures):
-        members = members.drop("repeats")
-    return lookup(members, popularity(members), "item") if "jaccard" in measures else members
+    needed = ["pid", "item", *(name for name in ("copies", "depth") if name in members.columns)]
+    if {"pairs", "occurrences"} & set(measures):
+        needed.append("repeats")
+    members = members.selectExpr(*needed)
+    return lookup(members, stage(popularity(members)), "item") if "jaccard" in measures else members
 
 
 def _partner_columns(members: DataFrame) -> dict[str, str]:

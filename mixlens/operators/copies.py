@@ -25,19 +25,26 @@ def same_content(members: DataFrame) -> DataFrame:
     pending = stage(
         members.groupBy("pid").agg(F.count("*").alias("size"), F.expr(FINGERPRINT).alias("fingerprint"))
     )
-    originals = members.select(F.col("pid").alias("first_pid"), "item")
     settled = []
     while True:
         proposed = lookup(pending, pending.groupBy(*key).agg(F.min("pid").alias("first_pid")), key)
-        claims = lookup(members, proposed.where("pid != first_pid").select("pid", "first_pid"), "pid")
-        false_claims = lookup(claims, originals, ["first_pid", "item"], "left_anti")
-        collided, collisions = stage_counted(false_claims.select("pid").distinct())
+        proposed = stage(proposed)
+        collided, collisions = stage_counted(_false_copies(proposed, members))
         if not collisions:
             return union_all([*settled, proposed]).select("pid", "size", "first_pid")
         settled.append(proposed.join(collided, "pid", "left_anti"))
         pending = stage(pending.join(collided, "pid", "left_semi"))
 
 
+def _false_copies(proposed: DataFrame, members: DataFrame) -> DataFrame:
+    """The playlists with an item that their first_pid, which is of the same size, lacks."""
+    claims = proposed.where("pid != first_pid").select("pid", "first_pid")
+    originals = members.selectExpr("pid AS first_pid", "item")
+    originals = lookup(originals, claims.select("first_pid").distinct(), "first_pid")
+    unmatched = lookup(lookup(members, claims, "pid"), originals, ["first_pid", "item"], "left_anti")
+    return unmatched.select("pid").distinct()
+
+
 def _with_group_size(groups: DataFrame) -> DataFrame:
     counts = groups.groupBy("first_pid").agg(F.count("*").alias("group_size"))
     return lookup(groups, counts, "first_pid")
@@ -73,18 +80,23 @@ def band_layout(min_jaccard: float) -> tuple[int, int]:
 def _candidates(members: DataFrame, min_jaccard: float) -> DataFrame:
     """The distinct (group1, group2) whose MinHash values agree in a whole band (Broder, 1997)."""
     bands, width = band_layout(min_jaccard)
-    band_keys = (
-        ", ".join(f"min(xxhash64({band * width + place}, item))" for place in range(width))
-        for band in range(bands)
-    )
-    keys = F.array(*(F.expr(f"xxhash64({band_key})") for band_key in band_keys))
+    least = ", ".join(f"min(xxhash64(band * {width} + {place}, item))" for place in range(width))
     placed = stage(
-        members.groupBy("pid").agg(keys.alias("keys")).select("pid", F.explode("keys").alias("bucket"))
+        # With a playlist's rows side by side, nearly all minima are final before they are shuffled.
+        members.hint("rebalance", "pid")
+        .selectExpr("pid", "item", f"explode(sequence(0, {bands - 1})) AS band")
+        .groupBy("pid", "band")
+        .agg(F.expr(f"xxhash64({least}) AS group"))
+        .drop("band")
     )
-    crowded = placed.groupBy("bucket").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    tiles = stage(tiled_groups(lookup(placed, crowded, "bucket"), "bucket", "pid"))
-    within = tiles.where("tile = 0").selectExpr("bucket AS group1", "bucket AS group2")
-    return expand_links(within, tiles).distinct().toDF("group1", "group2")
+    crowded = placed.groupBy("group").agg(F.count("*").alias("group_size")).where("group_size > 1")
+    tiles = stage(tiled_groups(lookup(placed, stage(crowded), "group"), ["group", "group_size"], "pid"))
+    return expand_links(_to_itself(tiles).distinct(), tiles).distinct().toDF("group1", "group2")
+
+
+def _to_itself(groups: DataFrame, *more: str) -> DataFrame:
+    ends = (f"{name} AS {name}{side}" for name in ("group", "group_size") for side in "12")
+    return groups.selectExpr(*ends, *more)
 
 
 def similar_playlists(members: DataFrame, min_jaccard: float, min_tracks: int) -> DataFrame:
@@ -93,24 +105,24 @@ def similar_playlists(members: DataFrame, min_jaccard: float, min_tracks: int) -
     Exact copies are always found. The search runs on one playlist per distinct content, so a much
     copied playlist costs nothing until its pairs are written out.
     """
-    groups = stage(_with_group_size(same_content(members).where(F.col("size") >= min_tracks)))
-    originals = groups.where("pid = first_pid")
-    distinct = lookup(members.select("pid", "item"), originals.select("pid"), "pid", "left_semi")
-    pairs = _candidates(distinct, min_jaccard)
+    groups = _with_group_size(same_content(members).where(F.col("size") >= min_tracks))
+    groups = stage(groups.withColumnRenamed("first_pid", "group"))
+    originals = groups.where("pid = group")
+    pairs = _candidates(lookup(members, originals, "pid", "left_semi"), min_jaccard)
     for side in "12":
-        lengths = originals.selectExpr(f"pid AS group{side}", f"size AS size{side}")
-        pairs = lookup(pairs, lengths, f"group{side}")
-    pairs = pairs.where(F.least("size1", "size2") / F.greatest("size1", "size2") >= min_jaccard)
+        described = (f"{name} AS {name}{side}" for name in ("group", "group_size", "size"))
+        pairs = lookup(pairs, originals.selectExpr(*described), f"group{side}")
+    pairs = stage(pairs.where(f"least(size1, size2) / greatest(size1, size2) >= {min_jaccard}D"))
     offered = lookup(pairs, members.selectExpr("pid AS group1", "item"), "group1")
+    held = lookup(members.selectExpr("pid AS group2", "item"), pairs.select("group2").distinct(), "group2")
     verified = (
-        lookup(offered, members.selectExpr("pid AS group2", "item"), ["group2", "item"], "left_semi")
-        .groupBy("group1", "group2", "size1", "size2")
+        lookup(offered, held, ["group2", "item"])
+        .groupBy(*pairs.columns)
         .agg(F.count("*").alias("shared"))
-        .selectExpr("group1", "group2", "shared", "shared / (size1 + size2 - shared) AS jaccard")
+        .withColumn("jaccard", F.expr("shared / (size1 + size2 - shared)"))
         .where(F.col("jaccard") >= min_jaccard)
+        .drop("size1", "size2")
     )
-    copied = originals.where("group_size > 1").selectExpr(
-        "pid AS group1", "pid AS group2", "size AS shared", "1.0D AS jaccard"
-    )
-    links = expand_links(stage(verified.unionByName(copied)), tiled_groups(groups, "first_pid", "pid"))
+    copied = _to_itself(originals.where("group_size > 1"), "size AS shared", "1.0D AS jaccard")
+    links = expand_links(stage(verified.unionByName(copied)), tiled_groups(groups, ["group"], "pid"))
     return links.toDF("pid1", "pid2", "shared", "jaccard")

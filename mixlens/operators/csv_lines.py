@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from mixlens.functions import csv_fields
 from mixlens.functions.evaluation import evaluated_once
@@ -15,12 +15,11 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", evaluated_once(csv_fields.split_outside_quotes(F.col("line"))))
 
 
-def _value(table: str, place: int) -> Column:
-    column = FLAT_TABLES[table][place]
-    text = csv_fields.unpadded(F.get("fields", place))
+def _value(place: int, column: StructField) -> Column:
+    field = F.get("fields", place)
     if isinstance(column.dataType, StringType):
-        return text
-    return csv_fields.as_integer(text, column.dataType)
+        return csv_fields.unpadded(field).alias(column.name)
+    return field.try_cast(column.dataType).alias(column.name)
 
 
 def _fault(table: str) -> Column:
@@ -29,7 +28,8 @@ def _fault(table: str) -> Column:
     fault = F.when(F.size("fields") < len(schema), "short")
     for place, column in enumerate(schema):
         if not isinstance(column.dataType, StringType):
-            fault = fault.when(_value(table, place).isNull(), "bad_integer")
+            sound = csv_fields.is_integer(F.get("fields", place), column.dataType)
+            fault = fault.when(~sound, "bad_integer")
     return fault
 
 
@@ -42,7 +42,7 @@ def typed_rows(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFr
 
     Lines that are short or hold a bad integer drop out, which takes care of most headers.
     """
-    values = [_value(table, place).alias(name) for place, name in enumerate(FLAT_TABLES[table].names)]
+    values = [_value(place, column) for place, column in enumerate(FLAT_TABLES[table])]
     return _with_fields(lines).where(_fault(table).isNull()).select(*values, *keep)
 
 

@@ -1,39 +1,44 @@
 """Predict from a playlist's name and content whether it attracts followers."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.functions.names import name_key
+from mixlens.functions.vectors import hashed_slot, sparse_vector, weighted_sum
 from mixlens.operators.playlists import profiles
 from mixlens.plans.staging import stage_measured
 
-# Name words and leading artists are hashed into this many features, which fixes the model's size.
+# The numeric features, over the columns of a playlist's profile.
+MEASURES = (
+    "ln(1 + entries)",
+    "ln(1 + distinct_tracks)",
+    "ln(1 + distinct_artists)",
+    "ln(1 + duration_ms / 60000)",
+    "coalesce(top_artist_share, 0)",
+)
+# Name words and leading artists are hashed into this many more, which fixes the model's size.
 TOKEN_SLOTS = 1 << 14
-# The strength of the prior that pulls each weight to zero, in playlists' worth of evidence.
+# The precision of the normal prior that pulls each weight to zero.
 PRIOR_STRENGTH = 20.0
 
 
 def examples(playlists: DataFrame, entries: DataFrame, tracks: DataFrame) -> DataFrame:
-    """pid, followers, and as features ``tokens`` and measures, for playlists with a follower count."""
+    """pid, followers, and the features as ``slots`` and ``values``, where followers are known."""
     headers = playlists.groupBy("pid").agg(
         F.max("num_followers").alias("followers"), F.max(name_key("playlist_name")).alias("name")
     )
-    words = F.split(F.coalesce("name", F.lit("")), " ")
+    tokens = F.expr("array_compact(array_append(split(coalesce(name, ''), ' '), top_artist))")
+    hashed = F.transform(tokens, lambda token: len(MEASURES) + hashed_slot(token, TOKEN_SLOTS))
     return (
-        headers.where(F.col("followers").isNotNull())
+        headers.where("followers IS NOT NULL")
         .join(profiles(playlists, entries, tracks), "pid")
-        .select(
+        .withColumn("hashed", F.sort_array(F.array_distinct(hashed)))
+        .selectExpr(
             "pid",
             "followers",
-            F.array_compact(F.array_append(words, F.col("top_artist"))).alias("tokens"),
-            F.log1p("entries").alias("length"),
-            F.log1p("distinct_tracks").alias("track_variety"),
-            F.log1p("distinct_artists").alias("artist_variety"),
-            F.log1p(F.col("duration_ms") / 60_000).alias("playing_time"),
-            F.coalesce("top_artist_share", F.lit(0.0)).alias("focus"),
+            f"concat(sequence(0, {len(MEASURES) - 1}), hashed) AS slots",
+            f"concat(array({', '.join(MEASURES)}), array_repeat(1.0D, size(hashed))) AS values",
         )
     )
 
@@ -43,14 +48,10 @@ def follow_chances(described: DataFrame, min_followers: int, hold_out_every: int
 
     Playlists whose pid is a multiple of ``hold_out_every`` are scored but never learned from.
     """
-    measures = [name for name in described.columns if name not in ("pid", "followers", "tokens")]
-    hashed = HashingTF(numFeatures=TOKEN_SLOTS, binary=True, inputCol="tokens", outputCol="hashed")
-    assembled = VectorAssembler(inputCols=[*measures, "hashed"], outputCol="features")
-    label = F.when(~F.col("held_out"), F.col("followed").cast("double"))
     labelled, training = stage_measured(
         described.withColumn("followed", F.col("followers") >= min_followers)
         .withColumn("held_out", F.col("pid") % hold_out_every == 0)
-        .withColumn("label", label),
+        .withColumn("label", F.expr("if(held_out, NULL, double(followed))")),
         size=F.count("label"),
         rate=F.coalesce(F.avg("label"), F.lit(0.0)),
     )
@@ -58,10 +59,11 @@ def follow_chances(described: DataFrame, min_followers: int, hold_out_every: int
     if training["rate"] in (0, 1):
         return labelled.select(*outcome, F.lit(training["rate"]).alias("probability"))
 
-    vectors = assembled.transform(hashed.transform(labelled))
-    learner = LogisticRegression(
+    slots, values = F.col("slots"), F.col("values")
+    features = sparse_vector(slots, values, len(MEASURES) + TOKEN_SLOTS).alias("features")
+    model = LogisticRegression(
         regParam=PRIOR_STRENGTH / training["size"], standardization=False, maxIter=30, tol=1e-5
-    )
-    scored = learner.fit(vectors.where(~F.col("held_out"))).transform(vectors)
-    # Rounding hides the last bits, which depend on the order in which tasks finish.
-    return scored.select(*outcome, F.round(vector_to_array(scored.probability)[1], 6).alias("probability"))
+    ).fit(labelled.where("NOT held_out").select("label", features))
+    odds = model.intercept + weighted_sum(slots, values, model.coefficients.toArray().tolist())
+    # Six places hide the last bits, which depend on the order in which tasks finish.
+    return labelled.select(*outcome, F.round(1 / (1 + F.exp(-odds)), 6).alias("probability"))

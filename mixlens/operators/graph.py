@@ -9,10 +9,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixlens.in_task import small_graph
 from mixlens.operators.baskets import popularity, sizes
 from mixlens.plans.joins import lookup, union_all
 from mixlens.plans.staging import stage, stage_counted
 
+LAST_STEP_LINKS = 500_000
+
 
 def relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The links between the labels (item, label) of their ends."""
@@ -36,14 +39,18 @@ def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
 
     In each step every node merges into the neighbour that is first in a fresh pseudo-random order
     (Bögeholz, Brand and Todor, "In-database connected component analysis"). The graph shrinks by
-    a constant factor each time, however long its chains are.
+    a constant factor each time, however long its chains are. Once the shrunken graph has been
+    counted at no more than ``LAST_STEP_LINKS``, one task does all the remaining steps.
     """
     steps = [items.selectExpr("item", "item AS label")]
     links, remaining = stage_counted(links)
     while remaining:
-        own, other = (F.xxhash64(F.lit(len(steps)), end) for end in ("item", "partner"))
-        first = F.when(own <= other, F.col("item")).otherwise(F.col("partner"))
-        steps.append(stage(links.groupBy("item").agg(F.min_by(first, F.least(own, other)).alias("label"))))
+        if len(steps) > 1 and remaining <= LAST_STEP_LINKS:
+            steps.append(links.coalesce(1).mapInArrow(small_graph.components, "item long, label long"))
+            break
+        own, other = (f"xxhash64({len(steps)}, {end})" for end in ("item", "partner"))
+        first = f"min_by(if({own} <= {other}, item, partner), least({own}, {other})) AS label"
+        steps.append(stage(links.groupBy("item").agg(F.expr(first))))
         merged = relabelled(links, steps[-1]).where("item != partner")
         links, remaining = stage_counted(merged.distinct())
     labels = stage(followed_through(steps))
@@ -101,13 +108,19 @@ def chain_ends(successors: DataFrame) -> DataFrame:
 
 
 def dense_core(members: DataFrame, min_items: int, min_playlists: int) -> DataFrame:
-    """The largest subset of (pid, item) in which both sides keep their minimum degree."""
-    core, before = members.select("pid", "item"), None
+    """The largest subset of (pid, item) in which both sides keep their minimum degree.
+
+    Rare items and short playlists are removed in turn. They are staged first, so the members are
+    not shuffled once there are few enough of them to broadcast.
+    """
+    core = members.select("pid", "item")
+    rare = stage(popularity(core).where(f"popularity < {min_playlists}"))
     while True:
-        rare = popularity(core).where(F.col("popularity") < min_playlists)
         core = lookup(core, rare, "item", "left_anti")
-        short = sizes(core).where(F.col("size") < min_items)
-        core, rows = stage_counted(lookup(core, short, "pid", "left_anti"))
-        if rows in (before, 0):
+        short, found = stage_counted(sizes(core).where(f"size < {min_items}"))
+        if not found:
+            return core
+        core = stage(lookup(core, short, "pid", "left_anti"))
+        rare, found = stage_counted(popularity(core).where(f"popularity < {min_playlists}"))
+        if not found:
             return core
-        before = rows

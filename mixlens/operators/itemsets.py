@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from mixlens.operators.baskets import in_popularity_order
 from mixlens.operators.cooccurrence import pair_counts
 from mixlens.operators.copies import without_copies
-from mixlens.operators.playlists import contents
 from mixlens.plans.joins import lookup, union_all
 from mixlens.plans.staging import concurrently, stage, stage_counted
 
@@ -27,10 +26,11 @@ def _candidates(frequent: DataFrame, size: int) -> DataFrame:
 
 
 def _extended(holders: DataFrame, sets: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """The playlists that hold each of ``sets``, from those that hold all but its last item."""
+    """The playlists that hold the first ``size`` items of a set, from those that hold one fewer."""
     *prefix, last = _columns(size)
-    hopeful = lookup(holders, sets.select(*prefix, last), prefix)
-    return lookup(hopeful, members.selectExpr("pid", f"item AS {last}"), ["pid", last], "left_semi")
+    hopeful = lookup(holders, sets.select(*prefix, last).distinct(), prefix)
+    endings = members.selectExpr("pid", f"item AS {last}")
+    return lookup(hopeful, lookup(endings, sets.select(last).distinct(), last), ["pid", last])
 
 
 def frequent_track_sets(entries: DataFrame, min_playlists: int, max_size: int) -> DataFrame:
@@ -42,26 +42,28 @@ def frequent_track_sets(entries: DataFrame, min_playlists: int, max_size: int) -
     """
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
-    baskets = in_popularity_order(stage(contents(entries)), min_playlists)
+    baskets = in_popularity_order(entries, min_playlists)
 
-    def frequent_pairs() -> tuple[DataFrame, int]:
+    def frequent_pairs() -> DataFrame:
         pairs = pair_counts(baskets.members, min_shared=min_playlists, once=True)
-        return stage_counted(pairs.selectExpr("partner AS item0", "item AS item1", "playlists"))
+        return stage(pairs.selectExpr("partner AS item0", "item AS item1", "playlists"))
 
-    (frequent, found), members = concurrently(
+    pairs, members = concurrently(
         entries.sparkSession, [frequent_pairs, lambda: stage(without_copies(baskets.members))]
     )
-    levels = {2: frequent}
-    holders = _extended(members.withColumnRenamed("item", "item0"), frequent, members, 2)
+    levels = {2: pairs}
+    holders = members.withColumnRenamed("item", "item0")
     for size in range(3, max_size + 1):
-        if not found:
+        candidates, count = stage_counted(_candidates(levels[size - 1], size))
+        if not count:
             break
-        holders = _extended(holders, stage(_candidates(frequent, size)), members, size)
+        if size == 3:
+            holders = _extended(holders, candidates, members, 2)
+        holders = _extended(holders, candidates, members, size)
         if size < max_size:
-            holders = stage(holders)
+            holders = stage(holders.drop("repeats"))
         counted = holders.groupBy(*_columns(size)).agg(F.sum("copies").alias("playlists"))
-        frequent, found = stage_counted(counted.where(F.col("playlists") >= min_playlists))
-        levels[size] = frequent
+        levels[size] = stage(counted.where(F.col("playlists") >= min_playlists))
 
     return union_all(
         baskets.to_uris(sets, **{name: name for name in _columns(size)}).select(

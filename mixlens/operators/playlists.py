@@ -137,7 +137,7 @@ def top_tracks_by_name(
         .where(F.col("name_playlists") >= min_playlists)
     )
     votes = (
-        lookup(contents(entries), lookup(named, common, "name_key"), "pid")
+        lookup(contents(entries), stage(lookup(named, common, "name_key")), "pid")
         .groupBy("name_key", "name_playlists", "track_uri")
         .agg(F.count("*").alias("track_playlists"))
     )

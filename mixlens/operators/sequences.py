@@ -1,31 +1,41 @@
-"""What the order of tracks within a playlist tells."""
+"""What the order of tracks within a playlist tells.
+
+Positions are cut into blocks, so that no window spans a whole playlist.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.operators.catalog import with_artist
 from mixlens.plans.joins import lookup
-from mixlens.plans.ranking import with_running_total
+from mixlens.plans.staging import stage
+
+BLOCK = 8192
+
+
+def _block(pos: str) -> str:
+    """SQL for a position's block. Position 0 is mid-block, so most playlists touch no edge."""
+    return f"floor(({pos}) / {BLOCK} + 0.5)"
 
 
 def slots(entries: DataFrame) -> DataFrame:
     """One track per (pid, pos): the smallest, where a playlist was loaded more than once."""
-    named = entries.dropna(subset=["pid", "pos", "track_uri"])
-    place = F.col("pos").cast("long").alias("pos")
-    return named.groupBy("pid", place).agg(F.min("track_uri").alias("track_uri"))
+    named = entries.where("track_uri IS NOT NULL").withColumn("pos", F.col("pos").cast("long"))
+    return named.groupBy("pid", "pos").agg(F.min("track_uri").alias("track_uri"))
 
 
 def transitions(entries: DataFrame) -> DataFrame:
-    """How often track2 directly follows track1, and the share of track1's followers that it is.
-
-    Neighbours meet in a join on (pid, pos), which is unique, so playlist length causes no skew.
-    """
-    kept = slots(entries)
-    following = kept.selectExpr("pid", "pos - 1 AS pos", "track_uri AS track2")
-    counts = (
-        kept.withColumnRenamed("track_uri", "track1")
-        .join(following, ["pid", "pos"])
-        .where("track1 != track2")
+    """How often track2 directly follows track1, and the share of track1's followers that it is."""
+    # The last row of a block also goes to the next block, as the predecessor of its first.
+    blocks = f"explode(sequence({_block('pos')}, {_block('pos + 1')})) AS block"
+    window = "OVER (PARTITION BY pid, block ORDER BY pos)"
+    counts = stage(
+        slots(entries)
+        .selectExpr("*", blocks)
+        .selectExpr(
+            f"lag(track_uri) {window} AS track1", "track_uri AS track2", f"pos - lag(pos) {window} AS gap"
+        )
+        .where("gap = 1 AND track1 != track2")
         .groupBy("track1", "track2")
         .agg(F.count("*").alias("transitions"))
     )
@@ -39,18 +49,43 @@ def artist_runs(entries: DataFrame, tracks: DataFrame, min_length: int) -> DataF
     """The longest stretches of at least ``min_length`` consecutive positions by one artist.
 
     Within a run, the position and the count of the artist's tracks so far rise together, so their
-    difference names the run.
+    difference names the run. That finds the pieces within each block, and then once more joins
+    up the few pieces that reach a block's edge.
     """
-    counted = with_running_total(
-        with_artist(slots(entries), tracks), ["pid", "artist_uri"], "pos", F.lit(1)
-    )
-    return (
-        counted.groupBy("pid", "artist_uri", F.col("pos") - F.col("running_total"))
+    so_far = "row_number() OVER (PARTITION BY pid, artist_uri, block ORDER BY pos)"
+    at_edge = f"{_block('first_pos - 1')} != {_block('first_pos + run_length')}"
+    pieces = stage(
+        with_artist(slots(entries), tracks)
+        .selectExpr("*", f"{_block('pos')} AS block")
+        .selectExpr("*", f"pos - {so_far} AS run")
+        .groupBy("pid", "artist_uri", "block", "run")
         .agg(
-            F.min("pos").cast("int").alias("first_pos"),
+            F.min("pos").alias("first_pos"),
             F.count("*").alias("run_length"),
+            F.collect_set("track_uri").alias("tracks"),
+        )
+        .where(f"run_length >= {min_length} OR {at_edge}")
+        .selectExpr(
+            "pid",
+            "int(first_pos) AS first_pos",
+            "artist_uri",
+            "run_length",
+            "bigint(size(tracks)) AS distinct_tracks",
+            f"if({at_edge}, tracks, NULL) AS open_tracks",
+        )
+    )
+    so_far = "sum(run_length) OVER (PARTITION BY pid, artist_uri ORDER BY first_pos)"
+    joined_up = (
+        pieces.where("open_tracks IS NOT NULL")
+        .selectExpr("*", f"first_pos + run_length - {so_far} AS run")
+        .selectExpr("*", "explode(open_tracks) AS track_uri")
+        .groupBy("pid", "artist_uri", "run")
+        .agg(
+            F.min("first_pos").alias("first_pos"),
+            F.expr("max(first_pos + run_length) - min(first_pos) AS run_length"),
             F.count_distinct("track_uri").alias("distinct_tracks"),
         )
-        .where(F.col("run_length") >= min_length)
-        .select("pid", "first_pos", "artist_uri", "run_length", "distinct_tracks")
+        .drop("run")
     )
+    closed = pieces.where("open_tracks IS NULL").drop("open_tracks")
+    return closed.unionByName(joined_up).where(F.col("run_length") >= min_length)

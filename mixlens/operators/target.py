@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.plans.joins import lookup
+from mixlens.plans.staging import stage
 
 DEFAULT_TARGET = "music:track:5GlassHarborNights0001"
 COUNTINGS = ("pairs", "occurrences", "playlists")
@@ -33,11 +34,15 @@ def holding_playlists(entries: DataFrame, target: str) -> DataFrame:
 
 
 def scores(entries: DataFrame, target: str, countings: Sequence[str] = COUNTINGS) -> DataFrame:
-    """track1 (the target), each track2 that shares a playlist with it, and the given countings."""
+    """track1 (the target), each track2 that shares a playlist with it, and the given countings.
+
+    The target's playlists are staged first. If they prove few enough to broadcast, as they do for
+    all but the hits, the entries are filtered where they lie and never shuffled.
+    """
     unknown = set(countings) - set(COUNTINGS)
     if unknown:
         raise ValueError(f"Countings must be among {COUNTINGS}, not {sorted(unknown)}")
-    holders = (
+    holders = stage(
         entries.where(F.col("track_uri") == target)
         .groupBy("pid", F.col("track_uri").alias("track1"))
         .agg(F.count("*").alias("target_rows"))

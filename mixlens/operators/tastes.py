@@ -10,7 +10,7 @@ from mixlens.plans.joins import lookup
 from mixlens.plans.staging import stage_counted
 
 # Artists are hashed into this many dimensions, which fixes the size of the model.
-ARTIST_SLOTS = 1 << 16
+ARTIST_SLOTS = 1 << 15
 
 
 def artist_mixes(entries: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -25,12 +25,13 @@ def artist_mixes(entries: DataFrame, tracks: DataFrame) -> DataFrame:
     whole = slots.groupBy("pid").agg(F.sum("square").alias("squares"))
     # One division of exact numbers, so that proportional mixes are equal to the last bit.
     share = F.sqrt(F.col("square") / F.col("squares"))
+    cells = F.sort_array(F.collect_list(F.struct("slot", share.alias("share"))))
     return (
         lookup(slots, whole, "pid")
         .groupBy("pid")
         .agg(
             F.sum("artists").alias("distinct_artists"),
-            sparse_vector("slot", share, ARTIST_SLOTS).alias("features"),
+            sparse_vector(cells["slot"], cells["share"], ARTIST_SLOTS).alias("features"),
         )
     )
 

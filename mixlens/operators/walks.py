@@ -4,81 +4,91 @@ Scores flow from items into their playlists and back out, so an iteration is lin
 members, however long a playlist is.
 """
 
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.operators.baskets import popularity, sizes
-from mixlens.plans.joins import lookup
-from mixlens.plans.staging import stage
+from mixlens.operators.baskets import sizes
+from mixlens.plans.joins import lookup, tiled_groups
+from mixlens.plans.staging import concurrently, stage, stage_counted
 
-# Iterations between two staged states. Those in one plan share their shuffles of the members.
+# Iterations between two staged states. Those in one plan share their shuffles of the routes.
 ITERATIONS_PER_STAGE = 5
 
 
-def _through_playlists(scores: DataFrame, edges: DataFrame, basket: list[str]) -> DataFrame:
-    """What each item receives if it ``gives`` a share of its score and ``takes`` one of each pool."""
-    pools = (
-        lookup(edges.select(*basket, "item", "gives"), scores, "item")
-        .groupBy(*basket)
-        .agg(F.sum(F.col("gives") * F.col("score")).alias("pool"))
-    )
+def _routes(members: DataFrame, senders: DataFrame, sender: str, receiver: str) -> DataFrame:
+    """Rows (node, share, members): each of the members gets ``share`` of the node's score.
+
+    ``senders`` has each sender's share and its group_size. A hit or a giant playlist becomes many
+    rows of bounded length.
+    """
+    tiles = tiled_groups(lookup(members, senders, sender), [sender, "share"], receiver)
+    return tiles.selectExpr(f"{sender} AS node", "share", "members")
+
+
+def _passed_on(scores: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each receiving ``node`` and its ``score``. A ``private`` flag is part of a basket's key."""
+    keys = [name for name in scores.columns if name != "score"]
+    kept = [name for name in routes.columns if name == "private" and name not in keys]
     return (
-        lookup(edges.select(*basket, "item", "takes"), pools, basket)
-        .groupBy("item")
-        .agg(F.sum(F.col("takes") * F.col("pool")).alias("score"))
+        lookup(routes, scores, keys)
+        .selectExpr(*kept, "explode(members) AS node", "share * score AS score")
+        .groupBy(*kept, "node")
+        .agg(F.expr("sum(score) AS score"))
     )
 
 
-def _iterate(scores: DataFrame, step: Callable[[DataFrame, int], DataFrame], times: int) -> DataFrame:
-    for done in range(times):
+def _walk(scores: DataFrame, inward: DataFrame, outward: DataFrame, updates: list[Column]) -> DataFrame:
+    """Pass the scores into the playlists and back out, once for each expression in ``updates``."""
+    inward, outward = concurrently(scores.sparkSession, [partial(stage, inward), partial(stage, outward)])
+    scores = scores.withColumnRenamed("item", "node")
+    for done, update in enumerate(updates):
         if done and done % ITERATIONS_PER_STAGE == 0:
             scores = stage(scores)
-        scores = step(scores, done)
-    return scores
+        scores = _passed_on(_passed_on(scores, inward), outward).withColumn("score", update)
+    return scores.withColumnRenamed("node", "item")
 
 
 def pagerank(items: DataFrame, members: DataFrame, damping: float, iterations: int) -> DataFrame:
     """item and ``score``, where two items are linked by the number of playlists that they share.
 
-    An item takes the whole pool of each of its playlists, which includes what it gave itself. To
-    cancel that, each item also gives a negative amount to a basket of its own. Items that share no
-    playlist all have one score, which is followed as a plain number.
+    An item takes all that each of its playlists was given, which includes its own gift. To cancel
+    that, each item also gives a negative amount to a private basket. Items that share no playlist
+    all have one score, which is followed as a plain number.
     """
-    shared = lookup(members, sizes(members).where("size > 1"), "pid")
-    weights = stage(
-        shared.groupBy("item").agg(
-            (1 / F.sum(F.col("size") - 1)).alias("gives"), F.count("*").alias("playlists")
-        )
+    lengths = stage(sizes(members).where("size > 1"))
+    shared = lookup(members, lengths, "pid")
+    givers, linked = stage_counted(
+        shared.groupBy("item").agg(F.expr("1 / sum(size - 1) AS share"), F.count("*").alias("group_size"))
     )
-    in_playlists = lookup(shared, weights, "item").selectExpr("pid", "false AS own", "item", "gives")
-    own = weights.selectExpr("item AS pid", "true AS own", "item", "-playlists * gives AS gives")
-    edges = stage(in_playlists.unionByName(own)).withColumn("takes", F.lit(1.0))
+    pools = lengths.selectExpr("pid", "1.0D AS share", "size AS group_size")
+
+    def with_private(routes: DataFrame, share: str) -> DataFrame:
+        private = givers.selectExpr("item", share, "array(item)", "true")
+        return routes.selectExpr("*", "false AS private").union(private)
 
     total = max(items.count(), 1)
-    alone = total - weights.count()
     floors = [1 / total]
     for _ in range(iterations):
-        floors.append((1 - damping + damping * alone * floors[-1]) / total)
-
-    def step(scores: DataFrame, done: int) -> DataFrame:
-        received = _through_playlists(scores, edges, ["pid", "own"])
-        return received.withColumn("score", floors[done + 1] + damping * F.col("score"))
-
-    scores = _iterate(weights.select("item", F.lit(floors[0]).alias("score")), step, iterations)
+        floors.append((1 - damping + damping * (total - linked) * floors[-1]) / total)
+    scores = _walk(
+        givers.select("item", F.lit(floors[0]).alias("score")),
+        with_private(_routes(shared, givers, "item", "pid"), "-group_size * share"),
+        with_private(_routes(members, pools, "pid", "item"), "1.0D"),
+        [floor + damping * F.col("score") for floor in floors[1:]],
+    )
     return items.select("item").join(scores, "item", "left").fillna({"score": floors[-1]})
 
 
 def walk_with_restart(start: DataFrame, members: DataFrame, damping: float, iterations: int) -> DataFrame:
     """item and ``score`` of each item reached by a walk that keeps returning to one ``start`` item."""
-    origins = [row.item for row in start.head(1)]
-    degrees = lookup(lookup(members, sizes(members), "pid"), popularity(members), "item")
-    edges = stage(degrees.selectExpr("pid", "item", "1 / popularity AS gives", "1 / size AS takes"))
-    restart = F.when(F.col("item").isin(origins), 1 - damping).otherwise(0)
 
-    def step(scores: DataFrame, _: int) -> DataFrame:
-        received = _through_playlists(scores, edges, ["pid"])
-        return received.withColumn("score", restart + damping * F.col("score"))
+    def evenly(sender: str, receiver: str) -> DataFrame:
+        degrees = members.groupBy(sender).agg(F.count("*").alias("group_size"))
+        return _routes(members, degrees.selectExpr("*", "1 / group_size AS share"), sender, receiver)
 
-    return _iterate(start.select("item", F.lit(1.0).alias("score")), step, iterations)
+    is_start = F.col("node").isin([row.item for row in start.head(1)])
+    update = F.when(is_start, 1 - damping).otherwise(0) + damping * F.col("score")
+    scores = start.selectExpr("item", "1.0D AS score")
+    return _walk(scores, evenly("item", "pid"), evenly("pid", "item"), [update] * iterations)

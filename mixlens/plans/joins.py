@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RANGE_CHUNK = 4096
-PAIR_TILE = 512
+GROUP_TILE = 512
 
 
 def lookup(
@@ -22,9 +22,11 @@ def lookup(
     on the key's hash as well gives the join a partitioning of its own, and matches the same rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys).alias("_route")
-    joined = facts.select("*", route).join(dimension.select("*", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    # Equal values of different types hash differently, so both sides hash the same type.
+    kinds = dict(dimension.dtypes)
+    route = f"hash({', '.join(f'try_cast(`{key}` AS {kinds[key]})' for key in keys)}) AS _route"
+    facts, dimension = facts.selectExpr("*", route), dimension.selectExpr("*", route)
+    return facts.join(dimension, [*keys, "_route"], how).drop("_route")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -61,38 +63,35 @@ def with_range_chunks(rows: DataFrame, last: Column, name: str) -> DataFrame:
     )
 
 
-def tiled_groups(rows: DataFrame, group: str, member: str, tile: int = PAIR_TILE) -> DataFrame:
-    """Cut groups with a ``group_size`` column into (group, tiles, tile, members) of bounded size."""
-    tiles = F.ceil(F.col("group_size") / tile)
-    return rows.groupBy(
-        group, tiles.alias("tiles"), F.pmod(F.xxhash64(member), tiles).alias("tile")
-    ).agg(F.collect_list(member).alias("members"))
+def tiled_groups(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """Pack groups into arrays of bounded length: the ``group`` columns, tiles, tile and members.
+
+    ``rows`` has a ``group_size`` column, from which a group's number of ``tiles`` follows.
+    """
+    tiles = f"ceil(group_size / {GROUP_TILE})"
+    placed = rows.selectExpr("*", f"{tiles} AS tiles", f"pmod(xxhash64({member}), {tiles}) AS tile")
+    return placed.groupBy(*group, "tiles", "tile").agg(F.collect_list(member).alias("members"))
 
 
 def expand_links(links: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Turn links between groups (group1, group2) into links between their members.
+    """Turn links between groups into links between their members, with member1 < member2.
 
-    ``tiles`` comes from ``tiled_groups``. The result has member1 < member2 and the links' other
-    columns; a link from a group to itself pairs its own members once. Each pair of tiles is its
-    own unit of work, so the output of a huge group is shared among all tasks.
+    ``tiles`` comes from ``tiled_groups`` with one column ``group``. A link has group1, group2 and
+    their sizes group_size1 and group_size2; its other columns are kept. A link from a group to
+    itself pairs its own members once. Each pair of tiles is its own unit of work, so the output
+    of a huge group is shared among all tasks.
     """
-    carried = [name for name in links.columns if name not in ("group1", "group2")]
-    counts = tiles.where(F.col("tile") == 0).select(tiles.columns[0], "tiles")
-    for side in "12":
-        links = lookup(links, counts.toDF(f"group{side}", f"tiles{side}"), f"group{side}")
+    carried = [name for name in links.columns if not name.startswith("group")]
     for side in "12":
         keys = [f"group{side}", f"tile{side}"]
-        every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"tiles{side}") - 1))
-        members = tiles.drop("tiles").toDF(*keys, f"members{side}")
-        links = lookup(links.withColumn(keys[1], every_tile), members, keys)
+        last = f"ceil(group_size{side} / {GROUP_TILE}) - 1"
+        links = links.selectExpr("*", f"explode(sequence(0L, {last})) AS tile{side}")
+        members = tiles.select("group", "tile", "members").toDF(*keys, f"members{side}")
+        links = lookup(links, members, keys)
     return (
         links.repartition(task_count(links), "group1", "tile1", "group2", "tile2")
-        .withColumn("_one", F.explode("members1"))
-        .withColumn("_other", F.explode("members2"))
-        .where("group1 != group2 OR _one < _other")
-        .select(
-            F.least("_one", "_other").alias("member1"),
-            F.greatest("_one", "_other").alias("member2"),
-            *carried,
-        )
+        .selectExpr("*", "explode(members1) AS one")
+        .selectExpr("*", "explode(members2) AS other")
+        .where("group1 != group2 OR one < other")
+        .selectExpr("least(one, other) AS member1", "greatest(one, other) AS member2", *carried)
     )

@@ -19,18 +19,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.plans import stripe_sums
+from mixlens.in_task import stripe_sums
 from mixlens.plans.joins import lookup, task_count
 from mixlens.plans.ranking import numbered_within
 from mixlens.plans.staging import stage_counted
 
-# The in-task code travels with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(stripe_sums)
-
 # Array elements (cells) that one item may bring to one task, and that a task should get in all.
 MAX_ITEM_CELLS = 4_000_000
 TASK_CELLS = 16_000_000

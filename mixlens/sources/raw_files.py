@@ -1,6 +1,7 @@
 """Read folders of raw JSON, CSV and log files as tables of whole files or of lines."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -14,22 +15,19 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _ROLLED_PART = r"(eventlog_v2_[^/]+)/(?:events_(\d+)_|appstatus_)[^/]*$"
 
 
-def _name_below(spark: SparkSession, root: str) -> Column:
+def _name_below(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
     """The path of a row's file, relative to ``root``."""
     depth = len([part for part in files.qualified(spark, root).split("/") if part])
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(path, rf"\A(?:[^/]+/+){{1,{depth}}}", "")
 
 
-def _whole_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    return reader.load(str(root), "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-
-
 def slice_folder(
     spark: SparkSession, root: str, reader: DataStreamReader | None = None
 ) -> DataFrame:
     """One row per file below ``root``: file_name, arrived_at (its modification time) and body."""
-    return _whole_files(reader or spark.read, root).select(
+    whole = (reader or spark.read).load(str(root), "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    return whole.select(
         _name_below(spark, root).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         F.col("content").cast("string").alias("body"),
@@ -88,16 +86,13 @@ def log_folder(spark: SparkSession, root: str) -> DataFrame:
     A run is one plain or compressed file, or one rolling log folder, whose parts are numbered on
     from each other. An empty file gives one blank line, so that its run is still listed.
     """
-    empty_files = (
-        _whole_files(spark.read, root)
-        .where((F.col("length") == 0) & ~F.col("path").rlike(_ROLLED_PART))
-        .select(_name_below(spark, root), F.col("length"), F.lit(""))
-    )
+    lines = _text_lines(spark, root, root)
+    run = F.regexp_replace("file_name", _ROLLED_PART, "$1").alias("file_name")
     part = F.regexp_extract("file_name", _ROLLED_PART, 2).try_cast("long")
-    lines = _text_lines(spark, root, root).union(empty_files)
-    by_run = lines.select(
-        F.regexp_replace("file_name", _ROLLED_PART, "$1").alias("file_name"),
-        F.struct(F.coalesce(part, F.lit(0)).alias("part"), "split").alias("split"),
-        "line",
-    )
-    return _with_line_numbers(by_run).select(F.col("file_name").alias("log_file"), "line_no", "line")
+    split = F.struct(F.coalesce(part, F.lit(0)).alias("part"), "split").alias("split")
+    numbered = _with_line_numbers(lines.select(run, split, "line")).select("file_name", "line_no", "line")
+
+    listing = pa.table({"uri": pa.array(lines.inputFiles(), pa.string())})
+    listed = spark.createDataFrame(listing).select(_name_below(spark, root, "uri").alias("file_name"))
+    empty = listed.select(run).distinct().join(numbered.where("line_no = 1"), "file_name", "left_anti")
+    return numbered.union(empty.selectExpr("*", "1L", "''")).withColumnRenamed("file_name", "log_file")
