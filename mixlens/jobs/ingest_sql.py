@@ -113,20 +113,26 @@ SELECT DISTINCT {_COLUMNS} FROM (
 )
 """
 
-FIRST_FILES_SUMMARY = f"""
-WITH {PARSED_SLICES},
-taken AS (
-    SELECT file_name, file_name IN (FROM strict_files) AS accepted
-    FROM documents WHERE ends_with(file_name, '.json') ORDER BY file_name LIMIT 10
-)
-SELECT t.file_name, accepted,
-       (SELECT count(*) FROM slice_playlists p WHERE p.file_name = t.file_name AND accepted)
-           AS playlists,
-       count(e.pos) AS entries, count(DISTINCT track_uri) AS distinct_tracks,
-       count(DISTINCT artist_uri) AS distinct_artists
-FROM taken t LEFT JOIN slice_entries e ON e.file_name = t.file_name AND accepted
-GROUP BY t.file_name, accepted
-"""
+
+def _file_summaries(accepted: str, limit: str) -> str:
+    return f"""
+    WITH {PARSED_SLICES},
+    taken AS (
+        SELECT file_name, file_name IN (FROM {accepted}) AS accepted
+        FROM documents WHERE ends_with(file_name, '.json') ORDER BY file_name LIMIT {limit}
+    )
+    SELECT t.file_name, accepted,
+           (SELECT count(*) FROM slice_playlists p WHERE p.file_name = t.file_name AND accepted)
+               AS playlists,
+           count(e.pos) AS entries, count(DISTINCT track_uri) AS distinct_tracks,
+           count(DISTINCT artist_uri) AS distinct_artists
+    FROM taken t LEFT JOIN slice_entries e ON e.file_name = t.file_name AND accepted
+    GROUP BY t.file_name, accepted
+    """
+
+
+FIRST_FILES_SUMMARY = _file_summaries("strict_files", "10")
+APPENDED_FILES_SUMMARY = _file_summaries("lenient_files", "ALL")
 
 LOAD_RECORD = f"""
 WITH {PARSED_SLICES},

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixlens.operators import catalog, playlists, sequences, sketches
+from mixlens.operators import catalog, playlists, recommend, sequences, sketches
 from mixlens.operators.updates import delivered_entries
 from mixlens.plans.joins import tagged_union
 from mixlens.sources.results import resolve_output
@@ -51,7 +51,7 @@ def playlist_name_top_tracks(
 ) -> DataFrame:
     """Suggest tracks for a playlist that has only a name, from the playlists named like it."""
     headers, entries = read_tables(spark, input_root, "playlists", "tracks_in_playlist")
-    return playlists.top_tracks_by_name(headers, entries, min_playlists, limit)
+    return recommend.top_tracks_by_name(headers, entries, min_playlists, limit)
 
 
 def approx_playlist_quantiles(spark: SparkSession, input_root: str) -> DataFrame:

@@ -56,7 +56,8 @@ def best_partners(
 
     Returns measure, item, partner, count, score and rank, with ties to the smallest partner.
     ``depth`` may be a column that differs by item. A member whose depth is null is still a partner
-    for others, but its item looks for no partners in that playlist.
+    for others, but its item looks for no partners in that playlist. A negative item is the reverse:
+    a tag on its playlists, such as their name, which has partners but is nobody's partner.
     """
     members = _with_traits(members.withColumn("depth", F.lit(depth)), measures)
     return _stripes(members, MAX_GIANTS, measures).best(measures, min_shared)
@@ -112,9 +113,11 @@ def _stripes(members: DataFrame, giants_allowed: int, ranked_by: Sequence[str] =
 
 def _packed(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group of bounded size, with its ``members`` and their partner arrays."""
-    packed = F.collect_list(F.struct(*(name for name in members.columns if name not in keys)))
-    arrays = (packed[name].alias(alias) for name, alias in _partner_columns(members).items())
-    return members.groupBy(*keys).agg(packed.alias("members"), *arrays)
+    member = ", ".join(name for name in members.columns if name not in keys)
+    described = _partner_columns(members)
+    partners = f"collect_list(if(item >= 0, struct({', '.join(described)}), NULL))"
+    arrays = (F.expr(f"{partners}.{name} AS {alias}") for name, alias in described.items())
+    return members.groupBy(*keys).agg(F.expr(f"collect_list(struct({member})) AS members"), *arrays)
 
 
 def _unpacked(packed: DataFrame) -> DataFrame:
@@ -175,7 +178,7 @@ def _giant_contenders(members: DataFrame, giant_pids: list[int], order: list[Col
         for place, pid in enumerate(giant_pids)
     ]
     inside = members.where(F.col("pid").isin(giant_pids))
-    classed = inside.withColumn("kind", F.array(*elsewhere))
+    classed = inside.where("item >= 0").withColumn("kind", F.array(*elsewhere))
     contenders = numbered_within(classed, ["pid", "kind"], order, "place").select(
         "pid",
         "place",

@@ -3,10 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixlens.functions.names import name_key
 from mixlens.operators.catalog import with_artist
 from mixlens.plans.joins import lookup
-from mixlens.plans.ranking import top_per_group
 from mixlens.plans.staging import stage
 
 
@@ -105,41 +103,26 @@ def profiles(playlists: DataFrame, entries: DataFrame, tracks: DataFrame) -> Dat
 
 
 def whole_albums(entries: DataFrame, tracks: DataFrame, min_tracks: int) -> DataFrame:
-    """The playlists that hold every catalog track of an album of at least ``min_tracks``."""
-    listed = tracks.where(F.col("album_uri") != "").select("album_uri", "track_uri").distinct()
-    sizes = listed.groupBy("album_uri").agg(F.count("*").alias("album_tracks"))
-    albums = lookup(listed, sizes.where(F.col("album_tracks") >= min_tracks), "album_uri")
-    held = contents(entries).where(F.col("pid").isNotNull())
-    complete = (
-        lookup(held, albums, "track_uri")
-        .groupBy("pid", "album_uri", "album_tracks")
-        .count()
-        .where("count = album_tracks")
-    )
-    lengths = held.groupBy("pid").agg(F.count("*").alias("length"))
-    return lookup(complete, lengths, "pid").selectExpr(
-        "pid", "album_uri", "album_tracks", "album_tracks / length AS playlist_share"
-    )
-
+    """The playlists that hold every catalog track of an album of at least ``min_tracks``.
 
-def top_tracks_by_name(
-    playlists: DataFrame, entries: DataFrame, min_playlists: int, limit: int
-) -> DataFrame:
-    """For each name that ``min_playlists`` playlists go by, the tracks most of them hold."""
-    named = (
-        playlists.select("pid", name_key("playlist_name").alias("name_key"))
-        .where(F.col("name_key") != "")
-        .distinct()
-    )
-    common = (
-        named.groupBy("name_key")
-        .agg(F.count("*").alias("name_playlists"))
-        .where(F.col("name_playlists") >= min_playlists)
+    An album is tried only on the playlists that have its rarest track, so a hit that is on
+    thousands of compilations does not pair each of them with all its playlists.
+    """
+    listed = stage(tracks.where("album_uri != ''").select("album_uri", "track_uri").distinct())
+    held = stage(contents(entries))
+    rarest = (
+        lookup(listed, held.groupBy("track_uri").count(), "track_uri", "left")
+        .groupBy("album_uri")
+        .agg(F.expr("count(*) AS album_tracks"), F.expr("min_by(track_uri, coalesce(count, 0)) AS track_uri"))
+        .where(F.col("album_tracks") >= min_tracks)
     )
-    votes = (
-        lookup(contents(entries), stage(lookup(named, common, "name_key")), "pid")
-        .groupBy("name_key", "name_playlists", "track_uri")
-        .agg(F.count("*").alias("track_playlists"))
+    lengths = held.groupBy("pid").agg(F.count("*").alias("length"))
+    hopeful = lookup(lookup(held, rarest, "track_uri"), lengths, "pid").where("length >= album_tracks")
+    required = lookup(hopeful.drop("track_uri"), listed, "album_uri")
+    return (
+        lookup(required, held, ["pid", "track_uri"])
+        .groupBy("pid", "album_uri", "album_tracks", "length")
+        .count()
+        .where("count = album_tracks")
+        .selectExpr("pid", "album_uri", "album_tracks", "album_tracks / length AS playlist_share")
     )
-    best = top_per_group(votes, ["name_key"], [F.desc("track_playlists"), "track_uri"], limit)
-    return best.select("name_key", "rank", "track_uri", "track_playlists", "name_playlists")

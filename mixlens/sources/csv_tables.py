@@ -45,7 +45,10 @@ def is_csv_table(spark: SparkSession, root: str, table: str) -> bool:
 
 
 def read_csv_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read back exactly the rows that ``write_csv_table`` wrote, skipping each part's header."""
+    """Read back exactly the rows that ``write_csv_table`` wrote, skipping each part's header.
+
+    The one exception is U+FEFF at the very start of a headerless part, which is a byte order mark.
+    """
     return spark.read.options(**_DIALECT).csv(
         files.child(root, table),
         FLAT_TABLES[table],

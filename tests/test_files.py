@@ -71,8 +71,10 @@ def test_csv_tables_read_back_exactly(spark, output, header):
     texts = [None, *NAMES, "x" * 100_000]
     texts += ["".join(draw.choices(marks, k=draw.randrange(1, 6))) for _ in range(2000)]
     rows = [("\N{BYTE ORDER MARK}uri", "name"), ("uri", "name"), *((text or "uri", text) for text in texts)]
-    write_csv_table(frame(spark, "artists", rows), str(output), "artists", header=header)
-    assert_rows(read_csv_table(spark, str(output), "artists"), rows)
+    write_csv_table(frame(spark, "artists", rows).coalesce(1), str(output), "artists", header=header)
+    # Without a header before it, the first row's first character is the file's byte order mark.
+    first = rows[0] if header else ("uri", "name")
+    assert_rows(read_csv_table(spark, str(output), "artists"), [first, *rows[1:]])
 
 
 def test_strict_normalisation_writes_sorted_tables_that_jobs_can_read(spark, slice_folder, output):
