@@ -26,7 +26,9 @@ from mixlens.sources.files import child
 from mixlens.sources.results import RESULT_FORMATS, resolve_output, write_result
 from mixlens.streaming import arrivals, feeds
 
-_BATCH = (ingest, csv_files, averages, similarity, runs, updates, quality, playlists, graphs, predictions)
+_BATCH = (
+    ingest, csv_files, averages, similarity, runs, updates, quality, playlists, graphs, predictions
+)
 _STREAMING = (arrivals, feeds)
 
 
@@ -52,7 +54,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, action="store_true")
         else:
             kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+            command.add_argument(
+                flag, type=kind, default=parameter.default, help="default: %(default)s"
+            )
     if "output_root" not in parameters:
         command.add_argument("--result-format", choices=RESULT_FORMATS, default="parquet")
 
@@ -62,7 +66,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
 
     def add_command(name: str, description: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.add_argument("input_root", help="folder or object-store URI to read")
         command.add_argument("output_root", help="a different folder or URI to write to")
         return command
@@ -76,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. One that writes nothing itself has its result written to a folder of its name."""
+    """Run one job. If it writes nothing itself, its result goes to a folder of its name."""
     options = vars(build_parser().parse_args(arguments))
     name, input_root, output_root = map(options.pop, ("job", "input_root", "output_root"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")

@@ -90,7 +90,9 @@ class _Pairs:
         if factors:
             weights = reduce(partial(np.multiply, dtype=np.int64), factors)
             uneven = np.flatnonzero(weights != 1)
-            np.add.at(total, np.searchsorted(self.keys, self.cell_keys[uneven]), weights[uneven] - 1)
+            np.add.at(
+                total, np.searchsorted(self.keys, self.cell_keys[uneven]), weights[uneven] - 1
+            )
         for giant in (name for name in names if name.startswith("giant")):
             total += _term(counting, self.of_item(giant), self.of_partner(giant))
         return total
@@ -100,7 +102,11 @@ class _Pairs:
 
 
 def all_totals(
-    batches: Batches, countings: Sequence[str], min_count: int | None, min_jaccard: float, once: bool
+    batches: Batches,
+    countings: Sequence[str],
+    min_count: int | None,
+    min_jaccard: float,
+    once: bool,
 ) -> Batches:
     """item, partner and each counting, for the pairs that pass the floors on the first counting."""
     for pairs in map(_Pairs, _whole_shards(batches)):
@@ -119,7 +125,9 @@ def _ranks(groups: np.ndarray) -> np.ndarray:
     return places - np.maximum.accumulate(places * _starts(groups)) + 1
 
 
-def best_totals(batches: Batches, measures: Sequence[str], min_count: int, skip_self: bool) -> Batches:
+def best_totals(
+    batches: Batches, measures: Sequence[str], min_count: int, skip_self: bool
+) -> Batches:
     """Each item's ``depth`` best partners under each measure, ties to the smallest partner."""
     for pairs in map(_Pairs, _whole_shards(batches)):
         depth = pairs.of_item("depth")
@@ -128,7 +136,7 @@ def best_totals(batches: Batches, measures: Sequence[str], min_count: int, skip_
             count = pairs.total("playlists" if measure == "jaccard" else measure)
             merit = pairs.jaccard(count) if measure == "jaccard" else count
             eligible = allowed & (count >= min_count)
-            # Most pairs met once. They are in tie order already, so only the first few need sorting.
+            # Most pairs met once. They are in tie order already, so only the first few can win.
             once = np.flatnonzero(eligible & (merit == 1))
             eligible[once] = _ranks(pairs.group[once]) <= depth[once]
 

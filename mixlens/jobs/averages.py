@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mixlens.operators import averages, catalog
 from mixlens.sources.files import child
 from mixlens.sources.results import publish, resolve_output
-from mixlens.sources.tables import read_entries, read_table, read_tables
+from mixlens.sources.tables import read_entries, read_tables
 
 
 def _catalog(spark: SparkSession, input_root: str) -> list[DataFrame]:
@@ -15,7 +15,9 @@ def _catalog(spark: SparkSession, input_root: str) -> list[DataFrame]:
 def _average(spark: SparkSession, input_root: str, output_root: str | None, way: str) -> DataFrame:
     folder = child(resolve_output(spark, input_root, output_root), "avg_tracks_per_artist", way)
     credits = averages.CREDITS[way](*_catalog(spark, input_root))
-    return publish(averages.average_tracks_per_artist(read_entries(spark, input_root), credits), folder)
+    return publish(
+        averages.average_tracks_per_artist(read_entries(spark, input_root), credits), folder
+    )
 
 
 def avg_tracks_per_artist_join(

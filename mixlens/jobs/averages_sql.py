@@ -36,7 +36,8 @@ AVERAGE_BY_SEGMENT = f"""
 WITH {_MATCHES}, {FOLLOWERS},
 banded AS (
     SELECT mean,
-           CASE WHEN counted < 10 THEN '1-9' WHEN counted < 50 THEN '10-49' ELSE '50+' END AS length,
+           CASE WHEN counted < 10 THEN '1-9' WHEN counted < 50 THEN '10-49'
+                ELSE '50+' END AS length,
            CASE WHEN followers IS NULL THEN 'unknown' WHEN followers <= 1 THEN '0-1'
                 WHEN followers <= 9 THEN '2-9' ELSE '10+' END AS reach
     FROM lookup_means LEFT JOIN followed USING (pid)

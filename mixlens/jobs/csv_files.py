@@ -11,7 +11,7 @@ from mixlens.operators.exports import export_records
 from mixlens.operators.target import DEFAULT_TARGET, most_similar_track
 from mixlens.plans.joins import tagged_union, union_all
 from mixlens.plans.ranking import first_per_group
-from mixlens.plans.staging import concurrently, stage, stage_measured
+from mixlens.plans.staging import concurrently, stage_measured
 from mixlens.schemas import CSV_HEADERS
 from mixlens.sources.csv_tables import write_csv_table, write_lines_with_header
 from mixlens.sources.files import child
@@ -53,7 +53,9 @@ def csv_scan_artists(spark: SparkSession, input_root: str) -> DataFrame:
     return csv_lines.scan_table(_lines(spark, input_root), "artists")
 
 
-def csv_rejected_lines(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+def csv_rejected_lines(
+    spark: SparkSession, input_root: str, output_root: str | None = None
+) -> DataFrame:
     """Put the lines that the typed scans drop into ``quarantine``, by table and with the reason."""
     folder = child(resolve_output(spark, input_root, output_root), "quarantine")
     rejected = csv_lines.rejected_lines(_lines(spark, input_root))
@@ -80,9 +82,13 @@ def run_numbered_jobs(
 
     def result(job: int) -> DataFrame:
         if job in (2, 4):
-            return most_similar_track(entries, tracks, target, "pairs" if job == 2 else "occurrences")
+            return most_similar_track(
+                entries, tracks, target, "pairs" if job == 2 else "occurrences"
+            )
         if job == 1:
-            return averages.average_tracks_per_artist(entries, averages.join_credits(tracks, artists))
+            return averages.average_tracks_per_artist(
+                entries, averages.join_credits(tracks, artists)
+            )
         last = first_per_group(tracks, ["track_uri"], [F.desc("file_name"), F.desc("line_no")])
         return averages.average_tracks_per_artist(entries, averages.lookup_credits(last, artists))
 
@@ -93,7 +99,9 @@ def run_numbered_jobs(
     return union_all(concurrently(spark, [partial(run, job) for job in jobs]))
 
 
-def csv_average_job(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+def csv_average_job(
+    spark: SparkSession, input_root: str, output_root: str | None = None
+) -> DataFrame:
     """Compute the tracks per artist from raw CSV files, by join (job 1) and by lookup (job 3)."""
     return run_numbered_jobs(spark, input_root, output_root, [1, 3])
 
@@ -126,10 +134,13 @@ def compact_csv_batches(
     return kept
 
 
-def csv_distinct_rows(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+def csv_distinct_rows(
+    spark: SparkSession, input_root: str, output_root: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Rewrite each table as ``<table>.csv`` with a header and no repeated rows, compared as text.
 
-    Logs how many short lines were skipped. Returns each distinct row with its number of copies.
+    A large table is written as several parts, each with the header, unless ``single_file``. Logs
+    how many short lines were skipped. Returns each distinct row with its number of copies.
     """
     output = resolve_output(spark, input_root, output_root)
     is_short = F.col("row_text").isNull()
@@ -137,21 +148,27 @@ def csv_distinct_rows(spark: SparkSession, input_root: str, output_root: str | N
         csv_lines.distinct_text_rows(_lines(spark, input_root)),
         short=F.sum(F.when(is_short, F.col("copies"))),
     )
-    log.log(logging.WARNING if measured["short"] else logging.INFO, "%d short lines skipped", measured["short"] or 0)
+    if measured["short"]:
+        log.warning("%d short lines skipped", measured["short"])
     rows = counted.where(~is_short)
 
     def write(table: str) -> None:
-        lines = rows.where(F.col("table_name") == table).select("row_text").hint("rebalance")
+        lines = rows.where(F.col("table_name") == table).select("row_text")
+        lines = lines.repartition(1) if single_file else lines.hint("rebalance")
         write_lines_with_header(lines, CSV_HEADERS[table], child(output, f"{table}.csv"))
 
     concurrently(spark, [partial(write, table) for table in CSV_HEADERS])
     return rows
 
 
-def _export(tables: dict[str, DataFrame], output: str, single_file: bool, header: bool) -> DataFrame:
+def _export(
+    tables: dict[str, DataFrame], output: str, single_file: bool, header: bool
+) -> DataFrame:
     def export(name: str) -> DataFrame:
         records = export_records(tables[name], name)
-        in_parts = records.repartition(1).sortWithinPartitions("record_no") if single_file else records
+        in_parts = records.repartition(1).sortWithinPartitions(
+            "record_no"
+        ) if single_file else records
         write_csv_table(in_parts, output, name, header=header)
         return records
 
@@ -173,7 +190,9 @@ def export_sorted_by_pid(
     ``single_file``. Returns the rows by table_name, each with its record_no in the export.
     """
     output = resolve_output(spark, input_root, output_root)
-    tables = {name: read_table(spark, input_root, name) for name in ("playlists", "tracks_in_playlist")}
+    tables = {
+        name: read_table(spark, input_root, name) for name in ("playlists", "tracks_in_playlist")
+    }
     return _export(tables, output, single_file, header)
 
 
@@ -189,5 +208,7 @@ def export_sorted_by_name(
     Files and result are laid out as by ``export_sorted_by_pid``.
     """
     output = resolve_output(spark, input_root, output_root)
-    tables = {name: read_table(spark, input_root, name).distinct() for name in ("tracks", "artists")}
+    tables = {
+        name: read_table(spark, input_root, name).distinct() for name in ("tracks", "artists")
+    }
     return _export(tables, output, single_file, header)

@@ -4,7 +4,7 @@ from mixlens.jobs.shared_sql import TARGET
 
 
 def _integer(field: str, kind: str) -> str:
-    return f"CASE WHEN regexp_full_match({field}, '[+-]?[0-9]+') THEN try_cast({field} AS {kind}) END"
+    return f"if(regexp_full_match({field}, '[+-]?[0-9]+'), try_cast({field} AS {kind}), NULL)"
 
 
 _SCANNED = rf"""pieces AS (
@@ -27,7 +27,8 @@ fields AS (
 ),
 split_lines AS (
     SELECT file_name, line_no, table_name, line,
-           list(regexp_replace(field, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') ORDER BY field_no) AS f
+           list(regexp_replace(field, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') ORDER BY field_no)
+               AS f
     FROM csv_lines JOIN fields USING (file_name, line_no)
     WHERE table_name IN ('playlists', 'tracks', 'artists', 'tracks_in_playlist')
     GROUP BY ALL

@@ -42,7 +42,9 @@ def track_hops_from_target(
     """Find each track's distance from the target, over links of ``min_shared`` playlists."""
     baskets = _baskets(spark, input_root)
     links = pair_counts(baskets.members, min_shared=min_shared).select("item", "partner")
-    return baskets.to_uris(graph.hops_from(baskets.item_of(target), links), item="track_uri", via="via")
+    return baskets.to_uris(
+        graph.hops_from(baskets.item_of(target), links), item="track_uri", via="via"
+    )
 
 
 def track_pagerank(
@@ -61,7 +63,7 @@ def target_random_walk(
     damping: float = 0.85,
     iterations: int = 10,
 ) -> DataFrame:
-    """Score closeness to the target through chains of playlists, even for tracks never beside it."""
+    """Score closeness to the target through chains of playlists, not only shared ones."""
     baskets = _baskets(spark, input_root)
     scores = walks.walk_with_restart(baskets.item_of(target), baskets.members, damping, iterations)
     return baskets.to_uris(scores, item="track_uri")
@@ -77,7 +79,11 @@ def playlist_track_core(
 
 
 def artist_communities(
-    spark: SparkSession, input_root: str, neighbours: int = 20, max_iterations: int = 12, seed: int = 0
+    spark: SparkSession,
+    input_root: str,
+    neighbours: int = 20,
+    max_iterations: int = 12,
+    seed: int = 0,
 ) -> DataFrame:
     """Group the artists into genre-like communities by the playlists that they share."""
     entries, tracks = read_tables(spark, input_root, "tracks_in_playlist", "tracks")

@@ -41,7 +41,9 @@ def artist_runs(spark: SparkSession, input_root: str, min_length: int = 3) -> Da
     return sequences.artist_runs(*_entries_and_tracks(spark, input_root), min_length)
 
 
-def whole_albums_in_playlists(spark: SparkSession, input_root: str, min_tracks: int = 3) -> DataFrame:
+def whole_albums_in_playlists(
+    spark: SparkSession, input_root: str, min_tracks: int = 3
+) -> DataFrame:
     """Find the playlists that hold a whole album, and how much of the playlist that album is."""
     return playlists.whole_albums(*_entries_and_tracks(spark, input_root), min_tracks)
 
@@ -60,7 +62,9 @@ def approx_playlist_quantiles(spark: SparkSession, input_root: str) -> DataFrame
     return sketches.playlist_quantiles(entries, headers, (25, 50, 75, 90, 99))
 
 
-def approx_artist_reach(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+def approx_artist_reach(
+    spark: SparkSession, input_root: str, output_root: str | None = None
+) -> DataFrame:
     """Estimate each artist's distinct playlists over the stored and the delivered playlists.
 
     Each call adds one sketch per artist and source to ``reach_sketches``, and estimates from all
@@ -68,7 +72,9 @@ def approx_artist_reach(spark: SparkSession, input_root: str, output_root: str |
     """
     delivered = delivered_entries(read_table(spark, input_root, "playlist_updates"), "pid")
     sources = {
-        "stored": sketches.reach_sketches(catalog.with_artist(*_entries_and_tracks(spark, input_root))),
+        "stored": sketches.reach_sketches(
+            catalog.with_artist(*_entries_and_tracks(spark, input_root))
+        ),
         "delivered": sketches.reach_sketches(delivered),
     }
     store = TableStore(

@@ -40,6 +40,6 @@ def copied_playlists(spark: SparkSession, input_root: str) -> DataFrame:
 def approx_similar_playlists(
     spark: SparkSession, input_root: str, min_jaccard: float = 0.8, min_tracks: int = 5
 ) -> DataFrame:
-    """Find the pairs of playlists that hold mostly the same tracks; about 1 in 100 may be missed."""
+    """Find the pairs of playlists with mostly the same tracks, missing at most about 1 in 100."""
     members = in_uri_order(read_entries(spark, input_root)).members
     return copies.similar_playlists(members, min_jaccard, min_tracks)

@@ -47,7 +47,8 @@ REISSUE_GROUPS = rf"""
 WITH {CONTENTS},
 titled AS (
     SELECT track_uri, min(artist_uri) AS artist_uri,
-           trim(regexp_replace({lower_case("min(track_name)")}, '[ \t-\r]+', ' ', 'g'), ' ') AS title
+           trim(regexp_replace({lower_case("min(track_name)")}, '[ \t-\r]+', ' ', 'g'), ' ')
+               AS title
     FROM tracks GROUP BY track_uri
 ),
 members AS (
@@ -77,7 +78,8 @@ QUALIFY group_size > 1
 ALL_SIMILAR_PLAYLISTS = f"""
 WITH {CONTENTS},
 sized AS (SELECT *, count(*) OVER (PARTITION BY pid) AS n FROM contents QUALIFY n >= 5)
-SELECT a.pid AS pid1, b.pid AS pid2, count(*) AS shared, count(*) / (a.n + b.n - count(*)) AS jaccard
+SELECT a.pid AS pid1, b.pid AS pid2, count(*) AS shared,
+       count(*) / (a.n + b.n - count(*)) AS jaccard
 FROM sized a JOIN sized b ON a.track_uri = b.track_uri AND a.pid < b.pid
 GROUP BY a.pid, b.pid, a.n, b.n HAVING 5 * count(*) >= 4 * (a.n + b.n - count(*))
 """

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.operators import run_logs
-from mixlens.plans.joins import spread
 from mixlens.sources.files import child
 from mixlens.sources.results import publish, resolve_output
 from mixlens.sources.tables import read_table
@@ -15,7 +14,7 @@ log = logging.getLogger(__name__)
 
 
 def _events(spark: SparkSession, input_root: str) -> DataFrame:
-    return run_logs.events(spread(read_table(spark, input_root, "run_log_lines")))
+    return run_logs.events(read_table(spark, input_root, "run_log_lines"))
 
 
 def run_metrics(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
@@ -26,7 +25,9 @@ def run_metrics(spark: SparkSession, input_root: str, output_root: str | None =
     folder = child(resolve_output(spark, input_root, output_root), "run_metrics")
     skipped = Observation()
     totals = run_logs.run_totals(run_logs.job_totals(_events(spark, input_root)))
-    stored = publish(totals.observe(skipped, F.sum("skipped_lines").alias("lines")), folder, "parquet")
+    stored = publish(
+        totals.observe(skipped, F.sum("skipped_lines").alias("lines")), folder, "parquet"
+    )
     if skipped.get["lines"]:
         log.warning("%d unreadable log lines skipped", skipped.get["lines"])
     return stored.drop("skipped_lines")

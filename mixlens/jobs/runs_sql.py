@@ -23,7 +23,8 @@ _OBJECTS = [
     '$."Task Metrics"."Shuffle Write Metrics"',
 ]
 _VALUES = ", ".join(
-    f"try_cast(json_extract_string(e, '{path}') AS {kind}) AS {name}" for name, path, kind in _FIELDS
+    f"try_cast(json_extract_string(e, '{path}') AS {kind}) AS {name}"
+    for name, path, kind in _FIELDS
 )
 _WELL_TYPED = " AND ".join(
     [json_is("e", path, kind) for _, path, kind in _FIELDS]

@@ -71,12 +71,16 @@ def most_similar_track_playlists(
     return _most_similar(spark, input_root, output_root, target, result_format, "playlists")
 
 
-def target_playlists(spark: SparkSession, input_root: str, target: str = DEFAULT_TARGET) -> DataFrame:
+def target_playlists(
+    spark: SparkSession, input_root: str, target: str = DEFAULT_TARGET
+) -> DataFrame:
     """List the playlists that hold the target, with how often and where they first do."""
     return one_track.holding_playlists(read_entries(spark, input_root), target)
 
 
-def target_cooccurrence(spark: SparkSession, input_root: str, target: str = DEFAULT_TARGET) -> DataFrame:
+def target_cooccurrence(
+    spark: SparkSession, input_root: str, target: str = DEFAULT_TARGET
+) -> DataFrame:
     """Score every track that shares a playlist with the target, in all three countings."""
     scores = one_track.scores(read_entries(spark, input_root), target)
     return scores.drop("track1").withColumnRenamed("track2", "track_uri")
@@ -101,13 +105,20 @@ def most_similar_all_tracks(
     return publish(named, folder, result_format)
 
 
+def counting_disagreements(spark: SparkSession, input_root: str) -> DataFrame:
+    """List the tracks for which the three most-similar-track jobs would give different answers."""
+    return similarity.counting_disagreements(read_entries(spark, input_root))
+
+
 def most_similar_for_requests(
     spark: SparkSession, input_root: str, counting: str = "occurrences"
 ) -> DataFrame:
     """Answer every row of ``target_requests`` with its track's best partner, in one run."""
     requests, entries = read_tables(spark, input_root, "target_requests", "tracks_in_playlist")
     answers = similarity.answer_requests(requests, in_uri_order(entries), counting)
-    names = catalog.track_names(read_table(spark, input_root, "tracks")).toDF("track2", "track2Name")
+    names = catalog.track_names(read_table(spark, input_root, "tracks")).toDF(
+        "track2", "track2Name"
+    )
     named = lookup(answers, names, "track2", "left")
     return named.select("request_id", "track1", "track2", "track2Name", "count")
 
@@ -118,7 +129,9 @@ def similar_tracks_top_ten(
     """Store each track's ``limit`` best partners by shared playlists as ``track_neighbours``."""
     folder = child(resolve_output(spark, input_root, output_root), "track_neighbours")
     nearest = similarity.nearest_tracks(read_entries(spark, input_root), "playlists", limit)
-    return publish(nearest.selectExpr("track1", "rank", "track2", "count AS shared"), folder, "parquet")
+    return publish(
+        nearest.selectExpr("track1", "rank", "track2", "count AS shared"), folder, "parquet"
+    )
 
 
 def most_similar_by_overlap(spark: SparkSession, input_root: str, min_shared: int = 2) -> DataFrame:

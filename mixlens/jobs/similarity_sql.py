@@ -37,6 +37,14 @@ SELECT track2 AS track_uri, pairs, occurrences, playlists FROM pair_scores WHERE
 
 ALL_PAIR_SCORES = f"WITH {PAIR_SCORES} FROM pair_scores"
 
+DIFFERING_WINNERS = f"""
+WITH {PAIR_SCORES}
+SELECT track1 AS track_uri, arg_min(track2, (-pairs, track2)) AS by_pairs,
+       arg_min(track2, (-occurrences, track2)) AS by_occurrences,
+       arg_min(track2, (-playlists, track2)) AS by_playlists
+FROM pair_scores GROUP BY track1 HAVING by_pairs <> by_occurrences OR by_pairs <> by_playlists
+"""
+
 ANSWERS_BY_OCCURRENCES = f"""
 WITH {PAIR_SCORES},
 winners AS (
@@ -65,7 +73,9 @@ QUALIFY row_number() OVER (PARTITION BY track1 ORDER BY jaccard DESC, track2) =
 
 BEST_PARTNER_OF_EACH_ARTIST = f"""
 WITH {TRACK_ARTISTS},
-held AS (SELECT DISTINCT pid, artist_uri FROM tracks_in_playlist JOIN track_artists USING (track_uri)),
+held AS (
+    SELECT DISTINCT pid, artist_uri FROM tracks_in_playlist JOIN track_artists USING (track_uri)
+),
 winners AS (
     SELECT a.artist_uri AS artist1, b.artist_uri AS artist2, count(*) AS shared
     FROM held a JOIN held b ON a.pid = b.pid AND a.artist_uri <> b.artist_uri

@@ -27,14 +27,18 @@ def _current(store: TableStore, input_root: str, name: str) -> DataFrame:
     return read_table(store.spark, input_root, name)
 
 
-def merge_catalog_updates(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+def merge_catalog_updates(
+    spark: SparkSession, input_root: str, output_root: str | None = None
+) -> DataFrame:
     """Add the tracks and artists of delivered playlists to the ``catalog``, as distinct whole rows.
 
     Returns both merged tables by table_name, with ``is_new`` on the rows that this call added.
     """
     is_new = StructField("is_new", BooleanType())
     schemas = {name: StructType([*FLAT_TABLES[name], is_new]) for name in _CATALOG_KEYS}
-    store = TableStore(spark, child(resolve_output(spark, input_root, output_root), "catalog"), schemas)
+    store = TableStore(
+        spark, child(resolve_output(spark, input_root, output_root), "catalog"), schemas
+    )
     feed = read_table(spark, input_root, "playlist_updates")
     store.commit(
         {
@@ -46,10 +50,12 @@ def merge_catalog_updates(spark: SparkSession, input_root: str, output_root: str
     return merged.select("table_name", *FLAT_TABLES["tracks"].names, "artist_name", "is_new")
 
 
-def upsert_playlists(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
-    """Replace each delivered playlist by its latest version, in both tables of ``collection`` at once.
+def upsert_playlists(
+    spark: SparkSession, input_root: str, output_root: str | None = None
+) -> DataFrame:
+    """Replace each delivered playlist by its latest version, in ``collection``.
 
-    Returns the resulting playlists and entries by table_name.
+    Both tables change at once. Returns the resulting playlists and entries by table_name.
     """
     names = ("playlists", "tracks_in_playlist")
     folder = child(resolve_output(spark, input_root, output_root), "collection")
@@ -59,8 +65,10 @@ def upsert_playlists(spark: SparkSession, input_root: str, output_root: str | No
     return tagged_union({name: store.latest(name) for name in names})
 
 
-def refresh_pair_counts(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
-    """Bring the shared-playlist counts in ``cooccurrence`` up to date, and return those that changed.
+def refresh_pair_counts(
+    spark: SparkSession, input_root: str, output_root: str | None = None
+) -> DataFrame:
+    """Bring the shared-playlist counts in ``cooccurrence`` up to date, and list the changes.
 
     The first call counts all pairs. After that, only the delivered playlists are paired and only
     the changed counts are written. The entries behind the counts are committed with them.
@@ -68,7 +76,10 @@ def refresh_pair_counts(spark: SparkSession, input_root: str, output_root: str |
     store = TableStore(
         spark,
         child(resolve_output(spark, input_root, output_root), "cooccurrence"),
-        {"pair_counts": "track1 string, track2 string, playlists long", "entries": "pid long, track_uri string"},
+        {
+            "pair_counts": "track1 string, track2 string, playlists long",
+            "entries": "pid long, track_uri string",
+        },
     )
     if not store.commits:
         entries = read_entries(spark, input_root)
@@ -91,4 +102,6 @@ def refresh_pair_counts(spark: SparkSession, input_root: str, output_root: str |
 
 def playlist_revision_diff(spark: SparkSession, input_root: str) -> DataFrame:
     """Show how many tracks each delivered version adds to, removes from and keeps of the last."""
-    return updates.revision_diffs(*read_tables(spark, input_root, "playlist_updates", "tracks_in_playlist"))
+    return updates.revision_diffs(
+        *read_tables(spark, input_root, "playlist_updates", "tracks_in_playlist")
+    )

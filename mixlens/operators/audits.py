@@ -29,7 +29,9 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def key_conflicts(tables: dict[str, DataFrame]) -> DataFrame:
     """``repeated_keys`` of playlists, tracks and artists, by table_name."""
-    return tagged_union({name: repeated_keys(tables[name], key) for name, key in INTENDED_KEYS.items()})
+    return tagged_union(
+        {name: repeated_keys(tables[name], key) for name, key in INTENDED_KEYS.items()}
+    )
 
 
 def unmatched_values(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:

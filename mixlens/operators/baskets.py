@@ -17,7 +17,7 @@ from mixlens.plans.staging import stage
 class Baskets:
     """``items`` gives each item's ``uri``, and ``members`` has one row per (pid, item).
 
-    A member's ``repeats`` are its entries in that playlist. On request, ``pos`` is the first's place.
+    A member's ``repeats`` are its entries there. On request, ``pos`` is the place of the first.
     """
 
     members: DataFrame
@@ -58,7 +58,9 @@ def in_uri_order(
     return _numbered_members(entries, column, items, with_pos)
 
 
-def in_popularity_order(entries: DataFrame, min_entries: int = 1, with_pos: bool = False) -> Baskets:
+def in_popularity_order(
+    entries: DataFrame, min_entries: int = 1, with_pos: bool = False
+) -> Baskets:
     """Number the tracks 1, 2, 3, ... from the one with the most ``entries``, a column of items."""
     counted = _uris(entries, "track_uri", min_entries)
     items = stage(numbered(counted, [F.desc("entries"), "uri"], "item"))

@@ -16,7 +16,9 @@ AFFINITY_SCALE = 1_000_000
 UNSETTLED_SHARE = 0.02
 
 
-def propagate_labels(items: DataFrame, links: DataFrame, max_iterations: int, seed: int) -> DataFrame:
+def propagate_labels(
+    items: DataFrame, links: DataFrame, max_iterations: int, seed: int
+) -> DataFrame:
     """item and ``label``, after each has taken the label with the most affinity among its links.
 
     This is label propagation (Raghavan, Albert and Kumara, 2007). A fifth of the nodes sit out
@@ -29,7 +31,10 @@ def propagate_labels(items: DataFrame, links: DataFrame, max_iterations: int, se
         votes = (
             lookup(links, labels.withColumnRenamed("item", "partner"), "partner")
             .groupBy("item", "label")
-            .agg(F.expr("sum(affinity) AS affinity"), F.expr("max(if(item = partner, token, NULL)) AS token"))
+            .agg(
+                F.expr("sum(affinity) AS affinity"),
+                F.expr("max(if(item = partner, token, NULL)) AS token"),
+            )
             .groupBy("item")
             .agg(
                 F.expr("max_by(label, struct(affinity, -label)) AS preferred"),
@@ -37,7 +42,9 @@ def propagate_labels(items: DataFrame, links: DataFrame, max_iterations: int, se
                 F.expr("xxhash64(max(token)) AS token"),
             )
         )
-        label = F.when(uniform("token", seed=seed) < 0.8, F.col("preferred")).otherwise(F.col("present"))
+        label = F.when(uniform("token", seed=seed) < 0.8, F.col("preferred")).otherwise(
+            F.col("present")
+        )
         labels, measured = stage_measured(
             votes.withColumn("label", label),
             unsettled=F.expr("coalesce(avg(int(preferred != present)), 0)"),

@@ -77,7 +77,9 @@ def _with_traits(members: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def _partner_columns(members: DataFrame) -> dict[str, str]:
     """The member columns that describe an item, and their names when it is the partner."""
-    traits = [name for name in members.columns if name.startswith(("repeats", "popularity", "giant"))]
+    traits = [
+        name for name in members.columns if name.startswith(("repeats", "popularity", "giant"))
+    ]
     return {"item": "partner", **{name: f"partner_{name}" for name in traits}}
 
 
@@ -104,7 +106,9 @@ def _stripes(members: DataFrame, giants_allowed: int, ranked_by: Sequence[str] =
     parts = []
     if giants:
         members = _with_giant_columns(members, giant_pids)
-        parts = [_giant_contenders(members, giant_pids, order) for order in _giant_orders(ranked_by)]
+        parts = [
+            _giant_contenders(members, giant_pids, order) for order in _giant_orders(ranked_by)
+        ]
         members = with_copies(members).where(~F.col("pid").isin(giant_pids))
     parts.append(_whole_playlists(lookup(members, long, "pid", "left_anti")))
     parts.append(_tiled_playlists(members, long, long_cells))
@@ -133,7 +137,9 @@ def _whole_playlists(members: DataFrame) -> DataFrame:
 
 def _tiled_playlists(members: DataFrame, long: DataFrame, cells: float) -> DataFrame:
     counts = long.select("pid", F.ceil(F.col("size") / TILE).alias("tiles"))
-    placed = lookup(members, counts, "pid").withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
+    placed = lookup(members, counts, "pid").withColumn(
+        "tile", F.expr("pmod(xxhash64(item), tiles)")
+    )
     tiles = _packed(placed, ["pid", "tiles", "tile"])
     sources = tiles.selectExpr(
         "pid", "members", "tile AS own_tile", "explode(sequence(0L, tiles - 1)) AS tile"

@@ -23,7 +23,9 @@ def same_content(members: DataFrame) -> DataFrame:
     """
     key = ["size", "fingerprint"]
     pending = stage(
-        members.groupBy("pid").agg(F.count("*").alias("size"), F.expr(FINGERPRINT).alias("fingerprint"))
+        members.groupBy("pid").agg(
+            F.count("*").alias("size"), F.expr(FINGERPRINT).alias("fingerprint")
+        )
     )
     settled = []
     while True:
@@ -41,7 +43,9 @@ def _false_copies(proposed: DataFrame, members: DataFrame) -> DataFrame:
     claims = proposed.where("pid != first_pid").select("pid", "first_pid")
     originals = members.selectExpr("pid AS first_pid", "item")
     originals = lookup(originals, claims.select("first_pid").distinct(), "first_pid")
-    unmatched = lookup(lookup(members, claims, "pid"), originals, ["first_pid", "item"], "left_anti")
+    unmatched = lookup(
+        lookup(members, claims, "pid"), originals, ["first_pid", "item"], "left_anti"
+    )
     return unmatched.select("pid").distinct()
 
 
@@ -90,7 +94,9 @@ def _candidates(members: DataFrame, min_jaccard: float) -> DataFrame:
         .drop("band")
     )
     crowded = placed.groupBy("group").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    tiles = stage(tiled_groups(lookup(placed, stage(crowded), "group"), ["group", "group_size"], "pid"))
+    tiles = stage(
+        tiled_groups(lookup(placed, stage(crowded), "group"), ["group", "group_size"], "pid")
+    )
     return expand_links(_to_itself(tiles).distinct(), tiles).distinct().toDF("group1", "group2")
 
 
@@ -100,7 +106,7 @@ def _to_itself(groups: DataFrame, *more: str) -> DataFrame:
 
 
 def similar_playlists(members: DataFrame, min_jaccard: float, min_tracks: int) -> DataFrame:
-    """pid1 < pid2 with their exact ``shared`` items and ``jaccard`` index of ``min_jaccard`` or more.
+    """pid1 < pid2 with their exact ``shared`` items and ``jaccard``, if that is high enough.
 
     Exact copies are always found. The search runs on one playlist per distinct content, so a much
     copied playlist costs nothing until its pairs are written out.
@@ -114,7 +120,9 @@ def similar_playlists(members: DataFrame, min_jaccard: float, min_tracks: int) -
         pairs = lookup(pairs, originals.selectExpr(*described), f"group{side}")
     pairs = stage(pairs.where(f"least(size1, size2) / greatest(size1, size2) >= {min_jaccard}D"))
     offered = lookup(pairs, members.selectExpr("pid AS group1", "item"), "group1")
-    held = lookup(members.selectExpr("pid AS group2", "item"), pairs.select("group2").distinct(), "group2")
+    held = lookup(
+        members.selectExpr("pid AS group2", "item"), pairs.select("group2").distinct(), "group2"
+    )
     verified = (
         lookup(offered, held, ["group2", "item"])
         .groupBy(*pairs.columns)
@@ -124,5 +132,7 @@ def similar_playlists(members: DataFrame, min_jaccard: float, min_tracks: int) -
         .drop("size1", "size2")
     )
     copied = _to_itself(originals.where("group_size > 1"), "size AS shared", "1.0D AS jaccard")
-    links = expand_links(stage(verified.unionByName(copied)), tiled_groups(groups, ["group"], "pid"))
+    links = expand_links(
+        stage(verified.unionByName(copied)), tiled_groups(groups, ["group"], "pid")
+    )
     return links.toDF("pid1", "pid2", "shared", "jaccard")

@@ -12,7 +12,9 @@ from mixlens.schemas import CSV_HEADERS, FLAT_TABLES
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", evaluated_once(csv_fields.split_outside_quotes(F.col("line"))))
+    return lines.withColumn(
+        "fields", evaluated_once(csv_fields.split_outside_quotes(F.col("line")))
+    )
 
 
 def _value(place: int, column: StructField) -> Column:

@@ -64,6 +64,7 @@ def follow_chances(described: DataFrame, min_followers: int, hold_out_every: int
     model = LogisticRegression(
         regParam=PRIOR_STRENGTH / training["size"], standardization=False, maxIter=30, tol=1e-5
     ).fit(labelled.where("NOT held_out").select("label", features))
-    odds = model.intercept + weighted_sum(slots, values, model.coefficients.toArray().tolist())
-    # Six places hide the last bits, which depend on the order in which tasks finish.
-    return labelled.select(*outcome, F.round(1 / (1 + F.exp(-odds)), 6).alias("probability"))
+    # The weights' last bits depend on the order in which tasks finish. Three places hide that.
+    weights = model.coefficients.toArray().round(3).tolist()
+    log_odds = round(model.intercept, 3) + weighted_sum(slots, values, weights)
+    return labelled.select(*outcome, (1 / (1 + F.exp(-log_odds))).alias("probability"))

@@ -26,7 +26,7 @@ def relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def followed_through(steps: list[DataFrame]) -> DataFrame:
-    """(item, label) after applying labellings in turn. One that lacks a label leaves it as it is."""
+    """(item, label) after applying labellings in turn. A label that one lacks stays as it is."""
     labels = steps[-1].select("item", "label")
     for step in reversed(steps[:-1]):
         later = lookup(step.select("item", "label"), labels.toDF("label", "later"), "label", "left")
@@ -46,7 +46,9 @@ def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
     links, remaining = stage_counted(links)
     while remaining:
         if len(steps) > 1 and remaining <= LAST_STEP_LINKS:
-            steps.append(links.coalesce(1).mapInArrow(small_graph.components, "item long, label long"))
+            steps.append(
+                links.coalesce(1).mapInArrow(small_graph.components, "item long, label long")
+            )
             break
         own, other = (f"xxhash64({len(steps)}, {end})" for end in ("item", "partner"))
         first = f"min_by(if({own} <= {other}, item, partner), least({own}, {other})) AS label"
@@ -67,7 +69,9 @@ def hops_from(start: DataFrame, links: DataFrame) -> DataFrame:
     at those and not at everything visited.
     """
     links = stage(links)
-    levels = [stage(start.select("item", F.lit(0).alias("hops"), F.lit(None).cast("long").alias("via")))]
+    levels = [
+        stage(start.select("item", F.lit(0).alias("hops"), F.lit(None).cast("long").alias("via")))
+    ]
     for hops in count(1):
         reached = (
             lookup(links, levels[-1].select("item"), "item", "left_semi")
@@ -89,7 +93,9 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     """
     successors = stage(successors)
     mutual = F.col("back") == F.col("item")
-    chains = lookup(successors, successors.selectExpr("item AS partner", "partner AS back"), "partner")
+    chains = lookup(
+        successors, successors.selectExpr("item AS partner", "partner AS back"), "partner"
+    )
     chains = chains.select(
         "item",
         "partner",

@@ -113,11 +113,16 @@ def whole_albums(entries: DataFrame, tracks: DataFrame, min_tracks: int) -> Data
     rarest = (
         lookup(listed, held.groupBy("track_uri").count(), "track_uri", "left")
         .groupBy("album_uri")
-        .agg(F.expr("count(*) AS album_tracks"), F.expr("min_by(track_uri, coalesce(count, 0)) AS track_uri"))
+        .agg(
+            F.expr("count(*) AS album_tracks"),
+            F.expr("min_by(track_uri, coalesce(count, 0)) AS track_uri"),
+        )
         .where(F.col("album_tracks") >= min_tracks)
     )
     lengths = held.groupBy("pid").agg(F.count("*").alias("length"))
-    hopeful = lookup(lookup(held, rarest, "track_uri"), lengths, "pid").where("length >= album_tracks")
+    hopeful = lookup(lookup(held, rarest, "track_uri"), lengths, "pid").where(
+        "length >= album_tracks"
+    )
     required = lookup(hopeful.drop("track_uri"), listed, "album_uri")
     return (
         lookup(required, held, ["pid", "track_uri"])

@@ -61,7 +61,7 @@ def job_totals(logged: DataFrame, *more: Column) -> DataFrame:
 
 
 def run_totals(jobs: DataFrame, *more: Column) -> DataFrame:
-    """Fold ``job_totals`` into each run's job time, jobs, shuffle volume, tasks and skipped lines."""
+    """Fold ``job_totals`` into each run's job time, jobs, shuffle, tasks and skipped lines."""
     return jobs.groupBy("run").agg(
         F.coalesce(F.sum(F.col("end_ms") - F.col("start_ms")), F.lit(0)).alias("total_job_time"),
         F.count("start_ms").alias("job_count"),
@@ -75,7 +75,9 @@ def run_totals(jobs: DataFrame, *more: Column) -> DataFrame:
 def job_durations(logged: DataFrame) -> DataFrame:
     """Each job's start, end and duration. Of a repeated start or end, the last logged counts."""
     jobs = job_totals(logged.where(F.col("job_id").isNotNull()))
-    return jobs.selectExpr("run", "job_id", "start_ms", "end_ms", "end_ms - start_ms AS duration_ms")
+    return jobs.selectExpr(
+        "run", "job_id", "start_ms", "end_ms", "end_ms - start_ms AS duration_ms"
+    )
 
 
 def busy_time(logged: DataFrame) -> DataFrame:

@@ -33,7 +33,9 @@ def transitions(entries: DataFrame) -> DataFrame:
         slots(entries)
         .selectExpr("*", blocks)
         .selectExpr(
-            f"lag(track_uri) {window} AS track1", "track_uri AS track2", f"pos - lag(pos) {window} AS gap"
+            f"lag(track_uri) {window} AS track1",
+            "track_uri AS track2",
+            f"pos - lag(pos) {window} AS gap",
         )
         .where("gap = 1 AND track1 != track2")
         .groupBy("track1", "track2")

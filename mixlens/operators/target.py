@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.plans.joins import lookup
-from mixlens.plans.staging import stage
+from mixlens.plans.joins import lookup, union_all
+from mixlens.plans.staging import stage, stage_measured
 
 DEFAULT_TARGET = "music:track:5GlassHarborNights0001"
 COUNTINGS = ("pairs", "occurrences", "playlists")
@@ -59,6 +59,23 @@ def scores(entries: DataFrame, target: str, countings: Sequence[str] = COUNTINGS
     )
 
 
+def updated_scores(
+    known: DataFrame, entries: DataFrame, arrived: DataFrame, target: str
+) -> DataFrame:
+    """The ``known`` scores of ``entries``, brought up to date for those that have ``arrived``.
+
+    Only the playlists that gained entries are scored, before and after. The difference is added.
+    """
+    touched, pids = stage_measured(
+        arrived.select("pid").distinct(), low=F.min("pid"), high=F.max("pid")
+    )
+    nearby = entries.where(F.col("pid").between(pids["low"], pids["high"]))
+    before = stage(lookup(nearby, touched, "pid", "left_semi"))
+    withdrawn = scores(before, target).withColumns({name: -F.col(name) for name in COUNTINGS})
+    terms = union_all([known, withdrawn, scores(before.unionByName(arrived), target)])
+    return terms.groupBy("track1", "track2").agg(*(F.sum(name).alias(name) for name in COUNTINGS))
+
+
 def best_partner(entries: DataFrame, target: str, counting: str) -> DataFrame:
     """track1, track2 and count of the highest scorer, ties to the smallest URI; at most one row."""
     scored = scores(entries, target, [counting]).withColumnRenamed(counting, "count")

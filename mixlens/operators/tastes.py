@@ -37,7 +37,7 @@ def artist_mixes(entries: DataFrame, tracks: DataFrame) -> DataFrame:
 
 
 def taste_clusters(entries: DataFrame, tracks: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """pid, distinct_artists and a k-means ``cluster_id`` from 0, for each playlist with an artist."""
+    """pid, distinct_artists and a k-means ``cluster_id`` for each playlist with an artist."""
     mixes, playlists = stage_counted(artist_mixes(entries, tracks))
     if playlists < 2 or clusters < 2:
         return mixes.select("pid", "distinct_artists", F.lit(0).alias("cluster_id"))

@@ -70,7 +70,9 @@ def revision_diffs(updates: DataFrame, entries: DataFrame) -> DataFrame:
         "update_id", "pid", F.col("version").cast("int")
     )
     delivered = updates.select("update_id", F.explode("tracks.track_uri").alias("track_uri"))
-    stored = lookup(entries, updates.select("pid").distinct(), "pid").withColumn("version", F.lit(0))
+    stored = lookup(entries, updates.select("pid").distinct(), "pid").withColumn(
+        "version", F.lit(0)
+    )
     changes = (
         lookup(delivered, versions, "update_id")
         .unionByName(stored, allowMissingColumns=True)

@@ -39,9 +39,13 @@ def _passed_on(scores: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def _walk(scores: DataFrame, inward: DataFrame, outward: DataFrame, updates: list[Column]) -> DataFrame:
+def _walk(
+    scores: DataFrame, inward: DataFrame, outward: DataFrame, updates: list[Column]
+) -> DataFrame:
     """Pass the scores into the playlists and back out, once for each expression in ``updates``."""
-    inward, outward = concurrently(scores.sparkSession, [partial(stage, inward), partial(stage, outward)])
+    inward, outward = concurrently(
+        scores.sparkSession, [partial(stage, inward), partial(stage, outward)]
+    )
     scores = scores.withColumnRenamed("item", "node")
     for done, update in enumerate(updates):
         if done and done % ITERATIONS_PER_STAGE == 0:
@@ -60,7 +64,9 @@ def pagerank(items: DataFrame, members: DataFrame, damping: float, iterations: i
     lengths = stage(sizes(members).where("size > 1"))
     shared = lookup(members, lengths, "pid")
     givers, linked = stage_counted(
-        shared.groupBy("item").agg(F.expr("1 / sum(size - 1) AS share"), F.count("*").alias("group_size"))
+        shared.groupBy("item").agg(
+            F.expr("1 / sum(size - 1) AS share"), F.count("*").alias("group_size")
+        )
     )
     pools = lengths.selectExpr("pid", "1.0D AS share", "size AS group_size")
 
@@ -81,12 +87,16 @@ def pagerank(items: DataFrame, members: DataFrame, damping: float, iterations: i
     return items.select("item").join(scores, "item", "left").fillna({"score": floors[-1]})
 
 
-def walk_with_restart(start: DataFrame, members: DataFrame, damping: float, iterations: int) -> DataFrame:
-    """item and ``score`` of each item reached by a walk that keeps returning to one ``start`` item."""
+def walk_with_restart(
+    start: DataFrame, members: DataFrame, damping: float, iterations: int
+) -> DataFrame:
+    """item and ``score`` of all that a walk reaches which keeps returning to one ``start``."""
 
     def evenly(sender: str, receiver: str) -> DataFrame:
         degrees = members.groupBy(sender).agg(F.count("*").alias("group_size"))
-        return _routes(members, degrees.selectExpr("*", "1 / group_size AS share"), sender, receiver)
+        return _routes(
+            members, degrees.selectExpr("*", "1 / group_size AS share"), sender, receiver
+        )
 
     is_start = F.col("node").isin([row.item for row in start.head(1)])
     update = F.when(is_start, 1 - damping).otherwise(0) + damping * F.col("score")

@@ -46,12 +46,6 @@ def task_count(rows: DataFrame) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Use every core for costly per-row parsing, even if the scan has only a few splits."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores)
-
-
 def with_range_chunks(rows: DataFrame, last: Column, name: str) -> DataFrame:
     """Repeat each row with arrays of bounded length that together hold 1 to ``last`` (>= 1)."""
     starts = F.sequence(F.lit(1).cast("long"), last.cast("long"), F.lit(RANGE_CHUNK).cast("long"))

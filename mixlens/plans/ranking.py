@@ -36,7 +36,9 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Order) -> DataFra
 
 def sorted_evenly(rows: DataFrame, order: Order) -> DataFrame:
     """Sort across partitions, letting a long stretch of equal rows span several of them."""
-    return rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split").drop("_split")
+    return (
+        rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split").drop("_split")
+    )
 
 
 def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -45,7 +47,9 @@ def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
     The sorted partitions are checkpointed, and each numbers its own rows from an offset. Only one
     count per partition is collected.
     """
-    stable = checkpoint(sorted_evenly(rows, order).withColumn(name, F.monotonically_increasing_id()))
+    stable = checkpoint(
+        sorted_evenly(rows, order).withColumn(name, F.monotonically_increasing_id())
+    )
     partition = F.shiftright(name, ROW_BITS).cast("int")
     sizes = dict(stable.groupBy(partition).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))

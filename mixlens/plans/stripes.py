@@ -31,6 +31,8 @@ from mixlens.plans.staging import stage_counted
 MAX_ITEM_CELLS = 4_000_000
 TASK_CELLS = 16_000_000
 
+_RANKED = "measure string, item long, partner long, count long, score double, rank long, depth long"
+
 
 @dataclass(frozen=True)
 class Stripes:
@@ -58,16 +60,15 @@ class Stripes:
         schema = ", ".join(f"{name} long" for name in ("item", "partner", *countings))
         return self._run(self._heavy_items(), add_up, schema)
 
-    def best(self, measures: Sequence[str], min_count: int = 1, skip_self: bool = True) -> DataFrame:
+    def best(
+        self, measures: Sequence[str], min_count: int = 1, skip_self: bool = True
+    ) -> DataFrame:
         """measure, item, partner, count, score and rank of each item's ``depth`` best partners."""
         add_up = partial(
             stripe_sums.best_totals, measures=measures, min_count=min_count, skip_self=skip_self
         )
-        schema = (
-            "measure string, item long, partner long, count long, score double, rank long, depth long"
-        )
         heavy = self._heavy_items()
-        best = self._run(heavy, add_up, schema)
+        best = self._run(heavy, add_up, _RANKED)
         if heavy is not None:
             exact_count = F.when(F.col("measure") != "jaccard", F.col("count"))
             order = [F.desc("score"), exact_count.desc(), "partner"]

@@ -24,6 +24,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder is missing."""
     system, location = _locate(spark, folder)

@@ -26,7 +26,9 @@ def slice_folder(
     spark: SparkSession, root: str, reader: DataStreamReader | None = None
 ) -> DataFrame:
     """One row per file below ``root``: file_name, arrived_at (its modification time) and body."""
-    whole = (reader or spark.read).load(str(root), "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    whole = (reader or spark.read).load(
+        str(root), "binaryFile", _BINARY_FILE, recursiveFileLookup=True
+    )
     return whole.select(
         _name_below(spark, root).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
@@ -90,9 +92,17 @@ def log_folder(spark: SparkSession, root: str) -> DataFrame:
     run = F.regexp_replace("file_name", _ROLLED_PART, "$1").alias("file_name")
     part = F.regexp_extract("file_name", _ROLLED_PART, 2).try_cast("long")
     split = F.struct(F.coalesce(part, F.lit(0)).alias("part"), "split").alias("split")
-    numbered = _with_line_numbers(lines.select(run, split, "line")).select("file_name", "line_no", "line")
+    numbered = _with_line_numbers(lines.select(run, split, "line")).select(
+        "file_name", "line_no", "line"
+    )
 
     listing = pa.table({"uri": pa.array(lines.inputFiles(), pa.string())})
-    listed = spark.createDataFrame(listing).select(_name_below(spark, root, "uri").alias("file_name"))
-    empty = listed.select(run).distinct().join(numbered.where("line_no = 1"), "file_name", "left_anti")
-    return numbered.union(empty.selectExpr("*", "1L", "''")).withColumnRenamed("file_name", "log_file")
+    listed = spark.createDataFrame(listing).select(
+        _name_below(spark, root, "uri").alias("file_name")
+    )
+    empty = (
+        listed.select(run).distinct().join(numbered.where("line_no = 1"), "file_name", "left_anti")
+    )
+    return numbered.union(empty.selectExpr("*", "1L", "''")).withColumnRenamed(
+        "file_name", "log_file"
+    )

@@ -11,11 +11,17 @@ RESULT_FORMATS = ("csv", "text", "tuples", "parquet")
 
 
 def resolve_output(spark: SparkSession, input_root: str, output_root: str | None) -> str:
-    """The given output root, which must not be the input root, or else a new scratch folder."""
+    """The given output root, or else a new scratch folder.
+
+    Neither root may lie in the other: output could replace input, or be read as input next time.
+    """
     if output_root is None:
         return scratch_path(spark, "output")
-    if files.qualified(spark, output_root) == files.qualified(spark, input_root):
-        raise ValueError("The output root must differ from the input root")
+    outer, inner = sorted(
+        files.child(files.qualified(spark, root), "") for root in (input_root, output_root)
+    )
+    if inner.startswith(outer):
+        raise ValueError("The input root and the output root must be separate folders")
     return str(output_root)
 
 

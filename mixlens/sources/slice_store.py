@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.operators import slices
-from mixlens.plans.joins import spread
-from mixlens.plans.staging import stage
+from mixlens.plans.staging import stage, stage_measured
 from mixlens.schemas import FLAT_TABLES
 from mixlens.sources.store import TableStore
 
@@ -14,7 +13,9 @@ _TRACED = {"playlists": "playlist_rows", "tracks_in_playlist": "entry_rows"}
 _SCHEMAS = {
     **FLAT_TABLES,
     "playlists": "pid long, playlist_name string, num_followers int, file_name string",
-    "tracks_in_playlist": "pid long, track_uri string, pos int, artist_uri string, file_name string",
+    "tracks_in_playlist": (
+        "pid long, track_uri string, pos int, artist_uri string, file_name string"
+    ),
     "files": "file_name string, batch int, accepted boolean",
     "quarantine": "file_name string, reason string, body string",
 }
@@ -30,7 +31,7 @@ class SliceStore(TableStore):
         """Append the slices under lenient rules, unless that batch has been loaded."""
         if batch in self.commits:
             return
-        parsed = stage(slices.parse(spread(slice_files), slices.LENIENT))
+        parsed = stage(slices.parse(slice_files, slices.LENIENT))
         record = parsed.select(
             "file_name", F.lit(batch).alias("batch"), F.col("refusal").isNull().alias("accepted")
         )
@@ -38,9 +39,16 @@ class SliceStore(TableStore):
         quarantine = slices.refused_files(parsed, "body")
         self.commit({**tables, "files": record, "quarantine": quarantine}, batch)
 
-    def not_yet_seen(self, slice_files: DataFrame) -> DataFrame:
-        """The files that no batch has loaded or refused."""
-        return slice_files.join(self.appended("files"), "file_name", "left_anti")
+    def load_unseen(self, slice_files: DataFrame) -> None:
+        """Load the files that no batch has loaded or refused, if there are any, as the next batch.
+
+        They are found by name alone. Their earliest arrival then lets the scan skip older bodies.
+        """
+        unseen = slice_files.drop("body").join(self.appended("files"), "file_name", "left_anti")
+        unseen, found = stage_measured(unseen, earliest=F.min("arrived_at").cast("string"))
+        if found["earliest"]:
+            recent = slice_files.where(f"arrived_at >= TIMESTAMP_NTZ '{found['earliest']}'")
+            self.load(recent.join(unseen, "file_name", "left_semi"), self.next_number)
 
     def load_record(self) -> DataFrame:
         """Each file's batch and outcome, with its rows as counted in the tables themselves."""

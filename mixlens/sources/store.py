@@ -32,10 +32,13 @@ class TableStore:
         }
         self.commits = sorted(map(int, files.list_names(spark, files.child(root, "_commits"))))
 
+    @property
+    def next_number(self) -> int:
+        return max(self.commits, default=-1) + 1
+
     def commit(self, tables: dict[str, DataFrame], number: int | None = None) -> None:
         """Write the tables as commit ``number`` (by default the next), unless it exists."""
-        if number is None:
-            number = max(self.commits, default=-1) + 1
+        number = self.next_number if number is None else number
         if number in self.commits:
             return
         writes = (partial(self._write, name, rows, number) for name, rows in tables.items())

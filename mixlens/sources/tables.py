@@ -15,6 +15,10 @@ _RAW_FOLDERS = {
     "csv_lines": raw_files.csv_folder,
     "run_log_lines": raw_files.log_folder,
 }
+# Parsing JSON costs far more than moving it. So a table of it that has less than this many bytes
+# per core, and would be read by only a few tasks, is first dealt out to all cores.
+_JSON_TABLES = ("slice_files", "run_log_lines")
+SPREAD_BYTES = 16 << 20
 # A backlog is worked off in batches of this many bytes, unless a number of files is given.
 BATCH_BYTES = 64 << 30
 
@@ -23,7 +27,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the tables in ``schemas.TABLES``."""
     parquet = files.child(root, f"{name}.parquet")
     if files.exists(spark, parquet):
-        return spark.read.schema(TABLES[name]).parquet(parquet)
+        rows = spark.read.schema(TABLES[name]).parquet(parquet)
+        cores = spark.sparkContext.defaultParallelism
+        if name in _JSON_TABLES and files.size_in_bytes(spark, parquet) < cores * SPREAD_BYTES:
+            return rows.repartition(cores)
+        return rows
     if name in _RAW_FOLDERS:
         return _RAW_FOLDERS[name](spark, root)
     if name not in FLAT_TABLES:

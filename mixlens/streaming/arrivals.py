@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from mixlens.operators import run_logs, similarity
 from mixlens.operators.baskets import in_uri_order
-from mixlens.operators.target import COUNTINGS, DEFAULT_TARGET, scores
-from mixlens.plans.joins import lookup, union_all
+from mixlens.operators.target import COUNTINGS, DEFAULT_TARGET, scores, updated_scores
+from mixlens.plans.joins import lookup
 from mixlens.plans.staging import stage
 from mixlens.sources.files import child
 from mixlens.sources.results import resolve_output
@@ -30,7 +30,9 @@ def stream_slice_ingest(
     """
     store = SliceStore(spark, resolve_output(spark, input_root, output_root))
     drain(stream_table(spark, input_root, "slice_files", files_per_batch), store, store.load)
-    return store.appended("tracks_in_playlist").select("file_name", "pid", "pos", "track_uri", "artist_uri")
+    return store.appended("tracks_in_playlist").select(
+        "file_name", "pid", "pos", "track_uri", "artist_uri"
+    )
 
 
 def stream_target_cooccurrence(
@@ -42,8 +44,7 @@ def stream_target_cooccurrence(
 ) -> DataFrame:
     """Keep ``target_scores``, each track's co-occurrence with the target, as entries arrive.
 
-    The target may be a playlist's last entry to arrive, so all entries are kept. A batch scores
-    only the playlists that it touches, before and after, and adds the difference.
+    The target may be a playlist's last entry to arrive, so all entries are kept.
     """
     store = TableStore(
         spark,
@@ -56,10 +57,12 @@ def stream_target_cooccurrence(
 
     def add(rows: DataFrame, number: int) -> None:
         arrived = rows.select("pid", "track_uri")
-        earlier = lookup(store.appended("entries"), arrived.select("pid").distinct(), "pid", "left_semi")
-        withdrawn = scores(earlier, target).withColumns({name: -F.col(name) for name in COUNTINGS})
-        terms = union_all([store.latest("scores"), withdrawn, scores(earlier.unionByName(arrived), target)])
-        totals = terms.groupBy("track1", "track2").agg(*(F.sum(name).alias(name) for name in COUNTINGS))
+        if store.commits:
+            totals = updated_scores(
+                store.latest("scores"), store.appended("entries"), arrived, target
+            )
+        else:
+            totals = scores(arrived, target)
         store.commit({"entries": arrived, "scores": totals}, number)
 
     entries = stream_table(spark, input_root, "tracks_in_playlist", files_per_batch)
@@ -73,7 +76,7 @@ def stream_similar_requests(
     output_root: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append to ``request_answers`` the track sharing the most playlists with each requested one."""
+    """Append each requested track's best partner by shared playlists to ``request_answers``."""
     store = TableStore(
         spark,
         child(resolve_output(spark, input_root, output_root), "request_answers"),

@@ -9,7 +9,10 @@ from mixlens.sources.store import TableStore
 
 
 def drain(
-    stream: DataFrame, store: TableStore, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    store: TableStore,
+    apply: Callable[[DataFrame, int], None],
+    mode: str = "append",
 ) -> None:
     """Process all that has arrived. ``apply(rows, n)`` must make commit ``n`` of the store.
 

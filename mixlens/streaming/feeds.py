@@ -66,19 +66,26 @@ def stream_daily_artist_counts(
     versions = (
         stream_table(spark, input_root, "playlist_updates", files_per_batch)
         .where(F.col("modified_at").isNotNull())
-        .selectExpr("update_id", "pid", "date(modified_at) AS edit_date", "tracks.artist_uri AS artists")
+        .selectExpr(
+            "update_id", "pid", "date(modified_at) AS edit_date", "tracks.artist_uri AS artists"
+        )
     )
 
     def appearances(rows: DataFrame) -> DataFrame:
         return rows.select("edit_date", "pid", F.explode("artists").alias("artist_uri")).dropna()
 
     # A stream cannot count distinct values, but it can count the first sighting of each.
-    entries = appearances(versions.dropDuplicates(["update_id"])).withColumn("is_entry", F.lit(True))
+    entries = appearances(versions.dropDuplicates(["update_id"])).withColumn(
+        "is_entry", F.lit(True)
+    )
     sightings = appearances(versions).dropDuplicates().withColumn("is_entry", F.lit(False))
     counts = (
         entries.unionByName(sightings)
         .groupBy(*keys)
-        .agg(F.count_if("is_entry").alias("entries"), F.count_if(~F.col("is_entry")).alias("playlists"))
+        .agg(
+            F.count_if("is_entry").alias("entries"),
+            F.count_if(~F.col("is_entry")).alias("playlists"),
+        )
     )
     return _keep_upserted(spark, counts, output, "daily_artist_counts", keys)
 
@@ -111,7 +118,10 @@ def stream_avg_tracks_per_artist(
     def publish(rows: DataFrame, number: int) -> None:
         changes = stage(rows, spark)
         current = replace_keys(store.upserted("values", ["pid"]), changes, ["pid"])
-        store.commit({"values": store.upsert("values", ["pid"], changes), "average": average(current)}, number)
+        store.commit(
+            {"values": store.upsert("values", ["pid"], changes), "average": average(current)},
+            number,
+        )
 
     drain(newest_values, store, publish, "update")
     return store.latest("average") if store.commits else average(store.latest("values"))

@@ -75,7 +75,9 @@ def task(stage, duration, reason="Success", written=1024):
     )
 
 
-_SOUND = slice_body(playlist(BIG_PID, [entry(TARGET), entry("odd:a", pos=9), entry("odd:a", "odd:0")]))
+_SOUND = slice_body(
+    playlist(BIG_PID, [entry(TARGET), entry("odd:a", pos=9), entry("odd:a", "odd:0")])
+)
 _SLICES = [
     _SOUND,
     _SOUND,
@@ -83,7 +85,10 @@ _SLICES = [
     slice_body(),
     slice_body(playlist(-1, [])),
     slice_body(
-        *(playlist(-2, [entry(name, name, track_name=name, artist_name=name)], name=name) for name in NAMES)
+        *(
+            playlist(-2, [entry(name, name, track_name=name, artist_name=name)], name=name)
+            for name in NAMES
+        )
     ),
     slice_body(playlist(-3, [entry("uri", "uri", artist_name="name")])),
     slice_body(playlist(-4, [entry("odd:a", track_name=None, duration_ms=None)])),

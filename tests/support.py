@@ -34,12 +34,16 @@ def write_tables(root, **tables):
 
 
 def read_rows(root, name):
-    return [tuple(row.values()) for row in pq.read_table(Path(root) / f"{name}.parquet").to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(Path(root) / f"{name}.parquet").to_pylist()
+    ]
 
 
 def entries_of(playlists):
     """Entry rows from {pid: tracks in order}."""
-    return [(pid, track, pos) for pid, tracks in playlists.items() for pos, track in enumerate(tracks)]
+    return [
+        (pid, track, pos) for pid, tracks in playlists.items() for pos, track in enumerate(tracks)
+    ]
 
 
 def lines_in(folder):

@@ -94,7 +94,9 @@ def test_pairs_above_thresholds(members):
 def test_best_partners_at_a_depth_that_differs_by_item(members):
     depth = F.expr("if(item = 3, 100, nullif(item % 4, 0))")
     expected = [
-        row for measure in MEASURES for row in best(measure, lambda item: 100 if item == 3 else item % 4)
+        row
+        for measure in MEASURES
+        for row in best(measure, lambda item: 100 if item == 3 else item % 4)
     ]
     assert_rows(cooccurrence.best_partners(members, MEASURES, depth), expected)
 

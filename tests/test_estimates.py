@@ -24,7 +24,9 @@ def test_the_sampled_average_is_within_its_error_and_repeatable(spark, sample):
     values = [row.lookup_mean for row in means.collect()]
     sampled, estimate = averages.approx_avg_tracks_per_artist(spark, sample).first()
     assert abs(sampled - len(values) / 10) <= 1 + 1.5 * math.sqrt(len(values))
-    assert abs(estimate - statistics.mean(values)) <= 5 * statistics.pstdev(values) / math.sqrt(sampled)
+    assert abs(estimate - statistics.mean(values)) <= 5 * statistics.pstdev(values) / math.sqrt(
+        sampled
+    )
     assert_rows(averages.approx_avg_tracks_per_artist(spark, sample), [(sampled, estimate)])
 
 
@@ -62,13 +64,17 @@ def test_quantiles_have_the_right_rank(spark, odd_root):
 def test_frequent_pairs_are_exact_while_the_threshold_is_low(spark, odd_root):
     statement = f"""WITH {SHARED_PLAYLISTS} SELECT track1, track2, shared AS estimate
         FROM shared_playlists WHERE track1 < track2 AND shared >= 20"""
-    assert assert_matches_sql(similarity.approx_frequent_pairs(spark, odd_root), odd_root, statement)
+    assert assert_matches_sql(
+        similarity.approx_frequent_pairs(spark, odd_root), odd_root, statement
+    )
 
 
 def test_frequent_pairs_from_a_sample_of_playlists(spark, tmp_path):
     draw, threshold = random.Random(4), 4000
     chances = dict(zip("abcdef", (0.9, 0.7, 0.5, 0.41, 0.23, 0.1)))
-    lists = {pid: [name for name in chances if draw.random() < chances[name]] for pid in range(20_000)}
+    lists = {
+        pid: [name for name in chances if draw.random() < chances[name]] for pid in range(20_000)
+    }
     root = write_tables(tmp_path, tracks_in_playlist=entries_of(lists))
     found = similarity.approx_frequent_pairs(spark, root, min_playlists=threshold).collect()
     estimates = {(one, other): estimate for one, other, estimate in found}
@@ -82,10 +88,14 @@ def test_sampled_partners_are_nearly_best_and_counted_exactly(spark, odd_root):
     _, rows = run_sql(odd_root, f"WITH {SHARED_PLAYLISTS} FROM ranked_partners")
     shared = {(one, other): count for one, other, count, _ in rows}
     most = {one: count for one, _, count, rank in rows if rank == 1}
-    found = similarity.approx_most_similar_all_tracks(spark, odd_root, playlists_per_track=16).collect()
+    found = similarity.approx_most_similar_all_tracks(
+        spark, odd_root, playlists_per_track=16
+    ).collect()
     assert sorted(row.track1 for row in found) == sorted(most)
     assert all(shared[one, other] == count for one, other, count in found)
-    assert statistics.mean(count >= 0.8 * most[one] for one, _, count in found if most[one] > 10) >= 0.9
+    assert statistics.mean(
+        count >= 0.8 * most[one] for one, _, count in found if most[one] > 10
+    ) >= 0.9
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +106,9 @@ def edited_copies(tmp_path_factory):
     for family in range(40):
         original = [f"{family}:{place}" for place in range(draw.randint(4, 25))] + ["hit"]
         for _ in range(5):
-            lists.append(original[draw.randrange(3) :] + [f"new:{draw.random()}"] * draw.randrange(2))
+            lists.append(
+                original[draw.randrange(3) :] + [f"new:{draw.random()}"] * draw.randrange(2)
+            )
     rows = entries_of(dict(enumerate(lists)))
     return write_tables(tmp_path_factory.mktemp("copies"), tracks_in_playlist=rows)
 
@@ -113,7 +125,9 @@ def test_colliding_fingerprints_never_merge_different_playlists(spark, tmp_path,
     monkeypatch.setattr(copies, "FINGERPRINT", "min(0)")
     rows = entries_of(dict(enumerate(["ab", "ac", "ba", "ca", "cd", "acc"])))
     root = write_tables(tmp_path, tracks_in_playlist=rows)
-    assert len(assert_matches_sql(quality.copied_playlists(spark, root), root, quality_sql.COPIES)) == 5
+    assert len(
+        assert_matches_sql(quality.copied_playlists(spark, root), root, quality_sql.COPIES)
+    ) == 5
 
 
 @pytest.mark.parametrize("threshold", [0.02, 0.3, 0.5, 0.8, 0.95, 1.0])

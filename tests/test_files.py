@@ -20,7 +20,11 @@ from tests.support import assert_rows, frame, lines_in
 
 RAIN = playlist(
     10,
-    [entry("t2", track_name="One, Two"), entry("t2", track_name="One, Two"), entry("t1", "solo", track_name="Z")],
+    [
+        entry("t2", track_name="One, Two"),
+        entry("t2", track_name="One, Two"),
+        entry("t1", "solo", track_name="Z"),
+    ],
     name="Rain, again",
 )
 
@@ -35,7 +39,9 @@ def write_files(root, contents):
 @pytest.fixture
 def slice_folder(tmp_path):
     pretty = json.dumps({"info": {}, "playlists": [RAIN, playlist(2, [])]}, indent=2)
-    return write_files(tmp_path / "new slices", {"a 1+%.json": pretty, "late/cut.json": pretty[:50]})
+    return write_files(
+        tmp_path / "new slices", {"a 1+%.json": pretty, "late/cut.json": pretty[:50]}
+    )
 
 
 @pytest.fixture
@@ -52,7 +58,9 @@ def csv_folder(tmp_path):
 def test_splitting_agrees_with_counting_the_quotes_after_each_comma(spark):
     def split(line):
         cuts = [at for at, mark in enumerate(line) if mark == "," and line[at:].count('"') % 2 == 0]
-        fields = [line[after + 1 : before] for after, before in zip([-1, *cuts], [*cuts, len(line)])]
+        fields = [
+            line[after + 1 : before] for after, before in zip([-1, *cuts], [*cuts, len(line)])
+        ]
         while len(fields) > 1 and not fields[-1]:
             fields.pop()
         return fields
@@ -70,8 +78,14 @@ def test_csv_tables_read_back_exactly(spark, output, header):
     marks = ',"\\ \t\r\n#a\0\N{BYTE ORDER MARK}'
     texts = [None, *NAMES, "x" * 100_000]
     texts += ["".join(draw.choices(marks, k=draw.randrange(1, 6))) for _ in range(2000)]
-    rows = [("\N{BYTE ORDER MARK}uri", "name"), ("uri", "name"), *((text or "uri", text) for text in texts)]
-    write_csv_table(frame(spark, "artists", rows).coalesce(1), str(output), "artists", header=header)
+    rows = [
+        ("\N{BYTE ORDER MARK}uri", "name"),
+        ("uri", "name"),
+        *((text or "uri", text) for text in texts),
+    ]
+    write_csv_table(
+        frame(spark, "artists", rows).coalesce(1), str(output), "artists", header=header
+    )
     # Without a header before it, the first row's first character is the file's byte order mark.
     first = rows[0] if header else ("uri", "name")
     assert_rows(read_csv_table(spark, str(output), "artists"), [first, *rows[1:]])
@@ -96,7 +110,9 @@ def test_abort_writes_nothing(spark, slice_folder, output, job):
     assert not output.exists()
 
 
-def test_lenient_normalisation_merges_batches_and_never_overwrites(spark, slice_folder, tmp_path, output):
+def test_lenient_normalisation_merges_batches_and_never_overwrites(
+    spark, slice_folder, tmp_path, output
+):
     earlier = write_files(tmp_path / "earlier", {"b.json": slice_body(RAIN, playlist(3, []))})
     ingest.append_slices(spark, earlier, output / "appended")
     ingest.normalize_slices_lenient(spark, slice_folder, output)
@@ -121,7 +137,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
     lines = [f"a{number},name" for number in range(1, 1001)]
     root = write_files(tmp_path, {"artists/a.csv": "\n".join(lines), "artists/b.csv": "b,name"})
     expected = [("artists/a.csv", number, "artists", line) for number, line in enumerate(lines, 1)]
-    assert_rows(read_table(spark, root, "csv_lines"), [*expected, ("artists/b.csv", 1, "artists", "b,name")])
+    assert_rows(
+        read_table(spark, root, "csv_lines"), [*expected, ("artists/b.csv", 1, "artists", "b,name")]
+    )
 
 
 def test_plain_compressed_rolling_and_empty_event_logs(spark, tmp_path, output, caplog):
@@ -144,7 +162,10 @@ def test_plain_compressed_rolling_and_empty_event_logs(spark, tmp_path, output,
 def test_numbered_jobs_from_the_command_line(spark, csv_folder, output):
     for number in "1234":
         cli.main([number, csv_folder, str(output), "--target", "t1"])
-    written = {number: sorted(lines_in(output / folder)) for number, folder in csv_files.JOB_FOLDERS.items()}
+    written = {
+        number: sorted(lines_in(output / folder))
+        for number, folder in csv_files.JOB_FOLDERS.items()
+    }
     assert written == {
         1: ["2.5"],
         2: ['t1,One,t2,"""Two, too""",2', "t1,One,t2,Two,2", "t1,One,t2,Two,2"],
@@ -154,7 +175,9 @@ def test_numbered_jobs_from_the_command_line(spark, csv_folder, output):
 
 
 def test_the_command_line_stores_a_result_that_the_job_only_returns(spark, csv_folder, output):
-    cli.main(["target_playlists", csv_folder, str(output), "--target", "t1", "--result-format", "csv"])
+    cli.main(
+        ["target_playlists", csv_folder, str(output), "--target", "t1", "--result-format", "csv"]
+    )
     assert lines_in(output / "target_playlists") == ["1,2,0,3"]
 
 
@@ -165,9 +188,10 @@ def test_usage_is_printed_without_arguments(arguments, capsys):
     assert "usage: mixlens" in "".join(capsys.readouterr())
 
 
-def test_output_may_not_replace_the_input(spark, csv_folder):
-    with pytest.raises(ValueError, match="must differ"):
-        csv_files.export_sorted_by_name(spark, csv_folder, f"file://{csv_folder}/")
+@pytest.mark.parametrize("suffix", ["/", "/inner", "/.."])
+def test_output_may_not_overlap_the_input(spark, csv_folder, suffix):
+    with pytest.raises(ValueError, match="must be separate"):
+        csv_files.export_sorted_by_name(spark, csv_folder, f"file://{csv_folder}{suffix}")
 
 
 def test_results_as_text(spark, csv_folder, output):

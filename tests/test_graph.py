@@ -26,7 +26,11 @@ def test_components_of_shuffled_chains_and_a_star(spark, monkeypatch, last_step_
     items = spark.createDataFrame(pa.table({"item": nodes}))
     assert_rows(
         graph.connected_components(items, pairs(spark, both_ways(links))),
-        [(node, min(part), len(part)) for part in (chain, short_chain, star, alone) for node in part],
+        [
+            (node, min(part), len(part))
+            for part in (chain, short_chain, star, alone)
+            for node in part
+        ],
     )
 
 

@@ -10,7 +10,9 @@ from mixlens.jobs import graphs, predictions
 from tests.support import assert_rows, entries_of, write_tables
 
 GENRES = ["folk", "jazz", "metal", "soul"]
-TRACKS = [f"{genre}/{artist}/{song}" for genre in GENRES for artist in range(24) for song in range(2)]
+TRACKS = [
+    f"{genre}/{artist}/{song}" for genre in GENRES for artist in range(24) for song in range(2)
+]
 
 
 def genre_of(uri):
@@ -24,7 +26,12 @@ def planted_playlists():
         liked = [track for track in TRACKS if genre_of(track) == GENRES[pid % len(GENRES)]]
         stray = [draw.choice(TRACKS)] if draw.random() < 0.2 else []
         lists[pid] = ["hit"] * draw.randrange(2) + stray + draw.sample(liked, draw.randint(5, 20))
-    odd = {-1: [None], -2: ["alone"], -3: [TRACKS[0], TRACKS[-1]], -4: [TRACKS[0], None, TRACKS[-1]] * 3}
+    odd = {
+        -1: [None],
+        -2: ["alone"],
+        -3: [TRACKS[0], TRACKS[-1]],
+        -4: [TRACKS[0], None, TRACKS[-1]] * 3,
+    }
     return lists | odd
 
 
@@ -45,8 +52,16 @@ def headers(held_out_followers=None):
 
 
 def write_collection(folder, **changes):
-    catalog = [(track, "", 200_000, track.rsplit("/", 1)[0], None, None) for track in [*TRACKS, "hit", "alone"]]
-    return write_tables(folder, tracks_in_playlist=entries_of(PLAYLISTS), tracks=catalog, playlists=headers(**changes))
+    catalog = [
+        (track, "", 200_000, track.rsplit("/", 1)[0], None, None)
+        for track in [*TRACKS, "hit", "alone"]
+    ]
+    return write_tables(
+        folder,
+        tracks_in_playlist=entries_of(PLAYLISTS),
+        tracks=catalog,
+        playlists=headers(**changes),
+    )
 
 
 @pytest.fixture(scope="module")
@@ -67,10 +82,16 @@ def test_recommendations_find_more_hidden_tracks_than_popularity(spark, root):
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
         assert len({row.track_uri for row in rows} - set(training[pid])) == 10
 
-    chart = [track for track, _ in Counter(sum(training.values(), [])).most_common()]
-    by_chart = sum(hidden[pid] in [t for t in chart if t not in training[pid]][:10] for pid in hidden)
+    chart = [track for track, _ in Counter(sorted(sum(training.values(), []))).most_common()]
+    by_chart = sum(
+        hidden[pid] in [t for t in chart if t not in training[pid]][:10] for pid in hidden
+    )
     by_model = sum(hidden[pid] in [row.track_uri for row in recommended[pid]] for pid in hidden)
     assert by_model > 2 * by_chart
+    assert_rows(
+        predictions.recommendation_quality(spark, root).select("model", "tested", "hits"),
+        [("learned", len(hidden), by_model), ("popularity", len(hidden), by_chart)],
+    )
 
 
 def test_a_hidden_track_is_unknown_to_the_model(spark, tmp_path):
@@ -82,7 +103,9 @@ def test_a_hidden_track_is_unknown_to_the_model(spark, tmp_path):
 def test_vectors_of_one_genre_lie_together(spark, root):
     rows = predictions.learned_track_vectors(spark, root).collect()
     held = Counter(track for tracks in PLAYLISTS.values() for track in set(tracks))
-    assert {row.track_uri: row.playlists for row in rows} == {t: n for t, n in held.items() if n >= 5}
+    assert {row.track_uri: row.playlists for row in rows} == {
+        t: n for t, n in held.items() if n >= 5
+    }
     vectors = np.array([row.vector for row in rows])
     assert vectors.shape[1] == 32
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-3)
@@ -129,4 +152,6 @@ def test_followers_are_predicted_without_seeing_held_out_labels(spark, root, tmp
 
     relabelled = write_collection(tmp_path, held_out_followers=100)
     again = predictions.predict_followed_playlists(spark, relabelled).select("pid", "probability")
-    assert dict(again.collect()) == pytest.approx({row.pid: row.probability for row in rows}, abs=2e-6)
+    assert dict(again.collect()) == pytest.approx(
+        {row.pid: row.probability for row in rows}, abs=2e-6
+    )

@@ -33,7 +33,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings, capsy
             "spark.sql.shuffle.partitions": "50",
         }
     )
-    facts = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load")
+    facts = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load"
+    )
     dimension = spark.range(90_000).groupBy((F.col("id") % 90_000).alias("key")).count()
     joined = joins.lookup(facts, dimension, "key").groupBy("key").agg(F.max("load"), F.sum("count"))
     assert len(joined.collect()) == 60_001
@@ -66,7 +68,9 @@ def test_the_winner_is_chosen_without_a_full_sort(spark, odd_root, capsys):
 def test_numbering_spreads_equal_rows_over_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     values = spark.range(0, 3000, 1, 8).selectExpr("if(id % 2 = 0, 1500, id) AS value")
-    placed = ranking.numbered(values, ["value"], "place").select("*", F.spark_partition_id()).collect()
+    placed = (
+        ranking.numbered(values, ["value"], "place").select("*", F.spark_partition_id()).collect()
+    )
     assert [place for _, place, _ in placed] == list(range(1, 3001))
     assert [value for value, _, _ in placed] == sorted(row.value for row in values.collect())
     assert len({partition for value, _, partition in placed if value == 1500}) > 2

@@ -10,8 +10,15 @@ from mixlens.operators.similarity import shared_playlists
 from mixlens.sources import files, store
 from mixlens.sources.slice_store import SliceStore
 from mixlens.streaming import arrivals
-from tests.odd_rows import day, entry, playlist, slice_body
-from tests.support import add_part, assert_matches_sql, assert_rows, entries_of, lines_in, write_tables
+from tests.odd_rows import TARGET, day, entry, playlist, slice_body
+from tests.support import (
+    add_part,
+    assert_matches_sql,
+    assert_rows,
+    entries_of,
+    lines_in,
+    write_tables,
+)
 from tests.test_exact_results import STATEMENTS
 
 STREAMED_TABLE = {
@@ -37,16 +44,22 @@ def stopped_at(marker, once_written=False):
         if marker in path:
             raise InterruptedError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         patch.setattr(files, "write_marker", stopping)
         yield
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_shuffled_batches_with_stops_give_the_batch_result(spark, odd_tables, tmp_path, output, monkeypatch, job):
+def test_shuffled_batches_with_stops_give_the_batch_result(
+    spark, odd_tables, tmp_path, output, monkeypatch, job
+):
     monkeypatch.setattr(store, "COMPACT_EVERY", 2)
     streamed = STREAMED_TABLE[job.__name__]
-    root = write_tables(tmp_path / "input", **{name: rows for name, rows in odd_tables.items() if name != streamed})
+    root = write_tables(
+        tmp_path / "input", **{name: rows for name, rows in odd_tables.items() if name != streamed}
+    )
     rows = random.Random(2).sample(odd_tables[streamed], len(odd_tables[streamed]))
     for part in range(3):
         add_part(root, streamed, rows[part::4])
@@ -66,7 +79,9 @@ def test_raw_slices_are_streamed_and_bad_ones_quarantined(spark, tmp_path, outpu
     (landing / "bad.json").write_text("{")
     assert_rows(arrivals.stream_slice_ingest(spark, landing, output), [])
     (landing / "good.txt").write_text(slice_body(playlist(1, [entry("t", "a")])))
-    assert_rows(arrivals.stream_slice_ingest(spark, landing, output), [("good.txt", 1, 0, "t", "a")])
+    assert_rows(
+        arrivals.stream_slice_ingest(spark, landing, output), [("good.txt", 1, 0, "t", "a")]
+    )
     assert_rows(SliceStore(spark, output).appended("quarantine"), [("bad.json", "malformed", "{")])
 
 
@@ -76,10 +91,14 @@ def test_a_stopped_load_is_completed_and_later_files_follow(spark, odd_tables, t
         ingest.resume_slice_ingest(spark, root, output)
     assert SliceStore(spark, output).commits == [1]
     ingest.resume_slice_ingest(spark, root, output)
-    loaded = assert_matches_sql(ingest.resume_slice_ingest(spark, root, output), root, ingest_sql.LOAD_RECORD)
+    loaded = assert_matches_sql(
+        ingest.resume_slice_ingest(spark, root, output), root, ingest_sql.LOAD_RECORD
+    )
 
     add_part(root, "slice_files", [("straggler", day(1), slice_body(playlist(1, [entry("t")])))])
-    assert_rows(ingest.resume_slice_ingest(spark, root, output), [*loaded, ("straggler", 3, True, 1, 1)])
+    assert_rows(
+        ingest.resume_slice_ingest(spark, root, output), [*loaded, ("straggler", 3, True, 1, 1)]
+    )
 
 
 def test_the_chain_skips_its_finished_stages(spark, odd_root, output):
@@ -90,7 +109,8 @@ def test_the_chain_skips_its_finished_stages(spark, odd_root, output):
     ((_, average, winner, _),) = assert_matches_sql(result, odd_root, ingest_sql.RESULTS_OF_SLICES)
     assert all(path.exists() for path in finished)
     assert [float(line) for line in lines_in(output / "average")] == [pytest.approx(average)]
-    assert winner in lines_in(output / "most_similar")[0]
+    assert winner in lines_in(*(output / "most_similar").iterdir())[0]
+    assert ingest.slices_to_results(spark, odd_root, output, "odd:a").first().track2 == TARGET
 
 
 def test_applying_a_feed_again_changes_nothing(spark, odd_root, output):
@@ -108,10 +128,14 @@ def test_applying_a_feed_again_changes_nothing(spark, odd_root, output):
 
 def test_pair_counts_follow_a_series_of_feeds(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr(store, "COMPACT_EVERY", 3)
-    root = write_tables(tmp_path / "input", tracks_in_playlist=entries_of({1: "abc", 2: "ab"}), playlists=[])
+    root = write_tables(
+        tmp_path / "input", tracks_in_playlist=entries_of({1: "abc", 2: "ab"}), playlists=[]
+    )
 
     def deliver(update_id, pid, tracks):
-        add_part(root, "playlist_updates", [(update_id, pid, "", 0, day(1), list(map(entry, tracks)))])
+        add_part(
+            root, "playlist_updates", [(update_id, pid, "", 0, day(1), list(map(entry, tracks)))]
+        )
 
     deliver(1, 1, "bcd")
     with stopped_at("_commits/1"):
@@ -122,10 +146,14 @@ def test_pair_counts_follow_a_series_of_feeds(spark, tmp_path, output, monkeypat
     )
     assert_rows(updates.refresh_pair_counts(spark, root, output), [])
     deliver(2, 2, "ac")
-    assert_rows(updates.refresh_pair_counts(spark, root, output), [("a", "b", 1, 0), ("a", "c", 0, 1)])
+    assert_rows(
+        updates.refresh_pair_counts(spark, root, output), [("a", "b", 1, 0), ("a", "c", 0, 1)]
+    )
 
     recounted = shared_playlists(updates.upsert_playlists(spark, root))
-    assert_rows(spark.read.parquet(str(output / "cooccurrence/pair_counts/commit=3")), recounted.collect())
+    assert_rows(
+        spark.read.parquet(str(output / "cooccurrence/pair_counts/commit=3")), recounted.collect()
+    )
 
 
 def test_readers_see_all_tables_of_a_commit_or_none(spark, output):

@@ -37,7 +37,9 @@ def tracks(spark):
         ("lookup", [("a1", "Renamed")], 23 / 9),
     ],
 )
-def test_only_the_join_average_feels_a_repeated_key(spark, entries, tracks, way, more_artists, expected):
+def test_only_the_join_average_feels_a_repeated_key(
+    spark, entries, tracks, way, more_artists, expected
+):
     credits = averages.CREDITS[way](tracks, frame(spark, "artists", ARTISTS + more_artists))
     assert_rows(averages.average_tracks_per_artist(entries, credits), [(expected,)])
 
@@ -83,7 +85,14 @@ def test_best_partner_of_every_track(entries):
 
 
 def test_run_totals(spark):
-    lines = [start(0, 1000), start(1, 1200), task(0, 1, written=1572864), event("TaskEnd"), end(0, 1750), "{"]
+    lines = [
+        start(0, 1000),
+        start(1, 1200),
+        task(0, 1, written=1572864),
+        event("TaskEnd"),
+        end(0, 1750),
+        "{",
+    ]
     rows = [("busy", number, line) for number, line in enumerate(lines, 1)]
     logged = run_logs.events(frame(spark, "run_log_lines", [*rows, ("idle", 1, event("LogStart"))]))
     totals = run_logs.run_totals(run_logs.job_totals(logged))
