@@ -3,10 +3,11 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 from typing import get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mixlens.jobs import (
     averages,
@@ -19,6 +20,7 @@ from mixlens.jobs import (
     runs,
     similarity,
     updates,
+    variants,
 )
 from mixlens.operators.target import DEFAULT_TARGET
 from mixlens.session import session_builder
@@ -26,16 +28,29 @@ from mixlens.sources.files import child
 from mixlens.sources.results import RESULT_FORMATS, resolve_output, write_result
 from mixlens.streaming import arrivals, feeds
 
-_BATCH = (
-    ingest, csv_files, averages, similarity, runs, updates, quality, playlists, graphs, predictions
+log = logging.getLogger(__name__)
+
+JOB_MODULES = (
+    ingest,
+    csv_files,
+    averages,
+    similarity,
+    variants,
+    runs,
+    updates,
+    quality,
+    playlists,
+    graphs,
+    predictions,
+    arrivals,
+    feeds,
 )
-_STREAMING = (arrivals, feeds)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that needs nothing but a session and an input root, by name."""
     found = {}
-    for module in (*_BATCH, *_STREAMING):
+    for module in JOB_MODULES:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [each.name for each in parameters if each.default is each.empty]
@@ -45,6 +60,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """Offer each of the job's optional parameters as a flag."""
     parameters = inspect.signature(job).parameters
     for name, parameter in parameters.items():
         if name in ("spark", "input_root", "output_root"):
@@ -62,38 +78,50 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="mixlens", description="Playlist analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
 
     def add_command(name: str, description: str) -> argparse.ArgumentParser:
         command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("input_root", help="folder or object-store URI to read")
         command.add_argument("output_root", help="a different folder or URI to write to")
         return command
 
-    for number, folder in csv_files.JOB_FOLDERS.items():
-        command = add_command(str(number), f"Compute {folder} from raw CSV files.")
+    for number, (analysis, variant) in variants.NUMBERED_JOBS.items():
+        command = add_command(str(number), f"Compute {analysis} by {variant} from raw CSV files.")
         command.add_argument("--target", default=DEFAULT_TARGET)
     for name, job in jobs().items():
         _add_options(add_command(name, inspect.getdoc(job).replace("``", "")), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. If it writes nothing itself, its result goes to a folder of its name."""
-    options = vars(build_parser().parse_args(arguments))
-    name, input_root, output_root = map(options.pop, ("job", "input_root", "output_root"))
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = session_builder(f"mixlens {name}").getOrCreate()
+def run_job(spark: SparkSession, name: str, input_root: str, output_root: str, **options) -> None:
+    """Run a job by name or number. A result that it only returns goes to a folder of its name."""
     if name.isdigit():
-        csv_files.run_numbered_jobs(spark, input_root, output_root, [int(name)], **options)
+        variants.run_numbered_jobs(spark, input_root, output_root, [int(name)], **options)
         return
     job = jobs()[name]
     if "output_root" in inspect.signature(job).parameters:
         job(spark, input_root, output_root, **options)
     else:
         folder = child(resolve_output(spark, input_root, output_root), name)
-        result_format = options.pop("result_format")
+        result_format = options.pop("result_format", "parquet")
         write_result(job(spark, input_root, **options), folder, result_format)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and log how long it took."""
+    options = vars(build_parser().parse_args(arguments))
+    name = options.pop("job")
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = session_builder(f"mixlens {name}").getOrCreate()
+    started = time.perf_counter()
+    run_job(spark, name, **options)
+    log.info("Job %s took %.1f seconds", name, time.perf_counter() - started)

@@ -1,4 +1,4 @@
-"""The two NumPy steps that run inside tasks, on Arrow batches whose size Spark has bounded."""
+"""The NumPy code that runs inside tasks, on Arrow batches whose size Spark has bounded."""
 
 import sys
 

@@ -1,100 +1,113 @@
-"""The in-task step of ``plans.stripes``: add up the stripes of each item, a batch at a time."""
+"""The in-task step of ``plans.stripes``: add up the stripes of each item, a batch at a time.
 
+Batches arrive sorted by item. ``cell_type`` is the NumPy record type of one cell.
+"""
+
+import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
 
-# The columns whose product is a cell's weight under each counting. An absent one counts as 1.
-_FACTORS = {
-    "pairs": ("copies", "repeats", "partner_repeats"),
-    "occurrences": ("copies", "partner_repeats"),
-    "playlists": ("copies",),
-}
+# An item's partners are returned in lists of at most this length.
+LIST_LENGTH = 4096
 
 
-def _starts(*keys: np.ndarray) -> np.ndarray:
-    """Marks the first of each stretch of equal keys."""
+def _is_first(*keys: np.ndarray) -> np.ndarray:
+    """Mark the first element of each stretch of equal keys."""
     first = np.ones(len(keys[0]), dtype=bool)
     first[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
     return first
 
 
+def _counted_up(lengths: np.ndarray) -> np.ndarray:
+    """Count from 0 up to each length in turn: [2, 3] gives [0, 1, 0, 1, 2]."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort non-negative keys, and tell where each came from.
+
+    Sorting is three times as fast as argsort, so keys that have spare bits carry their own place.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return keys[order], order
+    tagged = np.sort(keys << bits | np.arange(len(keys)))
+    return tagged >> bits, tagged & ((1 << bits) - 1)
+
+
 def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Batches:
     """Re-cut sorted batches so that each holds all stripes of the (item, shard) in it."""
     pending = []
-    for batch in batches:
-        starts = np.flatnonzero(_starts(batch["item"].to_numpy(), batch["shard"].to_numpy()))
-        if len(starts) == 0:
-            continue
+    for batch in filter(len, batches):
+        last = np.flatnonzero(_is_first(batch["item"].to_numpy(), batch["shard"].to_numpy()))[-1]
         continues = pending and all(
             pending[-1][key][-1] == batch[key][-1] for key in ("item", "shard")
         )
-        if not continues and (pending or starts[-1]):
-            yield pa.concat_batches([*pending, batch[: starts[-1]]])
+        if not continues and (pending or last):
+            yield pa.concat_batches([*pending, batch[:last]])
             pending = []
-        pending.append(batch[starts[-1] :])
+        pending.append(batch[last:])
     if pending:
         yield pa.concat_batches(pending)
 
 
-def _term(counting: str, own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """What a playlist that holds the item ``own`` times and the partner ``other`` times adds."""
-    own = own if counting == "pairs" else np.minimum(own, 1)
-    other = np.minimum(other, 1) if counting == "playlists" else other
-    return own.astype(np.int64) * other
-
-
 class _Pairs:
-    """The distinct (item, partner) of a batch in ascending order. A cell is one array element."""
+    """The distinct (item, partner) of a batch, in ascending order."""
 
-    def __init__(self, batch: pa.RecordBatch):
+    def __init__(self, batch: pa.RecordBatch, cell_type: np.dtype):
         self.batch = batch
-        self.lengths = batch["partner"].value_lengths().to_numpy()
-        new_item = _starts(batch["item"].to_numpy())
-        self.first_rows = np.flatnonzero(new_item)
-
-        # Partners are renumbered densely, in order, so that an item and a partner fit one key.
-        encoded = batch["partner"].flatten().dictionary_encode()
-        self.partners, renumbered = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        self.cell_codes = renumbered[encoded.indices.to_numpy()]
-        self.cell_keys = np.repeat((np.cumsum(new_item) - 1) << 32, self.lengths) | self.cell_codes
-
-        ordered = np.sort(self.cell_keys)
-        offsets = np.flatnonzero(_starts(ordered))
-        self.keys, self.cell_counts = ordered[offsets], np.diff(offsets, append=len(ordered))
-        self.group, self.code = self.keys >> 32, self.keys & 0xFFFFFFFF
-        self.item, self.partner = self.of_item("item"), self.partners[self.code]
-
-    def _cells(self, name: str) -> np.ndarray:
-        column = self.batch[name]
-        if name.startswith("partner"):
-            return column.flatten().to_numpy()
-        return np.repeat(column.to_numpy(), self.lengths)
-
-    def of_item(self, trait: str) -> np.ndarray:
-        return self.batch[trait].to_numpy()[self.first_rows][self.group]
-
-    def of_partner(self, trait: str) -> np.ndarray:
-        by_code = np.empty(len(self.partners), dtype=np.int64)
-        by_code[self.cell_codes] = self._cells(f"partner_{trait}")
-        return by_code[self.code]
+        blobs = batch["cells"].cast(pa.large_binary())
+        bounds = np.frombuffer(blobs.buffers()[1], np.int64, len(blobs) + 1, 8 * blobs.offset)
+        self.cells = np.frombuffer(blobs.buffers()[2][bounds[0] : bounds[-1]], cell_type)
+        self.stripe_lengths = np.diff(bounds) // cell_type.itemsize
+
+        # One key per cell: the item's place in the batch, followed by the partner.
+        new_item = _is_first(batch["item"].to_numpy())
+        partners = self.cells["partner"].astype(np.int64)
+        bits = int(partners.max()).bit_length()
+        owners = np.repeat((np.cumsum(new_item) - 1) << bits, self.stripe_lengths)
+        keys, self.cell_order = _sort_with_order(owners | partners)
+
+        self.first_stripes = np.flatnonzero(new_item)
+        self.first_cells = np.flatnonzero(_is_first(keys))
+        keys = keys[self.first_cells]
+        self.group, self.partner = keys >> bits, keys & ((1 << bits) - 1)
+        self.item = self.of_item("item")
+
+    def per_item(self, name: str) -> np.ndarray:
+        return self.batch[name].to_numpy()[self.first_stripes].astype(np.int64)
+
+    def of_item(self, name: str) -> np.ndarray:
+        return self.per_item(name)[self.group]
+
+    def of_partner(self, name: str) -> np.ndarray:
+        return self.cells[name].astype(np.int64)[self.cell_order[self.first_cells]]
 
     def total(self, counting: str) -> np.ndarray:
-        """Most cells weigh 1, so the total is their number plus the excess of the others."""
-        names, total = self.batch.schema.names, self.cell_counts.copy()
-        factors = [self._cells(name) for name in _FACTORS[counting] if name in names]
+        """Each pair's score: the sum of its cells' weights, plus what the giant playlists add."""
+        columns = self.batch.schema.names
+        of_stripe = ["copies", "repeats"] if counting == "pairs" else ["copies"]
+        factors = [
+            np.repeat(self.batch[name].to_numpy().astype(np.int64), self.stripe_lengths)
+            for name in of_stripe
+            if name in columns
+        ]
+        if counting != "playlists":
+            factors.append(self.cells["repeats"].astype(np.int64))
         if factors:
-            weights = reduce(partial(np.multiply, dtype=np.int64), factors)
-            uneven = np.flatnonzero(weights != 1)
-            np.add.at(
-                total, np.searchsorted(self.keys, self.cell_keys[uneven]), weights[uneven] - 1
-            )
-        for giant in (name for name in names if name.startswith("giant")):
-            total += _term(counting, self.of_item(giant), self.of_partner(giant))
+            total = np.add.reduceat(math.prod(factors)[self.cell_order], self.first_cells)
+        else:
+            total = np.diff(self.first_cells, append=len(self.cells))
+
+        for giant in (name for name in columns if name.startswith("giant")):
+            own, other = self.of_item(giant), self.of_partner(giant)
+            own = own if counting == "pairs" else np.minimum(own, 1)
+            total += own * (np.minimum(other, 1) if counting == "playlists" else other)
         return total
 
     def jaccard(self, shared: np.ndarray) -> np.ndarray:
@@ -103,48 +116,69 @@ class _Pairs:
 
 def all_totals(
     batches: Batches,
+    cell_type: np.dtype,
     countings: Sequence[str],
-    min_count: int | None,
-    min_jaccard: float,
-    once: bool,
+    min_count: int | None = None,
+    min_jaccard: float = 0.0,
+    once: bool = False,
 ) -> Batches:
-    """item, partner and each counting, for the pairs that pass the floors on the first counting."""
-    for pairs in map(_Pairs, _whole_shards(batches)):
+    """Each item's partners and scores as lists, as far as the first counting passes the floors."""
+    for batch in _whole_shards(batches):
+        pairs = _Pairs(batch, cell_type)
         totals = [pairs.total(counting) for counting in countings]
         keep = pairs.item < pairs.partner if once else pairs.item != pairs.partner
         keep &= totals[0] != 0 if min_count is None else totals[0] >= min_count
         if min_jaccard:
             keep &= pairs.jaccard(totals[0]) >= min_jaccard
-        columns = [column[keep] for column in (pairs.item, pairs.partner, *totals)]
-        yield pa.record_batch(columns, names=["item", "partner", *countings])
 
+        items = pairs.item[keep]
+        opens_list = _is_first(items)
+        opens_list[::LIST_LENGTH] = True
+        bounds = np.append(np.flatnonzero(opens_list), len(items)).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(bounds, each[keep]) for each in (pairs.partner, *totals)]
+        yield pa.record_batch([items[opens_list], *lists], names=["item", "partner", *countings])
+
+
+def _leaders(
+    group: np.ndarray, merit: np.ndarray, depth: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places and ranks of each group's ``depth`` greatest merits. The earlier wins a tie.
+
+    Only a few contenders are sorted: cut a group into ``depth`` segments, and no leader can be
+    below the weakest of the segments' maxima.
+    """
+    starts = np.searchsorted(group, np.arange(len(depth)))
+    sizes = np.diff(starts, append=len(group))
+    depth = np.minimum(depth, sizes)
+    steps = _counted_up(depth)
+
+    segments = np.repeat(starts, depth) + steps * np.repeat(sizes // depth, depth)
+    weakest = np.minimum.reduceat(np.maximum.reduceat(merit, segments), np.cumsum(depth) - depth)
+    floor = np.repeat(weakest, sizes)
+    contending = merit > floor
+    level = np.flatnonzero(merit == floor)
+    first_level = np.repeat(np.searchsorted(level, starts), depth) + steps
+    contending[level.take(first_level, mode="clip")] = True
 
-def _ranks(groups: np.ndarray) -> np.ndarray:
-    """Each element's place from 1 within its stretch of equal groups."""
-    places = np.arange(len(groups))
-    return places - np.maximum.accumulate(places * _starts(groups)) + 1
+    contenders = np.flatnonzero(contending)
+    ranked = contenders[np.lexsort((-merit[contenders], group[contenders]))]
+    return ranked[np.repeat(np.searchsorted(contenders, starts), depth) + steps], steps + 1
 
 
 def best_totals(
-    batches: Batches, measures: Sequence[str], min_count: int, skip_self: bool
+    batches: Batches, cell_type: np.dtype, measures: Sequence[str], min_count: int, skip_self: bool
 ) -> Batches:
     """Each item's ``depth`` best partners under each measure, ties to the smallest partner."""
-    for pairs in map(_Pairs, _whole_shards(batches)):
-        depth = pairs.of_item("depth")
+    for batch in _whole_shards(batches):
+        pairs = _Pairs(batch, cell_type)
+        depth = pairs.per_item("depth")
         allowed = pairs.item != pairs.partner if skip_self else True
         for measure in measures:
             count = pairs.total("playlists" if measure == "jaccard" else measure)
             merit = pairs.jaccard(count) if measure == "jaccard" else count
             eligible = allowed & (count >= min_count)
-            # Most pairs met once. They are in tie order already, so only the first few can win.
-            once = np.flatnonzero(eligible & (merit == 1))
-            eligible[once] = _ranks(pairs.group[once]) <= depth[once]
-
-            chosen = np.flatnonzero(eligible)
-            chosen = chosen[np.lexsort((-merit[chosen], pairs.group[chosen]))]
-            rank = _ranks(pairs.group[chosen])
-            within = rank <= depth[chosen]
-            chosen = chosen[within]
+            chosen, rank = _leaders(pairs.group, np.where(eligible, merit, -1), depth)
+            chosen, rank = chosen[eligible[chosen]], rank[eligible[chosen]]
             yield pa.record_batch(
                 {
                     "measure": pa.repeat(measure, len(chosen)),
@@ -152,7 +186,7 @@ def best_totals(
                     "partner": pairs.partner[chosen],
                     "count": count[chosen],
                     "score": merit[chosen].astype(np.float64),
-                    "rank": rank[within],
-                    "depth": depth[chosen].astype(np.int64),
+                    "rank": rank,
+                    "depth": depth[pairs.group[chosen]],
                 }
             )

@@ -1,4 +1,9 @@
-"""Jobs that measure how many tracks an artist contributes to a playlist."""
+"""Jobs that measure how many tracks an artist contributes to a playlist.
+
+A playlist's value is its credited entries divided by their distinct artists: 1 for a playlist that
+never returns to an artist, and more for one made of albums. The average is the unweighted mean of
+those values. ``operators.averages`` explains the two variants, by join and by lookup.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +20,8 @@ def _catalog(spark: SparkSession, input_root: str) -> list[DataFrame]:
 def _average(spark: SparkSession, input_root: str, output_root: str | None, way: str) -> DataFrame:
     folder = child(resolve_output(spark, input_root, output_root), "avg_tracks_per_artist", way)
     credits = averages.CREDITS[way](*_catalog(spark, input_root))
-    return publish(
-        averages.average_tracks_per_artist(read_entries(spark, input_root), credits), folder
-    )
+    average = averages.average_tracks_per_artist(read_entries(spark, input_root), credits)
+    return publish(average, folder)
 
 
 def avg_tracks_per_artist_join(
@@ -25,7 +29,8 @@ def avg_tracks_per_artist_join(
 ) -> DataFrame:
     """Average the playlists' tracks per artist, counting every matching catalog row.
 
-    Writes one CSV row to ``avg_tracks_per_artist/join``.
+    Entries with an unknown track or artist drop out. Returns one row, ``result``, which is null if
+    no entry is left, and writes it as CSV to ``avg_tracks_per_artist/join``.
     """
     return _average(spark, input_root, output_root, "join")
 
@@ -35,23 +40,35 @@ def avg_tracks_per_artist_lookup(
 ) -> DataFrame:
     """Average the playlists' tracks per artist, counting each entry at most once.
 
-    Writes one CSV row to ``avg_tracks_per_artist/lookup``.
+    An entry counts for its track's smallest artist, if ``artists`` lists that one, so repeated
+    catalog rows change nothing. Returns one row, ``result``, which is null if no entry counts, and
+    writes it as CSV to ``avg_tracks_per_artist/lookup``.
     """
     return _average(spark, input_root, output_root, "lookup")
 
 
 def playlist_artist_counts(spark: SparkSession, input_root: str) -> DataFrame:
-    """Count each artist's tracks in each playlist, by join and by lookup."""
+    """Count each artist's tracks in each playlist, by join and by lookup.
+
+    Returns pid, artist_uri, join_count and lookup_count. The two counts differ only where the
+    catalog repeats a key, and lookup_count is 0 for an artist who is never a track's first choice.
+    """
     return averages.artist_counts(read_entries(spark, input_root), *_catalog(spark, input_root))
 
 
 def playlist_artist_means(spark: SparkSession, input_root: str) -> DataFrame:
-    """Give each playlist's tracks per artist by join and by lookup, to show where they differ."""
+    """Give each playlist's tracks per artist by join and by lookup, to show where they differ.
+
+    Returns pid, join_mean, lookup_mean (null if the lookup credits no entry) and agree.
+    """
     return averages.artist_means(playlist_artist_counts(spark, input_root))
 
 
 def avg_tracks_per_artist_by_segment(spark: SparkSession, input_root: str) -> DataFrame:
-    """Break the lookup average down by playlist length and followers, with subtotals."""
+    """Break the lookup average down by playlist length and followers, with subtotals.
+
+    Returns length_band, follower_band, playlists and result. A subtotal has ``all`` as its band.
+    """
     entries, playlists = read_tables(spark, input_root, "tracks_in_playlist", "playlists")
     credits = averages.lookup_credits(*_catalog(spark, input_root))
     return averages.average_by_segment(entries, credits, playlists)
@@ -60,16 +77,27 @@ def avg_tracks_per_artist_by_segment(spark: SparkSession, input_root: str) -> Da
 def approx_avg_tracks_per_artist(
     spark: SparkSession, input_root: str, chance: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Estimate the lookup average from a repeatable random sample of whole playlists."""
+    """Estimate the lookup average from a repeatable random sample of whole playlists.
+
+    Each playlist is drawn with ``chance``. Returns one row: the playlists ``sampled``, and the
+    ``estimate``.
+    """
     credits = averages.lookup_credits(*_catalog(spark, input_root))
     return averages.sampled_average(read_entries(spark, input_root), credits, chance, seed)
 
 
 def playlist_track_details(spark: SparkSession, input_root: str) -> DataFrame:
-    """Widen each entry with the details of its track, album and artist."""
+    """Widen each entry with the details of its track, album and artist.
+
+    An entry gives one row per matching track row and artist row, and none if either is unknown.
+    """
     return catalog.entry_details(read_entries(spark, input_root), *_catalog(spark, input_root))
 
 
 def track_artist_lookup(spark: SparkSession, input_root: str) -> DataFrame:
-    """Show the one artist, and the one artist name, that each track is credited to."""
+    """Show the one artist, and the one artist name, that each track is credited to.
+
+    Returns track_uri, artist_uri, the number of ``candidates`` that it was the smallest of,
+    artist_known and artist_name.
+    """
     return catalog.artist_of_each_track(*_catalog(spark, input_root))

@@ -2,7 +2,7 @@
 
 from mixlens.jobs.shared_sql import FOLLOWERS, TRACK_ARTISTS
 
-_MATCHES = f"""{TRACK_ARTISTS},
+MATCHES = f"""{TRACK_ARTISTS},
 joined AS (FROM tracks_in_playlist JOIN tracks USING (track_uri) JOIN artists USING (artist_uri)),
 looked_up AS (
     FROM tracks_in_playlist
@@ -14,12 +14,12 @@ lookup_means AS (
     FROM looked_up GROUP BY pid
 )"""
 
-AVERAGE_BY_JOIN = f"WITH {_MATCHES} SELECT avg(mean) AS result FROM join_means"
+AVERAGE_BY_JOIN = f"WITH {MATCHES} SELECT avg(mean) AS result FROM join_means"
 
-AVERAGE_BY_LOOKUP = f"WITH {_MATCHES} SELECT avg(mean) AS result FROM lookup_means"
+AVERAGE_BY_LOOKUP = f"WITH {MATCHES} SELECT avg(mean) AS result FROM lookup_means"
 
 ARTIST_COUNTS = f"""
-WITH {_MATCHES}
+WITH {MATCHES}
 SELECT pid, artist_uri, join_count, coalesce(once, 0) AS lookup_count
 FROM (SELECT pid, artist_uri, count(*) AS join_count FROM joined GROUP BY ALL)
 LEFT JOIN (SELECT pid, artist_uri, count(*) AS once FROM looked_up GROUP BY ALL)
@@ -27,13 +27,13 @@ LEFT JOIN (SELECT pid, artist_uri, count(*) AS once FROM looked_up GROUP BY ALL)
 """
 
 ARTIST_MEANS = f"""
-WITH {_MATCHES}
+WITH {MATCHES}
 SELECT pid, j.mean AS join_mean, l.mean AS lookup_mean, coalesce(j.mean = l.mean, false) AS agree
 FROM join_means j LEFT JOIN lookup_means l USING (pid)
 """
 
 AVERAGE_BY_SEGMENT = f"""
-WITH {_MATCHES}, {FOLLOWERS},
+WITH {MATCHES}, {FOLLOWERS},
 banded AS (
     SELECT mean,
            CASE WHEN counted < 10 THEN '1-9' WHEN counted < 50 THEN '10-49'
@@ -48,7 +48,7 @@ FROM banded GROUP BY CUBE (length, reach) HAVING count(*) > 0
 """
 
 ENTRY_DETAILS = f"""
-WITH {_MATCHES}
+WITH {MATCHES}
 SELECT pid, track_name, duration_ms, artist_uri, album_uri, album_name, artist_name FROM joined
 """
 

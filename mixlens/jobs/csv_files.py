@@ -1,4 +1,9 @@
-"""Jobs that read, tidy and export the flat tables as CSV."""
+"""Jobs that read, tidy and export the flat tables as CSV.
+
+Raw files are read tolerantly. A line is split at the commas outside quotes, fields are trimmed,
+quote marks stay in the values and extra fields are ignored. A line that is short or has a bad
+integer is dropped, and ``csv_rejected_lines`` says why.
+"""
 
 import logging
 from functools import partial
@@ -6,114 +11,61 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.operators import averages, csv_lines
-from mixlens.operators.exports import export_records
-from mixlens.operators.target import DEFAULT_TARGET, most_similar_track
-from mixlens.plans.joins import tagged_union, union_all
-from mixlens.plans.ranking import first_per_group
+from mixlens.operators import csv_lines, exports
+from mixlens.plans.joins import tagged_union
 from mixlens.plans.staging import concurrently, stage_measured
-from mixlens.schemas import CSV_HEADERS
+from mixlens.schemas import CSV_HEADERS, FLAT_TABLES
 from mixlens.sources.csv_tables import write_csv_table, write_lines_with_header
 from mixlens.sources.files import child
-from mixlens.sources.results import publish, require_absent, resolve_output
-from mixlens.sources.tables import read_table
+from mixlens.sources.results import require_absent, resolve_output
+from mixlens.sources.tables import read_csv_rows, read_table, write_tables
 
 log = logging.getLogger(__name__)
 
-# The folder below the output root that each numbered job writes to.
-JOB_FOLDERS = {
-    1: "avg_tracks_per_artist/join",
-    2: "most_similar_track/pairs",
-    3: "avg_tracks_per_artist/lookup",
-    4: "most_similar_track/occurrences",
-}
-
-
-def _lines(spark: SparkSession, input_root: str) -> DataFrame:
-    return read_table(spark, input_root, "csv_lines")
-
 
 def csv_scan_tracks(spark: SparkSession, input_root: str) -> DataFrame:
     """Read the raw track files as typed rows, without the bad lines."""
-    return csv_lines.scan_table(_lines(spark, input_root), "tracks")
+    return read_csv_rows(spark, input_root, "tracks")
 
 
 def csv_scan_playlists(spark: SparkSession, input_root: str) -> DataFrame:
     """Read the raw playlist files as typed rows, without the bad lines."""
-    return csv_lines.scan_table(_lines(spark, input_root), "playlists")
+    return read_csv_rows(spark, input_root, "playlists")
 
 
 def csv_scan_entries(spark: SparkSession, input_root: str) -> DataFrame:
     """Read the raw playlist-entry files as typed rows, without the bad lines."""
-    return csv_lines.scan_table(_lines(spark, input_root), "tracks_in_playlist")
+    return read_csv_rows(spark, input_root, "tracks_in_playlist")
 
 
 def csv_scan_artists(spark: SparkSession, input_root: str) -> DataFrame:
     """Read the raw artist files as rows. Having no integer field, a header passes as data."""
-    return csv_lines.scan_table(_lines(spark, input_root), "artists")
+    return read_csv_rows(spark, input_root, "artists")
 
 
-def csv_rejected_lines(
+def import_csv_tables(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:
-    """Put the lines that the typed scans drop into ``quarantine``, by table and with the reason."""
-    folder = child(resolve_output(spark, input_root, output_root), "quarantine")
-    rejected = csv_lines.rejected_lines(_lines(spark, input_root))
-    rejected.write.parquet(folder, mode="overwrite", partitionBy="table_name")
-    return spark.read.schema(rejected.schema).parquet(folder).select(*rejected.columns)
-
-
-def run_numbered_jobs(
-    spark: SparkSession,
-    input_root: str,
-    output_root: str | None,
-    jobs: list[int],
-    target: str = DEFAULT_TARGET,
-) -> DataFrame:
-    """Run some of the four ``JOB_FOLDERS`` jobs on raw CSV files; return their rows, by job.
+    """Convert the four CSV tables to Parquet, so that later jobs need not parse them again.
 
-    Job 3 takes a track's artist from its last line, in the order of file names and line numbers.
+    The output root then serves as their input root. Returns the rows of all four, by table_name.
     """
     output = resolve_output(spark, input_root, output_root)
-    lines = _lines(spark, input_root)
-    entries = csv_lines.scan_table(lines, "tracks_in_playlist")
-    tracks = csv_lines.scan_table(lines, "tracks", keep=["file_name", "line_no"])
-    artists = csv_lines.scan_table(lines, "artists")
-
-    def result(job: int) -> DataFrame:
-        if job in (2, 4):
-            return most_similar_track(
-                entries, tracks, target, "pairs" if job == 2 else "occurrences"
-            )
-        if job == 1:
-            return averages.average_tracks_per_artist(
-                entries, averages.join_credits(tracks, artists)
-            )
-        last = first_per_group(tracks, ["track_uri"], [F.desc("file_name"), F.desc("line_no")])
-        return averages.average_tracks_per_artist(entries, averages.lookup_credits(last, artists))
-
-    def run(job: int) -> DataFrame:
-        folder = child(output, JOB_FOLDERS[job])
-        return publish(result(job), folder).select(F.lit(job).alias("job"), "*")
-
-    return union_all(concurrently(spark, [partial(run, job) for job in jobs]))
-
-
-def csv_average_job(
-    spark: SparkSession, input_root: str, output_root: str | None = None
-) -> DataFrame:
-    """Compute the tracks per artist from raw CSV files, by join (job 1) and by lookup (job 3)."""
-    return run_numbered_jobs(spark, input_root, output_root, [1, 3])
+    tables = {name: read_csv_rows(spark, input_root, name) for name in FLAT_TABLES}
+    return exports.stacked(write_tables(spark, output, tables))
 
 
-def csv_similarity_job(
-    spark: SparkSession,
-    input_root: str,
-    output_root: str | None = None,
-    target: str = DEFAULT_TARGET,
+def csv_rejected_lines(
+    spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:
-    """Find the target's best partner in raw CSV files, by pairs (job 2) and occurrences (job 4)."""
-    return run_numbered_jobs(spark, input_root, output_root, [2, 4], target)
+    """Put the lines that the typed scans drop into ``quarantine``, by table and with the reason.
+
+    Returns file_name, line_no, table_name, line and reason: ``short`` or ``bad_integer``.
+    """
+    folder = child(resolve_output(spark, input_root, output_root), "quarantine")
+    rejected = csv_lines.rejected_lines(read_table(spark, input_root, "csv_lines"))
+    rejected.write.parquet(folder, mode="overwrite", partitionBy="table_name")
+    return spark.read.schema(rejected.schema).parquet(folder).select(*rejected.columns)
 
 
 def compact_csv_batches(
@@ -127,8 +79,8 @@ def compact_csv_batches(
     """
     folder = child(resolve_output(spark, input_root, output_root), "compacted")
     require_absent(spark, [folder])
-    kept = csv_lines.without_headers(_lines(spark, input_root)).where(F.col("line") != "")
-    kept = kept.select("table_name", "line")
+    lines = csv_lines.without_headers(read_table(spark, input_root, "csv_lines"))
+    kept = lines.where(F.col("line") != "").select("table_name", "line")
     merged = kept.repartition("table_name") if single_file else kept.hint("rebalance", "table_name")
     merged.write.partitionBy("table_name").text(folder)
     return kept
@@ -139,13 +91,14 @@ def csv_distinct_rows(
 ) -> DataFrame:
     """Rewrite each table as ``<table>.csv`` with a header and no repeated rows, compared as text.
 
-    A large table is written as several parts, each with the header, unless ``single_file``. Logs
-    how many short lines were skipped. Returns each distinct row with its number of copies.
+    Lines are split at every comma and cut to the table's width; short ones are skipped, and their
+    number is logged. A large table is written as several parts, each with the header, unless
+    ``single_file``. Returns table_name, row_text and the number of ``copies`` that were found.
     """
     output = resolve_output(spark, input_root, output_root)
     is_short = F.col("row_text").isNull()
     counted, measured = stage_measured(
-        csv_lines.distinct_text_rows(_lines(spark, input_root)),
+        csv_lines.distinct_text_rows(read_table(spark, input_root, "csv_lines")),
         short=F.sum(F.when(is_short, F.col("copies"))),
     )
     if measured["short"]:
@@ -162,17 +115,15 @@ def csv_distinct_rows(
 
 
 def _export(
-    tables: dict[str, DataFrame], output: str, single_file: bool, header: bool
+    spark: SparkSession, tables: dict[str, DataFrame], output: str, single_file: bool, header: bool
 ) -> DataFrame:
     def export(name: str) -> DataFrame:
-        records = export_records(tables[name], name)
-        in_parts = records.repartition(1).sortWithinPartitions(
-            "record_no"
-        ) if single_file else records
-        write_csv_table(in_parts, output, name, header=header)
+        records = parts = exports.export_records(tables[name], name)
+        if single_file:
+            parts = records.repartition(1).sortWithinPartitions("record_no")
+        write_csv_table(parts, output, name, header=header)
         return records
 
-    spark = next(iter(tables.values())).sparkSession
     exported = concurrently(spark, [partial(export, name) for name in tables])
     return tagged_union(dict(zip(tables, exported)))
 
@@ -186,14 +137,14 @@ def export_sorted_by_pid(
 ) -> DataFrame:
     """Export playlists and entries as CSV, sorted by numeric playlist id.
 
-    A large table is written in parallel, as parts whose names keep the order, unless
-    ``single_file``. Returns the rows by table_name, each with its record_no in the export.
+    Each table replaces a folder of its name. A large one is written in parallel, as parts whose
+    names keep the order, unless ``single_file``. Names are quoted where they have to be. Returns
+    the rows by table_name, each with its record_no in the export.
     """
     output = resolve_output(spark, input_root, output_root)
-    tables = {
-        name: read_table(spark, input_root, name) for name in ("playlists", "tracks_in_playlist")
-    }
-    return _export(tables, output, single_file, header)
+    names = ("playlists", "tracks_in_playlist")
+    tables = {name: read_table(spark, input_root, name) for name in names}
+    return _export(spark, tables, output, single_file, header)
 
 
 def export_sorted_by_name(
@@ -205,10 +156,10 @@ def export_sorted_by_name(
 ) -> DataFrame:
     """Export the distinct tracks and artists as CSV, sorted by name.
 
-    Files and result are laid out as by ``export_sorted_by_pid``.
+    Whole rows are compared, so a URI with two names stays twice. Files and result are laid out as
+    by ``export_sorted_by_pid``.
     """
     output = resolve_output(spark, input_root, output_root)
-    tables = {
-        name: read_table(spark, input_root, name).distinct() for name in ("tracks", "artists")
-    }
-    return _export(tables, output, single_file, header)
+    names = ("tracks", "artists")
+    tables = {name: read_table(spark, input_root, name).distinct() for name in names}
+    return _export(spark, tables, output, single_file, header)

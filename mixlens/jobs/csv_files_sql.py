@@ -1,13 +1,13 @@
 """What the CSV jobs return, in DuckDB SQL."""
 
-from mixlens.jobs.shared_sql import TARGET
+from mixlens.jobs.shared_sql import STACKED_COLUMNS
 
 
 def _integer(field: str, kind: str) -> str:
     return f"if(regexp_full_match({field}, '[+-]?[0-9]+'), try_cast({field} AS {kind}), NULL)"
 
 
-_SCANNED = rf"""pieces AS (
+CSV_ROWS = rf"""pieces AS (
     SELECT file_name, line_no, unnest(parts) AS piece, generate_subscripts(parts, 1) AS place
     FROM (SELECT *, string_split(rtrim(line, ','), ',') AS parts FROM csv_lines)
 ),
@@ -68,51 +68,24 @@ _DATA_LINES = """data_lines AS (
     ))
 )"""
 
-SCANNED_TRACKS = f"WITH {_SCANNED} SELECT * EXCLUDE (file_name, line_no) FROM csv_tracks"
-SCANNED_PLAYLISTS = f"WITH {_SCANNED} FROM csv_playlists"
-SCANNED_ENTRIES = f"WITH {_SCANNED} FROM csv_entries"
-SCANNED_ARTISTS = f"WITH {_SCANNED} FROM csv_artists"
+SCANNED_TRACKS = f"WITH {CSV_ROWS} SELECT * EXCLUDE (file_name, line_no) FROM csv_tracks"
+SCANNED_PLAYLISTS = f"WITH {CSV_ROWS} FROM csv_playlists"
+SCANNED_ENTRIES = f"WITH {CSV_ROWS} FROM csv_entries"
+SCANNED_ARTISTS = f"WITH {CSV_ROWS} FROM csv_artists"
 
-REJECTED_LINES = f"""
-WITH {_SCANNED}
-SELECT file_name, line_no, table_name, line, reason FROM checked WHERE reason IS NOT NULL
-"""
-
-AVERAGES_OF_CSV = f"""
-WITH {_SCANNED},
-last_tracks AS (
-    FROM csv_tracks
-    QUALIFY row_number() OVER (PARTITION BY track_uri ORDER BY file_name DESC, line_no DESC) = 1
-)
-SELECT 1 AS job, avg(mean) AS result FROM (
-    SELECT count(*) / count(DISTINCT artist_uri) AS mean
-    FROM csv_entries JOIN csv_tracks USING (track_uri) JOIN csv_artists USING (artist_uri)
-    GROUP BY pid
-)
-UNION ALL
-SELECT 3, avg(mean) FROM (
-    SELECT count(*) / count(DISTINCT artist_uri) AS mean
-    FROM csv_entries JOIN last_tracks USING (track_uri) SEMI JOIN csv_artists USING (artist_uri)
-    GROUP BY pid
+IMPORTED_TABLES = f"""
+WITH {CSV_ROWS}
+SELECT {STACKED_COLUMNS} FROM (
+    SELECT 'playlists' AS table_name, * FROM csv_playlists
+    UNION ALL BY NAME SELECT 'tracks_in_playlist' AS table_name, * FROM csv_entries
+    UNION ALL BY NAME SELECT 'tracks' AS table_name, * FROM csv_tracks
+    UNION ALL BY NAME SELECT 'artists' AS table_name, * FROM csv_artists
 )
 """
 
-BEST_PARTNERS_OF_CSV = f"""
-WITH {_SCANNED},
-holders AS (SELECT pid, count(*) AS n FROM csv_entries WHERE track_uri = {TARGET} GROUP BY pid),
-points AS (
-    SELECT track_uri, unnest([2, 4]) AS job, unnest([n, 1]) AS point
-    FROM csv_entries JOIN holders USING (pid) WHERE track_uri <> {TARGET}
-),
-winners AS (
-    SELECT job, track_uri, sum(point)::BIGINT AS total FROM points GROUP BY job, track_uri
-    QUALIFY row_number() OVER (PARTITION BY job ORDER BY total DESC, track_uri) = 1
-)
-SELECT job, a.track_uri AS track1, a.track_name AS track1Name,
-       b.track_uri AS track2, b.track_name AS track2Name, total AS count
-FROM winners w
-JOIN csv_tracks b ON b.track_uri = w.track_uri
-JOIN csv_tracks a ON a.track_uri = {TARGET}
+REJECTED_LINES = f"""
+WITH {CSV_ROWS}
+SELECT file_name, line_no, table_name, line, reason FROM checked WHERE reason IS NOT NULL
 """
 
 COMPACTED_LINES = f"WITH {_DATA_LINES} SELECT table_name, line FROM data_lines WHERE line <> ''"

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mixlens.operators import communities, graph, walks
-from mixlens.operators.baskets import Baskets, in_uri_order
-from mixlens.operators.cooccurrence import best_partners, pair_counts
+from mixlens.operators.baskets import Baskets, track_baskets
+from mixlens.operators.cooccurrence import best_partners, shared_counts
 from mixlens.operators.target import DEFAULT_TARGET
 from mixlens.sources.tables import read_entries, read_tables
 
 
 def _baskets(spark: SparkSession, input_root: str) -> Baskets:
-    return in_uri_order(read_entries(spark, input_root))
+    return track_baskets(read_entries(spark, input_root))
 
 
 def track_families(
@@ -19,19 +19,24 @@ def track_families(
     """Group the tracks that are connected by chains of strong co-occurrence.
 
     Two tracks are linked if they share ``min_shared`` playlists, and at least ``min_jaccard`` of
-    those that hold either. A family is named by its smallest URI.
+    those that hold either. Returns every track_uri with its ``family``, which is named by its
+    smallest URI, and the family_size.
     """
     baskets = _baskets(spark, input_root)
-    links = pair_counts(baskets.members, min_shared=min_shared, min_jaccard=min_jaccard)
+    links = shared_counts(baskets, min_shared=min_shared, min_jaccard=min_jaccard)
     families = graph.connected_components(baskets.items, links.select("item", "partner"))
     named = baskets.to_uris(families, item="track_uri", component="family")
     return named.withColumnRenamed("component_size", "family_size")
 
 
 def similar_track_chains(spark: SparkSession, input_root: str) -> DataFrame:
-    """Show where each track leads if the track sharing the most playlists is always played next."""
+    """Show where each track leads if the track sharing the most playlists is always played next.
+
+    Every such chain ends in two tracks that point at each other. Returns track_uri, next_track,
+    end_track (the smaller of those two) and the ``hops`` until either is reached.
+    """
     baskets = _baskets(spark, input_root)
-    successors = best_partners(baskets.members, ["playlists"], 1).select("item", "partner")
+    successors = best_partners(baskets, ["playlists"], 1).select("item", "partner")
     chains = graph.chain_ends(successors)
     return baskets.to_uris(chains, item="track_uri", partner="next_track", end="end_track")
 
@@ -39,20 +44,26 @@ def similar_track_chains(spark: SparkSession, input_root: str) -> DataFrame:
 def track_hops_from_target(
     spark: SparkSession, input_root: str, target: str = DEFAULT_TARGET, min_shared: int = 3
 ) -> DataFrame:
-    """Find each track's distance from the target, over links of ``min_shared`` playlists."""
+    """Find each track's distance from the target, over links of ``min_shared`` playlists.
+
+    Returns each reachable track_uri, its ``hops``, and ``via``, the next track on the way back.
+    """
     baskets = _baskets(spark, input_root)
-    links = pair_counts(baskets.members, min_shared=min_shared).select("item", "partner")
-    return baskets.to_uris(
-        graph.hops_from(baskets.item_of(target), links), item="track_uri", via="via"
-    )
+    links = shared_counts(baskets, min_shared=min_shared).select("item", "partner")
+    distances = graph.hops_from(baskets.item_of(target), links)
+    return baskets.to_uris(distances, item="track_uri", via="via")
 
 
 def track_pagerank(
     spark: SparkSession, input_root: str, damping: float = 0.85, iterations: int = 10
 ) -> DataFrame:
-    """Score each track's centrality, with links weighted by shared playlists."""
+    """Score each track's centrality, with links weighted by shared playlists.
+
+    Runs exactly ``iterations`` steps of PageRank. A track that shares no playlist spreads its score
+    over all tracks. Returns track_uri and score; the scores sum to 1.
+    """
     baskets = _baskets(spark, input_root)
-    scores = walks.pagerank(baskets.items, baskets.members, damping, iterations)
+    scores = walks.pagerank(baskets, damping, iterations)
     return baskets.to_uris(scores, item="track_uri")
 
 
@@ -63,17 +74,27 @@ def target_random_walk(
     damping: float = 0.85,
     iterations: int = 10,
 ) -> DataFrame:
-    """Score closeness to the target through chains of playlists, not only shared ones."""
+    """Score closeness to the target through chains of playlists, not only shared ones.
+
+    A walk steps from a track to one of its playlists and on to one of that playlist's tracks, or
+    else, with the chance 1 - ``damping``, starts again at the target. Returns each track_uri that
+    it can reach in ``iterations`` steps, with the chance of being there as its score.
+    """
     baskets = _baskets(spark, input_root)
-    scores = walks.walk_with_restart(baskets.item_of(target), baskets.members, damping, iterations)
+    scores = walks.walk_with_restart(baskets, target, damping, iterations)
     return baskets.to_uris(scores, item="track_uri")
 
 
 def playlist_track_core(
     spark: SparkSession, input_root: str, min_tracks: int = 5, min_playlists: int = 5
 ) -> DataFrame:
-    """Keep the largest part of the collection in which no playlist is short and no track rare."""
-    baskets = _baskets(spark, input_root)
+    """Keep the largest part of the collection in which no playlist is short and no track rare.
+
+    Counts within this core rest on enough evidence to be trusted. Every playlist in it has
+    ``min_tracks`` of its tracks, and every track ``min_playlists`` of its playlists. Returns pid
+    and track_uri.
+    """
+    baskets = _baskets(spark, input_root).staged()
     core = graph.dense_core(baskets.members, min_tracks, min_playlists)
     return baskets.to_uris(core.select("pid", "item"), item="track_uri")
 
@@ -85,6 +106,11 @@ def artist_communities(
     max_iterations: int = 12,
     seed: int = 0,
 ) -> DataFrame:
-    """Group the artists into genre-like communities by the playlists that they share."""
+    """Group the artists into genre-like communities by the playlists that they share.
+
+    Each artist is linked to the ``neighbours`` with the most overlap, and labels spread along the
+    links. Returns artist_uri, playlists, community (named by its most listed artist) and
+    community_size.
+    """
     entries, tracks = read_tables(spark, input_root, "tracks_in_playlist", "tracks")
     return communities.artist_communities(entries, tracks, neighbours, max_iterations, seed)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixlens.operators import catalog, playlists, recommend, sequences, sketches
+from mixlens.operators import albums, catalog, playlists, recommend, sequences, sketches
 from mixlens.operators.updates import delivered_entries
 from mixlens.plans.joins import tagged_union
 from mixlens.sources.results import resolve_output
@@ -15,49 +15,82 @@ def _entries_and_tracks(spark: SparkSession, input_root: str) -> list[DataFrame]
 
 
 def track_popularity(spark: SparkSession, input_root: str) -> DataFrame:
-    """Rank all tracks by their playlists, and show how large a share the top of the list takes."""
+    """Rank all tracks by their playlists, and show how large a share the top of the list takes.
+
+    Returns track_uri, entries, playlists, popularity_rank (ties share a rank) and cumulative_share:
+    the part of all listings that goes to tracks at least as popular.
+    """
     return playlists.track_popularity(read_entries(spark, input_root))
 
 
 def artist_reach(spark: SparkSession, input_root: str) -> DataFrame:
-    """Give each artist's playlists, the followers of those, and the artist's best-known track."""
+    """Give each artist's playlists, the followers of those, and the artist's best-known track.
+
+    Returns artist_uri, entries, playlists, tracks_per_playlist, the sum of those playlists'
+    ``followers``, and top_track, the artist's track in the most playlists.
+    """
     headers = read_table(spark, input_root, "playlists")
     return playlists.artist_reach(*_entries_and_tracks(spark, input_root), headers)
 
 
 def playlist_profile(spark: SparkSession, input_root: str) -> DataFrame:
-    """Describe every playlist by its length, playing time, variety and leading artist."""
+    """Describe every playlist by its length, playing time, variety and leading artist.
+
+    Returns pid, entries, distinct_tracks, distinct_artists, duration_ms, top_artist and
+    top_artist_share. An empty playlist has zero counts, and an unknown duration adds nothing.
+    """
     headers = read_table(spark, input_root, "playlists")
     return playlists.profiles(headers, *_entries_and_tracks(spark, input_root))
 
 
 def next_track_transitions(spark: SparkSession, input_root: str) -> DataFrame:
-    """Count which track directly follows which."""
+    """Count which track directly follows which.
+
+    A gap in the positions is not bridged, and a track that follows itself does not count. Returns
+    track1, track2, transitions, and their ``share`` of all transitions from track1.
+    """
     return sequences.transitions(read_entries(spark, input_root))
 
 
 def artist_runs(spark: SparkSession, input_root: str, min_length: int = 3) -> DataFrame:
-    """Find the blocks of consecutive tracks by one artist, which raise the tracks per artist."""
+    """Find the blocks of consecutive tracks by one artist, which raise the tracks per artist.
+
+    A gap in the positions, or a track without an artist, ends a block. Returns pid, first_pos,
+    artist_uri, run_length (at least ``min_length``) and distinct_tracks.
+    """
     return sequences.artist_runs(*_entries_and_tracks(spark, input_root), min_length)
 
 
 def whole_albums_in_playlists(
     spark: SparkSession, input_root: str, min_tracks: int = 3
 ) -> DataFrame:
-    """Find the playlists that hold a whole album, and how much of the playlist that album is."""
-    return playlists.whole_albums(*_entries_and_tracks(spark, input_root), min_tracks)
+    """Find the playlists that hold a whole album, and how much of the playlist that album is.
+
+    An album is the catalog's tracks with one album_uri, if there are ``min_tracks`` or more.
+    Returns pid, album_uri, album_tracks and playlist_share.
+    """
+    return albums.whole_albums(*_entries_and_tracks(spark, input_root), min_tracks)
 
 
 def playlist_name_top_tracks(
     spark: SparkSession, input_root: str, min_playlists: int = 3, limit: int = 10
 ) -> DataFrame:
-    """Suggest tracks for a playlist that has only a name, from the playlists named like it."""
+    """Suggest tracks for a playlist that has only a name, from the playlists named like it.
+
+    Names are alike if they have the same words in lower case. For each such name_key with
+    ``min_playlists`` playlists, returns the ``limit`` most held tracks: rank, track_uri,
+    track_playlists and name_playlists.
+    """
     headers, entries = read_tables(spark, input_root, "playlists", "tracks_in_playlist")
     return recommend.top_tracks_by_name(headers, entries, min_playlists, limit)
 
 
 def approx_playlist_quantiles(spark: SparkSession, input_root: str) -> DataFrame:
-    """Estimate the quartiles and the tail of playlist length, followers and track popularity."""
+    """Estimate the quartiles and the tail of playlist length, followers and track popularity.
+
+    Returns measure, percentile, the exact ``population``, and an ``estimate`` whose rank is off by
+    at most 0.01 percent.
+    """
     entries, headers = read_tables(spark, input_root, "tracks_in_playlist", "playlists")
     return sketches.playlist_quantiles(entries, headers, (25, 50, 75, 90, 99))
 
@@ -68,15 +101,14 @@ def approx_artist_reach(
     """Estimate each artist's distinct playlists over the stored and the delivered playlists.
 
     Each call adds one sketch per artist and source to ``reach_sketches``, and estimates from all
-    the sketches there. Playlists that were summarised before still count once.
+    the sketches there. Playlists that were summarised before still count once. Returns artist_uri
+    and playlists, with a standard error of about 1 percent.
     """
-    delivered = delivered_entries(read_table(spark, input_root, "playlist_updates"), "pid")
-    sources = {
-        "stored": sketches.reach_sketches(
-            catalog.with_artist(*_entries_and_tracks(spark, input_root))
-        ),
-        "delivered": sketches.reach_sketches(delivered),
+    appearances = {
+        "stored": catalog.with_artist(*_entries_and_tracks(spark, input_root)),
+        "delivered": delivered_entries(read_table(spark, input_root, "playlist_updates"), "pid"),
     }
+    sources = {source: sketches.reach_sketches(rows) for source, rows in appearances.items()}
     store = TableStore(
         spark,
         resolve_output(spark, input_root, output_root),

@@ -1,45 +1,86 @@
-"""Jobs that find the repeats, gaps and copies which distort the analyses."""
+"""Jobs that find, and mend, the repeats, gaps and copies which distort the analyses."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixlens.operators import audits, catalog, copies
-from mixlens.operators.baskets import in_uri_order
-from mixlens.operators.playlists import contents
-from mixlens.plans.staging import stage
-from mixlens.schemas import FLAT_TABLES
-from mixlens.sources.tables import read_entries, read_table, read_tables
+from mixlens.operators import audits, catalog, copies, exports, repairs
+from mixlens.operators.baskets import track_baskets
+from mixlens.sources.results import resolve_output
+from mixlens.sources.tables import (
+    read_entries,
+    read_flat_tables,
+    read_table,
+    read_tables,
+    write_tables,
+)
 
 
 def catalog_key_conflicts(spark: SparkSession, input_root: str) -> DataFrame:
-    """Find the keys with several rows, on which the join and lookup averages disagree."""
+    """Find the keys with several rows, on which the join and lookup averages disagree.
+
+    Looks at playlists, tracks and artists. Returns table_name, key_value, row_count and
+    ``versions``, the distinct whole rows; 1 means that the rows are exact repeats.
+    """
     tables = {name: read_table(spark, input_root, name) for name in audits.INTENDED_KEYS}
     return audits.key_conflicts(tables)
 
 
 def orphan_references(spark: SparkSession, input_root: str) -> DataFrame:
-    """Find the tracks, artists and playlists that one table names and the other lacks."""
-    return audits.orphans({name: read_table(spark, input_root, name) for name in FLAT_TABLES})
+    """Find the tracks, artists and playlists that one table names and the other lacks.
+
+    The analyses drop such rows without a word. Returns kind (``unknown_track``,
+    ``unknown_playlist``, ``unknown_artist`` or ``empty_playlist``), key_value and row_count.
+    """
+    return audits.orphans(read_flat_tables(spark, input_root))
 
 
 def playlist_position_audit(spark: SparkSession, input_root: str) -> DataFrame:
-    """Find the playlists whose positions show that they were loaded twice or lost entries."""
+    """Find the playlists whose positions show that they were loaded twice or lost entries.
+
+    A sound playlist of n entries has the positions 0 to n - 1, once each. Returns each other pid
+    with its entries and its missing, repeated and conflicting (several tracks) positions.
+    """
     return audits.position_faults(read_entries(spark, input_root))
 
 
+def repair_collection(
+    spark: SparkSession, input_root: str, output_root: str | None = None
+) -> DataFrame:
+    """Write a copy of the four tables in which every key is unique and no position is missing.
+
+    Each playlist, track and artist keeps one of its rows. Each position keeps one track that the
+    catalog knows, and positions are numbered again. On the copy, the join and lookup averages
+    agree. Returns the rows of the four Parquet tables, by table_name.
+    """
+    output = resolve_output(spark, input_root, output_root)
+    tables = repairs.repaired(read_flat_tables(spark, input_root))
+    return exports.stacked(write_tables(spark, output, tables))
+
+
 def track_reissue_groups(spark: SparkSession, input_root: str) -> DataFrame:
-    """Find the songs whose counts are split over several URIs, and pick a main URI for each."""
+    """Find the songs whose counts are split over several URIs, and pick a main URI for each.
+
+    A song is an artist and a title, regardless of case and spacing. Returns each track_uri of such
+    a song with artist_uri, title, main_uri (the one in most playlists) and song_playlists.
+    """
     return catalog.reissue_groups(*read_tables(spark, input_root, "tracks", "tracks_in_playlist"))
 
 
 def copied_playlists(spark: SparkSession, input_root: str) -> DataFrame:
-    """Group the playlists that hold exactly the same tracks, which inflate co-occurrence."""
-    members = contents(read_entries(spark, input_root)).withColumnRenamed("track_uri", "item")
-    return copies.copied_playlists(stage(members))
+    """Group the playlists that hold exactly the same tracks, which inflate co-occurrence.
+
+    Order and repeats do not matter. Returns each pid that has a copy, with the group's first_pid,
+    its group_size and its distinct_tracks.
+    """
+    return copies.copied_playlists(read_entries(spark, input_root))
 
 
 def approx_similar_playlists(
     spark: SparkSession, input_root: str, min_jaccard: float = 0.8, min_tracks: int = 5
 ) -> DataFrame:
-    """Find the pairs of playlists with mostly the same tracks, missing at most about 1 in 100."""
-    members = in_uri_order(read_entries(spark, input_root)).members
-    return copies.similar_playlists(members, min_jaccard, min_tracks)
+    """Find the pairs of playlists with mostly the same tracks, missing at most about 1 in 100.
+
+    Looks at playlists of ``min_tracks`` or more. Returns pid1 < pid2 with their exact ``shared``
+    tracks and ``jaccard`` index, which is at least ``min_jaccard``. Exact copies are never missed.
+    """
+    baskets = track_baskets(read_entries(spark, input_root)).staged()
+    return copies.similar_playlists(baskets.members, min_jaccard, min_tracks)

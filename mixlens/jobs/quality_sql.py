@@ -1,6 +1,6 @@
 """What the data-quality jobs return, in DuckDB SQL."""
 
-from mixlens.jobs.shared_sql import CONTENTS, lower_case
+from mixlens.jobs.shared_sql import CONTENTS, STACKED_COLUMNS, lower_case
 
 KEY_CONFLICTS = """
 FROM (
@@ -43,6 +43,33 @@ FROM positions GROUP BY pid
 HAVING NOT (min(pos) = 0 AND max(pos) = sum(n) - 1 AND count(*) = sum(n))
 """
 
+REPAIRED_TABLES = f"""
+WITH slots AS (
+    SELECT pid, pos, min(track_uri) AS track_uri
+    FROM tracks_in_playlist SEMI JOIN tracks USING (track_uri) GROUP BY pid, pos
+)
+SELECT {STACKED_COLUMNS} FROM (
+    SELECT 'playlists' AS table_name, * FROM playlists
+    QUALIFY row_number() OVER (
+        PARTITION BY pid ORDER BY num_followers DESC NULLS LAST, playlist_name NULLS LAST
+    ) = 1
+    UNION ALL BY NAME
+    SELECT 'tracks' AS table_name, * FROM tracks
+    QUALIFY row_number() OVER (
+        PARTITION BY track_uri
+        ORDER BY artist_uri NULLS LAST, track_name NULLS LAST, duration_ms NULLS LAST,
+                 album_uri NULLS LAST, album_name NULLS LAST
+    ) = 1
+    UNION ALL BY NAME
+    SELECT 'artists' AS table_name, artist_uri, min(artist_name) AS artist_name
+    FROM artists GROUP BY artist_uri
+    UNION ALL BY NAME
+    SELECT 'tracks_in_playlist' AS table_name, pid, track_uri,
+           (row_number() OVER (PARTITION BY pid ORDER BY slots.pos) - 1)::INT AS pos
+    FROM slots
+)
+"""
+
 REISSUE_GROUPS = rf"""
 WITH {CONTENTS},
 titled AS (

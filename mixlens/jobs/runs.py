@@ -1,4 +1,8 @@
-"""Jobs that measure Spark runs from an archive of their event logs."""
+"""Jobs that measure Spark runs from an archive of their event logs.
+
+A run is one log. Lines that are no complete event are skipped. If a job's start or end was logged
+more than once, the last line counts. Times are in milliseconds.
+"""
 
 import logging
 
@@ -13,41 +17,57 @@ from mixlens.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def _events(spark: SparkSession, input_root: str) -> DataFrame:
-    return run_logs.events(read_table(spark, input_root, "run_log_lines"))
+def _events(spark: SparkSession, input_root: str, kind: str | None = None) -> DataFrame:
+    lines = read_table(spark, input_root, "run_log_lines")
+    return run_logs.events(run_logs.mentioning(lines, kind) if kind else lines)
 
 
 def run_metrics(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
     """Sum up each run's job time, jobs, shuffle volume and tasks.
 
-    The copy in ``run_metrics`` also has each run's unreadable lines, whose total is logged.
+    Returns run, total_job_time (overlapping jobs both count), job_count (started jobs),
+    shuffled_data_mb (written) and task_count (whatever the outcome). The copy that is written to
+    ``run_metrics`` also has each run's skipped lines, whose total is logged.
     """
     folder = child(resolve_output(spark, input_root, output_root), "run_metrics")
     skipped = Observation()
     totals = run_logs.run_totals(run_logs.job_totals(_events(spark, input_root)))
-    stored = publish(
-        totals.observe(skipped, F.sum("skipped_lines").alias("lines")), folder, "parquet"
-    )
+    observed = totals.observe(skipped, F.sum("skipped_lines").alias("lines"))
+    stored = publish(observed, folder, "parquet")
     if skipped.get["lines"]:
         log.warning("%d unreadable log lines skipped", skipped.get["lines"])
     return stored.drop("skipped_lines")
 
 
 def run_job_durations(spark: SparkSession, input_root: str) -> DataFrame:
-    """Match each job's start to its end, which also shows the jobs that never finished."""
-    return run_logs.job_durations(_events(spark, input_root))
+    """Match each job's start to its end, which also shows the jobs that never finished.
+
+    Returns run, job_id, start_ms, end_ms and duration_ms, with null for what was not logged.
+    """
+    return run_logs.job_durations(_events(spark, input_root, "Job"))
 
 
 def run_busy_time(spark: SparkSession, input_root: str) -> DataFrame:
-    """Measure each run's busy and idle time, counting overlapping jobs once."""
-    return run_logs.busy_time(_events(spark, input_root))
+    """Measure each run's busy and idle time, counting overlapping jobs once.
+
+    Returns run, busy_ms (some job is active), idle_ms (the gaps between jobs) and peak_jobs.
+    """
+    return run_logs.busy_time(_events(spark, input_root, "Job"))
 
 
 def run_variant_comparison(spark: SparkSession, input_root: str) -> DataFrame:
-    """Compare job variants, told apart by application name, over all their runs."""
+    """Compare job variants, told apart by application name, over all their runs.
+
+    Returns app_name (``unknown`` for runs without one), runs, median_job_time, mean_shuffled_mb
+    and mean_tasks.
+    """
     return run_logs.variant_comparison(_events(spark, input_root))
 
 
 def run_stage_skew(spark: SparkSession, input_root: str) -> DataFrame:
-    """Break each run down by stage, to find stragglers and failed tasks."""
-    return run_logs.stage_skew(_events(spark, input_root))
+    """Break each run down by stage, to find stragglers and failed tasks.
+
+    Returns run, stage_id, task_count, failed_tasks and shuffle_bytes. Of the successful tasks it
+    adds max_task_ms, median_task_ms and ``skew``, the one divided by the other.
+    """
+    return run_logs.stage_skew(_events(spark, input_root, "TaskEnd"))

@@ -4,6 +4,9 @@ from mixlens.operators.target import DEFAULT_TARGET
 
 TARGET = f"'{DEFAULT_TARGET}'"
 
+STACKED_COLUMNS = """table_name, pid, playlist_name, num_followers, track_uri, pos, track_name,
+    duration_ms, artist_uri, artist_name, album_uri, album_name"""
+
 CONTENTS = """contents AS (
     SELECT DISTINCT pid, track_uri FROM tracks_in_playlist WHERE track_uri IS NOT NULL
 )"""

@@ -1,13 +1,18 @@
 """Jobs that find the tracks and artists that occur together in playlists.
 
-``operators.target`` explains the three ways of counting: pairs, occurrences and playlists.
+``operators.target`` explains the three ways of counting: pairs, occurrences and playlists. Entries
+without a track are ignored, and ties go to the smallest URI.
+
+The ``most_similar_track`` jobs and ``most_similar_all_tracks`` look up names only after the winner
+is chosen. A track with several catalog rows gives several result rows. One with none gives no row,
+and the runner-up does not step in.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mixlens.operators import catalog, itemsets, similarity
 from mixlens.operators import target as one_track
-from mixlens.operators.baskets import in_uri_order
+from mixlens.operators.baskets import track_baskets
 from mixlens.operators.target import DEFAULT_TARGET
 from mixlens.plans.joins import lookup
 from mixlens.sources.files import child
@@ -74,20 +79,42 @@ def most_similar_track_playlists(
 def target_playlists(
     spark: SparkSession, input_root: str, target: str = DEFAULT_TARGET
 ) -> DataFrame:
-    """List the playlists that hold the target, with how often and where they first do."""
+    """List the playlists that hold the target, with how often and where they first do.
+
+    Returns pid, occurrences, first_pos, and the playlist's number of entries.
+    """
     return one_track.holding_playlists(read_entries(spark, input_root), target)
 
 
 def target_cooccurrence(
     spark: SparkSession, input_root: str, target: str = DEFAULT_TARGET
 ) -> DataFrame:
-    """Score every track that shares a playlist with the target, in all three countings."""
+    """Score every track that shares a playlist with the target, in all three countings.
+
+    This is the table from which the most similar track is picked. Returns track_uri, pairs,
+    occurrences and playlists, whether or not the catalog knows the track.
+    """
     scores = one_track.scores(read_entries(spark, input_root), target)
     return scores.drop("track1").withColumnRenamed("track2", "track_uri")
 
 
+def target_affinity(
+    spark: SparkSession, input_root: str, target: str = DEFAULT_TARGET
+) -> DataFrame:
+    """Tell the tracks that belong with the target from those that are merely everywhere.
+
+    Returns each track_uri that meets the target, their ``shared`` playlists, its own ``playlists``,
+    the ``lift`` (1 if they meet as often as chance has it) and their ``correlation`` from -1 to 1.
+    """
+    return one_track.affinities(read_entries(spark, input_root), target)
+
+
 def track_pair_counts(spark: SparkSession, input_root: str) -> DataFrame:
-    """Build the whole co-occurrence table, in both directions and all three countings."""
+    """Build the whole co-occurrence table, in both directions and all three countings.
+
+    Returns track1, track2, pairs, occurrences and playlists. The table grows with the square of a
+    playlist's length, so prefer ``similar_tracks_top_ten`` unless every pair is needed.
+    """
     return similarity.cooccurrence_table(read_entries(spark, input_root))
 
 
@@ -98,7 +125,11 @@ def most_similar_all_tracks(
     counting: str = "pairs",
     result_format: str = "text",
 ) -> DataFrame:
-    """Find each track's best partner, and write both with their names to a folder of this name."""
+    """Find, for every track, the track that occurs with it most.
+
+    Returns both tracks, their names and the count, and writes them to a folder named after the job,
+    by default as comma-joined lines.
+    """
     folder = child(resolve_output(spark, input_root, output_root), "most_similar_all_tracks")
     entries, tracks = read_tables(spark, input_root, "tracks_in_playlist", "tracks")
     named = one_track.with_track_names(similarity.nearest_tracks(entries, counting), tracks)
@@ -106,42 +137,57 @@ def most_similar_all_tracks(
 
 
 def counting_disagreements(spark: SparkSession, input_root: str) -> DataFrame:
-    """List the tracks for which the three most-similar-track jobs would give different answers."""
+    """List the tracks for which the three most-similar-track jobs would give different answers.
+
+    Returns track_uri and its winner by_pairs, by_occurrences and by_playlists.
+    """
     return similarity.counting_disagreements(read_entries(spark, input_root))
 
 
 def most_similar_for_requests(
     spark: SparkSession, input_root: str, counting: str = "occurrences"
 ) -> DataFrame:
-    """Answer every row of ``target_requests`` with its track's best partner, in one run."""
+    """Answer every row of ``target_requests`` with its track's best partner, in one run.
+
+    Returns request_id, track1, track2, track2Name and count. A track that is null, unknown or
+    always alone gets no track2 and a count of 0.
+    """
     requests, entries = read_tables(spark, input_root, "target_requests", "tracks_in_playlist")
-    answers = similarity.answer_requests(requests, in_uri_order(entries), counting)
-    names = catalog.track_names(read_table(spark, input_root, "tracks")).toDF(
-        "track2", "track2Name"
-    )
-    named = lookup(answers, names, "track2", "left")
+    answers = similarity.answer_requests(requests, track_baskets(entries), counting)
+    names = catalog.track_names(read_table(spark, input_root, "tracks"))
+    named = lookup(answers, names.toDF("track2", "track2Name"), "track2", "left")
     return named.select("request_id", "track1", "track2", "track2Name", "count")
 
 
 def similar_tracks_top_ten(
     spark: SparkSession, input_root: str, output_root: str | None = None, limit: int = 10
 ) -> DataFrame:
-    """Store each track's ``limit`` best partners by shared playlists as ``track_neighbours``."""
+    """Store each track's ``limit`` best partners by shared playlists as ``track_neighbours``.
+
+    Returns the stored rows: track1, rank (from 1), track2 and shared.
+    """
     folder = child(resolve_output(spark, input_root, output_root), "track_neighbours")
     nearest = similarity.nearest_tracks(read_entries(spark, input_root), "playlists", limit)
-    return publish(
-        nearest.selectExpr("track1", "rank", "track2", "count AS shared"), folder, "parquet"
-    )
+    neighbours = nearest.selectExpr("track1", "rank", "track2", "count AS shared")
+    return publish(neighbours, folder, "parquet")
 
 
 def most_similar_by_overlap(spark: SparkSession, input_root: str, min_shared: int = 2) -> DataFrame:
-    """Find each track's best partner by Jaccard index, under which hits do not win everywhere."""
+    """Find each track's best partner by Jaccard index, under which hits do not win everywhere.
+
+    The index is the playlists that hold both tracks divided by those that hold either. Only
+    partners from ``min_shared`` playlists are considered. Returns track1, track2, shared and
+    jaccard.
+    """
     nearest = similarity.nearest_tracks(read_entries(spark, input_root), "jaccard", 1, min_shared)
     return nearest.selectExpr("track1", "track2", "count AS shared", "score AS jaccard")
 
 
 def most_similar_artists(spark: SparkSession, input_root: str) -> DataFrame:
-    """Find, for each artist, the artist with whom they share the most playlists."""
+    """Find, for each artist, the artist with whom they share the most playlists.
+
+    Returns artist1, artist2, their names (null if unknown) and the playlists ``shared``.
+    """
     tables = read_tables(spark, input_root, "tracks_in_playlist", "tracks", "artists")
     return similarity.nearest_artists(*tables)
 
@@ -149,7 +195,10 @@ def most_similar_artists(spark: SparkSession, input_root: str) -> DataFrame:
 def frequent_track_sets(
     spark: SparkSession, input_root: str, min_playlists: int = 20, max_size: int = 4
 ) -> DataFrame:
-    """Find the sets of two to ``max_size`` tracks that at least ``min_playlists`` hold in full."""
+    """Find the sets of two to ``max_size`` tracks that at least ``min_playlists`` hold in full.
+
+    Returns track_set (the URIs in order, joined by spaces), set_size and playlists.
+    """
     return itemsets.frequent_track_sets(read_entries(spark, input_root), min_playlists, max_size)
 
 
@@ -160,7 +209,12 @@ def approx_frequent_pairs(
     min_share: float = 0.001,
     seed: int = 0,
 ) -> DataFrame:
-    """Estimate the pairs that are in ``min_playlists`` and in ``min_share`` of all playlists."""
+    """Estimate the pairs that are in ``min_playlists`` and in ``min_share`` of all playlists.
+
+    Rare tracks are left out before any pairing, and a large collection is sampled. Returns track1 <
+    track2 and the ``estimate`` of their shared playlists. No pair above the threshold is missed,
+    and none below half of it is reported, except with negligible chance.
+    """
     entries = read_entries(spark, input_root)
     return similarity.frequent_pairs_estimate(entries, min_playlists, min_share, seed)
 
@@ -172,6 +226,10 @@ def approx_most_similar_all_tracks(
     finalists: int = 4,
     seed: int = 0,
 ) -> DataFrame:
-    """Find a nearly best partner for each track from a sample of that track's playlists."""
+    """Find a nearly best partner for each track from a sample of that track's playlists.
+
+    A hit then costs no more than a track in ``playlists_per_track`` playlists. Returns track1,
+    track2, and the exact number of playlists ``shared``.
+    """
     entries = read_entries(spark, input_root)
     return similarity.nearest_track_estimate(entries, playlists_per_track, finalists, seed)

@@ -35,6 +35,22 @@ WITH {PAIR_SCORES}
 SELECT track2 AS track_uri, pairs, occurrences, playlists FROM pair_scores WHERE track1 = {TARGET}
 """
 
+AFFINITIES_TO_TARGET = f"""
+WITH {SHARED_PLAYLISTS},
+counted AS (
+    SELECT track2 AS track_uri, shared, b.playlists, a.playlists::DOUBLE AS with_target,
+           (SELECT count(DISTINCT pid)::DOUBLE FROM contents) AS total
+    FROM shared_playlists
+    JOIN popularity a ON a.track_uri = track1 JOIN popularity b ON b.track_uri = track2
+    WHERE track1 = {TARGET}
+)
+SELECT track_uri, shared, playlists, shared * total / (playlists * with_target) AS lift,
+       (shared * total - playlists * with_target) / nullif(
+           sqrt(playlists * (total - playlists) * with_target * (total - with_target)), 0
+       ) AS correlation
+FROM counted
+"""
+
 ALL_PAIR_SCORES = f"WITH {PAIR_SCORES} FROM pair_scores"
 
 DIFFERING_WINNERS = f"""

@@ -1,24 +1,25 @@
 """Jobs that apply ``playlist_updates``, a feed of whole playlist versions, to stored tables.
 
-The first call starts from the tables of the input root. Later calls with the same output root
+Versions may come late or twice. A playlist's latest version is the one modified last, where an
+unknown time is the oldest and the greater update_id settles a tie.
+
+A job that stores tables starts from those of the input root. Later calls with the same output root
 start from the state that the last one committed, so applying a feed twice changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from mixlens.operators import similarity, updates
-from mixlens.plans.joins import lookup, tagged_union
-from mixlens.plans.staging import stage
+from mixlens.operators import updates
+from mixlens.plans.joins import tagged_union
 from mixlens.schemas import FLAT_TABLES
 from mixlens.sources.files import child
+from mixlens.sources.pair_store import PairStore
 from mixlens.sources.results import resolve_output
 from mixlens.sources.store import TableStore
 from mixlens.sources.tables import read_entries, read_table, read_tables
 
 _CATALOG_KEYS = {"tracks": "track_uri", "artists": "artist_uri"}
-_PAIR = ["track1", "track2"]
 
 
 def _current(store: TableStore, input_root: str, name: str) -> DataFrame:
@@ -32,13 +33,14 @@ def merge_catalog_updates(
 ) -> DataFrame:
     """Add the tracks and artists of delivered playlists to the ``catalog``, as distinct whole rows.
 
-    Returns both merged tables by table_name, with ``is_new`` on the rows that this call added.
+    A known URI with a new name gains a row, so nothing stored is lost. A failed merge leaves the
+    earlier tables readable. Returns both merged tables by table_name, with ``is_new`` on the rows
+    that this call added.
     """
     is_new = StructField("is_new", BooleanType())
     schemas = {name: StructType([*FLAT_TABLES[name], is_new]) for name in _CATALOG_KEYS}
-    store = TableStore(
-        spark, child(resolve_output(spark, input_root, output_root), "catalog"), schemas
-    )
+    folder = child(resolve_output(spark, input_root, output_root), "catalog")
+    store = TableStore(spark, folder, schemas)
     feed = read_table(spark, input_root, "playlist_updates")
     store.commit(
         {
@@ -71,37 +73,31 @@ def refresh_pair_counts(
     """Bring the shared-playlist counts in ``cooccurrence`` up to date, and list the changes.
 
     The first call counts all pairs. After that, only the delivered playlists are paired and only
-    the changed counts are written. The entries behind the counts are committed with them.
+    the changed counts are written. ``PairStore.counts`` reads the stored table. Returns track1 <
+    track2, count_before and count_after of each pair whose count changed.
     """
-    store = TableStore(
-        spark,
-        child(resolve_output(spark, input_root, output_root), "cooccurrence"),
-        {
-            "pair_counts": "track1 string, track2 string, playlists long",
-            "entries": "pid long, track_uri string",
-        },
-    )
+    store = PairStore(spark, child(resolve_output(spark, input_root, output_root), "cooccurrence"))
     if not store.commits:
-        entries = read_entries(spark, input_root)
-        store.commit({"pair_counts": similarity.shared_playlists(entries), "entries": entries})
-
-    versions = stage(updates.latest_versions(read_table(spark, input_root, "playlist_updates")))
-    entries, arriving = store.latest("entries"), updates.version_entries(versions)
-    leaving = lookup(entries, versions.select("pid"), "pid", "left_semi")
-    differences = stage(similarity.shared_playlist_changes(leaving, arriving))
-    changes = stage(similarity.changed_counts(store.upserted("pair_counts", _PAIR), differences))
-    counts = changes.select(*_PAIR, F.col("count_after").alias("playlists"))
-    store.commit(
-        {
-            "pair_counts": store.upsert("pair_counts", _PAIR, counts, keep=F.col("playlists") > 0),
-            "entries": updates.replace_playlists(entries, versions, arriving),
-        }
-    )
-    return changes
+        store.start(read_entries(spark, input_root))
+    return store.apply(updates.latest_versions(read_table(spark, input_root, "playlist_updates")))
 
 
 def playlist_revision_diff(spark: SparkSession, input_root: str) -> DataFrame:
-    """Show how many tracks each delivered version adds to, removes from and keeps of the last."""
-    return updates.revision_diffs(
-        *read_tables(spark, input_root, "playlist_updates", "tracks_in_playlist")
-    )
+    """Show how many tracks each delivered version adds to, removes from and keeps of the last.
+
+    A playlist's first version is compared with its stored entries. Returns update_id, pid, version
+    (from 1), and the distinct tracks added, removed and kept.
+    """
+    feed, entries = read_tables(spark, input_root, "playlist_updates", "tracks_in_playlist")
+    return updates.revision_diffs(feed, entries)
+
+
+def track_playlist_churn(spark: SparkSession, input_root: str) -> DataFrame:
+    """Show which tracks the feed is about to add to playlists, and which it takes out.
+
+    Compares each delivered playlist's latest version with its stored entries. Returns each
+    track_uri that gains or loses a playlist, with the playlists added, removed and kept, and its
+    net_gain.
+    """
+    feed, entries = read_tables(spark, input_root, "playlist_updates", "tracks_in_playlist")
+    return updates.track_churn(updates.latest_versions(feed), entries)

@@ -49,6 +49,17 @@ FROM states a JOIN states b ON a.updated = b.updated AND a.pid = b.pid AND a.tra
 GROUP BY track1, track2 HAVING count_before <> count_after
 """
 
+TRACK_CHURN = f"""
+WITH {CONTENTS}, {LATEST_VERSIONS},
+older AS (SELECT *, true AS before FROM contents SEMI JOIN latest USING (pid)),
+newer AS (SELECT DISTINCT pid, unnest(tracks).track_uri AS track_uri, true AS after FROM latest)
+SELECT track_uri, count(*) - count(before) AS added, count(*) - count(after) AS removed,
+       count(before AND after) AS kept, count(after) - count(before) AS net_gain
+FROM older FULL JOIN newer USING (pid, track_uri)
+WHERE track_uri IS NOT NULL
+GROUP BY track_uri HAVING kept < count(*)
+"""
+
 REVISION_DIFFS = f"""
 WITH {CONTENTS},
 versions AS (

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.plans.joins import tagged_union
+from mixlens.plans.joins import lookup, tagged_union
+from mixlens.plans.staging import stage
 
 INTENDED_KEYS = {"playlists": "pid", "tracks": "track_uri", "artists": "artist_uri"}
 
@@ -54,24 +55,41 @@ def orphans(tables: dict[str, DataFrame]) -> DataFrame:
     return tagged_union(found, "kind")
 
 
+def _unsound_playlists(entries: DataFrame) -> DataFrame:
+    """The playlists whose n entries are not at 0 to n - 1: pid, entries and missing_positions.
+
+    Positions are gathered as bit masks of 64, so most playlists are shuffled as a single row.
+    """
+    words = entries.groupBy("pid", F.expr("shiftright(pos, 6) AS word")).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, pos & 63))) AS filled"),
+        F.count("*").alias("entries"),
+        F.max("pos").alias("last"),
+    )
+    return (
+        words.groupBy("pid")
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.expr("sum(if(word >= 0, filled, 0)) AS filled"),
+            F.expr("greatest(max(last) + 1L, 0) AS expected"),
+        )
+        .where("filled != entries OR filled != expected")
+        .selectExpr("pid", "entries", "expected - filled AS missing_positions")
+    )
+
+
 def position_faults(entries: DataFrame) -> DataFrame:
-    """The playlists whose n entries are not at positions 0 to n - 1, and what is wrong."""
-    positions = (
-        entries.groupBy("pid", "pos", "track_uri")
+    """Find the playlists whose n entries are not at positions 0 to n - 1, and what is wrong."""
+    unsound = stage(_unsound_playlists(entries))
+    doubled = (
+        lookup(entries, unsound, "pid", "left_semi")
+        .groupBy("pid", "pos", "track_uri")
         .count()
         .groupBy("pid", "pos")
         .agg(F.sum("count").alias("entries"), F.count("*").alias("tracks"))
-    )
-    expected = F.greatest(F.max("pos").cast("long") + 1, F.lit(0))
-    return (
-        positions.groupBy("pid")
+        .groupBy("pid")
         .agg(
-            F.sum("entries").alias("entries"),
-            (expected - F.count_if(F.col("pos") >= 0)).alias("missing_positions"),
             F.count_if(F.col("entries") > 1).alias("repeated_positions"),
             F.count_if(F.col("tracks") > 1).alias("conflicting_positions"),
-            F.min("pos").alias("lowest"),
         )
-        .where("missing_positions > 0 OR repeated_positions > 0 OR lowest < 0")
-        .drop("lowest")
     )
+    return unsound.join(doubled, "pid")

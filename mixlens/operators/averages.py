@@ -54,9 +54,16 @@ def average_tracks_per_artist(entries: DataFrame, credits: DataFrame) -> DataFra
     return playlist_values(entries, credits).agg(F.avg("value").alias("result"))
 
 
-def artist_counts(entries: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """Each artist's tracks in each playlist, both ways, from one pass over the entries."""
-    chosen = track_artists(tracks).withColumnRenamed("artist_uri", "chosen")
+def artist_counts(
+    entries: DataFrame, tracks: DataFrame, artists: DataFrame, chosen: DataFrame | None = None
+) -> DataFrame:
+    """Count each artist's tracks in each playlist both ways, in one pass over the entries.
+
+    ``chosen`` (track_uri, artist_uri) is each track's artist for the lookup, by default its
+    smallest. Returns pid, artist_uri, join_count and lookup_count.
+    """
+    chosen = track_artists(tracks) if chosen is None else chosen
+    chosen = chosen.selectExpr("track_uri", "artist_uri AS chosen")
     credits = lookup(join_credits(tracks, artists), chosen, "track_uri").selectExpr(
         "track_uri", "artist_uri", "weight", "artist_uri = chosen AS is_chosen"
     )
@@ -76,6 +83,12 @@ def artist_means(counts: DataFrame) -> DataFrame:
     return means.withColumn("agree", F.col("join_mean").eqNullSafe(F.col("lookup_mean")))
 
 
+def both_averages(counts: DataFrame) -> DataFrame:
+    """Average ``artist_counts`` both ways: two rows of ``variant`` and result."""
+    means = artist_means(counts).agg(*(F.avg(f"{way}_mean").alias(way) for way in CREDITS))
+    return means.unpivot([], list(CREDITS), "variant", "result")
+
+
 def average_by_segment(entries: DataFrame, credits: DataFrame, playlists: DataFrame) -> DataFrame:
     """The average by playlist length and by followers, with subtotals under ``all``."""
     length, following = F.col("tracks"), F.col("followers")

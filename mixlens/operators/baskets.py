@@ -1,34 +1,68 @@
 """Playlists as sets of numbered items: the compact form that the pair and graph analyses use.
 
-An 8-byte number stands for each URI, which makes their many shuffles several times smaller.
+An item is a track or an artist. A number stands for its URI, which makes the many shuffles of
+those analyses several times smaller.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixlens.operators.catalog import track_artists
 from mixlens.plans.joins import lookup
-from mixlens.plans.ranking import numbered
-from mixlens.plans.staging import stage
+from mixlens.plans.partitioning import co_located
+from mixlens.plans.ranking import numbered, ordered_ids
+from mixlens.plans.staging import concurrently, stage, stage_counted
+
+
+class Lengths(NamedTuple):
+    """The sum, the greatest and the sum of squares of the playlists' lengths."""
+
+    total: int
+    longest: int
+    squares: float
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """``items`` gives each item's ``uri``, and ``members`` has one row per (pid, item).
-
-    A member's ``repeats`` are its entries there. On request, ``pos`` is the place of the first.
+    """Playlists of numbered items.
+
+    Attributes:
+        members: One row per (pid, item), with its ``repeats`` in that playlist and, on request,
+            the ``pos`` of the first.
+        items: The ``uri`` of each ``item``.
+        last_item: No item has a greater number.
+        lengths: Upper bounds on the playlists' members, by which the analyses size their work.
+        is_staged: Whether the members come from a stored table, and so are cheap to read again.
     """
 
     members: DataFrame
     items: DataFrame
+    last_item: int
+    lengths: Lengths
+    is_staged: bool = False
+
+    def staged(self) -> Self:
+        """The same baskets, for an analysis that reads the members more than once."""
+        if self.is_staged:
+            return self
+        return replace(self, members=stage(self.members), is_staged=True)
+
+    def with_members(self, members: DataFrame) -> Self:
+        """The baskets with some of their members left out, or with further columns on them."""
+        return replace(self, members=members)
 
     def to_uris(self, rows: DataFrame, **renamed: str) -> DataFrame:
         """Replace item columns by URI columns, as in ``to_uris(rows, item="track_uri")``."""
         order = [renamed.get(name, name) for name in rows.columns]
         for item, uri in renamed.items():
-            known = self.items.select(F.col("item").alias(item), F.col("uri").alias("_uri"))
-            rows = lookup(rows, known, item, "left").drop(item).withColumnRenamed("_uri", uri)
+            # An outer join, so that only the side whose size was measured can be broadcast.
+            known = self.items.selectExpr(f"item AS `{item}`", "uri AS _uri")
+            rows = rows.join(known, item, "left").drop(item).withColumnRenamed("_uri", uri)
         return rows.select(*order)
 
     def item_of(self, uri: str) -> DataFrame:
@@ -36,42 +70,80 @@ class Baskets:
         return self.items.where(F.col("uri") == uri).select("item")
 
 
-def _numbered_members(entries: DataFrame, column: str, items: DataFrame, with_pos: bool) -> Baskets:
-    first_pos = [F.min("pos").alias("pos")] if with_pos else []
-    numbered_entries = lookup(entries.withColumnRenamed(column, "uri"), items, "uri")
-    members = numbered_entries.groupBy("pid", "item").agg(F.count("*").alias("repeats"), *first_pos)
-    return Baskets(stage(members), items)
+def sizes(members: DataFrame) -> DataFrame:
+    """Each playlist's number of items, as ``size``."""
+    return members.groupBy("pid").agg(F.count("*").alias("size"))
+
+
+def popularity(members: DataFrame) -> DataFrame:
+    """Each item's number of playlists, as ``popularity``."""
+    return members.groupBy("item").agg(F.count("*").alias("popularity"))
+
 
+def measure_lengths(rows: DataFrame) -> Lengths:
+    """Count the rows per pid, which reads that column alone."""
+    totals = sizes(rows).selectExpr("sum(size)", "max(size)", "sum(double(size) * size)")
+    return Lengths(*(value or 0 for value in totals.first()))
 
-def _uris(entries: DataFrame, column: str, min_entries: int) -> DataFrame:
-    named = entries.where(f"{column} IS NOT NULL")
-    counted = named.groupBy(column).count().toDF("uri", "entries")
-    return counted.where(f"entries >= {min_entries}")
+
+def _members(entries: DataFrame, numbers: DataFrame, lengths: Lengths, with_pos: bool) -> DataFrame:
+    """Merge the entries into members, given the ``numbers`` (track_uri, item) of their tracks."""
+    rows = co_located(entries.join(numbers, "track_uri"), "pid", (lengths.longest, lengths.total))
+    first_pos = [F.min("pos").alias("pos")] if with_pos else []
+    return rows.groupBy("pid", "item").agg(F.count("*").alias("repeats"), *first_pos)
 
 
-def in_uri_order(
-    entries: DataFrame, column: str = "track_uri", min_entries: int = 1, with_pos: bool = False
+def with_numbering(
+    entries: DataFrame, number_tracks: Callable[[], tuple[DataFrame, int]], with_pos: bool = False
 ) -> Baskets:
-    """Number the values of ``column`` that have ``min_entries``, in the order of their URIs."""
-    ordered = _uris(entries, column, min_entries).orderBy("uri")
-    items = stage(ordered.selectExpr("uri", "monotonically_increasing_id() AS item"))
-    return _numbered_members(entries, column, items, with_pos)
+    """Baskets of the tracks to which ``number_tracks``, returning (items, last_item), gives one."""
+    (items, last_item), lengths = concurrently(
+        entries.sparkSession, [number_tracks, partial(measure_lengths, entries)]
+    )
+    numbers = items.selectExpr("uri AS track_uri", "item")
+    members = _members(entries, numbers, lengths, with_pos)
+    return Baskets(members, items, last_item, lengths)
+
+
+def _counted_tracks(entries: DataFrame, min_entries: int = 1) -> DataFrame:
+    counted = entries.where("track_uri IS NOT NULL").groupBy("track_uri").count()
+    return counted.toDF("uri", "entries").where(F.col("entries") >= min_entries)
 
 
-def in_popularity_order(
-    entries: DataFrame, min_entries: int = 1, with_pos: bool = False
+def track_baskets(
+    entries: DataFrame,
+    min_entries: int = 1,
+    order: Sequence[Column | str] = ("uri",),
+    with_pos: bool = False,
 ) -> Baskets:
-    """Number the tracks 1, 2, 3, ... from the one with the most ``entries``, a column of items."""
-    counted = _uris(entries, "track_uri", min_entries)
-    items = stage(numbered(counted, [F.desc("entries"), "uri"], "item"))
-    return _numbered_members(entries, "track_uri", items, with_pos)
+    """Baskets of the tracks that have ``min_entries``.
 
+    Their numbers rise with ``order``, which may use a track's ``uri`` and its ``entries``. So by
+    default the smallest item is the smallest URI.
+    """
+    counted = _counted_tracks(entries, min_entries)
+    return with_numbering(entries, partial(ordered_ids, counted, order, "item"), with_pos)
 
-def sizes(members: DataFrame) -> DataFrame:
-    """Each playlist's number of items, as ``size``."""
-    return members.groupBy("pid").agg(F.count("*").alias("size"))
 
+def charted_baskets(entries: DataFrame) -> Baskets:
+    """Baskets in which the tracks are 1, 2, 3, ... from the one with the most ``entries``."""
 
-def popularity(members: DataFrame) -> DataFrame:
-    """Each item's number of playlists, as ``popularity``."""
-    return members.groupBy("item").agg(F.count("*").alias("popularity"))
+    def chart() -> tuple[DataFrame, int]:
+        return stage_counted(numbered(_counted_tracks(entries), [F.desc("entries"), "uri"], "item"))
+
+    return with_numbering(entries, chart)
+
+
+def artist_baskets(entries: DataFrame, tracks: DataFrame) -> Baskets:
+    """Baskets of the entries' artists, numbered in the order of their URIs.
+
+    The numbers are worked out on the catalog, so the entries are joined only once.
+    """
+    artists = tracks.selectExpr("artist_uri AS uri").dropna().distinct()
+    (items, last_item), lengths = concurrently(
+        entries.sparkSession,
+        [partial(ordered_ids, artists, ["uri"], "item"), partial(measure_lengths, entries)],
+    )
+    numbers = lookup(track_artists(tracks).toDF("track_uri", "uri"), items, "uri")
+    members = _members(entries, stage(numbers.drop("uri")), lengths, with_pos=False)
+    return Baskets(members, items, last_item, lengths)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.functions.draws import uniform
-from mixlens.operators.baskets import in_uri_order, popularity
-from mixlens.operators.catalog import with_artist
+from mixlens.operators.baskets import artist_baskets, popularity
 from mixlens.operators.cooccurrence import best_partners
 from mixlens.plans.joins import lookup
 from mixlens.plans.staging import stage, stage_measured
@@ -14,20 +13,23 @@ from mixlens.plans.staging import stage, stage_measured
 AFFINITY_SCALE = 1_000_000
 # Propagation ends when no more than this share of the nodes would rather be elsewhere.
 UNSETTLED_SHARE = 0.02
+# The share of the nodes that may move in one iteration.
+MOVING_SHARE = 0.8
 
 
 def propagate_labels(
     items: DataFrame, links: DataFrame, max_iterations: int, seed: int
 ) -> DataFrame:
-    """item and ``label``, after each has taken the label with the most affinity among its links.
+    """Let each item take, again and again, the ``label`` with the most affinity among its links.
 
-    This is label propagation (Raghavan, Albert and Kumara, 2007). A fifth of the nodes sit out
-    each iteration, which keeps two neighbours from swapping labels for ever.
+    This is label propagation (Raghavan, Albert and Kumara, 2007). Some nodes sit out each
+    iteration, which keeps two neighbours from swapping labels for ever. They are drawn by their
+    ``token``, a hash of the URI that is hashed again each time.
     """
     labels = items.selectExpr("item", "item AS label", "xxhash64(uri) AS token")
     # A weak link to itself tells each node its present label, and keeps lone nodes in the table.
     links = links.unionByName(items.selectExpr("item", "item AS partner", "1L AS affinity"))
-    for iteration in range(max_iterations):
+    for _ in range(max_iterations):
         votes = (
             lookup(links, labels.withColumnRenamed("item", "partner"), "partner")
             .groupBy("item", "label")
@@ -42,9 +44,8 @@ def propagate_labels(
                 F.expr("xxhash64(max(token)) AS token"),
             )
         )
-        label = F.when(uniform("token", seed=seed) < 0.8, F.col("preferred")).otherwise(
-            F.col("present")
-        )
+        moves = uniform("token", seed=seed) < MOVING_SHARE
+        label = F.when(moves, F.col("preferred")).otherwise(F.col("present"))
         labels, measured = stage_measured(
             votes.withColumn("label", label),
             unsettled=F.expr("coalesce(avg(int(preferred != present)), 0)"),
@@ -57,13 +58,13 @@ def propagate_labels(
 def artist_communities(
     entries: DataFrame, tracks: DataFrame, neighbours: int, max_iterations: int, seed: int
 ) -> DataFrame:
-    """artist_uri, playlists, ``community`` (its most listed artist) and community_size.
+    """Give each artist its playlists, ``community`` (its most listed artist) and community_size.
 
     Each artist is linked to the ``neighbours`` with the greatest overlap of playlists. Overlap is
     relative to popularity, so stars do not tie all genres together.
     """
-    baskets = in_uri_order(with_artist(entries, tracks), "artist_uri")
-    nearest = best_partners(baskets.members, ["jaccard"], neighbours)
+    baskets = artist_baskets(entries, tracks).staged()
+    nearest = best_partners(baskets, ["jaccard"], neighbours)
     links = stage(
         nearest.selectExpr(
             "stack(2, item, partner, partner, item) AS (item, partner)",

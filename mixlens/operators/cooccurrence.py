@@ -1,9 +1,8 @@
 """Exact co-occurrence counts of all items, for playlists of any length.
 
-``members`` has one row per (pid, item), with ``repeats`` where a counting needs them. Playlists
-become stripes (see ``plans.stripes``) in one of three ways:
+Playlists become stripes (see ``plans.stripes``) in one of three ways:
 
-* An ordinary playlist is one array, which goes to each of its items.
+* An ordinary playlist is packed into one row, whose cells go to each of its items.
 * A long playlist is cut into tiles, and each pair of tiles is its own unit of work.
 * A giant playlist, whose pairs would outweigh the whole table, gets no stripes. Each item carries
   its repeats there as a column, which completes the count of every pair that meets elsewhere.
@@ -14,139 +13,196 @@ become stripes (see ``plans.stripes``) in one of three ways:
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from mixlens.operators.baskets import popularity, sizes
-from mixlens.plans.joins import lookup, union_all, with_range_chunks
+from mixlens.operators.baskets import Baskets, popularity, sizes
+from mixlens.operators.target import COUNTINGS
+from mixlens.plans.joins import lookup, union_all
+from mixlens.plans.partitioning import task_count
 from mixlens.plans.ranking import numbered_within
 from mixlens.plans.staging import stage, stage_measured
-from mixlens.plans.stripes import Stripes, tasks_for, with_copies
+from mixlens.plans.stripes import CellFormat, Stripes, fits_one_task, tasks_for, with_copies
+from mixlens.plans.tiles import with_range
 
-TILE = 1024
+MEASURES = (*COUNTINGS, "jaccard")
+# The most members that are packed into one row.
+TILE = 2048
 # A playlist is a giant if it has this many times more pairs than the table has rows.
 GIANT_FACTOR = 8
 # The most giants that items carry as columns. Any further ones are tiled.
 MAX_GIANTS = 6
 
 
-def pair_counts(
-    members: DataFrame,
+def pair_lists(
+    baskets: Baskets,
     countings: Sequence[str] = ("playlists",),
     min_shared: int | None = None,
     min_jaccard: float = 0.0,
     once: bool = False,
 ) -> DataFrame:
-    """item, partner and a column per counting, for the pairs that share enough playlists.
+    """Score the pairs that share enough playlists, many to a row.
 
-    Each pair comes in both directions unless ``once``. A ``copies`` column, equal within a
-    playlist, counts the playlist that many times; it may be negative.
+    A ``copies`` column of the members, equal within a playlist, counts that playlist so many times.
+    It may be negative.
+
+    Returns item, and arrays of equal length: ``partner`` and one per counting. Each pair comes in
+    both directions unless ``once``.
     """
-    if (min_shared or min_jaccard) and (countings[0] != "playlists" or "copies" in members.columns):
+    has_copies = "copies" in baskets.members.columns
+    if (min_shared or min_jaccard) and (countings[0] != "playlists" or has_copies):
         raise ValueError("Thresholds need 'playlists' as the first counting, and no copies")
-    members = _with_traits(members, [*countings, *(["jaccard"] if min_jaccard else [])])
-    stripes = _stripes(members, giants_allowed=(min_shared or 1) - 1)
+    baskets = _with_traits(baskets, [*countings, *(["jaccard"] if min_jaccard else [])])
+    stripes = _stripes(baskets, giants_allowed=(min_shared or 1) - 1)
     return stripes.totals(countings, min_shared, min_jaccard, once)
 
 
+def one_row_per_pair(lists: DataFrame) -> DataFrame:
+    """Unnest ``pair_lists``, whose first column may meanwhile have become a URI."""
+    item, _, *countings = lists.columns
+    paired = lists.selectExpr(item, *countings, "posexplode(partner) AS (place, partner)")
+    return paired.selectExpr(item, "partner", *(f"{name}[place] AS {name}" for name in countings))
+
+
+def shared_counts(
+    baskets: Baskets, min_shared: int | None = None, min_jaccard: float = 0.0, once: bool = False
+) -> DataFrame:
+    """``pair_lists`` by shared playlists, as rows of item, partner and playlists."""
+    return one_row_per_pair(pair_lists(baskets, ["playlists"], min_shared, min_jaccard, once))
+
+
 def best_partners(
-    members: DataFrame, measures: Sequence[str], depth: int | Column, min_shared: int = 1
+    baskets: Baskets, measures: Sequence[str], depth: int | Column, min_shared: int = 1
 ) -> DataFrame:
-    """Each item's ``depth`` best partners under each measure: a counting, or ``jaccard``.
+    """Find each item's ``depth`` best partners under each of some ``MEASURES``.
+
+    ``depth`` may be a column of the members that differs by item. A member whose depth is null is
+    still a partner for others, but its item looks for no partners in that playlist. A negative item
+    is the reverse: a tag on its playlists, such as their name, which is nobody's partner.
 
     Returns measure, item, partner, count, score and rank, with ties to the smallest partner.
-    ``depth`` may be a column that differs by item. A member whose depth is null is still a partner
-    for others, but its item looks for no partners in that playlist. A negative item is the reverse:
-    a tag on its playlists, such as their name, which has partners but is nobody's partner.
     """
-    members = _with_traits(members.withColumn("depth", F.lit(depth)), measures)
-    return _stripes(members, MAX_GIANTS, measures).best(measures, min_shared)
+    baskets = baskets.with_members(baskets.members.withColumn("depth", F.lit(depth)))
+    stripes = _stripes(_with_traits(baskets, measures), MAX_GIANTS, measures)
+    return stripes.best(measures, min_shared)
+
+
+def giant_playlists(baskets: Baskets) -> list[int]:
+    """The pids of the playlists that are best left unpaired: at most ``MAX_GIANTS``."""
+    total, longest, _ = baskets.lengths
+    if longest <= _giant_threshold(total):
+        return []
+    return [giant.pid for giant in _largest_giants(sizes(baskets.members), total)]
+
+
+def _giant_threshold(total: int) -> int:
+    return max(TILE, math.isqrt(GIANT_FACTOR * total))
+
 
+def _largest_giants(lengths: DataFrame, total: int) -> list[Row]:
+    giants = lengths.where(F.col("size") > _giant_threshold(total))
+    return giants.orderBy(F.desc("size"), "pid").head(MAX_GIANTS)
 
-def _with_traits(members: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The members with just the columns that the measures need."""
-    unknown = set(measures) - {"pairs", "occurrences", "playlists", "jaccard"}
+
+def _with_traits(baskets: Baskets, measures: Sequence[str]) -> Baskets:
+    """Give the members just the columns that the measures need."""
+    unknown = set(measures) - set(MEASURES)
     if unknown:
-        raise ValueError(f"Unknown measures: {sorted(unknown)}")
-    needed = ["pid", "item", *(name for name in ("copies", "depth") if name in members.columns)]
+        raise ValueError(f"Measures must be among {MEASURES}, not {sorted(unknown)}")
+    needed = {"pid", "item", "copies", "depth"}
     if {"pairs", "occurrences"} & set(measures):
-        needed.append("repeats")
-    members = members.selectExpr(*needed)
-    return lookup(members, stage(popularity(members)), "item") if "jaccard" in measures else members
+        needed.add("repeats")
+    kept = [name for name in baskets.members.columns if name in needed]
+    baskets = baskets.with_members(baskets.members.selectExpr(*kept))
+    if "jaccard" not in measures:
+        return baskets
+    baskets = baskets.staged()
+    return baskets.with_members(baskets.members.join(stage(popularity(baskets.members)), "item"))
 
 
-def _partner_columns(members: DataFrame) -> dict[str, str]:
-    """The member columns that describe an item, and their names when it is the partner."""
-    traits = [
-        name for name in members.columns if name.startswith(("repeats", "popularity", "giant"))
-    ]
-    return {"item": "partner", **{name: f"partner_{name}" for name in traits}}
+def _cell_fields(members: DataFrame) -> dict[str, Column | str]:
+    """What a member's cell tells about it. A tag has no cell."""
+    traits = [name for name in members.columns if name not in ("pid", "item", "copies", "depth")]
+    return {"partner": F.expr("if(item >= 0, item, NULL)"), **dict(zip(traits, traits))}
 
 
-def _stripes(members: DataFrame, giants_allowed: int, ranked_by: Sequence[str] = ()) -> Stripes:
-    size = F.col("size")
-    cells = F.sum(size.cast("double") * size)
-    rows, longest, short_cells = (
-        sizes(members)
-        .agg(F.sum(size), F.max(size), F.sum(F.when(size <= TILE, size * size)))
-        .fillna(0)
-        .first()
-    )
-    if longest <= TILE:
-        return Stripes(_whole_playlists(members), short_cells, rows)
+def _cell_format(baskets: Baskets) -> CellFormat:
+    largest = {"partner": baskets.last_item, "popularity": baskets.lengths.total}
+    fields = _cell_fields(baskets.members)
+    return CellFormat(**{name: largest.get(name, baskets.lengths.longest) for name in fields})
+
 
-    long, measured = stage_measured(sizes(members).where(size > TILE), cells=cells)
-    giants = (
-        long.where(size > math.isqrt(GIANT_FACTOR * rows))
-        .orderBy(size.desc(), "pid")
-        .head(min(giants_allowed, MAX_GIANTS))
+def _stripes(baskets: Baskets, giants_allowed: int, ranked_by: Sequence[str] = ()) -> Stripes:
+    total, longest, squares = baskets.lengths
+    if longest <= TILE:
+        cell_format = _cell_format(baskets)
+        packed = _whole_playlists(baskets.members, cell_format)
+        rows = _unpacked(packed if fits_one_task(total) else stage(packed))
+        return Stripes(rows, cell_format, squares, total)
+
+    baskets = baskets.staged()
+    lengths, measured = stage_measured(
+        sizes(baskets.members), squares=F.expr("coalesce(sum(double(size) * size), 0)")
     )
-    long_cells = measured["cells"] - sum(giant.size**2 for giant in giants)
+    long = lengths.where(F.col("size") > TILE)
+    giants = _largest_giants(long, total)[:giants_allowed]
     giant_pids = [giant.pid for giant in giants]
-    parts = []
+    cells = measured["squares"] - sum(giant.size**2 for giant in giants)
+
+    members = _with_giant_columns(baskets.members, giant_pids) if giants else baskets.members
+    cell_format = _cell_format(baskets.with_members(members))
+    contenders = []
     if giants:
-        members = _with_giant_columns(members, giant_pids)
-        parts = [
-            _giant_contenders(members, giant_pids, order) for order in _giant_orders(ranked_by)
-        ]
+        orders = _giant_orders(ranked_by)
+        contenders = [_giant_contenders(members, giant_pids, by, cell_format) for by in orders]
         members = with_copies(members).where(~F.col("pid").isin(giant_pids))
-    parts.append(_whole_playlists(lookup(members, long, "pid", "left_anti")))
-    parts.append(_tiled_playlists(members, long, long_cells))
-    return Stripes(union_all(parts), short_cells + long_cells, rows * (len(parts) - 1))
+
+    ordinary = _whole_playlists(lookup(members, long, "pid", "left_anti"), cell_format)
+    most = total * (1 + len(contenders))
+    packed = [
+        ordinary if fits_one_task(most) else stage(ordinary),
+        _tile_pairs(members, long, cell_format, tasks_for(members, cells)),
+    ]
+    return Stripes(union_all([*map(_unpacked, packed), *contenders]), cell_format, cells, most)
 
 
-def _packed(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group of bounded size, with its ``members`` and their partner arrays."""
-    member = ", ".join(name for name in members.columns if name not in keys)
-    described = _partner_columns(members)
-    partners = f"collect_list(if(item >= 0, struct({', '.join(described)}), NULL))"
-    arrays = (F.expr(f"{partners}.{name} AS {alias}") for name, alias in described.items())
-    return members.groupBy(*keys).agg(F.expr(f"collect_list(struct({member})) AS members"), *arrays)
+def _packing(members: DataFrame, cell_format: CellFormat) -> list[Column]:
+    """Aggregates: the ``owners``, who look for partners, and everyone's ``cells``."""
+    owner = F.struct(*(name for name in members.columns if name != "pid"))
+    if "depth" in members.columns:
+        owner = F.when(F.col("depth") > 0, owner)
+    return [
+        F.collect_list(owner).alias("owners"),
+        cell_format.collect(**_cell_fields(members)).alias("cells"),
+    ]
 
 
 def _unpacked(packed: DataFrame) -> DataFrame:
-    """One stripe for each member that is to be answered for."""
-    arrays = [name for name in packed.columns if name.startswith("partner")]
-    stripes = packed.select(F.inline("members"), *arrays)
-    return stripes.where("depth > 0") if "depth" in stripes.columns else stripes
+    """One stripe for each owner."""
+    return packed.where("cells IS NOT NULL").selectExpr("inline(owners)", "cells")
 
 
-def _whole_playlists(members: DataFrame) -> DataFrame:
-    return _unpacked(_packed(members.repartition(tasks_for(members, 0), "pid"), ["pid"]))
+def _whole_playlists(members: DataFrame, cell_format: CellFormat) -> DataFrame:
+    """Pack playlists that are known to have at most ``TILE`` members."""
+    spread = members.repartition(task_count(members), "pid")
+    return spread.groupBy("pid").agg(*_packing(members, cell_format))
 
 
-def _tiled_playlists(members: DataFrame, long: DataFrame, cells: float) -> DataFrame:
+def _tile_pairs(
+    members: DataFrame, long: DataFrame, cell_format: CellFormat, tasks: int
+) -> DataFrame:
+    """Pair the owners of each tile of the ``long`` playlists with the cells of each tile."""
     counts = long.select("pid", F.ceil(F.col("size") / TILE).alias("tiles"))
-    placed = lookup(members, counts, "pid").withColumn(
-        "tile", F.expr("pmod(xxhash64(item), tiles)")
+    tiles = (
+        lookup(members, counts, "pid")
+        .groupBy("pid", "tiles", F.expr("pmod(xxhash64(item), tiles) AS tile"))
+        .agg(*_packing(members, cell_format))
     )
-    tiles = _packed(placed, ["pid", "tiles", "tile"])
-    sources = tiles.selectExpr(
-        "pid", "members", "tile AS own_tile", "explode(sequence(0L, tiles - 1)) AS tile"
+    owners = tiles.selectExpr(
+        "pid", "owners", "tile AS own_tile", "explode(sequence(0L, tiles - 1)) AS tile"
     )
-    tasks = tasks_for(members, cells)
-    paired = sources.join(tiles.drop("members"), ["pid", "tile"])
-    return _unpacked(paired.repartition(tasks, "pid", "tile", "own_tile"))
+    paired = owners.join(tiles.drop("owners"), ["pid", "tile"])
+    return paired.repartition(tasks, "pid", "tile", "own_tile")
 
 
 def _with_giant_columns(members: DataFrame, giant_pids: list[int]) -> DataFrame:
@@ -173,7 +229,9 @@ def _giant_orders(measures: Sequence[str]) -> list[list[Column]]:
     return [[*order, F.asc("item")] for used, order in orders.items() if set(used) & set(measures)]
 
 
-def _giant_contenders(members: DataFrame, giant_pids: list[int], order: list[Column]) -> DataFrame:
+def _giant_contenders(
+    members: DataFrame, giant_pids: list[int], order: list[Column], cell_format: CellFormat
+) -> DataFrame:
     """Weightless stripes that show each item of a giant the partners that could win through it.
 
     Among items that are alike in all other giants, an earlier one in ``order`` is at least as good
@@ -186,10 +244,8 @@ def _giant_contenders(members: DataFrame, giant_pids: list[int], order: list[Col
     inside = members.where(F.col("pid").isin(giant_pids))
     classed = inside.where("item >= 0").withColumn("kind", F.array(*elsewhere))
     contenders = numbered_within(classed, ["pid", "kind"], order, "place").select(
-        "pid",
-        "place",
-        *(F.array(name).alias(alias) for name, alias in _partner_columns(members).items()),
+        "pid", "place", cell_format.encode(**_cell_fields(members)).alias("cells")
     )
-    wanted = with_range_chunks(inside.where("depth > 0"), F.col("depth") + 1, "place")
-    stripes = lookup(wanted.withColumn("place", F.explode("place")), contenders, ["pid", "place"])
+    wanted = with_range(inside.where("depth > 0"), F.col("depth") + 1, "place")
+    stripes = lookup(wanted, contenders, ["pid", "place"])
     return stripes.drop("pid", "place").withColumn("copies", F.lit(0))

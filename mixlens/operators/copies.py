@@ -5,9 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.plans.joins import expand_links, lookup, tiled_groups, union_all
+from mixlens.plans.joins import lookup, union_all
 from mixlens.plans.staging import stage, stage_counted
+from mixlens.plans.tiles import expand_links, tiled_groups
 
+# SQL for a hash of a playlist's items that ignores their order.
 FINGERPRINT = "bit_xor(xxhash64(item))"
 # MinHash values per playlist, and the chance to miss a pair that is exactly at the threshold.
 MIN_HASHES = 96
@@ -15,7 +17,7 @@ MISS_CHANCE = 0.01
 
 
 def same_content(members: DataFrame) -> DataFrame:
-    """pid, size and ``first_pid``: the smallest playlist with exactly the same items.
+    """Give each pid its size and ``first_pid``, the smallest playlist with exactly its items.
 
     ``members`` has distinct (pid, item). A fingerprint that ignores order proposes the groups, so
     no playlist is gathered in one row. Each proposal is then checked item by item, and playlists
@@ -54,8 +56,21 @@ def _with_group_size(groups: DataFrame) -> DataFrame:
     return lookup(groups, counts, "first_pid")
 
 
-def copied_playlists(members: DataFrame) -> DataFrame:
-    """pid, first_pid, group_size and distinct_tracks of each playlist that has a copy."""
+def _suspects(named: DataFrame) -> DataFrame:
+    """The playlists that agree with another in the smallest and greatest hashes of their items.
+
+    Repeats cannot change those, so this needs no shuffle of the entries themselves.
+    """
+    extremes = [end(F.xxhash64(F.lit(seed), "item")) for end in (F.min, F.max) for seed in (0, 1)]
+    sketches = named.groupBy("pid").agg(F.xxhash64(*extremes).alias("sketch"))
+    shared = sketches.groupBy("sketch").count().where("count > 1")
+    return lookup(sketches, shared, "sketch").select("pid")
+
+
+def copied_playlists(entries: DataFrame) -> DataFrame:
+    """List each playlist that has a copy: pid, first_pid, group_size and distinct_tracks."""
+    named = entries.where("track_uri IS NOT NULL").selectExpr("pid", "track_uri AS item")
+    members = stage(lookup(named, stage(_suspects(named)), "pid", "left_semi").distinct())
     copied = _with_group_size(same_content(members)).where("group_size > 1")
     return copied.selectExpr("pid", "first_pid", "group_size", "size AS distinct_tracks")
 
@@ -67,7 +82,7 @@ def without_copies(members: DataFrame) -> DataFrame:
 
 
 def band_layout(min_jaccard: float) -> tuple[int, int]:
-    """(bands, hashes per band): the most selective layout that misses few enough pairs."""
+    """Choose (bands, hashes per band): the most selective layout that misses few enough pairs."""
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
 
@@ -101,12 +116,28 @@ def _candidates(members: DataFrame, min_jaccard: float) -> DataFrame:
 
 
 def _to_itself(groups: DataFrame, *more: str) -> DataFrame:
+    """A link from each group to itself, in the form that ``expand_links`` takes."""
     ends = (f"{name} AS {name}{side}" for name in ("group", "group_size") for side in "12")
     return groups.selectExpr(*ends, *more)
 
 
+def _verified(pairs: DataFrame, members: DataFrame, min_jaccard: float) -> DataFrame:
+    """Count the candidate pairs' ``shared`` items, and keep those with enough ``jaccard``."""
+    offered = lookup(pairs, members.selectExpr("pid AS group1", "item"), "group1")
+    seconds = pairs.select("group2").distinct()
+    held = lookup(members.selectExpr("pid AS group2", "item"), seconds, "group2")
+    return (
+        lookup(offered, held, ["group2", "item"])
+        .groupBy(*pairs.columns)
+        .agg(F.count("*").alias("shared"))
+        .withColumn("jaccard", F.expr("shared / (size1 + size2 - shared)"))
+        .where(F.col("jaccard") >= min_jaccard)
+        .drop("size1", "size2")
+    )
+
+
 def similar_playlists(members: DataFrame, min_jaccard: float, min_tracks: int) -> DataFrame:
-    """pid1 < pid2 with their exact ``shared`` items and ``jaccard``, if that is high enough.
+    """Find pid1 < pid2 with their exact ``shared`` items and ``jaccard``, if that is high enough.
 
     Exact copies are always found. The search runs on one playlist per distinct content, so a much
     copied playlist costs nothing until its pairs are written out.
@@ -114,25 +145,15 @@ def similar_playlists(members: DataFrame, min_jaccard: float, min_tracks: int) -
     groups = _with_group_size(same_content(members).where(F.col("size") >= min_tracks))
     groups = stage(groups.withColumnRenamed("first_pid", "group"))
     originals = groups.where("pid = group")
+
     pairs = _candidates(lookup(members, originals, "pid", "left_semi"), min_jaccard)
     for side in "12":
         described = (f"{name} AS {name}{side}" for name in ("group", "group_size", "size"))
         pairs = lookup(pairs, originals.selectExpr(*described), f"group{side}")
-    pairs = stage(pairs.where(f"least(size1, size2) / greatest(size1, size2) >= {min_jaccard}D"))
-    offered = lookup(pairs, members.selectExpr("pid AS group1", "item"), "group1")
-    held = lookup(
-        members.selectExpr("pid AS group2", "item"), pairs.select("group2").distinct(), "group2"
-    )
-    verified = (
-        lookup(offered, held, ["group2", "item"])
-        .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("shared"))
-        .withColumn("jaccard", F.expr("shared / (size1 + size2 - shared)"))
-        .where(F.col("jaccard") >= min_jaccard)
-        .drop("size1", "size2")
-    )
+    alike_in_size = F.least("size1", "size2") / F.greatest("size1", "size2") >= min_jaccard
+    similar = _verified(stage(pairs.where(alike_in_size)), members, min_jaccard)
+
     copied = _to_itself(originals.where("group_size > 1"), "size AS shared", "1.0D AS jaccard")
-    links = expand_links(
-        stage(verified.unionByName(copied)), tiled_groups(groups, ["group"], "pid")
-    )
-    return links.toDF("pid1", "pid2", "shared", "jaccard")
+    links = stage(similar.unionByName(copied))
+    expanded = expand_links(links, tiled_groups(groups, ["group"], "pid"))
+    return expanded.toDF("pid1", "pid2", "shared", "jaccard")

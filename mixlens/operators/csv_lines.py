@@ -12,9 +12,8 @@ from mixlens.schemas import CSV_HEADERS, FLAT_TABLES
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(
-        "fields", evaluated_once(csv_fields.split_outside_quotes(F.col("line")))
-    )
+    fields = csv_fields.split_outside_quotes(F.col("line"))
+    return lines.withColumn("fields", evaluated_once(fields))
 
 
 def _value(place: int, column: StructField) -> Column:
@@ -48,13 +47,8 @@ def typed_rows(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFr
     return _with_fields(lines).where(_fault(table).isNull()).select(*values, *keep)
 
 
-def scan_table(csv_lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
-    """``typed_rows`` of one table's share of the lines of several tables."""
-    return typed_rows(csv_lines.where(F.col("table_name") == table), table, keep)
-
-
 def rejected_lines(csv_lines: DataFrame) -> DataFrame:
-    """Exactly the lines that ``scan_table`` drops, each with its ``reason``."""
+    """Exactly the lines that ``typed_rows`` drops, each with its ``reason``."""
     reason = _by_table({table: _fault(table) for table in FLAT_TABLES})
     judged = _with_fields(csv_lines).select(*csv_lines.columns, reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())

@@ -1,8 +1,10 @@
-"""The order in which the flat tables are exported."""
+"""Lay out the flat tables for export: each in its order, or all in one table."""
 
 from pyspark.sql import DataFrame
 
+from mixlens.plans.joins import tagged_union
 from mixlens.plans.ranking import numbered
+from mixlens.schemas import ENTRY
 
 # Playlists and entries go by numeric id, the catalog by name. The other columns settle all ties.
 EXPORT_ORDER = {
@@ -11,8 +13,14 @@ EXPORT_ORDER = {
     "tracks": ["track_name", "track_uri", "duration_ms", "artist_uri", "album_uri", "album_name"],
     "artists": ["artist_name", "artist_uri"],
 }
+_STACKED_COLUMNS = ["pid", "playlist_name", "num_followers", "track_uri", "pos", *ENTRY.names[1:]]
 
 
 def export_records(rows: DataFrame, table: str) -> DataFrame:
     """A flat table in export order, with each row's ``record_no`` from 1."""
     return numbered(rows, EXPORT_ORDER[table], "record_no").select("record_no", *rows.columns)
+
+
+def stacked(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all four flat tables by table_name, with nulls in the others' columns."""
+    return tagged_union(tables).select("table_name", *_STACKED_COLUMNS)

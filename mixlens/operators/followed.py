@@ -24,7 +24,7 @@ PRIOR_STRENGTH = 20.0
 
 
 def examples(playlists: DataFrame, entries: DataFrame, tracks: DataFrame) -> DataFrame:
-    """pid, followers, and the features as ``slots`` and ``values``, where followers are known."""
+    """Describe each pid with known ``followers`` by sparse features: ``slots`` and ``values``."""
     headers = playlists.groupBy("pid").agg(
         F.max("num_followers").alias("followers"), F.max(name_key("playlist_name")).alias("name")
     )
@@ -44,7 +44,7 @@ def examples(playlists: DataFrame, entries: DataFrame, tracks: DataFrame) -> Dat
 
 
 def follow_chances(described: DataFrame, min_followers: int, hold_out_every: int) -> DataFrame:
-    """pid, followed, held_out and ``probability``, by logistic regression on ``examples``.
+    """Fit a logistic regression to ``examples``; return pid, followed, held_out and probability.
 
     Playlists whose pid is a multiple of ``hold_out_every`` are scored but never learned from.
     """

@@ -4,29 +4,26 @@
 it is finished and stages its state after each step, so a lost executor costs one step at most.
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.in_task import small_graph
-from mixlens.operators.baskets import popularity, sizes
 from mixlens.plans.joins import lookup, union_all
-from mixlens.plans.staging import stage, stage_counted
+from mixlens.plans.staging import concurrently, stage, stage_counted
 
-LAST_STEP_LINKS = 500_000
 
-
-def relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
+def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The links between the labels (item, label) of their ends."""
     for end in ("item", "partner"):
         of_end = labels.select(F.col("item").alias(end), "label")
-        links = lookup(links, of_end, end).drop(end).withColumnRenamed("label", end)
+        links = links.join(of_end, end).drop(end).withColumnRenamed("label", end)
     return links
 
 
-def followed_through(steps: list[DataFrame]) -> DataFrame:
-    """(item, label) after applying labellings in turn. A label that one lacks stays as it is."""
+def _followed_through(steps: list[DataFrame]) -> DataFrame:
+    """Apply labellings (item, label) in turn. A label that the next one lacks stays as it is."""
     labels = steps[-1].select("item", "label")
     for step in reversed(steps[:-1]):
         later = lookup(step.select("item", "label"), labels.toDF("label", "later"), "label", "left")
@@ -35,27 +32,21 @@ def followed_through(steps: list[DataFrame]) -> DataFrame:
 
 
 def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
-    """item, ``component`` (the smallest item connected to it) and component_size.
+    """Give each item its ``component`` (the smallest item connected to it) and component_size.
 
     In each step every node merges into the neighbour that is first in a fresh pseudo-random order
     (Bögeholz, Brand and Todor, "In-database connected component analysis"). The graph shrinks by
-    a constant factor each time, however long its chains are. Once the shrunken graph has been
-    counted at no more than ``LAST_STEP_LINKS``, one task does all the remaining steps.
+    a constant factor each time, however long its chains are.
     """
     steps = [items.selectExpr("item", "item AS label")]
     links, remaining = stage_counted(links)
     while remaining:
-        if len(steps) > 1 and remaining <= LAST_STEP_LINKS:
-            steps.append(
-                links.coalesce(1).mapInArrow(small_graph.components, "item long, label long")
-            )
-            break
         own, other = (f"xxhash64({len(steps)}, {end})" for end in ("item", "partner"))
         first = f"min_by(if({own} <= {other}, item, partner), least({own}, {other})) AS label"
         steps.append(stage(links.groupBy("item").agg(F.expr(first))))
-        merged = relabelled(links, steps[-1]).where("item != partner")
+        merged = _relabelled(links, steps[-1]).where("item != partner")
         links, remaining = stage_counted(merged.distinct())
-    labels = stage(followed_through(steps))
+    labels = stage(_followed_through(steps))
     components = labels.groupBy("label").agg(
         F.min("item").alias("component"), F.count("*").alias("component_size")
     )
@@ -63,7 +54,7 @@ def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def hops_from(start: DataFrame, links: DataFrame) -> DataFrame:
-    """item, ``hops`` and ``via`` (its smallest neighbour one hop nearer), by breadth-first search.
+    """Search breadth first for each item's ``hops`` and ``via``, its smallest nearer neighbour.
 
     A neighbour of the newest level is new or lies in one of the last two, so each step looks only
     at those and not at everything visited.
@@ -114,19 +105,28 @@ def chain_ends(successors: DataFrame) -> DataFrame:
 
 
 def dense_core(members: DataFrame, min_items: int, min_playlists: int) -> DataFrame:
-    """The largest subset of (pid, item) in which both sides keep their minimum degree.
+    """Find the largest subset of (pid, item) in which both sides keep their minimum degree.
 
-    Rare items and short playlists are removed in turn. They are staged first, so the members are
-    not shuffled once there are few enough of them to broadcast.
+    Items and playlists drop out in turn, when they have lost too many neighbours. Only the lists
+    of those that are out are written; the members are filtered by them once, at the end.
     """
-    core = members.select("pid", "item")
-    rare = stage(popularity(core).where(f"popularity < {min_playlists}"))
+    members = members.select("pid", "item")
+    minimum = {"pid": min_items, "item": min_playlists}
+
+    def slack_of(side: str) -> DataFrame:
+        return stage(members.groupBy(side).agg((F.count("*") - minimum[side]).alias("slack")))
+
+    slacks = concurrently(members.sparkSession, [partial(slack_of, side) for side in minimum])
+    slack = dict(zip(minimum, slacks))
+    out, out_count = {}, {"pid": 0}
+    out["item"], out_count["item"] = stage_counted(slack["item"].where("slack < 0").select("item"))
+    side, other = "pid", "item"
     while True:
-        core = lookup(core, rare, "item", "left_anti")
-        short, found = stage_counted(sizes(core).where(f"size < {min_items}"))
-        if not found:
-            return core
-        core = stage(lookup(core, short, "pid", "left_anti"))
-        rare, found = stage_counted(popularity(core).where(f"popularity < {min_playlists}"))
-        if not found:
-            return core
+        lost = members.join(out[other], other, "left_semi").groupBy(side).count()
+        failing = slack[side].join(lost, side, "left").where("slack < coalesce(count, 0)")
+        before = out_count[side]
+        out[side], out_count[side] = stage_counted(failing.select(side))
+        if out_count[side] == before:
+            kept = members.join(out["item"], "item", "left_anti")
+            return kept.join(out["pid"], "pid", "left_anti")
+        side, other = other, side

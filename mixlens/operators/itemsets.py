@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.operators.baskets import in_popularity_order
-from mixlens.operators.cooccurrence import pair_counts
+from mixlens.operators.baskets import track_baskets
+from mixlens.operators.cooccurrence import shared_counts
 from mixlens.operators.copies import without_copies
 from mixlens.plans.joins import lookup, union_all
 from mixlens.plans.staging import concurrently, stage, stage_counted
@@ -34,7 +34,7 @@ def _extended(holders: DataFrame, sets: DataFrame, members: DataFrame, size: int
 
 
 def frequent_track_sets(entries: DataFrame, min_playlists: int, max_size: int) -> DataFrame:
-    """track_set, set_size and playlists of the sets of 2 to ``max_size`` frequent tracks.
+    """Find the sets of 2 to ``max_size`` frequent tracks: track_set, set_size and playlists.
 
     Sets grow one track at a time, from their rarest track to their most popular (Zaki's Eclat).
     A playlist is only ever tested against candidates, never expanded into its own subsets, and
@@ -42,10 +42,10 @@ def frequent_track_sets(entries: DataFrame, min_playlists: int, max_size: int) -
     """
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
-    baskets = in_popularity_order(entries, min_playlists)
+    baskets = track_baskets(entries, min_playlists, order=[F.desc("entries"), "uri"]).staged()
 
     def frequent_pairs() -> DataFrame:
-        pairs = pair_counts(baskets.members, min_shared=min_playlists, once=True)
+        pairs = shared_counts(baskets, min_shared=min_playlists, once=True)
         return stage(pairs.selectExpr("partner AS item0", "item AS item1", "playlists"))
 
     pairs, members = concurrently(

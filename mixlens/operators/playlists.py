@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mixlens.operators.catalog import with_artist
 from mixlens.plans.joins import lookup
+from mixlens.plans.partitioning import co_located, count_keys
 from mixlens.plans.staging import stage
 
 
@@ -52,8 +53,7 @@ def track_popularity(entries: DataFrame) -> DataFrame:
 
 def artist_reach(entries: DataFrame, tracks: DataFrame, playlists: DataFrame) -> DataFrame:
     """Each artist's entries, playlists, followers of those playlists, and most listed track."""
-    credited = with_artist(entries, tracks)
-    listings = credited.groupBy("artist_uri", "pid").count()
+    listings = with_artist(entries, tracks).groupBy("artist_uri", "pid").count()
     reach = (
         lookup(listings, followers(playlists), "pid", "left")
         .groupBy("artist_uri")
@@ -65,10 +65,9 @@ def artist_reach(entries: DataFrame, tracks: DataFrame, playlists: DataFrame) ->
         )
     )
     best_known = (
-        credited.groupBy("artist_uri", "track_uri")
-        .agg(F.count_distinct("pid").alias("playlists"))
+        with_artist(contents(entries).groupBy("track_uri").count(), tracks)
         .groupBy("artist_uri")
-        .agg(_leader("track_uri", "playlists").alias("top_track"))
+        .agg(_leader("track_uri", "count").alias("top_track"))
     )
     return reach.join(best_known, "artist_uri")
 
@@ -79,13 +78,14 @@ def profiles(playlists: DataFrame, entries: DataFrame, tracks: DataFrame) -> Dat
         F.min("artist_uri").alias("artist_uri"),
         F.max(F.when(F.col("duration_ms") > 0, F.col("duration_ms"))).alias("duration_ms"),
     )
+    detailed = lookup(entries, facts, "track_uri", "left")
     by_artist = (
-        lookup(entries.groupBy("pid", "track_uri").count(), facts, "track_uri", "left")
+        co_located(detailed, "pid", count_keys(entries, "pid"))
         .groupBy("pid", "artist_uri")
         .agg(
-            F.sum("count").alias("entries"),
-            F.count("track_uri").alias("tracks"),
-            F.sum(F.col("count") * F.col("duration_ms")).alias("duration_ms"),
+            F.count("*").alias("entries"),
+            F.count_distinct("track_uri").alias("tracks"),
+            F.sum("duration_ms").alias("duration_ms"),
         )
     )
     leading_entries = F.max(F.when(F.col("artist_uri").isNotNull(), F.col("entries")))
@@ -100,34 +100,3 @@ def profiles(playlists: DataFrame, entries: DataFrame, tracks: DataFrame) -> Dat
     return described.join(playlists.select("pid").distinct(), "pid", "full").fillna(
         0, ["entries", "distinct_tracks", "distinct_artists", "duration_ms"]
     )
-
-
-def whole_albums(entries: DataFrame, tracks: DataFrame, min_tracks: int) -> DataFrame:
-    """The playlists that hold every catalog track of an album of at least ``min_tracks``.
-
-    An album is tried only on the playlists that have its rarest track, so a hit that is on
-    thousands of compilations does not pair each of them with all its playlists.
-    """
-    listed = stage(tracks.where("album_uri != ''").select("album_uri", "track_uri").distinct())
-    held = stage(contents(entries))
-    rarest = (
-        lookup(listed, held.groupBy("track_uri").count(), "track_uri", "left")
-        .groupBy("album_uri")
-        .agg(
-            F.expr("count(*) AS album_tracks"),
-            F.expr("min_by(track_uri, coalesce(count, 0)) AS track_uri"),
-        )
-        .where(F.col("album_tracks") >= min_tracks)
-    )
-    lengths = held.groupBy("pid").agg(F.count("*").alias("length"))
-    hopeful = lookup(lookup(held, rarest, "track_uri"), lengths, "pid").where(
-        "length >= album_tracks"
-    )
-    required = lookup(hopeful.drop("track_uri"), listed, "album_uri")
-    return (
-        lookup(required, held, ["pid", "track_uri"])
-        .groupBy("pid", "album_uri", "album_tracks", "length")
-        .count()
-        .where("count = album_tracks")
-        .selectExpr("pid", "album_uri", "album_tracks", "album_tracks / length AS playlist_share")
-    )

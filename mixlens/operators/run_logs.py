@@ -11,6 +11,16 @@ from mixlens.schemas import LOG_EVENT
 BYTES_PER_MB = 1024 * 1024
 
 
+def mentioning(log_lines: DataFrame, kind: str) -> DataFrame:
+    """Keep the lines that could be events whose name starts with ``SparkListener<kind>``.
+
+    Searching a line is far cheaper than parsing it. A line with a Unicode escape could spell the
+    name in another way, and is kept too.
+    """
+    line = F.col("line")
+    return log_lines.where(line.contains(f"SparkListener{kind}") | line.contains("\\u"))
+
+
 def events(log_lines: DataFrame) -> DataFrame:
     """One flat row per log line. A column is null on the lines that it does not apply to."""
     event = F.col("event")

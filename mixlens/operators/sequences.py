@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from mixlens.operators.catalog import with_artist
 from mixlens.plans.joins import lookup
+from mixlens.plans.partitioning import co_located, count_keys
 from mixlens.plans.staging import stage
 
+# Positions per block.
 BLOCK = 8192
 
 
@@ -30,7 +32,7 @@ def transitions(entries: DataFrame) -> DataFrame:
     blocks = f"explode(sequence({_block('pos')}, {_block('pos + 1')})) AS block"
     window = "OVER (PARTITION BY pid, block ORDER BY pos)"
     counts = stage(
-        slots(entries)
+        slots(co_located(entries, "pid", count_keys(entries, "pid")))
         .selectExpr("*", blocks)
         .selectExpr(
             f"lag(track_uri) {window} AS track1",
@@ -47,18 +49,16 @@ def transitions(entries: DataFrame) -> DataFrame:
     )
 
 
-def artist_runs(entries: DataFrame, tracks: DataFrame, min_length: int) -> DataFrame:
-    """The longest stretches of at least ``min_length`` consecutive positions by one artist.
+def _run_pieces(placed: DataFrame, min_length: int) -> DataFrame:
+    """The runs within each block. One that touches an edge lists its ``open_tracks``.
 
     Within a run, the position and the count of the artist's tracks so far rise together, so their
-    difference names the run. That finds the pieces within each block, and then once more joins
-    up the few pieces that reach a block's edge.
+    difference names the run.
     """
     so_far = "row_number() OVER (PARTITION BY pid, artist_uri, block ORDER BY pos)"
     at_edge = f"{_block('first_pos - 1')} != {_block('first_pos + run_length')}"
-    pieces = stage(
-        with_artist(slots(entries), tracks)
-        .selectExpr("*", f"{_block('pos')} AS block")
+    return (
+        placed.selectExpr("*", f"{_block('pos')} AS block")
         .selectExpr("*", f"pos - {so_far} AS run")
         .groupBy("pid", "artist_uri", "block", "run")
         .agg(
@@ -76,10 +76,13 @@ def artist_runs(entries: DataFrame, tracks: DataFrame, min_length: int) -> DataF
             f"if({at_edge}, tracks, NULL) AS open_tracks",
         )
     )
+
+
+def _joined_up(open_pieces: DataFrame) -> DataFrame:
+    """Join the pieces that meet at the edge of a block, of which each block has at most two."""
     so_far = "sum(run_length) OVER (PARTITION BY pid, artist_uri ORDER BY first_pos)"
-    joined_up = (
-        pieces.where("open_tracks IS NOT NULL")
-        .selectExpr("*", f"first_pos + run_length - {so_far} AS run")
+    return (
+        open_pieces.selectExpr("*", f"first_pos + run_length - {so_far} AS run")
         .selectExpr("*", "explode(open_tracks) AS track_uri")
         .groupBy("pid", "artist_uri", "run")
         .agg(
@@ -89,5 +92,11 @@ def artist_runs(entries: DataFrame, tracks: DataFrame, min_length: int) -> DataF
         )
         .drop("run")
     )
+
+
+def artist_runs(entries: DataFrame, tracks: DataFrame, min_length: int) -> DataFrame:
+    """Find the longest stretches of at least ``min_length`` consecutive positions by one artist."""
+    pieces = stage(_run_pieces(with_artist(slots(entries), tracks), min_length))
     closed = pieces.where("open_tracks IS NULL").drop("open_tracks")
-    return closed.unionByName(joined_up).where(F.col("run_length") >= min_length)
+    runs = closed.unionByName(_joined_up(pieces.where("open_tracks IS NOT NULL")))
+    return runs.where(F.col("run_length") >= min_length)

@@ -1,4 +1,4 @@
-"""What occurs together with one given track. The work is linear in the entries.
+"""What occurs together with one given track, the target. The work is linear in the entries.
 
 A track that occurs m times in a playlist that holds the target n times scores there:
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.plans.joins import lookup, union_all
-from mixlens.plans.staging import stage, stage_measured
+from mixlens.plans.ranking import first_per_group
+from mixlens.plans.staging import concurrently, stage, stage_measured
 
 DEFAULT_TARGET = "music:track:5GlassHarborNights0001"
 COUNTINGS = ("pairs", "occurrences", "playlists")
@@ -33,36 +34,47 @@ def holding_playlists(entries: DataFrame, target: str) -> DataFrame:
     )
 
 
-def scores(entries: DataFrame, target: str, countings: Sequence[str] = COUNTINGS) -> DataFrame:
-    """track1 (the target), each track2 that shares a playlist with it, and the given countings.
+def holders_of(entries: DataFrame, target: str) -> DataFrame:
+    """Stage the target's playlists: pid, track1 (the target) and its ``target_rows`` there.
 
-    The target's playlists are staged first. If they prove few enough to broadcast, as they do for
-    all but the hits, the entries are filtered where they lie and never shuffled.
+    If they prove few enough to broadcast, as they do for all but the hits, ``scores_in`` filters
+    the entries where they lie and never shuffles them.
     """
-    unknown = set(countings) - set(COUNTINGS)
-    if unknown:
-        raise ValueError(f"Countings must be among {COUNTINGS}, not {sorted(unknown)}")
-    holders = stage(
+    return stage(
         entries.where(F.col("track_uri") == target)
         .groupBy("pid", F.col("track_uri").alias("track1"))
         .agg(F.count("*").alias("target_rows"))
     )
+
+
+def scores_in(entries: DataFrame, holders: DataFrame, countings: Sequence[str]) -> DataFrame:
+    """Score the other tracks of the playlists from ``holders_of``: track1, track2, countings."""
+    unknown = set(countings) - set(COUNTINGS)
+    if unknown:
+        raise ValueError(f"Countings must be among {COUNTINGS}, not {sorted(unknown)}")
     totals = {
         "pairs": F.sum("target_rows"),
         "occurrences": F.count("*"),
         "playlists": F.count_distinct("pid"),
     }
     return (
-        lookup(entries.where(F.col("track_uri") != target), holders, "pid")
+        lookup(entries, holders, "pid")
+        .where("track_uri != track1")
         .groupBy("track1", F.col("track_uri").alias("track2"))
         .agg(*(totals[counting].alias(counting) for counting in countings))
     )
 
 
+def scores(entries: DataFrame, target: str, countings: Sequence[str] = COUNTINGS) -> DataFrame:
+    """Score each track2 that shares a playlist with track1, the target, in the given countings."""
+    others = entries.where(F.col("track_uri") != target)
+    return scores_in(others, holders_of(entries, target), countings)
+
+
 def updated_scores(
     known: DataFrame, entries: DataFrame, arrived: DataFrame, target: str
 ) -> DataFrame:
-    """The ``known`` scores of ``entries``, brought up to date for those that have ``arrived``.
+    """Bring the ``known`` scores of ``entries`` up to date for the entries that have ``arrived``.
 
     Only the playlists that gained entries are scored, before and after. The difference is added.
     """
@@ -77,21 +89,60 @@ def updated_scores(
 
 
 def best_partner(entries: DataFrame, target: str, counting: str) -> DataFrame:
-    """track1, track2 and count of the highest scorer, ties to the smallest URI; at most one row."""
+    """The highest scorer, ties to the smallest URI: at most one row of track1, track2 and count."""
     scored = scores(entries, target, [counting]).withColumnRenamed(counting, "count")
     return scored.orderBy(F.desc("count"), "track2").limit(1)
 
 
-def with_track_names(matches: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Name track1 and track2 by every catalog row that they have. Unknown tracks drop out."""
+def winner_of_each_counting(scored: DataFrame) -> DataFrame:
+    """``best_partner`` under every ``counting`` of one table of ``scores``."""
+    stacked = scored.unpivot(["track1", "track2"], None, "counting", "count")
+    return first_per_group(stacked, ["counting"], [F.desc("count"), "track2"])
+
+
+def with_track_names(
+    matches: DataFrame, tracks: DataFrame, target: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Name track1 and track2 by every catalog row that they have. Unknown tracks drop out.
+
+    If track1 is always one ``target``, saying so lets the scan for its names skip the rest.
+    """
     names = tracks.select("track_uri", "track_name")
-    for side in ("track2", "track1"):
-        matches = lookup(matches, names.toDF(side, f"{side}Name"), side)
-    return matches.select("track1", "track1Name", "track2", "track2Name", "count")
+    of_track1 = names if target is None else names.where(F.col("track_uri") == target)
+    return (
+        matches.join(names.toDF("track2", "track2Name"), "track2")
+        .join(of_track1.toDF("track1", "track1Name"), "track1")
+        .select(*keep, "track1", "track1Name", "track2", "track2Name", "count")
+    )
 
 
 def most_similar_track(
     entries: DataFrame, tracks: DataFrame, target: str, counting: str = "occurrences"
 ) -> DataFrame:
     """The target's best partner with both names. A nameless winner is not replaced."""
-    return with_track_names(best_partner(entries, target, counting), tracks)
+    return with_track_names(best_partner(entries, target, counting), tracks, target)
+
+
+def affinities(entries: DataFrame, target: str) -> DataFrame:
+    """Measure how much more often than by chance each track shares a playlist with the target.
+
+    Returns track_uri, shared, playlists, ``lift`` (shared over what independence would give) and
+    ``correlation`` (the phi coefficient, which is null if either track is in every playlist).
+    """
+    named = entries.where("track_uri IS NOT NULL")
+    holders = holders_of(entries, target)
+    total, with_target = map(
+        float,
+        concurrently(entries.sparkSession, [named.select("pid").distinct().count, holders.count]),
+    )
+    others = named.where(F.col("track_uri") != target).select("pid", "track_uri").distinct()
+    shared, playlists = F.col("shared"), F.col("playlists")
+    spread = F.sqrt(playlists * (total - playlists) * with_target * (total - with_target))
+    return (
+        others.join(holders, "pid", "left")
+        .groupBy("track_uri")
+        .agg(F.count("target_rows").alias("shared"), F.count("*").alias("playlists"))
+        .where("shared > 0")
+        .withColumn("lift", shared * total / (playlists * with_target))
+        .withColumn("correlation", F.try_divide(shared * total - playlists * with_target, spread))
+    )

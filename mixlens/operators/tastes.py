@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.vectors import hashed_slot, sparse_vector
 from mixlens.operators.catalog import with_artist
-from mixlens.plans.joins import lookup
 from mixlens.plans.staging import stage_counted
 
 # Artists are hashed into this many dimensions, which fixes the size of the model.
@@ -14,30 +13,29 @@ ARTIST_SLOTS = 1 << 15
 
 
 def artist_mixes(entries: DataFrame, tracks: DataFrame) -> DataFrame:
-    """pid, distinct_artists and ``features``: its entries per artist, scaled to length 1."""
-    slots = (
+    """Give each pid its distinct_artists and ``features``: entries per artist, scaled to length 1.
+
+    A playlist is gathered only after it has been summed into at most ``ARTIST_SLOTS`` rows.
+    """
+    gathered = (
         with_artist(entries, tracks)
-        .groupBy("pid", "artist_uri")
-        .count()
         .groupBy("pid", hashed_slot("artist_uri", ARTIST_SLOTS).alias("slot"))
-        .agg(F.pow(F.sum("count"), 2).alias("square"), F.count("*").alias("artists"))
-    )
-    whole = slots.groupBy("pid").agg(F.sum("square").alias("squares"))
-    # One division of exact numbers, so that proportional mixes are equal to the last bit.
-    share = F.sqrt(F.col("square") / F.col("squares"))
-    cells = F.sort_array(F.collect_list(F.struct("slot", share.alias("share"))))
-    return (
-        lookup(slots, whole, "pid")
+        .agg(F.expr("pow(count(*), 2) AS square"), F.count_distinct("artist_uri").alias("artists"))
         .groupBy("pid")
         .agg(
             F.sum("artists").alias("distinct_artists"),
-            sparse_vector(cells["slot"], cells["share"], ARTIST_SLOTS).alias("features"),
+            F.sum("square").alias("squares"),
+            F.sort_array(F.collect_list(F.struct("slot", "square"))).alias("cells"),
         )
     )
+    # One division of exact numbers, so that proportional mixes are equal to the last bit.
+    shares = F.transform("cells.square", lambda square: F.sqrt(square / F.col("squares")))
+    features = sparse_vector(F.col("cells.slot"), shares, ARTIST_SLOTS)
+    return gathered.select("pid", "distinct_artists", features.alias("features"))
 
 
 def taste_clusters(entries: DataFrame, tracks: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """pid, distinct_artists and a k-means ``cluster_id`` for each playlist with an artist."""
+    """Give each playlist that has an artist its distinct_artists and a k-means ``cluster_id``."""
     mixes, playlists = stage_counted(artist_mixes(entries, tracks))
     if playlists < 2 or clusters < 2:
         return mixes.select("pid", "distinct_artists", F.lit(0).alias("cluster_id"))

@@ -3,7 +3,7 @@
 Versions of a playlist are ordered by modified_at, with null as the oldest, then by update_id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.plans.joins import lookup
@@ -59,6 +59,20 @@ def merge_catalog(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _presence() -> list[Column]:
+    """Aggregates: whether a track is in the ``newer`` version, and whether in the older."""
+    return [F.bool_or("newer").alias("now"), F.bool_or(~F.col("newer")).alias("before")]
+
+
+def _changes() -> list[Column]:
+    """Aggregates over ``_presence``: how many were added, removed and kept."""
+    return [
+        F.count_if(~F.col("before")).alias("added"),
+        F.count_if(~F.col("now")).alias("removed"),
+        F.count_if(F.col("before") & F.col("now")).alias("kept"),
+    ]
+
+
 def revision_diffs(updates: DataFrame, entries: DataFrame) -> DataFrame:
     """How many distinct tracks each version adds, removes and keeps.
 
@@ -70,9 +84,8 @@ def revision_diffs(updates: DataFrame, entries: DataFrame) -> DataFrame:
         "update_id", "pid", F.col("version").cast("int")
     )
     delivered = updates.select("update_id", F.explode("tracks.track_uri").alias("track_uri"))
-    stored = lookup(entries, updates.select("pid").distinct(), "pid").withColumn(
-        "version", F.lit(0)
-    )
+    updated = updates.select("pid").distinct()
+    stored = lookup(entries, updated, "pid").withColumn("version", F.lit(0))
     changes = (
         lookup(delivered, versions, "update_id")
         .unionByName(stored, allowMissingColumns=True)
@@ -81,14 +94,29 @@ def revision_diffs(updates: DataFrame, entries: DataFrame) -> DataFrame:
             "pid", "track_uri", "stack(2, version, true, version + 1, false) AS (version, newer)"
         )
         .groupBy("pid", "version", "track_uri")
-        .agg(F.bool_or("newer").alias("now"), F.bool_or(~F.col("newer")).alias("before"))
+        .agg(*_presence())
         .groupBy("pid", "version")
-        .agg(
-            F.count_if(~F.col("before")).alias("added"),
-            F.count_if(~F.col("now")).alias("removed"),
-            F.count_if(F.col("before") & F.col("now")).alias("kept"),
-        )
+        .agg(*_changes())
     )
     counts = ["added", "removed", "kept"]
     compared = versions.join(changes, ["pid", "version"], "left").fillna(0, counts)
     return compared.select("update_id", "pid", "version", *counts)
+
+
+def track_churn(versions: DataFrame, entries: DataFrame) -> DataFrame:
+    """Count the playlists that ``latest_versions`` add each track to, remove it from, keep it in.
+
+    Only the tracks that gain or lose a playlist are listed.
+    """
+    stored = lookup(entries, versions.select("pid"), "pid", "left_semi")
+    return (
+        stored.withColumn("newer", F.lit(False))
+        .unionByName(version_entries(versions).withColumn("newer", F.lit(True)))
+        .where(F.col("track_uri").isNotNull())
+        .groupBy("track_uri", "pid")
+        .agg(*_presence())
+        .groupBy("track_uri")
+        .agg(*_changes())
+        .where("added > 0 OR removed > 0")
+        .withColumn("net_gain", F.col("added") - F.col("removed"))
+    )

@@ -1,7 +1,8 @@
 """Random-walk scores on the co-occurrence graph, computed without building that graph.
 
 Scores flow from items into their playlists and back out, so an iteration is linear in the
-members, however long a playlist is.
+members, however long a playlist is. Each direction is a table of routes (node, share, members):
+every one of the members gets ``share`` of the node's score.
 """
 
 from functools import partial
@@ -9,96 +10,125 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.operators.baskets import sizes
-from mixlens.plans.joins import lookup, tiled_groups
-from mixlens.plans.staging import concurrently, stage, stage_counted
+from mixlens.operators.baskets import Baskets, sizes
+from mixlens.plans.joins import lookup
+from mixlens.plans.partitioning import is_hot, task_count
+from mixlens.plans.staging import concurrently, stage, stage_measured
+from mixlens.plans.tiles import tiled_groups
 
 # Iterations between two staged states. Those in one plan share their shuffles of the routes.
 ITERATIONS_PER_STAGE = 5
 
 
-def _routes(members: DataFrame, senders: DataFrame, sender: str, receiver: str) -> DataFrame:
-    """Rows (node, share, members): each of the members gets ``share`` of the node's score.
+class _Routes:
+    """The staged routes from each of some senders to its members."""
 
-    ``senders`` has each sender's share and its group_size. A hit or a giant playlist becomes many
-    rows of bounded length.
-    """
+    def __init__(self, rows: DataFrame, senders: dict[str, int]):
+        self.rows = stage(rows)
+        self.has_hot_sender = is_hot(senders["largest"], senders["total"], task_count(rows))
+
+    def pass_on(self, scores: DataFrame) -> DataFrame:
+        """What each receiving ``node`` gets from the senders' scores, as its ``score``."""
+        # Scores come partitioned by node. Only a hot sender is worth shuffling them once more.
+        join = lookup if self.has_hot_sender else DataFrame.join
+        return (
+            join(self.rows, scores, "node")
+            .selectExpr("explode(members) AS node", "share * score AS score")
+            .groupBy("node")
+            .agg(F.expr("sum(score) AS score"))
+        )
+
+
+def _tiled(members: DataFrame, senders: DataFrame, sender: str, receiver: str) -> DataFrame:
+    """Route rows of bounded length, from each sender's ``share`` and ``group_size``."""
     tiles = tiled_groups(lookup(members, senders, sender), [sender, "share"], receiver)
     return tiles.selectExpr(f"{sender} AS node", "share", "members")
 
 
-def _passed_on(scores: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each receiving ``node`` and its ``score``. A ``private`` flag is part of a basket's key."""
-    keys = [name for name in scores.columns if name != "score"]
-    kept = [name for name in routes.columns if name == "private" and name not in keys]
-    return (
-        lookup(routes, scores, keys)
-        .selectExpr(*kept, "explode(members) AS node", "share * score AS score")
-        .groupBy(*kept, "node")
-        .agg(F.expr("sum(score) AS score"))
+def _staged_senders(senders: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Stage the senders, and measure their count and their largest and total ``group_size``."""
+    return stage_measured(
+        senders,
+        count=F.count("*"),
+        largest=F.expr("coalesce(max(group_size), 0)"),
+        total=F.expr("coalesce(sum(group_size), 0)"),
     )
 
 
-def _walk(
-    scores: DataFrame, inward: DataFrame, outward: DataFrame, updates: list[Column]
-) -> DataFrame:
+def _walk(scores: DataFrame, inward: _Routes, outward: _Routes, updates: list[Column]) -> DataFrame:
     """Pass the scores into the playlists and back out, once for each expression in ``updates``."""
-    inward, outward = concurrently(
-        scores.sparkSession, [partial(stage, inward), partial(stage, outward)]
-    )
     scores = scores.withColumnRenamed("item", "node")
     for done, update in enumerate(updates):
         if done and done % ITERATIONS_PER_STAGE == 0:
             scores = stage(scores)
-        scores = _passed_on(_passed_on(scores, inward), outward).withColumn("score", update)
+        scores = outward.pass_on(inward.pass_on(scores)).withColumn("score", update)
     return scores.withColumnRenamed("node", "item")
 
 
-def pagerank(items: DataFrame, members: DataFrame, damping: float, iterations: int) -> DataFrame:
-    """item and ``score``, where two items are linked by the number of playlists that they share.
+def pagerank(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
+    """Each item's ``score``, where two items are linked by the playlists that they share.
 
     An item takes all that each of its playlists was given, which includes its own gift. To cancel
-    that, each item also gives a negative amount to a private basket. Items that share no playlist
-    all have one score, which is followed as a plain number.
+    that, each item also gives a negative amount to a pool of its own, which has a negative number.
+    Items that share no playlist all have one score, which is followed as a plain number.
     """
-    lengths = stage(sizes(members).where("size > 1"))
-    shared = lookup(members, lengths, "pid")
-    givers, linked = stage_counted(
-        shared.groupBy("item").agg(
-            F.expr("1 / sum(size - 1) AS share"), F.count("*").alias("group_size")
+    members = baskets.staged().members
+    pools, of_pools = _staged_senders(
+        sizes(members)
+        .where("size > 1")
+        .selectExpr("pid", "monotonically_increasing_id() AS pool", "size AS group_size")
+    )
+    pooled = members.join(pools, "pid")
+    givers, of_givers = _staged_senders(
+        pooled.groupBy("item").agg(
+            F.expr("1 / sum(group_size - 1) AS share"), F.expr("count(*) AS group_size")
         )
     )
-    pools = lengths.selectExpr("pid", "1.0D AS share", "size AS group_size")
-
-    def with_private(routes: DataFrame, share: str) -> DataFrame:
-        private = givers.selectExpr("item", share, "array(item)", "true")
-        return routes.selectExpr("*", "false AS private").union(private)
+    gifts = _tiled(pooled.select("item", "pool"), givers, "item", "pool").union(
+        givers.selectExpr("item", "-group_size * share", "array(-1 - item)")
+    )
+    payouts = (
+        tiled_groups(pooled, ["pool"], "item")
+        .selectExpr("pool AS node", "1.0D AS share", "members")
+        .union(givers.selectExpr("-1 - item", "1.0D", "array(item)"))
+    )
+    inward, outward, item_count = concurrently(
+        members.sparkSession,
+        [
+            partial(_Routes, gifts, of_givers),
+            partial(_Routes, payouts, of_pools),
+            baskets.items.count,
+        ],
+    )
 
-    total = max(items.count(), 1)
+    total, unlinked = max(item_count, 1), item_count - of_givers["count"]
     floors = [1 / total]
     for _ in range(iterations):
-        floors.append((1 - damping + damping * (total - linked) * floors[-1]) / total)
-    scores = _walk(
-        givers.select("item", F.lit(floors[0]).alias("score")),
-        with_private(_routes(shared, givers, "item", "pid"), "-group_size * share"),
-        with_private(_routes(members, pools, "pid", "item"), "1.0D"),
-        [floor + damping * F.col("score") for floor in floors[1:]],
-    )
-    return items.select("item").join(scores, "item", "left").fillna({"score": floors[-1]})
-
-
-def walk_with_restart(
-    start: DataFrame, members: DataFrame, damping: float, iterations: int
-) -> DataFrame:
-    """item and ``score`` of all that a walk reaches which keeps returning to one ``start``."""
-
-    def evenly(sender: str, receiver: str) -> DataFrame:
-        degrees = members.groupBy(sender).agg(F.count("*").alias("group_size"))
-        return _routes(
-            members, degrees.selectExpr("*", "1 / group_size AS share"), sender, receiver
+        floors.append((1 - damping + damping * unlinked * floors[-1]) / total)
+    first = givers.select("item", F.lit(floors[0]).alias("score"))
+    updates = [floor + damping * F.col("score") for floor in floors[1:]]
+    scores = _walk(first, inward, outward, updates)
+    return baskets.items.select("item").join(scores, "item", "left").fillna({"score": floors[-1]})
+
+
+def walk_with_restart(baskets: Baskets, start: str, damping: float, iterations: int) -> DataFrame:
+    """The ``score`` of each item reached by a walk that keeps returning to the URI ``start``."""
+    members = baskets.staged().members
+
+    def evenly(sender: str, receiver: str) -> _Routes:
+        senders, measured = _staged_senders(
+            members.groupBy(sender).agg(
+                F.expr("1 / count(*) AS share"), F.expr("count(*) AS group_size")
+            )
         )
+        return _Routes(_tiled(members, senders, sender, receiver), measured)
 
-    is_start = F.col("node").isin([row.item for row in start.head(1)])
-    update = F.when(is_start, 1 - damping).otherwise(0) + damping * F.col("score")
-    scores = start.selectExpr("item", "1.0D AS score")
-    return _walk(scores, evenly("item", "pid"), evenly("pid", "item"), [update] * iterations)
+    first = baskets.item_of(start).selectExpr("item", "1.0D AS score")
+    inward, outward, found = concurrently(
+        members.sparkSession,
+        [partial(evenly, "item", "pid"), partial(evenly, "pid", "item"), first.first],
+    )
+    if found is None:
+        return first
+    restart = F.when(F.col("node") == found.item, 1 - damping).otherwise(0)
+    return _walk(first, inward, outward, [restart + damping * F.col("score")] * iterations)

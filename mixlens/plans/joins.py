@@ -1,14 +1,11 @@
-"""Joins that stay balanced when one key is hot."""
+"""Combine tables: a join that stays balanced when one key is hot, and unions by column name."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RANGE_CHUNK = 4096
-GROUP_TILE = 512
-
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -37,55 +34,3 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def tagged_union(tables: dict[str, DataFrame], tag: str = "table_name") -> DataFrame:
     """Stack tables, with each one's name in a leading column."""
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items())
-
-
-def task_count(rows: DataFrame) -> int:
-    """How many tasks to give a step that does far more work than its input's size suggests."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def with_range_chunks(rows: DataFrame, last: Column, name: str) -> DataFrame:
-    """Repeat each row with arrays of bounded length that together hold 1 to ``last`` (>= 1)."""
-    starts = F.sequence(F.lit(1).cast("long"), last.cast("long"), F.lit(RANGE_CHUNK).cast("long"))
-    start = F.col("_start")
-    return (
-        rows.withColumn("_start", F.explode(starts))
-        .withColumn(name, F.sequence(start, F.least(start + (RANGE_CHUNK - 1), last)))
-        .drop("_start")
-    )
-
-
-def tiled_groups(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
-    """Pack groups into arrays of bounded length: the ``group`` columns, tiles, tile and members.
-
-    ``rows`` has a ``group_size`` column, from which a group's number of ``tiles`` follows.
-    """
-    tiles = f"ceil(group_size / {GROUP_TILE})"
-    placed = rows.selectExpr("*", f"{tiles} AS tiles", f"pmod(xxhash64({member}), {tiles}) AS tile")
-    return placed.groupBy(*group, "tiles", "tile").agg(F.collect_list(member).alias("members"))
-
-
-def expand_links(links: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Turn links between groups into links between their members, with member1 < member2.
-
-    ``tiles`` comes from ``tiled_groups`` with one column ``group``. A link has group1, group2 and
-    their sizes group_size1 and group_size2; its other columns are kept. A link from a group to
-    itself pairs its own members once. Each pair of tiles is its own unit of work, so the output
-    of a huge group is shared among all tasks.
-    """
-    carried = [name for name in links.columns if not name.startswith("group")]
-    for side in "12":
-        keys = [f"group{side}", f"tile{side}"]
-        last = f"ceil(group_size{side} / {GROUP_TILE}) - 1"
-        links = links.selectExpr("*", f"explode(sequence(0L, {last})) AS tile{side}")
-        members = tiles.select("group", "tile", "members").toDF(*keys, f"members{side}")
-        links = lookup(links, members, keys)
-    return (
-        links.repartition(task_count(links), "group1", "tile1", "group2", "tile2")
-        .selectExpr("*", "explode(members1) AS one")
-        .selectExpr("*", "explode(members2) AS other")
-        .where("group1 != group2 OR one < other")
-        .selectExpr("least(one, other) AS member1", "greatest(one, other) AS member2", *carried)
-    )

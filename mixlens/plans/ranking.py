@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixlens.plans.joins import lookup
-from mixlens.plans.staging import checkpoint
+from mixlens.plans.staging import checkpoint, stage_measured
 
 Order = Sequence[str | Column]
 
@@ -41,6 +41,22 @@ def sorted_evenly(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
+def ordered_ids(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """Stage distinct rows with ids that rise with ``order``; also return a bound on the ids.
+
+    Unlike ``numbered`` it takes a single pass, at the price of a gap after each partition.
+    """
+    place = F.col(name).bitwiseAND((1 << ROW_BITS) - 1)
+    partition = F.shiftright(name, ROW_BITS)
+    staged, last = stage_measured(
+        rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()),
+        place=F.coalesce(F.max(place), F.lit(0)),
+        partition=F.coalesce(F.max(partition), F.lit(0)),
+    )
+    stride = last["place"] + 1
+    return staged.withColumn(name, partition * stride + place), (last["partition"] + 1) * stride
+
+
 def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Sort the rows and number them from 1 without gaps.
 

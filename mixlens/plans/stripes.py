@@ -1,44 +1,74 @@
-"""Sparse matrix products by stripes, without a row per pair.
+"""Sum scores over pairs without a row per pair.
 
-A stripe is one row that stands for many pairs: an ``item`` and an array ``partner`` of bounded
-length (Lin and Dyer, "Data-Intensive Text Processing with MapReduce", section 3.2). Spark
-shuffles the stripes by item. Each task then adds up whole items with NumPy and emits only the
-pairs that were asked for, so pairs are never shuffled and a top-k search never produces the rest.
+A stripe is one row that stands for many pairs: an ``item``, and a bounded number of ``cells`` that
+each name a partner (Lin and Dyer, "Data-Intensive Text Processing with MapReduce", section 3.2).
+Spark shuffles the stripes by item. Each task then adds up whole items with NumPy and emits only
+the pairs that were asked for, so a top-k search never produces the rest.
 
-Optional columns, none of which may hold nulls:
+Stripes may have further columns, and cells further fields of the same names. None may be null.
 
-* ``copies`` multiplies the whole stripe.
-* ``repeats`` and ``partner_repeats`` weight the two sides, as far as the counting uses them.
-* ``popularity`` and ``partner_popularity`` are the set sizes for the Jaccard index.
-* ``giant<n>`` and ``partner_giant<n>`` are the repeats in one playlist that has no stripes of its
-  own. It is added to every pair that some stripe mentions.
-* ``depth`` is how many partners to keep for the item.
+* ``repeats`` weights each side, as far as the counting uses it.
+* ``popularity`` is each side's number of playlists, for the Jaccard index.
+* ``giant<n>`` is each side's repeats in one playlist that has no stripes of its own. That playlist
+  is added to every pair that some stripe mentions.
+* ``copies``, of the stripe only, multiplies the whole stripe.
+* ``depth``, of the stripe only, is how many partners to keep for the item.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.in_task import stripe_sums
-from mixlens.plans.joins import lookup, task_count
+from mixlens.plans.joins import lookup
+from mixlens.plans.partitioning import task_count
 from mixlens.plans.ranking import numbered_within
-from mixlens.plans.staging import stage_counted
+from mixlens.plans.staging import stage, stage_counted
 
-# Array elements (cells) that one item may bring to one task, and that a task should get in all.
-MAX_ITEM_CELLS = 4_000_000
-TASK_CELLS = 16_000_000
+# The cells that one item may bring to one task, and that a task should get in all.
+MAX_ITEM_CELLS = 5_000_000
+TASK_CELLS = 32_000_000
 
 _RANKED = "measure string, item long, partner long, count long, score double, rank long, depth long"
 
 
+class CellFormat:
+    """How a stripe's cells are laid end to end in one binary value.
+
+    Spark copies a binary value in one piece on its way through the shuffle and into Arrow, where
+    it would handle an array element by element.
+    """
+
+    def __init__(self, **largest: int):
+        """Give each field, starting with ``partner``, just enough bytes for its largest value."""
+        self.widths = {
+            name: next(width for width in (1, 2, 4, 8) if value.bit_length() < 8 * width)
+            for name, value in largest.items()
+        }
+        self.numpy_type = np.dtype([(name, f">i{width}") for name, width in self.widths.items()])
+
+    def encode(self, **values: Column | str) -> Column:
+        """One cell. Only a field of eight bytes may be negative."""
+        digits = (
+            F.lpad(F.hex(values[name]), 2 * width, "0") for name, width in self.widths.items()
+        )
+        return F.unhex(F.concat(*digits))
+
+    def collect(self, **values: Column | str) -> Column:
+        """Aggregate: the cells of a group's rows. A row with a null value has no cell."""
+        return F.listagg(self.encode(**values))
+
+
 @dataclass(frozen=True)
 class Stripes:
-    """Stripe rows, about how many cells they have, and an upper bound on any one item's cells."""
+    """Stripe rows, with upper bounds on all their cells and on the cells of any one item."""
 
     rows: DataFrame
+    cell_format: CellFormat
     cells: float
     max_item_cells: float
 
@@ -49,7 +79,10 @@ class Stripes:
         min_jaccard: float = 0.0,
         once: bool = False,
     ) -> DataFrame:
-        """item, partner and a column per counting; with ``once``, only where item < partner."""
+        """Sum all pairs; with ``once``, only those with item < partner.
+
+        Returns item, and arrays of equal, bounded length: ``partner`` and one per counting.
+        """
         add_up = partial(
             stripe_sums.all_totals,
             countings=countings,
@@ -57,43 +90,64 @@ class Stripes:
             min_jaccard=min_jaccard,
             once=once,
         )
-        schema = ", ".join(f"{name} long" for name in ("item", "partner", *countings))
-        return self._run(self._heavy_items(), add_up, schema)
+        lists = ", ".join(f"{name} array<long>" for name in ("partner", *countings))
+        return self._summed(self._heavy_items(), add_up, f"item long, {lists}")
 
     def best(
         self, measures: Sequence[str], min_count: int = 1, skip_self: bool = True
     ) -> DataFrame:
-        """measure, item, partner, count, score and rank of each item's ``depth`` best partners."""
+        """Keep each item's ``depth`` best partners: measure, item, partner, count, score, rank."""
         add_up = partial(
             stripe_sums.best_totals, measures=measures, min_count=min_count, skip_self=skip_self
         )
         heavy = self._heavy_items()
-        best = self._run(heavy, add_up, _RANKED)
-        if heavy is not None:
-            exact_count = F.when(F.col("measure") != "jaccard", F.col("count"))
-            order = [F.desc("score"), exact_count.desc(), "partner"]
-            best = numbered_within(best, ["measure", "item"], order, "rank").where("rank <= depth")
-        return best.drop("depth")
+        best = self._summed(heavy, add_up, _RANKED)
+        return (best if heavy is None else _with_shards_merged(stage(best), heavy)).drop("depth")
 
     def _heavy_items(self) -> DataFrame | None:
         """The items with too many cells for one task, and how many ``shards`` each needs."""
-        if self.max_item_cells <= MAX_ITEM_CELLS:
+        if fits_one_task(self.max_item_cells):
             return None
-        shards = F.ceil(F.sum(F.size("partner")) / MAX_ITEM_CELLS).alias("shards")
+        shard_bytes = MAX_ITEM_CELLS * self.cell_format.numpy_type.itemsize
+        shards = F.ceil(F.sum(F.length("cells")) / shard_bytes).alias("shards")
         heavy, count = stage_counted(self.rows.groupBy("item").agg(shards).where("shards > 1"))
         return heavy if count else None
 
-    def _run(self, heavy: DataFrame | None, add_up: Callable, schema: str) -> DataFrame:
+    def _sharded(self, heavy: DataFrame) -> DataFrame:
+        """Sum the heavy items' equal cells before the shuffle, and deal the partners to shards."""
+        size = self.cell_format.numpy_type.itemsize
+        rows = lookup(with_copies(self.rows), heavy, "item")
+        offsets = F.sequence(F.lit(1), F.length("cells"), F.lit(size))
+        partner = F.substring("cells", 1, self.cell_format.widths["partner"])
+        return (
+            rows.withColumn("offset", F.explode(offsets))
+            .withColumn("cells", F.substring("cells", F.col("offset"), size))
+            .groupBy(*(name for name in rows.columns if name != "copies"))
+            .agg(F.sum("copies").alias("copies"))
+            .withColumn("shard", F.pmod(F.xxhash64(partner), F.col("shards")))
+            .drop("shards")
+        )
+
+    def _summed(self, heavy: DataFrame | None, add_up: Callable, schema: str) -> DataFrame:
         rows = self.rows.withColumn("shard", F.lit(0))
         if heavy is not None:
-            rows = _with_heavy_items_split(rows, heavy)
+            light = lookup(with_copies(rows), heavy, "item", "left_anti")
+            rows = light.unionByName(self._sharded(heavy))
         return (
             rows.repartition(tasks_for(rows, self.cells), "item", "shard")
             .sortWithinPartitions("item", "shard")
-            .mapInArrow(add_up, schema)
+            .mapInArrow(partial(add_up, cell_type=self.cell_format.numpy_type), schema)
         )
 
 
+def fits_one_task(item_cells: float) -> bool:
+    """Whether one task may sum an item of that many cells.
+
+    If not, ``Stripes`` reads its rows several times, so they should come from a staged table.
+    """
+    return item_cells <= MAX_ITEM_CELLS
+
+
 def tasks_for(rows: DataFrame, cells: float) -> int:
     """Enough tasks for that many cells."""
     return max(task_count(rows), int(cells // TASK_CELLS))
@@ -104,21 +158,10 @@ def with_copies(rows: DataFrame) -> DataFrame:
     return rows if "copies" in rows.columns else rows.withColumn("copies", F.lit(1))
 
 
-def _with_heavy_items_split(rows: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Sum a heavy item's cells by partner before the shuffle, and deal the partners to shards."""
-    rows = with_copies(rows)
-    arrays = [name for name in rows.columns if name.startswith("partner")]
-    scalars = [name for name in rows.columns if name not in (*arrays, "copies", "shard")]
-    split = (
-        lookup(rows, heavy, "item")
-        .select(*scalars, "shards", "copies", F.inline(F.arrays_zip(*arrays)))
-        .groupBy(*scalars, "shards", *arrays)
-        .agg(F.sum("copies").alias("copies"))
-        .select(
-            *scalars,
-            "copies",
-            F.pmod(F.xxhash64("partner"), F.col("shards")).alias("shard"),
-            *(F.array(name).alias(name) for name in arrays),
-        )
-    )
-    return lookup(rows, heavy, "item", "left_anti").unionByName(split)
+def _with_shards_merged(best: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Rank the winners of each heavy item's shards against each other."""
+    exact_count = F.when(F.col("measure") != "jaccard", F.col("count"))
+    order = [F.desc("score"), exact_count.desc(), "partner"]
+    winners = lookup(best, heavy, "item", "left_semi")
+    merged = numbered_within(winners, ["measure", "item"], order, "rank").where("rank <= depth")
+    return lookup(best, heavy, "item", "left_anti").unionByName(merged).select(*best.columns)

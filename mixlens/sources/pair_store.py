@@ -1,0 +1,129 @@
+"""The shared-playlist count of every track pair, stored so that it can follow playlist updates."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mixlens.operators import updates
+from mixlens.operators.baskets import track_baskets, with_numbering
+from mixlens.operators.cooccurrence import giant_playlists, shared_counts
+from mixlens.plans.joins import lookup, union_all
+from mixlens.plans.ranking import ordered_ids
+from mixlens.plans.staging import stage
+from mixlens.sources.store import TableStore
+
+_PAIR = ["item", "partner"]
+_SCHEMAS = {
+    "tracks": "uri string, item long, giants array<long>",
+    "pair_counts": "item long, partner long, playlists long",
+    "entries": "pid long, track_uri string",
+}
+
+
+class PairStore(TableStore):
+    """Pair counts, committed together with the entries that they were counted from.
+
+    There are far more pairs than entries, so a pair is stored once and as two numbers. A track
+    keeps its number for good, and ``tracks`` only ever grows.
+
+    The giant playlists of the first commit are not paired. Each track lists the ``giants`` that
+    held it, and a pair's count is its stored count plus the giants that both tracks list. When a
+    giant is replaced, negative stored counts cancel it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, _SCHEMAS)
+
+    def start(self, entries: DataFrame) -> None:
+        """Count all pairs of the entries, as the first commit."""
+        baskets = track_baskets(entries)
+        in_giant = F.col("pid").isin(giant_playlists(baskets))
+        held = baskets.members.where(in_giant).groupBy("item").agg(F.collect_list("pid"))
+        tracks = baskets.items.join(held.toDF("item", "giants"), "item", "left")
+        counts = shared_counts(baskets.with_members(baskets.members.where(~in_giant)), once=True)
+        self.commit({"tracks": tracks, "pair_counts": counts, "entries": entries})
+
+    def counts(self) -> DataFrame:
+        """The present state: track1 < track2, and the ``playlists`` that hold both."""
+        stored = self._named(self.upserted("pair_counts", _PAIR)).drop("in_giants")
+        listed = self.appended("tracks").selectExpr("explode(giants) AS pid", "uri AS track_uri")
+        giants = track_baskets(listed)
+        unstored = giants.to_uris(shared_counts(giants, once=True), item="track1", partner="track2")
+        return (
+            stored.unionByName(unstored)
+            .groupBy("track1", "track2")
+            .agg(F.sum("playlists").alias("playlists"))
+            .where("playlists > 0")
+        )
+
+    def apply(self, versions: DataFrame) -> DataFrame:
+        """Replace playlists by their ``updates.latest_versions``, and commit the new counts.
+
+        Returns track1 < track2, count_before and count_after of each pair whose count changed.
+        """
+        versions, entries = stage(versions), self.latest("entries")
+        arriving = updates.version_entries(versions)
+        leaving = lookup(entries, versions.select("pid"), "pid", "left_semi")
+        new_tracks, last_item = self._number_new_tracks(arriving)
+        tracks = self.appended("tracks").unionByName(new_tracks)
+
+        # The old and the new version of a playlist are two baskets, which count -1 and +1 times.
+        signed = union_all(
+            rows.selectExpr(f"struct(pid, {sign} AS sign) AS pid", "track_uri")
+            for rows, sign in ((leaving, -1), (arriving, 1))
+        )
+        baskets = with_numbering(stage(signed), lambda: (tracks, last_item))
+        baskets = baskets.with_members(baskets.members.withColumn("copies", F.col("pid.sign")))
+        differences = shared_counts(baskets, once=True).withColumnRenamed("playlists", "difference")
+
+        changes = stage(self._with_stored_counts(stage(differences)))
+        counts = changes.select(*_PAIR, F.col("after").alias("playlists"))
+        self.commit(
+            {
+                "tracks": new_tracks,
+                "pair_counts": self.upsert("pair_counts", _PAIR, counts, F.col("playlists") != 0),
+                "entries": updates.replace_playlists(entries, versions, arriving),
+            }
+        )
+        return self._named(changes).selectExpr(
+            "track1",
+            "track2",
+            "before + in_giants AS count_before",
+            "after + in_giants AS count_after",
+        )
+
+    def _number_new_tracks(self, entries: DataFrame) -> tuple[DataFrame, int]:
+        """Number the unknown tracks after all known ones; also return a bound on all numbers."""
+        known = self.appended("tracks")
+        (first,) = known.selectExpr("coalesce(max(item) + 1, 0)").first()
+        uris = entries.selectExpr("track_uri AS uri").dropna().distinct()
+        unknown, last = ordered_ids(uris.join(known, "uri", "left_anti"), ["uri"], "item")
+        in_no_giant = F.lit(None).cast("array<long>").alias("giants")
+        numbered = unknown.select("uri", (F.col("item") + first).alias("item"), in_no_giant)
+        return numbered, first + last
+
+    def _with_stored_counts(self, differences: DataFrame) -> DataFrame:
+        """Turn each pair's ``difference`` into its stored count ``before`` and ``after``.
+
+        The stored pairs are first sifted by a 4-byte hash of the changed ones. That stays small
+        enough for Spark to broadcast long after the changes themselves do not.
+        """
+        digest = "hash(item, partner) AS digest"
+        stored = self.upserted("pair_counts", _PAIR).selectExpr("*", digest)
+        likely = stored.join(stage(differences.selectExpr(digest)), "digest", "left_semi")
+        before = F.coalesce("playlists", F.lit(0))
+        return differences.join(likely, _PAIR, "left").select(
+            *_PAIR, before.alias("before"), (before + F.col("difference")).alias("after")
+        )
+
+    def _named(self, pairs: DataFrame) -> DataFrame:
+        """Replace a pair's numbers by track1 < track2, and add the giants that it is in."""
+        counts = [name for name in pairs.columns if name not in _PAIR]
+        for side in _PAIR:
+            tracks = self.appended("tracks").toDF(f"{side}_uri", side, f"{side}_giants")
+            pairs = pairs.join(tracks, side, "left")
+        return pairs.selectExpr(
+            "least(item_uri, partner_uri) AS track1",
+            "greatest(item_uri, partner_uri) AS track2",
+            "coalesce(array_size(array_intersect(item_giants, partner_giants)), 0) AS in_giants",
+            *counts,
+        )

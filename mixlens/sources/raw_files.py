@@ -92,17 +92,11 @@ def log_folder(spark: SparkSession, root: str) -> DataFrame:
     run = F.regexp_replace("file_name", _ROLLED_PART, "$1").alias("file_name")
     part = F.regexp_extract("file_name", _ROLLED_PART, 2).try_cast("long")
     split = F.struct(F.coalesce(part, F.lit(0)).alias("part"), "split").alias("split")
-    numbered = _with_line_numbers(lines.select(run, split, "line")).select(
-        "file_name", "line_no", "line"
-    )
-
-    listing = pa.table({"uri": pa.array(lines.inputFiles(), pa.string())})
-    listed = spark.createDataFrame(listing).select(
-        _name_below(spark, root, "uri").alias("file_name")
-    )
-    empty = (
-        listed.select(run).distinct().join(numbered.where("line_no = 1"), "file_name", "left_anti")
-    )
-    return numbered.union(empty.selectExpr("*", "1L", "''")).withColumnRenamed(
-        "file_name", "log_file"
-    )
+    numbered = _with_line_numbers(lines.select(run, split, "line"))
+    numbered = numbered.select("file_name", "line_no", "line")
+
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(lines.inputFiles(), pa.string())}))
+    runs = listing.select(_name_below(spark, root, "uri").alias("file_name")).select(run).distinct()
+    empty = runs.join(numbered.where("line_no = 1"), "file_name", "left_anti")
+    blank_lines = empty.select("file_name", F.lit(1), F.lit(""))
+    return numbered.union(blank_lines).withColumnRenamed("file_name", "log_file")

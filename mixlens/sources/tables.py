@@ -4,9 +4,13 @@
 read from CSV, and the three raw tables are read from the files that they describe.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mixlens.operators.csv_lines import typed_rows
+from mixlens.plans.staging import concurrently
 from mixlens.schemas import FLAT_TABLES, TABLES
 from mixlens.sources import csv_tables, files, raw_files
 
@@ -18,14 +22,18 @@ _RAW_FOLDERS = {
 # Parsing JSON costs far more than moving it. So a table of it that has less than this many bytes
 # per core, and would be read by only a few tasks, is first dealt out to all cores.
 _JSON_TABLES = ("slice_files", "run_log_lines")
-SPREAD_BYTES = 16 << 20
+SPREAD_BYTES = 4 << 20
 # A backlog is worked off in batches of this many bytes, unless a number of files is given.
 BATCH_BYTES = 64 << 30
 
 
+def _parquet_path(root: str, name: str) -> str:
+    return files.child(root, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One of the tables in ``schemas.TABLES``."""
-    parquet = files.child(root, f"{name}.parquet")
+    """Read one of the tables in ``schemas.TABLES``."""
+    parquet = _parquet_path(root, name)
     if files.exists(spark, parquet):
         rows = spark.read.schema(TABLES[name]).parquet(parquet)
         cores = spark.sparkContext.defaultParallelism
@@ -34,26 +42,71 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         return rows
     if name in _RAW_FOLDERS:
         return _RAW_FOLDERS[name](spark, root)
-    if name not in FLAT_TABLES:
-        raise FileNotFoundError(f"No table {name} in {root}")
-    if csv_tables.is_csv_table(spark, root, name):
-        return csv_tables.read_csv_table(spark, root, name)
-    return typed_rows(raw_files.csv_table_lines(spark, root, name), name)
+    if name in FLAT_TABLES:
+        return read_csv_rows(spark, root, name)
+    raise FileNotFoundError(f"No table {name} in {root}")
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Read several tables, in the order of their names."""
     return [read_table(spark, root, name) for name in names]
 
 
+def read_flat_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Read all four flat tables, by name."""
+    return {name: read_table(spark, root, name) for name in FLAT_TABLES}
+
+
 def read_entries(spark: SparkSession, root: str) -> DataFrame:
-    """The table that nearly every job starts from: one row per track in a playlist."""
+    """Read the table that nearly every job starts from: one row per track in a playlist."""
     return read_table(spark, root, "tracks_in_playlist")
 
 
+def read_csv_rows(
+    spark: SparkSession, root: str, table: str, ordered: bool = False, mentioning: str = ""
+) -> DataFrame:
+    """Read a flat table from its CSV files, or from their lines in ``csv_lines``.
+
+    A table that this library wrote is read back exactly. Other files are read tolerantly, by
+    ``csv_lines.typed_rows``.
+
+    Args:
+        ordered: Add ``line_order``, which sorts the rows by file name and then by line.
+        mentioning: Lines without this text are not needed, and may be skipped unparsed.
+    """
+    if files.exists(spark, _parquet_path(root, "csv_lines")):
+        lines = read_table(spark, root, "csv_lines").where(F.col("table_name") == table)
+        order = F.struct("file_name", "line_no")
+    elif csv_tables.is_csv_table(spark, root, table):
+        rows = csv_tables.read_csv_table(spark, root, table)
+        order = F.struct("_metadata.file_path", F.monotonically_increasing_id())
+        return rows.withColumn("line_order", order) if ordered else rows
+    else:
+        lines = raw_files.csv_table_lines(spark, root, table)
+        order = F.struct("file_name", "split", F.monotonically_increasing_id())
+    if mentioning:
+        lines = lines.where(F.col("line").contains(mentioning))
+    if ordered:
+        return typed_rows(lines.withColumn("line_order", order), table, keep=["line_order"])
+    return typed_rows(lines, table)
+
+
+def write_tables(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Replace Parquet tables below ``root``, which then serves as an input root; read them back."""
+    writes = (
+        partial(rows.write.parquet, _parquet_path(root, name), mode="overwrite")
+        for name, rows in tables.items()
+    )
+    concurrently(spark, writes)
+    return {name: read_table(spark, root, name) for name in tables}
+
+
 def stream_table(
     spark: SparkSession, root: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream of the files that are added to it."""
+    """Read a table as a stream of the files that are added to it."""
     batching = (
         {"maxFilesPerTrigger": files_per_batch}
         if files_per_batch
@@ -61,7 +114,7 @@ def stream_table(
     )
     # By default Spark would pass over a file that is a week older than the newest one seen.
     reader = spark.readStream.options(**batching, maxFileAge="36500d")
-    if name == "slice_files" and not files.exists(spark, files.child(root, f"{name}.parquet")):
+    if name == "slice_files" and not files.exists(spark, _parquet_path(root, name)):
         return raw_files.slice_folder(spark, root, reader)
     # As a pattern, the path may name a single file as well as a folder.
     return reader.schema(TABLES[name]).parquet(files.child(root, f"{{{name}.parquet}}"))

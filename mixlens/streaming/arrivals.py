@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.operators import run_logs, similarity
-from mixlens.operators.baskets import in_uri_order
+from mixlens.operators.baskets import track_baskets
 from mixlens.operators.target import COUNTINGS, DEFAULT_TARGET, scores, updated_scores
 from mixlens.plans.joins import lookup
 from mixlens.plans.staging import stage
@@ -26,7 +26,8 @@ def stream_slice_ingest(
 ) -> DataFrame:
     """Append arriving slices to the four flat tables, and bad ones to a quarantine.
 
-    Returns all stored entries, each with its file and artist.
+    Lenient rules apply, whatever a file's name. Returns all stored entries: file_name, pid, pos,
+    track_uri and artist_uri.
     """
     store = SliceStore(spark, resolve_output(spark, input_root, output_root))
     drain(stream_table(spark, input_root, "slice_files", files_per_batch), store, store.load)
@@ -44,7 +45,9 @@ def stream_target_cooccurrence(
 ) -> DataFrame:
     """Keep ``target_scores``, each track's co-occurrence with the target, as entries arrive.
 
-    The target may be a playlist's last entry to arrive, so all entries are kept.
+    The target may be a playlist's last entry to arrive, so all entries are kept in a table, and a
+    batch scores again only the playlists that it adds to. Returns track_uri and the three
+    countings.
     """
     store = TableStore(
         spark,
@@ -58,9 +61,8 @@ def stream_target_cooccurrence(
     def add(rows: DataFrame, number: int) -> None:
         arrived = rows.select("pid", "track_uri")
         if store.commits:
-            totals = updated_scores(
-                store.latest("scores"), store.appended("entries"), arrived, target
-            )
+            known, earlier = store.latest("scores"), store.appended("entries")
+            totals = updated_scores(known, earlier, arrived, target)
         else:
             totals = scores(arrived, target)
         store.commit({"entries": arrived, "scores": totals}, number)
@@ -76,13 +78,17 @@ def stream_similar_requests(
     output_root: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append each requested track's best partner by shared playlists to ``request_answers``."""
+    """Append each requested track's best partner by shared playlists to ``request_answers``.
+
+    The stored entries are prepared once and serve every batch. Returns request_id, track1, track2
+    and shared; a track without a partner gets null and 0.
+    """
     store = TableStore(
         spark,
         child(resolve_output(spark, input_root, output_root), "request_answers"),
         {"answers": "request_id long, track1 string, track2 string, shared long"},
     )
-    baskets = cache(lambda: in_uri_order(read_entries(spark, input_root)))
+    baskets = cache(lambda: track_baskets(read_entries(spark, input_root)).staged())
 
     def answer(requests: DataFrame, number: int) -> None:
         answers = similarity.answer_requests(stage(requests, spark), baskets(), "playlists")
@@ -100,7 +106,8 @@ def stream_run_metrics(
 ) -> DataFrame:
     """Keep ``live_run_metrics`` while logs are written. A job's end may arrive before its start.
 
-    Spark's state holds one row per job. A batch sums up again only the runs that it changed.
+    Spark's state holds one row per job, and a batch sums up again only the runs that it changed.
+    Returns the same columns as ``run_metrics``.
     """
     lines = stream_table(spark, input_root, "run_log_lines", files_per_batch)
     jobs, job_key = run_logs.job_totals(run_logs.events(lines)), ["run", "job_id"]

@@ -39,7 +39,11 @@ def stream_latest_playlists(
     output_root: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep ``latest_playlists``: each playlist's newest version and its number of versions."""
+    """Keep ``latest_playlists``: each playlist's newest version and its number of versions.
+
+    An older version that arrives later never overwrites a newer one. Returns pid, update_id,
+    playlist_name, num_followers, entries and versions.
+    """
     output = resolve_output(spark, input_root, output_root)
     header = ["playlist_name", "num_followers", "entries"]
     latest = (
@@ -60,7 +64,11 @@ def stream_daily_artist_counts(
     output_root: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep ``daily_artist_counts``: each artist's entries and playlists among a day's edits."""
+    """Keep ``daily_artist_counts``: each artist's entries and playlists among a day's edits.
+
+    A version counts once, for the day on which it was modified, so a late one corrects an earlier
+    day. Returns edit_date, artist_uri, entries and playlists.
+    """
     output = resolve_output(spark, input_root, output_root)
     keys = ["edit_date", "artist_uri"]
     versions = (
@@ -75,12 +83,11 @@ def stream_daily_artist_counts(
         return rows.select("edit_date", "pid", F.explode("artists").alias("artist_uri")).dropna()
 
     # A stream cannot count distinct values, but it can count the first sighting of each.
-    entries = appearances(versions.dropDuplicates(["update_id"])).withColumn(
-        "is_entry", F.lit(True)
-    )
-    sightings = appearances(versions).dropDuplicates().withColumn("is_entry", F.lit(False))
+    entries = appearances(versions.dropDuplicates(["update_id"]))
+    sightings = appearances(versions).dropDuplicates()
     counts = (
-        entries.unionByName(sightings)
+        entries.withColumn("is_entry", F.lit(True))
+        .unionByName(sightings.withColumn("is_entry", F.lit(False)))
         .groupBy(*keys)
         .agg(
             F.count_if("is_entry").alias("entries"),
@@ -96,7 +103,11 @@ def stream_avg_tracks_per_artist(
     output_root: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Publish the tracks per artist of the playlists' newest versions to ``current_average``."""
+    """Publish the tracks per artist of the playlists' newest versions to ``current_average``.
+
+    A new version replaces its playlist's value, or removes it if no entry has an artist. Returns
+    one row: the ``playlists`` that have a value, and their mean as ``result``.
+    """
     store = TableStore(
         spark,
         child(resolve_output(spark, input_root, output_root), "current_average"),

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from mixlens.session import session_builder
+from mixlens.sources import files
 from tests import odd_rows
-from tests.support import read_rows, write_tables
+from tests.support import read_rows, write_marker_or_stop, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,11 +15,11 @@ def spark():
         session_builder("mixlens tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "3g")
+        .config("spark.driver.memory", "6g")
         # The tests are thousands of tiny Spark jobs, which never repay the optimising compiler.
         .config(
             "spark.driver.extraJavaOptions",
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         )
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -45,6 +46,14 @@ def odd_root(odd_tables, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables)
 
 
+@pytest.fixture(scope="module")
+def stoppable():
+    """Let a module's tests use ``stopped_at``."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "write_marker", write_marker_or_stop)
+        yield
+
+
 @pytest.fixture
 def output(tmp_path):
     return tmp_path / "output"

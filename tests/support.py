@@ -1,14 +1,22 @@
 """Build input roots, and compare results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from mixlens.schemas import TABLES
+from mixlens.sources.files import write_marker
+
+JOBS_AT_ONCE = 6
+# By output root: the marker at which its job is to stop, and whether that is still written.
+_PLANNED_STOPS = {}
 
 
 def arrow_table(name, rows):
@@ -86,3 +94,53 @@ def assert_matches_sql(result, root, sql):
     assert result.columns == columns
     assert_rows(result, rows)
     return rows
+
+
+class Collected:
+    """A DataFrame's columns and rows, after it has been computed."""
+
+    def __init__(self, result):
+        self.columns, self.rows = result.columns, result.collect()
+
+    def collect(self):
+        return self.rows
+
+
+def job_name(job):
+    return job.__name__
+
+
+@contextmanager
+def jobs_of_module(request, run):
+    """Start ``run(job)`` for each ``job`` parameter among a module's selected tests.
+
+    On tiny tables a job mostly waits for Spark to plan and schedule, so several run at once. Yields
+    a function that waits for one job's result, or raises its error.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    jobs = {item.callspec.params["job"]: None for item in selected if "job" in item.fixturenames}
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        running = {job: pool.submit(lambda each: Collected(run(each)), job) for job in jobs}
+        yield lambda job: running[job].result()
+        pool.shutdown(cancel_futures=True)
+
+
+def write_marker_or_stop(spark, path):
+    """Stands in for ``files.write_marker``, to carry out ``stopped_at``."""
+    for output, (marker, once_written) in list(_PLANNED_STOPS.items()):
+        if Path(path).is_relative_to(output) and marker in path:
+            if once_written:
+                write_marker(spark, path)
+            raise InterruptedError("stopped on purpose")
+    write_marker(spark, path)
+
+
+@contextmanager
+def stopped_at(output, marker, once_written=False):
+    """Expect the job inside to stop just before, or just after, it writes a commit marker."""
+    _PLANNED_STOPS[output] = marker, once_written
+    try:
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+    finally:
+        del _PLANNED_STOPS[output]

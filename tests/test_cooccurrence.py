@@ -11,15 +11,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mixlens.in_task import stripe_sums
 from mixlens.operators import cooccurrence
+from mixlens.operators.baskets import Baskets, measure_lengths
+from mixlens.operators.cooccurrence import MEASURES
 from mixlens.operators.target import COUNTINGS
 from mixlens.plans import stripes
 from tests.support import assert_rows
 
-MEASURES = [*COUNTINGS, "jaccard"]
 LAYOUTS = {
     "ordinary": {},
+    "heavy items": {"MAX_ITEM_CELLS": 40},
     "tiled": {"TILE": 6, "MAX_GIANTS": 0},
     "one giant": {"TILE": 6, "GIANT_FACTOR": 1, "MAX_GIANTS": 1},
     "three giants and heavy items": {"TILE": 6, "GIANT_FACTOR": 1, "MAX_ITEM_CELLS": 40},
@@ -67,63 +68,55 @@ def best(measure, depth_of, min_shared=1):
     ]
 
 
+def baskets_of(members):
+    items = members.selectExpr("item", "string(item) AS uri").distinct()
+    return Baskets(members, items, items.agg(F.max("item")).first()[0], measure_lengths(members))
+
+
 @pytest.fixture(params=LAYOUTS)
-def members(request, spark, monkeypatch, settings):
+def baskets(request, spark, monkeypatch, settings):
     for name, value in LAYOUTS[request.param].items():
         monkeypatch.setattr(stripes if name == "MAX_ITEM_CELLS" else cooccurrence, name, value)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = [(pid, *member) for pid, repeats in PLAYLISTS.items() for member in repeats.items()]
-    return spark.createDataFrame(pa.table(list(zip(*rows)), names=["pid", "item", "repeats"]))
+    members = pa.table(list(zip(*rows)), names=["pid", "item", "repeats"])
+    return baskets_of(spark.createDataFrame(members))
 
 
-def test_all_pairs(members):
+def test_all_pairs(baskets):
     expected = [(*pair, *(score[name] for name in COUNTINGS)) for pair, score in SCORES.items()]
-    assert_rows(cooccurrence.pair_counts(members, COUNTINGS), expected)
+    lists = cooccurrence.pair_lists(baskets, COUNTINGS)
+    assert_rows(cooccurrence.one_row_per_pair(lists), expected)
 
 
-def test_pairs_above_thresholds(members):
+def test_pairs_above_thresholds(baskets):
     expected = [
         (item, partner, score["playlists"])
         for (item, partner), score in SCORES.items()
         if item < partner and score["playlists"] >= 3 and score["jaccard"] >= 0.25
     ]
-    found = cooccurrence.pair_counts(members, min_shared=3, min_jaccard=0.25, once=True)
+    found = cooccurrence.shared_counts(baskets, min_shared=3, min_jaccard=0.25, once=True)
     assert_rows(found, expected)
 
 
-def test_best_partners_at_a_depth_that_differs_by_item(members):
+def test_best_partners_at_a_depth_that_differs_by_item(baskets):
     depth = F.expr("if(item = 3, 100, nullif(item % 4, 0))")
     expected = [
         row
         for measure in MEASURES
         for row in best(measure, lambda item: 100 if item == 3 else item % 4)
     ]
-    assert_rows(cooccurrence.best_partners(members, MEASURES, depth), expected)
+    assert_rows(cooccurrence.best_partners(baskets, MEASURES, depth), expected)
 
 
-def test_best_overlap_among_pairs_that_met_twice(members):
-    found = cooccurrence.best_partners(members, ["jaccard"], 1, min_shared=2)
+def test_best_overlap_among_pairs_that_met_twice(baskets):
+    found = cooccurrence.best_partners(baskets, ["jaccard"], 1, min_shared=2)
     assert_rows(found, best("jaccard", lambda item: 1, min_shared=2))
 
 
 def test_a_giant_playlist_costs_no_pairs(spark):
     """Pairing these 100,000 items would take ten billion cells."""
     giant = spark.range(100_000).selectExpr("0L AS pid", "id AS item", "1L AS repeats")
-    members = giant.union(spark.range(500, 502).selectExpr("1L", "id", "1L"))
-    winners = cooccurrence.best_partners(members, ["pairs"], 1).groupBy("partner", "count").count()
+    baskets = baskets_of(giant.union(spark.range(500, 502).selectExpr("1L", "id", "1L")))
+    winners = cooccurrence.best_partners(baskets, ["pairs"], 1).groupBy("partner", "count").count()
     assert_rows(winners, [(0, 1, 99_997), (1, 1, 1), (500, 2, 1), (501, 2, 1)])
-
-
-@pytest.mark.parametrize("batch_rows", [1, 2, 3, 5, 100])
-def test_sums_do_not_depend_on_where_batches_end(batch_rows):
-    huge = 2**62
-    table = pa.table(
-        {
-            "item": [1, 1, 1, 1, 2, 3, 3],
-            "shard": [0] * 7,
-            "partner": [[1, huge], [huge], [2], [huge, 2], [2], [1], [1, 3]],
-        }
-    )
-    summed = stripe_sums.all_totals(table.to_batches(batch_rows), ["playlists"], None, 0.0, False)
-    rows = [tuple(row.values()) for batch in summed for row in batch.to_pylist()]
-    assert rows == [(1, 2, 2), (1, huge, 3), (3, 1, 2)]

@@ -24,9 +24,8 @@ def test_the_sampled_average_is_within_its_error_and_repeatable(spark, sample):
     values = [row.lookup_mean for row in means.collect()]
     sampled, estimate = averages.approx_avg_tracks_per_artist(spark, sample).first()
     assert abs(sampled - len(values) / 10) <= 1 + 1.5 * math.sqrt(len(values))
-    assert abs(estimate - statistics.mean(values)) <= 5 * statistics.pstdev(values) / math.sqrt(
-        sampled
-    )
+    standard_error = statistics.pstdev(values) / math.sqrt(sampled)
+    assert abs(estimate - statistics.mean(values)) <= 5 * standard_error
     assert_rows(averages.approx_avg_tracks_per_artist(spark, sample), [(sampled, estimate)])
 
 
@@ -93,9 +92,8 @@ def test_sampled_partners_are_nearly_best_and_counted_exactly(spark, odd_root):
     ).collect()
     assert sorted(row.track1 for row in found) == sorted(most)
     assert all(shared[one, other] == count for one, other, count in found)
-    assert statistics.mean(
-        count >= 0.8 * most[one] for one, _, count in found if most[one] > 10
-    ) >= 0.9
+    nearly_best = [count >= 0.8 * most[one] for one, _, count in found if most[one] > 10]
+    assert statistics.mean(nearly_best) >= 0.9
 
 
 @pytest.fixture(scope="module")
@@ -125,9 +123,8 @@ def test_colliding_fingerprints_never_merge_different_playlists(spark, tmp_path,
     monkeypatch.setattr(copies, "FINGERPRINT", "min(0)")
     rows = entries_of(dict(enumerate(["ab", "ac", "ba", "ca", "cd", "acc"])))
     root = write_tables(tmp_path, tracks_in_playlist=rows)
-    assert len(
-        assert_matches_sql(quality.copied_playlists(spark, root), root, quality_sql.COPIES)
-    ) == 5
+    copied = assert_matches_sql(quality.copied_playlists(spark, root), root, quality_sql.COPIES)
+    assert len(copied) == 5
 
 
 @pytest.mark.parametrize("threshold", [0.02, 0.3, 0.5, 0.8, 0.95, 1.0])

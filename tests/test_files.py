@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mixlens import cli
 from mixlens.functions.csv_fields import split_outside_quotes
-from mixlens.jobs import averages, csv_files, ingest, runs, similarity
+from mixlens.jobs import averages, csv_files, ingest, runs, similarity, variants
 from mixlens.schemas import CSV_HEADERS, FLAT_TABLES
 from mixlens.sources.csv_tables import read_csv_table, write_csv_table
 from mixlens.sources.tables import read_table
@@ -103,6 +103,16 @@ def test_strict_normalisation_writes_sorted_tables_that_jobs_can_read(spark, sli
     assert_rows(averages.avg_tracks_per_artist_lookup(spark, output), [(1.5,)])
 
 
+def test_normalised_tables_keep_their_commas_on_request(spark, slice_folder, tmp_path, output):
+    ingest.normalize_slices_strict(spark, slice_folder, output, keep_commas=True)
+    assert lines_in(output / "playlists") == ["2,List,1", '10,"Rain, again",1']
+    assert_rows(variants.csv_average_job(spark, output), [(1, 1.5), (3, 1.5)])
+
+    csv_files.import_csv_tables(spark, output, tmp_path / "parquet")
+    found = similarity.most_similar_track_pairs(spark, tmp_path / "parquet", target="t1")
+    assert_rows(found, [("t1", "Z", "t2", "One, Two", 2)])
+
+
 @pytest.mark.parametrize("job", [ingest.normalize_slices_strict, ingest.normalize_slices_lenient])
 def test_abort_writes_nothing(spark, slice_folder, output, job):
     with pytest.raises(ingest.RefusedFilesError, match="late/cut.json"):
@@ -163,8 +173,8 @@ def test_numbered_jobs_from_the_command_line(spark, csv_folder, output):
     for number in "1234":
         cli.main([number, csv_folder, str(output), "--target", "t1"])
     written = {
-        number: sorted(lines_in(output / folder))
-        for number, folder in csv_files.JOB_FOLDERS.items()
+        number: sorted(lines_in(output / analysis / variant))
+        for number, (analysis, variant) in variants.NUMBERED_JOBS.items()
     }
     assert written == {
         1: ["2.5"],

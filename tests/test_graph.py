@@ -3,7 +3,6 @@
 import random
 
 import pyarrow as pa
-import pytest
 
 from mixlens.operators import graph
 from tests.support import assert_rows
@@ -17,9 +16,7 @@ def both_ways(links):
     return [*links, *((other, one) for one, other in links)]
 
 
-@pytest.mark.parametrize("last_step_links", [0, 40, 10_000])
-def test_components_of_shuffled_chains_and_a_star(spark, monkeypatch, last_step_links):
-    monkeypatch.setattr(graph, "LAST_STEP_LINKS", last_step_links)
+def test_components_of_shuffled_chains_and_a_star(spark):
     nodes = random.Random(3).sample(range(1000), 200)
     chain, short_chain, star, alone = nodes[:150], nodes[150:152], nodes[152:199], nodes[199:]
     links = [*zip(chain, chain[1:]), tuple(short_chain), *((star[0], leaf) for leaf in star[1:])]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixlens.operators import averages, target
-from mixlens.plans import joins, ranking, staging
+from mixlens.plans import joins, partitioning, ranking, staging, tiles
 from mixlens.sources.tables import read_tables
 from tests.support import assert_rows
 
@@ -94,17 +94,33 @@ def test_running_totals_and_medians_across_blocks(spark):
 
 
 def test_links_between_tiled_groups(spark, monkeypatch):
-    monkeypatch.setattr(joins, "GROUP_TILE", 2)
+    monkeypatch.setattr(tiles, "GROUP_TILE", 2)
     rows = table(spark, group=[0] * 9 + [1] * 3, group_size=[9] * 9 + [3] * 3, pid=range(12))
     links = table(spark, group1=[0, 1], group_size1=[9, 3], group2=[0, 0], group_size2=[9, 9])
-    expanded = joins.expand_links(links, joins.tiled_groups(rows, ["group"], "pid"))
+    expanded = tiles.expand_links(links, tiles.tiled_groups(rows, ["group"], "pid"))
     assert_rows(expanded, [*combinations(range(9), 2), *product(range(9), range(9, 12))])
 
 
-def test_range_chunks(spark, monkeypatch):
-    monkeypatch.setattr(joins, "RANGE_CHUNK", 3)
-    chunks = joins.with_range_chunks(table(spark, last=[1, 3, 4]), F.col("last"), "numbers")
-    assert_rows(chunks, [(1, [1]), (3, [1, 2, 3]), (4, [1, 2, 3]), (4, [4])])
+def test_ranges_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "RANGE_CHUNK", 3)
+    counted = tiles.with_range(table(spark, last=[1, 3, 4]), F.col("last"), "number")
+    assert_rows(counted, [(last, number + 1) for last in (1, 3, 4) for number in range(last)])
+
+
+def test_ordered_ids_rise_across_partitions_and_stay_small(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows, last = ranking.ordered_ids(spark.range(5000), [F.desc("id")], "item")
+    items = [row.item for row in rows.orderBy(F.desc("id")).collect()]
+    assert items == sorted(set(items))
+    assert items[-1] <= last < 10_000
+
+
+@pytest.mark.parametrize(("key", "moved"), [("id % 100", True), ("if(id % 3 = 0, 0, id)", False)])
+def test_rows_are_co_located_only_without_a_hot_key(spark, key, moved):
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(f"{key} AS key")
+    placed = partitioning.co_located(rows, "key", partitioning.count_keys(rows, "key"))
+    homes = placed.select("key", F.spark_partition_id()).where("key = 0").distinct()
+    assert (homes.count() == 1) == moved
 
 
 def test_staged_tables_lie_in_the_shared_folder(spark):

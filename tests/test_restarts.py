@@ -1,93 +1,30 @@
-"""Stops, restarts, repeats and batch boundaries must not show in the stored tables."""
-
-import random
-from contextlib import contextmanager
+"""Stops, restarts and repeats of the batch jobs must not show in the stored tables."""
 
 import pytest
 
 from mixlens.jobs import ingest, ingest_sql, playlists, updates, updates_sql
-from mixlens.operators.similarity import shared_playlists
-from mixlens.sources import files, store
+from mixlens.operators import cooccurrence
+from mixlens.sources import store
+from mixlens.sources.pair_store import PairStore
 from mixlens.sources.slice_store import SliceStore
-from mixlens.streaming import arrivals
 from tests.odd_rows import TARGET, day, entry, playlist, slice_body
 from tests.support import (
     add_part,
     assert_matches_sql,
     assert_rows,
     entries_of,
+    frame,
     lines_in,
+    stopped_at,
     write_tables,
 )
-from tests.test_exact_results import STATEMENTS
-
-STREAMED_TABLE = {
-    "stream_latest_playlists": "playlist_updates",
-    "stream_daily_artist_counts": "playlist_updates",
-    "stream_avg_tracks_per_artist": "playlist_updates",
-    "stream_slice_ingest": "slice_files",
-    "stream_target_cooccurrence": "tracks_in_playlist",
-    "stream_similar_requests": "target_requests",
-    "stream_run_metrics": "run_log_lines",
-}
-STREAMS = [job for job in STATEMENTS if job.__name__ in STREAMED_TABLE]
-
-
-@contextmanager
-def stopped_at(marker, once_written=False):
-    """Expect the job inside to stop just before, or just after, it writes a commit marker."""
-    write_marker = files.write_marker
-
-    def stopping(spark, path):
-        if once_written or marker not in path:
-            write_marker(spark, path)
-        if marker in path:
-            raise InterruptedError("stopped on purpose")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(
-        Exception, match="stopped on purpose"
-    ):
-        patch.setattr(files, "write_marker", stopping)
-        yield
-
-
-@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_shuffled_batches_with_stops_give_the_batch_result(
-    spark, odd_tables, tmp_path, output, monkeypatch, job
-):
-    monkeypatch.setattr(store, "COMPACT_EVERY", 2)
-    streamed = STREAMED_TABLE[job.__name__]
-    root = write_tables(
-        tmp_path / "input", **{name: rows for name, rows in odd_tables.items() if name != streamed}
-    )
-    rows = random.Random(2).sample(odd_tables[streamed], len(odd_tables[streamed]))
-    for part in range(3):
-        add_part(root, streamed, rows[part::4])
-
-    with stopped_at("_commits/1"):
-        job(spark, root, output, files_per_batch=1)
-    with stopped_at("_commits/2", once_written=True):
-        job(spark, root, output, files_per_batch=1)
-    add_part(root, streamed, rows[3::4])
-    job(spark, root, output, files_per_batch=1)
-    assert_matches_sql(job(spark, root, output), root, STATEMENTS[job])
-
-
-def test_raw_slices_are_streamed_and_bad_ones_quarantined(spark, tmp_path, output):
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    (landing / "bad.json").write_text("{")
-    assert_rows(arrivals.stream_slice_ingest(spark, landing, output), [])
-    (landing / "good.txt").write_text(slice_body(playlist(1, [entry("t", "a")])))
-    assert_rows(
-        arrivals.stream_slice_ingest(spark, landing, output), [("good.txt", 1, 0, "t", "a")]
-    )
-    assert_rows(SliceStore(spark, output).appended("quarantine"), [("bad.json", "malformed", "{")])
+
+pytestmark = pytest.mark.usefixtures("stoppable")
 
 
 def test_a_stopped_load_is_completed_and_later_files_follow(spark, odd_tables, tmp_path, output):
     root = write_tables(tmp_path / "input", slice_files=odd_tables["slice_files"])
-    with stopped_at("_commits/2"):
+    with stopped_at(output, "_commits/2"):
         ingest.resume_slice_ingest(spark, root, output)
     assert SliceStore(spark, output).commits == [1]
     ingest.resume_slice_ingest(spark, root, output)
@@ -102,7 +39,7 @@ def test_a_stopped_load_is_completed_and_later_files_follow(spark, odd_tables, t
 
 
 def test_the_chain_skips_its_finished_stages(spark, odd_root, output):
-    with stopped_at("most_similar/_commits"):
+    with stopped_at(output, "most_similar/_commits"):
         ingest.slices_to_results(spark, odd_root, output)
     finished = [*(output / "tables").rglob("part-*"), *(output / "average").glob("part-*")]
     result = ingest.slices_to_results(spark, odd_root, output)
@@ -138,22 +75,35 @@ def test_pair_counts_follow_a_series_of_feeds(spark, tmp_path, output, monkeypat
         )
 
     deliver(1, 1, "bcd")
-    with stopped_at("_commits/1"):
+    with stopped_at(output, "_commits/1"):
         updates.refresh_pair_counts(spark, root, output)
     assert_rows(
         updates.refresh_pair_counts(spark, root, output),
         [("a", "b", 2, 1), ("a", "c", 1, 0), ("b", "d", 0, 1), ("c", "d", 0, 1)],
     )
     assert_rows(updates.refresh_pair_counts(spark, root, output), [])
-    deliver(2, 2, "ac")
-    assert_rows(
-        updates.refresh_pair_counts(spark, root, output), [("a", "b", 1, 0), ("a", "c", 0, 1)]
-    )
-
-    recounted = shared_playlists(updates.upsert_playlists(spark, root))
-    assert_rows(
-        spark.read.parquet(str(output / "cooccurrence/pair_counts/commit=3")), recounted.collect()
-    )
+    # The new track A is numbered after all others, but its URI comes first.
+    deliver(2, 2, "dA")
+    changes = updates.refresh_pair_counts(spark, root, output)
+    assert_rows(changes, [("a", "b", 1, 0), ("A", "d", 0, 1)])
+
+    recounted = [("A", "d", 1), ("b", "c", 1), ("b", "d", 1), ("c", "d", 1)]
+    assert_rows(PairStore(spark, output / "cooccurrence").counts(), recounted)
+    compacted = spark.read.parquet(str(output / "cooccurrence/pair_counts/commit=3"))
+    assert compacted.count() == len(recounted)
+
+
+def test_a_giant_playlist_counts_without_its_pairs_being_stored(spark, output, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "TILE", 2)
+    monkeypatch.setattr(cooccurrence, "GIANT_FACTOR", 1)
+    pairs = PairStore(spark, str(output))
+    pairs.start(frame(spark, "tracks_in_playlist", entries_of({1: "abc", 2: "ab"})))
+    assert pairs.latest("pair_counts").count() == 1
+    assert_rows(pairs.counts(), [("a", "b", 2), ("a", "c", 1), ("b", "c", 1)])
+
+    shortened = spark.sql("SELECT 1L AS pid, array('b', 'c') AS track_uris")
+    assert_rows(pairs.apply(shortened), [("a", "b", 2, 1), ("a", "c", 1, 0)])
+    assert_rows(pairs.counts(), [("a", "b", 1), ("b", "c", 1)])
 
 
 def test_readers_see_all_tables_of_a_commit_or_none(spark, output):
