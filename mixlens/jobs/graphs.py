@@ -23,8 +23,8 @@ def track_families(
     smallest URI, and the family_size.
     """
     baskets = _baskets(spark, input_root)
-    links = shared_counts(baskets, min_shared=min_shared, min_jaccard=min_jaccard)
-    families = graph.connected_components(baskets.items, links.select("item", "partner"))
+    links = shared_counts(baskets, min_shared, min_jaccard, once=True)
+    families = graph.connected_components(baskets.items, links)
     named = baskets.to_uris(families, item="track_uri", component="family")
     return named.withColumnRenamed("component_size", "family_size")
 

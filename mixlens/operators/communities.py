@@ -17,37 +17,44 @@ UNSETTLED_SHARE = 0.02
 MOVING_SHARE = 0.8
 
 
+def _preferences(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each item's ``present`` label, its ``preferred`` one, and its next token."""
+    offers = links.join(labels.withColumnRenamed("item", "partner"), "partner")
+    return (
+        # An item has only a few links, so one shuffle can serve both aggregations.
+        offers.repartition("item")
+        .groupBy("item", "label")
+        .agg(
+            F.expr("sum(affinity) AS affinity"),
+            F.expr("max(if(item = partner, token, NULL)) AS token"),
+        )
+        .groupBy("item")
+        .agg(
+            F.expr("max_by(label, token) AS present"),
+            F.expr("max_by(label, struct(affinity, -label)) AS preferred"),
+            F.expr("xxhash64(max(token)) AS token"),
+        )
+    )
+
+
 def propagate_labels(
     items: DataFrame, links: DataFrame, max_iterations: int, seed: int
 ) -> DataFrame:
     """Let each item take, again and again, the ``label`` with the most affinity among its links.
 
-    This is label propagation (Raghavan, Albert and Kumara, 2007). Some nodes sit out each
-    iteration, which keeps two neighbours from swapping labels for ever. They are drawn by their
-    ``token``, a hash of the URI that is hashed again each time.
+    This is label propagation (Raghavan, Albert and Kumara, 2007). ``links`` has a few rows
+    (item, partner, affinity) per item. Some items sit out each iteration, which keeps two
+    neighbours from swapping labels for ever. They are drawn by a ``token``, a hash of the URI that
+    is hashed again each time.
     """
     labels = items.selectExpr("item", "item AS label", "xxhash64(uri) AS token")
-    # A weak link to itself tells each node its present label, and keeps lone nodes in the table.
-    links = links.unionByName(items.selectExpr("item", "item AS partner", "1L AS affinity"))
+    # A weak link to itself tells each item its present label, and keeps lone items in the table.
+    links = stage(links.unionByName(items.selectExpr("item", "item AS partner", "1L AS affinity")))
+    moves = uniform("token", seed=seed) < MOVING_SHARE
+    label = F.when(moves, F.col("preferred")).otherwise(F.col("present"))
     for _ in range(max_iterations):
-        votes = (
-            lookup(links, labels.withColumnRenamed("item", "partner"), "partner")
-            .groupBy("item", "label")
-            .agg(
-                F.expr("sum(affinity) AS affinity"),
-                F.expr("max(if(item = partner, token, NULL)) AS token"),
-            )
-            .groupBy("item")
-            .agg(
-                F.expr("max_by(label, struct(affinity, -label)) AS preferred"),
-                F.expr("max_by(label, token) AS present"),
-                F.expr("xxhash64(max(token)) AS token"),
-            )
-        )
-        moves = uniform("token", seed=seed) < MOVING_SHARE
-        label = F.when(moves, F.col("preferred")).otherwise(F.col("present"))
         labels, measured = stage_measured(
-            votes.withColumn("label", label),
+            _preferences(links, labels).withColumn("label", label),
             unsettled=F.expr("coalesce(avg(int(preferred != present)), 0)"),
         )
         if measured["unsettled"] <= UNSETTLED_SHARE:
@@ -65,12 +72,7 @@ def artist_communities(
     """
     baskets = artist_baskets(entries, tracks).staged()
     nearest = best_partners(baskets, ["jaccard"], neighbours)
-    links = stage(
-        nearest.selectExpr(
-            "stack(2, item, partner, partner, item) AS (item, partner)",
-            f"ceil(score * {AFFINITY_SCALE}) AS affinity",
-        )
-    )
+    links = nearest.selectExpr("item", "partner", f"ceil(score * {AFFINITY_SCALE}) AS affinity")
     labels = propagate_labels(baskets.items, links, max_iterations, seed)
     artists = labels.join(popularity(baskets.members), "item")
     communities = artists.groupBy("label").agg(

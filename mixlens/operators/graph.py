@@ -1,7 +1,7 @@
 """Iterative graph algorithms on numbered items.
 
-``links`` has one row (item, partner) for each direction of each link. Every algorithm runs until
-it is finished and stages its state after each step, so a lost executor costs one step at most.
+A link is a row (item, partner). Every algorithm runs until it is finished and stages its state
+after each step, so a lost executor costs one step at most.
 """
 
 from functools import partial
@@ -13,40 +13,58 @@ from pyspark.sql import functions as F
 from mixlens.plans.joins import lookup, union_all
 from mixlens.plans.staging import concurrently, stage, stage_counted
 
+# How many pointers a node follows in one step of ``connected_components``.
+POINTER_HOPS = 4
 
-def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """The links between the labels (item, label) of their ends."""
+
+def _merged_into(links: DataFrame, step: int) -> DataFrame:
+    """Give each linked item the ``label`` of a nearby one, into which it merges in this step.
+
+    Every node points at whichever of itself and its neighbours is first in a pseudo-random order.
+    Such pointers form short chains, so a few hops lead nearly all nodes to the end of theirs.
+    """
+    ends = links.selectExpr("stack(2, item, partner, partner, item) AS (item, partner)")
+    own, other = (f"xxhash64({step}, {end})" for end in ends.columns)
+    first = f"min_by(if({own} <= {other}, item, partner), least({own}, {other})) AS label"
+    labels = pointers = stage(ends.groupBy("item").agg(F.expr(first)))
+    for _ in range(POINTER_HOPS - 1):
+        onward = labels.join(pointers.toDF("label", "further"), "label", "left")
+        labels = onward.selectExpr("item", "further AS label")
+    return stage(labels)
+
+
+def _contracted(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct links between different labels (item, label) of the links' ends."""
     for end in ("item", "partner"):
-        of_end = labels.select(F.col("item").alias(end), "label")
-        links = links.join(of_end, end).drop(end).withColumnRenamed("label", end)
-    return links
+        of_end = labels.toDF(end, "label")
+        links = links.join(of_end, end, "left").drop(end).withColumnRenamed("label", end)
+    between = links.where("item != partner")
+    ordered = between.select(F.least("item", "partner"), F.greatest("item", "partner"))
+    return ordered.toDF("item", "partner").distinct()
 
 
 def _followed_through(steps: list[DataFrame]) -> DataFrame:
     """Apply labellings (item, label) in turn. A label that the next one lacks stays as it is."""
-    labels = steps[-1].select("item", "label")
+    labels = steps[-1]
     for step in reversed(steps[:-1]):
-        later = lookup(step.select("item", "label"), labels.toDF("label", "later"), "label", "left")
-        labels = later.select("item", F.coalesce("later", "label").alias("label"))
+        later = step.join(labels.toDF("label", "later"), "label", "left")
+        labels = stage(later.select("item", F.coalesce("later", "label").alias("label")))
     return labels
 
 
 def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
     """Give each item its ``component`` (the smallest item connected to it) and component_size.
 
-    In each step every node merges into the neighbour that is first in a fresh pseudo-random order
+    A link needs only one direction. Neighbours are merged at random until no link is left
     (Bögeholz, Brand and Todor, "In-database connected component analysis"). The graph shrinks by
     a constant factor each time, however long its chains are.
     """
     steps = [items.selectExpr("item", "item AS label")]
-    links, remaining = stage_counted(links)
+    links, remaining = stage_counted(links.select("item", "partner"))
     while remaining:
-        own, other = (f"xxhash64({len(steps)}, {end})" for end in ("item", "partner"))
-        first = f"min_by(if({own} <= {other}, item, partner), least({own}, {other})) AS label"
-        steps.append(stage(links.groupBy("item").agg(F.expr(first))))
-        merged = _relabelled(links, steps[-1]).where("item != partner")
-        links, remaining = stage_counted(merged.distinct())
-    labels = stage(_followed_through(steps))
+        steps.append(_merged_into(links, len(steps)))
+        links, remaining = stage_counted(_contracted(links, steps[-1]))
+    labels = _followed_through(steps)
     components = labels.groupBy("label").agg(
         F.min("item").alias("component"), F.count("*").alias("component_size")
     )
@@ -56,13 +74,11 @@ def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
 def hops_from(start: DataFrame, links: DataFrame) -> DataFrame:
     """Search breadth first for each item's ``hops`` and ``via``, its smallest nearer neighbour.
 
-    A neighbour of the newest level is new or lies in one of the last two, so each step looks only
-    at those and not at everything visited.
+    ``links`` has both directions. A neighbour of the newest level is then new or lies in one of the
+    last two, so each step looks only at those and not at everything visited.
     """
     links = stage(links)
-    levels = [
-        stage(start.select("item", F.lit(0).alias("hops"), F.lit(None).cast("long").alias("via")))
-    ]
+    levels = [stage(start.selectExpr("item", "0 AS hops", "bigint(NULL) AS via"))]
     for hops in count(1):
         reached = (
             lookup(links, levels[-1].select("item"), "item", "left_semi")

@@ -35,8 +35,9 @@ def require_absent(spark: SparkSession, paths: list[str]) -> None:
 def write_result(rows: DataFrame, path: str, result_format: str = "csv") -> None:
     """Replace the folder ``path`` by the rows.
 
-    ``csv`` is headerless, ``text`` joins each row's values by commas without quoting, and
-    ``tuples`` puts that line in parentheses. In all three, null is an empty value.
+    ``csv`` is headerless. ``text`` joins each row's values by commas without quoting, and turns
+    line breaks into spaces so that a row stays one line. ``tuples`` puts that line in parentheses.
+    In all three, null is an empty value.
     """
     if result_format not in RESULT_FORMATS:
         raise ValueError(f"result_format must be one of {RESULT_FORMATS}, not {result_format!r}")
@@ -46,7 +47,7 @@ def write_result(rows: DataFrame, path: str, result_format: str = "csv") -> None
         rows.write.parquet(path, mode="overwrite")
     else:
         values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns]
-        line = F.concat_ws(",", *values)
+        line = F.regexp_replace(F.concat_ws(",", *values), r"\r\n?|\n", " ")
         if result_format == "tuples":
             line = F.concat(F.lit("("), line, F.lit(")"))
         rows.select(line).write.mode("overwrite").text(path)

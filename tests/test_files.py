@@ -14,6 +14,7 @@ from mixlens.functions.csv_fields import split_outside_quotes
 from mixlens.jobs import averages, csv_files, ingest, runs, similarity, variants
 from mixlens.schemas import CSV_HEADERS, FLAT_TABLES
 from mixlens.sources.csv_tables import read_csv_table, write_csv_table
+from mixlens.sources.results import write_result
 from mixlens.sources.tables import read_table
 from tests.odd_rows import NAMES, end, entry, playlist, slice_body, start
 from tests.support import assert_rows, frame, lines_in
@@ -211,6 +212,11 @@ def test_results_as_text(spark, csv_folder, output):
     assert "t2,Two,t1,One,2" in lines_in(output / "most_similar_all_tracks")
 
 
+def test_a_text_result_has_one_line_per_row(spark, output):
+    write_result(frame(spark, "artists", [("a\r\nb\nc", None)]), str(output), "text")
+    assert lines_in(output) == ["a b c,"]
+
+
 def test_compaction_keeps_every_line_and_never_overwrites(spark, odd_root, output):
     kept = csv_files.compact_csv_batches(spark, odd_root, output)
     folders = list((output / "compacted").glob("table_name=*"))
