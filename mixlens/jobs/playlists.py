@@ -6,8 +6,8 @@ from mixlens.operators import albums, catalog, playlists, recommend, sequences,
 from mixlens.operators.updates import delivered_entries
 from mixlens.plans.joins import tagged_union
 from mixlens.sources.results import resolve_output
-from mixlens.sources.store import TableStore
 from mixlens.sources.tables import read_entries, read_table, read_tables
+from mixlens.stores.table_store import TableStore
 
 
 def _entries_and_tracks(spark: SparkSession, input_root: str) -> list[DataFrame]:

@@ -14,10 +14,10 @@ from mixlens.operators import updates
 from mixlens.plans.joins import tagged_union
 from mixlens.schemas import FLAT_TABLES
 from mixlens.sources.files import child
-from mixlens.sources.pair_store import PairStore
 from mixlens.sources.results import resolve_output
-from mixlens.sources.store import TableStore
 from mixlens.sources.tables import read_entries, read_table, read_tables
+from mixlens.stores.pair_store import PairStore
+from mixlens.stores.table_store import TableStore
 
 _CATALOG_KEYS = {"tracks": "track_uri", "artists": "artist_uri"}
 

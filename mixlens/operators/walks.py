@@ -1,8 +1,7 @@
 """Random-walk scores on the co-occurrence graph, computed without building that graph.
 
 Scores flow from items into their playlists and back out, so an iteration is linear in the
-members, however long a playlist is. Each direction is a table of routes (node, share, members):
-every one of the members gets ``share`` of the node's score.
+members, however long a playlist is.
 """
 
 from functools import partial
@@ -12,50 +11,14 @@ from pyspark.sql import functions as F
 
 from mixlens.operators.baskets import Baskets, sizes
 from mixlens.plans.joins import lookup
-from mixlens.plans.partitioning import is_hot, task_count
-from mixlens.plans.staging import concurrently, stage, stage_measured
-from mixlens.plans.tiles import tiled_groups
+from mixlens.plans.routes import Routes
+from mixlens.plans.staging import concurrently, stage, stage_counted
 
-# Iterations between two staged states. Those in one plan share their shuffles of the routes.
+# The scores are staged after this many iterations, which bounds the plan and the work at risk.
 ITERATIONS_PER_STAGE = 5
 
 
-class _Routes:
-    """The staged routes from each of some senders to its members."""
-
-    def __init__(self, rows: DataFrame, senders: dict[str, int]):
-        self.rows = stage(rows)
-        self.has_hot_sender = is_hot(senders["largest"], senders["total"], task_count(rows))
-
-    def pass_on(self, scores: DataFrame) -> DataFrame:
-        """What each receiving ``node`` gets from the senders' scores, as its ``score``."""
-        # Scores come partitioned by node. Only a hot sender is worth shuffling them once more.
-        join = lookup if self.has_hot_sender else DataFrame.join
-        return (
-            join(self.rows, scores, "node")
-            .selectExpr("explode(members) AS node", "share * score AS score")
-            .groupBy("node")
-            .agg(F.expr("sum(score) AS score"))
-        )
-
-
-def _tiled(members: DataFrame, senders: DataFrame, sender: str, receiver: str) -> DataFrame:
-    """Route rows of bounded length, from each sender's ``share`` and ``group_size``."""
-    tiles = tiled_groups(lookup(members, senders, sender), [sender, "share"], receiver)
-    return tiles.selectExpr(f"{sender} AS node", "share", "members")
-
-
-def _staged_senders(senders: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Stage the senders, and measure their count and their largest and total ``group_size``."""
-    return stage_measured(
-        senders,
-        count=F.count("*"),
-        largest=F.expr("coalesce(max(group_size), 0)"),
-        total=F.expr("coalesce(sum(group_size), 0)"),
-    )
-
-
-def _walk(scores: DataFrame, inward: _Routes, outward: _Routes, updates: list[Column]) -> DataFrame:
+def _walk(scores: DataFrame, inward: Routes, outward: Routes, updates: list[Column]) -> DataFrame:
     """Pass the scores into the playlists and back out, once for each expression in ``updates``."""
     scores = scores.withColumnRenamed("item", "node")
     for done, update in enumerate(updates):
@@ -66,42 +29,41 @@ def _walk(scores: DataFrame, inward: _Routes, outward: _Routes, updates: list[Co
 
 
 def pagerank(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
-    """Each item's ``score``, where two items are linked by the playlists that they share.
+    """Give each item a ``score``, where two items are linked by the playlists that they share.
 
-    An item takes all that each of its playlists was given, which includes its own gift. To cancel
-    that, each item also gives a negative amount to a pool of its own, which has a negative number.
+    Each playlist is a pool. An item gives to its pools and takes all that they were given, which
+    includes its own gifts. To cancel those, it also gives their negative sum to a pool of its own.
     Items that share no playlist all have one score, which is followed as a plain number.
     """
     members = baskets.staged().members
-    pools, of_pools = _staged_senders(
-        sizes(members)
-        .where("size > 1")
-        .selectExpr("pid", "monotonically_increasing_id() AS pool", "size AS group_size")
+    # Shared pools are numbered from 0 and the items' own pools below 0, whatever the pids are.
+    pools, pool_count = stage_counted(
+        sizes(members).where("size > 1").withColumn("pool", F.monotonically_increasing_id())
     )
     pooled = members.join(pools, "pid")
-    givers, of_givers = _staged_senders(
+    givers, giver_count = stage_counted(
         pooled.groupBy("item").agg(
-            F.expr("1 / sum(group_size - 1) AS share"), F.expr("count(*) AS group_size")
+            F.expr("1 / sum(size - 1) AS share"), F.expr("count(*) AS group_size")
         )
     )
-    gifts = _tiled(pooled.select("item", "pool"), givers, "item", "pool").union(
-        givers.selectExpr("item", "-group_size * share", "array(-1 - item)")
+    gifts = (
+        lookup(pooled, givers, "item")
+        .selectExpr("item AS node", "pool AS receiver", "share", "group_size")
+        .union(givers.selectExpr("item", "-1 - item", "-group_size * share", "1"))
     )
-    payouts = (
-        tiled_groups(pooled, ["pool"], "item")
-        .selectExpr("pool AS node", "1.0D AS share", "members")
-        .union(givers.selectExpr("-1 - item", "1.0D", "array(item)"))
+    payouts = pooled.selectExpr("pool", "item", "1.0D", "size").union(
+        givers.selectExpr("-1 - item", "item", "1.0D", "1")
     )
     inward, outward, item_count = concurrently(
         members.sparkSession,
         [
-            partial(_Routes, gifts, of_givers),
-            partial(_Routes, payouts, of_pools),
+            partial(Routes.of, gifts, giver_count),
+            partial(Routes.of, payouts.toDF(*gifts.columns), pool_count + giver_count),
             baskets.items.count,
         ],
     )
 
-    total, unlinked = max(item_count, 1), item_count - of_givers["count"]
+    total, unlinked = max(item_count, 1), item_count - giver_count
     floors = [1 / total]
     for _ in range(iterations):
         floors.append((1 - damping + damping * unlinked * floors[-1]) / total)
@@ -112,23 +74,20 @@ def pagerank(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
 
 
 def walk_with_restart(baskets: Baskets, start: str, damping: float, iterations: int) -> DataFrame:
-    """The ``score`` of each item reached by a walk that keeps returning to the URI ``start``."""
+    """Give a ``score`` to each item reached by a walk that keeps returning to the URI ``start``."""
+    first = baskets.item_of(start).selectExpr("item", "1.0D AS score")
+    found = first.first()
+    if found is None:
+        return first
     members = baskets.staged().members
 
-    def evenly(sender: str, receiver: str) -> _Routes:
-        senders, measured = _staged_senders(
-            members.groupBy(sender).agg(
-                F.expr("1 / count(*) AS share"), F.expr("count(*) AS group_size")
-            )
-        )
-        return _Routes(_tiled(members, senders, sender, receiver), measured)
+    def evenly(sender: str, receiver: str) -> Routes:
+        degrees, senders = stage_counted(members.groupBy(sender).count())
+        edges = lookup(members, degrees, sender).selectExpr(sender, receiver, "1 / count", "count")
+        return Routes.of(edges.toDF("node", "receiver", "share", "group_size"), senders)
 
-    first = baskets.item_of(start).selectExpr("item", "1.0D AS score")
-    inward, outward, found = concurrently(
-        members.sparkSession,
-        [partial(evenly, "item", "pid"), partial(evenly, "pid", "item"), first.first],
+    inward, outward = concurrently(
+        members.sparkSession, [partial(evenly, "item", "pid"), partial(evenly, "pid", "item")]
     )
-    if found is None:
-        return first
     restart = F.when(F.col("node") == found.item, 1 - damping).otherwise(0)
     return _walk(first, inward, outward, [restart + damping * F.col("score")] * iterations)

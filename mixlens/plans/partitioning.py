@@ -13,11 +13,6 @@ def task_count(rows: DataFrame) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def is_hot(key_rows: int, all_rows: int, tasks: int) -> bool:
-    """Whether one key has more rows than a task's even share, and so has to be split."""
-    return key_rows > max(FEW_ROWS, all_rows / tasks)
-
-
 def count_keys(rows: DataFrame, key: str) -> tuple[int, int]:
     """Count the rows of the largest key and of all keys, which reads only the key column."""
     sizes = rows.groupBy(key).count()
@@ -27,9 +22,10 @@ def count_keys(rows: DataFrame, key: str) -> tuple[int, int]:
 def co_located(rows: DataFrame, key: str, counted: tuple[int, int]) -> DataFrame:
     """Shuffle by ``key`` once, for a series of aggregations or windows within that key.
 
-    If ``counted`` (see ``count_keys``) shows a hot key, the rows are left as they are. Each step
-    of the series then pre-aggregates and shuffles by its own finer key, which spreads the hot key
-    over all tasks.
+    If ``counted`` (see ``count_keys``) shows a key with more than one task's share, the rows are
+    left as they are. Each step of the series then pre-aggregates and shuffles by its own finer
+    key, which spreads the hot key over all tasks.
     """
+    largest, total = counted
     tasks = task_count(rows)
-    return rows if is_hot(*counted, tasks) else rows.repartition(tasks, key)
+    return rows if largest > max(FEW_ROWS, total / tasks) else rows.repartition(tasks, key)

@@ -6,8 +6,10 @@ optimizer a measured size to decide broadcasts by.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -19,6 +21,8 @@ from mixlens.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -35,14 +39,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _scratch_root(spark: SparkSession, parent: str) -> str:
-    root = files.child(parent, f"mixlens-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, root)
-    return root
+    return files.application_folder(spark, parent)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, which lasts as long as the application."""
-    return files.child(_scratch_root(spark, shared_folder(spark)), f"{label}-{uuid.uuid4().hex}")
+    """An unused path in the shared folder, kept until the application or ``scratch_scope`` ends."""
+    folder = _scoped_folder.get() or _scratch_root(spark, shared_folder(spark))
+    return files.child(folder, f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all that is staged inside the block at its end, so that it does not pile up.
+
+    DataFrames that were built inside the block must not be used after it.
+    """
+    with files.temporary_folder(spark, _scratch_root(spark, shared_folder(spark))) as folder:
+        token = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -80,5 +97,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's tail overlaps another's work."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [future.result() for future in running]

@@ -1 +1 @@
-"""Everything that touches storage: readers, writers and restartable table stores."""
+"""Readers and writers: Parquet tables, CSV, raw JSON and event logs, and result files."""

@@ -1,5 +1,9 @@
 """Folder listings and marker files, on any file system that Spark can read."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -9,11 +13,13 @@ def child(root: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects, which PySpark offers no public way to reach."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -44,10 +50,27 @@ def write_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the Spark application exits."""
+def _new_folder(spark: SparkSession, parent: str):
+    path = child(parent, f"mixlens-{uuid.uuid4().hex}")
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
+    return path, system, location
+
+
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in ``parent`` that is removed again when the Spark application exits."""
+    path, system, location = _new_folder(spark, parent)
     system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder in ``parent`` that is removed again at the end of the block."""
+    path, system, location = _new_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

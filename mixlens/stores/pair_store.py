@@ -9,7 +9,7 @@ from mixlens.operators.cooccurrence import giant_playlists, shared_counts
 from mixlens.plans.joins import lookup, union_all
 from mixlens.plans.ranking import ordered_ids
 from mixlens.plans.staging import stage
-from mixlens.sources.store import TableStore
+from mixlens.stores.table_store import TableStore
 
 _PAIR = ["item", "partner"]
 _SCHEMAS = {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mixlens.operators import slices
 from mixlens.plans.staging import stage, stage_measured
 from mixlens.schemas import FLAT_TABLES
-from mixlens.sources.store import TableStore
+from mixlens.stores.table_store import TableStore
 
 # The tables whose rows name their file, and what the load record calls their counts.
 _TRACED = {"playlists": "playlist_rows", "tracks_in_playlist": "entry_rows"}

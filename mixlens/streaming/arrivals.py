@@ -1,7 +1,5 @@
 """Streams over arriving slices, playlist entries, requests and log lines."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,9 @@ from mixlens.plans.joins import lookup
 from mixlens.plans.staging import stage
 from mixlens.sources.files import child
 from mixlens.sources.results import resolve_output
-from mixlens.sources.slice_store import SliceStore
-from mixlens.sources.store import TableStore, replace_keys
 from mixlens.sources.tables import read_entries, stream_table
+from mixlens.stores.slice_store import SliceStore
+from mixlens.stores.table_store import TableStore, replace_keys
 from mixlens.streaming.batches import drain
 
 
@@ -88,10 +86,10 @@ def stream_similar_requests(
         child(resolve_output(spark, input_root, output_root), "request_answers"),
         {"answers": "request_id long, track1 string, track2 string, shared long"},
     )
-    baskets = cache(lambda: track_baskets(read_entries(spark, input_root)).staged())
+    baskets = track_baskets(read_entries(spark, input_root)).staged()
 
     def answer(requests: DataFrame, number: int) -> None:
-        answers = similarity.answer_requests(stage(requests, spark), baskets(), "playlists")
+        answers = similarity.answer_requests(stage(requests, spark), baskets, "playlists")
         store.commit({"answers": answers.withColumnRenamed("count", "shared")}, number)
 
     drain(stream_table(spark, input_root, "target_requests", files_per_batch), store, answer)

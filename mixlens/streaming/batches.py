@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from mixlens.plans.staging import scratch_scope
 from mixlens.sources.files import child
-from mixlens.sources.store import TableStore
+from mixlens.stores.table_store import TableStore
 
 
 def drain(
@@ -18,12 +19,14 @@ def drain(
 
     Spark replays the batch that a stop interrupted, under the same number. If the store has that
     commit, the batch is still computed, because Spark's own state has to catch up, but not applied.
+    Whatever a batch stages is removed after it.
     """
 
     def apply_once(rows: DataFrame, number: int) -> None:
         if number in store.commits:
             rows.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope(store.spark):
             apply(rows, number)
 
     query = (

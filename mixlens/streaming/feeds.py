@@ -11,8 +11,8 @@ from mixlens.operators.updates import VERSION_ORDER
 from mixlens.plans.staging import stage
 from mixlens.sources.files import child
 from mixlens.sources.results import resolve_output
-from mixlens.sources.store import TableStore, replace_keys
 from mixlens.sources.tables import stream_table
+from mixlens.stores.table_store import TableStore, replace_keys
 from mixlens.streaming.batches import drain
 
 

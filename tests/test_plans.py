@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mixlens.operators import averages, target
 from mixlens.plans import joins, partitioning, ranking, staging, tiles
+from mixlens.sources import files
 from mixlens.sources.tables import read_tables
 from tests.support import assert_rows
 
@@ -128,6 +129,16 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert staging.shared_folder(spark).removeprefix("file:") in stored
 
 
+def test_a_scope_removes_only_what_was_staged_inside_it(spark):
+    earlier = staging.stage(spark.range(3))
+    with staging.scratch_scope(spark):
+        (inside,) = staging.concurrently(spark, [lambda: staging.stage(earlier)])
+        parts = inside.inputFiles()
+        assert inside.count() == 3
+    assert parts and not any(files.exists(spark, part) for part in parts)
+    assert staging.stage(earlier).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -4,9 +4,9 @@ import pytest
 
 from mixlens.jobs import ingest, ingest_sql, playlists, updates, updates_sql
 from mixlens.operators import cooccurrence
-from mixlens.sources import store
-from mixlens.sources.pair_store import PairStore
-from mixlens.sources.slice_store import SliceStore
+from mixlens.stores import table_store
+from mixlens.stores.pair_store import PairStore
+from mixlens.stores.slice_store import SliceStore
 from tests.odd_rows import TARGET, day, entry, playlist, slice_body
 from tests.support import (
     add_part,
@@ -64,7 +64,7 @@ def test_applying_a_feed_again_changes_nothing(spark, odd_root, output):
 
 
 def test_pair_counts_follow_a_series_of_feeds(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(store, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(table_store, "COMPACT_EVERY", 3)
     root = write_tables(
         tmp_path / "input", tracks_in_playlist=entries_of({1: "abc", 2: "ab"}), playlists=[]
     )
@@ -108,7 +108,7 @@ def test_a_giant_playlist_counts_without_its_pairs_being_stored(spark, output, m
 
 def test_readers_see_all_tables_of_a_commit_or_none(spark, output):
     def opened():
-        return store.TableStore(spark, str(output), {"left": "id long", "right": "id long"})
+        return table_store.TableStore(spark, str(output), {"left": "id long", "right": "id long"})
 
     assert_rows(opened().latest("left"), [])
     opened().commit({"left": spark.range(1), "right": spark.range(1)})

@@ -5,8 +5,8 @@ from functools import partial
 
 import pytest
 
-from mixlens.sources import store
-from mixlens.sources.slice_store import SliceStore
+from mixlens.stores import table_store
+from mixlens.stores.slice_store import SliceStore
 from mixlens.streaming import arrivals, feeds
 from tests.odd_rows import entry, playlist, slice_body
 from tests.statements import STATEMENTS
@@ -54,7 +54,7 @@ def run_with_stops(spark, tables, tmp_path_factory, job):
 def result_of(request, spark, odd_tables, tmp_path_factory, stoppable):
     run = partial(run_with_stops, spark, odd_tables, tmp_path_factory)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(store, "COMPACT_EVERY", 2)
+        patch.setattr(table_store, "COMPACT_EVERY", 2)
         with jobs_of_module(request, run) as wait_for:
             yield wait_for
 
