@@ -31,7 +31,7 @@ def join_credits(tracks: DataFrame, artists: DataFrame) -> DataFrame:
 def lookup_credits(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Credit each track once, to its one artist, if that artist is listed."""
     listed = artists.select("artist_uri").distinct()
-    known = lookup(track_artists(tracks), listed, "artist_uri")
+    known = lookup(track_artists(tracks), listed, "artist_uri", "left_semi")
     return known.withColumn("weight", F.lit(1).cast("long"))
 
 

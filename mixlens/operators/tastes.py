@@ -39,5 +39,7 @@ def taste_clusters(entries: DataFrame, tracks: DataFrame, clusters: int, seed: i
     mixes, playlists = stage_counted(artist_mixes(entries, tracks))
     if playlists < 2 or clusters < 2:
         return mixes.select("pid", "distinct_artists", F.lit(0).alias("cluster_id"))
-    model = KMeans(k=clusters, seed=seed, maxIter=20, predictionCol="cluster_id").fit(mixes)
+    # Sparse mixes are all about equally far apart, so spreading the first centres gains nothing.
+    means = KMeans(k=clusters, seed=seed, initMode="random", maxIter=20, predictionCol="cluster_id")
+    model = means.fit(mixes)
     return model.transform(mixes).select("pid", "distinct_artists", "cluster_id")

@@ -12,18 +12,27 @@ def lookup(
 ) -> DataFrame:
     """Join facts, in which a key may be hot, to a table with few rows per key.
 
-    Nothing is hinted: Spark broadcasts the dimension only if its size is under the session's
-    threshold. Otherwise adaptive execution cuts a hot partition of the facts into many tasks.
-    It can only do so when both inputs come straight from a shuffle and no later step relies on
-    the join's partitioning, which fails if either neighbour aggregates by the join key. Joining
-    on the key's hash as well gives the join a partitioning of its own, and matches the same rows.
+    The result is that of ``facts.join(dimension, on, how)``, with two guarantees about the plan:
+
+    * The facts are never broadcast, however Spark estimates their size. The dimension is, if its
+      size is under the session's threshold.
+    * Otherwise adaptive execution can cut a hot partition of the facts into many tasks. It cannot
+      do that to a join that shares its partitioning with an aggregation before or after it, so the
+      key's hash is added as a second key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     # Equal values of different types hash differently, so both sides hash the same type.
     kinds = dict(dimension.dtypes)
-    route = f"hash({', '.join(f'try_cast(`{key}` AS {kinds[key]})' for key in keys)}) AS _route"
-    facts, dimension = facts.selectExpr("*", route), dimension.selectExpr("*", route)
-    return facts.join(dimension, [*keys, "_route"], how).drop("_route")
+    route = f"hash({', '.join(f'try_cast(`{key}` AS {kinds[key]})' for key in keys)})"
+    facts = facts.selectExpr("*", f"{route} AS _route")
+    dimension = dimension.selectExpr("*", f"{route} AS _route", f"{route} AS _matched")
+    if how != "inner":
+        return facts.join(dimension, [*keys, "_route"], how).drop("_route", "_matched")
+
+    # An outer join has only one side to broadcast. Spark keeps it outer under a null-safe filter.
+    matched = " AND ".join(["_route <=> _matched", *(f"`{key}` IS NOT NULL" for key in keys)])
+    joined = facts.join(dimension, [*keys, "_route"], "left")
+    return joined.where(matched).drop("_route", "_matched")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # If each partition of a catalog is measured at under this size, its join sorts no entries.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A megabyte of entries is a great many rows, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # The streams accept any lateness, so their state grows with the keys and must spill to disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -14,7 +14,7 @@ def child(root: str, *names: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, which PySpark offers no public way to reach."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -43,6 +43,21 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings, capsy
     assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_lookup_never_broadcasts_the_facts(spark, capsys):
+    few, many = spark.range(10), spark.range(10**9)
+    assert "Broadcast" not in plan_of(joins.lookup(few, many, "id"), capsys)
+    assert "Broadcast" in plan_of(joins.lookup(many, few, "id"), capsys)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_gives_the_rows_of_a_plain_join(spark, how):
+    facts = table(spark, key=["a", "a", "b", None], fact=range(4))
+    dimension = table(spark, key=["a", "a", "c", None], detail=[1, None, 3, 4])
+    found, expected = joins.lookup(facts, dimension, "key", how), facts.join(dimension, "key", how)
+    assert found.columns == expected.columns
+    assert_rows(found, expected.collect())
+
+
 def test_lookup_matches_keys_of_different_widths(spark):
     facts = spark.range(3).selectExpr("id * 4294967296 + 1 AS key")
     dimension = spark.range(2).selectExpr("int(id) AS key", "'found' AS value")
