@@ -7,26 +7,18 @@ those analyses several times smaller.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.operators.catalog import track_artists
 from mixlens.plans.joins import lookup
-from mixlens.plans.partitioning import co_located
+from mixlens.plans.partitioning import KeySpread, co_located, measure_spread
 from mixlens.plans.ranking import numbered, ordered_ids
 from mixlens.plans.staging import concurrently, stage, stage_counted
 
 
-class Lengths(NamedTuple):
-    """The sum, the greatest and the sum of squares of the playlists' lengths."""
-
-    total: int
-    longest: int
-    squares: float
-
-
 @dataclass(frozen=True)
 class Baskets:
     """Playlists of numbered items.
@@ -36,14 +28,14 @@ class Baskets:
             the ``pos`` of the first.
         items: The ``uri`` of each ``item``.
         last_item: No item has a greater number.
-        lengths: Upper bounds on the playlists' members, by which the analyses size their work.
+        lengths: The playlists' entries, which are upper bounds on their members and repeats.
         is_staged: Whether the members come from a stored table, and so are cheap to read again.
     """
 
     members: DataFrame
     items: DataFrame
     last_item: int
-    lengths: Lengths
+    lengths: KeySpread
     is_staged: bool = False
 
     def staged(self) -> Self:
@@ -80,15 +72,11 @@ def popularity(members: DataFrame) -> DataFrame:
     return members.groupBy("item").agg(F.count("*").alias("popularity"))
 
 
-def measure_lengths(rows: DataFrame) -> Lengths:
-    """Count the rows per pid, which reads that column alone."""
-    totals = sizes(rows).selectExpr("sum(size)", "max(size)", "sum(double(size) * size)")
-    return Lengths(*(value or 0 for value in totals.first()))
-
-
-def _members(entries: DataFrame, numbers: DataFrame, lengths: Lengths, with_pos: bool) -> DataFrame:
+def _members(
+    entries: DataFrame, numbers: DataFrame, lengths: KeySpread, with_pos: bool = False
+) -> DataFrame:
     """Merge the entries into members, given the ``numbers`` (track_uri, item) of their tracks."""
-    rows = co_located(entries.join(numbers, "track_uri"), "pid", (lengths.longest, lengths.total))
+    rows = co_located(entries.join(numbers, "track_uri"), "pid", lengths)
     first_pos = [F.min("pos").alias("pos")] if with_pos else []
     return rows.groupBy("pid", "item").agg(F.count("*").alias("repeats"), *first_pos)
 
@@ -98,7 +86,7 @@ def with_numbering(
 ) -> Baskets:
     """Baskets of the tracks to which ``number_tracks``, returning (items, last_item), gives one."""
     (items, last_item), lengths = concurrently(
-        entries.sparkSession, [number_tracks, partial(measure_lengths, entries)]
+        entries.sparkSession, [number_tracks, partial(measure_spread, entries, "pid")]
     )
     numbers = items.selectExpr("uri AS track_uri", "item")
     members = _members(entries, numbers, lengths, with_pos)
@@ -142,8 +130,8 @@ def artist_baskets(entries: DataFrame, tracks: DataFrame) -> Baskets:
     artists = tracks.selectExpr("artist_uri AS uri").dropna().distinct()
     (items, last_item), lengths = concurrently(
         entries.sparkSession,
-        [partial(ordered_ids, artists, ["uri"], "item"), partial(measure_lengths, entries)],
+        [partial(ordered_ids, artists, ["uri"], "item"), partial(measure_spread, entries, "pid")],
     )
     numbers = lookup(track_artists(tracks).toDF("track_uri", "uri"), items, "uri")
-    members = _members(entries, stage(numbers.drop("uri")), lengths, with_pos=False)
+    members = _members(entries, stage(numbers.drop("uri")), lengths)
     return Baskets(members, items, last_item, lengths)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mixlens.operators.baskets import Baskets, popularity, sizes
 from mixlens.operators.target import COUNTINGS
 from mixlens.plans.joins import lookup, union_all
-from mixlens.plans.partitioning import task_count
+from mixlens.plans.partitioning import partitioned_by
 from mixlens.plans.ranking import numbered_within
 from mixlens.plans.staging import stage, stage_measured
 from mixlens.plans.stripes import CellFormat, Stripes, fits_one_task, tasks_for, with_copies
@@ -127,43 +127,46 @@ def _cell_fields(members: DataFrame) -> dict[str, Column | str]:
 
 
 def _cell_format(baskets: Baskets) -> CellFormat:
-    largest = {"partner": baskets.last_item, "popularity": baskets.lengths.total}
+    """Fit the cells to their values. Those that are not listed here are repeats in a playlist."""
+    bounds = {"partner": baskets.last_item, "popularity": baskets.lengths.total}
     fields = _cell_fields(baskets.members)
-    return CellFormat(**{name: largest.get(name, baskets.lengths.longest) for name in fields})
+    return CellFormat(**{name: bounds.get(name, baskets.lengths.largest) for name in fields})
 
 
 def _stripes(baskets: Baskets, giants_allowed: int, ranked_by: Sequence[str] = ()) -> Stripes:
+    """Turn the playlists into stripes, leaving up to ``giants_allowed`` of them unpaired."""
     total, longest, squares = baskets.lengths
-    if longest <= TILE:
-        cell_format = _cell_format(baskets)
-        packed = _whole_playlists(baskets.members, cell_format)
-        rows = _unpacked(packed if fits_one_task(total) else stage(packed))
-        return Stripes(rows, cell_format, squares, total)
+    if longest > TILE:
+        return _stripes_by_length(baskets.staged(), giants_allowed, ranked_by)
+    cell_format = _cell_format(baskets)
+    return Stripes(_whole_playlists(baskets, cell_format, total), cell_format, squares, total)
 
-    baskets = baskets.staged()
+
+def _stripes_by_length(baskets: Baskets, giants_allowed: int, ranked_by: Sequence[str]) -> Stripes:
+    """``_stripes`` for a collection in which some playlists are long, or even giant."""
+    total = baskets.lengths.total
     lengths, measured = stage_measured(
         sizes(baskets.members), squares=F.expr("coalesce(sum(double(size) * size), 0)")
     )
-    long = lengths.where(F.col("size") > TILE)
+    long = stage(lengths.where(F.col("size") > TILE))
     giants = _largest_giants(long, total)[:giants_allowed]
     giant_pids = [giant.pid for giant in giants]
     cells = measured["squares"] - sum(giant.size**2 for giant in giants)
 
     members = _with_giant_columns(baskets.members, giant_pids) if giants else baskets.members
     cell_format = _cell_format(baskets.with_members(members))
-    contenders = []
+    parts = []
     if giants:
-        orders = _giant_orders(ranked_by)
-        contenders = [_giant_contenders(members, giant_pids, by, cell_format) for by in orders]
+        for order in _giant_orders(ranked_by):
+            parts.append(_giant_contenders(members, giant_pids, order, cell_format))
         members = with_copies(members).where(~F.col("pid").isin(giant_pids))
 
-    ordinary = _whole_playlists(lookup(members, long, "pid", "left_anti"), cell_format)
-    most = total * (1 + len(contenders))
-    packed = [
-        ordinary if fits_one_task(most) else stage(ordinary),
-        _tile_pairs(members, long, cell_format, tasks_for(members, cells)),
-    ]
-    return Stripes(union_all([*map(_unpacked, packed), *contenders]), cell_format, cells, most)
+    # An item meets each member at most once, or once for each order of a giant's contenders.
+    most_cells = total * max(1, len(parts))
+    ordinary = baskets.with_members(lookup(members, long, "pid", "left_anti"))
+    parts.append(_whole_playlists(ordinary, cell_format, most_cells))
+    parts.append(_tiled_playlists(members, long, cell_format, tasks_for(members, cells)))
+    return Stripes(union_all(parts), cell_format, cells + most_cells, most_cells)
 
 
 def _packing(members: DataFrame, cell_format: CellFormat) -> list[Column]:
@@ -182,16 +185,17 @@ def _unpacked(packed: DataFrame) -> DataFrame:
     return packed.where("cells IS NOT NULL").selectExpr("inline(owners)", "cells")
 
 
-def _whole_playlists(members: DataFrame, cell_format: CellFormat) -> DataFrame:
-    """Pack playlists that are known to have at most ``TILE`` members."""
-    spread = members.repartition(task_count(members), "pid")
-    return spread.groupBy("pid").agg(*_packing(members, cell_format))
+def _whole_playlists(baskets: Baskets, cell_format: CellFormat, most_cells: int) -> DataFrame:
+    """The stripes of playlists that are known to have at most ``TILE`` members."""
+    spread = partitioned_by(baskets.members, "pid", baskets.lengths.total)
+    packed = spread.groupBy("pid").agg(*_packing(spread, cell_format))
+    return _unpacked(packed if fits_one_task(most_cells) else stage(packed))
 
 
-def _tile_pairs(
+def _tiled_playlists(
     members: DataFrame, long: DataFrame, cell_format: CellFormat, tasks: int
 ) -> DataFrame:
-    """Pair the owners of each tile of the ``long`` playlists with the cells of each tile."""
+    """The stripes of the ``long`` playlists: the owners of each tile get the cells of each tile."""
     counts = long.select("pid", F.ceil(F.col("size") / TILE).alias("tiles"))
     tiles = (
         lookup(members, counts, "pid")
@@ -202,7 +206,7 @@ def _tile_pairs(
         "pid", "owners", "tile AS own_tile", "explode(sequence(0L, tiles - 1)) AS tile"
     )
     paired = owners.join(tiles.drop("owners"), ["pid", "tile"])
-    return paired.repartition(tasks, "pid", "tile", "own_tile")
+    return _unpacked(paired.repartition(tasks, "pid", "tile", "own_tile"))
 
 
 def _with_giant_columns(members: DataFrame, giant_pids: list[int]) -> DataFrame:

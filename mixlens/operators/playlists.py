@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mixlens.operators.catalog import with_artist
 from mixlens.plans.joins import lookup
-from mixlens.plans.partitioning import co_located, count_keys
+from mixlens.plans.partitioning import co_located, measure_spread
 from mixlens.plans.staging import stage
 
 
@@ -80,7 +80,7 @@ def profiles(playlists: DataFrame, entries: DataFrame, tracks: DataFrame) -> Dat
     )
     detailed = lookup(entries, facts, "track_uri", "left")
     by_artist = (
-        co_located(detailed, "pid", count_keys(entries, "pid"))
+        co_located(detailed, "pid", measure_spread(entries, "pid"))
         .groupBy("pid", "artist_uri")
         .agg(
             F.count("*").alias("entries"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mixlens.operators.catalog import with_artist
 from mixlens.plans.joins import lookup
-from mixlens.plans.partitioning import co_located, count_keys
+from mixlens.plans.partitioning import co_located, measure_spread
 from mixlens.plans.staging import stage
 
 # Positions per block.
@@ -32,7 +32,7 @@ def transitions(entries: DataFrame) -> DataFrame:
     blocks = f"explode(sequence({_block('pos')}, {_block('pos + 1')})) AS block"
     window = "OVER (PARTITION BY pid, block ORDER BY pos)"
     counts = stage(
-        slots(co_located(entries, "pid", count_keys(entries, "pid")))
+        slots(co_located(entries, "pid", measure_spread(entries, "pid")))
         .selectExpr("*", blocks)
         .selectExpr(
             f"lag(track_uri) {window} AS track1",

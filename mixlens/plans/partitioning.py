@@ -1,31 +1,55 @@
-"""Choose how to partition rows from how they were measured to be spread."""
+"""Choose how to partition rows from how many there are and how they were measured to be spread."""
 
-from pyspark.sql import DataFrame
+import math
+from typing import NamedTuple
 
-# A key with no more rows than this is never worth splitting.
-FEW_ROWS = 20_000
+from pyspark.sql import DataFrame, SparkSession
 
+# The fewest rows that are worth a task of their own, and the most that a task should get.
+TASK_ROWS = (50_000, 4_000_000)
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks to give a step that does far more work than its input's size suggests."""
-    spark = rows.sparkSession
+
+class KeySpread(NamedTuple):
+    """The rows of all keys, the rows of the largest key, and the sum of each key's rows squared."""
+
+    total: int
+    largest: int
+    squares: float
+
+
+def measure_spread(rows: DataFrame, key: str) -> KeySpread:
+    """Count the rows per key, which reads only the key column."""
+    sizes = rows.groupBy(key).count()
+    totals = sizes.selectExpr("sum(count)", "max(count)", "sum(double(count) * count)").first()
+    return KeySpread(*(value or 0 for value in totals))
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the whole cluster busy."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def count_keys(rows: DataFrame, key: str) -> tuple[int, int]:
-    """Count the rows of the largest key and of all keys, which reads only the key column."""
-    sizes = rows.groupBy(key).count()
-    return tuple(sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first())
+def task_count(spark: SparkSession, work: float, per_task: tuple[int, int]) -> int:
+    """Use the whole cluster for some ``work``, as far as the bounds on a task's share allow.
+
+    Adaptive execution goes by shuffled bytes, and so misjudges a step that multiplies its input.
+    """
+    least, most = per_task
+    return max(1, min(parallelism(spark), math.ceil(work / least)), math.ceil(work / most))
+
+
+def partitioned_by(rows: DataFrame, key: str, total: int) -> DataFrame:
+    """Shuffle about ``total`` rows by a key that is known not to be hot."""
+    return rows.repartition(task_count(rows.sparkSession, total, TASK_ROWS), key)
 
 
-def co_located(rows: DataFrame, key: str, counted: tuple[int, int]) -> DataFrame:
+def co_located(rows: DataFrame, key: str, spread: KeySpread) -> DataFrame:
     """Shuffle by ``key`` once, for a series of aggregations or windows within that key.
 
-    If ``counted`` (see ``count_keys``) shows a key with more than one task's share, the rows are
-    left as they are. Each step of the series then pre-aggregates and shuffles by its own finer
-    key, which spreads the hot key over all tasks.
+    If a key has more rows than one task's share, the rows are left as they are. Each step of the
+    series then pre-aggregates and shuffles by its own finer key, which spreads the hot key over
+    all tasks.
     """
-    largest, total = counted
-    tasks = task_count(rows)
-    return rows if largest > max(FEW_ROWS, total / tasks) else rows.repartition(tasks, key)
+    share = spread.total / task_count(rows.sparkSession, spread.total, TASK_ROWS)
+    return rows if spread.largest > share else partitioned_by(rows, key, spread.total)

@@ -29,9 +29,10 @@ from mixlens.plans.partitioning import task_count
 from mixlens.plans.ranking import numbered_within
 from mixlens.plans.staging import stage, stage_counted
 
-# The cells that one item may bring to one task, and that a task should get in all.
+# The most cells that one item may bring to one task.
 MAX_ITEM_CELLS = 5_000_000
-TASK_CELLS = 32_000_000
+# The fewest cells that are worth a task of their own, and the most that a task should get.
+TASK_CELLS = (1_000_000, 32_000_000)
 
 _RANKED = "measure string, item long, partner long, count long, score double, rank long, depth long"
 
@@ -65,7 +66,7 @@ class CellFormat:
 
 @dataclass(frozen=True)
 class Stripes:
-    """Stripe rows, with upper bounds on all their cells and on the cells of any one item."""
+    """Stripe rows, about how many cells they have, and an upper bound on any one item's cells."""
 
     rows: DataFrame
     cell_format: CellFormat
@@ -150,7 +151,7 @@ def fits_one_task(item_cells: float) -> bool:
 
 def tasks_for(rows: DataFrame, cells: float) -> int:
     """Enough tasks for that many cells."""
-    return max(task_count(rows), int(cells // TASK_CELLS))
+    return task_count(rows.sparkSession, cells, TASK_CELLS)
 
 
 def with_copies(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.plans.joins import lookup
-from mixlens.plans.partitioning import task_count
+from mixlens.plans.partitioning import parallelism
 
 # The lengths of the arrays that ``with_range`` and ``tiled_groups`` build.
 RANGE_CHUNK = 4096
@@ -50,7 +50,7 @@ def expand_links(links: DataFrame, tiles: DataFrame) -> DataFrame:
         members = tiles.select("group", "tile", "members").toDF(*keys, f"members{side}")
         links = lookup(links, members, keys)
     return (
-        links.repartition(task_count(links), "group1", "tile1", "group2", "tile2")
+        links.repartition(parallelism(links.sparkSession), "group1", "tile1", "group2", "tile2")
         .selectExpr("*", "explode(members1) AS one")
         .selectExpr("*", "explode(members2) AS other")
         .where("group1 != group2 OR one < other")

@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixlens.operators import cooccurrence
-from mixlens.operators.baskets import Baskets, measure_lengths
+from mixlens.operators.baskets import Baskets
 from mixlens.operators.cooccurrence import MEASURES
 from mixlens.operators.target import COUNTINGS
 from mixlens.plans import stripes
+from mixlens.plans.partitioning import measure_spread
 from tests.support import assert_rows
 
 LAYOUTS = {
@@ -70,13 +71,16 @@ def best(measure, depth_of, min_shared=1):
 
 def baskets_of(members):
     items = members.selectExpr("item", "string(item) AS uri").distinct()
-    return Baskets(members, items, items.agg(F.max("item")).first()[0], measure_lengths(members))
+    (last_item,) = items.agg(F.max("item")).first()
+    entries = members.selectExpr("pid", "explode(sequence(1L, repeats))")
+    return Baskets(members, items, last_item, measure_spread(entries, "pid"))
 
 
 @pytest.fixture(params=LAYOUTS)
 def baskets(request, spark, monkeypatch, settings):
     for name, value in LAYOUTS[request.param].items():
         monkeypatch.setattr(stripes if name == "MAX_ITEM_CELLS" else cooccurrence, name, value)
+    monkeypatch.setattr(stripes, "TASK_CELLS", (1000, 100_000))
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = [(pid, *member) for pid, repeats in PLAYLISTS.items() for member in repeats.items()]
     members = pa.table(list(zip(*rows)), names=["pid", "item", "repeats"])

@@ -199,6 +199,11 @@ def test_usage_is_printed_without_arguments(arguments, capsys):
     assert "usage: mixlens" in "".join(capsys.readouterr())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in cli.jobs() if f"| `{name}` |" not in readme] == []
+
+
 @pytest.mark.parametrize("suffix", ["/", "/inner", "/.."])
 def test_output_may_not_overlap_the_input(spark, csv_folder, suffix):
     with pytest.raises(ValueError, match="must be separate"):

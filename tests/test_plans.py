@@ -132,13 +132,20 @@ def test_ordered_ids_rise_across_partitions_and_stay_small(spark, settings):
 
 
 @pytest.mark.parametrize(("key", "moved"), [("id % 100", True), ("if(id % 3 = 0, 0, id)", False)])
-def test_rows_are_co_located_only_without_a_hot_key(spark, key, moved):
+def test_rows_are_co_located_only_without_a_hot_key(spark, monkeypatch, key, moved):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", (10_000, 10_000))
     rows = spark.range(0, 90_000, 1, 8).selectExpr(f"{key} AS key")
-    placed = partitioning.co_located(rows, "key", partitioning.count_keys(rows, "key"))
+    placed = partitioning.co_located(rows, "key", partitioning.measure_spread(rows, "key"))
     homes = placed.select("key", F.spark_partition_id()).where("key = 0").distinct()
     assert (homes.count() == 1) == moved
 
 
+def test_tasks_follow_the_work_rather_than_the_settings(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1000"})
+    counts = [partitioning.task_count(spark, work, (10, 100)) for work in (0, 25, 50_000, 500_000)]
+    assert counts == [1, 3, 1000, 5000]
+
+
 def test_staged_tables_lie_in_the_shared_folder(spark):
     (stored,) = staging.stage(spark.range(0, 3, 1, 1)).inputFiles()
     assert staging.shared_folder(spark).removeprefix("file:") in stored
