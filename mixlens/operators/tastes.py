@@ -40,6 +40,7 @@ def taste_clusters(entries: DataFrame, tracks: DataFrame, clusters: int, seed: i
     if playlists < 2 or clusters < 2:
         return mixes.select("pid", "distinct_artists", F.lit(0).alias("cluster_id"))
     # Sparse mixes are all about equally far apart, so spreading the first centres gains nothing.
-    means = KMeans(k=clusters, seed=seed, initMode="random", maxIter=20, predictionCol="cluster_id")
-    model = means.fit(mixes)
+    # The row solver copes with fewer distinct centres than clusters; the default one fails.
+    means = KMeans(k=clusters, seed=seed, initMode="random", solver="row", maxIter=20)
+    model = means.fit(mixes).setPredictionCol("cluster_id")
     return model.transform(mixes).select("pid", "distinct_artists", "cluster_id")

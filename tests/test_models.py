@@ -131,6 +131,17 @@ def test_clusters_keep_genres_apart_and_equal_mixes_together(spark, root):
     assert sum(max(counts.values()) for counts in genres.values()) >= 0.95 * 600
 
 
+def test_fewer_distinct_mixes_than_clusters(spark, tmp_path):
+    root = write_tables(
+        tmp_path,
+        tracks_in_playlist=entries_of(dict(enumerate(["a", "b", "ab"] * 10))),
+        tracks=[(track, None, None, track.upper(), None, None) for track in "ab"],
+    )
+    rows = predictions.playlist_taste_clusters(spark, root).collect()
+    assert len({(row.pid % 3, row.cluster_id) for row in rows}) == 3
+    assert len({row.cluster_id for row in rows}) == 3
+
+
 def test_communities_are_the_genres(spark, root):
     rows = graphs.artist_communities(spark, root).collect()
     communities = defaultdict(set)
