@@ -72,7 +72,7 @@ def refresh_pair_counts(
 ) -> DataFrame:
     """Bring the shared-playlist counts in ``cooccurrence`` up to date, and list the changes.
 
-    The first call counts all pairs. After that, only the delivered playlists are paired and only
+    The first call counts all pairs. After that, only added and removed tracks are paired and only
     the changed counts are written. ``PairStore.counts`` reads the stored table. Returns track1 <
     track2, count_before and count_after of each pair whose count changed.
     """

@@ -75,22 +75,21 @@ def popularity(members: DataFrame) -> DataFrame:
 def _members(
     entries: DataFrame, numbers: DataFrame, lengths: KeySpread, with_pos: bool = False
 ) -> DataFrame:
-    """Merge the entries into members, given the ``numbers`` (track_uri, item) of their tracks."""
-    rows = co_located(entries.join(numbers, "track_uri"), "pid", lengths)
+    """Merge the entries into members, given ``numbers``: the item for each track's ``uri``."""
+    numbers = numbers.selectExpr("uri AS track_uri", "item")
+    rows = co_located(lookup(entries, numbers, "track_uri"), "pid", lengths)
     first_pos = [F.min("pos").alias("pos")] if with_pos else []
     return rows.groupBy("pid", "item").agg(F.count("*").alias("repeats"), *first_pos)
 
 
-def with_numbering(
-    entries: DataFrame, number_tracks: Callable[[], tuple[DataFrame, int]], with_pos: bool = False
-) -> Baskets:
-    """Baskets of the tracks to which ``number_tracks``, returning (items, last_item), gives one."""
+def _while_measuring(
+    entries: DataFrame, number_items: Callable[[], tuple[DataFrame, int]]
+) -> tuple[DataFrame, int, KeySpread]:
+    """Number the items and measure the playlists side by side: items, last_item and lengths."""
     (items, last_item), lengths = concurrently(
-        entries.sparkSession, [number_tracks, partial(measure_spread, entries, "pid")]
+        entries.sparkSession, [number_items, partial(measure_spread, entries, "pid")]
     )
-    numbers = items.selectExpr("uri AS track_uri", "item")
-    members = _members(entries, numbers, lengths, with_pos)
-    return Baskets(members, items, last_item, lengths)
+    return items, last_item, lengths
 
 
 def _counted_tracks(entries: DataFrame, min_entries: int = 1) -> DataFrame:
@@ -110,7 +109,9 @@ def track_baskets(
     default the smallest item is the smallest URI.
     """
     counted = _counted_tracks(entries, min_entries)
-    return with_numbering(entries, partial(ordered_ids, counted, order, "item"), with_pos)
+    numbering = partial(ordered_ids, counted, order, "item")
+    items, last_item, lengths = _while_measuring(entries, numbering)
+    return Baskets(_members(entries, items, lengths, with_pos), items, last_item, lengths)
 
 
 def charted_baskets(entries: DataFrame) -> Baskets:
@@ -119,7 +120,8 @@ def charted_baskets(entries: DataFrame) -> Baskets:
     def chart() -> tuple[DataFrame, int]:
         return stage_counted(numbered(_counted_tracks(entries), [F.desc("entries"), "uri"], "item"))
 
-    return with_numbering(entries, chart)
+    items, last_item, lengths = _while_measuring(entries, chart)
+    return Baskets(_members(entries, items, lengths), items, last_item, lengths)
 
 
 def artist_baskets(entries: DataFrame, tracks: DataFrame) -> Baskets:
@@ -128,10 +130,8 @@ def artist_baskets(entries: DataFrame, tracks: DataFrame) -> Baskets:
     The numbers are worked out on the catalog, so the entries are joined only once.
     """
     artists = tracks.selectExpr("artist_uri AS uri").dropna().distinct()
-    (items, last_item), lengths = concurrently(
-        entries.sparkSession,
-        [partial(ordered_ids, artists, ["uri"], "item"), partial(measure_spread, entries, "pid")],
-    )
-    numbers = lookup(track_artists(tracks).toDF("track_uri", "uri"), items, "uri")
-    members = _members(entries, stage(numbers.drop("uri")), lengths)
-    return Baskets(members, items, last_item, lengths)
+    numbering = partial(ordered_ids, artists, ["uri"], "item")
+    items, last_item, lengths = _while_measuring(entries, numbering)
+    credited = lookup(track_artists(tracks).toDF("track_uri", "uri"), items, "uri")
+    numbers = stage(credited.selectExpr("track_uri AS uri", "item"))
+    return Baskets(_members(entries, numbers, lengths), items, last_item, lengths)

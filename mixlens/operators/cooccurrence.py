@@ -44,7 +44,8 @@ def pair_lists(
     """Score the pairs that share enough playlists, many to a row.
 
     A ``copies`` column of the members, equal within a playlist, counts that playlist so many times.
-    It may be negative.
+    It may be negative. If they have a ``depth`` column, only those where it is set look for
+    partners.
 
     Returns item, and arrays of equal length: ``partner`` and one per counting. Each pair comes in
     both directions unless ``once``.

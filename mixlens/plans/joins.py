@@ -18,7 +18,10 @@ def lookup(
       size is under the session's threshold.
     * Otherwise adaptive execution can cut a hot partition of the facts into many tasks. It cannot
       do that to a join that shares its partitioning with an aggregation before or after it, so the
-      key's hash is added as a second key.
+      key's hash is added as a further key.
+
+    The hash comes first, which also speeds up a merge join: Spark sorts by a key's first eight
+    bytes, and those are the same in all URIs.
     """
     keys = [on] if isinstance(on, str) else list(on)
     # Equal values of different types hash differently, so both sides hash the same type.
@@ -27,11 +30,11 @@ def lookup(
     facts = facts.selectExpr("*", f"{route} AS _route")
     dimension = dimension.selectExpr("*", f"{route} AS _route", f"{route} AS _matched")
     if how != "inner":
-        return facts.join(dimension, [*keys, "_route"], how).drop("_route", "_matched")
+        return facts.join(dimension, ["_route", *keys], how).drop("_route", "_matched")
 
     # An outer join has only one side to broadcast. Spark keeps it outer under a null-safe filter.
     matched = " AND ".join(["_route <=> _matched", *(f"`{key}` IS NOT NULL" for key in keys)])
-    joined = facts.join(dimension, [*keys, "_route"], "left")
+    joined = facts.join(dimension, ["_route", *keys], "left")
     return joined.where(matched).drop("_route", "_matched")
 
 

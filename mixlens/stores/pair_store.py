@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.operators import updates
-from mixlens.operators.baskets import track_baskets, with_numbering
+from mixlens.operators.baskets import track_baskets
 from mixlens.operators.cooccurrence import giant_playlists, shared_counts
-from mixlens.plans.joins import lookup, union_all
+from mixlens.operators.pair_changes import count_differences
+from mixlens.plans.joins import lookup
 from mixlens.plans.ranking import ordered_ids
 from mixlens.plans.staging import stage
 from mixlens.stores.table_store import TableStore
@@ -65,15 +66,7 @@ class PairStore(TableStore):
         leaving = lookup(entries, versions.select("pid"), "pid", "left_semi")
         new_tracks, last_item = self._number_new_tracks(arriving)
         tracks = self.appended("tracks").unionByName(new_tracks)
-
-        # The old and the new version of a playlist are two baskets, which count -1 and +1 times.
-        signed = union_all(
-            rows.selectExpr(f"struct(pid, {sign} AS sign) AS pid", "track_uri")
-            for rows, sign in ((leaving, -1), (arriving, 1))
-        )
-        baskets = with_numbering(stage(signed), lambda: (tracks, last_item))
-        baskets = baskets.with_members(baskets.members.withColumn("copies", F.col("pid.sign")))
-        differences = shared_counts(baskets, once=True).withColumnRenamed("playlists", "difference")
+        differences = count_differences(leaving, arriving, tracks, last_item)
 
         changes = stage(self._with_stored_counts(stage(differences)))
         counts = changes.select(*_PAIR, F.col("after").alias("playlists"))

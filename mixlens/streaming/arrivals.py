@@ -21,6 +21,7 @@ def stream_slice_ingest(
     input_root: str,
     output_root: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append arriving slices to the four flat tables, and bad ones to a quarantine.
 
@@ -28,7 +29,8 @@ def stream_slice_ingest(
     track_uri and artist_uri.
     """
     store = SliceStore(spark, resolve_output(spark, input_root, output_root))
-    drain(stream_table(spark, input_root, "slice_files", files_per_batch), store, store.load)
+    files = stream_table(spark, input_root, "slice_files", files_per_batch)
+    drain(files, store, store.load, "append", poll_seconds)
     return store.appended("tracks_in_playlist").select(
         "file_name", "pid", "pos", "track_uri", "artist_uri"
     )
@@ -39,6 +41,7 @@ def stream_target_cooccurrence(
     input_root: str,
     output_root: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     target: str = DEFAULT_TARGET,
 ) -> DataFrame:
     """Keep ``target_scores``, each track's co-occurrence with the target, as entries arrive.
@@ -66,7 +69,7 @@ def stream_target_cooccurrence(
         store.commit({"entries": arrived, "scores": totals}, number)
 
     entries = stream_table(spark, input_root, "tracks_in_playlist", files_per_batch)
-    drain(entries.where(F.col("track_uri").isNotNull()), store, add)
+    drain(entries.where(F.col("track_uri").isNotNull()), store, add, "append", poll_seconds)
     return store.latest("scores").select(F.col("track2").alias("track_uri"), *COUNTINGS)
 
 
@@ -75,6 +78,7 @@ def stream_similar_requests(
     input_root: str,
     output_root: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append each requested track's best partner by shared playlists to ``request_answers``.
 
@@ -92,7 +96,8 @@ def stream_similar_requests(
         answers = similarity.answer_requests(stage(requests, spark), baskets, "playlists")
         store.commit({"answers": answers.withColumnRenamed("count", "shared")}, number)
 
-    drain(stream_table(spark, input_root, "target_requests", files_per_batch), store, answer)
+    arriving = stream_table(spark, input_root, "target_requests", files_per_batch)
+    drain(arriving, store, answer, "append", poll_seconds)
     return store.appended("answers")
 
 
@@ -101,6 +106,7 @@ def stream_run_metrics(
     input_root: str,
     output_root: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep ``live_run_metrics`` while logs are written. A job's end may arrive before its start.
 
@@ -128,5 +134,5 @@ def stream_run_metrics(
             number,
         )
 
-    drain(jobs, store, refresh, "update")
+    drain(jobs, store, refresh, "update", poll_seconds)
     return store.upserted("metrics", ["run"]).drop("skipped_lines")

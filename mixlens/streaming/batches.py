@@ -13,13 +13,16 @@ def drain(
     stream: DataFrame,
     store: TableStore,
     apply: Callable[[DataFrame, int], None],
-    mode: str = "append",
+    mode: str,
+    poll_seconds: int | None,
 ) -> None:
     """Process all that has arrived. ``apply(rows, n)`` must make commit ``n`` of the store.
 
     Spark replays the batch that a stop interrupted, under the same number. If the store has that
     commit, the batch is still computed, because Spark's own state has to catch up, but not applied.
     Whatever a batch stages is removed after it.
+
+    With ``poll_seconds`` the stream goes on looking for new input until it is stopped.
     """
 
     def apply_once(rows: DataFrame, number: int) -> None:
@@ -29,11 +32,14 @@ def drain(
         with scratch_scope(store.spark):
             apply(rows, number)
 
+    trigger = (
+        {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    )
     query = (
         stream.writeStream.foreachBatch(apply_once)
         .outputMode(mode)
         .option("checkpointLocation", child(store.root, "_stream"))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     query.awaitTermination()

@@ -22,14 +22,16 @@ def _newest(*columns: str | Column) -> Column:
 
 
 def _keep_upserted(
-    spark: SparkSession, changes: DataFrame, output: str, name: str, keys: list[str]
+    changes: DataFrame, output: str, name: str, keys: list[str], poll_seconds: int | None
 ) -> DataFrame:
+    """Upsert each batch of a streaming aggregation into the table ``name``, and return that."""
+    spark = changes.sparkSession
     store = TableStore(spark, child(output, name), {name: changes.schema})
 
     def upsert(rows: DataFrame, number: int) -> None:
         store.commit({name: store.upsert(name, keys, stage(rows, spark))}, number)
 
-    drain(changes, store, upsert, "update")
+    drain(changes, store, upsert, "update", poll_seconds)
     return store.upserted(name, keys)
 
 
@@ -38,6 +40,7 @@ def stream_latest_playlists(
     input_root: str,
     output_root: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep ``latest_playlists``: each playlist's newest version and its number of versions.
 
@@ -55,7 +58,7 @@ def stream_latest_playlists(
         .agg(_newest(*header), F.count("*").alias("versions"))
         .select("pid", *(f"newest.{name}" for name in ("update_id", *header)), "versions")
     )
-    return _keep_upserted(spark, latest, output, "latest_playlists", ["pid"])
+    return _keep_upserted(latest, output, "latest_playlists", ["pid"], poll_seconds)
 
 
 def stream_daily_artist_counts(
@@ -63,6 +66,7 @@ def stream_daily_artist_counts(
     input_root: str,
     output_root: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep ``daily_artist_counts``: each artist's entries and playlists among a day's edits.
 
@@ -94,7 +98,7 @@ def stream_daily_artist_counts(
             F.count_if(~F.col("is_entry")).alias("playlists"),
         )
     )
-    return _keep_upserted(spark, counts, output, "daily_artist_counts", keys)
+    return _keep_upserted(counts, output, "daily_artist_counts", keys, poll_seconds)
 
 
 def stream_avg_tracks_per_artist(
@@ -102,6 +106,7 @@ def stream_avg_tracks_per_artist(
     input_root: str,
     output_root: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Publish the tracks per artist of the playlists' newest versions to ``current_average``.
 
@@ -134,5 +139,5 @@ def stream_avg_tracks_per_artist(
             number,
         )
 
-    drain(newest_values, store, publish, "update")
+    drain(newest_values, store, publish, "update", poll_seconds)
     return store.latest("average") if store.commits else average(store.latest("values"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mixlens.operators import cooccurrence
 from mixlens.operators.baskets import Baskets
 from mixlens.operators.cooccurrence import MEASURES
+from mixlens.operators.pair_changes import count_differences
 from mixlens.operators.target import COUNTINGS
 from mixlens.plans import stripes
 from mixlens.plans.partitioning import measure_spread
@@ -124,3 +125,14 @@ def test_a_giant_playlist_costs_no_pairs(spark):
     baskets = baskets_of(giant.union(spark.range(500, 502).selectExpr("1L", "id", "1L")))
     winners = cooccurrence.best_partners(baskets, ["pairs"], 1).groupBy("partner", "count").count()
     assert_rows(winners, [(0, 1, 99_997), (1, 1, 1), (500, 2, 1), (501, 2, 1)])
+
+
+def test_a_small_edit_of_a_giant_playlist_costs_only_its_changes(spark):
+    items = spark.range(100_001).selectExpr("string(id) AS uri", "id AS item")
+    older, newer = (
+        spark.range(first, first + 100_000).selectExpr("7L AS pid", "string(id) AS track_uri")
+        for first in (0, 1)
+    )
+    differences = count_differences(older, newer, items, 100_000)
+    summary = differences.groupBy("difference").agg(F.count("*"), F.min("item"), F.max("partner"))
+    assert_rows(summary, [(-1, 99_999, 0, 99_999), (1, 99_999, 1, 100_000)])

@@ -1,6 +1,8 @@
 """Arrival order, batch boundaries and restarts must not show in a stream's stored table."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from mixlens.stores import table_store
 from mixlens.stores.slice_store import SliceStore
 from mixlens.streaming import arrivals, feeds
-from tests.odd_rows import entry, playlist, slice_body
+from tests.odd_rows import day, entry, playlist, slice_body
 from tests.statements import STATEMENTS
 from tests.support import (
     add_part,
@@ -74,3 +76,25 @@ def test_raw_slices_are_streamed_and_bad_ones_quarantined(spark, tmp_path, outpu
     stored = arrivals.stream_slice_ingest(spark, landing, output)
     assert_rows(stored, [("good.txt", 1, 0, "t", "a")])
     assert_rows(SliceStore(spark, output).appended("quarantine"), [("bad.json", "malformed", "{")])
+
+
+def test_a_polling_stream_takes_input_until_it_is_stopped(spark, tmp_path, output):
+    feed = tmp_path / "input/playlist_updates.parquet"
+    feed.mkdir(parents=True)
+
+    def deliver(batch):
+        """Let a finished file appear at once, and wait until the stream has committed it."""
+        add_part(tmp_path, "playlist_updates", [(batch, 1, f"Take {batch}", 0, day(1), [])])
+        (tmp_path / "playlist_updates.parquet/part-0.parquet").rename(feed / f"{batch}.parquet")
+        marker, deadline = output / f"latest_playlists/_commits/{batch}", time.monotonic() + 120
+        while not (marker.exists() or running.done() or time.monotonic() > deadline):
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        job = feeds.stream_latest_playlists
+        running = pool.submit(job, spark, feed.parent, output, poll_seconds=1)
+        deliver(0)
+        deliver(1)
+        for query in spark.streams.active:
+            query.stop()
+        assert_rows(running.result(), [(1, 1, "Take 1", 0, 0, 2)])
