@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixlens.operators import audits, catalog, copies, exports, repairs
+from mixlens.operators import audits, catalog, copies, exports, near_copies, repairs
 from mixlens.operators.baskets import track_baskets
 from mixlens.sources.results import resolve_output
 from mixlens.sources.tables import (
@@ -83,4 +83,4 @@ def approx_similar_playlists(
     tracks and ``jaccard`` index, which is at least ``min_jaccard``. Exact copies are never missed.
     """
     baskets = track_baskets(read_entries(spark, input_root)).staged()
-    return copies.similar_playlists(baskets.members, min_jaccard, min_tracks)
+    return near_copies.similar_playlists(baskets.members, min_jaccard, min_tracks)

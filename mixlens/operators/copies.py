@@ -1,19 +1,13 @@
-"""Find playlists with the same or nearly the same tracks, without comparing all of them."""
-
-import math
+"""Find playlists with exactly the same tracks, without comparing all of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.plans.joins import lookup, union_all
 from mixlens.plans.staging import stage, stage_counted
-from mixlens.plans.tiles import expand_links, tiled_groups
 
 # SQL for a hash of a playlist's items that ignores their order.
 FINGERPRINT = "bit_xor(xxhash64(item))"
-# MinHash values per playlist, and the chance to miss a pair that is exactly at the threshold.
-MIN_HASHES = 96
-MISS_CHANCE = 0.01
 
 
 def same_content(members: DataFrame) -> DataFrame:
@@ -51,7 +45,8 @@ def _false_copies(proposed: DataFrame, members: DataFrame) -> DataFrame:
     return unmatched.select("pid").distinct()
 
 
-def _with_group_size(groups: DataFrame) -> DataFrame:
+def with_group_size(groups: DataFrame) -> DataFrame:
+    """Add to ``same_content`` the ``group_size``: how many playlists have that content."""
     counts = groups.groupBy("first_pid").agg(F.count("*").alias("group_size"))
     return lookup(groups, counts, "first_pid")
 
@@ -71,7 +66,7 @@ def copied_playlists(entries: DataFrame) -> DataFrame:
     """List each playlist that has a copy: pid, first_pid, group_size and distinct_tracks."""
     named = entries.where("track_uri IS NOT NULL").selectExpr("pid", "track_uri AS item")
     members = stage(lookup(named, stage(_suspects(named)), "pid", "left_semi").distinct())
-    copied = _with_group_size(same_content(members)).where("group_size > 1")
+    copied = with_group_size(same_content(members)).where("group_size > 1")
     return copied.selectExpr("pid", "first_pid", "group_size", "size AS distinct_tracks")
 
 
@@ -79,81 +74,3 @@ def without_copies(members: DataFrame) -> DataFrame:
     """The members of one playlist per distinct content, with its number of ``copies``."""
     originals = same_content(members).groupBy(F.col("first_pid").alias("pid"))
     return lookup(members, originals.agg(F.count("*").alias("copies")), "pid")
-
-
-def band_layout(min_jaccard: float) -> tuple[int, int]:
-    """Choose (bands, hashes per band): the most selective layout that misses few enough pairs."""
-    if not 0 < min_jaccard <= 1:
-        raise ValueError("min_jaccard must be above 0 and at most 1")
-
-    def bands(width: int) -> int:
-        if min_jaccard == 1:
-            return 1
-        return math.ceil(math.log(MISS_CHANCE) / math.log1p(-(min_jaccard**width)))
-
-    fitting = (width for width in range(1, 17) if bands(width) * width <= MIN_HASHES)
-    width = max(fitting, default=1)
-    return bands(width), width
-
-
-def _candidates(members: DataFrame, min_jaccard: float) -> DataFrame:
-    """The distinct (group1, group2) whose MinHash values agree in a whole band (Broder, 1997)."""
-    bands, width = band_layout(min_jaccard)
-    least = ", ".join(f"min(xxhash64(band * {width} + {place}, item))" for place in range(width))
-    placed = stage(
-        # With a playlist's rows side by side, nearly all minima are final before they are shuffled.
-        members.hint("rebalance", "pid")
-        .selectExpr("pid", "item", f"explode(sequence(0, {bands - 1})) AS band")
-        .groupBy("pid", "band")
-        .agg(F.expr(f"xxhash64({least}) AS group"))
-        .drop("band")
-    )
-    crowded = placed.groupBy("group").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    tiles = stage(
-        tiled_groups(lookup(placed, stage(crowded), "group"), ["group", "group_size"], "pid")
-    )
-    return expand_links(_to_itself(tiles).distinct(), tiles).distinct().toDF("group1", "group2")
-
-
-def _to_itself(groups: DataFrame, *more: str) -> DataFrame:
-    """A link from each group to itself, in the form that ``expand_links`` takes."""
-    ends = (f"{name} AS {name}{side}" for name in ("group", "group_size") for side in "12")
-    return groups.selectExpr(*ends, *more)
-
-
-def _verified(pairs: DataFrame, members: DataFrame, min_jaccard: float) -> DataFrame:
-    """Count the candidate pairs' ``shared`` items, and keep those with enough ``jaccard``."""
-    offered = lookup(pairs, members.selectExpr("pid AS group1", "item"), "group1")
-    seconds = pairs.select("group2").distinct()
-    held = lookup(members.selectExpr("pid AS group2", "item"), seconds, "group2")
-    return (
-        lookup(offered, held, ["group2", "item"])
-        .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("shared"))
-        .withColumn("jaccard", F.expr("shared / (size1 + size2 - shared)"))
-        .where(F.col("jaccard") >= min_jaccard)
-        .drop("size1", "size2")
-    )
-
-
-def similar_playlists(members: DataFrame, min_jaccard: float, min_tracks: int) -> DataFrame:
-    """Find pid1 < pid2 with their exact ``shared`` items and ``jaccard``, if that is high enough.
-
-    Exact copies are always found. The search runs on one playlist per distinct content, so a much
-    copied playlist costs nothing until its pairs are written out.
-    """
-    groups = _with_group_size(same_content(members).where(F.col("size") >= min_tracks))
-    groups = stage(groups.withColumnRenamed("first_pid", "group"))
-    originals = groups.where("pid = group")
-
-    pairs = _candidates(lookup(members, originals, "pid", "left_semi"), min_jaccard)
-    for side in "12":
-        described = (f"{name} AS {name}{side}" for name in ("group", "group_size", "size"))
-        pairs = lookup(pairs, originals.selectExpr(*described), f"group{side}")
-    alike_in_size = F.least("size1", "size2") / F.greatest("size1", "size2") >= min_jaccard
-    similar = _verified(stage(pairs.where(alike_in_size)), members, min_jaccard)
-
-    copied = _to_itself(originals.where("group_size > 1"), "size AS shared", "1.0D AS jaccard")
-    links = stage(similar.unionByName(copied))
-    expanded = expand_links(links, tiled_groups(groups, ["group"], "pid"))
-    return expanded.toDF("pid1", "pid2", "shared", "jaccard")

@@ -10,7 +10,7 @@ import pytest
 
 from mixlens.jobs import averages, playlists, quality, quality_sql, similarity
 from mixlens.jobs.shared_sql import SHARED_PLAYLISTS, TRACK_ARTISTS
-from mixlens.operators import copies
+from mixlens.operators import copies, near_copies
 from tests.support import assert_matches_sql, assert_rows, entries_of, run_sql, write_tables
 
 
@@ -111,7 +111,11 @@ def edited_copies(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("copies"), tracks_in_playlist=rows)
 
 
-def test_similar_playlists_are_all_true_and_nearly_complete(spark, edited_copies):
+@pytest.mark.parametrize("small_bucket", [near_copies.SMALL_BUCKET, 1])
+def test_similar_playlists_are_all_true_and_nearly_complete(
+    spark, edited_copies, monkeypatch, small_bucket
+):
+    monkeypatch.setattr(near_copies, "SMALL_BUCKET", small_bucket)
     exact = set(run_sql(edited_copies, quality_sql.ALL_SIMILAR_PLAYLISTS)[1])
     found = [tuple(row) for row in quality.approx_similar_playlists(spark, edited_copies).collect()]
     assert len(found) == len(set(found)) >= 0.95 * len(exact) > 100
@@ -119,6 +123,18 @@ def test_similar_playlists_are_all_true_and_nearly_complete(spark, edited_copies
     assert all(jaccard < 1 for *_, jaccard in exact - set(found))
 
 
+def test_playlists_from_one_template_are_not_all_compared(spark):
+    """Each has the 8 tracks of playlist 0 and 2 of its own, so it is similar to that one alone."""
+    members = (
+        spark.range(3000)
+        .selectExpr("id AS pid", "explode(sequence(0, if(id = 0, 7, 9))) AS place")
+        .selectExpr("pid", "if(place < 8, place, 10 * pid + place) AS item")
+    )
+    pairs = near_copies.candidates(members, 0.8).collect()
+    assert {first for first, _ in pairs} == {0}
+    assert len(pairs) >= 0.95 * 2999
+
+
 def test_colliding_fingerprints_never_merge_different_playlists(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(copies, "FINGERPRINT", "min(0)")
     rows = entries_of(dict(enumerate(["ab", "ac", "ba", "ca", "cd", "acc"])))
@@ -129,5 +145,5 @@ def test_colliding_fingerprints_never_merge_different_playlists(spark, tmp_path,
 
 @pytest.mark.parametrize("threshold", [0.02, 0.3, 0.5, 0.8, 0.95, 1.0])
 def test_band_layouts_keep_the_miss_chance(threshold):
-    bands, width = copies.band_layout(threshold)
-    assert (1 - threshold**width) ** bands <= copies.MISS_CHANCE
+    bands, width = near_copies.band_layout(threshold)
+    assert (1 - threshold**width) ** bands <= near_copies.MISS_CHANCE
