@@ -50,8 +50,8 @@ def typed_rows(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFr
 def rejected_lines(csv_lines: DataFrame) -> DataFrame:
     """Exactly the lines that ``typed_rows`` drops, each with its ``reason``."""
     reason = _by_table({table: _fault(table) for table in FLAT_TABLES})
-    judged = _with_fields(csv_lines).select(*csv_lines.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    checked = _with_fields(csv_lines).select(*csv_lines.columns, reason.alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def without_headers(csv_lines: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def events(log_lines: DataFrame) -> DataFrame:
     return with_document(log_lines, F.col("line"), LOG_EVENT, "event").select(
         F.col("log_file").alias("run"),
         "line_no",
-        event.isNull().alias("skipped"),
+        (event.isNull() & F.col("line").isNotNull()).alias("skipped"),
         F.when(of_kind("ApplicationStart"), F.col("line_no")).alias("app_line"),
         event["App Name"].alias("app_name"),
         F.when(F.coalesce(start, end).isNotNull(), event["Job ID"]).alias("job_id"),

@@ -33,7 +33,7 @@ def parallelism(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, work: float, per_task: tuple[int, int]) -> int:
     """Use the whole cluster for some ``work``, as far as the bounds on a task's share allow.
 
-    Adaptive execution goes by shuffled bytes, and so misjudges a step that multiplies its input.
+    Adaptive execution goes by shuffled bytes, and so underrates a step that multiplies its input.
     """
     least, most = per_task
     return max(1, min(parallelism(spark), math.ceil(work / least)), math.ceil(work / most))

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from mixlens.plans.joins import lookup, union_all
+from mixlens.plans.ranking import ROW_BITS
 from mixlens.plans.staging import stage
 from mixlens.schemas import FLAT_TABLES
 from mixlens.sources import files
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_MAX_FILE_BYTES = 1 << 56
 # A rolling Spark event log is a folder of numbered parts and one status file.
 _ROLLED_PART = r"(eventlog_v2_[^/]+)/(?:events_(\d+)_|appstatus_)[^/]*$"
 
@@ -37,6 +39,7 @@ def slice_folder(
 
 
 def _text_lines(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Each line with its file_name and ``split``, the byte at which its share of it starts."""
     return spark.read.text(str(path), recursiveFileLookup=True).select(
         _name_below(spark, root).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -83,20 +86,19 @@ def csv_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of the event logs below ``root``: log_file, line_no and line.
+    """Scan the event logs below ``root`` as log_file, line_no and line.
 
-    A run is one plain or compressed file, or one rolling log folder, whose parts are numbered on
-    from each other. An empty file gives one blank line, so that its run is still listed.
+    A run is one plain or compressed file, or one rolling log folder. The reports only compare line
+    numbers, so these merely rise with the part, the split and the line, which needs no shuffle.
+    Each run also gets one row without a line, so that an empty log is still listed.
     """
     lines = _text_lines(spark, root, root)
-    run = F.regexp_replace("file_name", _ROLLED_PART, "$1").alias("file_name")
-    part = F.regexp_extract("file_name", _ROLLED_PART, 2).try_cast("long")
-    split = F.struct(F.coalesce(part, F.lit(0)).alias("part"), "split").alias("split")
-    numbered = _with_line_numbers(lines.select(run, split, "line"))
-    numbered = numbered.select("file_name", "line_no", "line")
+    run = F.regexp_replace("file_name", _ROLLED_PART, "$1").alias("log_file")
+    part = F.coalesce(F.regexp_extract("file_name", _ROLLED_PART, 2).try_cast("int"), F.lit(0))
+    place = F.monotonically_increasing_id() % (1 << ROW_BITS)
+    line_no = (part.cast("decimal(38, 0)") * _MAX_FILE_BYTES + F.col("split")) * (1 << ROW_BITS)
+    logged = lines.select(run, (line_no + place).alias("line_no"), "line")
 
     listing = spark.createDataFrame(pa.table({"uri": pa.array(lines.inputFiles(), pa.string())}))
-    runs = listing.select(_name_below(spark, root, "uri").alias("file_name")).select(run).distinct()
-    empty = runs.join(numbered.where("line_no = 1"), "file_name", "left_anti")
-    blank_lines = empty.select("file_name", F.lit(1), F.lit(""))
-    return numbered.union(blank_lines).withColumnRenamed("file_name", "log_file")
+    runs = listing.select(_name_below(spark, root, "uri").alias("file_name")).select(run)
+    return union_all([logged, runs.distinct()])

@@ -159,7 +159,7 @@ def test_plain_compressed_rolling_and_empty_event_logs(spark, tmp_path, output,
         "empty": "",
         "eventlog_v2_app/appstatus_app": "",
         "eventlog_v2_app/events_2_app": f"{start(0, 0)}\n{end(0, 99)}\n",
-        "eventlog_v2_app/events_10_app": f"{end(0, 7)}\n",
+        "eventlog_v2_app/events_10_app": f"{end(0, 7)}\n{{cut too",
     }
     root = write_files(tmp_path / "history", logs)
     Path(root, "packed.gz").write_bytes(gzip.compress(start(0, 1).encode()))
@@ -170,6 +170,12 @@ def test_plain_compressed_rolling_and_empty_event_logs(spark, tmp_path, output,
     assert "2 unreadable log lines" in caplog.text
 
 
+def test_the_last_line_counts_across_the_splits_of_a_log(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    root = write_files(tmp_path, {"log": "\n".join(end(0, time) for time in range(500, 0, -1))})
+    assert_rows(runs.run_job_durations(spark, root), [("log", 0, None, 1, None)])
+
+
 def test_numbered_jobs_from_the_command_line(spark, csv_folder, output):
     for number in "1234":
         cli.main([number, csv_folder, str(output), "--target", "t1"])
