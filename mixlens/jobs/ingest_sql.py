@@ -1,6 +1,6 @@
 """What the slice jobs return, in DuckDB SQL."""
 
-from mixlens.jobs.shared_sql import TARGET, json_is
+from mixlens.jobs.shared_sql import STACKED_COLUMNS, TARGET, json_is
 
 PARSED_SLICES = f"""documents AS (
     SELECT file_name, arrived_at, CASE WHEN json_valid(body) THEN body END::JSON AS document
@@ -70,15 +70,12 @@ lenient_files AS (
     ANTI JOIN (FROM problems WHERE NOT strict_only) USING (file_name)
 )"""
 
-_COLUMNS = """table_name, pid, playlist_name, num_followers, track_uri, pos, track_name,
-    duration_ms, artist_uri, artist_name, album_uri, album_name"""
-
 SLICE_PROBLEMS = f"WITH {PARSED_SLICES} FROM problems"
 
 STRICT_TABLES = f"""
 WITH {PARSED_SLICES},
 kept AS (FROM slice_entries JOIN strict_files USING (file_name))
-SELECT {_COLUMNS} FROM (
+SELECT {STACKED_COLUMNS} FROM (
     SELECT 'playlists' AS table_name, pid, replace(name, ',', '.') AS playlist_name, num_followers
     FROM slice_playlists JOIN strict_files USING (file_name)
     UNION ALL BY NAME
@@ -98,7 +95,7 @@ LENIENT_TABLES = f"""
 WITH {PARSED_SLICES},
 chosen AS (FROM lenient_files WHERE ends_with(file_name, '.json')),
 kept AS (FROM slice_entries JOIN chosen USING (file_name))
-SELECT DISTINCT {_COLUMNS} FROM (
+SELECT DISTINCT {STACKED_COLUMNS} FROM (
     SELECT 'playlists' AS table_name, pid, name AS playlist_name, num_followers
     FROM slice_playlists JOIN chosen USING (file_name)
     UNION ALL BY NAME

@@ -100,10 +100,8 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     """
     successors = stage(successors)
     mutual = F.col("back") == F.col("item")
-    chains = lookup(
-        successors, successors.selectExpr("item AS partner", "partner AS back"), "partner"
-    )
-    chains = chains.select(
+    backwards = successors.selectExpr("item AS partner", "partner AS back")
+    chains = lookup(successors, backwards, "partner").select(
         "item",
         "partner",
         F.when(mutual, F.least("item", "partner")).otherwise(F.col("partner")).alias("end"),
@@ -123,8 +121,9 @@ def chain_ends(successors: DataFrame) -> DataFrame:
 def dense_core(members: DataFrame, min_items: int, min_playlists: int) -> DataFrame:
     """Find the largest subset of (pid, item) in which both sides keep their minimum degree.
 
-    Items and playlists drop out in turn, when they have lost too many neighbours. Only the lists
-    of those that are out are written; the members are filtered by them once, at the end.
+    A node's slack is how many neighbours it can spare. Items and playlists drop out in turn, when
+    they have lost more than that, until a turn changes nothing. Only the lists of those that are
+    out are written; the members are filtered by them once, at the end.
     """
     members = members.select("pid", "item")
     minimum = {"pid": min_items, "item": min_playlists}

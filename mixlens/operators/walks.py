@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mixlens.operators.baskets import Baskets, sizes
 from mixlens.plans.joins import lookup
-from mixlens.plans.routes import Routes
+from mixlens.plans.routes import EDGE, Routes
 from mixlens.plans.staging import concurrently, stage, stage_counted
 
 # The scores are staged after this many iterations, which bounds the plan and the work at risk.
@@ -28,14 +28,12 @@ def _walk(scores: DataFrame, inward: Routes, outward: Routes, updates: list[Colu
     return scores.withColumnRenamed("node", "item")
 
 
-def pagerank(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
-    """Give each item a ``score``, where two items are linked by the playlists that they share.
+def _pooled_routes(members: DataFrame) -> tuple[DataFrame, Routes, Routes]:
+    """The items that share a playlist, and the routes that take their scores to each other.
 
     Each playlist is a pool. An item gives to its pools and takes all that they were given, which
     includes its own gifts. To cancel those, it also gives their negative sum to a pool of its own.
-    Items that share no playlist all have one score, which is followed as a plain number.
     """
-    members = baskets.staged().members
     # Shared pools are numbered from 0 and the items' own pools below 0, whatever the pids are.
     pools, pool_count = stage_counted(
         sizes(members).where("size > 1").withColumn("pool", F.monotonically_increasing_id())
@@ -46,30 +44,30 @@ def pagerank(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
             F.expr("1 / sum(size - 1) AS share"), F.expr("count(*) AS group_size")
         )
     )
-    gifts = (
-        lookup(pooled, givers, "item")
-        .selectExpr("item AS node", "pool AS receiver", "share", "group_size")
-        .union(givers.selectExpr("item", "-1 - item", "-group_size * share", "1"))
-    )
-    payouts = pooled.selectExpr("pool", "item", "1.0D", "size").union(
-        givers.selectExpr("-1 - item", "item", "1.0D", "1")
-    )
-    inward, outward, item_count = concurrently(
-        members.sparkSession,
-        [
-            partial(Routes.of, gifts, giver_count),
-            partial(Routes.of, payouts.toDF(*gifts.columns), pool_count + giver_count),
-            baskets.items.count,
-        ],
-    )
+    gifts = lookup(pooled, givers, "item").selectExpr("item", "pool", "share", "group_size")
+    own_gifts = givers.selectExpr("item", "-1 - item", "-group_size * share", "1")
+    payouts = pooled.selectExpr("pool", "item", "1.0D", "size")
+    own_payouts = givers.selectExpr("-1 - item", "item", "1.0D", "1")
+    layouts = [
+        partial(Routes.of, gifts.union(own_gifts).toDF(*EDGE), giver_count),
+        partial(Routes.of, payouts.union(own_payouts).toDF(*EDGE), pool_count + giver_count),
+    ]
+    return givers.select("item"), *concurrently(members.sparkSession, layouts)
 
-    total, unlinked = max(item_count, 1), item_count - giver_count
+
+def pagerank(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
+    """Give each item a ``score``, where two items are linked by the playlists that they share."""
+    linked, inward, outward = _pooled_routes(baskets.staged().members)
+
+    # The floor is what an item gets besides its links, and so the whole score of one without any.
+    item_count = baskets.items.count()
+    total, unlinked = max(item_count, 1), item_count - linked.count()
     floors = [1 / total]
     for _ in range(iterations):
         floors.append((1 - damping + damping * unlinked * floors[-1]) / total)
-    first = givers.select("item", F.lit(floors[0]).alias("score"))
+
     updates = [floor + damping * F.col("score") for floor in floors[1:]]
-    scores = _walk(first, inward, outward, updates)
+    scores = _walk(linked.withColumn("score", F.lit(floors[0])), inward, outward, updates)
     return baskets.items.select("item").join(scores, "item", "left").fillna({"score": floors[-1]})
 
 
@@ -84,7 +82,7 @@ def walk_with_restart(baskets: Baskets, start: str, damping: float, iterations:
     def evenly(sender: str, receiver: str) -> Routes:
         degrees, senders = stage_counted(members.groupBy(sender).count())
         edges = lookup(members, degrees, sender).selectExpr(sender, receiver, "1 / count", "count")
-        return Routes.of(edges.toDF("node", "receiver", "share", "group_size"), senders)
+        return Routes.of(edges.toDF(*EDGE), senders)
 
     inward, outward = concurrently(
         members.sparkSession, [partial(evenly, "item", "pid"), partial(evenly, "pid", "item")]

@@ -39,7 +39,7 @@ def test_a_stopped_load_is_completed_and_later_files_follow(spark, odd_tables, t
 
 
 def test_the_chain_skips_its_finished_stages(spark, odd_root, output):
-    with stopped_at(output, "most_similar/_commits"):
+    with stopped_at(output, "finished/most_similar"):
         ingest.slices_to_results(spark, odd_root, output)
     finished = [*(output / "tables").rglob("part-*"), *(output / "average").glob("part-*")]
     result = ingest.slices_to_results(spark, odd_root, output)
