@@ -1,7 +1,8 @@
 """Playlist analytics on Apache Spark.
 
 ``jobs`` and ``streaming`` hold the runnable jobs, which read an input root and write an output
-root. ``operators`` holds the same work as functions from DataFrames to DataFrames.
+root. ``operators`` holds the same work as functions from DataFrames to DataFrames, built on the
+skew-proof shapes in ``plans``. ``sources`` and ``stores`` do the reading and writing.
 """
 
 __version__ = "0.1.0"

@@ -22,7 +22,7 @@ from mixlens.jobs import (
     updates,
     variants,
 )
-from mixlens.operators.target import DEFAULT_TARGET
+from mixlens.operators.target import COUNTINGS, DEFAULT_TARGET
 from mixlens.session import session_builder
 from mixlens.sources.files import child
 from mixlens.sources.results import RESULT_FORMATS, resolve_output, write_result
@@ -45,6 +45,7 @@ JOB_MODULES = (
     arrivals,
     feeds,
 )
+_CHOICES = {"counting": COUNTINGS, "result_format": RESULT_FORMATS}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -71,7 +72,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         else:
             kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
             command.add_argument(
-                flag, type=kind, default=parameter.default, help="default: %(default)s"
+                flag,
+                type=kind,
+                choices=_CHOICES.get(name),
+                default=parameter.default,
+                help="default: %(default)s",
             )
     if "output_root" not in parameters:
         command.add_argument("--result-format", choices=RESULT_FORMATS, default="parquet")

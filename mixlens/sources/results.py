@@ -32,6 +32,11 @@ def require_absent(spark: SparkSession, paths: list[str]) -> None:
         raise FileExistsError(f"Output exists already: {', '.join(taken)}")
 
 
+def _check_format(result_format: str) -> None:
+    if result_format not in RESULT_FORMATS:
+        raise ValueError(f"result_format must be one of {RESULT_FORMATS}, not {result_format!r}")
+
+
 def write_result(rows: DataFrame, path: str, result_format: str = "csv") -> None:
     """Replace the folder ``path`` by the rows.
 
@@ -39,8 +44,7 @@ def write_result(rows: DataFrame, path: str, result_format: str = "csv") -> None
     line breaks into spaces so that a row stays one line. ``tuples`` puts that line in parentheses.
     In all three, null is an empty value.
     """
-    if result_format not in RESULT_FORMATS:
-        raise ValueError(f"result_format must be one of {RESULT_FORMATS}, not {result_format!r}")
+    _check_format(result_format)
     if result_format == "csv":
         write_csv(rows, path)
     elif result_format == "parquet":
@@ -55,6 +59,7 @@ def write_result(rows: DataFrame, path: str, result_format: str = "csv") -> None
 
 def publish(rows: DataFrame, path: str, result_format: str = "csv") -> DataFrame:
     """Compute the rows once, write them to ``path``, and return them with their types intact."""
+    _check_format(result_format)
     if result_format == "parquet":
         write_result(rows, path, result_format)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -205,6 +205,13 @@ def test_usage_is_printed_without_arguments(arguments, capsys):
     assert "usage: mixlens" in "".join(capsys.readouterr())
 
 
+@pytest.mark.parametrize("flag", ["--counting", "--result-format"])
+def test_a_bad_choice_is_refused_before_any_work(flag, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["most_similar_all_tracks", "in", "out", flag, "sideways"])
+    assert "invalid choice" in capsys.readouterr().err
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
     assert [name for name in cli.jobs() if f"| `{name}` |" not in readme] == []
