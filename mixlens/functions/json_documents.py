@@ -1,5 +1,7 @@
 """Parse JSON text against a schema, refusing what ``from_json`` alone lets through."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType, VariantType
@@ -11,6 +13,8 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+# Names the parts of the envelope. A text cannot know it, so it cannot forge them.
+_SEAL = f"seal{secrets.token_hex(12)}"
 
 
 def _with_variant_text(kind: DataType) -> DataType:
@@ -43,22 +47,20 @@ def with_document(rows: DataFrame, text: Column, schema: StructType, name: str)
 
     Fields may be absent or null, and unknown ones are ignored. The text is parsed inside an
     envelope, because the parser would otherwise stop at the first closing brace and overlook
-    whatever follows.
+    whatever follows. The envelope is an array that ends in a sealed element, which a text loses if
+    it closes the array.
     """
-    envelope = (
-        StructType()
-        .add("documents", ArrayType(_with_variant_text(schema)))
-        .add("closed", BooleanType())
-        .add("unreadable", StringType())
-    )
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    document = "get(_envelope.documents, 0)"
+    element = _with_variant_text(schema).add(_SEAL, BooleanType())
+    envelope = StructType().add(_SEAL, ArrayType(element)).add("unreadable", StringType())
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    document, closing = (f"get(_envelope.{_SEAL}, {place})" for place in (0, 1))
     sound = F.expr(
-        "_envelope.closed AND _envelope.unreadable IS NULL AND size(_envelope.documents) = 1"
+        f"_envelope.unreadable IS NULL AND size(_envelope.{_SEAL}) = 2 AND {closing}.{_SEAL}"
         f" AND {_holds_only_text(document, schema)}"
     )
+    parsed = F.expr(document).dropFields(_SEAL).cast(schema)
     return (
         rows.withColumn("_envelope", evaluated_once(F.from_json(wrapped, envelope, _STANDARD_JSON)))
-        .withColumn(name, evaluated_once(F.when(sound, F.expr(document).cast(schema))))
+        .withColumn(name, evaluated_once(F.when(sound, parsed)))
         .drop("_envelope")
     )

@@ -11,8 +11,9 @@ import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
 
-# An item's partners are returned in lists of at most this length.
+# An item's partners are returned in lists of at most this length, each from one block of numbers.
 LIST_LENGTH = 4096
+BLOCK_BITS = 16
 
 
 def _is_first(*keys: np.ndarray) -> np.ndarray:
@@ -104,10 +105,13 @@ class _Pairs:
         else:
             total = np.diff(self.first_cells, append=len(self.cells))
 
-        for giant in (name for name in columns if name.startswith("giant")):
-            own, other = self.of_item(giant), self.of_partner(giant)
-            own = own if counting == "pairs" else np.minimum(own, 1)
-            total += own * (np.minimum(other, 1) if counting == "playlists" else other)
+        if "giants" in columns:
+            other = self.cells["giants"][self.cell_order[self.first_cells]]
+            profiles = b"".join(self.batch["giants"].take(self.first_stripes).to_pylist())
+            own = np.frombuffer(profiles, self.cells.dtype["giants"])
+            own = own if counting == "pairs" else own > 0
+            other = other > 0 if counting == "playlists" else other
+            total += np.einsum("ij,ij->i", own[self.group], other, dtype=np.int64)
         return total
 
     def jaccard(self, shared: np.ndarray) -> np.ndarray:
@@ -132,7 +136,7 @@ def all_totals(
             keep &= pairs.jaccard(totals[0]) >= min_jaccard
 
         items = pairs.item[keep]
-        opens_list = _is_first(items)
+        opens_list = _is_first(items, pairs.partner[keep] >> BLOCK_BITS)
         opens_list[::LIST_LENGTH] = True
         bounds = np.append(np.flatnonzero(opens_list), len(items)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(bounds, each[keep]) for each in (pairs.partner, *totals)]

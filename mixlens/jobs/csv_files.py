@@ -75,15 +75,18 @@ def compact_csv_batches(
 
     A table becomes one file in ``compacted/table_name=<table>``. One that outgrows Spark's advisory
     partition size is cut into files of that size, unless ``single_file``. Fails if ``compacted``
-    exists. Returns table_name and line.
+    exists. Returns table_name and line, as read back from the output.
     """
     folder = child(resolve_output(spark, input_root, output_root), "compacted")
     require_absent(spark, [folder])
     lines = csv_lines.without_headers(read_table(spark, input_root, "csv_lines"))
     kept = lines.where(F.col("line") != "").select("table_name", "line")
     merged = kept.repartition("table_name") if single_file else kept.hint("rebalance", "table_name")
-    merged.write.partitionBy("table_name").text(folder)
-    return kept
+    # A reader would take U+FEFF at the start of a file for a byte order mark, so such lines go last.
+    marked = F.col("line").startswith("\N{BYTE ORDER MARK}")
+    merged.sortWithinPartitions("table_name", marked).write.partitionBy("table_name").text(folder)
+    written = spark.read.schema("line string, table_name string").text(folder, lineSep="\n")
+    return written.select(*kept.columns)
 
 
 def csv_distinct_rows(

@@ -115,4 +115,4 @@ def approx_artist_reach(
         {"reach_sketches": "source string, artist_uri string, sketch binary"},
     )
     store.commit({"reach_sketches": tagged_union(sources, "source")})
-    return sketches.estimated_reach(store.appended("reach_sketches"))
+    return sketches.estimated_reach(store.read("reach_sketches"))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mixlens.operators import catalog, itemsets, similarity
 from mixlens.operators import target as one_track
-from mixlens.operators.baskets import track_baskets
 from mixlens.operators.target import DEFAULT_TARGET
 from mixlens.plans.joins import lookup
 from mixlens.sources.files import child
@@ -153,7 +152,8 @@ def most_similar_for_requests(
     always alone gets no track2 and a count of 0.
     """
     requests, entries = read_tables(spark, input_root, "target_requests", "tracks_in_playlist")
-    answers = similarity.answer_requests(requests, track_baskets(entries), counting)
+    partners = similarity.partners_of(similarity.requested_tracks(requests), entries, counting)
+    answers = similarity.answer_requests(requests, partners)
     names = catalog.track_names(read_table(spark, input_root, "tracks"))
     named = lookup(answers, names.toDF("track2", "track2Name"), "track2", "left")
     return named.select("request_id", "track1", "track2", "track2Name", "count")
@@ -203,33 +203,23 @@ def frequent_track_sets(
 
 
 def approx_frequent_pairs(
-    spark: SparkSession,
-    input_root: str,
-    min_playlists: int = 20,
-    min_share: float = 0.001,
-    seed: int = 0,
+    spark: SparkSession, input_root: str, min_playlists: int = 20, min_share: float = 0.001
 ) -> DataFrame:
-    """Estimate the pairs that are in ``min_playlists`` and in ``min_share`` of all playlists.
+    """Find the pairs that are in ``min_playlists`` and in ``min_share`` of all playlists.
 
-    Rare tracks are left out before any pairing, and a large collection is sampled. Returns track1 <
-    track2 and the ``estimate`` of their shared playlists. No pair above the threshold is missed,
-    and none below half of it is reported, except with negligible chance.
+    Rare tracks are left out before any pairing, which makes this far cheaper than the whole
+    co-occurrence table and loses nothing. Returns track1 < track2 and their shared playlists as
+    ``estimate``, which is exact at any size.
     """
-    entries = read_entries(spark, input_root)
-    return similarity.frequent_pairs_estimate(entries, min_playlists, min_share, seed)
+    pairs = similarity.frequent_pairs(read_entries(spark, input_root), min_playlists, min_share)
+    return pairs.withColumnRenamed("playlists", "estimate")
 
 
-def approx_most_similar_all_tracks(
-    spark: SparkSession,
-    input_root: str,
-    playlists_per_track: int = 128,
-    finalists: int = 4,
-    seed: int = 0,
-) -> DataFrame:
-    """Find a nearly best partner for each track from a sample of that track's playlists.
+def approx_most_similar_all_tracks(spark: SparkSession, input_root: str) -> DataFrame:
+    """Find each track's best partner by shared playlists, without ever storing all pairs.
 
-    A hit then costs no more than a track in ``playlists_per_track`` playlists. Returns track1,
-    track2, and the exact number of playlists ``shared``.
+    Every playlist counts, so the answer is exact: a sample would miss a partner that is in few of a
+    hit's playlists. Returns track1, track2 and the number of playlists ``shared``.
     """
-    entries = read_entries(spark, input_root)
-    return similarity.nearest_track_estimate(entries, playlists_per_track, finalists, seed)
+    nearest = similarity.nearest_tracks(read_entries(spark, input_root), "playlists")
+    return nearest.selectExpr("track1", "track2", "count AS shared")

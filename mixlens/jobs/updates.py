@@ -4,11 +4,12 @@ Versions may come late or twice. A playlist's latest version is the one modified
 unknown time is the oldest and the greater update_id settles a tie.
 
 A job that stores tables starts from those of the input root. Later calls with the same output root
-start from the state that the last one committed, so applying a feed twice changes nothing.
+start from the state that the last one committed, and read and write only what their feed touches.
+A store remembers each playlist's version, so neither a repeated nor an older feed changes it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql import functions as F
 
 from mixlens.operators import updates
 from mixlens.plans.joins import tagged_union
@@ -16,16 +17,14 @@ from mixlens.schemas import FLAT_TABLES
 from mixlens.sources.files import child
 from mixlens.sources.results import resolve_output
 from mixlens.sources.tables import read_entries, read_table, read_tables
+from mixlens.stores.collection_store import (
+    CATALOG_KEYS,
+    PLAYLIST_TABLES,
+    catalog_additions,
+    collection_store,
+    playlist_changes,
+)
 from mixlens.stores.pair_store import PairStore
-from mixlens.stores.table_store import TableStore
-
-_CATALOG_KEYS = {"tracks": "track_uri", "artists": "artist_uri"}
-
-
-def _current(store: TableStore, input_root: str, name: str) -> DataFrame:
-    if store.commits:
-        return store.latest(name).select(*FLAT_TABLES[name].names)
-    return read_table(store.spark, input_root, name)
 
 
 def merge_catalog_updates(
@@ -37,18 +36,15 @@ def merge_catalog_updates(
     earlier tables readable. Returns both merged tables by table_name, with ``is_new`` on the rows
     that this call added.
     """
-    is_new = StructField("is_new", BooleanType())
-    schemas = {name: StructType([*FLAT_TABLES[name], is_new]) for name in _CATALOG_KEYS}
     folder = child(resolve_output(spark, input_root, output_root), "catalog")
-    store = TableStore(spark, folder, schemas)
+    store = collection_store(spark, folder, *CATALOG_KEYS)
     feed = read_table(spark, input_root, "playlist_updates")
-    store.commit(
-        {
-            name: updates.merge_catalog(_current(store, input_root, name), feed, key)
-            for name, key in _CATALOG_KEYS.items()
-        }
-    )
-    merged = tagged_union({name: store.latest(name) for name in _CATALOG_KEYS})
+    if not store.commits:
+        store.commit({name: read_table(spark, input_root, name).distinct() for name in CATALOG_KEYS})
+    known, added = {name: store.read(name) for name in CATALOG_KEYS}, catalog_additions(store, feed)
+    store.commit(added)
+    old, new = (tagged_union(rows).withColumn("is_new", F.lit(rows is added)) for rows in (known, added))
+    merged = old.unionByName(new)
     return merged.select("table_name", *FLAT_TABLES["tracks"].names, "artist_name", "is_new")
 
 
@@ -59,12 +55,13 @@ def upsert_playlists(
 
     Both tables change at once. Returns the resulting playlists and entries by table_name.
     """
-    names = ("playlists", "tracks_in_playlist")
     folder = child(resolve_output(spark, input_root, output_root), "collection")
-    store = TableStore(spark, folder, {name: FLAT_TABLES[name] for name in names})
-    versions = updates.latest_versions(read_table(spark, input_root, "playlist_updates"))
-    store.commit(updates.upsert(*(_current(store, input_root, name) for name in names), versions))
-    return tagged_union({name: store.latest(name) for name in names})
+    store = collection_store(spark, folder, *PLAYLIST_TABLES)
+    feed = read_table(spark, input_root, "playlist_updates")
+    if not store.commits:
+        store.commit({name: read_table(spark, input_root, name) for name in PLAYLIST_TABLES})
+    store.commit(playlist_changes(store, feed))
+    return tagged_union({name: store.read(name) for name in PLAYLIST_TABLES})
 
 
 def refresh_pair_counts(
@@ -79,7 +76,7 @@ def refresh_pair_counts(
     store = PairStore(spark, child(resolve_output(spark, input_root, output_root), "cooccurrence"))
     if not store.commits:
         store.start(read_entries(spark, input_root))
-    return store.apply(updates.latest_versions(read_table(spark, input_root, "playlist_updates")))
+    return store.apply(read_table(spark, input_root, "playlist_updates"))
 
 
 def playlist_revision_diff(spark: SparkSession, input_root: str) -> DataFrame:

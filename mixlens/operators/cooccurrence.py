@@ -5,13 +5,16 @@ Playlists become stripes (see ``plans.stripes``) in one of three ways:
 * An ordinary playlist is packed into one row, whose cells go to each of its items.
 * A long playlist is cut into tiles, and each pair of tiles is its own unit of work.
 * A giant playlist, whose pairs would outweigh the whole table, gets no stripes. Each item carries
-  its repeats there as a column, which completes the count of every pair that meets elsewhere.
-  Pairs that meet only in giants are either too rare for the threshold asked for, or are reached
-  through the few items of the giant that can win.
+  a profile of its repeats in all giants, which completes the count of every pair that meets
+  elsewhere. For pairs that meet only in giants, items with equal profiles are interchangeable, so
+  just one of each such class is paired.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from mixlens.operators.baskets import Baskets, popularity, sizes
 from mixlens.operators.target import COUNTINGS
 from mixlens.plans.joins import lookup, union_all
-from mixlens.plans.partitioning import partitioned_by
+from mixlens.plans.partitioning import measure_spread, partitioned_by
 from mixlens.plans.ranking import numbered_within
 from mixlens.plans.staging import stage, stage_measured
 from mixlens.plans.stripes import CellFormat, Stripes, fits_one_task, tasks_for, with_copies
@@ -30,8 +33,38 @@ MEASURES = (*COUNTINGS, "jaccard")
 TILE = 2048
 # A playlist is a giant if it has this many times more pairs than the table has rows.
 GIANT_FACTOR = 8
-# The most giants that items carry as columns. Any further ones are tiled.
-MAX_GIANTS = 6
+# Summing a cell costs about as much as carrying so many giants in its profile.
+CELL_COST = 16
+
+
+class Links(NamedTuple):
+    """The links between items, without a row for each of those that run through giants alone.
+
+    Attributes:
+        pairs: Linked (item, partner).
+        classes: The ``leader`` of each item of a giant, or None if there is no giant.
+        class_pairs: Leaders (item, partner) whose classes are linked member by member, in both
+            directions. A class may be linked with itself.
+    """
+
+    pairs: DataFrame
+    classes: DataFrame | None = None
+    class_pairs: DataFrame | None = None
+
+    def spanning(self) -> DataFrame:
+        """Rows (item, partner) that connect the same items as all the links do."""
+        if self.classes is None:
+            return self.pairs
+        linked = self.class_pairs.selectExpr("item AS leader").distinct()
+        stars = lookup(self.classes, linked, "leader", "left_semi").select("item", "leader")
+        return self.pairs.union(self.class_pairs).union(stars)
+
+    def through_giants(self, items: DataFrame) -> DataFrame:
+        """Each partner that a class link joins to one of ``items``, with the smallest such item."""
+        sources = lookup(self.classes, items, "item").groupBy("leader").agg(F.min("item"))
+        onward = lookup(self.class_pairs, sources.toDF("item", "source"), "item")
+        reached = onward.groupBy("partner").agg(F.min("source")).toDF("leader", "source")
+        return lookup(self.classes, reached, "leader").selectExpr("source AS item", "item AS partner")
 
 
 def pair_lists(
@@ -54,7 +87,8 @@ def pair_lists(
     if (min_shared or min_jaccard) and (countings[0] != "playlists" or has_copies):
         raise ValueError("Thresholds need 'playlists' as the first counting, and no copies")
     baskets = _with_traits(baskets, [*countings, *(["jaccard"] if min_jaccard else [])])
-    stripes = _stripes(baskets, giants_allowed=(min_shared or 1) - 1)
+    # Fewer giants than the threshold cannot make a pair on their own.
+    stripes, _ = _stripes(baskets, giants_allowed=(min_shared or 1) - 1)
     return stripes.totals(countings, min_shared, min_jaccard, once)
 
 
@@ -72,37 +106,73 @@ def shared_counts(
     return one_row_per_pair(pair_lists(baskets, ["playlists"], min_shared, min_jaccard, once))
 
 
+def strong_links(
+    baskets: Baskets, min_shared: int, min_jaccard: float = 0.0, once: bool = False
+) -> Links:
+    """The pairs of ``shared_counts``, in a form that does not grow with the square of a giant."""
+
+    def linked(stripes: Stripes, once: bool) -> DataFrame:
+        lists = stripes.totals(["playlists"], min_shared, min_jaccard, once)
+        return one_row_per_pair(lists).drop("playlists")
+
+    stripes, giants = _stripes(_with_traits(baskets, ["jaccard" if min_jaccard else "playlists"]))
+    if giants is None:
+        return Links(linked(stripes, once))
+    items, classes, _ = _classes(giants.members.withColumn("depth", F.lit(1)))
+    leaders = classes.selectExpr("leader AS item")
+    found = linked(_class_stripes(giants, classes, leaders), once=False)
+    class_pairs = lookup(found, classes.selectExpr("tag AS item", "leader"), "item")
+    class_pairs = stage(class_pairs.selectExpr("leader AS item", "partner"))
+    return Links(linked(stripes, once), items.select("item", "leader"), class_pairs)
+
+
 def best_partners(
     baskets: Baskets, measures: Sequence[str], depth: int | Column, min_shared: int = 1
 ) -> DataFrame:
     """Find each item's ``depth`` best partners under each of some ``MEASURES``.
 
-    ``depth`` may be a column of the members that differs by item. A member whose depth is null is
-    still a partner for others, but its item looks for no partners in that playlist. A negative item
-    is the reverse: a tag on its playlists, such as their name, which is nobody's partner.
+    ``depth`` may be a column of the members that differs by item. An item whose depth is null is
+    still a partner for others, but looks for none itself. A negative item is the reverse: a tag on
+    its playlists, such as their name, which is nobody's partner.
 
     Returns measure, item, partner, count, score and rank, with ties to the smallest partner.
     """
     baskets = baskets.with_members(baskets.members.withColumn("depth", F.lit(depth)))
-    stripes = _stripes(_with_traits(baskets, measures), MAX_GIANTS, measures)
+    stripes, giants = _stripes(_with_traits(baskets, measures))
+    if giants is not None:
+        stripes = _with_contenders(stripes, giants, measures, min_shared)
     return stripes.best(measures, min_shared)
 
 
 def giant_playlists(baskets: Baskets) -> list[int]:
-    """The pids of the playlists that are best left unpaired: at most ``MAX_GIANTS``."""
-    total, longest, _ = baskets.lengths
-    if longest <= _giant_threshold(total):
+    """The pids of the playlists that are best left unpaired."""
+    if baskets.lengths.largest <= _giant_threshold(baskets.lengths.total):
         return []
-    return [giant.pid for giant in _largest_giants(sizes(baskets.members), total)]
+    _, giants, _ = _measure_lengths(baskets)
+    return [giant.pid for giant in giants]
 
 
 def _giant_threshold(total: int) -> int:
     return max(TILE, math.isqrt(GIANT_FACTOR * total))
 
 
-def _largest_giants(lengths: DataFrame, total: int) -> list[Row]:
-    giants = lengths.where(F.col("size") > _giant_threshold(total))
-    return giants.orderBy(F.desc("size"), "pid").head(MAX_GIANTS)
+def _measure_lengths(
+    baskets: Baskets, giants_allowed: int | None = None
+) -> tuple[DataFrame, list[Row], float]:
+    """Each playlist's size, the giants, and the cells of all other playlists.
+
+    Each giant widens the cells that remain, so as many are chosen as makes the work least. There
+    are fewer of them than the square root of the entries.
+    """
+    total = baskets.lengths.total
+    lengths, measured = stage_measured(
+        sizes(baskets.members), squares=F.expr("coalesce(sum(double(size) * size), 0)")
+    )
+    longest = lengths.where(F.col("size") > _giant_threshold(total)).collect()
+    longest = sorted(longest, key=lambda giant: (-giant.size, giant.pid))[:giants_allowed]
+    cells = list(accumulate((-(giant.size**2) for giant in longest), initial=measured["squares"]))
+    count = min(range(len(cells)), key=lambda n: (cells[n] + total) * (CELL_COST + n))
+    return lengths, longest[:count], cells[count]
 
 
 def _with_traits(baskets: Baskets, measures: Sequence[str]) -> Baskets:
@@ -118,7 +188,7 @@ def _with_traits(baskets: Baskets, measures: Sequence[str]) -> Baskets:
     if "jaccard" not in measures:
         return baskets
     baskets = baskets.staged()
-    return baskets.with_members(baskets.members.join(stage(popularity(baskets.members)), "item"))
+    return baskets.with_members(lookup(baskets.members, stage(popularity(baskets.members)), "item"))
 
 
 def _cell_fields(members: DataFrame) -> dict[str, Column | str]:
@@ -127,47 +197,42 @@ def _cell_fields(members: DataFrame) -> dict[str, Column | str]:
     return {"partner": F.expr("if(item >= 0, item, NULL)"), **dict(zip(traits, traits))}
 
 
-def _cell_format(baskets: Baskets) -> CellFormat:
+def _cell_format(baskets: Baskets, giants: int = 0) -> CellFormat:
     """Fit the cells to their values. Those that are not listed here are repeats in a playlist."""
     bounds = {"partner": baskets.last_item, "popularity": baskets.lengths.total}
-    fields = _cell_fields(baskets.members)
-    return CellFormat(**{name: bounds.get(name, baskets.lengths.largest) for name in fields})
+    fields = [*_cell_fields(baskets.members), *["giants"] * bool(giants)]
+    return CellFormat(giants, **{name: bounds.get(name, baskets.lengths.largest) for name in fields})
 
 
-def _stripes(baskets: Baskets, giants_allowed: int, ranked_by: Sequence[str] = ()) -> Stripes:
-    """Turn the playlists into stripes, leaving up to ``giants_allowed`` of them unpaired."""
-    total, longest, squares = baskets.lengths
-    if longest > TILE:
-        return _stripes_by_length(baskets.staged(), giants_allowed, ranked_by)
-    cell_format = _cell_format(baskets)
-    return Stripes(_whole_playlists(baskets, cell_format, total), cell_format, squares, total)
+def _cell_bounds(baskets: Baskets) -> DataFrame | None:
+    """The ``most_cells`` that each item can have, if the items' entries have been counted."""
+    if "entries" not in baskets.items.columns:
+        return None
+    return baskets.items.selectExpr("item", f"entries * {baskets.lengths.largest}D AS most_cells")
 
 
-def _stripes_by_length(baskets: Baskets, giants_allowed: int, ranked_by: Sequence[str]) -> Stripes:
-    """``_stripes`` for a collection in which some playlists are long, or even giant."""
-    total = baskets.lengths.total
-    lengths, measured = stage_measured(
-        sizes(baskets.members), squares=F.expr("coalesce(sum(double(size) * size), 0)")
-    )
-    long = stage(lengths.where(F.col("size") > TILE))
-    giants = _largest_giants(long, total)[:giants_allowed]
-    giant_pids = [giant.pid for giant in giants]
-    cells = measured["squares"] - sum(giant.size**2 for giant in giants)
+def _stripes(baskets: Baskets, giants_allowed: int | None = None) -> tuple[Stripes, Baskets | None]:
+    """Turn the playlists into stripes; also return the giants that were left unpaired, if any."""
+    total, longest, squares = baskets.lengths
+    if longest <= TILE:
+        cell_format = _cell_format(baskets)
+        rows = _whole_playlists(baskets, cell_format)
+        return Stripes(rows, cell_format, squares, total, _cell_bounds(baskets)), None
 
-    members = _with_giant_columns(baskets.members, giant_pids) if giants else baskets.members
-    cell_format = _cell_format(baskets.with_members(members))
-    parts = []
+    baskets = baskets.staged()
+    lengths, giants, cells = _measure_lengths(baskets, giants_allowed)
+    long = stage(lengths.where(F.col("size") > TILE))
+    members, unpaired, cell_format = baskets.members, None, _cell_format(baskets, len(giants))
     if giants:
-        for order in _giant_orders(ranked_by):
-            parts.append(_giant_contenders(members, giant_pids, order, cell_format))
-        members = with_copies(members).where(~F.col("pid").isin(giant_pids))
+        pids = [giant.pid for giant in giants]
+        members = _with_profiles(members, pids, cell_format.widths["giants"])
+        unpaired = baskets.with_members(members.where(F.col("pid").isin(pids)))
+        members = members.where(~F.col("pid").isin(pids))
 
-    # An item meets each member at most once, or once for each order of a giant's contenders.
-    most_cells = total * max(1, len(parts))
     ordinary = baskets.with_members(lookup(members, long, "pid", "left_anti"))
-    parts.append(_whole_playlists(ordinary, cell_format, most_cells))
-    parts.append(_tiled_playlists(members, long, cell_format, tasks_for(members, cells)))
-    return Stripes(union_all(parts), cell_format, cells + most_cells, most_cells)
+    tiled = _tiled_playlists(members, long, cell_format, tasks_for(members, cells))
+    rows = _whole_playlists(ordinary, cell_format).unionByName(tiled)
+    return Stripes(rows, cell_format, cells + total, total, _cell_bounds(baskets)), unpaired
 
 
 def _packing(members: DataFrame, cell_format: CellFormat) -> list[Column]:
@@ -186,11 +251,11 @@ def _unpacked(packed: DataFrame) -> DataFrame:
     return packed.where("cells IS NOT NULL").selectExpr("inline(owners)", "cells")
 
 
-def _whole_playlists(baskets: Baskets, cell_format: CellFormat, most_cells: int) -> DataFrame:
+def _whole_playlists(baskets: Baskets, cell_format: CellFormat) -> DataFrame:
     """The stripes of playlists that are known to have at most ``TILE`` members."""
     spread = partitioned_by(baskets.members, "pid", baskets.lengths.total)
     packed = spread.groupBy("pid").agg(*_packing(spread, cell_format))
-    return _unpacked(packed if fits_one_task(most_cells) else stage(packed))
+    return _unpacked(packed if fits_one_task(baskets.lengths.total) else stage(packed))
 
 
 def _tiled_playlists(
@@ -210,47 +275,79 @@ def _tiled_playlists(
     return _unpacked(paired.repartition(tasks, "pid", "tile", "own_tile"))
 
 
-def _with_giant_columns(members: DataFrame, giant_pids: list[int]) -> DataFrame:
-    """Add ``giant<n>``: the item's repeats in the n-th giant, or 0."""
-    repeats = F.col("repeats") if "repeats" in members.columns else F.lit(1)
-    names = [f"giant{place}" for place in range(len(giant_pids))]
-    held = (
+def _with_profiles(members: DataFrame, giant_pids: list[int], width: int) -> DataFrame:
+    """Add ``giants``: the item's repeats in each giant, as ``width`` bytes in all."""
+    digits = 2 * width // len(giant_pids)
+    repeats = "repeats" if "repeats" in members.columns else "1"
+    place = f"int(array_position(array({', '.join(f'{pid}L' for pid in giant_pids)}), pid))"
+    # Each number is padded with the zeros of the giants between it and the one before.
+    padded = f"lpad(hex(one.repeats), {digits} * (one.place - nvl(get(held, n - 1).place, 0)), '0')"
+    profiles = (
         members.where(F.col("pid").isin(giant_pids))
         .groupBy("item")
-        .pivot("pid", giant_pids)
-        .agg(F.max(repeats))
-        .toDF("item", *names)
+        .agg(F.expr(f"sort_array(collect_list(({place} AS place, {repeats} AS repeats))) AS held"))
+        .selectExpr("item", f"array_join(transform(held, (one, n) -> {padded}), '') AS giants")
     )
-    return stage(lookup(members, held, "item", "left").fillna(0, names))
+    whole = F.expr(f"unhex(rpad(nvl(giants, ''), {2 * width}, '0'))")
+    return stage(lookup(members, profiles, "item", "left").withColumn("giants", whole))
 
 
-def _giant_orders(measures: Sequence[str]) -> list[list[Column]]:
-    """The orders in which a giant's items do as partners, if they meet the item nowhere else."""
-    orders = {
-        ("pairs", "occurrences"): [F.desc("repeats")],
-        ("playlists",): [],
-        ("jaccard",): [F.asc("popularity")],
-    }
-    return [[*order, F.asc("item")] for used, order in orders.items() if set(used) & set(measures)]
+def _classes(members: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Group the items of the giants by all that decides their scores there.
+
+    Returns the items with their traits, depth, ``leader`` and ``tag``; the classes with the last
+    three; and the greatest depth. A class is one deeper than its items, which are its partners too.
+    """
+    traits = [name for name in ("popularity", "giants") if name in members.columns]
+    items = stage(members.groupBy("item", *traits).agg(F.max("depth").alias("depth")))
+    classes, measured = stage_measured(
+        items.groupBy(*traits)
+        .agg(F.min("item").alias("leader"), F.expr("nullif(max(depth), 0) + 1 AS depth"))
+        .withColumn("tag", -1 - F.monotonically_increasing_id()),
+        depth=F.expr("coalesce(max(depth), 0)"),
+    )
+    return stage(lookup(items, classes.drop("depth"), traits)), classes, measured["depth"]
+
+
+def _class_stripes(giants: Baskets, classes: DataFrame, partners: DataFrame) -> Stripes:
+    """The stripes of the giants, thinned out to a tag for each class and the items ``partners``."""
+    members = giants.members.drop("giants", "depth")
+    tags = lookup(members, classes.selectExpr("leader AS item", "tag", "depth"), "item")
+    tags = tags.withColumn("item", F.col("tag")).drop("tag")
+    thinned = stage(union_all([tags, lookup(members, partners, "item", "left_semi")]))
+    # The old total and length still bound the popularity and the repeats.
+    spread = measure_spread(thinned, "pid")
+    lengths = spread._replace(
+        total=max(spread.total, giants.lengths.total),
+        largest=max(spread.largest, giants.lengths.largest),
+    )
+    stripes, _ = _stripes(replace(giants, members=thinned, lengths=lengths), giants_allowed=0)
+    return stripes
 
 
-def _giant_contenders(
-    members: DataFrame, giant_pids: list[int], order: list[Column], cell_format: CellFormat
-) -> DataFrame:
-    """Weightless stripes that show each item of a giant the partners that could win through it.
+def _with_contenders(
+    stripes: Stripes, giants: Baskets, measures: Sequence[str], min_shared: int
+) -> Stripes:
+    """Add weightless stripes that show each item the partners that could win through giants alone.
 
-    Among items that are alike in all other giants, an earlier one in ``order`` is at least as good
-    a partner. So the first ``depth + 1`` of each such class are enough; one may be the item itself.
+    Those are the best partners of its class. Among items with equal profiles, the smallest are the
+    best partners, or for the Jaccard index the least popular, so only the first few need to stand.
     """
-    elsewhere = [
-        F.when(F.col("pid") == pid, 0).otherwise(F.col(f"giant{place}"))
-        for place, pid in enumerate(giant_pids)
-    ]
-    inside = members.where(F.col("pid").isin(giant_pids))
-    classed = inside.where("item >= 0").withColumn("kind", F.array(*elsewhere))
-    contenders = numbered_within(classed, ["pid", "kind"], order, "place").select(
-        "pid", "place", cell_format.encode(**_cell_fields(members)).alias("cells")
+    items, classes, depth = _classes(giants.members)
+    partners = items.where("item >= 0")
+    orders = {("popularity", "item") if name == "jaccard" else ("item",) for name in measures}
+    placed = (numbered_within(partners, ["giants"], order, "place") for order in sorted(orders))
+    standing = union_all(placed).where(F.col("place") <= depth).select("item")
+    winners = _class_stripes(giants, classes, standing).best(measures, min_shared)
+
+    weightless = items.withColumns({"repeats": F.lit(1), "copies": F.lit(0)})
+    cell = stripes.cell_format.encode(**_cell_fields(giants.members))
+    cells = lookup(winners, weightless.select("item", cell).toDF("partner", "cells"), "partner")
+    offers = stage(cells.selectExpr("item AS tag", "rank", "cells").distinct())
+    wanted = with_range(weightless.where("depth > 0"), F.col("depth") + 1, "rank")
+    rows = with_copies(stripes.rows)
+    return replace(
+        stripes,
+        rows=rows.unionByName(lookup(wanted, offers, ["tag", "rank"]).select(*rows.columns)),
+        max_item_cells=stripes.max_item_cells * len(measures),
     )
-    wanted = with_range(inside.where("depth > 0"), F.col("depth") + 1, "place")
-    stripes = lookup(wanted, contenders, ["pid", "place"])
-    return stripes.drop("pid", "place").withColumn("copies", F.lit(0))

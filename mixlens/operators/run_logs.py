@@ -1,5 +1,7 @@
 """Measure Spark runs from their event logs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from mixlens.plans.staging import stage
 from mixlens.schemas import LOG_EVENT
 
 BYTES_PER_MB = 1024 * 1024
+# The times of a job, and the columns for the lines on which they were last logged.
+_JOB_TIMES = {"start_ms": "start_line", "end_ms": "end_line"}
 
 
 def mentioning(log_lines: DataFrame, kind: str) -> DataFrame:
@@ -21,7 +25,7 @@ def mentioning(log_lines: DataFrame, kind: str) -> DataFrame:
     return log_lines.where(line.contains(f"SparkListener{kind}") | line.contains("\\u"))
 
 
-def events(log_lines: DataFrame) -> DataFrame:
+def events(log_lines: DataFrame, *keep: str) -> DataFrame:
     """One flat row per log line. A column is null on the lines that it does not apply to."""
     event = F.col("event")
 
@@ -36,6 +40,7 @@ def events(log_lines: DataFrame) -> DataFrame:
     written = event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
     return with_document(log_lines, F.col("line"), LOG_EVENT, "event").select(
         F.col("log_file").alias("run"),
+        *keep,
         "line_no",
         (event.isNull() & F.col("line").isNotNull()).alias("skipped"),
         F.when(of_kind("ApplicationStart"), F.col("line_no")).alias("app_line"),
@@ -55,14 +60,10 @@ def _last_logged(time: str) -> Column:
     return F.max_by(time, F.when(F.col(time).isNotNull(), F.col("line_no"))).alias(time)
 
 
-def job_totals(logged: DataFrame, *more: Column) -> DataFrame:
-    """Fold events into one row per (run, job_id); all other lines go under a null job_id.
-
-    It is a single aggregation, so it serves a stream as well as a table.
-    """
-    return logged.groupBy("run", "job_id").agg(
-        _last_logged("start_ms"),
-        _last_logged("end_ms"),
+def job_totals(logged: DataFrame, *more: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Fold events into one row per (run, job_id); all other lines go under a null job_id."""
+    return logged.groupBy("run", *within, "job_id").agg(
+        *map(_last_logged, _JOB_TIMES),
         F.count_if("is_task").alias("tasks"),
         F.sum("shuffle_bytes").alias("shuffle_bytes"),
         F.count_if("skipped").alias("skipped_lines"),
@@ -70,6 +71,23 @@ def job_totals(logged: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def job_totals_by_part(logged: DataFrame) -> DataFrame:
+    """``job_totals`` of each ``part`` of a log, with the lines that its times stand on."""
+    lines = (
+        F.max(F.when(F.col(time).isNotNull(), F.col("line_no"))).cast("decimal(38, 0)").alias(line)
+        for time, line in _JOB_TIMES.items()
+    )
+    return job_totals(logged, *lines, within=["part"])
+
+
+def merged_job_totals(parts: DataFrame) -> DataFrame:
+    """Fold ``job_totals_by_part`` into the ``job_totals`` of whole logs."""
+    return parts.groupBy("run", "job_id").agg(
+        *(F.max_by(time, line).alias(time) for time, line in _JOB_TIMES.items()),
+        *(F.sum(name).alias(name) for name in ("tasks", "shuffle_bytes", "skipped_lines")),
+    )
+
+
 def run_totals(jobs: DataFrame, *more: Column) -> DataFrame:
     """Fold ``job_totals`` into each run's job time, jobs, shuffle, tasks and skipped lines."""
     return jobs.groupBy("run").agg(

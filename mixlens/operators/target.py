@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.plans.joins import lookup, union_all
+from mixlens.plans.joins import union_all
 from mixlens.plans.ranking import first_per_group
-from mixlens.plans.staging import concurrently, stage, stage_measured
+from mixlens.plans.staging import concurrently, stage
 
 DEFAULT_TARGET = "music:track:5GlassHarborNights0001"
 COUNTINGS = ("pairs", "occurrences", "playlists")
@@ -58,7 +58,7 @@ def scores_in(entries: DataFrame, holders: DataFrame, countings: Sequence[str])
         "playlists": F.count_distinct("pid"),
     }
     return (
-        lookup(entries, holders, "pid")
+        entries.join(holders, "pid")
         .where("track_uri != track1")
         .groupBy("track1", F.col("track_uri").alias("track2"))
         .agg(*(totals[counting].alias(counting) for counting in countings))
@@ -71,21 +71,18 @@ def scores(entries: DataFrame, target: str, countings: Sequence[str] = COUNTINGS
     return scores_in(others, holders_of(entries, target), countings)
 
 
-def updated_scores(
-    known: DataFrame, entries: DataFrame, arrived: DataFrame, target: str
-) -> DataFrame:
-    """Bring the ``known`` scores of ``entries`` up to date for the entries that have ``arrived``.
+def score_gains(before: DataFrame, arrived: DataFrame, target: str) -> DataFrame:
+    """How much the ``scores`` rise when entries arrive.
 
-    Only the playlists that gained entries are scored, before and after. The difference is added.
+    ``before`` has the earlier entries of their playlists, which are scored with and without them.
     """
-    touched, pids = stage_measured(
-        arrived.select("pid").distinct(), low=F.min("pid"), high=F.max("pid")
-    )
-    nearby = entries.where(F.col("pid").between(pids["low"], pids["high"]))
-    before = stage(lookup(nearby, touched, "pid", "left_semi"))
     withdrawn = scores(before, target).withColumns({name: -F.col(name) for name in COUNTINGS})
-    terms = union_all([known, withdrawn, scores(before.unionByName(arrived), target)])
-    return terms.groupBy("track1", "track2").agg(*(F.sum(name).alias(name) for name in COUNTINGS))
+    return summed_scores(withdrawn, scores(before.unionByName(arrived), target)).where("pairs > 0")
+
+
+def summed_scores(*terms: DataFrame) -> DataFrame:
+    """Add up tables of scores by track2."""
+    return union_all(terms).groupBy("track2").agg(*(F.sum(name).alias(name) for name in COUNTINGS))
 
 
 def best_partner(entries: DataFrame, target: str, counting: str) -> DataFrame:

@@ -3,6 +3,8 @@
 Versions of a playlist are ordered by modified_at, with null as the oldest, then by update_id.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,16 @@ def delivered_entries(updates: DataFrame, *keep: str) -> DataFrame:
 
 
 def latest_versions(updates: DataFrame) -> DataFrame:
-    """Each playlist's newest version: pid, playlist_name, num_followers and track_uris."""
+    """Each playlist's newest delivery, with ``track_uris`` in place of its tracks."""
     slim = updates.withColumn("track_uris", F.col("tracks.track_uri")).drop("tracks")
-    newest = first_per_group(slim, ["pid"], [F.desc(name) for name in VERSION_ORDER])
-    return newest.drop(*VERSION_ORDER)
+    return first_per_group(slim, ["pid"], [F.desc(name) for name in VERSION_ORDER])
+
+
+def newer_versions(versions: DataFrame, applied: DataFrame) -> DataFrame:
+    """The versions that come after the one that has been ``applied`` to their playlist, if any."""
+    held = applied.select("pid", F.struct(*VERSION_ORDER).alias("held"))
+    is_newer = F.col("held").isNull() | (F.struct(*VERSION_ORDER) > F.col("held"))
+    return versions.join(held, "pid", "left").where(is_newer).drop("held")
 
 
 def version_entries(versions: DataFrame) -> DataFrame:
@@ -31,32 +39,9 @@ def version_entries(versions: DataFrame) -> DataFrame:
     return entries.select("pid", "track_uri", "pos")
 
 
-def replace_playlists(rows: DataFrame, versions: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """``rows`` without those of the playlists in ``versions``, plus ``new_rows``."""
-    untouched = lookup(rows, versions.select("pid"), "pid", "left_anti")
-    return untouched.unionByName(new_rows.select(*rows.columns))
-
-
-def upsert(playlists: DataFrame, entries: DataFrame, versions: DataFrame) -> dict[str, DataFrame]:
-    """Both playlist tables after each of ``latest_versions`` has replaced its playlist's rows."""
-    return {
-        "playlists": replace_playlists(playlists, versions, versions),
-        "tracks_in_playlist": replace_playlists(entries, versions, version_entries(versions)),
-    }
-
-
-def merge_catalog(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """The distinct rows of a catalog table and of the delivered entries that have its ``key``.
-
-    ``is_new`` marks the rows that were not stored before.
-    """
-    offered = delivered_entries(updates).where(F.col(key).isNotNull()).select(*stored.columns)
-    return (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(offered.withColumn("is_new", F.lit(True)))
-        .groupBy(*stored.columns)
-        .agg(F.bool_and("is_new").alias("is_new"))
-    )
+def offered_rows(updates: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """The distinct rows for a catalog table among the delivered entries that have its ``key``."""
+    return delivered_entries(updates).where(F.col(key).isNotNull()).select(*columns).distinct()
 
 
 def _presence() -> list[Column]:

@@ -6,16 +6,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to so many keys become a filter, which reaches the scan. More of them are joined.
+MAX_LISTED_KEYS = 256
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join facts, in which a key may be hot, to a table with few rows per key.
 
-    The result is that of ``facts.join(dimension, on, how)``, with two guarantees about the plan:
+    The result is that of ``facts.join(dimension, on, how)``. The plan differs in two ways:
 
-    * The facts are never broadcast, however Spark estimates their size. The dimension is, if its
-      size is under the session's threshold.
+    * Only the dimension is broadcast, if its size is under the session's threshold. A later filter
+      on one of its columns undoes this, so use a plain join before such a filter.
     * Otherwise adaptive execution can cut a hot partition of the facts into many tasks. It cannot
       do that to a join that shares its partitioning with an aggregation before or after it, so the
       key's hash is added as a further key.
@@ -38,6 +41,15 @@ def lookup(
     return joined.where(matched).drop("_route", "_matched")
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the values in the single column of ``keys``, which is read twice."""
+    (key,) = keys.columns
+    listed = [value for (value,) in keys.distinct().head(MAX_LISTED_KEYS + 1)]
+    if len(listed) > MAX_LISTED_KEYS:
+        return lookup(rows, keys, key, "left_semi")
+    return rows.where(F.col(key).isin(listed))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, with nulls in the columns that one of them lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

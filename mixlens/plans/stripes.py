@@ -9,8 +9,8 @@ Stripes may have further columns, and cells further fields of the same names. No
 
 * ``repeats`` weights each side, as far as the counting uses it.
 * ``popularity`` is each side's number of playlists, for the Jaccard index.
-* ``giant<n>`` is each side's repeats in one playlist that has no stripes of its own. That playlist
-  is added to every pair that some stripe mentions.
+* ``giants`` holds each side's repeats in the playlists that have no stripes of their own, as bytes.
+  Those playlists are added to every pair that some stripe mentions.
 * ``copies``, of the stripe only, multiplies the whole stripe.
 * ``depth``, of the stripe only, is how many partners to keep for the item.
 """
@@ -44,13 +44,17 @@ class CellFormat:
     it would handle an array element by element.
     """
 
-    def __init__(self, **largest: int):
-        """Give each field, starting with ``partner``, just enough bytes for its largest value."""
-        self.widths = {
-            name: next(width for width in (1, 2, 4, 8) if value.bit_length() < 8 * width)
-            for name, value in largest.items()
-        }
-        self.numpy_type = np.dtype([(name, f">i{width}") for name, width in self.widths.items()])
+    def __init__(self, giant_count: int = 0, **largest: int):
+        """Give each field, starting with ``partner``, just enough bytes for its largest value.
+
+        A field ``giants`` holds ``giant_count`` such values.
+        """
+        fields = []
+        for name, value in largest.items():
+            width = next(width for width in (1, 2, 4, 8) if value.bit_length() < 8 * width)
+            fields.append((name, f">i{width}", (giant_count,) if name == "giants" else ()))
+        self.numpy_type = np.dtype(fields)
+        self.widths = {name: self.numpy_type[name].itemsize for name in largest}
 
     def encode(self, **values: Column | str) -> Column:
         """One cell. Only a field of eight bytes may be negative."""
@@ -66,12 +70,16 @@ class CellFormat:
 
 @dataclass(frozen=True)
 class Stripes:
-    """Stripe rows, about how many cells they have, and an upper bound on any one item's cells."""
+    """Stripe rows, about how many cells they have, and an upper bound on any one item's cells.
+
+    ``cell_bounds`` (item, most_cells) may bound the items one by one, except for negative ones.
+    """
 
     rows: DataFrame
     cell_format: CellFormat
     cells: float
     max_item_cells: float
+    cell_bounds: DataFrame | None = None
 
     def totals(
         self,
@@ -82,7 +90,8 @@ class Stripes:
     ) -> DataFrame:
         """Sum all pairs; with ``once``, only those with item < partner.
 
-        Returns item, and arrays of equal, bounded length: ``partner`` and one per counting.
+        Returns item, and arrays of equal, bounded length: ``partner`` and one per counting. The
+        partners of a row differ only in their last ``stripe_sums.BLOCK_BITS`` bits.
         """
         add_up = partial(
             stripe_sums.all_totals,
@@ -111,7 +120,11 @@ class Stripes:
             return None
         shard_bytes = MAX_ITEM_CELLS * self.cell_format.numpy_type.itemsize
         shards = F.ceil(F.sum(F.length("cells")) / shard_bytes).alias("shards")
-        heavy, count = stage_counted(self.rows.groupBy("item").agg(shards).where("shards > 1"))
+        rows = self.rows
+        if self.cell_bounds is not None:
+            suspects = stage(self.cell_bounds.where(F.col("most_cells") > MAX_ITEM_CELLS))
+            rows = lookup(rows, suspects, "item", "left").where("item < 0 OR most_cells > 0")
+        heavy, count = stage_counted(rows.groupBy("item").agg(shards).where("shards > 1"))
         return heavy if count else None
 
     def _sharded(self, heavy: DataFrame) -> DataFrame:

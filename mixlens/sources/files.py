@@ -1,10 +1,24 @@
 """Folder listings and marker files, on any file system that Spark can read."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+class FileInfo(NamedTuple):
+    """A file's full path, its size in bytes and its modification time in epoch milliseconds."""
+
+    path: str
+    size: int
+    modified_ms: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
 
 def child(root: str, *names: str) -> str:
@@ -36,12 +50,52 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if the folder is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+def literal(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def _described(status) -> FileInfo:
+    return FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    system, location = _locate(spark, child(literal(folder), pattern))
+    return system.globStatus(location) or []
+
+
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a glob pattern matches anything in a folder."""
+    return len(_glob(spark, folder, pattern)) > 0
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[FileInfo]:
+    """The files that a glob pattern matches in a folder, and all those in matching folders."""
+    for status in _glob(spark, folder, pattern):
+        found = _described(status)
+        yield from matching(spark, found.path, "*") if status.isDirectory() else [found]
+
+
+def describe(spark: SparkSession, path: str) -> FileInfo:
+    """What the file system knows of one file."""
+    system, location = _locate(spark, path)
+    return _described(system.getFileStatus(location))
+
+
+def input_uris(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that a scan has listed, empty ones too. The list stays in the JVM."""
+    spark = scan.sparkSession
+    as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    uris = as_sequence(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, and leave the source as it is."""
+    copier = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    settings = spark._jsc.hadoopConfiguration()
+    copier.copy(*_locate(spark, source), *_locate(spark, target), False, settings)
 
 
 def write_marker(spark: SparkSession, path: str) -> None:

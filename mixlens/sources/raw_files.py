@@ -1,47 +1,112 @@
 """Read folders of raw JSON, CSV and log files as tables of whole files or of lines."""
 
+from collections.abc import Iterator, Sequence
+from itertools import count
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from mixlens.plans.joins import lookup, union_all
 from mixlens.plans.ranking import ROW_BITS
-from mixlens.plans.staging import stage
+from mixlens.plans.staging import scratch_path, stage
 from mixlens.schemas import FLAT_TABLES
 from mixlens.sources import files
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_INFO = pa.schema({"path": pa.string(), "modified_ms": pa.int64(), "copy": pa.string()})
 _MAX_FILE_BYTES = 1 << 56
+# The names that Spark's readers take for hidden or unfinished.
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+_OTHER_FORMATS = "*.{parquet,orc,avro,json,jsonl}"
 # A rolling Spark event log is a folder of numbered parts and one status file.
 _ROLLED_PART = r"(eventlog_v2_[^/]+)/(?:events_(\d+)_|appstatus_)[^/]*$"
+# Spark renames a log by dropping this ending when its application is over.
+_IN_PROGRESS = r"\.inprogress\z"
+
+
+def _path(uri: str = "_metadata.file_path") -> Column:
+    """A file's path, from its percent-encoded URI."""
+    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
 
 
-def _name_below(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
-    """The path of a row's file, relative to ``root``."""
+def _name_below(spark: SparkSession, root: str, path: Column | str) -> Column:
+    """A file's path relative to ``root``."""
     depth = len([part for part in files.qualified(spark, root).split("/") if part])
-    path = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(path, rf"\A(?:[^/]+/+){{1,{depth}}}", "")
+    return F.regexp_replace(path, rf"\A(?:[^/]+/+){{1,{depth}}}", "").alias("file_name")
 
 
-def slice_folder(
-    spark: SparkSession, root: str, reader: DataStreamReader | None = None
-) -> DataFrame:
-    """One row per file below ``root``: file_name, arrived_at (its modification time) and body."""
-    whole = (reader or spark.read).load(
-        str(root), "binaryFile", _BINARY_FILE, recursiveFileLookup=True
-    )
+def _whole_files(reader: DataFrameReader | DataStreamReader, root: str, **options) -> DataFrame:
+    return reader.load(str(root), "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **options)
+
+
+def listing(spark: SparkSession, root: str) -> DataFrame:
+    """The path, file_name and size of each file that Spark lists below ``root``; none is read."""
+    scan = _whole_files(spark.read, root)
+    sizes = scan.select(_name_below(spark, root, _path()), F.col("length").alias("size"))
+    paths = files.input_uris(scan).select(_path("uri").alias("path"))
+    named = paths.select("path", _name_below(spark, root, "path"))
+    return named.join(sizes, "file_name", "left").select("path", "file_name", "size").fillna(0)
+
+
+def scanned_slices(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """``slice_folder`` without the ``overlooked_slices``."""
+    whole = _whole_files(reader, root)
     return whole.select(
-        _name_below(spark, root).alias("file_name"),
+        _name_below(whole.sparkSession, root, _path()),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         F.col("content").cast("string").alias("body"),
     )
 
 
-def _text_lines(spark: SparkSession, root: str, path: str) -> DataFrame:
+def _hidden_files(spark: SparkSession, root: str) -> Iterator[files.FileInfo]:
+    """Let the file system search each level of folders, so that only what it finds gets here."""
+    for depth in count():
+        above = "*/" * depth
+        if not files.any_match(spark, root, f"{above}*"):
+            return
+        yield from files.matching(spark, root, above + _HIDDEN_NAMES)
+
+
+def overlooked_slices(spark: SparkSession, root: str) -> DataFrame | None:
+    """The files that Spark's readers pass over, if there are any: hidden and empty ones.
+
+    Hidden files are read from copies with plain names, which is meant for the odd stray file.
+    """
+    listed = listing(spark, root)
+    empty = (files.describe(spark, row.path) for row in listed.where("size = 0").toLocalIterator())
+    found = sorted({*_hidden_files(spark, root), *empty})
+    if not found:
+        return None
+    copies = scratch_path(spark, "overlooked")
+    for number, file in enumerate(found):
+        files.copy(spark, file.path, files.child(copies, str(number)))
+    known = [{**file._asdict(), "copy": str(number)} for number, file in enumerate(found)]
+    bodies = scanned_slices(spark.read, copies).selectExpr("file_name AS copy", "body")
+    return (
+        spark.createDataFrame(pa.Table.from_pylist(known, _FILE_INFO))
+        .join(bodies, "copy", "left")
+        .select(
+            _name_below(spark, root, "path"),
+            F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("arrived_at"),
+            F.coalesce("body", F.lit("")).alias("body"),
+        )
+        # Spark does read a name like _a=b, which it takes for a partition.
+        .join(listed.where("size > 0"), "file_name", "left_anti")
+    )
+
+
+def slice_folder(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file below ``root``: file_name, arrived_at (its modification time) and body."""
+    scanned, overlooked = scanned_slices(spark.read, root), overlooked_slices(spark, root)
+    return scanned if overlooked is None else scanned.unionByName(overlooked)
+
+
+def _text_lines(spark: SparkSession, root: str, *paths: str) -> DataFrame:
     """Each line with its file_name and ``split``, the byte at which its share of it starts."""
-    return spark.read.text(str(path), recursiveFileLookup=True).select(
-        _name_below(spark, root).alias("file_name"),
+    return spark.read.text(list(map(str, paths)), recursiveFileLookup=True).select(
+        _name_below(spark, root, _path()),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
     )
@@ -70,7 +135,11 @@ def csv_table_lines(spark: SparkSession, root: str, table: str) -> DataFrame:
     paths = _csv_paths(spark, root, table)
     if not paths:
         raise FileNotFoundError(f"No table {table} in {root}")
-    return union_all(_text_lines(spark, root, path) for path in paths)
+    for path in paths:
+        foreign = files.input_uris(_whole_files(spark.read, path, pathGlobFilter=_OTHER_FORMATS))
+        if example := foreign.first():
+            raise ValueError(f"{path} is neither CSV nor a finished commit: it has {example.uri}")
+    return _text_lines(spark, root, *paths)
 
 
 def csv_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -85,20 +154,20 @@ def csv_folder(spark: SparkSession, root: str) -> DataFrame:
     return _with_line_numbers(lines).select("file_name", "line_no", "table_name", "line")
 
 
-def log_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Scan the event logs below ``root`` as log_file, line_no and line.
+def log_folder(spark: SparkSession, root: str, paths: Sequence[str] = ()) -> DataFrame:
+    """Scan the event logs below ``root``, or only some ``paths``: log_file, part, line_no and line.
 
-    A run is one plain or compressed file, or one rolling log folder. The reports only compare line
-    numbers, so these merely rise with the part, the split and the line, which needs no shuffle.
-    Each run also gets one row without a line, so that an empty log is still listed.
+    A run is one plain or compressed file, or one rolling log folder, and ``part`` names the file.
+    Both go by the names that they have once the run is over. The reports only compare line numbers,
+    so these merely rise with the part, the split and the line, which needs no shuffle. Each file
+    also gets one row without a line, so that an empty log is still listed.
     """
-    lines = _text_lines(spark, root, root)
-    run = F.regexp_replace("file_name", _ROLLED_PART, "$1").alias("log_file")
-    part = F.coalesce(F.regexp_extract("file_name", _ROLLED_PART, 2).try_cast("int"), F.lit(0))
+    lines = _text_lines(spark, root, *(map(files.literal, paths) if paths else [root]))
+    name = F.regexp_replace("file_name", _IN_PROGRESS, "")
+    names = [F.regexp_replace(name, _ROLLED_PART, "$1").alias("log_file"), name.alias("part")]
+    number = F.coalesce(F.regexp_extract(name, _ROLLED_PART, 2).try_cast("int"), F.lit(0))
     place = F.monotonically_increasing_id() % (1 << ROW_BITS)
-    line_no = (part.cast("decimal(38, 0)") * _MAX_FILE_BYTES + F.col("split")) * (1 << ROW_BITS)
-    logged = lines.select(run, (line_no + place).alias("line_no"), "line")
-
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(lines.inputFiles(), pa.string())}))
-    runs = listing.select(_name_below(spark, root, "uri").alias("file_name")).select(run)
-    return union_all([logged, runs.distinct()])
+    line_no = (number.cast("decimal(38, 0)") * _MAX_FILE_BYTES + F.col("split")) * (1 << ROW_BITS)
+    logged = lines.select(*names, (line_no + place).alias("line_no"), "line")
+    listed = files.input_uris(lines).select(_name_below(spark, root, _path("uri")))
+    return union_all([logged, listed.select(*names)])

@@ -1,18 +1,21 @@
 """Find a table below an input root and read it with its fixed schema.
 
 ``<root>/<name>.parquet``, a file or a folder, is always preferred. Without it, a flat table is
-read from CSV, and the three raw tables are read from the files that they describe.
+read from the store that a job keeps it in, or else from CSV, and the three raw tables are read from
+the files that they describe.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from mixlens.operators.csv_lines import typed_rows
 from mixlens.plans.staging import concurrently
 from mixlens.schemas import FLAT_TABLES, TABLES
 from mixlens.sources import csv_tables, files, raw_files
+from mixlens.stores.table_store import read_committed
 
 _RAW_FOLDERS = {
     "slice_files": raw_files.slice_folder,
@@ -25,12 +28,26 @@ _JSON_TABLES = ("slice_files", "run_log_lines")
 SPREAD_BYTES = 4 << 20
 # A backlog is worked off in batches of this many bytes, unless a number of files is given.
 BATCH_BYTES = 64 << 30
+# The folders of an output root in which jobs keep stores of flat tables, beside the root itself.
+STORE_FOLDERS = ("collection", "catalog", "tables")
 
 
 def _parquet_path(root: str, name: str) -> str:
     return files.child(root, f"{name}.parquet")
 
 
+def is_parquet_table(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether the root holds the table as Parquet."""
+    return files.exists(spark, _parquet_path(root, name))
+
+
+def _read_stored(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    for store in (*(files.child(root, folder) for folder in STORE_FOLDERS), root):
+        if (rows := read_committed(spark, store, name, FLAT_TABLES[name])) is not None:
+            return rows
+    return None
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the tables in ``schemas.TABLES``."""
     parquet = _parquet_path(root, name)
@@ -67,16 +84,19 @@ def read_csv_rows(
 ) -> DataFrame:
     """Read a flat table from its CSV files, or from their lines in ``csv_lines``.
 
-    A table that this library wrote is read back exactly. Other files are read tolerantly, by
-    ``csv_lines.typed_rows``.
+    A table that this library wrote, as CSV or in a store, is read back exactly. Other files are
+    read tolerantly, by ``csv_lines.typed_rows``. Files of another format are an error.
 
     Args:
-        ordered: Add ``line_order``, which sorts the rows by file name and then by line.
+        ordered: Add ``line_order``, which sorts the rows by file name and then by line. The rows
+            of a store have no such order, and go by their values.
         mentioning: Lines without this text are not needed, and may be skipped unparsed.
     """
-    if files.exists(spark, _parquet_path(root, "csv_lines")):
+    if is_parquet_table(spark, root, "csv_lines"):
         lines = read_table(spark, root, "csv_lines").where(F.col("table_name") == table)
         order = F.struct("file_name", "line_no")
+    elif (rows := _read_stored(spark, root, table)) is not None:
+        return rows.withColumn("line_order", F.struct("*")) if ordered else rows
     elif csv_tables.is_csv_table(spark, root, table):
         rows = csv_tables.read_csv_table(spark, root, table)
         order = F.struct("_metadata.file_path", F.monotonically_increasing_id())
@@ -103,18 +123,27 @@ def write_tables(
     return {name: read_table(spark, root, name) for name in tables}
 
 
-def stream_table(
-    spark: SparkSession, root: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream of the files that are added to it."""
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that takes them in bounded batches, however late they are."""
     batching = (
         {"maxFilesPerTrigger": files_per_batch}
         if files_per_batch
         else {"maxBytesPerTrigger": BATCH_BYTES}
     )
     # By default Spark would pass over a file that is a week older than the newest one seen.
-    reader = spark.readStream.options(**batching, maxFileAge="36500d")
-    if name == "slice_files" and not files.exists(spark, _parquet_path(root, name)):
-        return raw_files.slice_folder(spark, root, reader)
+    return spark.readStream.options(**batching, maxFileAge="36500d")
+
+
+def stream_table(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Stream the files that are added to a Parquet table. Only a polling stream waits for it."""
+    if not poll_seconds and not is_parquet_table(spark, root, name):
+        raise FileNotFoundError(f"No table {name} in {root}")
     # As a pattern, the path may name a single file as well as a folder.
-    return reader.schema(TABLES[name]).parquet(files.child(root, f"{{{name}.parquet}}"))
+    pattern = files.child(root, f"{{{name}.parquet}}")
+    return stream_reader(spark, files_per_batch).schema(TABLES[name]).parquet(pattern)

@@ -7,17 +7,21 @@ from mixlens.operators import updates
 from mixlens.operators.baskets import track_baskets
 from mixlens.operators.cooccurrence import giant_playlists, shared_counts
 from mixlens.operators.pair_changes import count_differences
-from mixlens.plans.joins import lookup
+from mixlens.plans.joins import lookup, union_all
 from mixlens.plans.ranking import ordered_ids
 from mixlens.plans.staging import stage
-from mixlens.stores.table_store import TableStore
+from mixlens.stores.collection_store import APPLIED_VERSIONS, unapplied_versions
+from mixlens.stores.table_store import REMOVED, TableStore, replacing
 
 _PAIR = ["item", "partner"]
 _SCHEMAS = {
     "tracks": "uri string, item long, giants array<long>",
     "pair_counts": "item long, partner long, playlists long",
     "entries": "pid long, track_uri string",
+    "versions": APPLIED_VERSIONS,
+    "numbering": "last_item long",
 }
+_KEYS = {"pair_counts": _PAIR, "entries": ["pid"], "versions": ["pid"], "numbering": []}
 
 
 class PairStore(TableStore):
@@ -32,7 +36,7 @@ class PairStore(TableStore):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, _SCHEMAS)
+        super().__init__(spark, root, _SCHEMAS, _KEYS)
 
     def start(self, entries: DataFrame) -> None:
         """Count all pairs of the entries, as the first commit."""
@@ -41,12 +45,12 @@ class PairStore(TableStore):
         held = baskets.members.where(in_giant).groupBy("item").agg(F.collect_list("pid"))
         tracks = baskets.items.join(held.toDF("item", "giants"), "item", "left")
         counts = shared_counts(baskets.with_members(baskets.members.where(~in_giant)), once=True)
-        self.commit({"tracks": tracks, "pair_counts": counts, "entries": entries})
+        self._commit(baskets.last_item, tracks=tracks, pair_counts=counts, entries=entries)
 
     def counts(self) -> DataFrame:
         """The present state: track1 < track2, and the ``playlists`` that hold both."""
-        stored = self._named(self.upserted("pair_counts", _PAIR)).drop("in_giants")
-        listed = self.appended("tracks").selectExpr("explode(giants) AS pid", "uri AS track_uri")
+        stored = _named(self.read("pair_counts"), self.read("tracks")).drop("in_giants")
+        listed = self.read("tracks").selectExpr("explode(giants) AS pid", "uri AS track_uri")
         giants = track_baskets(listed)
         unstored = giants.to_uris(shared_counts(giants, once=True), item="track1", partner="track2")
         return (
@@ -56,40 +60,44 @@ class PairStore(TableStore):
             .where("playlists > 0")
         )
 
-    def apply(self, versions: DataFrame) -> DataFrame:
-        """Replace playlists by their ``updates.latest_versions``, and commit the new counts.
+    def apply(self, feed: DataFrame) -> DataFrame:
+        """Replace playlists by the newer versions of a feed, and commit the new counts.
 
         Returns track1 < track2, count_before and count_after of each pair whose count changed.
         """
-        versions, entries = stage(versions), self.latest("entries")
+        versions = unapplied_versions(self, feed)
         arriving = updates.version_entries(versions)
-        leaving = lookup(entries, versions.select("pid"), "pid", "left_semi")
-        new_tracks, last_item = self._number_new_tracks(arriving)
-        tracks = self.appended("tracks").unionByName(new_tracks)
+        leaving = stage(self.read("entries", versions.select("pid")))
+        uris = stage(union_all([leaving, arriving]).selectExpr("track_uri AS uri").dropna().distinct())
+        known = stage(self.read("tracks", uris))
+        new_tracks, last_item = self._numbered(uris.join(known, "uri", "left_anti"))
+        tracks = known.unionByName(new_tracks)
         differences = count_differences(leaving, arriving, tracks, last_item)
 
         changes = stage(self._with_stored_counts(stage(differences)))
-        counts = changes.select(*_PAIR, F.col("after").alias("playlists"))
-        self.commit(
-            {
-                "tracks": new_tracks,
-                "pair_counts": self.upsert("pair_counts", _PAIR, counts, F.col("playlists") != 0),
-                "entries": updates.replace_playlists(entries, versions, arriving),
-            }
+        self._commit(
+            last_item,
+            tracks=new_tracks,
+            pair_counts=changes.selectExpr(
+                *_PAIR, "after AS playlists", f"if(after = 0, true, NULL) AS {REMOVED}"
+            ),
+            entries=replacing(versions.select("pid"), arriving),
+            versions=versions,
         )
-        return self._named(changes).selectExpr(
+        return _named(changes, tracks).selectExpr(
             "track1",
             "track2",
             "before + in_giants AS count_before",
             "after + in_giants AS count_after",
         )
 
-    def _number_new_tracks(self, entries: DataFrame) -> tuple[DataFrame, int]:
-        """Number the unknown tracks after all known ones; also return a bound on all numbers."""
-        known = self.appended("tracks")
-        (first,) = known.selectExpr("coalesce(max(item) + 1, 0)").first()
-        uris = entries.selectExpr("track_uri AS uri").dropna().distinct()
-        unknown, last = ordered_ids(uris.join(known, "uri", "left_anti"), ["uri"], "item")
+    def _commit(self, last_item: int, **tables: DataFrame) -> None:
+        self.commit({**tables, "numbering": self.spark.sql(f"SELECT {last_item}L AS last_item")})
+
+    def _numbered(self, uris: DataFrame) -> tuple[DataFrame, int]:
+        """Number new tracks after all known ones; also return a bound on all numbers."""
+        first = self.read("numbering").first().last_item + 1
+        unknown, last = ordered_ids(uris, ["uri"], "item")
         in_no_giant = F.lit(None).cast("array<long>").alias("giants")
         numbered = unknown.select("uri", (F.col("item") + first).alias("item"), in_no_giant)
         return numbered, first + last
@@ -97,26 +105,28 @@ class PairStore(TableStore):
     def _with_stored_counts(self, differences: DataFrame) -> DataFrame:
         """Turn each pair's ``difference`` into its stored count ``before`` and ``after``.
 
-        The stored pairs are first sifted by a 4-byte hash of the changed ones. That stays small
-        enough for Spark to broadcast long after the changes themselves do not.
+        The stored pairs of the changed items are sifted by a 4-byte hash of the changed pairs. That
+        stays small enough for Spark to broadcast long after the changes themselves do not.
         """
         digest = "hash(item, partner) AS digest"
-        stored = self.upserted("pair_counts", _PAIR).selectExpr("*", digest)
+        items = stage(differences.select("item").distinct())
+        stored = self.read("pair_counts", items).selectExpr("*", digest)
         likely = stored.join(stage(differences.selectExpr(digest)), "digest", "left_semi")
         before = F.coalesce("playlists", F.lit(0))
         return differences.join(likely, _PAIR, "left").select(
             *_PAIR, before.alias("before"), (before + F.col("difference")).alias("after")
         )
 
-    def _named(self, pairs: DataFrame) -> DataFrame:
-        """Replace a pair's numbers by track1 < track2, and add the giants that it is in."""
-        counts = [name for name in pairs.columns if name not in _PAIR]
-        for side in _PAIR:
-            tracks = self.appended("tracks").toDF(f"{side}_uri", side, f"{side}_giants")
-            pairs = pairs.join(tracks, side, "left")
-        return pairs.selectExpr(
-            "least(item_uri, partner_uri) AS track1",
-            "greatest(item_uri, partner_uri) AS track2",
-            "coalesce(array_size(array_intersect(item_giants, partner_giants)), 0) AS in_giants",
-            *counts,
-        )
+
+def _named(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Replace a pair's numbers by track1 < track2, and add the giants that it is in."""
+    counts = [name for name in pairs.columns if name not in _PAIR]
+    for side in _PAIR:
+        of_side = tracks.select("uri", "item", "giants").toDF(f"{side}_uri", side, f"{side}_giants")
+        pairs = lookup(pairs, of_side, side, "left")
+    return pairs.selectExpr(
+        "least(item_uri, partner_uri) AS track1",
+        "greatest(item_uri, partner_uri) AS track2",
+        "coalesce(array_size(array_intersect(item_giants, partner_giants)), 0) AS in_giants",
+        *counts,
+    )

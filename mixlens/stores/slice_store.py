@@ -44,7 +44,7 @@ class SliceStore(TableStore):
 
         They are found by name alone. Their earliest arrival then lets the scan skip older bodies.
         """
-        unseen = slice_files.drop("body").join(self.appended("files"), "file_name", "left_anti")
+        unseen = slice_files.drop("body").join(self.read("files"), "file_name", "left_anti")
         unseen, found = stage_measured(unseen, earliest=F.min("arrived_at").cast("string"))
         if found["earliest"]:
             recent = slice_files.where(f"arrived_at >= TIMESTAMP_NTZ '{found['earliest']}'")
@@ -52,8 +52,8 @@ class SliceStore(TableStore):
 
     def load_record(self) -> DataFrame:
         """Each file's batch and outcome, with its rows as counted in the tables themselves."""
-        record = self.appended("files")
+        record = self.read("files")
         for table, counted in _TRACED.items():
-            rows = self.appended(table).groupBy("file_name").agg(F.count("*").alias(counted))
+            rows = self.read(table).groupBy("file_name").agg(F.count("*").alias(counted))
             record = record.join(rows, "file_name", "left").fillna({counted: 0})
         return record

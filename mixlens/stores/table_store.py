@@ -3,98 +3,178 @@
 A commit writes ``<root>/<table>/commit=<n>`` for each table and then the marker
 ``<root>/_commits/<n>``. Readers look only at marked commits, so a stop between two writes shows
 nothing, and the next attempt overwrites what it left. There is one writer at a time.
+
+A commit holds only its changes. Now and then it takes in the commits before it: every 16th the
+last 16, every 256th the last 256, and so on. So a row is rewritten, and a reader opens, only a
+logarithmic number of them. Files are sorted by their first column, which lets a lookup of a few
+keys skip nearly all Parquet pages.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from mixlens.plans.ranking import first_per_group
+from mixlens.plans.joins import having_keys, union_all
 from mixlens.plans.staging import concurrently
 from mixlens.sources import files
 
-# An upserted table is rewritten whole at every so many commits, which bounds the cost of reading.
+# How many commits are merged into one. It is part of the format of a store.
 COMPACT_EVERY = 16
+# In a keyed table, a row with this column set stands for a key that has no rows any more.
+REMOVED = "_removed"
+_KEYS_MARKER = "_keyed_by"
 
 
 class TableStore:
-    """A folder of tables. A table is kept by appending, by replacing or by upserting."""
-
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType | str]):
+    """A folder of tables.
+
+    The rows of a commit are appended to a table, unless ``keys`` names that table. Then they
+    replace all earlier rows of their keys. With an empty key, they replace the whole table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Mapping[str, StructType | str],
+        keys: Mapping[str, Sequence[str]] | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.schemas = {
             name: StructType.fromDDL(schema) if isinstance(schema, str) else schema
             for name, schema in schemas.items()
         }
-        self.commits = sorted(map(int, files.list_names(spark, files.child(root, "_commits"))))
+        self.keys = keys or {}
+        self.commits = self._marked_commits()
 
     @property
     def next_number(self) -> int:
-        return max(self.commits, default=-1) + 1
+        return self.commits.stop
+
+    def commit(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
+        """Apply changes to the tables as commit ``number`` (by default the next), unless it exists.
 
-    def commit(self, tables: dict[str, DataFrame], number: int | None = None) -> None:
-        """Write the tables as commit ``number`` (by default the next), unless it exists."""
+        Numbers start at 0 or 1 and have no gaps. A table that is left out stays as it is.
+        """
         number = self.next_number if number is None else number
         if number in self.commits:
             return
-        writes = (partial(self._write, name, rows, number) for name, rows in tables.items())
+        if number not in ([self.next_number] if self.commits else [0, 1]):
+            raise ValueError(f"Commit {number} does not follow those in {self.root}")
+        writes = (partial(self._write, name, tables.get(name), number) for name in self.schemas)
         concurrently(self.spark, writes)
-        files.write_marker(self.spark, files.child(self.root, "_commits", str(number)))
-        self.commits = sorted([*self.commits, number])
-
-    def appended(self, name: str) -> DataFrame:
-        """The rows of all commits."""
-        return self._read(name, self.commits).drop("commit")
-
-    def latest(self, name: str) -> DataFrame:
-        """The rows of the newest commit."""
-        return self._read(name, self.commits[-1:]).drop("commit")
-
-    def upserted(self, name: str, keys: Sequence[str]) -> DataFrame:
-        """The newest row of each key, for a table whose commits came from ``upsert``."""
-        last_whole = max(len(self.commits) - 1, 0) // COMPACT_EVERY * COMPACT_EVERY
-        needed = self.commits[last_whole:]
-        whole = self._read(name, needed[:1]).drop("commit")
-        if len(needed) < 2:
-            return whole
-        changes = first_per_group(self._read(name, needed[1:]), keys, [F.desc("commit")])
-        return replace_keys(whole, changes.drop("commit"), keys)
-
-    def upsert(
-        self, name: str, keys: Sequence[str], changes: DataFrame, keep: Column | None = None
-    ) -> DataFrame:
-        """What the next commit has to hold to apply ``changes``, which have one row per key.
-
-        That is usually just the changes. When a rewrite is due it is the merged table, without
-        the rows that fail ``keep``.
+        files.write_marker(self.spark, self._marker(number))
+        self.commits = range(self.commits.start if self.commits else number, number + 1)
+
+    def read(self, name: str, wanted: DataFrame | None = None) -> DataFrame:
+        """A table's present rows, or only those with the values of ``wanted``.
+
+        ``wanted`` has one column, which in a keyed table must belong to the key.
         """
-        if not self.commits or len(self.commits) % COMPACT_EVERY:
-            return changes
-        merged = replace_keys(self.upserted(name, keys), changes, keys)
-        return merged if keep is None else merged.where(keep)
+        rows = self._scan(name, list(self._live_commits(name, len(self.commits))))
+        rows = rows if wanted is None else having_keys(rows, wanted)
+        present = self._without_replaced(name, rows, len(self.commits))
+        return present.where(F.col(REMOVED).isNull()).select(*self.schemas[name].names)
+
+    def _marker(self, number: int) -> str:
+        return files.child(self.root, "_commits", str(number))
+
+    def _marked_commits(self) -> range:
+        """Find the last marker by doubling and bisection, however many there are."""
+
+        def unmarked(number: int) -> bool:
+            return not files.exists(self.spark, self._marker(number))
+
+        beyond = 1
+        while not unmarked(beyond):
+            beyond *= 2
+        found = range(int(unmarked(0)), bisect_left(range(beyond), True, 1, key=unmarked))
+        return found or range(0)
+
+    def _live_commits(self, name: str, span: int) -> Iterator[int]:
+        """Of the last ``span`` commits, those that no later one has taken in, newest first."""
+        place = len(self.commits) - 1
+        while place >= len(self.commits) - span:
+            yield self.commits[place]
+            place -= self._span(name, place)
+
+    def _span(self, name: str, place: int) -> int:
+        """How many commits the one at ``place`` stands for, itself included."""
+        span = 1
+        while place and place % (span * COMPACT_EVERY) == 0:
+            span *= COMPACT_EVERY
+        return place + 1 if self._is_snapshot(name) or span == place > 1 else span
+
+    def _is_snapshot(self, name: str) -> bool:
+        return name in self.keys and not self.keys[name]
+
+    def _without_replaced(self, name: str, rows: DataFrame, span: int) -> DataFrame:
+        """Of the rows of the last ``span`` commits, those whose key no later commit has."""
+        live = list(self._live_commits(name, span))
+        if name not in self.keys or len(live) < 2:
+            return rows
+        return _not_in(rows, rows.where(F.col("commit") > live[-1]), self.keys[name])
+
+    def _write(self, name: str, changes: DataFrame | None, number: int) -> None:
+        if changes is None:
+            changes = self.read(name) if self._is_snapshot(name) else self._scan(name, [])
+        rows = union_all([changes, self._scan(name, []).select(REMOVED)])
+        span = self._span(name, len(self.commits))
+        if span > 1 and not self._is_snapshot(name):
+            earlier = self._scan(name, list(self._live_commits(name, span - 1)))
+            earlier = self._without_replaced(name, earlier, span - 1)
+            if name in self.keys:
+                earlier = _not_in(earlier, rows.withColumn("commit", F.lit(number)), self.keys[name])
+            rows = union_all([earlier, rows])
+        if span > len(self.commits):
+            rows = rows.where(F.col(REMOVED).isNull())
+        columns = self.schemas[name].names + [REMOVED] * (name in self.keys)
+        ordered = rows.select(*columns).sortWithinPartitions(columns[0])
+        ordered.write.parquet(self._folder(name, number), mode="overwrite")
+        if name in self.keys and not self.commits:
+            marker = "-".join([_KEYS_MARKER, *self.keys[name]])
+            files.write_marker(self.spark, files.child(self._folder(name, number), marker))
 
     def _folder(self, name: str, number: int) -> str:
         return files.child(self.root, name, f"commit={number}")
 
-    def _write(self, name: str, rows: DataFrame, number: int) -> None:
-        stored = rows.select(*self.schemas[name].names)
-        stored.write.parquet(self._folder(name, number), mode="overwrite")
-
-    def _read(self, name: str, numbers: Sequence[int]) -> DataFrame:
-        schema = self.schemas[name]
+    def _scan(self, name: str, numbers: Sequence[int]) -> DataFrame:
+        schema = StructType([*self.schemas[name], StructField(REMOVED, BooleanType())])
         if not numbers:
             # The limit lets the optimizer see that the table is empty.
-            return self.spark.createDataFrame([], schema).limit(0)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", files.child(self.root, name))
         return reader.parquet(*(self._folder(name, number) for number in numbers))
 
 
-def replace_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` with ``changes`` in place of the rows of the same keys. Null keys are equal."""
-    changed = changes.select(*(F.col(key).alias(f"_changed_{key}") for key in keys))
-    same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in keys]
-    return rows.join(changed, same_key, "left_anti").unionByName(changes)
+def _not_in(rows: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among ``later`` with a greater commit. Null keys are equal."""
+    newest = later.groupBy(*keys).agg(F.max("commit"))
+    newest = newest.toDF(*(f"_newest_{name}" for name in (*keys, "commit")))
+    same_key = [F.col(key).eqNullSafe(F.col(f"_newest_{key}")) for key in keys]
+    return rows.join(newest, [*same_key, F.expr("commit < _newest_commit")], "left_anti")
+
+
+def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The changes that leave a keyed table with just ``rows`` for ``keys``, which may be none."""
+    return union_all([rows, keys.withColumn(REMOVED, F.lit(True))])
+
+
+def read_committed(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame | None:
+    """A table of the store at ``root``, whichever job keeps it; None if no commit has it."""
+    if not files.exists(spark, files.child(root, name)):
+        return None
+    store = TableStore(spark, root, {name: schema})
+    if not store.commits:
+        return None
+    for marker in files.matching(spark, files.child(root, name, f"commit={store.commits[0]}"), "_*"):
+        kind, *keys = marker.name.split("-")
+        if kind == _KEYS_MARKER:
+            store.keys = {name: keys}
+    return store.read(name)

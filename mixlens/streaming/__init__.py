@@ -3,4 +3,5 @@
 Each job works through the input that has arrived, then returns its table. Called again with the
 same ``output_root``, it goes on where it stopped. ``files_per_batch`` sets the batch size. With
 ``poll_seconds`` a job keeps running, and looks for new input that often, until it is stopped.
+A missing input is an error, unless the job is polling.
 """

@@ -1,19 +1,27 @@
 """Streams over arriving slices, playlist entries, requests and log lines."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.operators import run_logs, similarity
-from mixlens.operators.baskets import track_baskets
-from mixlens.operators.target import COUNTINGS, DEFAULT_TARGET, scores, updated_scores
-from mixlens.plans.joins import lookup
-from mixlens.plans.staging import stage
+from mixlens.operators.target import DEFAULT_TARGET, score_gains, summed_scores
+from mixlens.plans.staging import stage, stage_counted
 from mixlens.sources.files import child
 from mixlens.sources.results import resolve_output
 from mixlens.sources.tables import read_entries, stream_table
 from mixlens.stores.slice_store import SliceStore
-from mixlens.stores.table_store import TableStore, replace_keys
+from mixlens.stores.table_store import TableStore
 from mixlens.streaming.batches import drain
+from mixlens.streaming.folders import drain_logs, drain_slices
+
+_RUN_SCHEMAS = {
+    "jobs": """run string, part string, job_id long, start_ms long, end_ms long, tasks long,
+        shuffle_bytes long, skipped_lines long, start_line decimal(38), end_line decimal(38)""",
+    "metrics": """run string, total_job_time long, job_count long, shuffled_data_mb double,
+        task_count long, skipped_lines long""",
+}
 
 
 def stream_slice_ingest(
@@ -29,9 +37,8 @@ def stream_slice_ingest(
     track_uri and artist_uri.
     """
     store = SliceStore(spark, resolve_output(spark, input_root, output_root))
-    files = stream_table(spark, input_root, "slice_files", files_per_batch)
-    drain(files, store, store.load, "append", poll_seconds)
-    return store.appended("tracks_in_playlist").select(
+    drain_slices(input_root, store, store.load, files_per_batch, poll_seconds)
+    return store.read("tracks_in_playlist").select(
         "file_name", "pid", "pos", "track_uri", "artist_uri"
     )
 
@@ -47,30 +54,30 @@ def stream_target_cooccurrence(
     """Keep ``target_scores``, each track's co-occurrence with the target, as entries arrive.
 
     The target may be a playlist's last entry to arrive, so all entries are kept in a table, and a
-    batch scores again only the playlists that it adds to. Returns track_uri and the three
-    countings.
+    batch scores again only the playlists that it adds to. Each target has a folder of its own.
+    Returns track_uri and the three countings.
     """
+    output = resolve_output(spark, input_root, output_root)
     store = TableStore(
         spark,
-        child(resolve_output(spark, input_root, output_root), "target_scores"),
+        child(output, "target_scores", f"of_{quote(target, safe='')}"),
         {
             "entries": "pid long, track_uri string",
-            "scores": "track1 string, track2 string, pairs long, occurrences long, playlists long",
+            "scores": "track2 string, pairs long, occurrences long, playlists long",
         },
+        {"scores": ["track2"]},
     )
 
     def add(rows: DataFrame, number: int) -> None:
-        arrived = rows.select("pid", "track_uri")
-        if store.commits:
-            known, earlier = store.latest("scores"), store.appended("entries")
-            totals = updated_scores(known, earlier, arrived, target)
-        else:
-            totals = scores(arrived, target)
+        arrived = stage(rows.select("pid", "track_uri"), spark)
+        before = stage(store.read("entries", arrived.select("pid")))
+        gains = stage(score_gains(before, arrived, target))
+        totals = summed_scores(store.read("scores", gains.select("track2")), gains)
         store.commit({"entries": arrived, "scores": totals}, number)
 
-    entries = stream_table(spark, input_root, "tracks_in_playlist", files_per_batch)
+    entries = stream_table(spark, input_root, "tracks_in_playlist", files_per_batch, poll_seconds)
     drain(entries.where(F.col("track_uri").isNotNull()), store, add, "append", poll_seconds)
-    return store.latest("scores").select(F.col("track2").alias("track_uri"), *COUNTINGS)
+    return store.read("scores").withColumnRenamed("track2", "track_uri")
 
 
 def stream_similar_requests(
@@ -82,23 +89,34 @@ def stream_similar_requests(
 ) -> DataFrame:
     """Append each requested track's best partner by shared playlists to ``request_answers``.
 
-    The stored entries are prepared once and serve every batch. Returns request_id, track1, track2
-    and shared; a track without a partner gets null and 0.
+    A track's answer is worked out when it is first asked for, and looked up from then on. Returns
+    request_id, track1, track2 and shared; a track without a partner gets null and 0.
     """
     store = TableStore(
         spark,
         child(resolve_output(spark, input_root, output_root), "request_answers"),
-        {"answers": "request_id long, track1 string, track2 string, shared long"},
+        {
+            "answers": "request_id long, track1 string, track2 string, shared long",
+            "partners": "track1 string, track2 string, count long",
+        },
     )
-    baskets = track_baskets(read_entries(spark, input_root)).staged()
-
-    def answer(requests: DataFrame, number: int) -> None:
-        answers = similarity.answer_requests(stage(requests, spark), baskets, "playlists")
-        store.commit({"answers": answers.withColumnRenamed("count", "shared")}, number)
+    arriving = stream_table(spark, input_root, "target_requests", files_per_batch, poll_seconds)
+
+    def answer(rows: DataFrame, number: int) -> None:
+        requests = stage(rows, spark)
+        asked = similarity.requested_tracks(requests)
+        partners = stage(store.read("partners", asked))
+        unknown, count = stage_counted(asked.join(partners, "track1", "left_anti"))
+        learned = {}
+        if count:
+            found = similarity.partners_of(unknown, read_entries(spark, input_root), "playlists")
+            learned["partners"] = stage(unknown.join(found, "track1", "left"))
+            partners = partners.unionByName(learned["partners"])
+        answers = similarity.answer_requests(requests, partners)
+        store.commit({"answers": answers.withColumnRenamed("count", "shared"), **learned}, number)
 
-    arriving = stream_table(spark, input_root, "target_requests", files_per_batch)
     drain(arriving, store, answer, "append", poll_seconds)
-    return store.appended("answers")
+    return store.read("answers")
 
 
 def stream_run_metrics(
@@ -110,29 +128,19 @@ def stream_run_metrics(
 ) -> DataFrame:
     """Keep ``live_run_metrics`` while logs are written. A job's end may arrive before its start.
 
-    Spark's state holds one row per job, and a batch sums up again only the runs that it changed.
-    Returns the same columns as ``run_metrics``.
+    The input is the table ``run_log_lines`` or a folder of raw event logs. The store holds one row
+    per job and part of a log, and a batch sums up again only the runs that it changed. Returns the
+    same columns as ``run_metrics``.
     """
-    lines = stream_table(spark, input_root, "run_log_lines", files_per_batch)
-    jobs, job_key = run_logs.job_totals(run_logs.events(lines)), ["run", "job_id"]
-    store = TableStore(
-        spark,
-        child(resolve_output(spark, input_root, output_root), "live_run_metrics"),
-        {"jobs": jobs.schema, "metrics": run_logs.run_totals(jobs).schema},
-    )
-
-    def refresh(rows: DataFrame, number: int) -> None:
-        changed = stage(rows, spark)
-        runs = changed.select("run").distinct()
-        earlier = lookup(store.upserted("jobs", job_key), runs, "run", "left_semi")
-        metrics = run_logs.run_totals(replace_keys(earlier, changed, job_key))
-        store.commit(
-            {
-                "jobs": store.upsert("jobs", job_key, changed),
-                "metrics": store.upsert("metrics", ["run"], metrics),
-            },
-            number,
-        )
-
-    drain(jobs, store, refresh, "update", poll_seconds)
-    return store.upserted("metrics", ["run"]).drop("skipped_lines")
+    folder = child(resolve_output(spark, input_root, output_root), "live_run_metrics")
+    part_key = ["run", "part"]
+    store = TableStore(spark, folder, _RUN_SCHEMAS, {"jobs": part_key, "metrics": ["run"]})
+
+    def refresh(lines: DataFrame, number: int) -> None:
+        changed = stage(run_logs.job_totals_by_part(run_logs.events(lines, "part")), spark)
+        others = store.read("jobs", changed.select("run")).join(changed, part_key, "left_anti")
+        metrics = run_logs.run_totals(run_logs.merged_job_totals(others.unionByName(changed)))
+        store.commit({"jobs": changed, "metrics": metrics}, number)
+
+    drain_logs(input_root, store, refresh, files_per_batch, poll_seconds)
+    return store.read("metrics").drop("skipped_lines")

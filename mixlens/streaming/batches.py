@@ -15,6 +15,7 @@ def drain(
     apply: Callable[[DataFrame, int], None],
     mode: str,
     poll_seconds: int | None,
+    look_for_input: Callable[[], None] = lambda: None,
 ) -> None:
     """Process all that has arrived. ``apply(rows, n)`` must make commit ``n`` of the store.
 
@@ -23,6 +24,7 @@ def drain(
     Whatever a batch stages is removed after it.
 
     With ``poll_seconds`` the stream goes on looking for new input until it is stopped.
+    ``look_for_input`` is called at the start and after each such interval.
     """
 
     def apply_once(rows: DataFrame, number: int) -> None:
@@ -35,6 +37,7 @@ def drain(
     trigger = (
         {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     )
+    look_for_input()
     query = (
         stream.writeStream.foreachBatch(apply_once)
         .outputMode(mode)
@@ -42,4 +45,9 @@ def drain(
         .trigger(**trigger)
         .start()
     )
-    query.awaitTermination()
+    try:
+        while poll_seconds and not query.awaitTermination(poll_seconds):
+            look_for_input()
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.operators.updates import VERSION_ORDER
+from mixlens.plans.joins import union_all
 from mixlens.plans.staging import stage
 from mixlens.sources.files import child
 from mixlens.sources.results import resolve_output
 from mixlens.sources.tables import stream_table
-from mixlens.stores.table_store import TableStore, replace_keys
+from mixlens.stores.table_store import TableStore
 from mixlens.streaming.batches import drain
 
+# Values are added and withdrawn as decimals, so that no rounding error builds up over the batches.
+_EXACT_SUM = "decimal(38, 18)"
+
 
 def _newest(*columns: str | Column) -> Column:
     """Aggregate: the latest version's columns, as a struct. Null sorts first, so it is oldest."""
@@ -26,13 +30,13 @@ def _keep_upserted(
 ) -> DataFrame:
     """Upsert each batch of a streaming aggregation into the table ``name``, and return that."""
     spark = changes.sparkSession
-    store = TableStore(spark, child(output, name), {name: changes.schema})
+    store = TableStore(spark, child(output, name), {name: changes.schema}, {name: keys})
 
     def upsert(rows: DataFrame, number: int) -> None:
-        store.commit({name: store.upsert(name, keys, stage(rows, spark))}, number)
+        store.commit({name: stage(rows, spark)}, number)
 
     drain(changes, store, upsert, "update", poll_seconds)
-    return store.upserted(name, keys)
+    return store.read(name)
 
 
 def stream_latest_playlists(
@@ -50,7 +54,7 @@ def stream_latest_playlists(
     output = resolve_output(spark, input_root, output_root)
     header = ["playlist_name", "num_followers", "entries"]
     latest = (
-        stream_table(spark, input_root, "playlist_updates", files_per_batch)
+        stream_table(spark, input_root, "playlist_updates", files_per_batch, poll_seconds)
         .withColumn("entries", F.coalesce(F.array_size("tracks.duration_ms"), F.lit(0)))
         .drop("tracks")
         .dropDuplicates(["update_id"])
@@ -76,7 +80,7 @@ def stream_daily_artist_counts(
     output = resolve_output(spark, input_root, output_root)
     keys = ["edit_date", "artist_uri"]
     versions = (
-        stream_table(spark, input_root, "playlist_updates", files_per_batch)
+        stream_table(spark, input_root, "playlist_updates", files_per_batch, poll_seconds)
         .where(F.col("modified_at").isNotNull())
         .selectExpr(
             "update_id", "pid", "date(modified_at) AS edit_date", "tracks.artist_uri AS artists"
@@ -110,34 +114,45 @@ def stream_avg_tracks_per_artist(
 ) -> DataFrame:
     """Publish the tracks per artist of the playlists' newest versions to ``current_average``.
 
-    A new version replaces its playlist's value, or removes it if no entry has an artist. Returns
-    one row: the ``playlists`` that have a value, and their mean as ``result``.
+    A new version replaces its playlist's value, or removes it if no entry has an artist. A batch
+    corrects the sum and the count by its own playlists alone. Returns one row: the ``playlists``
+    that have a value, and their mean as ``result``.
     """
     store = TableStore(
         spark,
         child(resolve_output(spark, input_root, output_root), "current_average"),
-        {"values": "pid long, value double", "average": "playlists long, result double"},
+        {
+            "values": "pid long, value double",
+            "average": f"playlists long, result double, total {_EXACT_SUM}",
+        },
+        {"values": ["pid"], "average": []},
     )
     artists = F.array_compact("tracks.artist_uri")
     value = F.try_divide(F.array_size(artists), F.array_size(F.array_distinct(artists)))
     newest_values = (
-        stream_table(spark, input_root, "playlist_updates", files_per_batch)
+        stream_table(spark, input_root, "playlist_updates", files_per_batch, poll_seconds)
         .select("pid", *VERSION_ORDER, value.alias("value"))
         .groupBy("pid")
         .agg(_newest("value"))
         .select("pid", "newest.value")
     )
 
-    def average(values: DataFrame) -> DataFrame:
-        return values.agg(F.count("value").alias("playlists"), F.avg("value").alias("result"))
+    def terms(values: DataFrame, sign: str) -> DataFrame:
+        total = f"{sign}CAST(value AS {_EXACT_SUM}) AS total"
+        return values.dropna().selectExpr(f"{sign}1L AS playlists", total)
 
-    def publish(rows: DataFrame, number: int) -> None:
-        changes = stage(rows, spark)
-        current = replace_keys(store.upserted("values", ["pid"]), changes, ["pid"])
-        store.commit(
-            {"values": store.upsert("values", ["pid"], changes), "average": average(current)},
-            number,
+    def average(*changes: DataFrame) -> DataFrame:
+        return union_all([store.read("average"), *changes]).selectExpr(
+            "coalesce(sum(playlists), 0) AS playlists",
+            "try_divide(double(sum(total)), sum(playlists)) AS result",
+            "sum(total) AS total",
         )
 
+    def publish(rows: DataFrame, number: int) -> None:
+        values = stage(rows, spark)
+        replaced = store.read("values", values.select("pid"))
+        current = average(terms(values, "+"), terms(replaced, "-"))
+        store.commit({"values": values, "average": current}, number)
+
     drain(newest_values, store, publish, "update", poll_seconds)
-    return store.latest("average") if store.commits else average(store.latest("values"))
+    return average().drop("total")

@@ -41,6 +41,13 @@ def write_tables(root, **tables):
     return str(root)
 
 
+def write_files(root, contents):
+    for name, text in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(text, "utf-8")
+    return str(root)
+
+
 def read_rows(root, name):
     return [
         tuple(row.values()) for row in pq.read_table(Path(root) / f"{name}.parquet").to_pylist()

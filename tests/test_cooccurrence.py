@@ -23,8 +23,8 @@ from tests.support import assert_rows
 LAYOUTS = {
     "ordinary": {},
     "heavy items": {"MAX_ITEM_CELLS": 40},
-    "tiled": {"TILE": 6, "MAX_GIANTS": 0},
-    "one giant": {"TILE": 6, "GIANT_FACTOR": 1, "MAX_GIANTS": 1},
+    "tiled": {"TILE": 6, "GIANT_FACTOR": 100},
+    "one giant": {"TILE": 6, "GIANT_FACTOR": 5},
     "three giants and heavy items": {"TILE": 6, "GIANT_FACTOR": 1, "MAX_ITEM_CELLS": 40},
 }
 
@@ -104,6 +104,20 @@ def test_pairs_above_thresholds(baskets):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize(("min_shared", "min_jaccard"), [(2, 0.0), (2, 0.5)])
+def test_strong_links_stand_for_all_pairs_above_thresholds(baskets, min_shared, min_jaccard):
+    links = cooccurrence.strong_links(baskets, min_shared, min_jaccard)
+    found = set(map(tuple, links.pairs.collect()))
+    if links.classes is not None:
+        leader, linked = dict(links.classes.collect()), set(map(tuple, links.class_pairs.collect()))
+        found |= {(a, b) for a, b in permutations(leader, 2) if (leader[a], leader[b]) in linked}
+    assert found == {
+        pair
+        for pair, score in SCORES.items()
+        if score["playlists"] >= min_shared and score["jaccard"] >= min_jaccard
+    }
+
+
 def test_best_partners_at_a_depth_that_differs_by_item(baskets):
     depth = F.expr("if(item = 3, 100, nullif(item % 4, 0))")
     expected = [
@@ -127,6 +141,21 @@ def test_a_giant_playlist_costs_no_pairs(spark):
     assert_rows(winners, [(0, 1, 99_997), (1, 1, 1), (500, 2, 1), (501, 2, 1)])
 
 
+def test_twenty_giant_playlists_cost_no_pairs(spark):
+    """Playlist n holds the 30,000 items from 1,000 n on, so those from 19,000 to 29,999 are in all."""
+    giants = spark.range(600_000).selectExpr(
+        "id DIV 30000 AS pid", "id DIV 30000 * 1000 + id % 30000 AS item", "1L AS repeats"
+    )
+    baskets = baskets_of(giants).staged()
+    assert len(cooccurrence.giant_playlists(baskets)) == 20
+    winners = cooccurrence.best_partners(baskets, ["playlists"], 1)
+    assert_rows(
+        winners.where("item IN (0, 2500, 19000, 25000, 48999)").select("item", "partner", "count"),
+        [(0, 1, 1), (2500, 2000, 3), (19_000, 19_001, 20), (25_000, 19_000, 20), (48_999, 19_000, 1)],
+    )
+    assert cooccurrence.strong_links(baskets, 3, 0.2).spanning().count() < 50_000
+
+
 def test_a_small_edit_of_a_giant_playlist_costs_only_its_changes(spark):
     items = spark.range(100_001).selectExpr("string(id) AS uri", "id AS item")
     older, newer = (

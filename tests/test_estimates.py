@@ -60,7 +60,7 @@ def test_quantiles_have_the_right_rank(spark, odd_root):
         assert 100 * sum(value <= estimate for value in values) / population >= percentile - 0.1
 
 
-def test_frequent_pairs_are_exact_while_the_threshold_is_low(spark, odd_root):
+def test_frequent_pairs_are_exact(spark, odd_root):
     statement = f"""WITH {SHARED_PLAYLISTS} SELECT track1, track2, shared AS estimate
         FROM shared_playlists WHERE track1 < track2 AND shared >= 20"""
     assert assert_matches_sql(
@@ -68,7 +68,7 @@ def test_frequent_pairs_are_exact_while_the_threshold_is_low(spark, odd_root):
     )
 
 
-def test_frequent_pairs_from_a_sample_of_playlists(spark, tmp_path):
+def test_frequent_pairs_stay_exact_at_a_high_threshold(spark, tmp_path):
     draw, threshold = random.Random(4), 4000
     chances = dict(zip("abcdef", (0.9, 0.7, 0.5, 0.41, 0.23, 0.1)))
     lists = {
@@ -78,22 +78,22 @@ def test_frequent_pairs_from_a_sample_of_playlists(spark, tmp_path):
     found = similarity.approx_frequent_pairs(spark, root, min_playlists=threshold).collect()
     estimates = {(one, other): estimate for one, other, estimate in found}
     exact = Counter(pair for tracks in lists.values() for pair in combinations(tracks, 2))
-    assert {pair for pair in exact if exact[pair] >= threshold} <= set(estimates)
-    assert all(exact[pair] >= threshold / 2 for pair in estimates)
-    assert estimates == pytest.approx({pair: exact[pair] for pair in estimates}, rel=0.1)
+    assert estimates == {pair: count for pair, count in exact.items() if count >= threshold}
 
 
-def test_sampled_partners_are_nearly_best_and_counted_exactly(spark, odd_root):
+def test_every_track_gets_its_best_partner(spark, odd_root):
     _, rows = run_sql(odd_root, f"WITH {SHARED_PLAYLISTS} FROM ranked_partners")
-    shared = {(one, other): count for one, other, count, _ in rows}
-    most = {one: count for one, _, count, rank in rows if rank == 1}
-    found = similarity.approx_most_similar_all_tracks(
-        spark, odd_root, playlists_per_track=16
-    ).collect()
-    assert sorted(row.track1 for row in found) == sorted(most)
-    assert all(shared[one, other] == count for one, other, count in found)
-    nearly_best = [count >= 0.8 * most[one] for one, _, count in found if most[one] > 10]
-    assert statistics.mean(nearly_best) >= 0.9
+    found = similarity.approx_most_similar_all_tracks(spark, odd_root)
+    assert_rows(found, [row[:3] for row in rows if row[3] == 1])
+
+
+def test_a_best_partner_is_found_in_a_hundredth_of_the_playlists(spark, tmp_path):
+    """Every two of 300 tracks meet four times, and the tracks 2n and 2n + 1 eight times more."""
+    names = [f"{number:03}" for number in range(300)]
+    lists = [*combinations(names, 2)] * 4 + [*zip(names[::2], names[1::2])] * 8
+    root = write_tables(tmp_path, tracks_in_playlist=entries_of(dict(enumerate(lists))))
+    expected = [(name, names[number ^ 1], 12) for number, name in enumerate(names)]
+    assert_rows(similarity.approx_most_similar_all_tracks(spark, root), expected)
 
 
 @pytest.fixture(scope="module")

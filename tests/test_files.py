@@ -16,8 +16,10 @@ from mixlens.schemas import CSV_HEADERS, FLAT_TABLES
 from mixlens.sources.csv_tables import read_csv_table, write_csv_table
 from mixlens.sources.results import write_result
 from mixlens.sources.tables import read_table
+from mixlens.stores.slice_store import SliceStore
+from mixlens.streaming import arrivals
 from tests.odd_rows import NAMES, end, entry, playlist, slice_body, start
-from tests.support import assert_rows, frame, lines_in
+from tests.support import add_part, assert_rows, frame, lines_in, write_files
 
 RAIN = playlist(
     10,
@@ -30,13 +32,6 @@ RAIN = playlist(
 )
 
 
-def write_files(root, contents):
-    for name, text in contents.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_text(text, "utf-8")
-    return str(root)
-
-
 @pytest.fixture
 def slice_folder(tmp_path):
     pretty = json.dumps({"info": {}, "playlists": [RAIN, playlist(2, [])]}, indent=2)
@@ -276,3 +271,55 @@ def test_exported_records_are_in_order_across_parts(spark, odd_root, output, set
             written += csv.reader(text)
     rows = tracks.select(*FLAT_TABLES["tracks"].names).collect()
     assert written == [["" if value is None else str(value) for value in row] for row in rows]
+
+
+ODD_NAMES = ["a.json", "_b.json", ".c.json", "d.json._COPYING_", "_e=f.json", "_g/[h]/i.json"]
+
+
+@pytest.fixture
+def oddly_named_slices(tmp_path):
+    bodies = {name: slice_body(playlist(pid, [entry("t")])) for pid, name in enumerate(ODD_NAMES)}
+    return write_files(tmp_path / "landing", {**bodies, "empty.json": "", "_empty.json": ""})
+
+
+def test_hidden_files_are_loaded_and_empty_ones_refused(spark, oddly_named_slices, output):
+    ingest.normalize_slices_strict(spark, oddly_named_slices, output)
+    assert lines_in(output / "tracks_in_playlist") == [f"{pid},t,0" for pid in range(6)]
+    refused = ["_empty.json", "empty.json"]
+    assert sorted(lines_in(output / "refused_files")) == [f"{name},malformed" for name in refused]
+    report = ingest.slice_validation_report(spark, oddly_named_slices)
+    assert_rows(report, [(name, "body", False) for name in refused])
+
+
+def test_a_stream_takes_hidden_and_empty_files_once(spark, oddly_named_slices, output):
+    arrivals.stream_slice_ingest(spark, oddly_named_slices, output)
+    Path(oddly_named_slices, ".late").write_text(slice_body(playlist(9, [entry("t")])))
+    stored = arrivals.stream_slice_ingest(spark, oddly_named_slices, output)
+    assert_rows(stored.select("file_name"), [(name,) for name in [*ODD_NAMES, ".late"]])
+    quarantine = SliceStore(spark, output).read("quarantine").select("file_name")
+    assert_rows(quarantine, [("_empty.json",), ("empty.json",)])
+
+
+def test_an_empty_file_aborts(spark, tmp_path, output):
+    root = write_files(tmp_path / "landing", {"a.json": slice_body(RAIN), "empty.json": ""})
+    with pytest.raises(ingest.RefusedFilesError, match="empty.json"):
+        ingest.normalize_slices_strict(spark, root, output, abort=True)
+
+
+def test_refusals_survive_the_next_batch(spark, tmp_path, output):
+    for name in ("first", "second"):
+        ingest.append_slices(spark, write_files(tmp_path / name, {f"{name}.json": "{"}), output)
+    assert sorted(lines_in(output / "refused_files")) == ["first.json,malformed", "second.json,malformed"]
+
+
+def test_compaction_splits_a_large_table_and_returns_its_output(spark, tmp_path, output, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    draw = random.Random(0)
+    lines = [f"{draw.random()},name" for _ in range(4000)]
+    for part in range(4):
+        rows = [(f"{part}.csv", number, "artists", line) for number, line in enumerate(lines[part::4], 1)]
+        add_part(tmp_path / "input", "csv_lines", rows)
+    kept = csv_files.compact_csv_batches(spark, tmp_path / "input", output)
+    assert len(kept.inputFiles()) > 1 and all(str(output) in part for part in kept.inputFiles())
+    assert_rows(kept, [("artists", line) for line in lines])

@@ -31,6 +31,10 @@ def test_a_document_is_one_object_of_the_right_types(spark):
         '{"size": 2147483648}': None,
         '{"size": 1} {"size": 2}': None,
         '{"size": 1': None,
+        '{"size": 1}],"x":[1': None,
+        '{"size": 1},{}],"x":[1': None,
+        '{"size": 1}],"closed":true} junk': None,
+        '{"size": 1},{}]} junk': None,
         '[{"size": 1}]': None,
         "null": None,
         "": None,

@@ -26,7 +26,7 @@ def test_a_stopped_load_is_completed_and_later_files_follow(spark, odd_tables, t
     root = write_tables(tmp_path / "input", slice_files=odd_tables["slice_files"])
     with stopped_at(output, "_commits/2"):
         ingest.resume_slice_ingest(spark, root, output)
-    assert SliceStore(spark, output).commits == [1]
+    assert list(SliceStore(spark, output).commits) == [1]
     ingest.resume_slice_ingest(spark, root, output)
     loaded = assert_matches_sql(
         ingest.resume_slice_ingest(spark, root, output), root, ingest_sql.LOAD_RECORD
@@ -98,10 +98,10 @@ def test_a_giant_playlist_counts_without_its_pairs_being_stored(spark, output, m
     monkeypatch.setattr(cooccurrence, "GIANT_FACTOR", 1)
     pairs = PairStore(spark, str(output))
     pairs.start(frame(spark, "tracks_in_playlist", entries_of({1: "abc", 2: "ab"})))
-    assert pairs.latest("pair_counts").count() == 1
+    assert pairs.read("pair_counts").count() == 1
     assert_rows(pairs.counts(), [("a", "b", 2), ("a", "c", 1), ("b", "c", 1)])
 
-    shortened = spark.sql("SELECT 1L AS pid, array('b', 'c') AS track_uris")
+    shortened = frame(spark, "playlist_updates", [(1, 1, "", 0, None, [entry("b"), entry("c")])])
     assert_rows(pairs.apply(shortened), [("a", "b", 2, 1), ("a", "c", 1, 0)])
     assert_rows(pairs.counts(), [("a", "b", 1), ("b", "c", 1)])
 
@@ -110,11 +110,11 @@ def test_readers_see_all_tables_of_a_commit_or_none(spark, output):
     def opened():
         return table_store.TableStore(spark, str(output), {"left": "id long", "right": "id long"})
 
-    assert_rows(opened().latest("left"), [])
+    assert_rows(opened().read("left"), [])
     opened().commit({"left": spark.range(1), "right": spark.range(1)})
     with pytest.raises(Exception, match="disk full"):
         broken = spark.range(1).selectExpr("bigint(raise_error('disk full')) AS id")
         opened().commit({"left": spark.range(5), "right": broken})
-    assert_rows(opened().latest("left"), [(0,)])
+    assert_rows(opened().read("left"), [(0,)])
     opened().commit({"left": spark.range(7, 8), "right": spark.range(1)})
-    assert_rows(opened().appended("left"), [(0,), (7,)])
+    assert_rows(opened().read("left"), [(0,), (7,)])

@@ -7,18 +7,21 @@ from functools import partial
 
 import pytest
 
+from mixlens.jobs import runs
 from mixlens.stores import table_store
 from mixlens.stores.slice_store import SliceStore
 from mixlens.streaming import arrivals, feeds
-from tests.odd_rows import day, entry, playlist, slice_body
+from tests.odd_rows import day, end, entry, playlist, slice_body, start, task
 from tests.statements import STATEMENTS
 from tests.support import (
     add_part,
     assert_matches_sql,
     assert_rows,
+    entries_of,
     job_name,
     jobs_of_module,
     stopped_at,
+    write_files,
     write_tables,
 )
 
@@ -75,7 +78,7 @@ def test_raw_slices_are_streamed_and_bad_ones_quarantined(spark, tmp_path, outpu
     (landing / "good.txt").write_text(slice_body(playlist(1, [entry("t", "a")])))
     stored = arrivals.stream_slice_ingest(spark, landing, output)
     assert_rows(stored, [("good.txt", 1, 0, "t", "a")])
-    assert_rows(SliceStore(spark, output).appended("quarantine"), [("bad.json", "malformed", "{")])
+    assert_rows(SliceStore(spark, output).read("quarantine"), [("bad.json", "malformed", "{")])
 
 
 def test_a_polling_stream_takes_input_until_it_is_stopped(spark, tmp_path, output):
@@ -98,3 +101,42 @@ def test_a_polling_stream_takes_input_until_it_is_stopped(spark, tmp_path, outpu
         for query in spark.streams.active:
             query.stop()
         assert_rows(running.result(), [(1, 1, "Take 1", 0, 0, 2)])
+
+
+@pytest.mark.parametrize("stream", STREAMED_TABLE, ids=job_name)
+def test_a_missing_input_is_an_error(spark, tmp_path, output, stream):
+    for root in (tmp_path / "mistyped", write_tables(tmp_path / "other", artists=[])):
+        with pytest.raises(FileNotFoundError):
+            stream(spark, root, output)
+
+
+def test_each_target_has_its_own_scores(spark, tmp_path, output):
+    root = write_tables(tmp_path / "input", tracks_in_playlist=entries_of({1: "aabc"}))
+    arrivals.stream_target_cooccurrence(spark, root, output, target="a")
+    add_part(root, "tracks_in_playlist", entries_of({2: "bc"}))
+    scores = arrivals.stream_target_cooccurrence(spark, root, output, target="b")
+    assert_rows(scores, [("a", 2, 2, 1), ("c", 2, 2, 2)])
+
+
+def test_raw_logs_are_followed_as_they_grow_roll_and_finish(spark, tmp_path, output):
+    history = tmp_path / "event logs"
+
+    def assert_current(changes, expected):
+        live = arrivals.stream_run_metrics(spark, write_files(history, changes), output)
+        assert_rows(live.select("run", "total_job_time", "task_count"), expected)
+        assert_rows(live, runs.run_metrics(spark, history).collect())
+
+    opening = f"{start(0, 1)}\n{task(0, 1)}\n"
+    assert_current(
+        {"empty": "", "[plain].inprogress": opening, "eventlog_v2_app/events_1_app": opening},
+        [("empty", 0, 0), ("[plain]", 0, 1), ("eventlog_v2_app", 0, 1)],
+    )
+    (history / "[plain].inprogress").rename(history / "[plain]")
+    assert_current(
+        {
+            "[plain]": opening + end(0, 4),
+            "eventlog_v2_app/events_1_app": f"{opening}{task(0, 1)}\n{end(0, 99)}",
+            "eventlog_v2_app/events_2_app": end(0, 8),
+        },
+        [("empty", 0, 0), ("[plain]", 3, 1), ("eventlog_v2_app", 7, 2)],
+    )

@@ -79,7 +79,7 @@ def test_best_totals(stripes, batch_rows, floor):
 
 
 def test_spark_and_numpy_agree_on_the_bytes_of_a_cell(spark):
-    cell_format = CellFormat(partner=127, repeats=128, popularity=2**31 - 1, giant0=2**31)
+    cell_format = CellFormat(partner=127, repeats=128, popularity=2**31 - 1, weight=2**31)
     values = (127, 128, 2**31 - 1, -(2**62))
     row = spark.range(1).selectExpr(*(f"{value}L" for value in values)).toDF(*cell_format.widths)
     (cell,) = row.select(cell_format.encode(**{name: name for name in row.columns})).first()
