@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mixlens.operators import communities, graph, walks
 from mixlens.operators.baskets import Baskets, track_baskets
-from mixlens.operators.cooccurrence import best_partners, shared_counts
+from mixlens.operators.cooccurrence import best_partners, strong_links
 from mixlens.operators.target import DEFAULT_TARGET
 from mixlens.sources.tables import read_entries, read_tables
 
@@ -23,7 +23,7 @@ def track_families(
     smallest URI, and the family_size.
     """
     baskets = _baskets(spark, input_root)
-    links = shared_counts(baskets, min_shared, min_jaccard, once=True)
+    links = strong_links(baskets, min_shared, min_jaccard, once=True).spanning()
     families = graph.connected_components(baskets.items, links)
     named = baskets.to_uris(families, item="track_uri", component="family")
     return named.withColumnRenamed("component_size", "family_size")
@@ -49,8 +49,7 @@ def track_hops_from_target(
     Returns each reachable track_uri, its ``hops``, and ``via``, the next track on the way back.
     """
     baskets = _baskets(spark, input_root)
-    links = shared_counts(baskets, min_shared=min_shared).select("item", "partner")
-    distances = graph.hops_from(baskets.item_of(target), links)
+    distances = graph.hops_from(baskets.item_of(target), strong_links(baskets, min_shared))
     return baskets.to_uris(distances, item="track_uri", via="via")
 
 
@@ -94,23 +93,17 @@ def playlist_track_core(
     ``min_tracks`` of its tracks, and every track ``min_playlists`` of its playlists. Returns pid
     and track_uri.
     """
-    baskets = _baskets(spark, input_root).staged()
+    baskets = _baskets(spark, input_root)
     core = graph.dense_core(baskets.members, min_tracks, min_playlists)
     return baskets.to_uris(core.select("pid", "item"), item="track_uri")
 
 
-def artist_communities(
-    spark: SparkSession,
-    input_root: str,
-    neighbours: int = 20,
-    max_iterations: int = 12,
-    seed: int = 0,
-) -> DataFrame:
+def artist_communities(spark: SparkSession, input_root: str, max_iterations: int = 100) -> DataFrame:
     """Group the artists into genre-like communities by the playlists that they share.
 
-    Each artist is linked to the ``neighbours`` with the most overlap, and labels spread along the
-    links. Returns artist_uri, playlists, community (named by its most listed artist) and
-    community_size.
+    Labels spread through all playlists until they settle, which usually takes a few iterations; a
+    warning is logged if they do not. Returns artist_uri, playlists, community (named by its most
+    listed artist) and community_size.
     """
     entries, tracks = read_tables(spark, input_root, "tracks_in_playlist", "tracks")
-    return communities.artist_communities(entries, tracks, neighbours, max_iterations, seed)
+    return communities.artist_communities(entries, tracks, max_iterations)

@@ -1,85 +1,98 @@
-"""Find genre-like communities of artists."""
+"""Find genre-like communities of artists.
+
+Labels pass back and forth between artists and their playlists, so every link counts although no
+two artists are ever paired. A node takes the label that it has most links to beyond what chance
+would give (Barber and Clark, "Detecting network communities by propagating labels under
+constraints"), which keeps stars from tying all genres together. Whole communities merge by the same
+measure (Liu and Murata, 2010). Every move raises the modularity and every merge removes a label, so
+the labels settle.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.functions.draws import uniform
-from mixlens.operators.baskets import artist_baskets, popularity
-from mixlens.operators.cooccurrence import best_partners
+from mixlens.operators.baskets import artist_baskets
 from mixlens.plans.joins import lookup
-from mixlens.plans.staging import stage, stage_measured
-
-# Affinities are whole numbers, so that their sums don't depend on the order of the rows.
-AFFINITY_SCALE = 1_000_000
-# Propagation ends when no more than this share of the nodes would rather be elsewhere.
-UNSETTLED_SHARE = 0.02
-# The share of the nodes that may move in one iteration.
-MOVING_SHARE = 0.8
-
-
-def _preferences(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each item's ``present`` label, its ``preferred`` one, and its next token."""
-    offers = links.join(labels.withColumnRenamed("item", "partner"), "partner")
-    return (
-        # An item has only a few links, so one shuffle can serve both aggregations.
-        offers.repartition("item")
-        .groupBy("item", "label")
-        .agg(
-            F.expr("sum(affinity) AS affinity"),
-            F.expr("max(if(item = partner, token, NULL)) AS token"),
-        )
-        .groupBy("item")
-        .agg(
-            F.expr("max_by(label, token) AS present"),
-            F.expr("max_by(label, struct(affinity, -label)) AS preferred"),
-            F.expr("xxhash64(max(token)) AS token"),
-        )
+from mixlens.plans.ranking import first_per_group
+from mixlens.plans.staging import stage, stage_counted, stage_measured
+
+log = logging.getLogger(__name__)
+
+
+def _volumes(nodes: DataFrame, name: str) -> DataFrame:
+    return nodes.groupBy("label").agg(F.sum("degree").cast("double").alias(name))
+
+
+def _moved(members: DataFrame, own: DataFrame, others: DataFrame, links: int) -> tuple[DataFrame, int]:
+    """Let one side's nodes (id, degree, label) choose among the other's labels; count the moves."""
+    node, other = own.columns[0], others.columns[0]
+    offers = lookup(members, others, other).groupBy(node, "label").count()
+    weighed = lookup(offers, _volumes(others, "volume"), "label")
+    weighed = lookup(weighed, own.withColumnRenamed("label", "present"), node)
+    gain, stays = F.expr(f"count - degree * volume / {links}"), F.expr("label <=> present")
+    best = first_per_group(weighed, [node], [gain.desc(), stays.desc(), "label"])
+    chosen, moves = stage_counted(best.select(node, "degree", "label", "present"), ~stays)
+    return chosen.drop("present"), moves
+
+
+def _mergers(members: DataFrame, playlists: DataFrame, items: DataFrame, links: int) -> DataFrame:
+    """The labels that go ``into`` a larger community, which itself stays for now."""
+    ends = lookup(members, playlists.selectExpr("pid", "label AS into"), "pid")
+    between = (
+        lookup(ends, items, "item")
+        .where("NOT label <=> into")
+        .selectExpr("stack(2, label, into, into, label) AS (label, into)")
+        .groupBy("label", "into")
+        .count()
     )
+    volumes = _volumes(playlists, "lists").join(_volumes(items, "items"), "label", "full")
+    volumes = stage(volumes.fillna(0))
+    for end in ("label", "into"):
+        between = lookup(between, volumes.toDF(end, f"{end}_lists", f"{end}_items"), end)
+    gain = F.expr(f"count - (label_lists * into_items + into_lists * label_items) / {links}")
+    best = first_per_group(between.where(gain > 0), ["label"], [gain.desc(), "into"])
+    upward = "array(into_lists + into_items, -into) > array(label_lists + label_items, -label)"
+    wishes = stage(best.where(upward).select("label", "into"))
+    return lookup(wishes, wishes.selectExpr("label AS into"), "into", "left_anti")
+
+
+def _merged(nodes: DataFrame, mergers: DataFrame) -> DataFrame:
+    joined = lookup(nodes, mergers, "label", "left")
+    return stage(joined.withColumn("label", F.coalesce("into", "label")).select(*nodes.columns))
 
 
-def propagate_labels(
-    items: DataFrame, links: DataFrame, max_iterations: int, seed: int
-) -> DataFrame:
-    """Let each item take, again and again, the ``label`` with the most affinity among its links.
+def propagate_labels(members: DataFrame, max_iterations: int) -> DataFrame:
+    """Give each item of the ``members`` (pid, item) its degree and its community's ``label``.
 
-    This is label propagation (Raghavan, Albert and Kumara, 2007). ``links`` has a few rows
-    (item, partner, affinity) per item. Some items sit out each iteration, which keeps two
-    neighbours from swapping labels for ever. They are drawn by a ``token``, a hash of the URI that
-    is hashed again each time.
+    It runs until nothing changes, and warns if ``max_iterations`` are not enough for that.
     """
-    labels = items.selectExpr("item", "item AS label", "xxhash64(uri) AS token")
-    # A weak link to itself tells each item its present label, and keeps lone items in the table.
-    links = stage(links.unionByName(items.selectExpr("item", "item AS partner", "1L AS affinity")))
-    moves = uniform("token", seed=seed) < MOVING_SHARE
-    label = F.when(moves, F.col("preferred")).otherwise(F.col("present"))
+    degree = F.count("*").alias("degree")
+    items, measured = stage_measured(members.groupBy("item").agg(degree), links=F.sum("degree"))
+    items, links = items.withColumn("label", F.col("item")), measured["links"] or 1
+    playlists = stage(members.groupBy("pid").agg(degree)).selectExpr("*", "bigint(NULL) AS label")
     for _ in range(max_iterations):
-        labels, measured = stage_measured(
-            _preferences(links, labels).withColumn("label", label),
-            unsettled=F.expr("coalesce(avg(int(preferred != present)), 0)"),
-        )
-        if measured["unsettled"] <= UNSETTLED_SHARE:
-            break
-    return labels.select("item", "label")
-
-
-def artist_communities(
-    entries: DataFrame, tracks: DataFrame, neighbours: int, max_iterations: int, seed: int
-) -> DataFrame:
-    """Give each artist its playlists, ``community`` (its most listed artist) and community_size.
-
-    Each artist is linked to the ``neighbours`` with the greatest overlap of playlists. Overlap is
-    relative to popularity, so stars do not tie all genres together.
-    """
+        playlists, _ = _moved(members, playlists, items, links)
+        items, moves = _moved(members, items, playlists, links)
+        mergers, merges = stage_counted(_mergers(members, playlists, items, links))
+        if merges:
+            playlists, items = _merged(playlists, mergers), _merged(items, mergers)
+        elif not moves:
+            return items
+    log.warning("The communities have not settled after %d iterations", max_iterations)
+    return items
+
+
+def artist_communities(entries: DataFrame, tracks: DataFrame, max_iterations: int) -> DataFrame:
+    """Give each artist its playlists, ``community`` (its most listed artist) and community_size."""
     baskets = artist_baskets(entries, tracks).staged()
-    nearest = best_partners(baskets, ["jaccard"], neighbours)
-    links = nearest.selectExpr("item", "partner", f"ceil(score * {AFFINITY_SCALE}) AS affinity")
-    labels = propagate_labels(baskets.items, links, max_iterations, seed)
-    artists = labels.join(popularity(baskets.members), "item")
+    artists = propagate_labels(baskets.members, max_iterations)
     communities = artists.groupBy("label").agg(
-        F.max_by("item", F.struct("popularity", -F.col("item"))).alias("community"),
+        F.max_by("item", F.struct("degree", -F.col("item"))).alias("community"),
         F.count("*").alias("community_size"),
     )
     placed = lookup(artists, communities, "label").selectExpr(
-        "item", "popularity AS playlists", "community", "community_size"
+        "item", "degree AS playlists", "community", "community_size"
     )
     return baskets.to_uris(placed, item="artist_uri", community="community")

@@ -1,7 +1,7 @@
 """Predict from a playlist's name and content whether it attracts followers."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.functions.names import name_key
@@ -17,19 +17,28 @@ MEASURES = (
     "ln(1 + duration_ms / 60000)",
     "coalesce(top_artist_share, 0)",
 )
-# Name words and leading artists are hashed into this many more, which fixes the model's size.
-TOKEN_SLOTS = 1 << 14
 # The precision of the normal prior that pulls each weight to zero.
 PRIOR_STRENGTH = 20.0
 
 
-def examples(playlists: DataFrame, entries: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Describe each pid with known ``followers`` by sparse features: ``slots`` and ``values``."""
-    headers = playlists.groupBy("pid").agg(
-        F.max("num_followers").alias("followers"), F.max(name_key("playlist_name")).alias("name")
+def examples(
+    playlists: DataFrame, entries: DataFrame, tracks: DataFrame, token_slots: int
+) -> DataFrame:
+    """Describe each pid with known ``followers`` by sparse features: ``slots`` and ``values``.
+
+    The words of all its names, and its leading artist, are hashed into ``token_slots`` features.
+    """
+
+    def slot(token: str) -> Column:
+        return F.when(F.col(token).isNotNull(), len(MEASURES) + hashed_slot(token, token_slots))
+
+    words = F.split(F.coalesce(name_key("playlist_name"), F.lit("")), " ")
+    headers = (
+        playlists.withColumn("word", F.explode(words))
+        .groupBy("pid")
+        .agg(F.max("num_followers").alias("followers"), F.collect_set(slot("word")).alias("named"))
     )
-    tokens = F.expr("array_compact(array_append(split(coalesce(name, ''), ' '), top_artist))")
-    hashed = F.transform(tokens, lambda token: len(MEASURES) + hashed_slot(token, TOKEN_SLOTS))
+    hashed = F.array_compact(F.array_append("named", slot("top_artist")))
     return (
         headers.where("followers IS NOT NULL")
         .join(profiles(playlists, entries, tracks), "pid")
@@ -43,7 +52,13 @@ def examples(playlists: DataFrame, entries: DataFrame, tracks: DataFrame) -> Dat
     )
 
 
-def follow_chances(described: DataFrame, min_followers: int, hold_out_every: int) -> DataFrame:
+def follow_chances(
+    described: DataFrame,
+    min_followers: int,
+    hold_out_every: int,
+    token_slots: int,
+    max_iterations: int,
+) -> DataFrame:
     """Fit a logistic regression to ``examples``; return pid, followed, held_out and probability.
 
     Playlists whose pid is a multiple of ``hold_out_every`` are scored but never learned from.
@@ -60,9 +75,12 @@ def follow_chances(described: DataFrame, min_followers: int, hold_out_every: int
         return labelled.select(*outcome, F.lit(training["rate"]).alias("probability"))
 
     slots, values = F.col("slots"), F.col("values")
-    features = sparse_vector(slots, values, len(MEASURES) + TOKEN_SLOTS).alias("features")
+    features = sparse_vector(slots, values, len(MEASURES) + token_slots).alias("features")
     model = LogisticRegression(
-        regParam=PRIOR_STRENGTH / training["size"], standardization=False, maxIter=30, tol=1e-5
+        regParam=PRIOR_STRENGTH / training["size"],
+        standardization=False,
+        maxIter=max_iterations,
+        tol=1e-5,
     ).fit(labelled.where("NOT held_out").select("label", features))
     # The weights' last bits depend on the order in which tasks finish. Three places hide that.
     weights = model.coefficients.toArray().round(3).tolist()

@@ -10,11 +10,37 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixlens.operators.cooccurrence import Links
 from mixlens.plans.joins import lookup, union_all
-from mixlens.plans.staging import concurrently, stage, stage_counted
+from mixlens.plans.staging import concurrently, stage, stage_counted, stage_measured
 
 # How many pointers a node follows in one step of ``connected_components``.
 POINTER_HOPS = 4
+# An edge table is rewritten once this share of it has been used up.
+SPENT_SHARE = 0.2
+
+
+class ShrinkingEdges:
+    """Edges that are each followed once, and leave the stored table some time after that."""
+
+    def __init__(self, edges: DataFrame):
+        self.rows, self.size = stage_counted(edges)
+        self._spent, self._spent_nodes = 0, []
+
+    def of(self, nodes: DataFrame) -> DataFrame:
+        """The edges at some nodes, whose single column names the end that they are at."""
+        return lookup(self.rows, nodes, nodes.columns, "left_semi")
+
+    def spend(self, nodes: DataFrame, edge_count: int) -> None:
+        """Give up the edges ``of`` these nodes."""
+        self._spent += edge_count
+        self._spent_nodes.append(nodes)
+        if self._spent > SPENT_SHARE * self.size:
+            spent, rest = union_all(self._spent_nodes), self.rows
+            for end in spent.columns:
+                rest = lookup(rest, spent.select(end).dropna(), end, "left_anti")
+            self.rows, self.size = stage_counted(rest)
+            self._spent, self._spent_nodes = 0, []
 
 
 def _merged_into(links: DataFrame, step: int) -> DataFrame:
@@ -28,7 +54,7 @@ def _merged_into(links: DataFrame, step: int) -> DataFrame:
     first = f"min_by(if({own} <= {other}, item, partner), least({own}, {other})) AS label"
     labels = pointers = stage(ends.groupBy("item").agg(F.expr(first)))
     for _ in range(POINTER_HOPS - 1):
-        onward = labels.join(pointers.toDF("label", "further"), "label", "left")
+        onward = lookup(labels, pointers.toDF("label", "further"), "label", "left")
         labels = onward.selectExpr("item", "further AS label")
     return stage(labels)
 
@@ -37,7 +63,7 @@ def _contracted(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct links between different labels (item, label) of the links' ends."""
     for end in ("item", "partner"):
         of_end = labels.toDF(end, "label")
-        links = links.join(of_end, end, "left").drop(end).withColumnRenamed("label", end)
+        links = lookup(links, of_end, end, "left").drop(end).withColumnRenamed("label", end)
     between = links.where("item != partner")
     ordered = between.select(F.least("item", "partner"), F.greatest("item", "partner"))
     return ordered.toDF("item", "partner").distinct()
@@ -47,7 +73,7 @@ def _followed_through(steps: list[DataFrame]) -> DataFrame:
     """Apply labellings (item, label) in turn. A label that the next one lacks stays as it is."""
     labels = steps[-1]
     for step in reversed(steps[:-1]):
-        later = step.join(labels.toDF("label", "later"), "label", "left")
+        later = lookup(step, labels.toDF("label", "later"), "label", "left")
         labels = stage(later.select("item", F.coalesce("later", "label").alias("label")))
     return labels
 
@@ -71,25 +97,31 @@ def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(labels, components, "label").drop("label")
 
 
-def hops_from(start: DataFrame, links: DataFrame) -> DataFrame:
+def hops_from(start: DataFrame, links: Links) -> DataFrame:
     """Search breadth first for each item's ``hops`` and ``via``, its smallest nearer neighbour.
 
     ``links`` has both directions. A neighbour of the newest level is then new or lies in one of the
     last two, so each step looks only at those and not at everything visited.
     """
-    links = stage(links)
+    edges = ShrinkingEdges(links.pairs)
     levels = [stage(start.selectExpr("item", "0 AS hops", "bigint(NULL) AS via"))]
     for hops in count(1):
-        reached = (
-            lookup(links, levels[-1].select("item"), "item", "left_semi")
-            .groupBy("partner")
-            .agg(F.lit(hops), F.min("item"))
-            .toDF("item", "hops", "via")
+        frontier = levels[-1].select("item")
+        followed = edges.of(frontier).withColumn("is_edge", F.lit(True))
+        if links.classes is not None:
+            followed = union_all([followed, links.through_giants(frontier)])
+        reached, measured = stage_measured(
+            followed.groupBy("partner")
+            .agg(F.lit(hops), F.min("item"), F.count("is_edge"))
+            .toDF("item", "hops", "via", "edges"),
+            edges=F.sum("edges"),
         )
-        level, found = stage_counted(reached.join(union_all(levels[-2:]), "item", "left_anti"))
+        new = reached.drop("edges").join(union_all(levels[-2:]), "item", "left_anti")
+        level, found = stage_counted(new)
         if not found:
             return union_all(levels)
         levels.append(level)
+        edges.spend(frontier, measured["edges"])
 
 
 def chain_ends(successors: DataFrame) -> DataFrame:
@@ -122,26 +154,29 @@ def dense_core(members: DataFrame, min_items: int, min_playlists: int) -> DataFr
     """Find the largest subset of (pid, item) in which both sides keep their minimum degree.
 
     A node's slack is how many neighbours it can spare. Items and playlists drop out in turn, when
-    they have lost more than that, until a turn changes nothing. Only the lists of those that are
-    out are written; the members are filtered by them once, at the end.
+    they have lost more than that, until a turn changes nothing. A turn follows only the edges of
+    the nodes that have just dropped out.
     """
-    members = members.select("pid", "item")
+    edges = ShrinkingEdges(members.select("pid", "item"))
     minimum = {"pid": min_items, "item": min_playlists}
 
     def slack_of(side: str) -> DataFrame:
-        return stage(members.groupBy(side).agg((F.count("*") - minimum[side]).alias("slack")))
+        return stage(edges.rows.groupBy(side).agg((F.count("*") - minimum[side]).alias("slack")))
 
     slacks = concurrently(members.sparkSession, [partial(slack_of, side) for side in minimum])
     slack = dict(zip(minimum, slacks))
-    out, out_count = {}, {"pid": 0}
-    out["item"], out_count["item"] = stage_counted(slack["item"].where("slack < 0").select("item"))
     side, other = "pid", "item"
     while True:
-        lost = members.join(out[other], other, "left_semi").groupBy(side).count()
-        failing = slack[side].join(lost, side, "left").where("slack < coalesce(count, 0)")
-        before = out_count[side]
-        out[side], out_count[side] = stage_counted(failing.select(side))
-        if out_count[side] == before:
-            kept = members.join(out["item"], "item", "left_anti")
-            return kept.join(out["pid"], "pid", "left_anti")
+        dropped = slack[other].where("slack < 0").select(other)
+        slack[other] = slack[other].where("slack >= 0")
+        losses = slack[side].join(edges.of(stage(dropped)).groupBy(side).count(), side, "left")
+        updated, turn = stage_measured(
+            losses.withColumn("slack", F.expr("slack - nvl(count, 0)")),
+            failing=F.count_if(F.col("slack") < 0),
+            edges=F.expr("nvl(sum(count), 0)"),
+        )
+        slack[side] = updated.drop("count")
+        if not turn["failing"]:
+            return lookup(edges.of(slack["item"].select("item")), slack["pid"], "pid", "left_semi")
+        edges.spend(dropped, turn["edges"])
         side, other = other, side

@@ -1,26 +1,36 @@
 """Cluster playlists by their mix of artists."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.functions.vectors import hashed_slot, sparse_vector
-from mixlens.operators.catalog import with_artist
-from mixlens.plans.staging import stage_counted
+from mixlens.functions.vectors import sparse_vector
+from mixlens.operators.catalog import track_artists
+from mixlens.plans.joins import lookup
+from mixlens.plans.ranking import numbered
+from mixlens.plans.staging import stage, stage_counted
 
-# Artists are hashed into this many dimensions, which fixes the size of the model.
-ARTIST_SLOTS = 1 << 15
+log = logging.getLogger(__name__)
 
 
-def artist_mixes(entries: DataFrame, tracks: DataFrame) -> DataFrame:
+def artist_mixes(entries: DataFrame, tracks: DataFrame, max_dimensions: int) -> DataFrame:
     """Give each pid its distinct_artists and ``features``: entries per artist, scaled to length 1.
 
-    A playlist is gathered only after it has been summed into at most ``ARTIST_SLOTS`` rows.
+    Each artist has a dimension of their own. Only beyond ``max_dimensions``, which bounds the size
+    of the centres that k-means broadcasts, do artists share one.
     """
+    credited = stage(track_artists(tracks))
+    artists = numbered(credited.select("artist_uri").distinct(), ["artist_uri"], "number")
+    artists, count = stage_counted(artists)
+    if count > max_dimensions:
+        log.warning("%d artists share %d dimensions; raise max_dimensions", count, max_dimensions)
+    dimensions = max(1, min(count, max_dimensions))
     gathered = (
-        with_artist(entries, tracks)
-        .groupBy("pid", hashed_slot("artist_uri", ARTIST_SLOTS).alias("slot"))
-        .agg(F.expr("pow(count(*), 2) AS square"), F.count_distinct("artist_uri").alias("artists"))
+        lookup(entries, stage(lookup(credited, artists, "artist_uri")), "track_uri")
+        .groupBy("pid", F.expr(f"int(number % {dimensions}) AS slot"))
+        .agg(F.expr("pow(count(*), 2) AS square"), F.count_distinct("number").alias("artists"))
         .groupBy("pid")
         .agg(
             F.sum("artists").alias("distinct_artists"),
@@ -30,17 +40,17 @@ def artist_mixes(entries: DataFrame, tracks: DataFrame) -> DataFrame:
     )
     # One division of exact numbers, so that proportional mixes are equal to the last bit.
     shares = F.transform("cells.square", lambda square: F.sqrt(square / F.col("squares")))
-    features = sparse_vector(F.col("cells.slot"), shares, ARTIST_SLOTS)
+    features = sparse_vector(F.col("cells.slot"), shares, dimensions)
     return gathered.select("pid", "distinct_artists", features.alias("features"))
 
 
-def taste_clusters(entries: DataFrame, tracks: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Give each playlist that has an artist its distinct_artists and a k-means ``cluster_id``."""
-    mixes, playlists = stage_counted(artist_mixes(entries, tracks))
+def taste_clusters(mixes: DataFrame, clusters: int, max_iterations: int, seed: int) -> DataFrame:
+    """Give each of the ``artist_mixes`` its distinct_artists and a k-means ``cluster_id``."""
+    mixes, playlists = stage_counted(mixes)
     if playlists < 2 or clusters < 2:
         return mixes.select("pid", "distinct_artists", F.lit(0).alias("cluster_id"))
     # Sparse mixes are all about equally far apart, so spreading the first centres gains nothing.
     # The row solver copes with fewer distinct centres than clusters; the default one fails.
-    means = KMeans(k=clusters, seed=seed, initMode="random", solver="row", maxIter=20)
+    means = KMeans(k=clusters, seed=seed, initMode="random", solver="row", maxIter=max_iterations)
     model = means.fit(mixes).setPredictionCol("cluster_id")
     return model.transform(mixes).select("pid", "distinct_artists", "cluster_id")

@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 
 from mixlens.operators import graph
+from mixlens.operators.cooccurrence import Links
 from tests.support import assert_rows
 
 
@@ -41,7 +42,8 @@ def test_a_long_chain_is_followed_to_its_end(spark):
 
 def test_hops_around_a_ring(spark):
     ring = [(node, (node + 1) % 6) for node in range(6)]
-    found = graph.hops_from(spark.range(1).toDF("item"), pairs(spark, both_ways([*ring, (8, 9)])))
+    links = Links(pairs(spark, both_ways([*ring, (8, 9)])))
+    found = graph.hops_from(spark.range(1).toDF("item"), links)
     assert_rows(found, [(0, 0, None), (1, 1, 0), (5, 1, 0), (2, 2, 1), (4, 2, 5), (3, 3, 2)])
 
 

@@ -9,12 +9,21 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mixlens.operators import averages, target
+from mixlens.operators import averages, cooccurrence, graph, recommend, similarity, target
+from mixlens.operators.baskets import Baskets
 from mixlens.plans import joins, partitioning, ranking, staging, tiles
 from mixlens.sources import files
 from mixlens.sources.tables import read_tables
+from mixlens.stores import pair_store
 from tests.support import assert_rows
 
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.shuffle.partitions": "50",
+}
+
 
 def table(spark, **columns):
     return spark.createDataFrame(pa.table(columns))
@@ -26,14 +35,7 @@ def plan_of(result, capsys):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings, capsys):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.shuffle.partitions": "50",
-        }
-    )
+    settings(SKEW_SETTINGS)
     facts = spark.range(0, 90_000, 1, 8).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load"
     )
@@ -166,3 +168,45 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         staging.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+# Each joins rows (pid, item) to a table (item, uri).
+JOINS_ON_A_HIT = {
+    "naming": lambda baskets: baskets.to_uris(baskets.members, item="track_uri"),
+    "popularity": lambda baskets: cooccurrence._with_traits(baskets, ["jaccard"]).members,
+    "ballots": lambda baskets: recommend._votes(
+        baskets, baskets.items.selectExpr("item", "0L AS partner", "1L AS votes"), 1
+    ).rows,
+    "contraction": lambda baskets: graph._contracted(
+        baskets.members.toDF("partner", "item"), baskets.items.select("item", "item")
+    ),
+    "stored pairs": lambda baskets: pair_store._named(
+        baskets.members.toDF("partner", "item"), baskets.items.selectExpr("*", "array(item) AS giants")
+    ),
+}
+
+
+@pytest.mark.parametrize("name", JOINS_ON_A_HIT)
+def test_joins_on_a_hit_are_split(spark, settings, capsys, name):
+    settings(SKEW_SETTINGS)
+    members = spark.range(0, 60_000, 1, 8).selectExpr("id AS pid", "if(id % 3 = 0, 0, id) AS item")
+    items = spark.range(60_000).selectExpr("id AS item", "string(id) AS uri")
+    lengths = partitioning.KeySpread(60_000, 1, 60_000)
+    joined = JOINS_ON_A_HIT[name](Baskets(members, items, 60_000, lengths, is_staged=True))
+    joined.collect()
+    assert "skew=true" in plan_of(joined, capsys)
+
+
+def test_no_row_per_pair_is_shuffled(spark, odd_root, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    (entries,) = read_tables(spark, odd_root, "tracks_in_playlist")
+    plan = plan_of(similarity.cooccurrence_table(entries), capsys)
+    assert plan.index("posexplode(partner") < plan.index("Exchange")
+
+
+def test_spent_edges_leave_their_table(spark):
+    edges = graph.ShrinkingEdges(spark.range(100).selectExpr("id DIV 10 AS pid", "id % 10 AS item"))
+    edges.spend(table(spark, pid=[0]), 10)
+    assert edges.size == 100
+    edges.spend(table(spark, item=[0, 1]), 18)
+    assert edges.size == edges.rows.count() == 72
