@@ -32,7 +32,8 @@ def _dominant_companions(room: int, counts: np.ndarray) -> list[int] | None:
     if len(fitting) > 2 and fitting[:3].sum() <= room:
         return None
     # At most two more items fit. An item's best partner is the largest earlier one that fits too.
-    partners = np.minimum(np.searchsorted(fitting, room - fitting, "right"), range(len(fitting))) - 1
+    small_enough = np.searchsorted(fitting, room - fitting, "right")
+    partners = np.minimum(small_enough, np.arange(len(fitting))) - 1
     if (fitting + fitting[partners])[partners >= 0].max() <= fitting[-1]:
         return fitting[-1:].tolist()
     rivals = fitting[partners[-1] + 1 : partners[-1] + 3]

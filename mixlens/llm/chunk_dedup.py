@@ -42,7 +42,8 @@ def chunk_starts(data: bytes, radius: int) -> np.ndarray:
     rolled = gear_hashes(codes)
     beside = sliding_minimum(rolled, radius)
     lowest = rolled[radius:-radius] < np.minimum(beside[: -radius - 1], beside[radius + 1 :])
-    starts = subdivided(np.append(0, np.flatnonzero(lowest) + radius + 1), len(data), MAX_RADII * radius)
+    cuts = np.flatnonzero(lowest) + radius + 1
+    starts = subdivided(np.append(0, cuts), len(data), MAX_RADII * radius)
     for _ in range(3):
         starts[1:] -= codes[starts[1:]] >> 6 == 0b10
     return starts

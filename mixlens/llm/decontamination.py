@@ -16,7 +16,14 @@ import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.llm.documents import document_key, keyed_rows, per_text, per_worker, utf8, with_findings
+from mixlens.llm.documents import (
+    document_key,
+    keyed_rows,
+    per_text,
+    per_worker,
+    utf8,
+    with_findings,
+)
 from mixlens.plans.joins import union_all
 from mixlens.plans.staging import stage, stage_measured
 
@@ -136,7 +143,9 @@ def _covered_words(hits: Column) -> Column:
     return F.aggregate(hits, nothing, add)["words"].cast("long")
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def benchmark_hits(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """Locate every passage of ``benchmark`` (item_id and texts) in the documents.
 
     Returns one row per input row: doc_id, n_words, n_hit (the words inside any window) and

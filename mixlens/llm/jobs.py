@@ -137,10 +137,14 @@ def score_toxicity(spark: SparkSession, input_root: str, folds: int = 5) -> Data
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0
     scored = toxicity.with_scores(docs, toxicity.fit(docs, labels.where(~held_out)))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
-def group_near_duplicates(spark: SparkSession, input_root: str, threshold: float = 0.85) -> DataFrame:
+def group_near_duplicates(
+    spark: SparkSession, input_root: str, threshold: float = 0.85
+) -> DataFrame:
     """Group the documents that mostly share their five-word shingles, and pick one of each group.
 
     Columns: doc_id, n_shingles, component_id and kept.

@@ -44,10 +44,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     that is null or outside 1 to ``capacity`` is an error.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
+    length = length.otherwise(F.raise_error(f"A length is not from 1 to {capacity}"))
     laned = stage(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"),
-            length.otherwise(F.raise_error(f"A length is not from 1 to {capacity}")).alias("length"),
+            length.alias("length"),
             F.pmod(F.xxhash64("doc_id", "piece"), LANES).alias("lane"),
         )
     )

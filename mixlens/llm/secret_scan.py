@@ -73,7 +73,9 @@ def secrets_in(data: bytes) -> list[tuple[str, int, int]]:
         return []
     text = data.decode("utf-8", "replace")
     matched = [
-        (kind, *match.span()) for kind, pattern in PATTERNS.items() for match in pattern.finditer(text)
+        (kind, *match.span())
+        for kind, pattern in PATTERNS.items()
+        for match in pattern.finditer(text)
     ]
     return sorted([*matched, *_confirmed(text)], key=lambda secret: secret[1])
 

@@ -36,7 +36,7 @@ _PIECE_FIELDS = {"anchor": "long", "offset": "int", "size": "int", "recurs": "bo
 
 
 def _block_pieces(data: bytes, first: int, length: int, slack: int) -> tuple[np.ndarray, ...]:
-    """The ``_PIECE_FIELDS`` of one block's pieces. An anchor ``recurs`` if it stands there twice."""
+    """The ``_PIECE_FIELDS`` of a block's pieces. An anchor ``recurs`` if the block has it twice."""
     hashes = PrefixHashes(data[first : first + BLOCK_WINDOWS + length - 1]).of_all(length - slack)
     least = sliding_minimum(hashes, slack + 1)
     changes = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
@@ -102,7 +102,9 @@ def _sort_partitions(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
             distinct = data.dictionary_encode()
             copies = np.bincount(distinct.indices.to_numpy())
             found = _repeats_within(distinct.dictionary.to_pylist(), copies, length)
-            yield pa.record_batch({"doc": doc, "origin": origin, "spans": found.take(distinct.indices)})
+            yield pa.record_batch(
+                {"doc": doc, "origin": origin, "spans": found.take(distinct.indices)}
+            )
 
 
 def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:

@@ -85,9 +85,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     ending = end_id.to_bytes(ID_BYTES, "little")
     encode = per_text(lambda data: encoder().encode(data) + ending, "binary")
     starts = F.expr(f"sequence(0L, length(ids) DIV {ID_BYTES} - 1, {capacity}L)")
+    own_ids = F.expr(f"substring(ids, int(start * {ID_BYTES}) + 1, {capacity * ID_BYTES})")
     return (
         docs.select("doc_id", encode(utf8()).alias("ids"))
         .select("doc_id", "ids", F.posexplode(starts).alias("piece", "start"))
-        .withColumn("ids", F.expr(f"substring(ids, int(start * {ID_BYTES}) + 1, {capacity * ID_BYTES})"))
+        .withColumn("ids", own_ids)
         .selectExpr("doc_id", "piece", "start", f"length(ids) DIV {ID_BYTES} AS length", "ids")
     )

@@ -115,7 +115,9 @@ def _significance(clean_texts: int, toxic_texts: int) -> Column:
     """The G statistic of a slot's counts against the sizes of the classes."""
 
     def likelihood(clean: Column, toxic: Column) -> Column:
-        own = (F.when(count > 0, count * F.log(count / (clean + toxic))) for count in (clean, toxic))
+        own = (
+            F.when(count > 0, count * F.log(count / (clean + toxic))) for count in (clean, toxic)
+        )
         return sum(F.coalesce(term, F.lit(0.0)) for term in own)
 
     clean, toxic = F.col("clean"), F.col("toxic")
@@ -127,8 +129,9 @@ def _log_count_ratios(
     examples: DataFrame, sizes: dict[str, int], training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted slots that tell the classes apart, and their naive Bayes ratios."""
+    count_in_task = partial(_count_slots, training=training)
     counts, totals = stage_measured(
-        examples.mapInArrow(partial(_count_slots, training=training), "slot long, clean int, toxic int")
+        examples.mapInArrow(count_in_task, "slot long, clean int, toxic int")
         .groupBy("slot")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .withColumn("significance", _significance(sizes["clean"], sizes["toxic"])),
@@ -141,7 +144,9 @@ def _log_count_ratios(
         return np.empty(0, np.int64), np.empty(0)
     # Chance alone reaches about 2 ln(slots). Few examples cannot, so then the bar is lowered.
     bar = min(2 * math.log(totals["slots"]), totals["best"] / 2)
-    toxic, clean = ((F.col(name) + training.smoothing) / totals[name] for name in ("toxic", "clean"))
+    toxic, clean = (
+        (F.col(name) + training.smoothing) / totals[name] for name in ("toxic", "clean")
+    )
     chosen = (
         counts.where(F.col("significance") >= bar)
         .orderBy(F.desc("significance"), "slot")
@@ -162,7 +167,9 @@ def _regression(
         present = features().of(data)
         return {"type": 0, "size": len(ratios), "indices": present, "values": ratios[present]}
 
-    vectors = examples.select("label", per_text(sparse_vector, VectorUDT())("data").alias("features"))
+    vectors = examples.select(
+        "label", per_text(sparse_vector, VectorUDT())("data").alias("features")
+    )
     # Standardising would undo the scaling by the ratios.
     learner = LogisticRegression(regParam=training.penalty / count, standardization=False, tol=1e-5)
     fitted = learner.fit(stage(vectors).coalesce(math.ceil(count / _EXAMPLES_PER_TASK)))
@@ -178,7 +185,9 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     """
     with scratch_scope(docs.sparkSession):
         examples = stage(_examples(docs, labels, training.max_examples))
-        counted = examples.selectExpr("count_if(label = 0) AS clean", "count_if(label = 1) AS toxic")
+        counted = examples.selectExpr(
+            "count_if(label = 0) AS clean", "count_if(label = 1) AS toxic"
+        )
         sizes = counted.first().asDict()
         if all(sizes.values()):
             slots, ratios = _log_count_ratios(examples, sizes, training)

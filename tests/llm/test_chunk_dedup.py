@@ -27,7 +27,9 @@ def one_by_one(rows):
             (repeated, b"".join(chunk for _, chunk in run))
             for repeated, run in groupby(marked, key=lambda pair: pair[0])
         ]
-        left[row] = b"".join(run for repeated, run in runs if not repeated or len(run) < 96).decode()
+        left[row] = b"".join(
+            run for repeated, run in runs if not repeated or len(run) < 96
+        ).decode()
     return [(row[0], left[row]) for row in rows]
 
 
@@ -39,7 +41,9 @@ def test_the_doubled_hash_equals_the_rolled_one():
     assert chunk_dedup.gear_hashes(np.frombuffer(data, np.uint8)).tolist() == expected
 
 
-@given(st.text("ab é語\N{MULTIPLE MUSICAL NOTES}", max_size=80), st.integers(1, 30), st.integers(4, 20))
+@given(
+    st.text("ab é語\N{MULTIPLE MUSICAL NOTES}", max_size=80), st.integers(1, 30), st.integers(4, 20)
+)
 @settings(deadline=None, database=None)
 def test_chunks_are_bounded_whole_characters_that_make_up_the_text(text, times, radius):
     chunks = chunks_of(text * times, radius)

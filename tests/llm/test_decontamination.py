@@ -60,8 +60,12 @@ def test_questions_and_answers_are_located_in_the_original_text(spark):
     quiz = table(spark, items, item_id=pa.string(), question=pa.string(), answer=pa.string())
     text = "\N{MULTIPLE MUSICAL NOTES} é -- WHICH way,  is\nnorth?! Well: up...there."
     overlap = Overlap(window_words=3, text_columns=["question", "answer"])
-    (found,) = decontamination.benchmark_hits(documents(spark, [(1, text)]), quiz, overlap).collect()
-    assert [text[hit.start : hit.end] for hit in found.hits] == ["WHICH way,  is\nnorth", "up...there"]
+    (found,) = decontamination.benchmark_hits(
+        documents(spark, [(1, text)]), quiz, overlap
+    ).collect()
+    assert [
+        text[hit.start : hit.end] for hit in found.hits
+    ] == ["WHICH way,  is\nnorth", "up...there"]
 
 
 def test_only_contaminated_rows_go(spark):
@@ -74,4 +78,6 @@ def test_only_contaminated_rows_go(spark):
 def test_empty_tables(spark):
     found = decontamination.benchmark_hits(documents(spark, [(1, "a b")]), benchmark(spark, []))
     assert_rows(found, [(1, 2, 0, [])])
-    assert_rows(decontamination.benchmark_hits(documents(spark, []), benchmark(spark, [(1, "a")])), [])
+    assert_rows(
+        decontamination.benchmark_hits(documents(spark, []), benchmark(spark, [(1, "a")])), []
+    )

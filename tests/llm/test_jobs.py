@@ -37,7 +37,9 @@ def test_secrets(spark, root, rows):
     expected = []
     for doc_id, text in rows:
         found = secret_scan.secrets_in(text.encode())
-        counts = [sum(secret[0] == kind for secret in found) for kind in ("assign", "access", "hex")]
+        counts = [
+            sum(secret[0] == kind for secret in found) for kind in ("assign", "access", "hex")
+        ]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         expected.append((doc_id, *counts, digest(listed), listed, 0))
     assert_rows(jobs.scan_secrets(spark, root), expected)
@@ -58,7 +60,9 @@ def test_substrings(spark, root, rows):
 def test_contamination(spark, root, rows):
     expected = [
         (doc_id, n_words, n_hit, len(items), digest(",".join(items)), n_hit > 0)
-        for doc_id, n_words, n_hit, items in by_trying_every_window(rows, read_rows(root, "benchmark"))
+        for doc_id, n_words, n_hit, items in by_trying_every_window(
+            rows, read_rows(root, "benchmark")
+        )
     ]
     assert_rows(jobs.find_contamination(spark, root).drop("hits"), expected)
 
@@ -75,7 +79,9 @@ def test_toxicity_beats_the_majority_on_held_out_labels(spark, data_folder):
 
 def test_near_duplicates(spark, data_folder):
     root = str(data_folder / "sf0.01")
-    assert_matches_sql(jobs.group_near_duplicates(spark, root), root, jobs_sql.NEAR_DUPLICATE_GROUPS)
+    assert_matches_sql(
+        jobs.group_near_duplicates(spark, root), root, jobs_sql.NEAR_DUPLICATE_GROUPS
+    )
 
 
 def test_packing(spark, root, rows):

@@ -4,7 +4,14 @@ import numpy as np
 
 from mixlens.llm import near_dedup
 from mixlens.llm.near_dedup import DocumentSimilarity
-from tests.llm.texts import ODD_ROWS, documents, edited, first_of_component, in_document_order, words
+from tests.llm.texts import (
+    ODD_ROWS,
+    documents,
+    edited,
+    first_of_component,
+    in_document_order,
+    words,
+)
 from tests.support import assert_rows
 
 
@@ -20,7 +27,9 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     # 17 of 20 shingles are just enough, and 16 of 19 are not.
     for whole in (words(draw, 24), words(draw, 23)):
         texts += [" ".join(whole), " ".join(whole[:-3])]
-    texts += ["A  b", "a\tB\n", "b a", "É", "é", "a\N{NO-BREAK SPACE}b", "w " * 5, "w " * 90, "w " * 4]
+    texts += [
+        "A  b", "a\tB\n", "b a", "É", "é", "a\N{NO-BREAK SPACE}b", "w " * 5, "w " * 90, "w " * 4
+    ]
     rows = [*enumerate(texts), (None, texts[0]), *ODD_ROWS]
 
     ordered = in_document_order(rows)

@@ -100,7 +100,10 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     packed = packing.pack(pieces.selectExpr("*", "'x' AS offset", "'x' AS lane"), 128)
     sequences = {row.sequence_id: row.ids for row in packing.sequences(packed).collect()}
     found = [
-        (*row[:3], np.frombuffer(sequences[row.sequence_id], "<u4")[row.offset :][: row.length].tolist())
+        (
+            *row[:3],
+            np.frombuffer(sequences[row.sequence_id], "<u4")[row.offset :][: row.length].tolist(),
+        )
         for row in packed.collect()
     ]
 
@@ -110,7 +113,8 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
         expected += [(doc_id, at // 128, at, ids[at : at + 128]) for at in range(0, len(ids), 128)]
     assert_rows(found, expected)
     tokens = sum(len(ids) for *_, ids in expected)
-    assert sum(map(len, sequences.values())) == 4 * tokens and max(map(len, sequences.values())) == 512
+    assert sum(map(len, sequences.values())) == 4 * tokens
+    assert max(map(len, sequences.values())) == 512
     assert sorted(sequences) == list(range(len(sequences))) and len(sequences) <= tokens / 128 + 3
 
 

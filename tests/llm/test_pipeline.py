@@ -33,7 +33,9 @@ def root(tmp_path):
     draw = random.Random(1)
     texts = [prose(draw, 80) + " grümpf błarg" * (number in TOXIC) for number in range(100)]
     question = words(draw, 20)
-    texts += [texts[1], texts[2].replace(" ", "\n", 60), f"{prose(draw, 80)} {' '.join(question[:10])}"]
+    texts += [
+        texts[1], texts[2].replace(" ", "\n", 60), f"{prose(draw, 80)} {' '.join(question[:10])}"
+    ]
     labels = [(number, int(number in TOXIC)) for number in range(70)]
     return write_corpus(tmp_path, [*enumerate(texts), *ODD_ROWS], labels, [(1, " ".join(question))])
 
@@ -43,7 +45,9 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, root):
     columns, left = docs.dtypes, [row.doc_id for row in docs.collect()]
     *filters, (_, pack) = corpus_pipeline.STAGES
     # The odd rows have one repeat, with the id -6.
-    for (_, apply), dropped in zip(filters, [TOXIC, [COPY], [REWRAPPED, -6], [LEAKED]], strict=True):
+    for (_, apply), dropped in zip(
+        filters, [TOXIC, [COPY], [REWRAPPED, -6], [LEAKED]], strict=True
+    ):
         docs = stage(apply(spark, docs, root))
         for doc_id in dropped:
             left.remove(doc_id)

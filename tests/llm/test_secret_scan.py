@@ -36,7 +36,9 @@ def base64_of(data):
 
 
 def armoured(data, line_break="\n"):
-    lines = ["-----BEGIN TEST KEY-----", *textwrap.wrap(base64_of(data), 64), "-----END TEST KEY-----"]
+    lines = [
+        "-----BEGIN TEST KEY-----", *textwrap.wrap(base64_of(data), 64), "-----END TEST KEY-----"
+    ]
     return line_break.join(lines)
 
 
@@ -47,7 +49,9 @@ def web_token(header, signature_bytes):
 
 def confirmed(text):
     found = secret_scan.secrets_in(text.encode())
-    return [(kind, text[start:end]) for kind, start, end in found if kind not in secret_scan.PATTERNS]
+    return [
+        (kind, text[start:end]) for kind, start, end in found if kind not in secret_scan.PATTERNS
+    ]
 
 
 NOISE = random.Random(0).randbytes(256)
@@ -105,14 +109,18 @@ def test_damaged_keys_never_break_the_scan(key, place, damage):
     assert len(confirmed(armoured(key[:place] + damage + key[place + len(damage) :]))) <= 1
 
 
-PARTS = ["Token", "PASSWORD", "api_key", "ApiKey", "ſecret", "=", ":", " ", '"', "é", "AKIA", "ABCD1234"]
+PARTS = [
+    "Token", "PASSWORD", "api_key", "ApiKey", "ſecret", "=", ":", " ", '"', "é", "AKIA", "ABCD1234"
+]
 
 
 @given(st.lists(st.sampled_from([*PARTS, "abcdef012345", "x.", "\n"]), max_size=20).map("".join))
 @settings(deadline=None, database=None, max_examples=1000)
 def test_patterns_equal_matching_first_and_dropping_short_matches_after(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    rules = [
+        ("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+    ]
     expected = [
         (kind, *match.span())
         for kind, pattern, group, least in rules

@@ -12,20 +12,26 @@ from mixlens.llm import suffix_dedup, suffix_sort
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import assert_rows
 
-REPETITIVE = st.lists(st.sampled_from([b"a" * 9, b"abab", b"\0", b"\xff"]), max_size=60).map(b"".join)
+REPETITIVE = st.lists(
+    st.sampled_from([b"a" * 9, b"abab", b"\0", b"\xff"]), max_size=60
+).map(b"".join)
 
 
 def by_counting_windows(rows, length):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     counts = Counter(
-        data[start : start + length] for _, data in encoded for start in range(len(data) - length + 1)
+        data[start : start + length]
+        for _, data in encoded
+        for start in range(len(data) - length + 1)
     )
     for doc_id, data in encoded:
         gone = np.zeros(len(data), bool)
         for start in range(len(data) - length + 1):
             if counts[data[start : start + length]] > 1:
                 gone[start : start + length] = True
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        runs = [
+            list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone
+        ]
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         yield doc_id, len(data), [(run[0], run[-1] + 1) for run in runs], kept
 
@@ -53,7 +59,9 @@ def test_hashes_alone_find_the_common_extensions_and_the_order(data, depth):
     assert hashes.common_extension(order[:-1], order[1:], depth).tolist() == shared
 
 
-@pytest.mark.parametrize(("length", "sort_bytes"), [(200, suffix_dedup.SORT_BYTES), (200, 900), (9, 40)])
+@pytest.mark.parametrize(
+    ("length", "sort_bytes"), [(200, suffix_dedup.SORT_BYTES), (200, 900), (9, 40)]
+)
 def test_exactly_the_repeated_bytes_go(spark, length, sort_bytes):
     draw = random.Random(1)
     passage = prose(draw, 150)

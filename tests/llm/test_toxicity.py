@@ -52,9 +52,11 @@ def test_whole_texts_are_read_and_odd_rows_kept(spark, model):
 
 
 def test_ratios_are_those_of_naive_bayes(spark):
-    """The padded texts have the 3-grams ' a ' (in 3 toxic ones), 'a a' (in 1) and ' b ' (2 clean)."""
+    """The 3-grams are ' a ' (in 3 toxic texts), 'a a' (in 1) and ' b ' (in 2 clean ones)."""
     rows = [(1, b"a"), (1, b"A"), (1, b"a a"), (0, b"b"), (0, b"B")]
-    examples, training = table(spark, rows, label=pa.int32(), data=pa.binary()), Training(range(3, 4))
+    examples, training = table(
+        spark, rows, label=pa.int32(), data=pa.binary()
+    ), Training(range(3, 4))
     ratios = dict(zip(*toxicity._log_count_ratios(examples, {"clean": 2, "toxic": 3}, training)))
     (a,), (b,) = (toxicity.ngram_slots(text, training) for text in (b"a", b"b"))
     assert ratios == pytest.approx({a: np.log((4 / 7) / (1 / 5)), b: np.log((1 / 7) / (3 / 5))})
@@ -74,7 +76,9 @@ def test_labels_of_one_class_give_a_constant_score(spark, known, score):
 
 def test_empty_texts_give_the_base_rate_and_a_tie_is_rejected(spark):
     docs = documents(spark, [(1, ""), (2, None)])
-    assert_rows(toxicity.without_toxic(docs, toxicity.fit(docs, labels(spark, [(1, 0), (2, 1)]))), [])
+    assert_rows(
+        toxicity.without_toxic(docs, toxicity.fit(docs, labels(spark, [(1, 0), (2, 1)]))), []
+    )
 
 
 def test_an_empty_table(spark, model):

@@ -15,7 +15,9 @@ CLASHING = (
 
 
 def words(draw, count):
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 8))) for _ in range(count)]
+    return [
+        "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 8))) for _ in range(count)
+    ]
 
 
 def prose(draw, count):
@@ -51,7 +53,9 @@ ODD_ROWS = [
 
 def table(spark, rows, **kinds):
     schema = pa.schema(kinds)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(kinds, row)) for row in rows], schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(kinds, row)) for row in rows], schema)
+    )
 
 
 def with_clashing_columns(rows):
