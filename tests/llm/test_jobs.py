@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from mixlens import cli
 from mixlens.llm import jobs, jobs_sql, secret_scan
 from tests.llm.test_chunk_dedup import one_by_one
 from tests.llm.test_decontamination import by_trying_every_window
@@ -101,3 +102,8 @@ def test_urls(spark, root):
     for page_id, url, _ in pages:
         assert f"://{judged[page_id].host}{judged[page_id].path}" in url
     assert {row.verdict for row in judged.values()} == {"allow", "block"}
+
+
+def test_the_command_line_stores_a_result(spark, root, rows, output):
+    cli.main(["find_contamination", root, str(output), "--window-words", "5"], [jobs])
+    assert spark.read.parquet(str(output / "find_contamination")).count() == len(rows)
