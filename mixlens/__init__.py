@@ -5,4 +5,4 @@ root. ``operators`` holds the same work as functions from DataFrames to DataFram
 skew-proof shapes in ``plans``. ``sources`` and ``stores`` do the reading and writing.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

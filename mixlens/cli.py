@@ -5,6 +5,7 @@ import inspect
 import logging
 import time
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from mixlens.jobs import (
     csv_files,
     graphs,
     ingest,
+    maintenance,
     playlists,
     predictions,
     quality,
@@ -38,6 +40,7 @@ JOB_MODULES = (
     variants,
     runs,
     updates,
+    maintenance,
     quality,
     playlists,
     graphs,
@@ -48,10 +51,10 @@ JOB_MODULES = (
 _CHOICES = {"counting": COUNTINGS, "result_format": RESULT_FORMATS}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function that needs nothing but a session and an input root, by name."""
     found = {}
-    for module in JOB_MODULES:
+    for module in modules:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [each.name for each in parameters if each.default is each.empty]
@@ -82,7 +85,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--result-format", choices=RESULT_FORMATS, default="parquet")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="mixlens", description="Playlist analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -98,35 +101,40 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("output_root", help="a different folder or URI to write to")
         return command
 
-    for number, (analysis, variant) in variants.NUMBERED_JOBS.items():
+    numbered = variants.NUMBERED_JOBS if variants in modules else {}
+    for number, (analysis, variant) in numbered.items():
         command = add_command(str(number), f"Compute {analysis} by {variant} from raw CSV files.")
         command.add_argument("--target", default=DEFAULT_TARGET)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         _add_options(add_command(name, inspect.getdoc(job).replace("``", "")), job)
     return parser
 
 
-def run_job(spark: SparkSession, name: str, input_root: str, output_root: str, **options) -> None:
-    """Run a job by name or number. A result that it only returns goes to a folder of its name."""
-    if name.isdigit():
-        variants.run_numbered_jobs(spark, input_root, output_root, [int(name)], **options)
-        return
-    job = jobs()[name]
+def run_job(
+    spark: SparkSession, job: Callable, input_root: str, output_root: str, **options
+) -> None:
+    """Run a job. A result that it only returns goes to a folder of its name."""
     if "output_root" in inspect.signature(job).parameters:
         job(spark, input_root, output_root, **options)
     else:
-        folder = child(resolve_output(spark, input_root, output_root), name)
+        folder = child(resolve_output(spark, input_root, output_root), job.__name__)
         result_format = options.pop("result_format", "parquet")
         write_result(job(spark, input_root, **options), folder, result_format)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run the job that the arguments name, and log how long it took."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name = options.pop("job")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = session_builder(f"mixlens {name}").getOrCreate()
     started = time.perf_counter()
-    run_job(spark, name, **options)
+    if name.isdigit():
+        roots = options.pop("input_root"), options.pop("output_root")
+        variants.run_numbered_jobs(spark, *roots, [int(name)], **options)
+    else:
+        run_job(spark, jobs(modules)[name], **options)
     log.info("Job %s took %.1f seconds", name, time.perf_counter() - started)

@@ -89,6 +89,12 @@ class _Pairs:
     def of_partner(self, name: str) -> np.ndarray:
         return self.cells[name].astype(np.int64)[self.cell_order[self.first_cells]]
 
+    def profiles(self) -> tuple[np.ndarray, np.ndarray]:
+        """The item's and the partner's repeats in the giants, a row for each pair."""
+        own = b"".join(self.batch["giants"].take(self.first_stripes).to_pylist())
+        other = self.cells["giants"][self.cell_order[self.first_cells]]
+        return np.frombuffer(own, self.cells.dtype["giants"])[self.group], other
+
     def total(self, counting: str) -> np.ndarray:
         """Each pair's score: the sum of its cells' weights, plus what the giant playlists add."""
         columns = self.batch.schema.names
@@ -106,12 +112,10 @@ class _Pairs:
             total = np.diff(self.first_cells, append=len(self.cells))
 
         if "giants" in columns:
-            other = self.cells["giants"][self.cell_order[self.first_cells]]
-            profiles = b"".join(self.batch["giants"].take(self.first_stripes).to_pylist())
-            own = np.frombuffer(profiles, self.cells.dtype["giants"])
+            own, other = self.profiles()
             own = own if counting == "pairs" else own > 0
             other = other > 0 if counting == "playlists" else other
-            total += np.einsum("ij,ij->i", own[self.group], other, dtype=np.int64)
+            total += np.einsum("ij,ij->i", own, other, dtype=np.int64)
         return total
 
     def jaccard(self, shared: np.ndarray) -> np.ndarray:
@@ -143,6 +147,26 @@ def all_totals(
         yield pa.record_batch([items[opens_list], *lists], names=["item", "partner", *countings])
 
 
+def single_meetings(batches: Batches, cell_type: np.dtype, giant_sources: Sequence[int]) -> Batches:
+    """Count, per item and source, the partners that it meets in no other source.
+
+    For a giant, that is those of the stripes' partners that it meets in no other giant.
+    """
+    for batch in _whole_shards(batches):
+        pairs = _Pairs(batch, cell_type)
+        sources = np.repeat(batch["source"].to_numpy(), pairs.stripe_lengths)
+        found = [(pairs.total("playlists"), sources[pairs.cell_order[pairs.first_cells]])]
+        if giant_sources:
+            common = np.logical_and(*pairs.profiles())
+            found.append((common.sum(axis=1), np.array(giant_sources)[common.argmax(axis=1)]))
+        for meetings, source in found:
+            single = (meetings == 1) & (pairs.item != pairs.partner)
+            rows = pa.table({"item": pairs.item[single], "source": source[single]})
+            groups = rows.group_by(rows.column_names, use_threads=False)
+            counted = groups.aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "partners"}).to_batches()
+
+
 def _leaders(
     group: np.ndarray, merit: np.ndarray, depth: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

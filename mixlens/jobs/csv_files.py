@@ -82,11 +82,12 @@ def compact_csv_batches(
     lines = csv_lines.without_headers(read_table(spark, input_root, "csv_lines"))
     kept = lines.where(F.col("line") != "").select("table_name", "line")
     merged = kept.repartition("table_name") if single_file else kept.hint("rebalance", "table_name")
-    # A reader would take U+FEFF at the start of a file for a byte order mark, so such lines go last.
+    # A reader takes U+FEFF at the start of a file for a byte order mark, so such lines go last.
     marked = F.col("line").startswith("\N{BYTE ORDER MARK}")
     merged.sortWithinPartitions("table_name", marked).write.partitionBy("table_name").text(folder)
-    written = spark.read.schema("line string, table_name string").text(folder, lineSep="\n")
-    return written.select(*kept.columns)
+    written = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    table = F.regexp_extract("_metadata.file_path", "table_name=([^/]+)/[^/]+$", 1)
+    return written.select(table, "value").toDF(*kept.columns)
 
 
 def csv_distinct_rows(

@@ -98,7 +98,9 @@ def playlist_track_core(
     return baskets.to_uris(core.select("pid", "item"), item="track_uri")
 
 
-def artist_communities(spark: SparkSession, input_root: str, max_iterations: int = 100) -> DataFrame:
+def artist_communities(
+    spark: SparkSession, input_root: str, max_iterations: int = 100
+) -> DataFrame:
     """Group the artists into genre-like communities by the playlists that they share.
 
     Labels spread through all playlists until they settle, which usually takes a few iterations; a

@@ -159,3 +159,47 @@ winner AS (
 SELECT (SELECT count(*) FROM kept) AS entries, (SELECT avg(mean) FROM means) AS result,
        (SELECT track_uri FROM winner) AS track2, (SELECT n FROM winner) AS count
 """
+
+FILE_INVENTORY = f"""
+WITH {PARSED_SLICES},
+usable AS (
+    SELECT file_name, arrived_at, nullif(
+        first(file_name) OVER (PARTITION BY body ORDER BY arrived_at, file_name), file_name
+    ) AS copy_of
+    FROM slice_files JOIN lenient_files USING (file_name)
+),
+held AS (
+    SELECT file_name, count(DISTINCT pid) AS n, count(DISTINCT pid) FILTER (turn = 1) AS n_new
+    FROM (
+        SELECT file_name, pid, rank() OVER (PARTITION BY pid ORDER BY arrived_at, file_name) AS turn
+        FROM slice_playlists JOIN usable USING (file_name)
+    ) GROUP BY file_name
+)
+SELECT file_name, strlen(body) AS size_bytes,
+       CASE WHEN body = '' THEN 'empty' WHEN usable.arrived_at IS NULL THEN 'unusable'
+            WHEN copy_of IS NOT NULL THEN 'copy' WHEN n_new < n THEN 'overlap' ELSE 'new'
+       END AS status,
+       copy_of, coalesce(n, 0) AS playlists, coalesce(n_new, 0) AS new_playlists
+FROM slice_files LEFT JOIN usable USING (file_name) LEFT JOIN held USING (file_name)
+"""
+
+REBUILT_ENTRIES = """
+WITH headers AS (
+    SELECT pid, coalesce(min(playlist_name), '') AS playlist_name,
+           coalesce(max(num_followers), 0) AS num_followers
+    FROM (FROM playlists UNION ALL BY NAME SELECT pid FROM tracks_in_playlist) GROUP BY pid
+),
+entries AS (
+    SELECT pid, (row_number() OVER (PARTITION BY pid ORDER BY pos, track_uri) - 1)::INT AS pos,
+           track_uri, coalesce(track_name, '') AS track_name,
+           coalesce(duration_ms, 0) AS duration_ms, coalesce(artist_uri, '') AS artist_uri,
+           coalesce(artist_name, '') AS artist_name, coalesce(album_uri, '') AS album_uri,
+           coalesce(album_name, '') AS album_name
+    FROM tracks_in_playlist
+    LEFT JOIN (SELECT min(COLUMNS(*)) FROM tracks GROUP BY track_uri) USING (track_uri)
+    LEFT JOIN (SELECT min(COLUMNS(*)) FROM artists GROUP BY artist_uri) USING (artist_uri)
+    WHERE track_uri IS NOT NULL
+)
+SELECT (pid - (pid % 1000 + 1000) % 1000) // 1000 AS slice_no, *
+FROM headers LEFT JOIN entries USING (pid)
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixlens.operators import albums, catalog, playlists, recommend, sequences, sketches
+from mixlens.operators import albums, catalog, cohesion, playlists, recommend, sequences, sketches
 from mixlens.operators.updates import delivered_entries
 from mixlens.plans.joins import tagged_union
 from mixlens.sources.results import resolve_output
@@ -43,6 +43,16 @@ def playlist_profile(spark: SparkSession, input_root: str) -> DataFrame:
     return playlists.profiles(headers, *_entries_and_tracks(spark, input_root))
 
 
+def playlist_cohesion(spark: SparkSession, input_root: str) -> DataFrame:
+    """Measure how well each playlist's tracks belong together, and find the one that fits least.
+
+    Two tracks go together if another playlist holds both too. Returns each pid with two or more
+    distinct_tracks, its ``cohesion`` (the share of its pairs that go together), and the odd_track
+    that goes with the fewest others, with that number as odd_fit.
+    """
+    return cohesion.playlist_cohesion(read_entries(spark, input_root))
+
+
 def next_track_transitions(spark: SparkSession, input_root: str) -> DataFrame:
     """Count which track directly follows which.
 

@@ -1,6 +1,6 @@
 """What the descriptive jobs return, in DuckDB SQL."""
 
-from mixlens.jobs.shared_sql import CONTENTS, FOLLOWERS, TRACK_ARTISTS, lower_case
+from mixlens.jobs.shared_sql import CONTENTS, FOLLOWERS, SHARED_PLAYLISTS, TRACK_ARTISTS, lower_case
 
 _SLOTS = """slots AS (
     SELECT pid, pos::BIGINT AS pos, min(track_uri) AS track_uri
@@ -105,3 +105,16 @@ FROM named JOIN contents USING (pid) WHERE name_playlists >= 3
 GROUP BY name_key, track_uri, name_playlists
 QUALIFY rank <= 10
 """
+
+COHESION = f"""
+WITH {SHARED_PLAYLISTS},
+fits AS (
+    SELECT a.pid, a.track_uri, count(*) FILTER (shared > 1) AS fit
+    FROM contents a JOIN contents b ON a.pid = b.pid
+    JOIN shared_playlists ON track1 = a.track_uri AND track2 = b.track_uri
+    GROUP BY ALL
+)
+SELECT pid, count(*) AS distinct_tracks, avg(fit) / (count(*) - 1) AS cohesion,
+       first(track_uri ORDER BY fit, track_uri) AS odd_track, min(fit) AS odd_fit
+FROM fits GROUP BY pid
+"""

@@ -102,3 +102,16 @@ SELECT run, stage_id, count(*) AS task_count,
        CASE WHEN median_task_ms > 0 THEN max_task_ms / median_task_ms END AS skew
 FROM tasks WHERE stage_id IS NOT NULL GROUP BY run, stage_id
 """
+
+HOURLY_LOAD = f"""
+WITH {_EVENTS},
+touched AS (
+    SELECT *, unnest(range(floor(launched / 3600000)::BIGINT * 3600000, finished + 1, 3600000)) AS h
+    FROM tasks WHERE finished >= launched
+)
+SELECT h AS hour_start_ms, count(DISTINCT run) AS runs,
+       sum(least(finished, h + 3600000) - greatest(launched, h))::BIGINT AS task_ms,
+       count(*) FILTER (finished < h + 3600000) AS task_count,
+       coalesce(sum(written) FILTER (finished < h + 3600000), 0) / 1048576 AS shuffled_data_mb
+FROM touched GROUP BY h
+"""

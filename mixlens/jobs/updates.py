@@ -11,8 +11,9 @@ A store remembers each playlist's version, so neither a repeated nor an older fe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.operators import updates
+from mixlens.operators import history, updates
 from mixlens.plans.joins import tagged_union
+from mixlens.plans.staging import stage
 from mixlens.schemas import FLAT_TABLES
 from mixlens.sources.files import child
 from mixlens.sources.results import resolve_output
@@ -25,6 +26,13 @@ from mixlens.stores.collection_store import (
     playlist_changes,
 )
 from mixlens.stores.pair_store import PairStore
+from mixlens.stores.table_store import TableStore
+
+_HISTORY_SCHEMAS = {
+    "deliveries": "pid long, modified_at timestamp_ntz, update_id long, track_uris array<string>",
+    "history": """pid long, track_uri string, from_version int, to_version int, added_on date,
+        removed_on date""",
+}
 
 
 def merge_catalog_updates(
@@ -40,11 +48,13 @@ def merge_catalog_updates(
     store = collection_store(spark, folder, *CATALOG_KEYS)
     feed = read_table(spark, input_root, "playlist_updates")
     if not store.commits:
-        store.commit({name: read_table(spark, input_root, name).distinct() for name in CATALOG_KEYS})
+        store.commit(
+            {name: read_table(spark, input_root, name).distinct() for name in CATALOG_KEYS}
+        )
     known, added = {name: store.read(name) for name in CATALOG_KEYS}, catalog_additions(store, feed)
     store.commit(added)
-    old, new = (tagged_union(rows).withColumn("is_new", F.lit(rows is added)) for rows in (known, added))
-    merged = old.unionByName(new)
+    earlier = tagged_union(known).withColumn("is_new", F.lit(False))
+    merged = earlier.unionByName(tagged_union(added).withColumn("is_new", F.lit(True)))
     return merged.select("table_name", *FLAT_TABLES["tracks"].names, "artist_name", "is_new")
 
 
@@ -56,7 +66,7 @@ def upsert_playlists(
     Both tables change at once. Returns the resulting playlists and entries by table_name.
     """
     folder = child(resolve_output(spark, input_root, output_root), "collection")
-    store = collection_store(spark, folder, *PLAYLIST_TABLES)
+    store = collection_store(spark, folder, *PLAYLIST_TABLES, "versions")
     feed = read_table(spark, input_root, "playlist_updates")
     if not store.commits:
         store.commit({name: read_table(spark, input_root, name) for name in PLAYLIST_TABLES})
@@ -98,3 +108,26 @@ def track_playlist_churn(spark: SparkSession, input_root: str) -> DataFrame:
     """
     feed, entries = read_tables(spark, input_root, "playlist_updates", "tracks_in_playlist")
     return updates.track_churn(updates.latest_versions(feed), entries)
+
+
+def playlist_track_history(
+    spark: SparkSession, input_root: str, output_root: str | None = None
+) -> DataFrame:
+    """Keep ``track_history``: when each track entered and left each playlist.
+
+    The stored entries are version 0. A call works out again only the playlists that it has new
+    versions of, so a late version corrects their history. Returns pid, track_uri, from_version,
+    to_version (the first without the track, or null), added_on and removed_on.
+    """
+    folder = child(resolve_output(spark, input_root, output_root), "track_history")
+    store = TableStore(spark, folder, _HISTORY_SCHEMAS, {"history": ["pid"]})
+    feed = read_table(spark, input_root, "playlist_updates")
+    if not store.commits:
+        store.commit({"history": history.unchanged_history(read_entries(spark, input_root))})
+    known = stage(store.read("deliveries", feed.select("pid")))
+    slim = feed.withColumn("track_uris", F.col("tracks.track_uri")).select(*known.columns)
+    new = stage(slim.join(known, "update_id", "left_anti").dropDuplicates(["update_id"]))
+    first_tracks = store.read("history", new.select("pid")).where("from_version = 0")
+    deliveries = known.join(new, "pid", "left_semi").unionByName(new)
+    store.commit({"deliveries": new, "history": history.track_history(first_tracks, deliveries)})
+    return store.read("history")

@@ -77,3 +77,26 @@ compared AS (
 SELECT update_id, pid, version, len(newer) - kept AS added, len(older) - kept AS removed, kept
 FROM (SELECT *, len(list_intersect(newer, older)) AS kept FROM compared)
 """
+
+TRACK_HISTORY = f"""
+WITH {CONTENTS},
+versions AS (
+    SELECT pid, tracks, modified_at::DATE AS day,
+           row_number() OVER (PARTITION BY pid ORDER BY modified_at NULLS FIRST, update_id)::INT
+               AS n
+    FROM (SELECT DISTINCT ON (update_id) * FROM playlist_updates)
+),
+held AS (
+    SELECT *, 0 AS n FROM contents UNION SELECT pid, unnest(tracks).track_uri, n FROM versions
+),
+stretches AS (
+    SELECT pid, track_uri, min(n) AS first_n, max(n) AS last_n
+    FROM (SELECT *, n - row_number() OVER (PARTITION BY pid, track_uri ORDER BY n) AS gap FROM held)
+    WHERE track_uri IS NOT NULL GROUP BY pid, track_uri, gap
+)
+SELECT s.pid, track_uri, first_n AS from_version, later.n AS to_version,
+       earlier.day AS added_on, later.day AS removed_on
+FROM stretches s
+LEFT JOIN versions earlier ON earlier.pid = s.pid AND earlier.n = first_n
+LEFT JOIN versions later ON later.pid = s.pid AND later.n = last_n + 1
+"""

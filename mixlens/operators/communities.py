@@ -25,7 +25,9 @@ def _volumes(nodes: DataFrame, name: str) -> DataFrame:
     return nodes.groupBy("label").agg(F.sum("degree").cast("double").alias(name))
 
 
-def _moved(members: DataFrame, own: DataFrame, others: DataFrame, links: int) -> tuple[DataFrame, int]:
+def _moved(
+    members: DataFrame, own: DataFrame, others: DataFrame, links: int
+) -> tuple[DataFrame, int]:
     """Let one side's nodes (id, degree, label) choose among the other's labels; count the moves."""
     node, other = own.columns[0], others.columns[0]
     offers = lookup(members, others, other).groupBy(node, "label").count()

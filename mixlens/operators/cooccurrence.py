@@ -64,7 +64,9 @@ class Links(NamedTuple):
         sources = lookup(self.classes, items, "item").groupBy("leader").agg(F.min("item"))
         onward = lookup(self.class_pairs, sources.toDF("item", "source"), "item")
         reached = onward.groupBy("partner").agg(F.min("source")).toDF("leader", "source")
-        return lookup(self.classes, reached, "leader").selectExpr("source AS item", "item AS partner")
+        return lookup(self.classes, reached, "leader").selectExpr(
+            "source AS item", "item AS partner"
+        )
 
 
 def pair_lists(
@@ -110,20 +112,39 @@ def strong_links(
     baskets: Baskets, min_shared: int, min_jaccard: float = 0.0, once: bool = False
 ) -> Links:
     """The pairs of ``shared_counts``, in a form that does not grow with the square of a giant."""
+    stripes, giants = _stripes(_with_traits(baskets, ["jaccard" if min_jaccard else "playlists"]))
+    pairs = one_row_per_pair(stripes.totals(["playlists"], min_shared, min_jaccard, once))
+    of_classes = _class_links(giants, min_shared, min_jaccard) if giants else ()
+    return Links(pairs.drop("playlists"), *of_classes)
 
-    def linked(stripes: Stripes, once: bool) -> DataFrame:
-        lists = stripes.totals(["playlists"], min_shared, min_jaccard, once)
-        return one_row_per_pair(lists).drop("playlists")
 
-    stripes, giants = _stripes(_with_traits(baskets, ["jaccard" if min_jaccard else "playlists"]))
-    if giants is None:
-        return Links(linked(stripes, once))
-    items, classes, _ = _classes(giants.members.withColumn("depth", F.lit(1)))
-    leaders = classes.selectExpr("leader AS item")
-    found = linked(_class_stripes(giants, classes, leaders), once=False)
-    class_pairs = lookup(found, classes.selectExpr("tag AS item", "leader"), "item")
-    class_pairs = stage(class_pairs.selectExpr("leader AS item", "partner"))
-    return Links(linked(stripes, once), items.select("item", "leader"), class_pairs)
+def partners_met_elsewhere(baskets: Baskets) -> DataFrame:
+    """For each (pid, item), its number of ``partners`` there that another playlist holds it with.
+
+    In an ordinary playlist, that is all but those that it meets just once. In a giant, it is those
+    that share a second giant with it, and those that share only this one but meet it in a stripe.
+    """
+    members = baskets.members.selectExpr("pid", "item", "pid AS source")
+    stripes, giants = _stripes(baskets.with_members(members))
+    giant_pids = giant_playlists(baskets)
+    in_giant = F.col("pid").isin(giant_pids)
+    singles = stripes.single_meetings(giant_pids).withColumnRenamed("source", "pid")
+    others = F.when(in_giant, 0).otherwise(F.col("size") - 1)
+    terms = [
+        lookup(members, sizes(members), "pid").withColumn("partners", others),
+        singles.withColumn("partners", F.when(in_giant, 1).otherwise(-1) * F.col("partners")),
+    ]
+    if giants:
+        classes, class_pairs = _class_links(giants, min_shared=2)
+        placed = lookup(giants.members.select("pid", "item"), classes, "item")
+        class_sizes = placed.groupBy("pid", F.col("leader").alias("partner")).count()
+        reached = (
+            class_pairs.join(class_sizes, "partner")
+            .groupBy("pid", F.col("item").alias("leader"))
+            .agg(F.expr("sum(count - int(item = partner)) AS partners"))
+        )
+        terms.append(lookup(placed, reached, ["pid", "leader"]))
+    return union_all(terms).groupBy("pid", "item").agg(F.sum("partners").alias("partners"))
 
 
 def best_partners(
@@ -193,7 +214,8 @@ def _with_traits(baskets: Baskets, measures: Sequence[str]) -> Baskets:
 
 def _cell_fields(members: DataFrame) -> dict[str, Column | str]:
     """What a member's cell tells about it. A tag has no cell."""
-    traits = [name for name in members.columns if name not in ("pid", "item", "copies", "depth")]
+    of_stripe = ("pid", "item", "copies", "depth", "source")
+    traits = [name for name in members.columns if name not in of_stripe]
     return {"partner": F.expr("if(item >= 0, item, NULL)"), **dict(zip(traits, traits))}
 
 
@@ -201,7 +223,9 @@ def _cell_format(baskets: Baskets, giants: int = 0) -> CellFormat:
     """Fit the cells to their values. Those that are not listed here are repeats in a playlist."""
     bounds = {"partner": baskets.last_item, "popularity": baskets.lengths.total}
     fields = [*_cell_fields(baskets.members), *["giants"] * bool(giants)]
-    return CellFormat(giants, **{name: bounds.get(name, baskets.lengths.largest) for name in fields})
+    return CellFormat(
+        giants, **{name: bounds.get(name, baskets.lengths.largest) for name in fields}
+    )
 
 
 def _cell_bounds(baskets: Baskets) -> DataFrame | None:
@@ -325,6 +349,17 @@ def _class_stripes(giants: Baskets, classes: DataFrame, partners: DataFrame) ->
     return stripes
 
 
+def _class_links(
+    giants: Baskets, min_shared: int, min_jaccard: float = 0.0
+) -> tuple[DataFrame, DataFrame]:
+    """The ``classes`` and ``class_pairs`` of ``Links``."""
+    items, classes, _ = _classes(giants.members.withColumn("depth", F.lit(1)))
+    stripes = _class_stripes(giants, classes, classes.selectExpr("leader AS item"))
+    found = one_row_per_pair(stripes.totals(["playlists"], min_shared, min_jaccard))
+    pairs = lookup(found, classes.selectExpr("tag AS item", "leader"), "item")
+    return items.select("item", "leader"), stage(pairs.selectExpr("leader AS item", "partner"))
+
+
 def _with_contenders(
     stripes: Stripes, giants: Baskets, measures: Sequence[str], min_shared: int
 ) -> Stripes:

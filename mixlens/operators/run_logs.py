@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from mixlens.functions.json_documents import with_document
 from mixlens.plans.ranking import medians, with_running_total
 from mixlens.plans.staging import stage
+from mixlens.plans.tiles import with_range
 from mixlens.schemas import LOG_EVENT
 
 BYTES_PER_MB = 1024 * 1024
+HOUR_MS = 3_600_000
 # The times of a job, and the columns for the lines on which they were last logged.
 _JOB_TIMES = {"start_ms": "start_line", "end_ms": "end_line"}
 
@@ -52,6 +54,8 @@ def events(log_lines: DataFrame, *keep: str) -> DataFrame:
         succeeded.alias("succeeded"),
         F.when(is_task, event["Stage ID"]).alias("stage_id"),
         F.when(succeeded, timing["Finish Time"] - timing["Launch Time"]).alias("task_ms"),
+        F.when(is_task, timing["Launch Time"]).alias("launch_ms"),
+        F.when(is_task, timing["Finish Time"]).alias("finish_ms"),
         F.coalesce(F.when(is_task, written), F.lit(0)).alias("shuffle_bytes"),
     )
 
@@ -172,3 +176,33 @@ def stage_skew(logged: DataFrame) -> DataFrame:
     return totals.join(medians(tasks, key, "task_ms", "median_task_ms"), key, "left").withColumn(
         "skew", F.when(median > 0, F.col("max_task_ms") / median)
     )
+
+
+def hourly_totals_by_part(logged: DataFrame) -> DataFrame:
+    """Share each task's time among the hours that it touches, and sum by hour, run and ``part``.
+
+    The task itself and its shuffle bytes count for the hour in which it finishes.
+    """
+    launch, finish, hour = F.col("launch_ms"), F.col("finish_ms"), F.col("hour_start_ms")
+    tasks = logged.where(finish >= launch).withColumn("first", launch - F.pmod(launch, HOUR_MS))
+    finishes = finish < hour + HOUR_MS
+    return (
+        with_range(tasks, F.expr(f"(finish_ms - first) DIV {HOUR_MS} + 1"), "number")
+        .withColumn("hour_start_ms", F.expr(f"first + (number - 1) * {HOUR_MS}"))
+        .groupBy("hour_start_ms", "run", "part")
+        .agg(
+            F.sum(F.least(finish, hour + HOUR_MS) - F.greatest(launch, hour)).alias("task_ms"),
+            F.count_if(finishes).alias("tasks"),
+            F.sum(F.when(finishes, F.col("shuffle_bytes")).otherwise(0)).alias("shuffle_bytes"),
+        )
+    )
+
+
+def hourly_load(parts: DataFrame) -> DataFrame:
+    """Fold ``hourly_totals_by_part`` into each hour's runs, task time, tasks and shuffle volume."""
+    return parts.groupBy("hour_start_ms").agg(
+        F.count_distinct("run").alias("runs"),
+        F.sum("task_ms").alias("task_ms"),
+        F.sum("tasks").alias("task_count"),
+        (F.sum("shuffle_bytes") / BYTES_PER_MB).alias("shuffled_data_mb"),
+    )

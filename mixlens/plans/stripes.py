@@ -13,6 +13,7 @@ Stripes may have further columns, and cells further fields of the same names. No
   Those playlists are added to every pair that some stripe mentions.
 * ``copies``, of the stripe only, multiplies the whole stripe.
 * ``depth``, of the stripe only, is how many partners to keep for the item.
+* ``source``, of the stripe only, numbers the playlist that it stems from.
 """
 
 from collections.abc import Callable, Sequence
@@ -114,6 +115,11 @@ class Stripes:
         best = self._summed(heavy, add_up, _RANKED)
         return (best if heavy is None else _with_shards_merged(stage(best), heavy)).drop("depth")
 
+    def single_meetings(self, giant_sources: Sequence[int]) -> DataFrame:
+        """Rows (item, source, partners) that add up to ``stripe_sums.single_meetings``."""
+        add_up = partial(stripe_sums.single_meetings, giant_sources=giant_sources)
+        return self._summed(self._heavy_items(), add_up, "item long, source long, partners long")
+
     def _heavy_items(self) -> DataFrame | None:
         """The items with too many cells for one task, and how many ``shards`` each needs."""
         if fits_one_task(self.max_item_cells):
@@ -133,11 +139,12 @@ class Stripes:
         rows = lookup(with_copies(self.rows), heavy, "item")
         offsets = F.sequence(F.lit(1), F.length("cells"), F.lit(size))
         partner = F.substring("cells", 1, self.cell_format.widths["partner"])
+        merges = {"copies": F.sum, "source": F.min}
         return (
             rows.withColumn("offset", F.explode(offsets))
             .withColumn("cells", F.substring("cells", F.col("offset"), size))
-            .groupBy(*(name for name in rows.columns if name != "copies"))
-            .agg(F.sum("copies").alias("copies"))
+            .groupBy(*(name for name in rows.columns if name not in merges))
+            .agg(*(merges[name](name).alias(name) for name in rows.columns if name in merges))
             .withColumn("shard", F.pmod(F.xxhash64(partner), F.col("shards")))
             .drop("shards")
         )

@@ -83,7 +83,7 @@ def describe(spark: SparkSession, path: str) -> FileInfo:
 
 
 def input_uris(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of each file that a scan has listed, empty ones too. The list stays in the JVM."""
+    """The ``uri`` of each file that a scan has listed, empty ones too. It stays in the JVM."""
     spark = scan.sparkSession
     as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
     uris = as_sequence(scan._jdf.inputFiles())

@@ -1,5 +1,7 @@
 """Publish a job's results below its output root."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def resolve_output(spark: SparkSession, input_root: str, output_root: str | None
     return str(output_root)
 
 
+def of_target(target: str) -> str:
+    """A folder name for what is stored about one target track."""
+    return f"to_{quote(target, safe='')}"
+
+
 def require_absent(spark: SparkSession, paths: list[str]) -> None:
     """Fail before anything is written if any of the paths is taken."""
     taken = [path for path in paths if files.exists(spark, path)]

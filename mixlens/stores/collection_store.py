@@ -11,14 +11,18 @@ PLAYLIST_TABLES = ("playlists", "tracks_in_playlist")
 CATALOG_KEYS = {"tracks": "track_uri", "artists": "artist_uri"}
 # The version of each playlist that a store holds. A playlist without a row was never updated.
 APPLIED_VERSIONS = "pid long, modified_at timestamp_ntz, update_id long"
+_SCHEMAS = {
+    **FLAT_TABLES,
+    "versions": APPLIED_VERSIONS,
+    "files": "file_name string, refusal string",
+    "stage": "stage string",
+}
+_KEYS = {**dict.fromkeys([*PLAYLIST_TABLES, "versions"], ["pid"]), "stage": []}
 
 
 def collection_store(spark: SparkSession, root: str, *names: str) -> TableStore:
-    """A store of some flat tables, in which a playlist's rows are replaced together."""
-    schemas = {name: FLAT_TABLES[name] for name in names}
-    if "playlists" in names:
-        schemas["versions"] = APPLIED_VERSIONS
-    return TableStore(spark, root, schemas, dict.fromkeys([*PLAYLIST_TABLES, "versions"], ["pid"]))
+    """A store of some flat tables, and of the records of what has been applied to them."""
+    return TableStore(spark, root, {name: _SCHEMAS[name] for name in names}, _KEYS)
 
 
 def unapplied_versions(store: TableStore, feed: DataFrame) -> DataFrame:

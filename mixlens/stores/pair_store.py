@@ -68,7 +68,9 @@ class PairStore(TableStore):
         versions = unapplied_versions(self, feed)
         arriving = updates.version_entries(versions)
         leaving = stage(self.read("entries", versions.select("pid")))
-        uris = stage(union_all([leaving, arriving]).selectExpr("track_uri AS uri").dropna().distinct())
+        uris = stage(
+            union_all([leaving, arriving]).selectExpr("track_uri AS uri").dropna().distinct()
+        )
         known = stage(self.read("tracks", uris))
         new_tracks, last_item = self._numbered(uris.join(known, "uri", "left_anti"))
         tracks = known.unionByName(new_tracks)

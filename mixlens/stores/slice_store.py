@@ -21,6 +21,19 @@ _SCHEMAS = {
 }
 
 
+def unseen_files(slice_files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The files whose file_name is not among those ``seen``.
+
+    They are found by name alone. Their earliest arrival then lets the scan skip older bodies.
+    """
+    unseen = slice_files.drop("body").join(seen, "file_name", "left_anti")
+    unseen, found = stage_measured(unseen, earliest=F.min("arrived_at").cast("string"))
+    if not found["earliest"]:
+        return slice_files.limit(0)
+    recent = slice_files.where(f"arrived_at >= TIMESTAMP_NTZ '{found['earliest']}'")
+    return recent.join(unseen, "file_name", "left_semi")
+
+
 class SliceStore(TableStore):
     """The four flat tables, the record of ``files``, and a ``quarantine`` of refused files."""
 
@@ -40,15 +53,10 @@ class SliceStore(TableStore):
         self.commit({**tables, "files": record, "quarantine": quarantine}, batch)
 
     def load_unseen(self, slice_files: DataFrame) -> None:
-        """Load the files that no batch has loaded or refused, if there are any, as the next batch.
-
-        They are found by name alone. Their earliest arrival then lets the scan skip older bodies.
-        """
-        unseen = slice_files.drop("body").join(self.read("files"), "file_name", "left_anti")
-        unseen, found = stage_measured(unseen, earliest=F.min("arrived_at").cast("string"))
-        if found["earliest"]:
-            recent = slice_files.where(f"arrived_at >= TIMESTAMP_NTZ '{found['earliest']}'")
-            self.load(recent.join(unseen, "file_name", "left_semi"), self.next_number)
+        """Load the files that no batch has loaded or refused, if any, as the next batch."""
+        unseen = unseen_files(slice_files, self.read("files"))
+        if not unseen.isEmpty():
+            self.load(unseen, self.next_number)
 
     def load_record(self) -> DataFrame:
         """Each file's batch and outcome, with its rows as counted in the tables themselves."""

@@ -123,13 +123,15 @@ class TableStore:
     def _write(self, name: str, changes: DataFrame | None, number: int) -> None:
         if changes is None:
             changes = self.read(name) if self._is_snapshot(name) else self._scan(name, [])
-        rows = union_all([changes, self._scan(name, []).select(REMOVED)])
+        rows = union_all([self._scan(name, []).select(REMOVED), changes])
         span = self._span(name, len(self.commits))
         if span > 1 and not self._is_snapshot(name):
             earlier = self._scan(name, list(self._live_commits(name, span - 1)))
             earlier = self._without_replaced(name, earlier, span - 1)
             if name in self.keys:
-                earlier = _not_in(earlier, rows.withColumn("commit", F.lit(number)), self.keys[name])
+                earlier = _not_in(
+                    earlier, rows.withColumn("commit", F.lit(number)), self.keys[name]
+                )
             rows = union_all([earlier, rows])
         if span > len(self.commits):
             rows = rows.where(F.col(REMOVED).isNull())
@@ -166,14 +168,17 @@ def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
     return union_all([rows, keys.withColumn(REMOVED, F.lit(True))])
 
 
-def read_committed(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame | None:
+def read_committed(
+    spark: SparkSession, root: str, name: str, schema: StructType
+) -> DataFrame | None:
     """A table of the store at ``root``, whichever job keeps it; None if no commit has it."""
     if not files.exists(spark, files.child(root, name)):
         return None
     store = TableStore(spark, root, {name: schema})
     if not store.commits:
         return None
-    for marker in files.matching(spark, files.child(root, name, f"commit={store.commits[0]}"), "_*"):
+    first_commit = files.child(root, name, f"commit={store.commits[0]}")
+    for marker in files.matching(spark, first_commit, "_*"):
         kind, *keys = marker.name.split("-")
         if kind == _KEYS_MARKER:
             store.keys = {name: keys}

@@ -1,7 +1,5 @@
 """Streams over arriving slices, playlist entries, requests and log lines."""
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from mixlens.operators import run_logs, similarity
 from mixlens.operators.target import DEFAULT_TARGET, score_gains, summed_scores
 from mixlens.plans.staging import stage, stage_counted
 from mixlens.sources.files import child
-from mixlens.sources.results import resolve_output
+from mixlens.sources.results import of_target, resolve_output
 from mixlens.sources.tables import read_entries, stream_table
 from mixlens.stores.slice_store import SliceStore
 from mixlens.stores.table_store import TableStore
@@ -22,6 +20,12 @@ _RUN_SCHEMAS = {
     "metrics": """run string, total_job_time long, job_count long, shuffled_data_mb double,
         task_count long, skipped_lines long""",
 }
+_LOAD_SCHEMAS = {
+    "parts": """hour_start_ms long, run string, part string, task_ms long, tasks long,
+        shuffle_bytes long""",
+    "hours": """hour_start_ms long, runs long, task_ms long, task_count long,
+        shuffled_data_mb double""",
+}
 
 
 def stream_slice_ingest(
@@ -60,7 +64,7 @@ def stream_target_cooccurrence(
     output = resolve_output(spark, input_root, output_root)
     store = TableStore(
         spark,
-        child(output, "target_scores", f"of_{quote(target, safe='')}"),
+        child(output, "target_scores", of_target(target)),
         {
             "entries": "pid long, track_uri string",
             "scores": "track2 string, pairs long, occurrences long, playlists long",
@@ -144,3 +148,33 @@ def stream_run_metrics(
 
     drain_logs(input_root, store, refresh, files_per_batch, poll_seconds)
     return store.read("metrics").drop("skipped_lines")
+
+
+def stream_cluster_load(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Keep ``cluster_load``, an hourly timeline of all runs' tasks. Late tasks correct their hours.
+
+    The input is that of ``stream_run_metrics``. Returns hour_start_ms, the ``runs`` that had a task
+    in the hour, their task_ms within it, and the task_count and shuffled_data_mb of those that
+    finished in it.
+    """
+    folder = child(resolve_output(spark, input_root, output_root), "cluster_load")
+    part_key = ["hour_start_ms", "run", "part"]
+    store = TableStore(
+        spark, folder, _LOAD_SCHEMAS, {"parts": part_key, "hours": ["hour_start_ms"]}
+    )
+
+    def refresh(lines: DataFrame, number: int) -> None:
+        changed = stage(run_logs.hourly_totals_by_part(run_logs.events(lines, "part")), spark)
+        earlier = store.read("parts", changed.select("hour_start_ms"))
+        others = earlier.join(changed, part_key, "left_anti")
+        hours = run_logs.hourly_load(others.unionByName(changed))
+        store.commit({"parts": changed, "hours": hours}, number)
+
+    drain_logs(input_root, store, refresh, files_per_batch, poll_seconds)
+    return store.read("hours")

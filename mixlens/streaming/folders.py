@@ -39,7 +39,9 @@ def _spool(store: TableStore) -> str:
     return files.child(store.root, "spool")
 
 
-def _spool_new(store: TableStore, rows: DataFrame | None, key: list[str], per_file: int = 0) -> None:
+def _spool_new(
+    store: TableStore, rows: DataFrame | None, key: list[str], per_file: int = 0
+) -> None:
     """Add those rows to the spool whose key it does not have yet."""
     if rows is None:
         return
@@ -57,7 +59,11 @@ def _spooled(store: TableStore, schema: str, files_per_batch: int | None) -> Dat
 
 
 def drain_slices(
-    root: str, store: TableStore, apply: Apply, files_per_batch: int | None, poll_seconds: int | None
+    root: str,
+    store: TableStore,
+    apply: Apply,
+    files_per_batch: int | None,
+    poll_seconds: int | None,
 ) -> None:
     """``drain`` the slices below ``root`` as rows of ``slice_files``, whatever their names."""
     spark = store.spark
@@ -75,7 +81,11 @@ def drain_slices(
 
 
 def drain_logs(
-    root: str, store: TableStore, apply: Apply, files_per_batch: int | None, poll_seconds: int | None
+    root: str,
+    store: TableStore,
+    apply: Apply,
+    files_per_batch: int | None,
+    poll_seconds: int | None,
 ) -> None:
     """``drain`` the event logs below ``root`` as rows (log_file, part, line_no, line).
 
@@ -98,7 +108,9 @@ def drain_logs(
 
     def apply_logs(changed: DataFrame, number: int) -> None:
         # A log that has been renamed meanwhile comes again under its new name.
-        paths = [path for path in {row.path for row in changed.collect()} if files.exists(spark, path)]
+        paths = [
+            path for path in {row.path for row in changed.collect()} if files.exists(spark, path)
+        ]
         if paths:
             apply(raw_files.log_folder(spark, root, paths), number)
         else:

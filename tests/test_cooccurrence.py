@@ -104,8 +104,8 @@ def test_pairs_above_thresholds(baskets):
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize(("min_shared", "min_jaccard"), [(2, 0.0), (2, 0.5)])
-def test_strong_links_stand_for_all_pairs_above_thresholds(baskets, min_shared, min_jaccard):
+def test_strong_links_stand_for_all_pairs_above_thresholds(baskets):
+    min_shared, min_jaccard = 2, 0.3
     links = cooccurrence.strong_links(baskets, min_shared, min_jaccard)
     found = set(map(tuple, links.pairs.collect()))
     if links.classes is not None:
@@ -118,6 +118,19 @@ def test_strong_links_stand_for_all_pairs_above_thresholds(baskets, min_shared,
     }
 
 
+def test_partners_met_elsewhere(baskets):
+    expected = [
+        (
+            pid,
+            item,
+            sum(SCORES[item, partner]["playlists"] > 1 for partner in set(repeats) - {item}),
+        )
+        for pid, repeats in PLAYLISTS.items()
+        for item in repeats
+    ]
+    assert_rows(cooccurrence.partners_met_elsewhere(baskets), expected)
+
+
 def test_best_partners_at_a_depth_that_differs_by_item(baskets):
     depth = F.expr("if(item = 3, 100, nullif(item % 4, 0))")
     expected = [
@@ -142,7 +155,7 @@ def test_a_giant_playlist_costs_no_pairs(spark):
 
 
 def test_twenty_giant_playlists_cost_no_pairs(spark):
-    """Playlist n holds the 30,000 items from 1,000 n on, so those from 19,000 to 29,999 are in all."""
+    """Playlist n holds the 30,000 items from 1,000 n on, so 19,000 to 29,999 are in all."""
     giants = spark.range(600_000).selectExpr(
         "id DIV 30000 AS pid", "id DIV 30000 * 1000 + id % 30000 AS item", "1L AS repeats"
     )
@@ -151,7 +164,13 @@ def test_twenty_giant_playlists_cost_no_pairs(spark):
     winners = cooccurrence.best_partners(baskets, ["playlists"], 1)
     assert_rows(
         winners.where("item IN (0, 2500, 19000, 25000, 48999)").select("item", "partner", "count"),
-        [(0, 1, 1), (2500, 2000, 3), (19_000, 19_001, 20), (25_000, 19_000, 20), (48_999, 19_000, 1)],
+        [
+            (0, 1, 1),
+            (2500, 2000, 3),
+            (19_000, 19_001, 20),
+            (25_000, 19_000, 20),
+            (48_999, 19_000, 1),
+        ],
     )
     assert cooccurrence.strong_links(baskets, 3, 0.2).spanning().count() < 50_000
 

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import json
+import os
 import random
 from pathlib import Path
 
@@ -309,7 +310,9 @@ def test_an_empty_file_aborts(spark, tmp_path, output):
 def test_refusals_survive_the_next_batch(spark, tmp_path, output):
     for name in ("first", "second"):
         ingest.append_slices(spark, write_files(tmp_path / name, {f"{name}.json": "{"}), output)
-    assert sorted(lines_in(output / "refused_files")) == ["first.json,malformed", "second.json,malformed"]
+    assert sorted(lines_in(output / "refused_files")) == [
+        "first.json,malformed", "second.json,malformed"
+    ]
 
 
 def test_compaction_splits_a_large_table_and_returns_its_output(spark, tmp_path, output, settings):
@@ -318,8 +321,38 @@ def test_compaction_splits_a_large_table_and_returns_its_output(spark, tmp_path,
     draw = random.Random(0)
     lines = [f"{draw.random()},name" for _ in range(4000)]
     for part in range(4):
-        rows = [(f"{part}.csv", number, "artists", line) for number, line in enumerate(lines[part::4], 1)]
+        rows = [
+            (f"{part}.csv", number, "artists", line)
+            for number, line in enumerate(lines[part::4], 1)
+        ]
         add_part(tmp_path / "input", "csv_lines", rows)
     kept = csv_files.compact_csv_batches(spark, tmp_path / "input", output)
     assert len(kept.inputFiles()) > 1 and all(str(output) in part for part in kept.inputFiles())
     assert_rows(kept, [("artists", line) for line in lines])
+
+
+def test_the_inventory_lists_every_file_of_a_folder(spark, tmp_path):
+    one, both = slice_body(RAIN), slice_body(RAIN, playlist(2, []))
+    bodies = {"z": one, ".again": one, "_more": both, "empty": "", "cut": "é"}
+    for arrival, name in enumerate(bodies):
+        os.utime(Path(write_files(tmp_path, {name: bodies[name]}), name), (0, 1000 + arrival))
+    assert_rows(
+        ingest.slice_folder_inventory(spark, tmp_path),
+        [
+            ("z", len(one), "new", None, 1, 1),
+            (".again", len(one), "copy", "z", 1, 0),
+            ("_more", len(both), "overlap", None, 2, 1),
+            ("empty", 0, "empty", None, 0, 0),
+            ("cut", 2, "unusable", None, 0, 0),
+        ],
+    )
+
+
+def test_rebuilt_slices_pass_strict_normalisation(spark, csv_folder, tmp_path, output):
+    Path(csv_folder, "playlists.csv").write_text("1,One,1\n-1,Empty,0\n")
+    ingest.rebuild_slices(spark, csv_folder, output)
+    assert sorted(
+        part.parent.name for part in output.rglob("*.json")
+    ) == ["slice_no=-1", "slice_no=0"]
+    ingest.normalize_slices_strict(spark, output / "slices", tmp_path / "again", abort=True)
+    assert lines_in(tmp_path / "again/tracks_in_playlist") == ["1,t1,0", "1,t1,1", "1,t2,2"]

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from mixlens.jobs import graphs, predictions
-from tests.support import assert_rows, entries_of, write_tables
+from mixlens.jobs.shared_sql import TRACK_ARTISTS
+from mixlens.operators import embeddings, followed
+from tests.support import assert_rows, entries_of, frame, run_sql, write_tables
 
 GENRES = ["folk", "jazz", "metal", "soul"]
 TRACKS = [
@@ -142,8 +144,9 @@ def test_fewer_distinct_mixes_than_clusters(spark, tmp_path):
     assert len({row.cluster_id for row in rows}) == 3
 
 
-def test_communities_are_the_genres(spark, root):
+def test_communities_are_the_genres(spark, root, caplog):
     rows = graphs.artist_communities(spark, root).collect()
+    assert "have not settled" not in caplog.text
     communities = defaultdict(set)
     for row in rows:
         communities[genre_of(row.artist_uri)].add(row.community)
@@ -155,14 +158,79 @@ def test_communities_are_the_genres(spark, root):
 def test_followers_are_predicted_without_seeing_held_out_labels(spark, root, tmp_path):
     rows = predictions.predict_followed_playlists(spark, root).collect()
     assert {row.pid for row in rows} == {-1, -9, *range(600)}
-    followed, others = (
+    followed_ones, others = (
         np.array([row.probability for row in rows if row.held_out and row.followed == label])
         for label in (True, False)
     )
-    assert (followed[:, None] > others).mean() >= 0.75
+    assert (followed_ones[:, None] > others).mean() >= 0.75
 
     relabelled = write_collection(tmp_path, held_out_followers=100)
     again = predictions.predict_followed_playlists(spark, relabelled).select("pid", "probability")
     assert dict(again.collect()) == pytest.approx(
         {row.pid: row.probability for row in rows}, abs=2e-6
     )
+
+
+def test_communities_that_have_not_settled_are_reported(spark, root, caplog):
+    graphs.artist_communities(spark, root, max_iterations=1)
+    assert "have not settled" in caplog.text
+
+
+def test_every_position_of_a_track_gives_it_neighbours(spark):
+    entries = frame(spark, "tracks_in_playlist", entries_of({1: "abca"}))
+    items = spark.sql("SELECT * FROM VALUES ('a', 0L, 2), ('b', 1L, 1), ('c', 2L, 1)")
+    weights = embeddings.neighbour_weights(entries, items.toDF("uri", "item", "entries"))
+    assert_rows(weights.where("item = 0").select("partner"), [(0,), (1,), (2,)])
+
+
+def test_every_name_of_a_playlist_gives_it_features(spark):
+    names = frame(spark, "playlists", [(1, "Alpha", 1), (1, "Zulu time", 1)])
+    empty = (frame(spark, name, []) for name in ("tracks_in_playlist", "tracks"))
+    assert len(
+        followed.examples(names, *empty, 1 << 16).first().slots
+    ) == len(followed.MEASURES) + 3
+
+
+def test_clusters_of_the_sample_tables_fit_the_true_mixes(spark, data_folder):
+    sample = str(data_folder / "sf0.01")
+    _, counted = run_sql(
+        sample,
+        f"""WITH {TRACK_ARTISTS}
+        SELECT dense_rank() OVER (ORDER BY pid) - 1, dense_rank() OVER (ORDER BY artist_uri),
+            count(*)
+        FROM tracks_in_playlist JOIN track_artists USING (track_uri) GROUP BY pid, artist_uri""",
+    )
+    rows, columns, counts = np.array(counted).T
+    mixes = np.zeros((rows.max() + 1, columns.max() + 1))
+    mixes[rows, columns] = counts
+    mixes /= np.linalg.norm(mixes, axis=1, keepdims=True)
+
+    found = predictions.playlist_taste_clusters(spark, sample).orderBy("pid").collect()
+    _, own = np.unique([row.cluster_id for row in found], return_inverse=True)
+    means = np.array([mixes[own == cluster].mean(axis=0) for cluster in range(own.max() + 1)])
+    assert ((mixes - means[own]) ** 2).sum() <= 0.97 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
+    assert (((means**2).sum(axis=1) - 2 * mixes @ means.T).argmin(axis=1) == own).mean() >= 0.8
+
+
+def test_adjacent_tracks_of_the_sample_tables_have_close_vectors(spark, data_folder):
+    sample = str(data_folder / "sf0.01")
+    rows = predictions.learned_track_vectors(spark, sample).collect()
+    vectors = {row.track_uri: np.array(row.vector) for row in rows}
+    _, adjacent = run_sql(
+        sample,
+        """SELECT DISTINCT least(a.track_uri, b.track_uri), greatest(a.track_uri, b.track_uri)
+        FROM tracks_in_playlist a JOIN tracks_in_playlist b
+            ON a.pid = b.pid AND a.pos + 1 = b.pos AND a.track_uri <> b.track_uri""",
+    )
+    close = np.mean([vectors[a] @ vectors[b] for a, b in adjacent if {a, b} <= vectors.keys()])
+    assert close >= (np.mean(list(vectors.values()), axis=0) ** 2).sum() + 0.2
+
+
+def test_followers_of_the_sample_tables_are_predicted(spark, data_folder):
+    predicted = predictions.predict_followed_playlists(spark, str(data_folder / "sf0.1"))
+    rows = predicted.where("held_out").collect()
+    followed_ones, others = (
+        np.array([row.probability for row in rows if row.followed == label])
+        for label in (True, False)
+    )
+    assert (followed_ones[:, None] > others).mean() >= 0.65

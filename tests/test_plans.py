@@ -181,7 +181,8 @@ JOINS_ON_A_HIT = {
         baskets.members.toDF("partner", "item"), baskets.items.select("item", "item")
     ),
     "stored pairs": lambda baskets: pair_store._named(
-        baskets.members.toDF("partner", "item"), baskets.items.selectExpr("*", "array(item) AS giants")
+        baskets.members.toDF("partner", "item"),
+        baskets.items.selectExpr("*", "array(item) AS giants"),
     ),
 }
 

@@ -5,7 +5,7 @@ import random
 import pyarrow.dataset as ds
 import pytest
 
-from mixlens.jobs import averages, ingest, similarity, updates
+from mixlens.jobs import averages, ingest, maintenance, similarity, updates
 from mixlens.plans import joins
 from mixlens.sources.tables import read_entries
 from mixlens.stores import table_store
@@ -13,7 +13,7 @@ from mixlens.stores.pair_store import PairStore
 from mixlens.stores.table_store import TableStore, replacing
 from mixlens.streaming import arrivals
 from tests.odd_rows import day, entry, playlist, slice_body
-from tests.support import assert_rows, entries_of, stopped_at, write_tables
+from tests.support import add_part, assert_rows, entries_of, lines_in, stopped_at, write_tables
 
 pytestmark = pytest.mark.usefixtures("stoppable")
 
@@ -96,7 +96,9 @@ def test_a_folder_of_another_format_is_an_error(spark, tmp_path):
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_feeds_give_the_same_tables_in_either_order(spark, tmp_path, output, order):
-    feeds = [(7, 1, "Older", 1, day(2), [entry("a"), entry("z")]), (3, 1, "Newer", 1, day(20), MIXED[1:])]
+    feeds = [
+        (7, 1, "Older", 1, day(2), [entry("a"), entry("z")]), (3, 1, "Newer", 1, day(20), MIXED[1:])
+    ]
     for number in order:
         root = collection(tmp_path / f"feed{number}", feeds[number])
         tables = updates.upsert_playlists(spark, root, output)
@@ -121,3 +123,37 @@ def test_one_updated_playlist_writes_and_reads_only_its_own_rows(
         assert rows_written(output / folder, 1) <= 12 < 300 < rows_written(output / folder, 0)
     PairStore(spark, output / "cooccurrence").read("entries", spark.range(2).toDF("pid")).explain()
     assert "PushedFilters: [In(pid, [0,1])]" in capsys.readouterr().out
+
+
+def test_a_late_version_corrects_the_history(spark, tmp_path, output):
+    root = collection(tmp_path / "input", (1, 1, "", 1, day(9), [entry("a")]))
+    updates.playlist_track_history(spark, root, output)
+    add_part(root, "playlist_updates", [(2, 1, "", 1, day(3), [entry("b")])])
+    third, ninth = day(3).date(), day(9).date()
+    assert_rows(
+        updates.playlist_track_history(spark, root, output).where("pid = 1").drop("pid"),
+        [("a", 0, 1, None, third), ("a", 2, None, ninth, None), ("b", 0, 2, None, ninth)],
+    )
+
+
+def test_a_collection_is_maintained_across_stops_and_late_input(spark, tmp_path, output):
+    root = collection(tmp_path / "input", (1, 1, "New", 1, day(9), MIXED))
+    # The cut-off file is made up for the test.
+    files = [("cut", day(1), "{"), ("sound", day(1), slice_body(playlist(3, [entry("a", "A")])))]
+    add_part(root, "slice_files", files)
+    with stopped_at(output, "collection/_commits/1", once_written=True):
+        maintenance.maintain_collection(spark, root, output, "a")
+    assert_rows(
+        maintenance.maintain_collection(spark, root, output, "a"),
+        [("stored", 4, 2.0, "b", 1), ("ingested", 5, 5 / 3, "b", 1), ("updated", 6, 1.5, "b", 1)],
+    )
+    assert lines_in(output / "refused_files") == ["cut,malformed"]
+    assert lines_in(output / "results/to_a/stored/average") == ["2.0"]
+
+    add_part(root, "playlist_updates", [(2, 1, "Older", 1, day(2), [])])
+    add_part(
+        root, "slice_files", [("late", day(1), slice_body(playlist(1, MIXED), playlist(4, MIXED)))]
+    )
+    updated = maintenance.maintain_collection(spark, root, output, "a").where("stage = 'updated'")
+    assert_rows(updated, [("updated", 9, 1.5, "b", 2)])
+    assert read_entries(spark, output).count() == 9

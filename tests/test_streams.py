@@ -33,6 +33,7 @@ STREAMED_TABLE = {
     arrivals.stream_target_cooccurrence: "tracks_in_playlist",
     arrivals.stream_similar_requests: "target_requests",
     arrivals.stream_run_metrics: "run_log_lines",
+    arrivals.stream_cluster_load: "run_log_lines",
 }
 
 
@@ -125,6 +126,9 @@ def test_raw_logs_are_followed_as_they_grow_roll_and_finish(spark, tmp_path, out
         live = arrivals.stream_run_metrics(spark, write_files(history, changes), output)
         assert_rows(live.select("run", "total_job_time", "task_count"), expected)
         assert_rows(live, runs.run_metrics(spark, history).collect())
+        tasks = sum(count for *_, count in expected)
+        load = arrivals.stream_cluster_load(spark, history, output)
+        assert_rows(load, [(0, 2, tasks, tasks, tasks / 1024)])
 
     opening = f"{start(0, 1)}\n{task(0, 1)}\n"
     assert_current(
