@@ -1,8 +1,9 @@
 """Score texts for toxicity with a linear model over character n-grams.
 
 An n-gram's feature is not 1 but its naive Bayes log-count ratio, and a logistic regression weighs
-those (Wang and Manning, "Baselines and bigrams"). Only n-grams whose counts differ significantly
-between the classes become features, so that a wrong label does not make a whole text suspect.
+those (Wang and Manning, "Baselines and bigrams"). Only n-grams whose counts differ clearly between
+the classes become features. That keeps a text's vector short, and a wrong label from making all of
+a text's n-grams suspect.
 """
 
 import math
@@ -33,17 +34,21 @@ class Training:
         ngram_sizes: The lengths of the n-grams, in characters.
         slot_bits: N-grams are hashed into 2 ** slot_bits slots.
         max_examples: The most labelled documents to learn from, drawn by a hash of their ids.
+        min_significance: The G statistic that an n-gram needs; 10.83 is the 0.1% level.
+        min_ratio: How many times more common in one class than in the other it has to be.
         max_features: The most n-grams in the model; the most significant are taken.
         smoothing: Added to each count of the naive Bayes ratios.
         penalty: The strength of the regression's L2 penalty, in examples.
     """
 
-    ngram_sizes: range = range(3, 6)
+    ngram_sizes: range = range(3, 7)
     slot_bits: int = 22
     max_examples: int = 200_000
+    min_significance: float = 10.83
+    min_ratio: float = 2.0
     max_features: int = 200_000
     smoothing: float = 1.0
-    penalty: float = 4.0
+    penalty: float = 1.0
 
 
 def ngram_slots(data: bytes, training: Training) -> np.ndarray:
@@ -142,13 +147,14 @@ def _log_count_ratios(
     )
     if not totals["slots"]:
         return np.empty(0, np.int64), np.empty(0)
-    # Chance alone reaches about 2 ln(slots). Few examples cannot, so then the bar is lowered.
-    bar = min(2 * math.log(totals["slots"]), totals["best"] / 2)
+    # With very few examples nothing is significant, so then the bar is lowered.
+    bar = min(training.min_significance, totals["best"] / 2)
     toxic, clean = (
         (F.col(name) + training.smoothing) / totals[name] for name in ("toxic", "clean")
     )
     chosen = (
         counts.where(F.col("significance") >= bar)
+        .where(F.greatest(toxic / clean, clean / toxic) >= training.min_ratio)
         .orderBy(F.desc("significance"), "slot")
         .limit(training.max_features)
         .select("slot", F.log(toxic / clean).alias("ratio"))
