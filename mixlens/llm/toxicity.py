@@ -34,8 +34,8 @@ class Training:
         ngram_sizes: The lengths of the n-grams, in characters.
         slot_bits: N-grams are hashed into 2 ** slot_bits slots.
         max_examples: The most labelled documents to learn from, drawn by a hash of their ids.
-        min_significance: The G statistic that an n-gram needs; 10.83 is the 0.1% level.
-        min_ratio: How many times more common in one class than in the other it has to be.
+        min_ratio: How many times more common in one class than in the other an n-gram has to be.
+        chance_share: About the greatest share of the features that may be there by chance.
         max_features: The most n-grams in the model; the most significant are taken.
         smoothing: Added to each count of the naive Bayes ratios.
         penalty: The strength of the regression's L2 penalty, in examples.
@@ -44,8 +44,8 @@ class Training:
     ngram_sizes: range = range(3, 7)
     slot_bits: int = 22
     max_examples: int = 200_000
-    min_significance: float = 10.83
     min_ratio: float = 2.0
+    chance_share: float = 0.02
     max_features: int = 200_000
     smoothing: float = 1.0
     penalty: float = 1.0
@@ -130,6 +130,17 @@ def _significance(clean_texts: int, toxic_texts: int) -> Column:
     return 2 * (apart - likelihood(F.lit(clean_texts), F.lit(toxic_texts)))
 
 
+def _discoveries(significance: np.ndarray, tested: int, chance_share: float) -> int:
+    """How many of some falling G statistics stand out from chance (Benjamini and Hochberg, 1995).
+
+    With very few examples none does, and those within half of the best are taken instead.
+    """
+    chances = np.array([math.erfc(math.sqrt(max(value, 0) / 2)) for value in significance])
+    ranks = np.arange(1, len(chances) + 1)
+    passing = ranks[chances * tested <= ranks * chance_share]
+    return int(passing[-1] if len(passing) else (2 * significance >= significance[:1]).sum())
+
+
 def _log_count_ratios(
     examples: DataFrame, sizes: dict[str, int], training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -141,26 +152,23 @@ def _log_count_ratios(
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .withColumn("significance", _significance(sizes["clean"], sizes["toxic"])),
         slots=F.count("*"),
-        best=F.max("significance"),
         clean=F.sum(F.col("clean") + training.smoothing),
         toxic=F.sum(F.col("toxic") + training.smoothing),
     )
     if not totals["slots"]:
         return np.empty(0, np.int64), np.empty(0)
-    # With very few examples nothing is significant, so then the bar is lowered.
-    bar = min(training.min_significance, totals["best"] / 2)
     toxic, clean = (
         (F.col(name) + training.smoothing) / totals[name] for name in ("toxic", "clean")
     )
-    chosen = (
-        counts.where(F.col("significance") >= bar)
-        .where(F.greatest(toxic / clean, clean / toxic) >= training.min_ratio)
+    ranked = (
+        counts.where(F.greatest(toxic / clean, clean / toxic) >= training.min_ratio)
         .orderBy(F.desc("significance"), "slot")
         .limit(training.max_features)
-        .select("slot", F.log(toxic / clean).alias("ratio"))
+        .select("slot", "significance", F.log(toxic / clean).alias("ratio"))
         .toArrow()
-        .sort_by("slot")
     )
+    count = _discoveries(ranked["significance"].to_numpy(), totals["slots"], training.chance_share)
+    chosen = ranked[:count].sort_by("slot")
     return chosen["slot"].to_numpy(), chosen["ratio"].to_numpy()
 
 
