@@ -1,10 +1,12 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from itertools import batched
+import re
+import string
+import struct
+from collections.abc import Sequence
 from pathlib import Path
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,17 +16,21 @@ from mixlens.llm.documents import per_text, per_worker, utf8
 # Ids are kept as unsigned little-endian integers of this many bytes, one after the other.
 ID_BYTES = 4
 # The most words, and the longest, whose ids a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 650_000
 REMEMBERED_WORD_BYTES = 40
-# New words are tokenised many to a call, with a word of one token between them.
-_SEPARATOR = b" ~ "
-_WORDS_PER_CALL = 1024
-# A text on which a tokenizer shows whether white space does more than separate words.
-_PROBE = b" The  probe,\tit's\n\nin 2 parts. "
 
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([{re.escape(string.punctuation)}]*)")
+# A text on which a tokenizer shows whether it treats words, and their punctuation, on their own.
+_PROBE = " \t\n".join(["", _LETTERS, "it's 42", *(f"A{mark} " for mark in string.punctuation)])
 
-class Encoder:
-    """A tokenizer that remembers words, if it treats each word on its own. Ids are unchanged."""
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class Encoder(dict):
+    """A tokenizer that remembers the ids of words, if it treats each on its own. No id changes."""
 
     def __init__(self, definition: str):
         # Spark already runs a task on each core.
@@ -32,42 +38,48 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.separator = self._ids(_SEPARATOR)
-        self.by_words = len(self.separator) == 1 and self._by_words(_PROBE) == self._whole(_PROBE)
+        self.model = self.tokenizer.model
+        self.spelling = {ord(letter): self._spelled(letter) for letter in _LETTERS}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        hides_in_words = any(_PLAIN_WORD.fullmatch(token.content.strip()) for token in added)
+        self.by_words = not hides_in_words and self._by_words(
+            _PROBE.encode()
+        ) == self._whole(_PROBE)
 
     def encode(self, data: bytes) -> bytes:
         """The ids of a UTF-8 text, without special tokens."""
-        return self._by_words(data) if self.by_words else self._whole(data)
+        return self._by_words(data) if self.by_words else self._whole(data.decode(errors="replace"))
 
-    def _ids(self, data: bytes) -> np.ndarray:
-        text = data.decode("utf-8", "replace")
+    def _whole(self, text: str) -> bytes:
         [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, f"<u{ID_BYTES}")
-
-    def _whole(self, data: bytes) -> bytes:
-        return self._ids(data).tobytes()
-
-    def _each(self, words: tuple[bytes, ...]) -> list[bytes]:
-        ids = self._ids(_SEPARATOR.join(words))
-        cuts = (np.flatnonzero(ids == self.separator) * ID_BYTES).tolist()
-        if len(cuts) != len(words) - 1:
-            return [self._whole(word) for word in words]
-        joined = ids.tobytes()
-        return [joined[a + ID_BYTES : b] for a, b in zip([-ID_BYTES, *cuts], [*cuts, len(joined)])]
+        return _packed(encoding.ids)
 
     def _by_words(self, data: bytes) -> bytes:
-        words = data.split()
-        encoded = list(map(self.known.get, words))
-        gaps = [place for place, ids in enumerate(encoded) if ids is None]
-        new = {}
-        for some in batched({words[place] for place in gaps}, _WORDS_PER_CALL):
-            new.update(zip(some, self._each(some)))
-        for place in gaps:
-            encoded[place] = new[words[place]]
-        if len(self.known) + len(new) <= REMEMBERED_WORDS:
-            self.known.update(item for item in new.items() if len(item[0]) <= REMEMBERED_WORD_BYTES)
-        return b"".join(encoded)
+        return b"".join(map(self.__getitem__, data.split()))
+
+    def _spelled(self, letter: str) -> str:
+        """A letter as the tokenizer hands it to its model."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(
+            part for part, _ in splitter.pre_tokenize_str(letter)
+        ) if splitter else letter
+
+    def __missing__(self, word: bytes) -> bytes:
+        """Tokenise a new word. One of Latin letters goes straight to the model, which is faster."""
+        text = word.decode(errors="replace")
+        plain = _PLAIN_WORD.fullmatch(text)
+        if not (plain and plain[1]):
+            ids = self._whole(text)
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            ids = _packed(
+                [token.id for token in self.model.tokenize(text.translate(self.spelling))]
+            )
+        if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_WORD_BYTES:
+            self[word] = ids
+        return ids
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:

@@ -80,6 +80,7 @@ def test_a_plan_for_billions_of_items_is_small_and_places_them_all():
 
 
 PARTS = ["it", "'s", "ΟΔΟΣ", " ", "\n", "\x1c", "\xa0", "~", "42", "́", "<|endoftext|>", "?!", "語"]
+PARTS += ["Ünß", "µª", "<|", "'", "_."]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
