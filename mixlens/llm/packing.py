@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixlens.llm import bin_patterns
+from mixlens.plans.partitioning import parallelism
 from mixlens.plans.staging import stage
 
-# The pieces of one length, which may be most of the corpus, are numbered in this many parts.
-LANES = 4096
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "times", "first_sequence", "first_offset")
 
 
@@ -39,17 +38,20 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece (doc_id, piece, length, ...) a ``sequence_id`` and an ``offset`` in it.
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens, and have no gaps. Pieces of
-    equal length are placed in a fixed order of their ids. Every row is placed once, also a repeated
+    equal length take their places by a hash of their ids. Every row is placed once, also a repeated
     one or one with a null id. Other columns are kept, except those with the two new names. A length
     that is null or outside 1 to ``capacity`` is an error.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
     length = length.otherwise(F.raise_error(f"A length is not from 1 to {capacity}"))
+    # The pieces of one length, which may be most of the corpus, are numbered in as many lanes as
+    # there are tasks.
+    lane = F.pmod(F.xxhash64("doc_id", "piece"), parallelism(pieces.sparkSession))
     laned = stage(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"),
             length.alias("length"),
-            F.pmod(F.xxhash64("doc_id", "piece"), LANES).alias("lane"),
+            lane.alias("lane"),
         )
     )
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
