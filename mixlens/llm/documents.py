@@ -4,15 +4,20 @@ A table of documents has an integer ``doc_id`` and a ``text``. Either may be nul
 further columns may have any name.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from mixlens.llm.arrays import slices_by_size
+
+# A worker hands back its results after about this much text, which bounds their memory.
+SLICE_BYTES = 1 << 20
 # Stands in for a null doc_id, which thereby sorts after all others.
 LAST_ID = (1 << 63) - 1
 
@@ -51,8 +56,10 @@ def per_text(function: Callable[[bytes], Any], kind: DataType | str) -> Callable
     kind = DataType.fromDDL(kind) if isinstance(kind, str) else kind
     arrow_kind = to_arrow_type(kind)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text.as_py()) for text in texts], arrow_kind)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in slices_by_size(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+                yield pa.array(list(map(function, texts[rows].to_pylist())), arrow_kind)
 
     return F.arrow_udf(apply, kind)
 
