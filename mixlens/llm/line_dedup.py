@@ -21,7 +21,7 @@ WHITE_SPACE = " \t\r\f\x0b"
 # Lines are cut into shingles as UTF-32, in which the place of a character needs no search.
 CHARACTER_BYTES = 4
 # The shingles that one row brings to the aggregation, whose cost per row they share.
-SHINGLES_PER_ROW = 16
+SHINGLES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,9 @@ def _band_keys(lines: DataFrame, settings: LineSimilarity) -> DataFrame:
     chars, wide = settings.shingle_chars, F.col("wide")
     keys = ["high", "low", "id", "variant", "line_no"]
     stride = SHINGLES_PER_ROW * CHARACTER_BYTES
-    starts = (F.least(F.col("start") + shift, "last") for shift in range(0, stride, CHARACTER_BYTES))
+    starts = (
+        F.least(F.col("start") + shift, "last") for shift in range(0, stride, CHARACTER_BYTES)
+    )
     hashes = {f"hash{n}": _shingle(wide, start, chars) for n, start in enumerate(starts)}
     shingled = (
         lines.select("*", "node.doc.*", "node.line_no", _wide(F.col("line")).alias("wide"))
@@ -166,7 +168,9 @@ def remove_similar_lines(docs: DataFrame, settings: LineSimilarity = LineSimilar
     return _rewritten(docs, settings).select("row.doc_id", "text", "n_lines", "n_removed")
 
 
-def without_similar_lines(docs: DataFrame, settings: LineSimilarity = LineSimilarity()) -> DataFrame:
+def without_similar_lines(
+    docs: DataFrame, settings: LineSimilarity = LineSimilarity()
+) -> DataFrame:
     """``docs`` with all its columns, and with the texts of ``remove_similar_lines``.
 
     A document that loses all its content goes. One that loses some gets a new n_chars, if the

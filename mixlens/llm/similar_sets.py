@@ -7,7 +7,8 @@ in two steps, whose work follows the number of members even when one bucket hold
 2. Two members that are not both similar to the pivot can be similar to each other only if they
    differ from it in some of the same shingles. So those that are still in different groups are
    matched by their rarest differences, as in a prefix filter (Xiao, Wang, Lin and Yu, "Efficient
-   similarity joins for near duplicate detection"), and only such pairs are compared.
+   similarity joins for near duplicate detection"), and only such pairs are compared. Where just a
+   few members are left outside the pivot's group, those serve as further pivots instead.
 
 With a threshold of p / q, sets X and Y are similar if (q + p) |X xor Y| <= (q - p) (|X| + |Y|).
 Let D be a member's differences from the pivot, and its *excess* be (q + p) |D| - (q - p) |X|. The
@@ -22,8 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixlens.llm.union_find import find, unite
-from mixlens.plans.joins import lookup
-from mixlens.plans.staging import stage, stage_counted
+from mixlens.plans.joins import lookup, union_all
+from mixlens.plans.staging import stage, stage_measured
+
+# Up to so many further pivots cost less than counting the holders of every difference.
+FURTHER_PIVOTS = 24
 
 
 class Jaccard:
@@ -60,6 +64,10 @@ class Jaccard:
             "node", "other", "differences", excess.alias("excess"), similar.alias("similar")
         )
 
+    def suffices(self, shared_differences: Column) -> Column:
+        """Whether two members with an ``excess`` and an ``other_excess`` would then be similar."""
+        return 2 * self.cost * shared_differences >= F.col("excess") + F.col("other_excess")
+
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """The rows whose ``bucket`` has further rows, with its number of ``members``."""
@@ -100,25 +108,65 @@ def _shared_differences(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_pairs(members: DataFrame, cost: Column) -> DataFrame:
-    """The pairs (node, other) from different groups that may have enough differences in common.
+def _as_others(members: DataFrame, key: str) -> DataFrame:
+    described = (F.col(name).alias(f"other_{name}") for name in ("root", "excess", "differences"))
+    return members.select(key, *described)
+
+
+def _pairs_by_rare_differences(members: DataFrame, test: Jaccard) -> DataFrame:
+    """Pair the members of different groups that may have enough differences in common.
 
     Two members share at most the smaller reach of their rarest common trait. Members that look
     alike to this test are tested as one kind, so a large group is not gone through for each probe.
     """
-    details = members.select("member", "node", "root", "excess")
+    details = members.select("member", "root", "excess")
     traits = stage(_shared_differences(members).join(details, "member"))
     kind = ["trait", "other_root", "other_excess", "other_reach"]
     indexed = (
-        traits.where(cost * F.col("reach") >= F.col("excess"))
-        .select("trait", "root", "excess", "reach", "node")
-        .toDF(*kind, "other")
+        traits.where(test.cost * F.col("reach") >= F.col("excess"))
+        .select("trait", "root", "excess", "reach", "member")
+        .toDF(*kind, "partner")
     )
-    enough = 2 * cost * F.least("reach", "other_reach") >= F.col("excess") + F.col("other_excess")
-    promising = lookup(traits, indexed.select(kind).distinct(), "trait").where(
-        F.expr("root != other_root AND other_excess <= excess") & enough
+    promising = traits.join(indexed.select(kind).distinct(), "trait").where(
+        F.expr("root != other_root AND other_excess <= excess")
+        & test.suffices(F.least("reach", "other_reach"))
     )
-    return lookup(promising, indexed, kind).select("node", "other").distinct()
+    pairs = lookup(promising, indexed, kind).select("member", "partner").distinct()
+    partners = _as_others(members, "member").withColumnRenamed("member", "partner")
+    return pairs.join(members, "member").join(partners, "partner")
+
+
+def _pairs_with_further_pivots(members: DataFrame) -> DataFrame:
+    """Pair each member with the few of its bucket that lie outside the pivot's group."""
+    return members.join(_as_others(members.where("outside"), "other"), "other")
+
+
+def _remaining_links(compared: DataFrame, forest: DataFrame, test: Jaccard) -> DataFrame | None:
+    """Links between the roots of members that have a pivot in common, but no group yet."""
+    placed = find(compared.select("member", "node", "other"), forest, "node", "root")
+    placed = find(placed, forest, "other", "pivot_root")
+    placed = stage(placed.selectExpr("member", "other", "root", "root != pivot_root AS outside"))
+    divided = (
+        placed.groupBy("other")
+        .agg(F.count_if("outside").alias("outsiders"), F.count("*").alias("members"))
+        .where("outsiders > 0 AND members > 1")
+    )
+    unsettled = lookup(placed, divided, "other").hint("shuffle_hash")
+    members, measured = stage_measured(
+        compared.select("member", "excess", "differences").join(unsettled, "member"),
+        outsiders=F.max("outsiders"),
+    )
+    if not measured.get("outsiders"):
+        return None
+    few = F.col("outsiders") <= FURTHER_PIVOTS
+    pairs = [_pairs_with_further_pivots(members.where(few))]
+    if measured["outsiders"] > FURTHER_PIVOTS:
+        pairs.append(_pairs_by_rare_differences(members.where(~few), test))
+
+    ends = "differences", "other_differences"
+    possible = F.expr("root != other_root") & test.suffices(F.least(*map(F.size, ends)))
+    similar = F.when(possible, test.suffices(F.size(F.array_intersect(*ends))))
+    return union_all(pairs).where(similar).selectExpr("root AS node", "other_root AS other")
 
 
 def similar_groups(
@@ -134,16 +182,9 @@ def similar_groups(
     pairs = stage(_pivot_pairs(buckets))
     nodes = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     texts = stage(texts_of(nodes).select("node", "text"))
-    compared = stage(test.compare(pairs, texts).withColumn("member", F.monotonically_increasing_id()))
+    compared = stage(
+        test.compare(pairs, texts).withColumn("member", F.monotonically_increasing_id())
+    )
     forest = unite(compared.where("similar").select("node", "other"))
-
-    placed = stage(find(compared.select("member", "node", "other"), forest, "node", "root"))
-    divided = placed.groupBy("other").agg(F.expr("min(root) != max(root) AS open")).where("open")
-    unsettled, count = stage_counted(lookup(placed, divided, "other", "left_semi"))
-    if not count:
-        return forest
-    members = stage(compared.join(unsettled.select("member", "root").hint("shuffle_hash"), "member"))
-    verdicts = test.compare(_remaining_pairs(members, test.cost), texts)
-    # Staged before the filter, which Spark would otherwise expand into many copies of the sets.
-    verdicts = stage(verdicts.select("node", "other", "similar"))
-    return unite(verdicts.where("similar").drop("similar"), forest)
+    links = _remaining_links(compared, forest, test)
+    return forest if links is None else unite(links, forest)

@@ -18,9 +18,9 @@ def find(rows: DataFrame, forest: DataFrame, node: str, name: str) -> DataFrame:
 
 
 def _compressed(parents: DataFrame) -> DataFrame:
-    """Point every node straight at its root. Each step halves all paths."""
+    """Point every node straight at its root. Each step cuts all paths to a third."""
     while True:
-        jumped = find(parents, parents, "root", "further")
+        jumped = find(find(parents, parents, "root", "root"), parents, "root", "further")
         step = jumped.selectExpr("node", "further AS root", "further != root AS moved")
         parents, moved = stage_counted(step, F.col("moved"))
         parents = parents.drop("moved")

@@ -9,22 +9,12 @@ from tests.llm.texts import first_of_component, table
 from tests.support import assert_rows
 
 
-class CountingJaccard(Jaccard):
-    """A test on ready-made sets that counts the pairs that it is given."""
-
-    compared = 0
-
-    def __init__(self, threshold):
-        super().__init__(threshold, lambda members: members)
-
-    def compare(self, pairs, texts):
-        self.compared += pairs.count()
-        return super().compare(pairs, texts)
-
-
-def groups_of_one_bucket(spark, sets, test):
+def groups_of_one_bucket(spark, sets, threshold):
     rows = table(spark, enumerate(map(list, sets)), node=pa.int64(), text=pa.list_(pa.int64()))
-    return similar_sets.similar_groups(rows.selectExpr("node", "0L AS bucket"), lambda _: rows, test)
+    test = Jaccard(threshold, lambda members: members)
+    return similar_sets.similar_groups(
+        rows.selectExpr("node", "0L AS bucket"), lambda _: rows, test
+    )
 
 
 def test_union_find_joins_long_shuffled_chains(spark):
@@ -35,24 +25,33 @@ def test_union_find_joins_long_shuffled_chains(spark):
     assert_rows(forest, [(node, min(chain)) for chain in chains for node in sorted(chain)[1:]])
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.85])
-def test_groups_equal_those_of_comparing_all_pairs_in_a_bucket(spark, threshold):
+@pytest.mark.parametrize(("threshold", "further_pivots"), [(0.5, 0), (0.85, 0), (0.85, 1000)])
+def test_groups_equal_those_of_all_pairs_in_a_bucket(spark, monkeypatch, threshold, further_pivots):
+    monkeypatch.setattr(similar_sets, "FURTHER_PIVOTS", further_pivots)
     draw = random.Random(2)
     sets = [set(draw.sample(range(60), draw.randint(1, 30))) for _ in range(30)]
     for _ in range(170):
         sets.append(draw.choice(sets) ^ set(draw.sample(range(60), draw.randint(1, 5))) or {0})
-    expected = [pair for pair in enumerate(first_of_component(sets, threshold)) if pair[0] != pair[1]]
-    assert_rows(groups_of_one_bucket(spark, sets, CountingJaccard(threshold)), expected)
+    expected = [
+        pair for pair in enumerate(first_of_component(sets, threshold)) if pair[0] != pair[1]
+    ]
+    assert_rows(groups_of_one_bucket(spark, sets, threshold), expected)
 
 
-def test_a_crowd_of_variations_is_not_compared_pair_by_pair(spark):
+def test_a_crowd_of_variations_is_not_compared_pair_by_pair(spark, monkeypatch):
     """Each lacks some members of a template and has as many of its own. Up to 8 keep it similar."""
     draw, template = random.Random(3), range(100)
     sets = [set(template)]
     for number in range(1, 1500):
         changed = draw.sample(template, 4 + number % 3 * 4)
         sets.append(set(template) - set(changed) | {1000 * number + member for member in changed})
-    test = CountingJaccard(0.85)
-    forest = groups_of_one_bucket(spark, sets, test)
+    pair_up, compared = similar_sets._pairs_by_rare_differences, []
+
+    def recorded(*arguments):
+        compared.append(pair_up(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(similar_sets, "_pairs_by_rare_differences", recorded)
+    forest = groups_of_one_bucket(spark, sets, 0.85)
     assert_rows(forest, [(number, 0) for number in range(1, 1500) if number % 3 < 2])
-    assert test.compared < 2 * len(sets)
+    assert compared[0].count() < len(sets)
