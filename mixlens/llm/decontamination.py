@@ -120,8 +120,9 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFra
     scanners = _scanners(benchmark, overlap)
     scan = next(scanners)(utf8("row.text"))
     scanned = keyed_rows(docs).withColumn("scan", scan).select("doc", "row", "scan.*")
+    texts = docs.select(document_key(), "text")
     further = [
-        stage(docs.select(document_key(), F.explode(other(utf8())["hits"]).alias("hit")))
+        stage(texts.select("doc", F.explode(other(utf8())["hits"]).alias("hit")))
         for other in scanners
     ]
     if not further:

@@ -71,9 +71,11 @@ def character_shingles(line: Column, chars: int) -> Column:
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each distinct line, with its first occurrence (doc, line_no) as its ``node``."""
-    lines = docs.select(document_key(), F.posexplode(_lines("text")).alias("line_no", "line"))
+    # The key is selected first: beside the generator, it would hash the whole text for every line.
     return (
-        lines.where(F.col("line").rlike(r"\S"))
+        docs.select(document_key(), "text")
+        .select("doc", F.posexplode(_lines("text")).alias("line_no", "line"))
+        .where(F.col("line").rlike(r"\S"))
         .withColumn("line", _normalised(F.col("line")))
         .groupBy(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
         .agg(F.min(F.struct("doc", "line_no")).alias("node"), F.first("line").alias("line"))

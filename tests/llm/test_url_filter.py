@@ -74,9 +74,8 @@ def test_the_longest_rule_decides_and_the_model_judges_the_rest(spark, model):
 
 def test_of_two_equal_rules_the_blocking_one_wins(spark):
     rules = [Rule(ALLOW, "a.example"), Rule(BLOCK, "a.example")]
-    assert url_filter.apply_rules(
-        urls(spark, ["http://a.example/"]), rules
-    ).first().verdict == BLOCK
+    ruled = url_filter.apply_rules(urls(spark, ["http://a.example/"]), rules)
+    assert ruled.first().verdict == BLOCK
 
 
 def test_entropy_in_bits(spark):
@@ -90,9 +89,8 @@ def test_entropy_in_bits(spark):
 @pytest.mark.parametrize(("rows", "verdict"), [([], ALLOW), ([("http://a.example", BLOCK)], BLOCK)])
 def test_examples_of_one_verdict_give_a_constant_model(spark, rows, verdict):
     constant = url_filter.fit(labelled(spark, rows))
-    assert url_filter.judge(
-        urls(spark, ["http://b.example"]), [], constant
-    ).first().verdict == verdict
+    judged = url_filter.judge(urls(spark, ["http://b.example"]), [], constant)
+    assert judged.first().verdict == verdict
 
 
 def test_an_empty_table(spark, model):
