@@ -38,7 +38,9 @@ def document_key() -> Column:
     Rows that share a doc_id are told apart by their texts. Only repeated rows share a key.
     """
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-    return F.struct(number.alias("id"), F.xxhash64(or_empty()).alias("variant")).alias("doc")
+    key = F.struct(number, F.xxhash64(or_empty()))
+    # This is also the type that a staged key is read back as, so a join on it needs no cast.
+    return key.cast("struct<id: long, variant: long>").alias("doc")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

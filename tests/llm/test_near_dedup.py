@@ -52,11 +52,14 @@ def test_a_half_key_is_shared_as_often_as_its_minhashes_predict(spark):
     assert (agree[:, :12].any(axis=1) & agree[:, 12:].any(axis=1)).mean() >= 0.995
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+def test_one_row_of_each_group_stays_with_its_columns(spark, capsys):
     docs = documents(spark, [(2, "a b"), (1, "A b"), (1, "A b"), (3, None), (4, None), (None, "c")])
     kept = near_dedup.without_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "doc"), [(doc_id, "extra") for doc_id in (1, 3, 4, None)])
+    kept.explain()
+    # One shuffle for the texts, and one for the keys of those that stay.
+    assert capsys.readouterr().out.count("Exchange") == 2
 
 
 def test_an_empty_table(spark):
