@@ -7,8 +7,7 @@ in two steps, whose work follows the number of members even when one bucket hold
 2. Two members that are not both similar to the pivot can be similar to each other only if they
    differ from it in some of the same shingles. So those that are still in different groups are
    matched by their rarest differences, as in a prefix filter (Xiao, Wang, Lin and Yu, "Efficient
-   similarity joins for near duplicate detection"), and only such pairs are compared. Where just a
-   few members are left outside the pivot's group, those serve as further pivots instead.
+   similarity joins for near duplicate detection"), and only such pairs are compared.
 
 With a threshold of p / q, sets X and Y are similar if (q + p) |X xor Y| <= (q - p) (|X| + |Y|).
 Let D be a member's differences from the pivot, and its *excess* be (q + p) |D| - (q - p) |X|. The
@@ -23,11 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixlens.llm.union_find import find, unite
-from mixlens.plans.joins import lookup, union_all
-from mixlens.plans.staging import stage, stage_measured
-
-# Up to so many further pivots cost less than counting the holders of every difference.
-FURTHER_PIVOTS = 24
+from mixlens.plans.joins import lookup
+from mixlens.plans.staging import stage, stage_counted
 
 
 class Jaccard:
@@ -108,11 +104,6 @@ def _shared_differences(members: DataFrame) -> DataFrame:
     )
 
 
-def _as_others(members: DataFrame, key: str) -> DataFrame:
-    described = (F.col(name).alias(f"other_{name}") for name in ("root", "excess", "differences"))
-    return members.select(key, *described)
-
-
 def _pairs_by_rare_differences(members: DataFrame, test: Jaccard) -> DataFrame:
     """Pair the members of different groups that may have enough differences in common.
 
@@ -132,41 +123,22 @@ def _pairs_by_rare_differences(members: DataFrame, test: Jaccard) -> DataFrame:
         & test.suffices(F.least("reach", "other_reach"))
     )
     pairs = lookup(promising, indexed, kind).select("member", "partner").distinct()
-    partners = _as_others(members, "member").withColumnRenamed("member", "partner")
+    described = (f"{name} AS other_{name}" for name in ("root", "excess", "differences"))
+    partners = members.selectExpr("member AS partner", *described)
     return pairs.join(members, "member").join(partners, "partner")
 
 
-def _pairs_with_further_pivots(members: DataFrame) -> DataFrame:
-    """Pair each member with the few of its bucket that lie outside the pivot's group."""
-    return members.join(_as_others(members.where("outside"), "other"), "other")
-
-
 def _remaining_links(compared: DataFrame, forest: DataFrame, test: Jaccard) -> DataFrame | None:
     """Links between the roots of members that have a pivot in common, but no group yet."""
-    placed = find(compared.select("member", "node", "other"), forest, "node", "root")
-    placed = find(placed, forest, "other", "pivot_root")
-    placed = stage(placed.selectExpr("member", "other", "root", "root != pivot_root AS outside"))
-    divided = (
-        placed.groupBy("other")
-        .agg(F.count_if("outside").alias("outsiders"), F.count("*").alias("members"))
-        .where("outsiders > 0 AND members > 1")
-    )
-    unsettled = lookup(placed, divided, "other").hint("shuffle_hash")
-    members, measured = stage_measured(
-        compared.select("member", "excess", "differences").join(unsettled, "member"),
-        outsiders=F.max("outsiders"),
-    )
-    if not measured.get("outsiders"):
+    placed = stage(find(compared.select("member", "node", "other"), forest, "node", "root"))
+    divided = placed.groupBy("other").agg(F.expr("min(root) != max(root) AS open")).where("open")
+    unsettled = lookup(placed, divided, "other", "left_semi").select("member", "root")
+    members, count = stage_counted(compared.join(unsettled.hint("shuffle_hash"), "member"))
+    if not count:
         return None
-    few = F.col("outsiders") <= FURTHER_PIVOTS
-    pairs = [_pairs_with_further_pivots(members.where(few))]
-    if measured["outsiders"] > FURTHER_PIVOTS:
-        pairs.append(_pairs_by_rare_differences(members.where(~few), test))
-
-    ends = "differences", "other_differences"
-    possible = F.expr("root != other_root") & test.suffices(F.least(*map(F.size, ends)))
-    similar = F.when(possible, test.suffices(F.size(F.array_intersect(*ends))))
-    return union_all(pairs).where(similar).selectExpr("root AS node", "other_root AS other")
+    similar = test.suffices(F.size(F.array_intersect("differences", "other_differences")))
+    links = _pairs_by_rare_differences(members, test).where(similar)
+    return links.selectExpr("root AS node", "other_root AS other")
 
 
 def similar_groups(
