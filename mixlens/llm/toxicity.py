@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.llm.documents import per_text, per_worker, utf8
+from mixlens.llm.sampling import at_most
 from mixlens.plans.staging import scratch_scope, stage, stage_measured
 
 # Odd constants that fold a further character into an n-gram's hash, and mix the hash at the end.
@@ -95,11 +96,8 @@ class ToxicityModel:
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """The distinct (label, data) of at most ``limit`` ids, which bounds their broadcast."""
     known = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
-    drawn = (
-        known.groupBy("doc_id")
-        .agg(F.expr("max(int(toxic)) AS label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
+    drawn = at_most(
+        known.groupBy("doc_id").agg(F.expr("max(int(toxic)) AS label")), limit, "doc_id"
     )
     texts = docs.select("doc_id", utf8().alias("data"))
     return texts.join(F.broadcast(drawn), "doc_id").select("label", "data").distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.llm.documents import bound, or_empty
+from mixlens.llm.sampling import at_most
 from mixlens.plans.joins import union_all
 from mixlens.plans.staging import stage
 
@@ -132,13 +133,12 @@ def fit(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
     A repeated URL counts once, and as blocked if it has both verdicts. Without any blocked
     example, as with an empty table, the model allows everything; without an allowed one, nothing.
     """
-    drawn = (
+    distinct = (
         labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
         .groupBy("url")
         .agg(F.max((F.col("verdict") == BLOCK).cast("double")).alias("label"))
-        .orderBy(F.xxhash64("url"), "url")
-        .limit(boosting.max_examples)
     )
+    drawn = at_most(distinct, boosting.max_examples, "url")
     examples = stage(_split(drawn).select("url", "host", "path", "row.label"))
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
     records = stage(
