@@ -42,9 +42,8 @@ class Encoder(dict):
         self.spelling = {ord(letter): self._spelled(letter) for letter in _LETTERS}
         added = self.tokenizer.get_added_tokens_decoder().values()
         hides_in_words = any(_PLAIN_WORD.fullmatch(token.content.strip()) for token in added)
-        self.by_words = not hides_in_words and self._by_words(
-            _PROBE.encode()
-        ) == self._whole(_PROBE)
+        passes_probe = self._by_words(_PROBE.encode()) == self._whole(_PROBE)
+        self.by_words = passes_probe and not hides_in_words
 
     def encode(self, data: bytes) -> bytes:
         """The ids of a UTF-8 text, without special tokens."""

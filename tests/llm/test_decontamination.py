@@ -60,12 +60,8 @@ def test_questions_and_answers_are_located_in_the_original_text(spark):
     quiz = table(spark, items, item_id=pa.string(), question=pa.string(), answer=pa.string())
     text = "\N{MULTIPLE MUSICAL NOTES} é -- WHICH way,  is\nnorth?! Well: up...there."
     overlap = Overlap(window_words=3, text_columns=["question", "answer"])
-    (found,) = decontamination.benchmark_hits(
-        documents(spark, [(1, text)]), quiz, overlap
-    ).collect()
-    assert [
-        text[hit.start : hit.end] for hit in found.hits
-    ] == ["WHICH way,  is\nnorth", "up...there"]
+    hits = decontamination.benchmark_hits(documents(spark, [(1, text)]), quiz, overlap).first().hits
+    assert [text[hit.start : hit.end] for hit in hits] == ["WHICH way,  is\nnorth", "up...there"]
 
 
 def test_only_contaminated_rows_go(spark):
