@@ -172,12 +172,10 @@ def read_committed(
     spark: SparkSession, root: str, name: str, schema: StructType
 ) -> DataFrame | None:
     """A table of the store at ``root``, whichever job keeps it; None if no commit has it."""
-    if not files.exists(spark, files.child(root, name)):
-        return None
     store = TableStore(spark, root, {name: schema})
-    if not store.commits:
+    first_commit = files.child(root, name, f"commit={store.commits.start}")
+    if not store.commits or not files.exists(spark, first_commit):
         return None
-    first_commit = files.child(root, name, f"commit={store.commits[0]}")
     for marker in files.matching(spark, first_commit, "_*"):
         kind, *keys = marker.name.split("-")
         if kind == _KEYS_MARKER:

@@ -351,8 +351,7 @@ def test_the_inventory_lists_every_file_of_a_folder(spark, tmp_path):
 def test_rebuilt_slices_pass_strict_normalisation(spark, csv_folder, tmp_path, output):
     Path(csv_folder, "playlists.csv").write_text("1,One,1\n-1,Empty,0\n")
     ingest.rebuild_slices(spark, csv_folder, output)
-    assert sorted(
-        part.parent.name for part in output.rglob("*.json")
-    ) == ["slice_no=-1", "slice_no=0"]
+    folders = sorted(part.parent.name for part in output.rglob("*.json"))
+    assert folders == ["slice_no=-1", "slice_no=0"]
     ingest.normalize_slices_strict(spark, output / "slices", tmp_path / "again", abort=True)
     assert lines_in(tmp_path / "again/tracks_in_playlist") == ["1,t1,0", "1,t1,1", "1,t2,2"]

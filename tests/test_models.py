@@ -186,9 +186,8 @@ def test_every_position_of_a_track_gives_it_neighbours(spark):
 def test_every_name_of_a_playlist_gives_it_features(spark):
     names = frame(spark, "playlists", [(1, "Alpha", 1), (1, "Zulu time", 1)])
     empty = (frame(spark, name, []) for name in ("tracks_in_playlist", "tracks"))
-    assert len(
-        followed.examples(names, *empty, 1 << 16).first().slots
-    ) == len(followed.MEASURES) + 3
+    described = followed.examples(names, *empty, 1 << 16).first()
+    assert len(described.slots) == len(followed.MEASURES) + 3
 
 
 def test_clusters_of_the_sample_tables_fit_the_true_mixes(spark, data_folder):
