@@ -1,7 +1,7 @@
 """From hash buckets to verified groups of similar sets, without pairing up a bucket's members.
 
-The groups are exactly those that comparing all pairs of every bucket would give. They are reached
-in two steps, whose work follows the number of members even when one bucket holds a third of them:
+Every two similar members of a bucket end up in one group, and every link is verified. That takes
+two steps, whose work follows the number of members even when one bucket holds a third of them:
 
 1. Each member is compared with its bucket's *pivot*, the member that is most typical of it.
 2. Two members that are not both similar to the pivot can be similar to each other only if they
