@@ -11,12 +11,16 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
+def working_scope(spark: SparkSession) -> Iterator[None]:
+    """A ``scratch_scope`` in which Spark also frees each query's shuffle files when it ends.
+
+    They would otherwise stay until some later garbage collection.
+    """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield
+        with scratch_scope(spark):
+            yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
@@ -24,7 +28,7 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
 def stage_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Stage the table that ``steps`` returns, and free all that was staged on the way to it."""
     path = scratch_path(spark, "outcome")
-    with scratch_scope(spark), _shuffles_released(spark):
+    with working_scope(spark):
         outcome = steps()
         outcome.write.parquet(path)
     return spark.read.schema(outcome.schema).parquet(path)

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from mixlens.llm.documents import per_text, per_worker, utf8
 from mixlens.llm.sampling import at_most
-from mixlens.plans.staging import scratch_scope, stage, stage_measured
+from mixlens.llm.scratch import working_scope
+from mixlens.plans.staging import stage, stage_measured
 
 # Odd constants that fold a further character into an n-gram's hash, and mix the hash at the end.
 _FOLD, _MIX = np.uint32(0x01000193), np.uint32(0x9E3779B1)
-_EXAMPLES_PER_TASK = 25_000
+# A task of the regression shuffles a whole gradient in every iteration, so it gets many examples.
+_EXAMPLES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -195,7 +197,7 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     with the same label count once. If no example is toxic, as with empty tables, the model scores
     everything 0; if all are, 1.
     """
-    with scratch_scope(docs.sparkSession):
+    with working_scope(docs.sparkSession):
         examples = stage(_examples(docs, labels, training.max_examples))
         counted = examples.selectExpr(
             "count_if(label = 0) AS clean", "count_if(label = 1) AS toxic"
