@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixlens.llm import bin_patterns
+from mixlens.llm.scratch import lean_settings
 from mixlens.plans.partitioning import parallelism
 from mixlens.plans.staging import stage
 
@@ -47,13 +48,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     # The pieces of one length, which may be most of the corpus, are numbered in as many lanes as
     # there are tasks.
     lane = F.pmod(F.xxhash64("doc_id", "piece"), parallelism(pieces.sparkSession))
-    laned = stage(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("row"),
-            length.alias("length"),
-            lane.alias("lane"),
-        )
-    )
+    wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*"), length, lane)
+    with lean_settings(pieces.sparkSession):
+        laned = stage(wrapped.toDF("row", "length", "lane"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = stage(laned.groupBy("length", "lane").count().withColumn("before", before))
     histogram = dict(lanes.groupBy("length").sum("count").collect())

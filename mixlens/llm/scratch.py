@@ -7,22 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mixlens.plans.staging import scratch_path, scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # A query's shuffle files go when it ends, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are wide, and both the JVM and the worker hold a batch of them outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
-def working_scope(spark: SparkSession) -> Iterator[None]:
-    """A ``scratch_scope`` in which Spark also frees each query's shuffle files when it ends.
-
-    They would otherwise stay until some later garbage collection.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Run the queries of the block with settings that spare disk and memory."""
+    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
     try:
-        with scratch_scope(spark):
-            yield
+        for key, value in _LEAN_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def working_scope(spark: SparkSession) -> Iterator[None]:
+    """A ``scratch_scope`` with ``lean_settings``."""
+    with scratch_scope(spark), lean_settings(spark):
+        yield
 
 
 def stage_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
