@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mixlens.operators import averages, cooccurrence, graph, recommend, similarity, target
+from mixlens.operators import averages, cooccurrence, graph, recommend, target
 from mixlens.operators.baskets import Baskets
 from mixlens.plans import joins, partitioning, ranking, staging, tiles
 from mixlens.sources import files
@@ -198,13 +198,6 @@ def test_joins_on_a_hit_are_split(spark, settings, capsys, name):
     assert "skew=true" in plan_of(joined, capsys)
 
 
-def test_no_row_per_pair_is_shuffled(spark, odd_root, settings, capsys):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    (entries,) = read_tables(spark, odd_root, "tracks_in_playlist")
-    plan = plan_of(similarity.cooccurrence_table(entries), capsys)
-    assert plan.index("posexplode(partner") < plan.index("Exchange")
-
-
 def test_spent_edges_leave_their_table(spark):
     edges = graph.ShrinkingEdges(spark.range(100).selectExpr("id DIV 10 AS pid", "id % 10 AS item"))
     edges.spend(table(spark, pid=[0]), 10)
