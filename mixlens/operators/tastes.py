@@ -2,24 +2,27 @@
 
 import logging
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.functions.vectors import sparse_vector
+from mixlens.in_task import nearest_centres
 from mixlens.operators.catalog import track_artists
-from mixlens.plans.joins import lookup
+from mixlens.plans.joins import lookup, staged_dimension
+from mixlens.plans.partitioning import block_count
 from mixlens.plans.ranking import numbered
-from mixlens.plans.staging import stage, stage_counted
+from mixlens.plans.staging import stage, stage_counted, stage_measured
 
 log = logging.getLogger(__name__)
 
+# The fewest cells of mixes that are worth a block of their own, and the most that one should get.
+BLOCK_CELLS = (100_000, 2_000_000)
+
 
 def artist_mixes(entries: DataFrame, tracks: DataFrame, max_dimensions: int) -> DataFrame:
-    """Give each pid its distinct_artists and ``features``: entries per artist, scaled to length 1.
+    """Give each pid its distinct_artists and its entries per artist, scaled to length 1.
 
-    Each artist has a dimension of their own. Only beyond ``max_dimensions``, which bounds the size
-    of the centres that k-means broadcasts, do artists share one.
+    The mix is given as ascending ``slots`` and their ``shares``. Each artist has a slot of their
+    own. Only beyond ``max_dimensions``, which bounds the size of a centre, do artists share one.
     """
     credited = stage(track_artists(tracks))
     artists = numbered(credited.select("artist_uri").distinct(), ["artist_uri"], "number")
@@ -28,7 +31,7 @@ def artist_mixes(entries: DataFrame, tracks: DataFrame, max_dimensions: int) ->
         log.warning("%d artists share %d dimensions; raise max_dimensions", count, max_dimensions)
     dimensions = max(1, min(count, max_dimensions))
     gathered = (
-        lookup(entries, stage(lookup(credited, artists, "artist_uri")), "track_uri")
+        lookup(entries, staged_dimension(lookup(credited, artists, "artist_uri")), "track_uri")
         .groupBy("pid", F.expr(f"int(number % {dimensions}) AS slot"))
         .agg(F.expr("pow(count(*), 2) AS square"), F.count_distinct("number").alias("artists"))
         .groupBy("pid")
@@ -40,17 +43,74 @@ def artist_mixes(entries: DataFrame, tracks: DataFrame, max_dimensions: int) ->
     )
     # One division of exact numbers, so that proportional mixes are equal to the last bit.
     shares = F.transform("cells.square", lambda square: F.sqrt(square / F.col("squares")))
-    features = sparse_vector(F.col("cells.slot"), shares, dimensions)
-    return gathered.select("pid", "distinct_artists", features.alias("features"))
+    return gathered.select(
+        "pid",
+        "distinct_artists",
+        F.col("cells.slot").alias("slots"),
+        shares.cast("array<float>").alias("shares"),
+    )
+
+
+def _blocks(mixes: DataFrame, cells: int) -> DataFrame:
+    """Pack the mixes into the rows that ``nearest_centres`` works on."""
+    count = block_count(mixes.sparkSession, cells, BLOCK_CELLS)
+    return (
+        mixes.withColumn("block", F.expr(f"int(pmod(xxhash64(pid), {count}))"))
+        .repartitionById(count, "block")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct(*mixes.columns, F.size("slots").alias("length"))).alias("mix"))
+        .select("mix.pid", "mix.distinct_artists", "mix.length", "mix.slots", "mix.shares")
+        .withColumns({name: F.flatten(name) for name in ("slots", "shares")})
+    )
+
+
+def _centres(totals: DataFrame) -> tuple[DataFrame, int]:
+    """Add up rows (cluster, slot, total) and stage the ``centres``; also return their checksum."""
+    clusters = (
+        totals.groupBy("cluster", "slot")
+        .agg(F.expr("float(sum(total)) AS total"))
+        .groupBy("cluster")
+        .agg(
+            F.collect_list(F.struct("slot", "total")).alias("cells"),
+            F.expr("bit_xor(xxhash64(cluster, slot, total)) AS checksum"),
+        )
+        .selectExpr("(cluster, cells.slot AS slots, cells.total AS totals) AS one", "checksum")
+    )
+    model = clusters.selectExpr(
+        "sort_array(collect_list(one)) AS centres", "bit_xor(checksum) AS checksum"
+    )
+    staged, measured = stage_measured(model, checksum=F.max("checksum"))
+    return staged.select("centres"), measured["checksum"]
 
 
 def taste_clusters(mixes: DataFrame, clusters: int, max_iterations: int, seed: int) -> DataFrame:
-    """Give each of the ``artist_mixes`` its distinct_artists and a k-means ``cluster_id``."""
-    mixes, playlists = stage_counted(mixes)
-    if playlists < 2 or clusters < 2:
+    """Give each of the ``artist_mixes`` its distinct_artists and a k-means ``cluster_id``.
+
+    The centres are as wide as the catalog. So they are kept sparse, in a staged table that each
+    task reads for itself, and are never collected or broadcast.
+    """
+    mixes, measured = stage_measured(mixes, playlists=F.count("*"), cells=F.sum(F.size("slots")))
+    if measured["playlists"] < 2 or clusters < 2:
         return mixes.select("pid", "distinct_artists", F.lit(0).alias("cluster_id"))
+    blocks = stage(_blocks(mixes, measured["cells"])).hint("shuffle_replicate_nl")
+
     # Sparse mixes are all about equally far apart, so spreading the first centres gains nothing.
-    # The row solver copes with fewer distinct centres than clusters; the default one fails.
-    means = KMeans(k=clusters, seed=seed, initMode="random", solver="row", maxIter=max_iterations)
-    model = means.fit(mixes).setPredictionCol("cluster_id")
-    return model.transform(mixes).select("pid", "distinct_artists", "cluster_id")
+    drawn = mixes.orderBy(F.xxhash64(F.lit(seed), "pid"), "pid").limit(clusters)
+    first = drawn.agg(F.expr("sort_array(collect_set(struct(slots, shares))) AS mixes"))
+    cells = f"array_append(mix.slots, {nearest_centres.SIZE_SLOT}), array_append(mix.shares, 1F)"
+    centres, checksum = _centres(
+        first.selectExpr("posexplode(mixes) AS (cluster, mix)").selectExpr(
+            "cluster", f"inline(arrays_zip({cells})) AS (slot, total)"
+        )
+    )
+    for _ in range(max_iterations):
+        totals = blocks.crossJoin(centres).mapInArrow(
+            nearest_centres.partial_totals, "cluster int, slot int, total double"
+        )
+        previous = checksum
+        centres, checksum = _centres(totals)
+        if checksum == previous:
+            break
+    return blocks.crossJoin(centres).mapInArrow(
+        nearest_centres.memberships, "pid long, distinct_artists long, cluster_id int"
+    )

@@ -39,6 +39,13 @@ def task_count(spark: SparkSession, work: float, per_task: tuple[int, int]) -> i
     return max(1, min(parallelism(spark), math.ceil(work / least)), math.ceil(work / most))
 
 
+def block_count(spark: SparkSession, work: float, per_block: tuple[int, int]) -> int:
+    """Like ``task_count``, but one block per core, for a step whose traffic grows with them."""
+    least, most = per_block
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, math.ceil(work / least)), math.ceil(work / most))
+
+
 def partitioned_by(rows: DataFrame, key: str, total: int) -> DataFrame:
     """Shuffle about ``total`` rows by a key that is known not to be hot."""
     return rows.repartition(task_count(rows.sparkSession, total, TASK_ROWS), key)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from mixlens.operators import cooccurrence, similarity
+from mixlens.operators import cooccurrence, similarity, tastes
 from tests.support import assert_rows, entries_of, frame
 
 _draw = random.Random(5)
@@ -33,3 +33,16 @@ def test_pairs_are_named_without_shuffling_a_row_for_each(entries, monkeypatch,
     assert_rows(pairs, [(*pair, *map(sum, zip(*scores))) for pair, scores in expected.items()])
     after_unnesting, _ = plan_of(pairs, capsys).split("posexplode(partner", 1)
     assert "Join" not in after_unnesting and "Exchange" not in after_unnesting
+
+
+def test_wide_centres_stay_in_a_table(spark, capsys):
+    mixes = spark.range(0, 30, 1, 1).selectExpr(
+        "id AS pid",
+        "1L AS distinct_artists",
+        "array(int(id % 3 * 500000)) AS slots",
+        "array(1F) AS shares",
+    )
+    clustered = tastes.taste_clusters(mixes, 30, 5, 0)
+    assert_rows(clustered, [(pid, 1, pid % 3) for pid in range(30)])
+    plan = plan_of(clustered, capsys)
+    assert "CartesianProduct" in plan and "Exchange" not in plan
