@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from mixlens.operators import cooccurrence, similarity, tastes
+from mixlens.operators import cooccurrence, holdout, similarity, tastes
 from tests.support import assert_rows, entries_of, frame
 
 _draw = random.Random(5)
@@ -46,3 +46,11 @@ def test_wide_centres_stay_in_a_table(spark, capsys):
     assert_rows(clustered, [(pid, 1, pid % 3) for pid in range(30)])
     plan = plan_of(clustered, capsys)
     assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
+def test_hidden_tracks_are_numbered_like_those_that_are_learned_from(spark):
+    rows = frame(spark, "tracks_in_playlist", entries_of({1: "cabc", 2: "cbz", 3: "dc"}))
+    baskets, hidden = holdout.split_off_last_tracks(rows, 3)
+    chart = [("c", 3, 1), ("a", 1, 2), ("b", 1, 3), ("d", 1, 4)]
+    assert_rows(baskets.items.select("uri", "entries", "item"), chart)
+    assert_rows(hidden, [(1, 3), (2, None)])
