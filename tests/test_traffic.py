@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from mixlens.operators import cooccurrence, holdout, similarity, tastes
+from mixlens.operators import cooccurrence, holdout, recommend, similarity, tastes
+from mixlens.operators.baskets import charted_baskets
+from mixlens.plans import stripes
 from tests.support import assert_rows, entries_of, frame
 
 _draw = random.Random(5)
@@ -54,3 +56,12 @@ def test_hidden_tracks_are_numbered_like_those_that_are_learned_from(spark):
     chart = [("c", 3, 1), ("a", 1, 2), ("b", 1, 3), ("d", 1, 4)]
     assert_rows(baskets.items.select("uri", "entries", "item"), chart)
     assert_rows(hidden, [(1, 3), (2, None)])
+
+
+def test_votes_get_tasks_for_the_ballots_that_are_cast(spark, monkeypatch):
+    planned = []
+    monkeypatch.setattr(stripes, "tasks_for", lambda rows, cells: planned.append(cells) or 1)
+    rows = spark.range(0, 200, 1, 1).selectExpr("id DIV 10 AS pid", "string(id) AS track_uri")
+    recommend.learned_recommendations(charted_baskets(rows), 10, 8, 3)
+    ballot, chart = 8 + 1, 2
+    assert planned[-1] == 200 * (ballot + chart)
