@@ -36,12 +36,17 @@ def key_conflicts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def unmatched_values(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The non-null values of ``column`` that ``others`` lacks: key_value and row_count."""
+    """The non-null values of ``column`` that ``others`` lacks: key_value and row_count.
+
+    Both tables go through one aggregation, which can spill, so nothing is broadcast or joined.
+    """
     return (
-        rows.where(F.col(column).isNotNull())
+        rows.select(column, F.lit(False).alias("known"))
+        .union(others.select(column, F.lit(True)))
+        .where(F.col(column).isNotNull())
         .groupBy(column)
-        .agg(F.count("*").alias("row_count"))
-        .join(others.select(column).distinct(), column, "left_anti")
+        .agg(F.count("*").alias("row_count"), F.bool_or("known").alias("known"))
+        .where("NOT known")
         .select(F.col(column).cast("string").alias("key_value"), "row_count")
     )
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from mixlens.operators import cooccurrence, holdout, recommend, similarity, tastes
+from mixlens.operators import audits, cooccurrence, holdout, recommend, similarity, tastes
 from mixlens.operators.baskets import charted_baskets
 from mixlens.plans import stripes
 from tests.support import assert_rows, entries_of, frame
@@ -65,3 +65,13 @@ def test_votes_get_tasks_for_the_ballots_that_are_cast(spark, monkeypatch):
     recommend.learned_recommendations(charted_baskets(rows), 10, 8, 3)
     ballot, chart = 8 + 1, 2
     assert planned[-1] == 200 * (ballot + chart)
+
+
+def test_orphans_are_found_in_one_aggregation(spark, capsys):
+    rows, others = (
+        spark.sql(f"SELECT explode(array({values})) AS pid")
+        for values in ("1, 2, 2, NULL", "1, 1, 3, NULL")
+    )
+    unmatched = audits.unmatched_values(rows, others, "pid")
+    assert "Join" not in plan_of(unmatched, capsys)
+    assert_rows(unmatched, [("2", 2)])
