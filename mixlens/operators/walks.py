@@ -21,10 +21,14 @@ ITERATIONS_PER_STAGE = 5
 def _walk(scores: DataFrame, inward: Routes, outward: Routes, updates: list[Column]) -> DataFrame:
     """Pass the scores into the playlists and back out, once for each expression in ``updates``."""
     scores = scores.withColumnRenamed("item", "node")
-    for done, update in enumerate(updates):
-        if done and done % ITERATIONS_PER_STAGE == 0:
-            scores = stage(scores)
-        scores = outward.pass_on(inward.pass_on(scores)).withColumn("score", update)
+    try:
+        for done, update in enumerate(updates, 1):
+            scores = outward.pass_on(inward.pass_on(scores)).withColumn("score", update)
+            if done % ITERATIONS_PER_STAGE == 0 or done == len(updates):
+                scores = stage(scores)
+    finally:
+        inward.release()
+        outward.release()
     return scores.withColumnRenamed("node", "item")
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from mixlens.operators import audits, cooccurrence, holdout, recommend, similarity, tastes
 from mixlens.operators.baskets import charted_baskets
-from mixlens.plans import stripes
+from mixlens.plans import routes, stripes
 from tests.support import assert_rows, entries_of, frame
 
 _draw = random.Random(5)
@@ -75,3 +75,23 @@ def test_orphans_are_found_in_one_aggregation(spark, capsys):
     unmatched = audits.unmatched_values(rows, others, "pid")
     assert "Join" not in plan_of(unmatched, capsys)
     assert_rows(unmatched, [("2", 2)])
+
+
+@pytest.mark.parametrize(
+    ("block_edges", "broadcast_scores", "blocks"), [(20, 0, 3), (5, 0, 0), (5, 100, 0)]
+)
+def test_edges_stay_in_place_unless_a_sender_overfills_a_block(
+    spark, monkeypatch, capsys, block_edges, broadcast_scores, blocks
+):
+    monkeypatch.setattr(routes, "BLOCK_EDGES", (block_edges, block_edges))
+    monkeypatch.setattr(routes, "MAX_BROADCAST_SCORES", broadcast_scores)
+    edges = spark.range(0, 60, 1, 1).selectExpr("id % 6", "id DIV 6", "0.5D", "10")
+    laid_out = routes.Routes.of(edges.toDF(*routes.EDGE), 6)
+    received = laid_out.pass_on(spark.range(6).selectExpr("id AS node", "double(id) AS score"))
+    assert laid_out.blocks == blocks
+    if blocks:
+        _, joined = plan_of(received, capsys).split("ShuffledHashJoin")
+        assert "Exchange" not in joined[: joined.index("InMemoryTableScan")]
+    assert_rows(received, [(node, 7.5) for node in range(10)])
+    laid_out.release()
+    assert not laid_out.rows.is_cached
