@@ -176,6 +176,33 @@ def totals_by_source(batches: Batches, cell_type: np.dtype, countings: Sequence[
         )
 
 
+def packed_pairs(batches: Batches, cell_type: np.dtype) -> Batches:
+    """Make a stripe of each stretch of rows with one item. The other columns fill the cells."""
+    for batch in filter(len, batches):
+        cells = np.empty(len(batch), cell_type)
+        for name in cell_type.names:
+            cells[name] = batch[name].to_numpy()
+        starts = np.flatnonzero(_is_first(batch["item"].to_numpy()))
+        bounds = (np.append(starts, len(batch)) * cell_type.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(cells.tobytes())]
+        blobs = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+        yield pa.record_batch({"item": batch["item"].take(starts), "cells": blobs})
+
+
+def changed_totals(batches: Batches, cell_type: np.dtype) -> Batches:
+    """Each pair whose cells hold a ``difference``, with its count ``before`` and ``after`` it."""
+    for batch in _whole_shards(batches):
+        pairs = _Pairs(batch, cell_type)
+        copies = np.repeat(batch["copies"].to_numpy().astype(np.int64), pairs.stripe_lengths)
+        before, difference = (
+            np.add.reduceat((copies * pairs.cells[name])[pairs.cell_order], pairs.first_cells)
+            for name in ("before", "difference")
+        )
+        columns = pairs.item, pairs.partner, before, before + difference
+        changed = [column[difference != 0] for column in columns]
+        yield pa.record_batch(changed, names=["item", "partner", "before", "after"])
+
+
 def single_meetings(batches: Batches, cell_type: np.dtype, giant_sources: Sequence[int]) -> Batches:
     """Count, per item and source, the partners that it meets in no other source.
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.in_task import stripe_sums
-from mixlens.plans.joins import lookup
+from mixlens.plans.joins import lookup, union_all
 from mixlens.plans.partitioning import task_count
 from mixlens.plans.ranking import numbered_within
 from mixlens.plans.staging import stage, stage_counted
@@ -129,6 +129,11 @@ class Stripes:
         add_up = partial(stripe_sums.single_meetings, giant_sources=giant_sources)
         return self._summed(self._heavy_items(), add_up, "item long, source long, partners long")
 
+    def changes(self) -> DataFrame:
+        """The rows (item, partner, before, after) of ``stripe_sums.changed_totals``."""
+        schema = "item long, partner long, before long, after long"
+        return self._summed(self._heavy_items(), stripe_sums.changed_totals, schema)
+
     def _heavy_items(self) -> DataFrame | None:
         """The items with too many cells for one task, and how many ``shards`` each needs."""
         if fits_one_task(self.max_item_cells):
@@ -170,6 +175,22 @@ class Stripes:
         )
 
 
+def changed_counts(counts: DataFrame, differences: DataFrame, last_item: int) -> DataFrame:
+    """Give each pair that has a ``difference`` its count ``before`` (by default 0) and ``after``.
+
+    Both tables have distinct (item, partner) and are read several times. The counts travel as
+    stripes, at a few bytes each, as far as those of an item lie together.
+    """
+    pairs = union_all([counts, differences]).fillna(0, ["before", "difference"])
+    cells, largest = pairs.selectExpr(
+        "count(*)", "nvl(max(greatest(abs(before), abs(difference))), 0)"
+    ).first()
+    cell_format = CellFormat(partner=last_item, before=largest, difference=largest)
+    pack = partial(stripe_sums.packed_pairs, cell_type=cell_format.numpy_type)
+    rows = with_copies(pairs.mapInArrow(pack, "item long, cells binary"))
+    return Stripes(rows, cell_format, cells, 2 * (last_item + 1)).changes()
+
+
 def fits_one_task(item_cells: float) -> bool:
     """Whether one task may sum an item of that many cells.
 

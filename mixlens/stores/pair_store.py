@@ -9,10 +9,14 @@ from mixlens.operators.cooccurrence import giant_playlists, shared_counts
 from mixlens.operators.pair_changes import count_differences
 from mixlens.plans.joins import lookup, union_all
 from mixlens.plans.ranking import ordered_ids
-from mixlens.plans.staging import stage
+from mixlens.plans.staging import stage, stage_counted
+from mixlens.plans.stripes import changed_counts
 from mixlens.stores.collection_store import APPLIED_VERSIONS, unapplied_versions
 from mixlens.stores.table_store import REMOVED, TableStore, replacing
 
+# The most changed items that are broadcast to sift the stored pairs.
+MAX_SIFTING_ITEMS = 1_000_000
+
 _PAIR = ["item", "partner"]
 _SCHEMAS = {
     "tracks": "uri string, item long, giants array<long>",
@@ -76,7 +80,7 @@ class PairStore(TableStore):
         tracks = known.unionByName(new_tracks)
         differences = count_differences(leaving, arriving, tracks, last_item)
 
-        changes = stage(self._with_stored_counts(stage(differences)))
+        changes = stage(self._with_stored_counts(differences, last_item))
         self._commit(
             last_item,
             tracks=new_tracks,
@@ -94,7 +98,10 @@ class PairStore(TableStore):
         )
 
     def _commit(self, last_item: int, **tables: DataFrame) -> None:
-        self.commit({**tables, "numbering": self.spark.sql(f"SELECT {last_item}L AS last_item")})
+        numbering = self.spark.sql(f"SELECT {last_item}L AS last_item")
+        # The first counts come straight from the tasks that summed them, item by item.
+        presorted = [] if self.commits else ["pair_counts"]
+        self.commit({**tables, "numbering": numbering}, presorted=presorted)
 
     def _numbered(self, uris: DataFrame) -> tuple[DataFrame, int]:
         """Number new tracks after all known ones; also return a bound on all numbers."""
@@ -104,20 +111,17 @@ class PairStore(TableStore):
         numbered = unknown.select("uri", (F.col("item") + first).alias("item"), in_no_giant)
         return numbered, first + last
 
-    def _with_stored_counts(self, differences: DataFrame) -> DataFrame:
+    def _with_stored_counts(self, differences: DataFrame, last_item: int) -> DataFrame:
         """Turn each pair's ``difference`` into its stored count ``before`` and ``after``.
 
-        The stored pairs of the changed items are sifted by a 4-byte hash of the changed pairs. That
-        stays small enough for Spark to broadcast long after the changes themselves do not.
+        Unless the changed items are few, all stored pairs are read: sifting them in a shuffled join
+        would cost more than sending them along as stripes.
         """
-        digest = "hash(item, partner) AS digest"
-        items = stage(differences.select("item").distinct())
-        stored = self.read("pair_counts", items).selectExpr("*", digest)
-        likely = stored.join(stage(differences.selectExpr(digest)), "digest", "left_semi")
-        before = F.coalesce("playlists", F.lit(0))
-        return differences.join(likely, _PAIR, "left").select(
-            *_PAIR, before.alias("before"), (before + F.col("difference")).alias("after")
-        )
+        differences = stage(differences.sortWithinPartitions("item"))
+        items, count = stage_counted(differences.select("item").distinct())
+        wanted = F.broadcast(items) if count <= MAX_SIFTING_ITEMS else None
+        stored = self.read("pair_counts", wanted).withColumnRenamed("playlists", "before")
+        return changed_counts(stored, differences, last_item)
 
 
 def _named(pairs: DataFrame, tracks: DataFrame) -> DataFrame:

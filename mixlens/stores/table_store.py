@@ -56,17 +56,26 @@ class TableStore:
     def next_number(self) -> int:
         return self.commits.stop
 
-    def commit(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
+    def commit(
+        self,
+        tables: Mapping[str, DataFrame],
+        number: int | None = None,
+        presorted: Sequence[str] = (),
+    ) -> None:
         """Apply changes to the tables as commit ``number`` (by default the next), unless it exists.
 
-        Numbers start at 0 or 1 and have no gaps. A table that is left out stays as it is.
+        Numbers start at 0 or 1 and have no gaps. A table that is left out stays as it is. The
+        partitions of the ``presorted`` tables must already be in the order of their first column.
         """
         number = self.next_number if number is None else number
         if number in self.commits:
             return
         if number not in ([self.next_number] if self.commits else [0, 1]):
             raise ValueError(f"Commit {number} does not follow those in {self.root}")
-        writes = (partial(self._write, name, tables.get(name), number) for name in self.schemas)
+        writes = (
+            partial(self._write, name, tables.get(name), number, name in presorted)
+            for name in self.schemas
+        )
         concurrently(self.spark, writes)
         files.write_marker(self.spark, self._marker(number))
         self.commits = range(self.commits.start if self.commits else number, number + 1)
@@ -120,7 +129,7 @@ class TableStore:
             return rows
         return _not_in(rows, rows.where(F.col("commit") > live[-1]), self.keys[name])
 
-    def _write(self, name: str, changes: DataFrame | None, number: int) -> None:
+    def _write(self, name: str, changes: DataFrame | None, number: int, is_sorted: bool) -> None:
         if changes is None:
             changes = self.read(name) if self._is_snapshot(name) else self._scan(name, [])
         rows = union_all([self._scan(name, []).select(REMOVED), changes])
@@ -136,7 +145,8 @@ class TableStore:
         if span > len(self.commits):
             rows = rows.where(F.col(REMOVED).isNull())
         columns = self.schemas[name].names + [REMOVED] * (name in self.keys)
-        ordered = rows.select(*columns).sortWithinPartitions(columns[0])
+        rows = rows.select(*columns)
+        ordered = rows if is_sorted and span == 1 else rows.sortWithinPartitions(columns[0])
         ordered.write.parquet(self._folder(name, number), mode="overwrite")
         if name in self.keys and not self.commits:
             marker = "-".join([_KEYS_MARKER, *self.keys[name]])

@@ -7,6 +7,7 @@ import pytest
 from mixlens.operators import audits, cooccurrence, holdout, recommend, similarity, tastes
 from mixlens.operators.baskets import charted_baskets
 from mixlens.plans import routes, stripes
+from mixlens.stores import pair_store
 from tests.support import assert_rows, entries_of, frame
 
 _draw = random.Random(5)
@@ -95,3 +96,16 @@ def test_edges_stay_in_place_unless_a_sender_overfills_a_block(
     assert_rows(received, [(node, 7.5) for node in range(10)])
     laid_out.release()
     assert not laid_out.rows.is_cached
+
+
+@pytest.mark.parametrize("item_cells", [2, 1000])
+def test_stored_pairs_meet_their_changes_as_stripes(spark, output, monkeypatch, capsys, item_cells):
+    monkeypatch.setattr(pair_store, "MAX_SIFTING_ITEMS", 0)
+    monkeypatch.setattr(stripes, "MAX_ITEM_CELLS", item_cells)
+    store = pair_store.PairStore(spark, output)
+    counts = spark.sql("VALUES (1L, 2L, 300L), (1, 3, -1), (1, 4, 7), (2, 3, 1), (5, 6, 1)")
+    store.commit({"pair_counts": counts.toDF("item", "partner", "playlists")})
+    differences = spark.sql("VALUES (1L, 2L, -200L), (1, 3, 1), (2, 3, -1), (2, 4, 2)")
+    changes = store._with_stored_counts(differences.toDF("item", "partner", "difference"), 6)
+    assert "Join" not in plan_of(changes, capsys).partition("MapInArrow")[0]
+    assert_rows(changes, [(1, 2, 300, 100), (1, 3, -1, 0), (2, 3, 1, 0), (2, 4, 0, 2)])
