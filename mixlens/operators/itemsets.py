@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.operators.baskets import track_baskets
+from mixlens.operators.baskets import sizes, track_baskets
 from mixlens.operators.cooccurrence import shared_counts
 from mixlens.operators.copies import without_copies
 from mixlens.plans.joins import lookup, union_all
-from mixlens.plans.staging import concurrently, stage, stage_counted
+from mixlens.plans.staging import stage, stage_counted
 
 
 def _columns(size: int) -> list[str]:
@@ -25,12 +25,23 @@ def _candidates(frequent: DataFrame, size: int) -> DataFrame:
     return candidates
 
 
+def _contending_members(members: DataFrame, triples: DataFrame) -> DataFrame:
+    """Stage the pid, item and ``copies`` that can count towards candidate triples or larger sets.
+
+    All later joins move these rows, and playlists that differ only in other tracks become copies.
+    """
+    items = stage(triples.select(F.explode(F.array(*_columns(3))).alias("item")).distinct())
+    held = stage(lookup(members.select("pid", "item"), items, "item", "left_semi"))
+    enough = lookup(held, sizes(held).where("size >= 3"), "pid", "left_semi")
+    return stage(without_copies(stage(enough)))
+
+
 def _extended(holders: DataFrame, sets: DataFrame, members: DataFrame, size: int) -> DataFrame:
     """The playlists that hold the first ``size`` items of a set, from those that hold one fewer."""
     *prefix, last = _columns(size)
     hopeful = lookup(holders, sets.select(*prefix, last).distinct(), prefix)
     endings = members.selectExpr("pid", f"item AS {last}")
-    return lookup(hopeful, lookup(endings, sets.select(last).distinct(), last), ["pid", last])
+    return lookup(hopeful, endings, ["pid", last])
 
 
 def frequent_track_sets(entries: DataFrame, min_playlists: int, max_size: int) -> DataFrame:
@@ -43,25 +54,18 @@ def frequent_track_sets(entries: DataFrame, min_playlists: int, max_size: int) -
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
     baskets = track_baskets(entries, min_playlists, order=[F.desc("entries"), "uri"]).staged()
-
-    def frequent_pairs() -> DataFrame:
-        pairs = shared_counts(baskets, min_shared=min_playlists, once=True)
-        return stage(pairs.selectExpr("partner AS item0", "item AS item1", "playlists"))
-
-    pairs, members = concurrently(
-        entries.sparkSession, [frequent_pairs, lambda: stage(without_copies(baskets.members))]
-    )
-    levels = {2: pairs}
-    holders = members.withColumnRenamed("item", "item0")
+    pairs = shared_counts(baskets, min_shared=min_playlists, once=True)
+    levels = {2: stage(pairs.selectExpr("partner AS item0", "item AS item1", "playlists"))}
     for size in range(3, max_size + 1):
         candidates, count = stage_counted(_candidates(levels[size - 1], size))
         if not count:
             break
         if size == 3:
-            holders = _extended(holders, candidates, members, 2)
+            members = _contending_members(baskets.members, candidates)
+            holders = _extended(members.withColumnRenamed("item", "item0"), candidates, members, 2)
         holders = _extended(holders, candidates, members, size)
         if size < max_size:
-            holders = stage(holders.drop("repeats"))
+            holders = stage(holders)
         counted = holders.groupBy(*_columns(size)).agg(F.sum("copies").alias("playlists"))
         levels[size] = stage(counted.where(F.col("playlists") >= min_playlists))
 

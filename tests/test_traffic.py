@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from mixlens.operators import audits, cooccurrence, holdout, recommend, similarity, tastes
+from mixlens.operators import audits, cooccurrence, holdout, itemsets, recommend, similarity, tastes
 from mixlens.operators.baskets import charted_baskets
 from mixlens.plans import routes, stripes
 from mixlens.stores import pair_store
@@ -109,3 +109,12 @@ def test_stored_pairs_meet_their_changes_as_stripes(spark, output, monkeypatch,
     changes = store._with_stored_counts(differences.toDF("item", "partner", "difference"), 6)
     assert "Join" not in plan_of(changes, capsys).partition("MapInArrow")[0]
     assert_rows(changes, [(1, 2, 300, 100), (1, 3, -1, 0), (2, 3, 1, 0), (2, 4, 0, 2)])
+
+
+def test_only_playlists_that_could_hold_a_triple_are_tested(spark):
+    lists = {1: [1, 2, 3, 8], 2: [1, 2, 3, 9], 3: [1, 2, 8, 9]}
+    rows = ", ".join(f"({pid}L, {item}L)" for pid, held in lists.items() for item in held)
+    members = spark.sql(f"VALUES {rows}").toDF("pid", "item")
+    triples = spark.sql("SELECT 3L AS item0, 2L AS item1, 1L AS item2")
+    kept = itemsets._contending_members(members, triples).select("pid", "item", "copies")
+    assert_rows(kept, [(1, item, 2) for item in (1, 2, 3)])
