@@ -5,8 +5,8 @@ import random
 import pytest
 
 from mixlens.operators import audits, cooccurrence, holdout, itemsets, recommend, similarity, tastes
-from mixlens.operators.baskets import charted_baskets
-from mixlens.plans import routes, stripes
+from mixlens.operators.baskets import charted_baskets, track_baskets
+from mixlens.plans import joins, routes, stripes
 from mixlens.stores import pair_store
 from tests.support import assert_rows, entries_of, frame
 
@@ -19,6 +19,12 @@ def entries(spark):
     return frame(spark, "tracks_in_playlist", entries_of(LISTS)).coalesce(1)
 
 
+@pytest.fixture
+def large_catalog(monkeypatch, settings):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 def plan_of(result, capsys):
     result.explain()
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
@@ -118,3 +124,16 @@ def test_only_playlists_that_could_hold_a_triple_are_tested(spark):
     triples = spark.sql("SELECT 3L AS item0, 2L AS item1, 1L AS item2")
     kept = itemsets._contending_members(members, triples).select("pid", "item", "copies")
     assert_rows(kept, [(1, item, 2) for item in (1, 2, 3)])
+
+
+def test_entries_are_numbered_and_named_without_sorting_them(entries, large_catalog, capsys):
+    baskets = track_baskets(entries)
+    named = baskets.to_uris(baskets.members.select("pid", "item"), item="track_uri")
+    assert "SortMergeJoin" not in plan_of(named, capsys)
+    assert_rows(named, {(pid, track) for pid, held in LISTS.items() for track in held})
+
+
+def test_tracks_too_rare_to_overlap_are_not_paired(spark):
+    rows = frame(spark, "tracks_in_playlist", entries_of({1: "abcc", 2: "abd"}))
+    baskets = cooccurrence._with_traits(track_baskets(rows), ["jaccard"], 2)
+    assert_rows(baskets.members.select("popularity"), [(2,)] * 4)
