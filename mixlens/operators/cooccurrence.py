@@ -92,7 +92,7 @@ def pair_lists(
         raise ValueError("Thresholds need 'playlists' as the first counting, and no copies")
     baskets = _with_traits(baskets, [*countings, *(["jaccard"] if min_jaccard else [])])
     # Fewer giants than the threshold cannot make a pair on their own.
-    stripes, _ = _stripes(baskets, giants_allowed=(min_shared or 1) - 1)
+    stripes, _ = _stripes(baskets, giants_allowed=(min_shared or 1) - 1, once=once)
     return stripes.totals(countings, min_shared, min_jaccard, once)
 
 
@@ -152,7 +152,8 @@ def strong_links(
     baskets: Baskets, min_shared: int, min_jaccard: float = 0.0, once: bool = False
 ) -> Links:
     """The pairs of ``shared_counts``, in a form that does not grow with the square of a giant."""
-    stripes, giants = _stripes(_with_traits(baskets, ["jaccard" if min_jaccard else "playlists"]))
+    baskets = _with_traits(baskets, ["jaccard" if min_jaccard else "playlists"], min_shared)
+    stripes, giants = _stripes(baskets, once=once)
     pairs = one_row_per_pair(stripes.totals(["playlists"], min_shared, min_jaccard, once))
     of_classes = _class_links(giants, min_shared, min_jaccard) if giants else ()
     return Links(pairs.drop("playlists"), *of_classes)
@@ -280,12 +281,17 @@ def _cell_bounds(baskets: Baskets) -> DataFrame | None:
     return baskets.items.selectExpr("item", f"entries * {baskets.lengths.largest}D AS most_cells")
 
 
-def _stripes(baskets: Baskets, giants_allowed: int | None = None) -> tuple[Stripes, Baskets | None]:
-    """Turn the playlists into stripes; also return the giants that were left unpaired, if any."""
+def _stripes(
+    baskets: Baskets, giants_allowed: int | None = None, once: bool = False
+) -> tuple[Stripes, Baskets | None]:
+    """Turn the playlists into stripes; also return the giants that were left unpaired, if any.
+
+    With ``once``, an item may lack the cells of smaller partners.
+    """
     total, longest, squares = baskets.lengths
     if longest <= TILE:
         cell_format = _cell_format(baskets)
-        rows = _whole_playlists(baskets, cell_format)
+        rows = _whole_playlists(baskets, cell_format, once)
         return Stripes(rows, cell_format, squares, total, _cell_bounds(baskets)), None
 
     baskets = baskets.staged()
@@ -300,13 +306,13 @@ def _stripes(baskets: Baskets, giants_allowed: int | None = None) -> tuple[Strip
 
     ordinary = baskets.with_members(lookup(members, long, "pid", "left_anti"))
     tiled = _tiled_playlists(members, long, cell_format, tasks_for(members, cells))
-    rows = _whole_playlists(ordinary, cell_format).unionByName(tiled)
+    rows = _whole_playlists(ordinary, cell_format, once).unionByName(tiled)
     return Stripes(rows, cell_format, cells + total, total, _cell_bounds(baskets)), unpaired
 
 
 def _packing(members: DataFrame, cell_format: CellFormat) -> list[Column]:
     """Aggregates: the ``owners``, who look for partners, and everyone's ``cells``."""
-    owner = F.struct(*(name for name in members.columns if name != "pid"))
+    owner = F.struct("item", *(name for name in members.columns if name not in ("pid", "item")))
     if "depth" in members.columns:
         owner = F.when(F.col("depth") > 0, owner)
     return [
@@ -320,11 +326,21 @@ def _unpacked(packed: DataFrame) -> DataFrame:
     return packed.where("cells IS NOT NULL").selectExpr("inline(owners)", "cells")
 
 
-def _whole_playlists(baskets: Baskets, cell_format: CellFormat) -> DataFrame:
+def _whole_playlists(baskets: Baskets, cell_format: CellFormat, once: bool) -> DataFrame:
     """The stripes of playlists that are known to have at most ``TILE`` members."""
     spread = partitioned_by(baskets.members, "pid", baskets.lengths.total)
-    packed = spread.groupBy("pid").agg(*_packing(spread, cell_format))
-    return _unpacked(packed if fits_one_task(baskets.lengths.total) else stage(packed))
+    halved = once and "depth" not in spread.columns
+    owners, cells = _packing(spread, cell_format)
+    if halved:
+        owners, cells = F.sort_array(owners), cell_format.collect_sorted(**_cell_fields(spread))
+    packed = spread.groupBy("pid").agg(owners.alias("owners"), cells.alias("cells"))
+    packed = packed if fits_one_task(baskets.lengths.total) else stage(packed)
+    if not halved:
+        return _unpacked(packed)
+    # Owners and cells are both in the order of their items, so the greater ones follow an owner's.
+    later = f"substring(cells, (place + 1) * {cell_format.numpy_type.itemsize} + 1) AS cells"
+    placed = packed.selectExpr("posexplode(owners) AS (place, owner)", "cells")
+    return placed.selectExpr("owner.*", later).where("length(cells) > 0")
 
 
 def _tiled_playlists(

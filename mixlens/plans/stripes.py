@@ -70,6 +70,11 @@ class CellFormat:
         """Aggregate: the cells of a group's rows. A row with a null value has no cell."""
         return F.listagg(self.encode(**values))
 
+    def collect_sorted(self, **values: Column | str) -> Column:
+        """Like ``collect``, in the order of the partners."""
+        cells = F.sort_array(F.collect_list(F.hex(self.encode(**values))))
+        return F.unhex(F.array_join(cells, ""))
+
 
 @dataclass(frozen=True)
 class Stripes:

@@ -137,3 +137,10 @@ def test_tracks_too_rare_to_overlap_are_not_paired(spark):
     rows = frame(spark, "tracks_in_playlist", entries_of({1: "abcc", 2: "abd"}))
     baskets = cooccurrence._with_traits(track_baskets(rows), ["jaccard"], 2)
     assert_rows(baskets.members.select("popularity"), [(2,)] * 4)
+
+
+def test_pairs_that_are_wanted_once_are_sent_once(entries):
+    sent, _ = cooccurrence._stripes(track_baskets(entries), once=True)
+    pairs = sum(len(set(held)) * (len(set(held)) - 1) // 2 for held in LISTS.values())
+    size = sent.cell_format.numpy_type.itemsize
+    assert_rows(sent.rows.selectExpr("sum(length(cells))"), [(pairs * size,)])
