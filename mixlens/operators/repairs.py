@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from mixlens.operators.audits import INTENDED_KEYS
 from mixlens.operators.sequences import slots
-from mixlens.plans.joins import lookup
+from mixlens.plans.joins import lookup, staged_dimension
+from mixlens.plans.partitioning import co_located, measure_spread
 from mixlens.plans.ranking import first_per_group, with_running_total
 from mixlens.plans.staging import stage
 
@@ -33,7 +34,9 @@ def one_row_per_key(rows: DataFrame, table: str) -> DataFrame:
 
 def sound_entries(entries: DataFrame, tracks: DataFrame) -> DataFrame:
     """Keep one catalog track per position, and number each playlist's positions again from 0."""
-    known = lookup(entries, tracks.select("track_uri").distinct(), "track_uri")
+    known = lookup(entries, staged_dimension(tracks.select("track_uri").distinct()), "track_uri")
+    # The join leaves a hit's entries in one task, which must not be the one that sorts them.
+    known = co_located(known, "pid", measure_spread(entries, "pid"))
     counted = with_running_total(stage(slots(known)), ["pid"], "pos", F.lit(1))
     return counted.selectExpr("pid", "track_uri", "int(running_total - 1) AS pos")
 

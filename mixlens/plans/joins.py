@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixlens.plans.staging import stage_counted
+
 # Up to so many keys become a filter, which reaches the scan. More of them are joined.
 MAX_LISTED_KEYS = 256
 # A catalog row takes about 100 bytes in a hash table, however well it is compressed in its file.
@@ -52,6 +54,11 @@ def hashed_if_large(dimension: DataFrame, rows: int) -> DataFrame:
     return dimension.hint("shuffle_hash") if rows > MAX_BROADCAST_ROWS else dimension
 
 
+def staged_dimension(rows: DataFrame) -> DataFrame:
+    """Stage a dimension, and have it ``hashed_if_large``."""
+    return hashed_if_large(*stage_counted(rows))
+
+
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows with one of the values in the single column of ``keys``, which is read twice."""
     (key,) = keys.columns

@@ -4,7 +4,16 @@ import random
 
 import pytest
 
-from mixlens.operators import audits, cooccurrence, holdout, itemsets, recommend, similarity, tastes
+from mixlens.operators import (
+    audits,
+    cooccurrence,
+    holdout,
+    itemsets,
+    recommend,
+    repairs,
+    similarity,
+    tastes,
+)
 from mixlens.operators.baskets import charted_baskets, track_baskets
 from mixlens.plans import joins, routes, stripes
 from mixlens.stores import pair_store
@@ -19,6 +28,11 @@ def entries(spark):
     return frame(spark, "tracks_in_playlist", entries_of(LISTS)).coalesce(1)
 
 
+@pytest.fixture
+def tracks(spark):
+    return frame(spark, "tracks", [(uri, None, None, "artist", None, None) for uri in "abc"])
+
+
 @pytest.fixture
 def large_catalog(monkeypatch, settings):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
@@ -144,3 +158,12 @@ def test_pairs_that_are_wanted_once_are_sent_once(entries):
     pairs = sum(len(set(held)) * (len(set(held)) - 1) // 2 for held in LISTS.values())
     size = sent.cell_format.numpy_type.itemsize
     assert_rows(sent.rows.selectExpr("sum(length(cells))"), [(pairs * size,)])
+
+
+def test_entries_meet_the_catalog_unsorted_when_repaired(
+    entries, tracks, large_catalog, monkeypatch, capsys
+):
+    staged = []
+    monkeypatch.setattr(repairs, "stage", lambda rows: staged.append(rows) or rows)
+    repairs.sound_entries(entries, tracks)
+    assert "ShuffledHashJoin" in plan_of(staged[0], capsys)
