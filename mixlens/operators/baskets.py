@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.operators.catalog import track_artists
-from mixlens.plans.joins import hashed_if_large, lookup
+from mixlens.plans.joins import hashed_if_large, lookup, staged_dimension
 from mixlens.plans.partitioning import KeySpread, co_located, measure_spread
 from mixlens.plans.ranking import numbered, ordered_ids
 from mixlens.plans.staging import concurrently, stage, stage_counted
@@ -135,5 +135,5 @@ def artist_baskets(entries: DataFrame, tracks: DataFrame) -> Baskets:
     numbering = partial(ordered_ids, artists, ["uri"], "item")
     items, last_item, lengths = _while_measuring(entries, numbering)
     credited = lookup(track_artists(tracks).toDF("track_uri", "uri"), items, "uri")
-    numbers = stage(credited.selectExpr("track_uri AS uri", "item"))
+    numbers = staged_dimension(credited.selectExpr("track_uri AS uri", "item"))
     return Baskets(_members(entries, numbers, lengths), items, last_item, lengths)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.functions.names import title_key
-from mixlens.plans.joins import lookup
+from mixlens.plans.joins import lookup, staged_dimension
 from mixlens.plans.staging import stage
 
 
@@ -30,7 +30,7 @@ def artist_names(artists: DataFrame) -> DataFrame:
 
 def with_artist(entries: DataFrame, tracks: DataFrame) -> DataFrame:
     """The entries whose track has an artist, with that artist_uri."""
-    return lookup(entries, track_artists(tracks), "track_uri")
+    return lookup(entries, staged_dimension(track_artists(tracks)), "track_uri")
 
 
 def artist_of_each_track(tracks: DataFrame, artists: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixlens.operators.catalog import with_artist
-from mixlens.plans.joins import lookup
+from mixlens.plans.joins import lookup, staged_dimension
 from mixlens.plans.partitioning import co_located, measure_spread
 from mixlens.plans.staging import stage
 
@@ -55,7 +55,7 @@ def artist_reach(entries: DataFrame, tracks: DataFrame, playlists: DataFrame) ->
     """Each artist's entries, playlists, followers of those playlists, and most listed track."""
     listings = with_artist(entries, tracks).groupBy("artist_uri", "pid").count()
     reach = (
-        lookup(listings, followers(playlists), "pid", "left")
+        lookup(listings, staged_dimension(followers(playlists)), "pid", "left")
         .groupBy("artist_uri")
         .agg(
             F.sum("count").alias("entries"),

@@ -9,6 +9,7 @@ from mixlens.operators import (
     cooccurrence,
     holdout,
     itemsets,
+    playlists,
     recommend,
     repairs,
     similarity,
@@ -167,3 +168,11 @@ def test_entries_meet_the_catalog_unsorted_when_repaired(
     monkeypatch.setattr(repairs, "stage", lambda rows: staged.append(rows) or rows)
     repairs.sound_entries(entries, tracks)
     assert "ShuffledHashJoin" in plan_of(staged[0], capsys)
+
+
+def test_reach_sorts_entries_neither_by_track_nor_by_playlist(
+    spark, entries, tracks, large_catalog, capsys
+):
+    headers = frame(spark, "playlists", [(pid, "", 1) for pid in LISTS])
+    plan = plan_of(playlists.artist_reach(entries, tracks, headers), capsys)
+    assert plan.count("ShuffledHashJoin") == 3
