@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from mixlens.functions.draws import uniform
 from mixlens.operators.catalog import track_artists
 from mixlens.operators.playlists import followers
-from mixlens.plans.joins import lookup
+from mixlens.plans.joins import hashed_if_large, lookup, staged_dimension
 
 
 def join_credits(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Weight each track and artist by its combinations of a track row and an artist row."""
     listings = artists.groupBy("artist_uri").count()
-    return (
+    return staged_dimension(
         lookup(tracks, listings, "artist_uri")
         .groupBy("track_uri", "artist_uri")
         .agg(F.sum("count").alias("weight"))
@@ -32,7 +32,7 @@ def lookup_credits(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Credit each track once, to its one artist, if that artist is listed."""
     listed = artists.select("artist_uri").distinct()
     known = lookup(track_artists(tracks), listed, "artist_uri", "left_semi")
-    return known.withColumn("weight", F.lit(1).cast("long"))
+    return hashed_if_large(known, tracks.count()).withColumn("weight", F.lit(1).cast("long"))
 
 
 CREDITS = {"join": join_credits, "lookup": lookup_credits}
@@ -68,7 +68,7 @@ def artist_counts(
         "track_uri", "artist_uri", "weight", "artist_uri = chosen AS is_chosen"
     )
     return (
-        lookup(entries, credits, "track_uri")
+        lookup(entries, staged_dimension(credits), "track_uri")
         .groupBy("pid", "artist_uri")
         .agg(F.sum("weight").alias("join_count"), F.count_if("is_chosen").alias("lookup_count"))
     )

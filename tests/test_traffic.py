@@ -6,6 +6,7 @@ import pytest
 
 from mixlens.operators import (
     audits,
+    averages,
     cooccurrence,
     holdout,
     itemsets,
@@ -176,3 +177,13 @@ def test_reach_sorts_entries_neither_by_track_nor_by_playlist(
     headers = frame(spark, "playlists", [(pid, "", 1) for pid in LISTS])
     plan = plan_of(playlists.artist_reach(entries, tracks, headers), capsys)
     assert plan.count("ShuffledHashJoin") == 3
+
+
+@pytest.mark.parametrize("way", averages.CREDITS)
+def test_entries_are_credited_unsorted(spark, entries, tracks, large_catalog, capsys, way):
+    credits = averages.CREDITS[way](tracks, frame(spark, "artists", [("artist", None)]))
+    average = averages.average_tracks_per_artist(entries, credits)
+    above_the_entries, _ = plan_of(average, capsys).split("Coalesce")
+    assert "ShuffledHashJoin" in above_the_entries and "Sort" not in above_the_entries
+    counts = [count for held in LISTS.values() if (count := sum(map(held.count, "abc")))]
+    assert_rows(average, [(sum(counts) / len(counts),)])
