@@ -13,11 +13,14 @@ KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 # The kinds that are reported by their look alone. The span is the whole match.
 PATTERNS = {
     "assign": re.compile(
-        rf"""(?:{"|".join(KEYWORDS)})["']? *[:=] *["']?[A-Za-z0-9+/_.=-]{{6,}}""", re.I | re.ASCII
+        rf"""(?:{"|".join(KEYWORDS)})["']? *[:=] *["']?(?P<value>[A-Za-z0-9+/_.=-]+)""",
+        re.I | re.ASCII,
     ),
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
     "hex": re.compile(r"[0-9a-f]{24,}"),
 }
+# A match with a shorter value is dropped, but no other match of its kind may start inside it.
+SHORTEST_VALUE = 6
 # Candidates, which are reported only once they have been decoded and parsed.
 _TOKEN = re.compile(r"(?<![\w-])e[wy][\w-]{10,}+\.[\w-]*+\.[\w-]{40,}", re.ASCII)
 _ENCODED = re.compile(
@@ -76,6 +79,7 @@ def secrets_in(data: bytes) -> list[tuple[str, int, int]]:
         (kind, *match.span())
         for kind, pattern in PATTERNS.items()
         for match in pattern.finditer(text)
+        if "value" not in pattern.groupindex or len(match["value"]) >= SHORTEST_VALUE
     ]
     return sorted([*matched, *_confirmed(text)], key=lambda secret: secret[1])
 

@@ -143,3 +143,9 @@ def test_whole_texts_are_scanned_and_odd_rows_kept(spark):
 
 def test_an_empty_table(spark):
     assert_rows(secret_scan.find_secrets(documents(spark, [])), [])
+
+
+def test_no_assignment_starts_inside_a_dropped_one():
+    # These assignments are made up for the test.
+    assert secret_scan.secrets_in(b"Token=Token:TokenToken") == []
+    assert secret_scan.secrets_in(b"Token=abc Token:TokenToken") == [("assign", 10, 26)]
