@@ -8,6 +8,7 @@ from mixlens.operators import (
     audits,
     averages,
     cooccurrence,
+    embeddings,
     holdout,
     itemsets,
     playlists,
@@ -187,3 +188,15 @@ def test_entries_are_credited_unsorted(spark, entries, tracks, large_catalog, ca
     assert "ShuffledHashJoin" in above_the_entries and "Sort" not in above_the_entries
     counts = [count for held in LISTS.values() if (count := sum(map(held.count, "abc")))]
     assert_rows(average, [(sum(counts) / len(counts),)])
+
+
+def test_links_stay_in_place_while_vectors_are_learned(entries, monkeypatch, capsys):
+    plans, centred = [], embeddings._centred_unit_vectors
+
+    def watched(vectors, axes):
+        plans.append(plan_of(vectors, capsys))
+        return centred(vectors, axes)
+
+    monkeypatch.setattr(embeddings, "_centred_unit_vectors", watched)
+    embeddings.track_vectors(entries, 2, 1, 2, 0)
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True, True]
