@@ -9,41 +9,54 @@ the labels settle.
 """
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.operators.baskets import artist_baskets
-from mixlens.plans.joins import lookup
+from mixlens.plans.joins import hashed_if_large, lookup
 from mixlens.plans.ranking import first_per_group
+from mixlens.plans.routes import EDGE, Routes
 from mixlens.plans.staging import stage, stage_counted, stage_measured
 
 log = logging.getLogger(__name__)
 
 
+class _Graph(NamedTuple):
+    """The ``routes`` from each side, pid and item, and the numbers of links and nodes."""
+
+    routes: dict[str, Routes]
+    links: int
+    nodes: int
+
+    def lookup(self, facts: DataFrame, state: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """Join a table of nodes or labels. A broadcast would collect it anew in every iteration."""
+        return lookup(facts, hashed_if_large(state, self.nodes), on, how)
+
+
 def _volumes(nodes: DataFrame, name: str) -> DataFrame:
     return nodes.groupBy("label").agg(F.sum("degree").cast("double").alias(name))
 
 
-def _moved(
-    members: DataFrame, own: DataFrame, others: DataFrame, links: int
-) -> tuple[DataFrame, int]:
+def _moved(graph: _Graph, own: DataFrame, others: DataFrame) -> tuple[DataFrame, int]:
     """Let one side's nodes (id, degree, label) choose among the other's labels; count the moves."""
     node, other = own.columns[0], others.columns[0]
-    offers = lookup(members, others, other).groupBy(node, "label").count()
-    weighed = lookup(offers, _volumes(others, "volume"), "label")
-    weighed = lookup(weighed, own.withColumnRenamed("label", "present"), node)
-    gain, stays = F.expr(f"count - degree * volume / {links}"), F.expr("label <=> present")
+    labels = graph.lookup(others, _volumes(others, "volume"), "label")
+    sent = graph.routes[other].carrying(labels.selectExpr(f"{other} AS node", "label", "volume"))
+    offers = sent.groupBy(F.col("receiver").alias(node), "label", "volume").count()
+    weighed = graph.lookup(offers, own.withColumnRenamed("label", "present"), node)
+    gain, stays = F.expr(f"count - degree * volume / {graph.links}"), F.expr("label <=> present")
     best = first_per_group(weighed, [node], [gain.desc(), stays.desc(), "label"])
     chosen, moves = stage_counted(best.select(node, "degree", "label", "present"), ~stays)
     return chosen.drop("present"), moves
 
 
-def _mergers(members: DataFrame, playlists: DataFrame, items: DataFrame, links: int) -> DataFrame:
+def _mergers(graph: _Graph, playlists: DataFrame, items: DataFrame) -> DataFrame:
     """The labels that go ``into`` a larger community, which itself stays for now."""
-    ends = lookup(members, playlists.selectExpr("pid", "label AS into"), "pid")
+    sent = graph.routes["pid"].carrying(playlists.selectExpr("pid AS node", "label AS into"))
     between = (
-        lookup(ends, items, "item")
+        graph.lookup(sent.selectExpr("receiver AS item", "into"), items, "item")
         .where("NOT label <=> into")
         .selectExpr("stack(2, label, into, into, label) AS (label, into)")
         .groupBy("label", "into")
@@ -52,36 +65,51 @@ def _mergers(members: DataFrame, playlists: DataFrame, items: DataFrame, links:
     volumes = _volumes(playlists, "lists").join(_volumes(items, "items"), "label", "full")
     volumes = stage(volumes.fillna(0))
     for end in ("label", "into"):
-        between = lookup(between, volumes.toDF(end, f"{end}_lists", f"{end}_items"), end)
-    gain = F.expr(f"count - (label_lists * into_items + into_lists * label_items) / {links}")
+        between = graph.lookup(between, volumes.toDF(end, f"{end}_lists", f"{end}_items"), end)
+    gain = F.expr(f"count - (label_lists * into_items + into_lists * label_items) / {graph.links}")
     best = first_per_group(between.where(gain > 0), ["label"], [gain.desc(), "into"])
     upward = "array(into_lists + into_items, -into) > array(label_lists + label_items, -label)"
     wishes = stage(best.where(upward).select("label", "into"))
-    return lookup(wishes, wishes.selectExpr("label AS into"), "into", "left_anti")
+    return graph.lookup(wishes, wishes.selectExpr("label AS into"), "into", "left_anti")
 
 
-def _merged(nodes: DataFrame, mergers: DataFrame) -> DataFrame:
-    joined = lookup(nodes, mergers, "label", "left")
+def _merged(graph: _Graph, nodes: DataFrame, mergers: DataFrame) -> DataFrame:
+    joined = graph.lookup(nodes, mergers, "label", "left")
     return stage(joined.withColumn("label", F.coalesce("into", "label")).select(*nodes.columns))
 
 
+def _routes(members: DataFrame, senders: DataFrame, receiver: str) -> Routes:
+    sender = senders.columns[0]
+    edges = lookup(members, senders, sender).select(sender, receiver, F.lit(1), "degree")
+    return Routes.of(edges.toDF(*EDGE))
+
+
 def propagate_labels(members: DataFrame, max_iterations: int) -> DataFrame:
     """Give each item of the ``members`` (pid, item) its degree and its community's ``label``.
 
     It runs until nothing changes, and warns if ``max_iterations`` are not enough for that.
     """
     degree = F.count("*").alias("degree")
-    items, measured = stage_measured(members.groupBy("item").agg(degree), links=F.sum("degree"))
-    items, links = items.withColumn("label", F.col("item")), measured["links"] or 1
-    playlists = stage(members.groupBy("pid").agg(degree)).selectExpr("*", "bigint(NULL) AS label")
-    for _ in range(max_iterations):
-        playlists, _ = _moved(members, playlists, items, links)
-        items, moves = _moved(members, items, playlists, links)
-        mergers, merges = stage_counted(_mergers(members, playlists, items, links))
-        if merges:
-            playlists, items = _merged(playlists, mergers), _merged(items, mergers)
-        elif not moves:
-            return items
+    items, measured = stage_measured(
+        members.groupBy("item").agg(degree), links=F.sum("degree"), items=F.count("*")
+    )
+    playlists, playlist_count = stage_counted(members.groupBy("pid").agg(degree))
+    routes = {"pid": _routes(members, playlists, "item"), "item": _routes(members, items, "pid")}
+    graph = _Graph(routes, measured["links"] or 1, measured["items"] + playlist_count)
+    items = items.withColumn("label", F.col("item"))
+    playlists = playlists.selectExpr("*", "bigint(NULL) AS label")
+    try:
+        for _ in range(max_iterations):
+            playlists, _ = _moved(graph, playlists, items)
+            items, moves = _moved(graph, items, playlists)
+            mergers, merges = stage_counted(_mergers(graph, playlists, items))
+            if merges:
+                playlists, items = (_merged(graph, side, mergers) for side in (playlists, items))
+            elif not moves:
+                return items
+    finally:
+        for side in routes.values():
+            side.release()
     log.warning("The communities have not settled after %d iterations", max_iterations)
     return items
 

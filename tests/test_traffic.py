@@ -7,6 +7,7 @@ import pytest
 from mixlens.operators import (
     audits,
     averages,
+    communities,
     cooccurrence,
     embeddings,
     holdout,
@@ -200,3 +201,18 @@ def test_links_stay_in_place_while_vectors_are_learned(entries, monkeypatch, cap
     monkeypatch.setattr(embeddings, "_centred_unit_vectors", watched)
     embeddings.track_vectors(entries, 2, 1, 2, 0)
     assert ["InMemoryTableScan" in plan for plan in plans] == [True, True]
+
+
+def test_the_labels_of_a_large_graph_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    plans, stage_counted = [], communities.stage_counted
+
+    def watched(rows, *condition):
+        plans.append(plan_of(rows, capsys))
+        return stage_counted(rows, *condition)
+
+    monkeypatch.setattr(communities, "stage_counted", watched)
+    members = spark.range(0, 8, 1, 1).selectExpr("id DIV 2 AS pid", "id % 4 AS item")
+    labelled = communities.propagate_labels(members, 5).select("item", "label")
+    assert_rows(labelled, [(0, 0), (1, 0), (2, 2), (3, 2)])
+    assert plans and not any("Broadcast" in plan for plan in plans)
