@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from mixlens.plans.joins import having_keys, union_all
-from mixlens.plans.staging import concurrently
+from mixlens.plans.staging import concurrently, stage
 from mixlens.sources import files
 
 # How many commits are merged into one. It is part of the format of a store.
@@ -87,7 +87,7 @@ class TableStore:
         """
         rows = self._scan(name, list(self._live_commits(name, len(self.commits))))
         rows = rows if wanted is None else having_keys(rows, wanted)
-        present = self._without_replaced(name, rows, len(self.commits))
+        present = self._without_replaced(name, rows, len(self.commits), measured=wanted is None)
         return present.where(F.col(REMOVED).isNull()).select(*self.schemas[name].names)
 
     def _marker(self, number: int) -> str:
@@ -122,12 +122,14 @@ class TableStore:
     def _is_snapshot(self, name: str) -> bool:
         return name in self.keys and not self.keys[name]
 
-    def _without_replaced(self, name: str, rows: DataFrame, span: int) -> DataFrame:
+    def _without_replaced(
+        self, name: str, rows: DataFrame, span: int, measured: bool = False
+    ) -> DataFrame:
         """Of the rows of the last ``span`` commits, those whose key no later commit has."""
         live = list(self._live_commits(name, span))
         if name not in self.keys or len(live) < 2:
             return rows
-        return _not_in(rows, rows.where(F.col("commit") > live[-1]), self.keys[name])
+        return _not_in(rows, rows.where(F.col("commit") > live[-1]), self.keys[name], measured)
 
     def _write(self, name: str, changes: DataFrame | None, number: int, is_sorted: bool) -> None:
         if changes is None:
@@ -165,10 +167,17 @@ class TableStore:
         return reader.parquet(*(self._folder(name, number) for number in numbers))
 
 
-def _not_in(rows: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among ``later`` with a greater commit. Null keys are equal."""
+def _not_in(
+    rows: DataFrame, later: DataFrame, keys: Sequence[str], measured: bool = False
+) -> DataFrame:
+    """The rows whose key is not among ``later`` with a greater commit. Null keys are equal.
+
+    With ``measured``, the later keys are staged first. Spark would otherwise judge them by the
+    files that they come from, and shuffle all rows before it found that it can broadcast the keys.
+    """
     newest = later.groupBy(*keys).agg(F.max("commit"))
     newest = newest.toDF(*(f"_newest_{name}" for name in (*keys, "commit")))
+    newest = stage(newest) if measured else newest
     same_key = [F.col(key).eqNullSafe(F.col(f"_newest_{key}")) for key in keys]
     return rows.join(newest, [*same_key, F.expr("commit < _newest_commit")], "left_anti")
 

@@ -21,6 +21,7 @@ from mixlens.operators import (
 from mixlens.operators.baskets import charted_baskets, track_baskets
 from mixlens.plans import joins, routes, stripes
 from mixlens.stores import pair_store
+from mixlens.stores.table_store import TableStore
 from tests.support import assert_rows, entries_of, frame
 
 _draw = random.Random(5)
@@ -216,3 +217,14 @@ def test_the_labels_of_a_large_graph_are_not_broadcast(spark, monkeypatch, capsy
     labelled = communities.propagate_labels(members, 5).select("item", "label")
     assert_rows(labelled, [(0, 0), (1, 0), (2, 2), (3, 2)])
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_a_stored_table_is_not_shuffled_to_replace_a_few_keys(spark, output, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    store = TableStore(spark, output, {"rows": "key long, load long"}, {"rows": ["key"]})
+    for keys in (4, 2):
+        columns = f"id % {keys} AS key", "xxhash64(id) AS load"
+        store.commit({"rows": spark.range(0, 20_000, 1, 1).selectExpr(*columns)})
+    present = store.read("rows")
+    assert "Exchange hashpartitioning" not in plan_of(present, capsys)
+    assert_rows(present.groupBy("key").count(), [(0, 10_000), (1, 10_000), (2, 5000), (3, 5000)])
