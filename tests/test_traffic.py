@@ -228,3 +228,9 @@ def test_a_stored_table_is_not_shuffled_to_replace_a_few_keys(spark, output, set
     present = store.read("rows")
     assert "Exchange hashpartitioning" not in plan_of(present, capsys)
     assert_rows(present.groupBy("key").count(), [(0, 10_000), (1, 10_000), (2, 5000), (3, 5000)])
+
+
+def test_a_pair_travels_once_for_all_countings(spark):
+    best = spark.sql("VALUES ('pairs', 1, 2, 1), ('playlists', 1, 2, 3), ('occurrences', 1, 4, 2)")
+    ranks = holdout._ranks_by_pair(best.toDF("measure", "item", "partner", "rank"))
+    assert_rows(ranks, [(1, 2, 1, None, 3), (1, 4, None, 2, None)])
