@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, sf_dir): the documents that the stage before it kept, and the folder
 of the corpus tables. All but the last return the columns that they were given. Null, empty, very
 long and repeated rows are treated as each operator states, and an empty table stays empty.
+
+No stage leaves Python work in the table that it returns. That would run with the caller's Arrow
+batches, and an executor keeps the memory of its largest batch through all later stages.
 """
 
 from functools import partial
@@ -18,7 +21,7 @@ from mixlens.llm.scratch import stage_outcome
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's labelled documents finds toxic."""
     labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return toxicity.without_toxic(docs, toxicity.fit(*labelled))
+    return stage_outcome(spark, partial(toxicity.without_toxic, docs, toxicity.fit(*labelled)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item."""
-    return decontamination.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return stage_outcome(spark, partial(decontamination.without_contaminated, docs, benchmark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,6 +75,13 @@ def pagerank(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
     return baskets.items.select("item").join(scores, "item", "left").fillna({"score": floors[-1]})
 
 
+def _most_playlists(baskets: Baskets) -> int:
+    """A bound on the playlists of any one item."""
+    if "entries" not in baskets.items.columns:
+        return baskets.lengths.total
+    return baskets.items.agg(F.max("entries")).first()[0]
+
+
 def walk_with_restart(baskets: Baskets, start: str, damping: float, iterations: int) -> DataFrame:
     """Give a ``score`` to each item reached by a walk that keeps returning to the URI ``start``."""
     first = baskets.item_of(start).selectExpr("item", "1.0D AS score")
@@ -83,13 +90,14 @@ def walk_with_restart(baskets: Baskets, start: str, damping: float, iterations:
         return first
     members = baskets.staged().members
 
-    def evenly(sender: str, receiver: str) -> Routes:
-        degrees, senders = stage_counted(members.groupBy(sender).count())
-        edges = lookup(members, degrees, sender).selectExpr(sender, receiver, "1 / count", "count")
-        return Routes.of(edges.toDF(*EDGE), senders)
+    def evenly(sender: str, receiver: str, widest: int) -> Routes:
+        links = members.select(sender, receiver).toDF("node", "receiver")
+        return Routes.evenly(links, baskets.lengths.total, widest)
 
-    inward, outward = concurrently(
-        members.sparkSession, [partial(evenly, "item", "pid"), partial(evenly, "pid", "item")]
-    )
+    layouts = [
+        partial(evenly, "item", "pid", _most_playlists(baskets)),
+        partial(evenly, "pid", "item", baskets.lengths.largest),
+    ]
+    inward, outward = concurrently(members.sparkSession, layouts)
     restart = F.when(F.col("node") == found.item, 1 - damping).otherwise(0)
     return _walk(first, inward, outward, [restart + damping * F.col("score")] * iterations)

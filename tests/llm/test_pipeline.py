@@ -60,3 +60,9 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert "sequence_id" in packed.columns
     assert_rows(packed, [])
+
+
+@pytest.mark.parametrize("name", ["toxicity", "decontamination"])
+def test_no_texts_reach_python_in_the_callers_large_batches(spark, root, capsys, name):
+    dict(corpus_pipeline.STAGES)[name](spark, read_table(spark, root, "documents"), root).explain()
+    assert "EvalPython" not in capsys.readouterr().out
