@@ -6,11 +6,15 @@ members, however long a playlist is.
 
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixlens.in_task import walk_steps
 from mixlens.operators.baskets import Baskets, sizes
+from mixlens.plans import routes
 from mixlens.plans.joins import lookup
+from mixlens.plans.partitioning import block_count
 from mixlens.plans.routes import EDGE, Routes
 from mixlens.plans.staging import concurrently, stage, stage_counted
 
@@ -82,12 +86,56 @@ def _most_playlists(baskets: Baskets) -> int:
     return baskets.items.agg(F.max("entries")).first()[0]
 
 
+def _received(playlists: DataFrame, gifts: DataFrame, blocks: int) -> DataFrame:
+    """Pass parcels of ``gifts`` through the blocks of playlists, and on to the items' homes."""
+    through = partial(walk_steps.through_playlists, homes=blocks)
+    return (
+        playlists.groupBy("block")
+        .cogroup(gifts.repartitionById(blocks, "receiver").groupBy("receiver"))
+        .applyInArrow(lambda block, parcels: through(block, parcels), walk_steps.PARCELS)
+        .repartitionById(blocks, "receiver")
+    )
+
+
+def _walk_in_blocks(baskets: Baskets, start: int, damping: float, iterations: int) -> DataFrame:
+    """Walk over cached blocks of whole playlists. Even a hit sends just one score to each block."""
+    spark = baskets.members.sparkSession
+    blocks = block_count(spark, baskets.lengths.total, routes.BLOCK_EDGES)
+    playlists = (
+        baskets.members.groupBy("pid")
+        .agg(F.collect_list("item").alias("items"))
+        .select(F.pmod(F.xxhash64("pid"), blocks).cast("int").alias("block"), "items")
+        .repartitionById(blocks, "block")
+        .sortWithinPartitions("block")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    onward = partial(walk_steps.next_gifts, start=start, damping=damping)
+    final = partial(walk_steps.final_scores, start=start, damping=damping)
+    try:
+        holders = playlists.where(F.array_contains("items", start)).count()
+        gifts = spark.range(blocks, numPartitions=1).select(
+            F.col("id").cast("int").alias("receiver"),
+            F.lit(walk_steps.single_gift(start, 1 / holders)).alias("parcel"),
+        )
+        for done in range(1, iterations):
+            homes = _received(playlists, gifts, blocks).groupBy("receiver")
+            gifts = homes.applyInArrow(lambda parcels: onward(parcels), walk_steps.PARCELS)
+            if done % ITERATIONS_PER_STAGE == 0:
+                gifts = stage(gifts)
+        homes = _received(playlists, gifts, blocks).groupBy("receiver")
+        return stage(homes.applyInArrow(lambda parcels: final(parcels), "item long, score double"))
+    finally:
+        playlists.unpersist()
+
+
 def walk_with_restart(baskets: Baskets, start: str, damping: float, iterations: int) -> DataFrame:
     """Give a ``score`` to each item reached by a walk that keeps returning to the URI ``start``."""
     first = baskets.item_of(start).selectExpr("item", "1.0D AS score")
     found = first.first()
-    if found is None:
+    if found is None or iterations < 1:
         return first
+    if baskets.lengths.largest <= max(routes.BLOCK_EDGES):
+        return _walk_in_blocks(baskets, found.item, damping, iterations)
     members = baskets.staged().members
 
     def evenly(sender: str, receiver: str, widest: int) -> Routes:
