@@ -13,6 +13,10 @@ Batches = Iterator[pa.RecordBatch]
 
 # An item's partners are returned in lists of at most this length.
 LIST_LENGTH = 4096
+# About so many cells are merged at a time when they are dealt to shards.
+MERGED_CELLS = 1 << 20
+# The stripes of a shard have at most this many cells.
+SHARD_STRIPE = 128
 
 
 def _is_first(*keys: np.ndarray) -> np.ndarray:
@@ -40,6 +44,21 @@ def _sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tagged >> bits, tagged & ((1 << bits) - 1)
 
 
+def _cells_of(batch: pa.RecordBatch, cell_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of all stripes end to end, and how many each stripe has."""
+    blobs = batch["cells"].cast(pa.large_binary())
+    bounds = np.frombuffer(blobs.buffers()[1], np.int64, len(blobs) + 1, 8 * blobs.offset)
+    cells = np.frombuffer(blobs.buffers()[2][bounds[0] : bounds[-1]], cell_type)
+    return cells, np.diff(bounds) // cell_type.itemsize
+
+
+def _blobs(cells: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The cells as binary values, with a new one at each of the ``starts``."""
+    bounds = (np.append(starts, len(cells)) * cells.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(cells.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
 def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Batches:
     """Re-cut sorted batches so that each holds all stripes of the (item, shard) in it."""
     pending = []
@@ -61,10 +80,7 @@ class _Pairs:
 
     def __init__(self, batch: pa.RecordBatch, cell_type: np.dtype):
         self.batch = batch
-        blobs = batch["cells"].cast(pa.large_binary())
-        bounds = np.frombuffer(blobs.buffers()[1], np.int64, len(blobs) + 1, 8 * blobs.offset)
-        self.cells = np.frombuffer(blobs.buffers()[2][bounds[0] : bounds[-1]], cell_type)
-        self.stripe_lengths = np.diff(bounds) // cell_type.itemsize
+        self.cells, self.stripe_lengths = _cells_of(batch, cell_type)
 
         # One key per cell: the item's place in the batch, followed by the partner.
         new_item = _is_first(batch["item"].to_numpy())
@@ -183,10 +199,56 @@ def packed_pairs(batches: Batches, cell_type: np.dtype) -> Batches:
         for name in cell_type.names:
             cells[name] = batch[name].to_numpy()
         starts = np.flatnonzero(_is_first(batch["item"].to_numpy()))
-        bounds = (np.append(starts, len(batch)) * cell_type.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(cells.tobytes())]
-        blobs = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-        yield pa.record_batch({"item": batch["item"].take(starts), "cells": blobs})
+        yield pa.record_batch({"item": batch["item"].take(starts), "cells": _blobs(cells, starts)})
+
+
+def _kinds(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The distinct rows, and each row's place among them."""
+    kind = np.zeros(len(rows), np.int64)
+    for column in rows.columns:
+        keys = kind * len(rows) + column.dictionary_encode().indices.to_numpy()
+        _, firsts, kind = np.unique(keys, return_index=True, return_inverse=True)
+    return rows.take(firsts), kind
+
+
+def _sharded(batch: pa.RecordBatch, cell_type: np.dtype) -> pa.RecordBatch:
+    cells, lengths = _cells_of(batch, cell_type)
+    kinds, kind = _kinds(batch.drop_columns(["cells", "copies"]))
+    kind = np.repeat(kind, lengths)
+    values = _blobs(cells, np.arange(len(cells))).dictionary_encode()
+    keys, order = _sort_with_order(kind * len(values.dictionary) + values.indices.to_numpy())
+    firsts = np.flatnonzero(_is_first(keys))
+    copies = np.repeat(batch["copies"].to_numpy().astype(np.int64), lengths)
+    copies = np.add.reduceat(copies[order], firsts)
+    cells, kind = cells[order[firsts]], kind[order[firsts]]
+
+    # Partners in ascending order compress well.
+    partners, order = _sort_with_order(cells["partner"].astype(np.int64))
+    cells, kind, copies = cells[order], kind[order], copies[order]
+    shard = partners % kinds["shards"].to_numpy()[kind]
+    order = np.lexsort((copies, shard, kind))
+    opens_stripe = _is_first(kind[order], shard[order], copies[order])
+    opens_stripe[::SHARD_STRIPE] = True
+    heads = order[opens_stripe]
+    return (
+        kinds.drop_columns("shards")
+        .take(kind[heads])
+        .append_column("cells", _blobs(cells[order], np.flatnonzero(opens_stripe)))
+        .append_column("copies", pa.array(copies[heads]))
+        .append_column("shard", pa.array(shard[heads]))
+    )
+
+
+def dealt_to_shards(batches: Batches, cell_type: np.dtype) -> Batches:
+    """Deal each item's partners to its ``shards``, as stripes in which equal cells are merged.
+
+    The columns ``cells``, ``copies`` and ``shard`` come last.
+    """
+    for batch in filter(len, batches):
+        shares = np.cumsum(_cells_of(batch, cell_type)[1]) // MERGED_CELLS
+        starts = np.flatnonzero(_is_first(shares)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield _sharded(batch[start:end], cell_type)
 
 
 def changed_totals(batches: Batches, cell_type: np.dtype) -> Batches:

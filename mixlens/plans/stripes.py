@@ -159,8 +159,8 @@ class Stripes:
         if fits_one_task(self.max_item_cells):
             return None
         shard_bytes = MAX_ITEM_CELLS * self.cell_format.numpy_type.itemsize
-        shards = F.ceil(F.sum(F.length("cells")) / shard_bytes).alias("shards")
-        rows = self.rows
+        shards = F.ceil(F.sum("bytes") / shard_bytes).alias("shards")
+        rows = self.rows.select("item", F.length("cells").alias("bytes"))
         if self.cell_bounds is not None:
             suspects = stage(self.cell_bounds.where(F.col("most_cells") > MAX_ITEM_CELLS))
             rows = lookup(rows, suspects, "item", "left").where("item < 0 OR most_cells > 0")
@@ -168,9 +168,17 @@ class Stripes:
         return heavy if count else None
 
     def _sharded(self, heavy: DataFrame) -> DataFrame:
-        """Sum the heavy items' equal cells before the shuffle, and deal the partners to shards."""
-        size = self.cell_format.numpy_type.itemsize
+        """Sum the heavy items' equal cells before the shuffle, and deal the partners to shards.
+
+        They stay packed in stripes, unless each cell has to keep a ``source`` of its own.
+        """
         rows = lookup(with_copies(self.rows), heavy, "item")
+        if "source" not in rows.columns:
+            traits = map(" ".join, rows.drop("cells", "copies", "shards").dtypes)
+            schema = ", ".join([*traits, "cells binary", "copies long", "shard long"])
+            deal = partial(stripe_sums.dealt_to_shards, cell_type=self.cell_format.numpy_type)
+            return rows.mapInArrow(deal, schema)
+        size = self.cell_format.numpy_type.itemsize
         offsets = F.sequence(F.lit(1), F.length("cells"), F.lit(size))
         partner = F.substring("cells", 1, self.cell_format.widths["partner"])
         merges = {"copies": F.sum, "source": F.min}
@@ -190,15 +198,17 @@ class Stripes:
         light = lookup(with_copies(rows), heavy, "item", "left_anti")
         return light.unionByName(self._sharded(heavy))
 
-    def _parcel_tasks(self) -> int:
+    def _parcel_tasks(self, shards: int = 0) -> int:
         """A task for each core, or as many as memory takes: each gets its own copy of many cells.
 
         Cells that n stripes have reach a given one of t tasks with the chance 1 - (1 - 1 / t) ** n.
+        The ``shards`` of heavy items have cells of their own.
         """
         stripes, distinct = self.repetition
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         needed = [min(cores, tasks_for(self.rows, self.cells)), stripes / max(TASK_ROWS)]
         held = HELD_BYTES / self.cell_format.numpy_type.itemsize
+        needed.append(shards * MAX_ITEM_CELLS / held)
         if distinct > held:
             needed.append(1 / (1 - (1 - held / distinct) ** (distinct / self.cells)))
         return math.ceil(max(needed))
@@ -206,7 +216,8 @@ class Stripes:
     def _summed_from_parcels(
         self, heavy: DataFrame | None, add_up: Callable, schema: str
     ) -> DataFrame:
-        tasks, cell_type = self._parcel_tasks(), self.cell_format.numpy_type
+        shards = 0 if heavy is None else heavy.agg(F.sum("shards")).first()[0]
+        tasks, cell_type = self._parcel_tasks(shards), self.cell_format.numpy_type
         unwrapped = stripe_parcels.unwrapped
         return (
             self._with_shards(heavy)

@@ -1,8 +1,10 @@
 """Stripes that share their cells travel in parcels."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 
 from mixlens.in_task import stripe_parcels
@@ -49,3 +51,22 @@ def test_nearest_tracks_are_found_from_parcels(spark, capsys):
     nearest.explain()
     assert "parcel#" in capsys.readouterr().out
     assert_rows(nearest, [("a", 1, "b", 1), ("b", 1, "c", 2), ("c", 1, "b", 2)])
+
+
+def test_a_hit_is_dealt_to_its_shards_without_a_row_for_each_partner(spark):
+    draw = random.Random(2)
+    lists = [draw.sample(range(1000), 50) for _ in range(100)]
+    cell_format = stripes.CellFormat(partner=1000)
+    cells = [np.array(partners, ">i2").tobytes() for partners in lists]
+    rows = spark.createDataFrame(pa.table({"item": [7] * 100, "cells": cells})).coalesce(1)
+    heavy = spark.sql("SELECT 7L AS item, 3L AS shards")
+    dealt = stripes.Stripes(rows, cell_format, 5000, 5000)._sharded(heavy).collect()
+
+    counts, places = Counter(), set()
+    for stripe in dealt:
+        for partner in np.frombuffer(stripe.cells, ">i2").tolist():
+            counts[partner] += stripe.copies
+            places.add((partner, stripe.shard))
+    assert counts == Counter(partner for partners in lists for partner in partners)
+    assert len(places) == len(counts) and {shard for _, shard in places} == {0, 1, 2}
+    assert len(dealt) < len(counts) / 10
