@@ -28,20 +28,24 @@ def lookup(
       key's hash is added as a further key.
 
     The hash comes first, which also speeds up a merge join: Spark sorts by a key's first eight
-    bytes, and those are the same in all URIs.
+    bytes, and those are the same in all URIs. Integer keys sort well as they are, so they come
+    first, and one bit of the hash follows. All of it would weigh on a shuffled row of a few numbers.
     """
     keys = [on] if isinstance(on, str) else list(on)
     # Equal values of different types hash differently, so both sides hash the same type.
     kinds = dict(dimension.dtypes)
     route = f"hash({', '.join(f'try_cast(`{key}` AS {kinds[key]})' for key in keys)})"
+    routed = ["_route", *keys]
+    if all(kinds[key] in ("int", "bigint") for key in keys):
+        route, routed = f"{route} & 1", [*keys, "_route"]
     facts = facts.selectExpr("*", f"{route} AS _route")
     dimension = dimension.selectExpr("*", f"{route} AS _route", f"{route} AS _matched")
     if how != "inner":
-        return facts.join(dimension, ["_route", *keys], how).drop("_route", "_matched")
+        return facts.join(dimension, routed, how).drop("_route", "_matched")
 
     # An outer join has only one side to broadcast. Spark keeps it outer under a null-safe filter.
     matched = " AND ".join(["_route <=> _matched", *(f"`{key}` IS NOT NULL" for key in keys)])
-    joined = facts.join(dimension, ["_route", *keys], "left")
+    joined = facts.join(dimension, routed, "left")
     return joined.where(matched).drop("_route", "_matched")
 
 

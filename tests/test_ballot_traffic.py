@@ -1,6 +1,9 @@
 """How the votes for further tracks travel, on made-up playlists."""
 
+import re
+
 from mixlens.operators import recommend
+from mixlens.plans import joins
 from tests.support import assert_rows, entries_of, frame
 
 
@@ -10,3 +13,13 @@ def test_equal_ballots_travel_together(spark, capsys):
     suggested.explain()
     assert "parcel#" in capsys.readouterr().out
     assert_rows(suggested, [(2, 1, "a", 2), (3, 1, "b", 1), (3, 2, "c", 1)])
+
+
+def test_rows_of_numbers_carry_one_bit_of_their_hash_through_a_lookup(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    members = spark.range(6).selectExpr("id AS pid", "nullif(id % 3, 2) AS item")
+    cast = joins.lookup(members, spark.range(1, 4).selectExpr("id AS item", "-id"), "item")
+    cast.explain()
+    routes = re.findall(r"( & 1\))? AS _route", capsys.readouterr().out)
+    assert len(routes) == 2 and all(routes)
+    assert_rows(cast, [(1, 1, -1), (1, 4, -1)])
