@@ -20,6 +20,7 @@ from mixlens.llm.documents import (
     document_key,
     keyed_rows,
     per_text,
+    per_text_together,
     utf8,
     with_findings,
 )
@@ -104,7 +105,7 @@ def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _components(docs: DataFrame, settings: DocumentSimilarity) -> DataFrame:
     """One row per input row: doc, doc_id, n_shingles and ``root``, the first doc of its group."""
-    shingles = per_text(partial(word_shingles, size=settings.shingle_words), "array<long>")
+    shingles = per_text_together(partial(word_shingles, size=settings.shingle_words), "array<long>")
     test = Jaccard(settings.threshold, shingles)
     signed = stage(_signed(docs, settings))
     # Documents with equal sets go on as one node, however many they are.

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from mixlens.llm import near_dedup
+from mixlens.llm import near_dedup, similar_sets
 from mixlens.llm.near_dedup import DocumentSimilarity
 from tests.llm.texts import (
     ODD_ROWS,
@@ -64,3 +64,18 @@ def test_one_row_of_each_group_stays_with_its_columns(spark, capsys):
 
 def test_an_empty_table(spark):
     assert_rows(near_dedup.near_duplicate_groups(documents(spark, [])), [])
+
+
+def test_both_texts_of_a_pair_are_shingled_by_one_worker(spark, monkeypatch, capsys):
+    compare = similar_sets.Jaccard.compare
+
+    def explained(*arguments):
+        compared = compare(*arguments)
+        compared.explain()
+        return compared
+
+    monkeypatch.setattr(similar_sets.Jaccard, "compare", explained)
+    text = " ".join(words(random.Random(3), 100))
+    groups = near_dedup.near_duplicate_groups(documents(spark, [(1, text), (2, f"{text} more")]))
+    assert_rows(groups.select("doc_id", "component_id"), [(1, 1), (2, 1)])
+    assert capsys.readouterr().out.count("EvalPython") == 1
