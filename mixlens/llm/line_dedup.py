@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixlens.llm.arrays import fixed_random
@@ -112,6 +112,18 @@ def _band_keys(lines: DataFrame, settings: LineSimilarity) -> DataFrame:
     return signatures.select(node.alias("node"), F.array(*bands).alias("buckets"))
 
 
+def _crowded_buckets(signed: DataFrame) -> DataFrame:
+    """The rows (node, bucket) of the buckets with several lines.
+
+    Most buckets hold one line. They are weeded out in a single shuffle, in which each line's
+    ``number`` stands in for its much wider node.
+    """
+    members = F.count("*").over(Window.partitionBy("bucket"))
+    placed = signed.select("number", F.explode("buckets").alias("bucket"))
+    crowded = placed.withColumn("members", members).where("members > 1")
+    return signed.join(crowded.hint("shuffle_hash"), "number").select("node", "bucket")
+
+
 def _by_document(nodes: DataFrame) -> DataFrame:
     return nodes.select("node.*").groupBy("doc").agg(F.collect_list("line_no").alias("line_nos"))
 
@@ -130,9 +142,9 @@ def _line_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 def _surviving_lines(docs: DataFrame, settings: LineSimilarity) -> DataFrame:
     """For each doc, the ``line_nos`` that are the first of their components."""
     test = Jaccard(settings.threshold, partial(character_shingles, chars=settings.shingle_chars))
-    signed = stage(_band_keys(_distinct_lines(docs), settings))
-    buckets = signed.select("node", F.explode("buckets").alias("bucket"))
-    forest = similar_groups(buckets, partial(_line_texts, docs), test)
+    keys = _band_keys(_distinct_lines(docs), settings)
+    signed = stage(keys.withColumn("number", F.monotonically_increasing_id()))
+    forest = similar_groups(stage(_crowded_buckets(signed)), partial(_line_texts, docs), test)
     return _by_document(signed.join(forest.hint("shuffle_hash"), "node", "left_anti"))
 
 

@@ -7,7 +7,8 @@ two steps, whose work follows the number of members even when one bucket holds a
 2. Two members that are not both similar to the pivot can be similar to each other only if they
    differ from it in some of the same shingles. So those that are still in different groups are
    matched by their rarest differences, as in a prefix filter (Xiao, Wang, Lin and Yu, "Efficient
-   similarity joins for near duplicate detection"), and only such pairs are compared.
+   similarity joins for near duplicate detection"), and only such pairs are compared. The members
+   of a pivot that has just a few are compared directly, which costs less than matching them.
 
 With a threshold of p / q, sets X and Y are similar if (q + p) |X xor Y| <= (q - p) (|X| + |Y|).
 Let D be a member's differences from the pivot, and its *excess* be (q + p) |D| - (q - p) |X|. The
@@ -22,8 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixlens.llm.union_find import find, unite
-from mixlens.plans.joins import lookup
-from mixlens.plans.staging import stage, stage_counted
+from mixlens.plans.joins import lookup, union_all
+from mixlens.plans.staging import stage, stage_measured
+
+# The most members of a pivot that are compared with each other directly.
+FEW_MEMBERS = 32
 
 
 class Jaccard:
@@ -128,17 +132,35 @@ def _pairs_by_rare_differences(members: DataFrame, test: Jaccard) -> DataFrame:
     return pairs.join(members, "member").join(partners, "partner")
 
 
+def _pairs_among_few(members: DataFrame, test: Jaccard) -> DataFrame:
+    """Pair a pivot's members of different groups, if each has enough differences to share."""
+    described = (f"{name} AS other_{name}" for name in ("root", "excess", "differences"))
+    pairs = members.join(members.selectExpr("other", *described).hint("shuffle_hash"), "other")
+    most_shared = F.least(F.size("differences"), F.size("other_differences"))
+    return pairs.where(F.expr("root < other_root") & test.suffices(most_shared))
+
+
 def _remaining_links(compared: DataFrame, forest: DataFrame, test: Jaccard) -> DataFrame | None:
     """Links between the roots of members that have a pivot in common, but no group yet."""
     placed = stage(find(compared.select("member", "node", "other"), forest, "node", "root"))
-    divided = placed.groupBy("other").agg(F.expr("min(root) != max(root) AS open")).where("open")
-    unsettled = lookup(placed, divided, "other", "left_semi").select("member", "root")
-    members, count = stage_counted(compared.join(unsettled.hint("shuffle_hash"), "member"))
-    if not count:
+    pivots = placed.groupBy("other").agg(
+        F.expr("min(root) != max(root) AS open"), (F.count("*") <= FEW_MEMBERS).alias("few")
+    )
+    unsettled = lookup(placed, pivots.where("open"), "other").select("member", "root", "few")
+    members, counts = stage_measured(
+        compared.join(unsettled.hint("shuffle_hash"), "member"),
+        few=F.count_if("few"),
+        many=F.count_if(~F.col("few")),
+    )
+    pairs = []
+    if counts["few"]:
+        pairs.append(_pairs_among_few(members.where("few"), test))
+    if counts["many"]:
+        pairs.append(_pairs_by_rare_differences(members.where("NOT few"), test))
+    if not pairs:
         return None
     similar = test.suffices(F.size(F.array_intersect("differences", "other_differences")))
-    links = _pairs_by_rare_differences(members, test).where(similar)
-    return links.selectExpr("root AS node", "other_root AS other")
+    return stage(union_all(pairs).where(similar).selectExpr("root AS node", "other_root AS other"))
 
 
 def similar_groups(

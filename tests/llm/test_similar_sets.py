@@ -54,3 +54,9 @@ def test_a_crowd_of_variations_is_not_compared_pair_by_pair(spark, monkeypatch):
     forest = groups_of_one_bucket(spark, sets, 0.85)
     assert_rows(forest, [(number, 0) for number in range(1, 1500) if number % 3 < 2])
     assert compared[0].count() < len(sets)
+
+
+def test_the_few_members_of_a_pivot_are_linked_without_a_row_per_difference(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "_shared_differences", lambda _: pytest.fail("unnested"))
+    sets = [range(20), range(10, 30), range(11, 31), range(15, 35)]
+    assert_rows(groups_of_one_bucket(spark, sets, 0.85), [(2, 1)])
