@@ -42,7 +42,10 @@ class Jaccard:
         self.shingles = shingles
 
     def compare(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """Give pairs (node, other) their ``differences``, ``similar`` and the node's ``excess``."""
+        """Give pairs (node, other) their ``differences`` and the node's ``excess``.
+
+        They are ``similar`` if that is within the other's ``leeway``.
+        """
         for end in ("node", "other"):
             pairs = lookup(pairs, texts.toDF(end, f"{end}_text"), end, "left")
         sets = pairs.select(
@@ -59,10 +62,9 @@ class Jaccard:
             "concat(array_except(own, others), array_except(others, own)) AS differences",
         )
         excess = self.cost * F.size("differences") - self.allowance * F.col("size")
-        similar = excess <= self.allowance * F.col("other_size")
-        return sized.select(
-            "node", "other", "differences", excess.alias("excess"), similar.alias("similar")
-        )
+        leeway = self.allowance * F.col("other_size")
+        judged = {"excess": excess, "leeway": leeway, "similar": excess <= leeway}
+        return sized.withColumns(judged).drop("size", "other_size")
 
     def suffices(self, shared_differences: Column) -> Column:
         """Whether two members with an ``excess`` and an ``other_excess`` would then be similar."""
@@ -88,48 +90,60 @@ def _pivot_pairs(buckets: DataFrame) -> DataFrame:
 
 
 def _shared_differences(members: DataFrame) -> DataFrame:
-    """Rows (member, trait, reach) for the differences from a pivot that several members have.
+    """A row for each ``trait`` that a member has in common with a member of another group.
 
     Differences with the very same holders, such as the shingles around one changed word, make one
-    trait. Its reach counts a member's differences in this trait and in all more common ones.
+    trait, and only one of them is looked up. Its ``reach`` counts a member's differences in this
+    trait and in all more common ones.
     """
-    held = members.select("member", "other", F.explode("differences").alias("shingle")).select(
-        "member", F.xxhash64("other", "shingle").alias("difference")
+    details = ["member", "root", "is_root", "excess", "leeway"]
+    held = (
+        members.withColumn("is_root", F.expr("node = root"))
+        .select(*details, "other", F.explode("differences").alias("shingle"))
+        .select(*details, F.xxhash64("other", "shingle").alias("difference"))
+    )
+    differences = held.groupBy("difference").agg(
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("member")).alias("trait"),
+        F.expr("min(xxhash64(root)) != max(xxhash64(root)) AS open"),
     )
-    traits = held.groupBy("difference").agg(
-        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("member")).alias("trait")
+    traits = differences.where("open").groupBy("holders", "trait").agg(
+        F.min("difference").alias("difference"), F.count("*").alias("weight")
     )
     common_first = Window.partitionBy("member").orderBy(F.desc("holders"), "trait")
-    return (
-        lookup(held, traits.where("holders > 1").hint("shuffle_hash"), "difference")
-        .groupBy("member", "holders", "trait")
-        .count()
-        .select("member", "trait", F.sum("count").over(common_first).alias("reach"))
+    return held.join(traits.hint("shuffle_hash"), "difference").select(
+        *details, "trait", F.sum("weight").over(common_first).alias("reach")
     )
 
 
 def _pairs_by_rare_differences(members: DataFrame, test: Jaccard) -> DataFrame:
     """Pair the members of different groups that may have enough differences in common.
 
-    Two members share at most the smaller reach of their rarest common trait. Members that look
-    alike to this test are tested as one kind, so a large group is not gone through for each probe.
+    Two members share at most the smaller reach of their rarest common trait. The one with the
+    larger excess looks for the other, and is beyond the pivot's leeway. Members that look alike to
+    this test are tested as one kind, so a large group is not gone through for each probe. Nor are
+    the many that are a group each, because the kind of a root does not name it.
     """
-    details = members.select("member", "root", "excess")
-    traits = stage(_shared_differences(members).join(details, "member"))
-    kind = ["trait", "other_root", "other_excess", "other_reach"]
+    traits = stage(_shared_differences(members))
+    kind = ["trait", "under", "other_excess", "other_reach"]
+    least_sum = F.expr("excess + greatest(excess, leeway + 1)")
     indexed = (
-        traits.where(test.cost * F.col("reach") >= F.col("excess"))
-        .select("trait", "root", "excess", "reach", "member")
+        traits.where(2 * test.cost * F.col("reach") >= least_sum)
+        .selectExpr("trait", "if(is_root, NULL, root)", "excess", "reach", "member")
         .toDF(*kind, "partner")
     )
-    promising = traits.join(indexed.select(kind).distinct(), "trait").where(
-        F.expr("root != other_root AND other_excess <= excess")
+    probes = traits.where("excess > leeway")
+    promising = probes.join(indexed.select(kind).distinct(), "trait").where(
+        F.expr("NOT root <=> under AND other_excess <= excess")
         & test.suffices(F.least("reach", "other_reach"))
     )
-    pairs = lookup(promising, indexed, kind).select("member", "partner").distinct()
+    # A null key would match nothing, but a null inside a key does.
+    key = F.struct(*kind).alias("kind")
+    matched = lookup(promising.select(key, "member"), indexed.select(key, "partner"), "kind")
+    pairs = matched.where("NOT member <=> partner").select("member", "partner").distinct()
     described = (f"{name} AS other_{name}" for name in ("root", "excess", "differences"))
     partners = members.selectExpr("member AS partner", *described)
-    return pairs.join(members, "member").join(partners, "partner")
+    return pairs.join(members, "member").join(partners, "partner").where("root != other_root")
 
 
 def _pairs_among_few(members: DataFrame, test: Jaccard) -> DataFrame:

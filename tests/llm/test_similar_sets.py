@@ -60,3 +60,32 @@ def test_the_few_members_of_a_pivot_are_linked_without_a_row_per_difference(spar
     monkeypatch.setattr(similar_sets, "_shared_differences", lambda _: pytest.fail("unnested"))
     sets = [range(20), range(10, 30), range(11, 31), range(15, 35)]
     assert_rows(groups_of_one_bucket(spark, sets, 0.85), [(2, 1)])
+
+
+def joined_rows(plan):
+    """The rows that the joins of an executed plan made."""
+    own = plan.metrics().apply("numOutputRows").value() if "Join" in plan.nodeName() else 0
+    children = plan.children()
+    return own + sum(joined_rows(children.apply(n)) for n in range(children.size()))
+
+
+def test_a_changed_passage_is_looked_up_once_and_not_per_shingle(spark, monkeypatch, settings):
+    """Each replaces three of a template's passages, of ten members each, by members of its own."""
+    draw, template = random.Random(4), set(range(200))
+    sets = [template]
+    for number in range(1, 100):
+        changed = {10 * passage + n for passage in draw.sample(range(20), 3) for n in range(10)}
+        sets.append(template - changed | {1000 * number + member for member in changed})
+    sets.append(sets[1] | {-1})
+    share, shared = similar_sets._shared_differences, []
+
+    def recorded(members):
+        shared.append(share(members))
+        return shared[-1]
+
+    monkeypatch.setattr(similar_sets, "_shared_differences", recorded)
+    assert_rows(groups_of_one_bucket(spark, sets, 0.85), [(100, 1)])
+    settings({"spark.sql.adaptive.enabled": "false"})
+    traits = shared[0].select("*")
+    traits.collect()
+    assert 0 < joined_rows(traits._jdf.queryExecution().executedPlan()) <= 3 * len(sets)
