@@ -9,6 +9,7 @@ two steps, whose work follows the number of members even when one bucket holds a
    matched by their rarest differences, as in a prefix filter (Xiao, Wang, Lin and Yu, "Efficient
    similarity joins for near duplicate detection"), and only such pairs are compared. The members
    of a pivot that has just a few are compared directly, which costs less than matching them.
+   Variations of one text meet again under many pivots, but need matching only under the largest.
 
 With a threshold of p / q, sets X and Y are similar if (q + p) |X xor Y| <= (q - p) (|X| + |Y|).
 Let D be a member's differences from the pivot, and its *excess* be (q + p) |D| - (q - p) |X|. The
@@ -147,22 +148,43 @@ def _pairs_by_rare_differences(members: DataFrame, test: Jaccard) -> DataFrame:
 
 
 def _pairs_among_few(members: DataFrame, test: Jaccard) -> DataFrame:
-    """Pair a pivot's members of different groups, if each has enough differences to share."""
+    """Pair a pivot's members with its strays of other groups, if each has enough differences."""
     described = (f"{name} AS other_{name}" for name in ("root", "excess", "differences"))
-    pairs = members.join(members.selectExpr("other", *described).hint("shuffle_hash"), "other")
+    strays = members.where("stray").selectExpr("other", *described)
+    pairs = members.join(strays.hint("shuffle_hash"), "other")
+    once = F.expr("root < other_root OR root > other_root AND NOT stray")
     most_shared = F.least(F.size("differences"), F.size("other_differences"))
-    return pairs.where(F.expr("root < other_root") & test.suffices(most_shared))
+    return pairs.where(once & test.suffices(most_shared))
+
+
+def _unsettled(placed: DataFrame) -> DataFrame:
+    """Rows (member, root, stray, few) for the pivots that may still link different groups.
+
+    A node's *home* is the largest of its pivots, and nodes with the same home are matched there.
+    So a pivot need not match its *guests*, the most members that share a home elsewhere, with each
+    other. The rest are its strays, of which it may have just a ``few``.
+    """
+    pivots = placed.groupBy("other").agg(
+        F.expr("min(root) != max(root) AS open"), F.count("*").alias("size")
+    )
+    home = F.max(F.struct("size", "other")).over(Window.partitionBy("node"))["other"]
+    homed = stage(lookup(placed, pivots.where("open"), "other").withColumn("home", home))
+    visitors = homed.where("home != other").groupBy("other", "home").count()
+    guests = visitors.groupBy("other").agg(F.max(F.struct("count", "home")).alias("guests"))
+    strays = F.expr("size - nvl(guests.count, 0)")
+    stray = F.expr("NOT home <=> guests.home AS stray")
+    return (
+        lookup(homed, guests, "other", "left")
+        .where(strays > 0)
+        .select("member", "root", stray, (strays <= FEW_MEMBERS).alias("few"))
+    )
 
 
 def _remaining_links(compared: DataFrame, forest: DataFrame, test: Jaccard) -> DataFrame | None:
     """Links between the roots of members that have a pivot in common, but no group yet."""
     placed = stage(find(compared.select("member", "node", "other"), forest, "node", "root"))
-    pivots = placed.groupBy("other").agg(
-        F.expr("min(root) != max(root) AS open"), (F.count("*") <= FEW_MEMBERS).alias("few")
-    )
-    unsettled = lookup(placed, pivots.where("open"), "other").select("member", "root", "few")
     members, counts = stage_measured(
-        compared.join(unsettled.hint("shuffle_hash"), "member"),
+        compared.join(_unsettled(placed).hint("shuffle_hash"), "member"),
         few=F.count_if("few"),
         many=F.count_if(~F.col("few")),
     )

@@ -89,3 +89,29 @@ def test_a_changed_passage_is_looked_up_once_and_not_per_shingle(spark, monkeypa
     traits = shared[0].select("*")
     traits.collect()
     assert 0 < joined_rows(traits._jdf.queryExecution().executedPlan()) <= 3 * len(sets)
+
+
+def test_variations_that_meet_in_many_buckets_are_matched_once(spark, monkeypatch):
+    """All share one bucket and lie in two smaller ones. The last four are only in a small one."""
+    draw, template = random.Random(5), range(100)
+    sets = [set(template)]
+    for number in range(1, 200):
+        changed = draw.sample(template, 4 + number % 3 * 4)
+        sets.append(set(template) - set(changed) | {1000 * number + member for member in changed})
+    sets[197] = sets[17] | {-1}
+    sets += [sets[number] | {-number} for number in (8, 5, 14, 11)]
+    places = [(node, bucket) for node in range(200) for bucket in (-1, 4 + node // 40)]
+    places += [(node, node % 4) for node in range(len(sets))]
+    pair_up, matched = similar_sets._pairs_by_rare_differences, []
+
+    def recorded(members, test):
+        matched.extend(row.node for row in members.collect())
+        return pair_up(members, test)
+
+    monkeypatch.setattr(similar_sets, "_pairs_by_rare_differences", recorded)
+    rows = table(spark, enumerate(map(list, sets)), node=pa.int64(), text=pa.list_(pa.int64()))
+    buckets = table(spark, places, node=pa.int64(), bucket=pa.int64())
+    forest = similar_sets.similar_groups(buckets, lambda _: rows, Jaccard(0.85, lambda text: text))
+    firsts = enumerate(first_of_component(sets, 0.85))
+    assert_rows(forest, [(node, first) for node, first in firsts if node != first])
+    assert sorted(matched) == list(range(1, 201))
