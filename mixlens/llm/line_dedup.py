@@ -15,6 +15,7 @@ from mixlens.llm.arrays import fixed_random
 from mixlens.llm.documents import bound, document_key, keyed_rows, or_empty, with_findings
 from mixlens.llm.scratch import stage_outcome
 from mixlens.llm.similar_sets import Jaccard, similar_groups
+from mixlens.plans.joins import union_all
 from mixlens.plans.staging import stage
 
 WHITE_SPACE = " \t\r\f\x0b"
@@ -42,6 +43,10 @@ def _lines(text: str) -> Column:
     return F.split(or_empty(text), "\n")
 
 
+def _is_blank(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITE_SPACE)) == ""
+
+
 def _normalised(line: Column) -> Column:
     return F.lower(F.btrim(line, F.lit(WHITE_SPACE)))
 
@@ -75,7 +80,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     return (
         docs.select(document_key(), "text")
         .select("doc", F.posexplode(_lines("text")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        .where(~_is_blank(F.col("line")))
         .withColumn("line", _normalised(F.col("line")))
         .groupBy(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
         .agg(F.min(F.struct("doc", "line_no")).alias("node"), F.first("line").alias("line"))
@@ -87,6 +92,7 @@ def _band_keys(lines: DataFrame, settings: LineSimilarity) -> DataFrame:
 
     A hash function is the shingle's hash XOR a constant. Its minima are plain aggregates, which
     Spark compiles, and which need no shuffle because the lines are partitioned by their digests.
+    Only their upper 32 bits are worked out: that is faster, and equal minima stay equal.
     """
     chars, wide = settings.shingle_chars, F.col("wide")
     keys = ["high", "low", "id", "variant", "line_no"]
@@ -94,7 +100,10 @@ def _band_keys(lines: DataFrame, settings: LineSimilarity) -> DataFrame:
     starts = (
         F.least(F.col("start") + shift, "last") for shift in range(0, stride, CHARACTER_BYTES)
     )
-    hashes = {f"hash{n}": _shingle(wide, start, chars) for n, start in enumerate(starts)}
+    hashes = {
+        f"hash{n}": F.shiftright(_shingle(wide, start, chars), 32).cast("int")
+        for n, start in enumerate(starts)
+    }
     shingled = (
         lines.select("*", "node.doc.*", "node.line_no", _wide(F.col("line")).alias("wide"))
         .withColumn("last", _last_start(wide, chars))
@@ -102,9 +111,9 @@ def _band_keys(lines: DataFrame, settings: LineSimilarity) -> DataFrame:
         .withColumns(hashes)
     )
 
-    masks = fixed_random("line hashes", settings.bands * settings.band_size).view(np.int64)
+    masks = fixed_random("line hashes", settings.bands * settings.band_size).view(np.int64) >> 32
     names = [f"minimum{n}" for n in range(len(masks))]
-    masked = (", ".join(f"{column} ^ {mask}L" for column in hashes) for mask in masks)
+    masked = (", ".join(f"{column} ^ {mask}" for column in hashes) for mask in masks)
     minima = (F.expr(f"min(least({values})) AS {name}") for values, name in zip(masked, names))
     bands = (F.xxhash64(F.lit(n), *names[n :: settings.bands]) for n in range(settings.bands))
     node = F.struct(F.struct("id", "variant").alias("doc"), "line_no")
@@ -113,7 +122,7 @@ def _band_keys(lines: DataFrame, settings: LineSimilarity) -> DataFrame:
 
 
 def _crowded_buckets(signed: DataFrame) -> DataFrame:
-    """The rows (node, bucket) of the buckets with several lines.
+    """The rows (node, bucket, members) of the buckets with several lines.
 
     Most buckets hold one line. They are weeded out in a single shuffle, in which each line's
     ``number`` stands in for its much wider node.
@@ -121,7 +130,7 @@ def _crowded_buckets(signed: DataFrame) -> DataFrame:
     members = F.count("*").over(Window.partitionBy("bucket"))
     placed = signed.select("number", F.explode("buckets").alias("bucket"))
     crowded = placed.withColumn("members", members).where("members > 1")
-    return signed.join(crowded.hint("shuffle_hash"), "number").select("node", "bucket")
+    return signed.join(crowded.hint("shuffle_hash"), "number").select("node", "bucket", "members")
 
 
 def _by_document(nodes: DataFrame) -> DataFrame:
@@ -139,20 +148,33 @@ def _line_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return found.select(F.struct("doc", "line_no").alias("node"), "text").dropDuplicates(["node"])
 
 
+def _roots_by_document(nodes: DataFrame, forest: DataFrame) -> DataFrame:
+    """For each doc, the ``line_nos`` of its nodes that are not in the forest, in one shuffle."""
+    line_nos = F.array_except(F.collect_list("line_no"), F.collect_list("linked"))
+    linked = forest.select("node.doc.*", F.col("node.line_no").alias("linked"))
+    return (
+        union_all([nodes.select("node.doc.*", "node.line_no"), linked])
+        .repartition("id", "variant")
+        .groupBy("id", "variant")
+        .agg(line_nos.alias("line_nos"))
+        .select(F.struct("id", "variant").alias("doc"), "line_nos")
+    )
+
+
 def _surviving_lines(docs: DataFrame, settings: LineSimilarity) -> DataFrame:
     """For each doc, the ``line_nos`` that are the first of their components."""
     test = Jaccard(settings.threshold, partial(character_shingles, chars=settings.shingle_chars))
     keys = _band_keys(_distinct_lines(docs), settings)
     signed = stage(keys.withColumn("number", F.monotonically_increasing_id()))
-    forest = similar_groups(stage(_crowded_buckets(signed)), partial(_line_texts, docs), test)
-    return _by_document(signed.join(forest.hint("shuffle_hash"), "node", "left_anti"))
+    forest = similar_groups(_crowded_buckets(signed), partial(_line_texts, docs), test)
+    return _roots_by_document(signed, forest)
 
 
 def _rewritten(docs: DataFrame, settings: LineSimilarity) -> DataFrame:
     """Each input ``row`` with the ``text`` that is left of it, n_lines and n_removed."""
     surviving = stage_outcome(docs.sparkSession, partial(_surviving_lines, docs, settings))
     lines = F.col("lines")
-    blank = F.array_compact(F.transform(lines, lambda line, n: F.when(~line.rlike(r"\S"), n)))
+    blank = F.array_compact(F.transform(lines, lambda line, n: F.when(_is_blank(line), n)))
     kept = F.sort_array(F.concat(F.coalesce("line_nos", F.array()), blank))
     text = F.array_join(F.transform("kept", lambda n: lines[n]), "\n")
     return (

@@ -83,8 +83,9 @@ def _pivot_pairs(buckets: DataFrame) -> DataFrame:
 
     The text that many others are variations of lies in the fullest buckets, so that is the pivot.
     """
+    shared = buckets if "members" in buckets.columns else shared_buckets(buckets)
     company = F.sum("members").over(Window.partitionBy("node"))
-    members = stage(shared_buckets(buckets).select("bucket", "node", (-company).alias("rank")))
+    members = stage(shared.select("bucket", "node", (-company).alias("rank")))
     pivots = members.groupBy("bucket").agg(F.min(F.struct("rank", "node"))["node"].alias("other"))
     paired = lookup(members, pivots, "bucket", "left")
     return paired.where("NOT node <=> other").select("node", "other").distinct()
@@ -205,7 +206,8 @@ def similar_groups(
     """Connect the nodes that share a bucket and pass ``test``; return the union-find forest.
 
     Args:
-        buckets: Rows (bucket, node), cheap to read twice.
+        buckets: Rows (bucket, node), cheap to read twice. Rows that come with their bucket's number
+            of ``members``, like those of ``shared_buckets``, are read once and not counted again.
         texts_of: Turns a table of distinct nodes into rows (node, text). It is asked once, and
             only for nodes that share a bucket.
     """

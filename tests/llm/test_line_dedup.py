@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from mixlens.llm import line_dedup
+from mixlens.llm import line_dedup, similar_sets
 from mixlens.llm.line_dedup import LineSimilarity
 from tests.llm.texts import ODD_ROWS, documents, first_of_component, in_document_order, prose
 from tests.support import assert_rows
@@ -71,3 +71,11 @@ def test_bands_find_nearly_all_pairs_at_the_threshold_without_python(spark, caps
 
 def test_an_empty_table(spark):
     assert_rows(line_dedup.remove_similar_lines(documents(spark, [])), [])
+
+
+def test_crowded_buckets_are_counted_only_once(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "shared_buckets", lambda _: pytest.fail("counted again"))
+    line, blank = prose(random.Random(3), 30), line_dedup.WHITE_SPACE
+    rows = [(n, f"{line}{n}\n{blank}\n\N{NO-BREAK SPACE}") for n in (1, 2)]
+    found = line_dedup.remove_similar_lines(documents(spark, rows))
+    assert_rows(found, [(*rows[0], 3, 0), (2, blank, 3, 2)])
