@@ -5,7 +5,8 @@ it are verified by their exact Jaccard similarity, and union-find joins them int
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,8 @@ from mixlens.plans.staging import stage
 WHITE_SPACE = " \t\r\f\x0b"
 # Lines are cut into shingles as UTF-32, in which the place of a character needs no search.
 CHARACTER_BYTES = 4
-# The shingles that one row brings to the aggregation, whose cost per row they share.
+# The shingles that one row brings to the aggregation, whose cost per row they share. As a power of
+# two, it lets a bitwise OR place them in the row, where a sum would be checked for overflow.
 SHINGLES_PER_ROW = 32
 
 
@@ -44,11 +46,14 @@ def _lines(text: str) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE)) == ""
+    return F.ltrim(line, F.lit(WHITE_SPACE)) == ""
 
 
 def _normalised(line: Column) -> Column:
-    return F.lower(F.btrim(line, F.lit(WHITE_SPACE)))
+    """Trimming a line's end goes through all of it, so that is done only where it is needed."""
+    padded = reduce(or_, map(line.endswith, WHITE_SPACE))
+    trimmed = F.when(padded, F.rtrim(line, F.lit(WHITE_SPACE))).otherwise(line)
+    return F.lower(F.ltrim(trimmed, F.lit(WHITE_SPACE)))
 
 
 def _wide(line: Column) -> Column:
@@ -98,7 +103,8 @@ def _band_keys(lines: DataFrame, settings: LineSimilarity) -> DataFrame:
     keys = ["high", "low", "id", "variant", "line_no"]
     stride = SHINGLES_PER_ROW * CHARACTER_BYTES
     starts = (
-        F.least(F.col("start") + shift, "last") for shift in range(0, stride, CHARACTER_BYTES)
+        F.least(F.col("start").bitwiseOR(shift), "last")
+        for shift in range(0, stride, CHARACTER_BYTES)
     )
     hashes = {
         f"hash{n}": F.shiftright(_shingle(wide, start, chars), 32).cast("int")
@@ -165,7 +171,7 @@ def _surviving_lines(docs: DataFrame, settings: LineSimilarity) -> DataFrame:
     """For each doc, the ``line_nos`` that are the first of their components."""
     test = Jaccard(settings.threshold, partial(character_shingles, chars=settings.shingle_chars))
     keys = _band_keys(_distinct_lines(docs), settings)
-    signed = stage(keys.withColumn("number", F.monotonically_increasing_id()))
+    signed = stage(keys.withColumn("number", F.monotonically_increasing_id()), hashes=True)
     forest = similar_groups(_crowded_buckets(signed), partial(_line_texts, docs), test)
     return _roots_by_document(signed, forest)
 

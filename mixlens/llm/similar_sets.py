@@ -20,7 +20,7 @@ pivot's, so a sum of at most 0 means that step 1 has linked both members.
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mixlens.llm.union_find import find, unite
@@ -78,14 +78,19 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return buckets.join(stage(sizes).hint("shuffle_hash"), "bucket")
 
 
+def _per_node() -> WindowSpec:
+    """The rows of one node. Its hash comes first, because structs are slow to sort."""
+    return Window.partitionBy(F.hash("node"), "node")
+
+
 def _pivot_pairs(buckets: DataFrame) -> DataFrame:
     """Pair each node with the pivots of its buckets, as ``other``.
 
     The text that many others are variations of lies in the fullest buckets, so that is the pivot.
     """
     shared = buckets if "members" in buckets.columns else shared_buckets(buckets)
-    company = F.sum("members").over(Window.partitionBy("node"))
-    members = stage(shared.select("bucket", "node", (-company).alias("rank")))
+    company = F.sum("members").over(_per_node())
+    members = stage(shared.select("bucket", "node", (-company).alias("rank")), hashes=True)
     pivots = members.groupBy("bucket").agg(F.min(F.struct("rank", "node"))["node"].alias("other"))
     paired = lookup(members, pivots, "bucket", "left")
     return paired.where("NOT node <=> other").select("node", "other").distinct()
@@ -168,7 +173,7 @@ def _unsettled(placed: DataFrame) -> DataFrame:
     pivots = placed.groupBy("other").agg(
         F.expr("min(root) != max(root) AS open"), F.count("*").alias("size")
     )
-    home = F.max(F.struct("size", "other")).over(Window.partitionBy("node"))["other"]
+    home = F.max(F.struct("size", "other")).over(_per_node())["other"]
     homed = stage(lookup(placed, pivots.where("open"), "other").withColumn("home", home))
     visitors = homed.where("home != other").groupBy("other", "home").count()
     guests = visitors.groupBy("other").agg(F.max(F.struct("count", "home")).alias("guests"))
@@ -215,7 +220,8 @@ def similar_groups(
     nodes = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     texts = stage(texts_of(nodes).select("node", "text"))
     compared = stage(
-        test.compare(pairs, texts).withColumn("member", F.monotonically_increasing_id())
+        test.compare(pairs, texts).withColumn("member", F.monotonically_increasing_id()),
+        hashes=True,
     )
     forest = unite(compared.where("similar").select("node", "other"))
     links = _remaining_links(compared, forest, test)

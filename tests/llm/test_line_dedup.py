@@ -1,6 +1,8 @@
 import random
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from mixlens.llm import line_dedup, similar_sets
@@ -79,3 +81,36 @@ def test_crowded_buckets_are_counted_only_once(spark, monkeypatch):
     rows = [(n, f"{line}{n}\n{blank}\n\N{NO-BREAK SPACE}") for n in (1, 2)]
     found = line_dedup.remove_similar_lines(documents(spark, rows))
     assert_rows(found, [(*rows[0], 3, 0), (2, blank, 3, 2)])
+
+
+def test_only_padded_lines_have_their_ends_trimmed(spark, capsys):
+    pads = ["", *line_dedup.WHITE_SPACE, line_dedup.WHITE_SPACE, "\N{NO-BREAK SPACE}"]
+    lines = [left + core + right for left in pads for right in pads for core in ("", "Ü \t語")]
+    text = F.col("text")
+    found = documents(spark, enumerate(lines)).repartition(1).select(
+        text, line_dedup._normalised(text).alias("plain"), line_dedup._is_blank(text).alias("blank")
+    )
+    stripped = ((line, line.strip(line_dedup.WHITE_SPACE)) for line in lines)
+    assert_rows(found, [(line, core.lower(), not core) for line, core in stripped])
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("trim(") == plan.count("ltrim(") + plan.count("THEN rtrim(") > 0
+
+
+def test_tables_of_hashes_are_staged_without_dictionaries(spark, monkeypatch):
+    write, seen = DataFrameWriter.parquet, set()
+
+    def inspected(writer, path):
+        write(writer, path)
+        for file in ds.dataset(path).get_fragments():
+            names = {"buckets", "rank"}.intersection(file.physical_schema.names)
+            for group in file.row_groups:
+                columns = map(group.metadata.column, range(group.metadata.num_columns))
+                coded = any(column.has_dictionary_page for column in columns)
+                seen.update((name, coded) for name in names)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", inspected)
+    line = prose(random.Random(4), 30)
+    docs = documents(spark, [(1, "\n".join(f"{line}{n}" for n in range(50)))])
+    assert_rows(line_dedup.remove_similar_lines(docs), [(1, f"{line}0", 50, 49)])
+    assert seen == {("buckets", False), ("rank", False)}
